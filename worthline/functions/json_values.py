@@ -27,10 +27,12 @@ _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?\z"
 _DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 # Variant's names for a string and for an integer, which it calls a decimal beyond 64 bits.
 _TEXT_KINDS = r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))\z"
+# How variant spells a number that is too large even for a double.
+_OVERFLOWS = ("Infinity", "-Infinity")
 
 
 def is_empty_body(body: Column) -> Column:
-    """Tell whether a body is absent, or JSON for null, false, zero or an empty string or collection."""
+    """Tell whether a body is absent, or JSON for null, false, zero, ``""``, ``[]`` or ``{}``."""
     return body.isNull() | body.rlike(_EMPTY_BODY)
 
 
@@ -44,20 +46,51 @@ def decode_json(body: Column | str, as_type: str = "variant") -> Column:
     return F.try_variant_get(document, "$[0][0][0].body", as_type)
 
 
-def decode_records(body: Column | str, key_types: Mapping[str, DataType]) -> Column:
-    """Decode a JSON array into structs of the raw values under the given keys.
+def decode_records(
+    body: Column | str, key_types: Mapping[str, DataType], first_only: bool = False
+) -> Column:
+    """Decode a JSON array into structs of the ``raw`` and the ``typed`` values under some keys.
 
     An element that isn't an object is null, and so is the array if the body is anything else.
+    Typing happens in a lambda: as a projection it would generate a method too long for the JIT.
     """
+
+    def with_types(raw: Column) -> Column:
+        typed = F.struct(*(_typed(raw[key], kind).alias(key) for key, kind in key_types.items()))
+        return F.when(raw.isNotNull(), F.struct(raw.alias("raw"), typed.alias("typed")))
+
     fields = ", ".join(
-        f"`{key}` {'variant' if isinstance(data_type, StringType | BooleanType) else 'string'}"
-        for key, data_type in key_types.items()
+        f"`{key}` {'variant' if _needs_kind(kind) else 'string'}" for key, kind in key_types.items()
     )
-    return decode_json(body, f"array<struct<{fields}>>")
+    elements = decode_json(body, f"array<struct<{fields}>>")
+    return F.transform(F.slice(elements, 1, 1) if first_only else elements, with_types)
+
+
+def violation(raw: Column, typed: Column, data_type: DataType, limit: int | None) -> Column:
+    """Say why a value from :func:`decode_records` doesn't fit its column; null if it does."""
+    if _needs_kind(data_type):
+        misfit = F.when(typed.isNull() & raw.isNotNull() & ~F.is_variant_null(raw), "wrong_type")
+        return misfit.when(F.length(typed) > limit, "too_long") if limit else misfit
+    reason = F.lit("wrong_type")
+    if isinstance(data_type, NumericType):
+        is_number = raw.rlike(_NUMBER) | raw.isin(*_OVERFLOWS)
+        reason = F.when(is_number, "out_of_range").otherwise(reason)
+    return F.when(typed.isNull() & raw.isNotNull(), reason)
+
+
+def json_type(value: Column) -> Column:
+    """Name the JSON type of a variant: string, number, boolean, null, array or object."""
+    names = "STR:string,VOI:null,BOO:boolean,ARR:array,OBJ:object,BIG:number,DEC:number,DOU:number"
+    return F.str_to_map(F.lit(names))[F.substring(F.schema_of_variant(value), 1, 3)]
+
 
+def _needs_kind(data_type: DataType) -> bool:
+    """Text and flags depend on how a value was written; for the rest its spelling is enough."""
+    return isinstance(data_type, StringType | BooleanType)
 
-def typed_value(raw: Column, data_type: DataType) -> Column:
-    """Convert a raw value from :func:`decode_records`, giving null if it doesn't fit the type.
+
+def _typed(raw: Column, data_type: DataType) -> Column:
+    """Convert a raw value, giving null if it doesn't fit the type.
 
     Numbers may be quoted. A ``bigint`` cuts toward zero and a decimal is rounded half away from
     zero. Text takes a string or an integer's digits, a date only ``yyyy-MM-dd``, and a flag only
@@ -65,38 +98,15 @@ def typed_value(raw: Column, data_type: DataType) -> Column:
     """
     match data_type:
         case StringType():
-            return F.when(F.schema_of_variant(raw).rlike(_TEXT_KINDS), raw.cast(data_type))
+            return F.when(F.schema_of_variant(raw).rlike(_TEXT_KINDS), raw.cast("string"))
         case BooleanType():
-            return F.when(F.schema_of_variant(raw) == "BOOLEAN", raw.try_cast(data_type))
+            return F.when(F.schema_of_variant(raw) == "BOOLEAN", raw.try_cast("boolean"))
         case DateType():
-            return F.when(raw.rlike(_DAY), raw.try_cast(data_type))
+            return F.when(raw.rlike(_DAY), raw.try_cast("date"))
         case LongType():
-            return F.when(raw.rlike(_NUMBER), raw.try_cast("decimal(38,19)").try_cast(data_type))
+            return F.when(raw.rlike(_NUMBER), raw.try_cast("decimal(38,19)").try_cast("bigint"))
         case DoubleType():
-            number = raw.try_cast(data_type)
+            number = raw.try_cast("double")
             return F.when(raw.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
         case _:
-            return F.when(raw.rlike(_NUMBER), raw.try_cast(data_type))
-
-
-def violation(raw: Column, typed: Column, data_type: DataType, limit: int | None) -> Column:
-    """Say why a value that was sent doesn't fit its column, or give null if it fits."""
-    if isinstance(data_type, StringType | BooleanType):
-        misfit = F.when(raw.isNotNull() & ~F.is_variant_null(raw) & typed.isNull(), "wrong_type")
-        return misfit.when(F.length(typed) > limit, "too_long") if limit else misfit
-    is_number = raw.rlike(_NUMBER) if isinstance(data_type, NumericType) else F.lit(False)
-    reason = F.when(is_number, "out_of_range").otherwise("wrong_type")
-    return F.when(raw.isNotNull() & typed.isNull(), reason)
-
-
-def json_type(value: Column) -> Column:
-    """Name the JSON type of a variant: string, number, boolean, null, array or object."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind == "VOID", "null")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.isNotNull(), "number")
-    )
+            return F.when(raw.rlike(_NUMBER), raw.try_cast(data_type.simpleString()))

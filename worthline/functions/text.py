@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from worthline.functions.reuse import built_once
+
 # The code points that have the Unicode White_Space property.
 _WHITE_SPACE_CODES = [
     *range(0x09, 0x0E),
@@ -15,21 +17,28 @@ _WHITE_SPACE_CODES = [
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 
+@built_once
 def clean_text(text: Column | str) -> Column:
     """Trim Unicode white space, keeping case and inner spacing. Empty text becomes null."""
-    return F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    text = F.col(text) if isinstance(text, str) else text
+    # Most text starts and ends in visible ASCII, and finding that out costs a tenth of a trim.
+    is_tidy = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(is_tidy, text).otherwise(F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit("")))
 
 
+@built_once
 def clean_code(text: Column | str) -> Column:
     """Clean a code whose case carries no meaning, such as a currency or a period."""
     return F.upper(clean_text(text))
 
 
+@built_once
 def normalize_ticker(symbol: Column | str) -> Column:
     """Spell a symbol as the provider expects it, so that ``' brk.b'`` becomes ``'BRK-B'``."""
     return F.replace(clean_code(symbol), F.lit("."), F.lit("-"))
 
 
+@built_once
 def parse_year(text: Column | str) -> Column:
     """Read exactly four digits as a year. Labels such as ``FY2021`` or ``2021/22`` give null."""
     return F.regexp_substr(clean_text(text), F.lit(r"\A[0-9]{4}\z")).cast("int")

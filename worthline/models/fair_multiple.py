@@ -18,6 +18,8 @@ _TARGET = "log_ps"
 _VARIABLES = (*TRAITS, _TARGET)
 # A trait with less than this share of its variance left is a combination of the earlier ones.
 _COLLINEAR = 1e-13
+# Ratios have six decimals, so a variance below this is floating-point error around a constant.
+_CONSTANT = 1e-26
 
 
 def fair_multiples(companies: DataFrame, min_companies: int = 10) -> DataFrame:
@@ -49,7 +51,9 @@ def fair_multiples(companies: DataFrame, min_companies: int = 10) -> DataFrame:
 
 def _with_slopes(moments: DataFrame) -> DataFrame:
     """Solve each row's normal equations by elimination. A collinear trait gets the slope zero."""
-    fits = moments.withColumns({f"noise_{name}": F.col(f"{name}_{name}") * _COLLINEAR for name in TRAITS})
+    fits = moments.withColumns(
+        {f"noise_{name}": F.col(f"{name}_{name}") * _COLLINEAR + _CONSTANT for name in TRAITS}
+    )
     for place, name in enumerate(TRAITS):
         variance = F.col(f"{name}_{name}")
         weight = F.when(variance > F.col(f"noise_{name}"), F.try_divide(F.lit(1), variance)).otherwise(0)

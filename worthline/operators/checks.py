@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.functions.conditions import any_null
+from worthline.operators.rows import stack
 from worthline.schemas.table import Table
 
 
@@ -26,6 +27,14 @@ def require_count(subject: object, expected: int, actual: int) -> None:
     require(expected == actual, f"{subject}: expected {expected} rows but found {actual}")
 
 
+def row_counts(read: Callable[[Table], DataFrame], tables: Sequence[Table]) -> DataFrame:
+    """Count the rows of each table."""
+    return stack(
+        read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        for table in tables
+    )
+
+
 def key_report(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Count, in one row, all rows, the rows that lack part of the key and the keys that repeat."""
     per_key = df.groupBy(*key).agg(F.count("*").alias("_copies"))

@@ -1,7 +1,7 @@
 """Valuations as they would have come out in earlier or later states of the bronze tables.
 
-All states are valued in one pass. Each row is tagged with the first state that holds it, reduced to
-the best version per tag, and then copied into the later states.
+All states are valued in one pass. Each row is tagged with the first state that holds it, and only the
+best version per tag is kept. That bounds a company's rows, which are then carried into later states.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from worthline.functions.finance import ratio
 from worthline.operators.ordering import exact_median
 from worthline.operators.profiles import clean_profiles
 from worthline.operators.screening import Screen
-from worthline.operators.statements import Statements, accepted_years, merge_statements
+from worthline.operators.statements import Statements, accepted_years, flatten, side_by_side
 from worthline.operators.valuation import Assumptions, value_companies
-from worthline.operators.versions import current_version
 from worthline.schemas.silver import PERIOD_KEY
 from worthline.session import checkpoint
 
@@ -118,12 +117,18 @@ def backtest(history: DataFrame, screen: Screen = Screen()) -> DataFrame:
 def _value_states(
     profiles: DataFrame, statements: Statements, states: int, assumptions: Assumptions
 ) -> DataFrame:
-    def in_every_later_state(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        best = current_version(rows, [*key, "state"])
-        return best.withColumn("state", F.explode(F.sequence("state", F.lit(states - 1))))
+    def in_every_state(tables: dict[str, DataFrame], key: Sequence[str]) -> DataFrame:
+        by_state = Window.partitionBy(*key).orderBy("state")
+        carried = {name: F.max(name).over(by_state) for name in tables}
+        return (
+            side_by_side(tables, [*key, "state"])
+            .repartition("ticker")
+            .withColumns({**carried, "until": F.lead("state", default=states).over(by_state) - 1})
+            .withColumn("state", F.explode(F.sequence("state", "until")))
+            .drop("until")
+        )
 
     company = ["ticker", "state"]
-    known = in_every_later_state(clean_profiles(profiles), ["ticker"])
-    reported = statements.map(lambda rows: in_every_later_state(accepted_years(rows), PERIOD_KEY))
-    years = merge_statements(reported, [*PERIOD_KEY, "state"])
-    return value_companies(current_version(known, company), years, assumptions, company)
+    known = in_every_state({"profile": clean_profiles(profiles)}, ["ticker"])
+    years = flatten(in_every_state(statements.map(accepted_years)._asdict(), PERIOD_KEY))
+    return value_companies(known.select(*company, "profile.*"), years, assumptions, company)

@@ -6,7 +6,7 @@ sector can hold a large share of the market, so none is ever gathered in one tas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthline.functions.conditions import clamp
@@ -109,7 +109,7 @@ def clipped_sector_multiple(companies: DataFrame, deviations: float = 3.0) -> Da
         F.count("*").alias("kept"),
         (F.max("rounds") + removes.cast("int")).alias("rounds"),
         F.avg(pe).alias("mean_pe"),
-        F.stddev_pop(pe).alias("stddev_pe"),
+        _deviation(pe).alias("stddev_pe"),
         F.when(removes, low).otherwise(F.min(pe)).alias("low"),
         F.when(removes, high).otherwise(F.max(pe)).alias("high"),
         removes.alias("removes"),
@@ -161,11 +161,18 @@ def clamped_traits(companies: DataFrame, traits: tuple[str, ...] = tuple(TRAIT_R
 
 def standardized_traits(companies: DataFrame) -> DataFrame:
     """Return each ticker's :func:`clamped_traits` in standard deviations from the market's mean."""
-    traits = checkpoint(clamped_traits(companies).select("ticker", *TRAIT_RANGES))
-    moments = traits.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAIT_RANGES)).first()
+    moments = {name: F.array(F.avg(name), _deviation(name)) for name in TRAIT_RANGES}
+    traits, measured = measured_checkpoint(
+        clamped_traits(companies).select("ticker", *TRAIT_RANGES), **moments
+    )
     return traits.withColumns(
         {
-            name: (F.col(name) - mean) / deviation if deviation else F.col(name) * 0 + 0.0
-            for name, (mean, deviation) in zip(TRAIT_RANGES, moments)
+            name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+            for name, (mean, deviation) in measured.items()
         }
     )
+
+
+def _deviation(value: Column | str) -> Column:
+    """The population standard deviation, and exactly zero for equal values."""
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,88 +10,80 @@ from pyspark.sql.types import DataType, StringType
 
 from worthline.functions.conditions import first_truthy
 from worthline.functions.finance import decimal_ratio
-from worthline.functions.json_values import decode_records, typed_value, violation
+from worthline.functions.json_values import decode_records, violation
+from worthline.functions.reuse import built_once
 from worthline.operators.joins import lookup
 from worthline.operators.responses import was_answered
-from worthline.operators.rows import stack
-from worthline.sources.provider import BALANCE, ENDPOINTS, INCOME, RATIOS, Endpoint
+from worthline.sources.provider import (
+    BALANCE,
+    CASHFLOW,
+    ENDPOINT_NAMES,
+    ENDPOINTS,
+    INCOME,
+    PROFILE,
+    RATIOS,
+    Endpoint,
+)
 
 PULL_KEY = ("ticker", "fmp_fetch_date")
-_ORIGIN = ("response_id", "record_pos", "ticker", "fmp_fetch_date", "load_ts", "pull_date")
 
 
-def raw_records(responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS) -> DataFrame:
-    """Decode each body once into one row per distinct record, with its untyped values in ``raw``.
+def decode_responses(
+    responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS, audit: bool = False
+) -> DataFrame:
+    """Decode each body once, into one row per distinct response that was answered.
 
-    A statement gives a record per period. Of other answers only the first element counts.
+    The column named after the response's endpoint holds its typed records. With ``audit``, each
+    record also lists its ``violations``.
     """
-    key_types = {key: kind for endpoint in endpoints for key, kind in _key_types(endpoint).items()}
-    endpoint = F.col("endpoint")
-    elements = responses.where(was_answered() & endpoint.isin([e.name for e in endpoints])).select(
+    wanted = F.col("endpoint").isin([endpoint.name for endpoint in endpoints])
+    decoded = responses.where(was_answered() & wanted).select(
         "response_id",
         "endpoint",
         "ticker",
         F.col("fetch_date").alias("fmp_fetch_date"),
+        F.col("fetch_date").alias("pull_date"),
         F.col("run_ts").alias("load_ts"),
-        F.posexplode(decode_records("body", key_types)).alias("index", "raw"),
-    )
-    counts = (F.col("index") == 0) | endpoint.isin([e.name for e in endpoints if e.per_period])
-    return (
-        elements.where(F.isnotnull("raw") & counts)
-        .dropDuplicates(["response_id", "index"])
-        .withColumns({"record_pos": F.col("index") + 1, "pull_date": F.col("fmp_fetch_date")})
-        .drop("index")
+        *(_records(endpoint, audit) for endpoint in endpoints),
     )
+    return decoded.dropDuplicates(["response_id"])
 
 
-def bronze_rows(records: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Type one endpoint's :func:`raw_records` into rows of its table, with their lineage.
+def bronze_rows(decoded: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Turn :func:`decode_responses` into the rows of an endpoint's table, with their lineage.
 
-    A value that doesn't fit its column becomes null and never drops its row. The provider omits
-    returns on equity and assets, so ratio rows take them from the same pull's statement records.
+    A value that doesn't fit its column is null and never drops its row. The provider omits returns
+    on equity and assets, so ratio rows take them from the statements of the same pull.
     """
-    rows = typed_rows(records, endpoint)
-    return with_returns(rows, return_operands(records)) if endpoint is RATIOS else rows
+    rows = own_rows(decoded, endpoint)
+    return with_returns(rows, return_operands(decoded)) if endpoint is RATIOS else rows
 
 
-def typed_rows(records: DataFrame, endpoint: Endpoint) -> DataFrame:
+def own_rows(decoded: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Return the columns of :func:`bronze_rows` that the endpoint's own records fill."""
-    schema, limits = endpoint.table.schema, endpoint.table.limits
-    rows = records.where(F.col("endpoint") == endpoint.name).select(
-        *_ORIGIN,
-        *(
-            field_value(F.col("raw"), keys, schema[column].dataType).alias(column)
-            for column, keys in endpoint.fields.items()
-        ),
-    )
-    return rows.withColumns(
-        {
-            column: F.when(F.length(column) <= limits[column], F.col(column))
-            for column in endpoint.fields
-            if column in limits
-        }
-    )
+    origin = ("response_id", "ticker", "fmp_fetch_date", "load_ts", "pull_date")
+    records = _numbered(decoded, origin, F.col(endpoint.name))
+    return records.selectExpr(*origin, "record_pos", *(f"record.{c}" for c in endpoint.fields))
 
 
-def field_value(raw: Column, keys: Sequence[str], data_type: DataType) -> Column:
-    """Type the values under alternative keys, and take the first that is filled."""
-    blank = "" if isinstance(data_type, StringType) else 0
-    return first_truthy(*(typed_value(raw[key], data_type) for key in keys), blank=blank)
+def value_violations(audited: DataFrame) -> DataFrame:
+    """List the values that break their column's type, range or length."""
+    origin = ("response_id", "ticker", "endpoint", "pull_date")
+    findings = F.coalesce(*(f"{e}.violations" for e in ENDPOINT_NAMES if e in audited.columns))
+    return _numbered(audited, origin, findings).select(
+        *origin, "record_pos", F.explode("record").alias("json_key", "violation")
+    )
 
 
-def return_operands(records: DataFrame) -> DataFrame:
-    """Find, per ticker and pull, the leading records of its newest income and balance responses."""
-    leading = records.where(F.col("record_pos") == 1)
+def return_operands(decoded: DataFrame) -> DataFrame:
+    """Find, per ticker and pull, the first records of its newest usable income and balance."""
 
     def operands(endpoint: Endpoint, *columns: str) -> Column:
-        amounts = (
-            field_value(F.col("raw"), endpoint.fields[c], endpoint.table.schema[c].dataType).alias(c)
-            for c in columns
-        )
-        version = F.struct("load_ts", "response_id", *amounts)
-        return F.when(F.col("endpoint") == endpoint.name, version).alias(endpoint.name)
-
-    versions = leading.where(F.col("endpoint").isin(INCOME.name, BALANCE.name)).select(
+        first = F.get(endpoint.name, 0)
+        version = F.struct("load_ts", "response_id", *(first[c].alias(c) for c in columns))
+        return F.when(first.isNotNull(), version).alias(endpoint.name)
+
+    versions = decoded.where(F.col("endpoint").isin(INCOME.name, BALANCE.name)).select(
         *PULL_KEY, operands(INCOME, "net_income"), operands(BALANCE, "total_equity", "total_assets")
     )
     return newest_operands(versions)
@@ -99,7 +91,8 @@ def return_operands(records: DataFrame) -> DataFrame:
 
 def newest_operands(operands: DataFrame) -> DataFrame:
     """Reduce several sets of :func:`return_operands` to one."""
-    return operands.groupBy(*PULL_KEY).agg(*(F.max(e.name).alias(e.name) for e in (INCOME, BALANCE)))
+    newest = (F.max(endpoint.name).alias(endpoint.name) for endpoint in (INCOME, BALANCE))
+    return operands.groupBy(*PULL_KEY).agg(*newest)
 
 
 def with_returns(ratios: DataFrame, operands: DataFrame) -> DataFrame:
@@ -113,27 +106,61 @@ def with_returns(ratios: DataFrame, operands: DataFrame) -> DataFrame:
     return lookup(ratios.drop("roe", "roa"), returns, PULL_KEY)
 
 
-def value_violations(records: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS) -> DataFrame:
-    """List the values in :func:`raw_records` that break their column's type, range or length."""
-    return stack(_violations(records, endpoint) for endpoint in endpoints)
+def fallback_use(responses: DataFrame) -> DataFrame:
+    """Count, for each column with two JSON keys, the first records that need the second key."""
+
+    def choices(endpoint: Endpoint) -> Column:
+        pairs = {column: keys for column, keys in endpoint.fields.items() if len(keys) > 1}
+        types = {keys[0]: endpoint.table.schema[c].dataType for c, keys in pairs.items()}
+
+        def falls_back(record: Column) -> Column:
+            lacking = (F.nullif(record["typed"][k], F.lit(_blank(t))).isNull() for k, t in types.items())
+            return F.when(record.isNotNull(), F.map_from_arrays(F.lit(list(pairs)), F.array(*lacking)))
 
+        first = F.get(F.transform(decode_records("body", types, first_only=True), falls_back), 0)
+        return F.when(F.col("endpoint") == endpoint.name, first)
 
-def _violations(records: DataFrame, endpoint: Endpoint) -> DataFrame:
-    findings = []
-    for column, keys in endpoint.fields.items():
-        data_type, limit = endpoint.table.schema[column].dataType, endpoint.table.limits.get(column)
-        for key in keys:
-            raw = F.col(f"raw.{key}")
-            findings.append(violation(raw, typed_value(raw, data_type), data_type, limit).alias(key))
-    place = ["response_id", "record_pos", "pull_date", "ticker", "endpoint"]
+    chosen = F.explode(F.coalesce(*map(choices, (PROFILE, BALANCE, CASHFLOW))))
     return (
-        records.where(F.col("endpoint") == endpoint.name)
-        .select(*place, *findings)
-        .unpivot(place, None, "json_key", "violation")
-        .where(F.isnotnull("violation"))
+        responses.where(was_answered())
+        .select("response_id", chosen.alias("column_name", "falls_back"))
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count("*").alias("records"), F.count_if("falls_back").alias("fallbacks"))
     )
 
 
-def _key_types(endpoint: Endpoint) -> Mapping[str, DataType]:
-    schema = endpoint.table.schema
-    return {key: schema[column].dataType for column, keys in endpoint.fields.items() for key in keys}
+def first_filled(typed: Column, keys: Sequence[str], data_type: DataType) -> Column:
+    """Take the first of a record's alternative keys whose typed value is filled."""
+    return first_truthy(*(typed[key] for key in keys), blank=_blank(data_type))
+
+
+def _blank(data_type: DataType) -> int | str:
+    return "" if isinstance(data_type, StringType) else 0
+
+
+@built_once
+def _records(endpoint: Endpoint, audit: bool) -> Column:
+    types = {field.name: field.dataType for field in endpoint.table.schema}
+    limits = endpoint.table.limits
+    columns = {key: column for column, keys in endpoint.fields.items() for key in keys}
+
+    def as_row(record: Column) -> Column:
+        raw, typed = record["raw"], record["typed"]
+        row = {c: first_filled(typed, keys, types[c]) for c, keys in endpoint.fields.items()}
+        for column in row.keys() & limits.keys():
+            row[column] = F.when(F.length(row[column]) <= limits[column], row[column])
+        if audit:
+            reasons = (violation(raw[k], typed[k], types[c], limits.get(c)) for k, c in columns.items())
+            by_key = F.map_from_arrays(F.lit(list(columns)), F.array(*reasons))
+            row["violations"] = F.map_filter(by_key, lambda _, reason: reason.isNotNull())
+        return F.when(record.isNotNull(), F.struct(*(v.alias(c) for c, v in row.items())))
+
+    key_types = {key: types[column] for key, column in columns.items()}
+    records = F.transform(decode_records("body", key_types, not endpoint.per_period), as_row)
+    return F.when(F.col("endpoint") == endpoint.name, records).alias(endpoint.name)
+
+
+def _numbered(decoded: DataFrame, origin: Sequence[str], records: Column) -> DataFrame:
+    elements = decoded.select(*origin, F.posexplode(records).alias("index", "record"))
+    return elements.where("record IS NOT NULL").selectExpr("*", "index + 1 AS record_pos")

@@ -44,6 +44,16 @@ def plan_requests(
     )
 
 
+def batch_summary(plan: DataFrame, pause_seconds: float) -> DataFrame:
+    """Describe each batch of a plan, with the time that its requests take at the given pause."""
+    return plan.groupBy("batch_id").agg(
+        F.min("ticker").alias("first_ticker"),
+        F.max("ticker").alias("last_ticker"),
+        F.count("*").alias("requests"),
+        (F.count("*") * float(pause_seconds)).alias("seconds"),
+    )
+
+
 def pending_requests(tickers: DataFrame, log: DataFrame, day: date | None = None) -> DataFrame:
     """List the requests without a logged success on ``day``, by default the log's last day.
 

@@ -16,6 +16,7 @@ from worthline.operators.joins import lookup
 from worthline.operators.rows import with_columns_once
 from worthline.schemas.bronze import API_RUN_LOG
 from worthline.session import checkpoint
+from worthline.sources.provider import ENDPOINT_NAMES, ENDPOINTS
 
 
 def was_answered() -> Column:
@@ -52,6 +53,14 @@ def classify(responses: DataFrame) -> DataFrame:
     return classified.drop("body", "elements").dropDuplicates(["response_id"])
 
 
+def unusable(responses: DataFrame) -> DataFrame:
+    """Return the distinct responses that give no row to any bronze table, with their ``outcome``."""
+    has_periods = F.col("endpoint").isin([e.name for e in ENDPOINTS if e.per_period])
+    has_rows = F.col("has_record") | (has_periods & (F.col("record_count") > 0))
+    is_usable = has_rows & F.col("endpoint").isin(ENDPOINT_NAMES)
+    return classify(responses).where(~is_usable).withColumnRenamed("fetch_date", "pull_date")
+
+
 def without_api_keys(responses: DataFrame) -> DataFrame:
     """Mask API keys in URLs and errors. Bodies stay as they are."""
     return responses.withColumns({name: redact_api_keys(name) for name in ("url", "error")})

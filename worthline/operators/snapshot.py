@@ -15,7 +15,8 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType, LongType, Numer
 from worthline.functions.conditions import first_truthy
 from worthline.functions.finance import ratio
 from worthline.functions.json_values import decode_records
-from worthline.operators.records import field_value
+from worthline.functions.reuse import built_once
+from worthline.operators.records import first_filled
 from worthline.operators.responses import was_answered
 from worthline.operators.rows import with_columns_once
 from worthline.sources.provider import (
@@ -66,17 +67,17 @@ def latest_replies(responses: DataFrame, fields: Fields = FIELDS) -> DataFrame:
     The newest response counts even if it failed. Its fields are then null, since an older answer
     would pass for a fresh one.
     """
-    key_types = {
-        key: _field_type(endpoint, name)
-        for endpoint, names in fields.items()
-        for name in names
-        for key in _field_keys(endpoint, name)
-    }
     decoded = with_columns_once(
         responses.where(F.col("endpoint").isin([endpoint.name for endpoint in fields])),
-        raw=F.when(was_answered(), F.get(decode_records("body", key_types), 0)),
+        **{e.name: _first_record(e, tuple(names)) for e, names in fields.items()},
+    )
+    replies = (
+        F.when(
+            F.col("endpoint") == endpoint.name,
+            F.struct("run_ts", "response_id", *(f"{endpoint.name}.{name}" for name in names)),
+        ).alias(endpoint.name)
+        for endpoint, names in fields.items()
     )
-    replies = (_reply(endpoint, names).alias(endpoint.name) for endpoint, names in fields.items())
     return newest_replies(decoded.select("ticker", *replies))
 
 
@@ -136,16 +137,17 @@ def long_form(snapshot: DataFrame) -> DataFrame:
     return snapshot.unpivot("ticker", metrics, "metric", "metric_value")
 
 
-def _reply(endpoint: Endpoint, names: Sequence[str]) -> Column:
-    values = (
-        field_value(F.col("raw"), _field_keys(endpoint, n), _field_type(endpoint, n)).alias(n)
-        for n in names
-    )
-    return F.when(F.col("endpoint") == endpoint.name, F.struct("run_ts", "response_id", *values))
+@built_once
+def _first_record(endpoint: Endpoint, names: tuple[str, ...]) -> Column:
+    keys = {**endpoint.fields, **UNSTORED_FIELDS.get(endpoint, {})}
+    types = {name: _field_type(endpoint, name) for name in names}
 
+    def as_row(record: Column) -> Column:
+        return F.struct(*(first_filled(record["typed"], keys[n], types[n]).alias(n) for n in names))
 
-def _field_keys(endpoint: Endpoint, name: str) -> Sequence[str]:
-    return endpoint.fields.get(name) or UNSTORED_FIELDS[endpoint][name]
+    key_types = {key: types[name] for name in names for key in keys[name]}
+    rows = F.transform(decode_records("body", key_types, first_only=True), as_row)
+    return F.when((F.col("endpoint") == endpoint.name) & was_answered(), F.get(rows, 0))
 
 
 def _field_type(endpoint: Endpoint, name: str) -> DataType:

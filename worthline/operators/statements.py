@@ -25,7 +25,6 @@ _KEY_RULES = {
     "fiscal_year": (parse_year, "no_year"),
     "period": (clean_code, "no_period"),
 }
-_SHARED = ("statement_date", "reported_currency")
 
 
 class Statements(NamedTuple):
@@ -37,7 +36,7 @@ class Statements(NamedTuple):
 
     @classmethod
     def of(cls, read: Callable[[Table], DataFrame]) -> Statements:
-        """Get the bronze tables from a function such as ``Dataset.read`` or ``Warehouse.read``."""
+        """Get the bronze tables from the ``read`` of a dataset or a warehouse."""
         return cls(*map(read, STATEMENT_TABLES))
 
     def map(self, transform: Callable[[DataFrame], DataFrame]) -> Statements:
@@ -108,22 +107,25 @@ def side_by_side(
     return versions.groupBy(*key).agg(*(F.max(name).alias(name) for name in cleaned))
 
 
-def merge_statements(cleaned: Statements, key: Sequence[str] = PERIOD_KEY) -> DataFrame:
-    """Merge the current versions of :func:`accepted` rows into one row per company and period.
+def merge_statements(cleaned: Statements) -> DataFrame:
+    """Merge the current versions of :func:`accepted` rows into one row per company and period."""
+    return flatten(side_by_side(cleaned._asdict(), PERIOD_KEY))
+
+
+def flatten(versions: DataFrame) -> DataFrame:
+    """Unpack the three statements' structs from :func:`side_by_side` into one set of columns.
 
     Net income is the income statement's. Date and currency are preferably the cash flow's, because
     that is what a valuation discounts.
     """
-    shared = (
-        F.coalesce(f"cashflow.{name}", f"income_statement.{name}", f"balance_sheet.{name}").alias(name)
-        for name in _SHARED
-    )
-    amounts = {}
-    for table_name, rows in cleaned.items():
-        for name in rows.columns:
-            if name not in (*key, *_SHARED, *VERSION_ORDER):
-                amounts.setdefault(name, f"{table_name}.{name}")
-    return side_by_side(cleaned._asdict(), key).select(*key, *shared, *amounts.values())
+    columns = {name: name for name in versions.columns if name not in Statements._fields}
+    for name in ("statement_date", "reported_currency"):
+        sources = f"cashflow.{name}, income_statement.{name}, balance_sheet.{name}"
+        columns[name] = f"coalesce({sources}) AS {name}"
+    for table_name in Statements._fields:
+        for name in versions.schema[table_name].dataType.names:
+            columns.setdefault(name, f"{table_name}.{name}")
+    return versions.selectExpr(*columns.values()).drop(*VERSION_ORDER)
 
 
 def period_history(bronze: Statements) -> DataFrame:

@@ -13,8 +13,9 @@ from worthline.operators.ordering import with_position
 from worthline.operators.pages import member_rows, valid_lists
 from worthline.operators.rows import keep_first, keep_last, stack, with_columns_once
 
-# What the ticker table records as the origin of rows that come from member-list pages.
+# What the ticker table records as the origin of its rows.
 PAGE_SOURCE = "Wikipedia"
+FILE_SOURCE = "CSV lists"
 
 
 def with_normal_ticker(df: DataFrame) -> DataFrame:
@@ -34,6 +35,19 @@ def first_listings(members: DataFrame) -> DataFrame:
     return keep_first(members, ["ticker"], ["page_id", "row_pos"])
 
 
+def list_sizes(lists: DataFrame) -> DataFrame:
+    """Count the rows of each list's newest valid page; 0 if the list has none."""
+    newest = F.when(F.col("verdict") == "ok", F.struct("fetched_at", "page_id", "data_rows"))
+    return lists.groupBy("list_id").agg(F.zeroifnull(F.max(newest)["data_rows"]).alias("row_count"))
+
+
+def hand_kept_universe(listed: DataFrame, known: DataFrame) -> DataFrame:
+    """Make a universe of the tickers in CSV lists, which have no names, with the ``known`` names."""
+    names = known.select("ticker", "company_name")
+    tickers = listed.select("ticker").distinct().join(names, "ticker", "left")
+    return tickers.withColumn("source", F.lit(FILE_SOURCE))
+
+
 def open_register(tickers: DataFrame) -> DataFrame:
     """Start a register, which also remembers former members, from a plain ticker table."""
     return tickers.withColumns(

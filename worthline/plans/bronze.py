@@ -9,14 +9,15 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection, Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worthline.operators.checks import require_count, require_valid_key
+from worthline.operators.checks import require_count
 from worthline.operators.ordering import with_position
-from worthline.operators.records import bronze_rows, raw_records, value_violations
-from worthline.operators.responses import classify, log_entries, without_api_keys
+from worthline.operators.records import bronze_rows, decode_responses, value_violations
+from worthline.operators.responses import log_entries, unusable, without_api_keys
 from worthline.operators.upkeep import as_sightings, fold_sightings
 from worthline.schemas.bronze import (
     API_RUN_LOG,
@@ -27,7 +28,7 @@ from worthline.schemas.bronze import (
     VALUE_VIOLATIONS,
 )
 from worthline.schemas.table import Table
-from worthline.session import checkpoint
+from worthline.session import checkpoint, together
 from worthline.sources.provider import BALANCE, ENDPOINTS, INCOME, RATIOS
 from worthline.sources.warehouse import Contents, RowCounts, Warehouse
 
@@ -71,26 +72,31 @@ def load_responses(
     Only the stored rows of the responses' own ``days`` are searched. Log ids continue from the
     greatest stored one, in the order in which the requests were sent.
     """
-    contents = _derive(responses, tables)
-    for table in filter(warehouse.exists, tables):
-        days = pull_days(responses) if days is None else days
+    if days is None and any(map(warehouse.exists, tables)):
+        days = pull_days(responses)
+
+    def unloaded(table: Table, rows: DataFrame) -> DataFrame:
         loaded = warehouse.read(table, days, lineage=True)
-        contents[table] = contents[table].join(loaded, "response_id", "left_anti")
-    if API_RUN_LOG not in tables:
-        return warehouse.load(contents)
+        return rows.join(loaded, "response_id", "left_anti")
+
+    def load_group(group: Collection[Table]) -> RowCounts:
+        if group == [API_RUN_LOG]:
+            return _append_log(warehouse, unloaded(API_RUN_LOG, log_entries(responses)))
+        if group == [UNUSABLE_RESPONSES]:
+            contents = {UNUSABLE_RESPONSES: unusable(responses)}
+        else:
+            contents = _decoded_contents(responses, group)
+        return warehouse.load({table: unloaded(table, rows) for table, rows in contents.items()})
 
-    first_id = warehouse.next_id(API_RUN_LOG, "log_id")
-    numbered = with_position(contents[API_RUN_LOG], ["run_ts", "response_id"], "log_id")
-    contents[API_RUN_LOG] = numbered.withColumn("log_id", F.col("log_id") + first_id)
-    added = warehouse.load(contents)
-    newest = warehouse.read(API_RUN_LOG).where(F.col("log_id") >= first_id)
-    require_valid_key(API_RUN_LOG, newest, API_RUN_LOG.key)
-    return added
+    alone = [table for table in tables if table in (API_RUN_LOG, UNUSABLE_RESPONSES)]
+    groups = [[table for table in tables if table not in alone], *([table] for table in alone)]
+    added = together(warehouse.spark, *(partial(load_group, group) for group in groups if group))
+    return {table: rows for counts in added for table, rows in counts.items()}
 
 
 def rebuild_tables(warehouse: Warehouse, responses: DataFrame) -> RowCounts:
     """Drop the five data tables and fill them from ``responses`` alone. No earlier row survives."""
-    return warehouse.recreate(_derive(responses, DATA_TABLES))
+    return warehouse.replace(_decoded_contents(responses, DATA_TABLES), redeclare=True)
 
 
 def compact_income(warehouse: Warehouse, income: DataFrame) -> int:
@@ -104,27 +110,21 @@ def compact_income(warehouse: Warehouse, income: DataFrame) -> int:
     return warehouse.replace({COMPACTED_INCOME: folded}, accounts_for_all_rows)[COMPACTED_INCOME]
 
 
-def _derive(responses: DataFrame, tables: Collection[Table]) -> dict[Table, DataFrame]:
+def _decoded_contents(responses: DataFrame, tables: Collection[Table]) -> Contents:
     """The rows that the responses give to each table, with every body decoded once for all."""
-    contents = {}
+    audit = VALUE_VIOLATIONS in tables
     targets = [endpoint for endpoint in ENDPOINTS if endpoint.table in tables]
-    reports_misfits = VALUE_VIOLATIONS in tables
-    if targets or reports_misfits:
-        needed = [*targets, INCOME, BALANCE] if RATIOS in targets else targets
-        records = raw_records(responses, ENDPOINTS if reports_misfits else needed)
-        if reports_misfits or len(needed) > 1:
-            records = checkpoint(records)
-        contents = {endpoint.table: bronze_rows(records, endpoint) for endpoint in targets}
-        if reports_misfits:
-            contents[VALUE_VIOLATIONS] = value_violations(records)
-    if API_RUN_LOG in tables:
-        contents[API_RUN_LOG] = log_entries(responses)
-    if UNUSABLE_RESPONSES in tables:
-        contents[UNUSABLE_RESPONSES] = _unusable(responses)
-    return contents
-
-
-def _unusable(responses: DataFrame) -> DataFrame:
-    has_periods = F.col("endpoint").isin([e.name for e in ENDPOINTS if e.per_period])
-    gives_rows = F.col("has_record") | (has_periods & (F.col("record_count") > 0))
-    return classify(responses).where(~gives_rows).withColumnRenamed("fetch_date", "pull_date")
+    operands = (INCOME, BALANCE) if RATIOS in targets else ()
+    needed = [endpoint for endpoint in ENDPOINTS if audit or endpoint in (*targets, *operands)]
+    decoded = decode_responses(responses, needed, audit)
+    if len(tables) > 1 or operands:
+        decoded = checkpoint(decoded)
+    contents = {endpoint.table: bronze_rows(decoded, endpoint) for endpoint in targets}
+    return contents | {VALUE_VIOLATIONS: value_violations(decoded)} if audit else contents
+
+
+def _append_log(warehouse: Warehouse, entries: DataFrame) -> RowCounts:
+    """The new ids lie above all stored ones, so checking them against each other is enough."""
+    numbered = with_position(entries, ["run_ts", "response_id"], "place")
+    log_id = F.col("place") + warehouse.next_id(API_RUN_LOG, "log_id")
+    return warehouse.load({API_RUN_LOG: numbered.withColumn("log_id", log_id)})

@@ -19,8 +19,8 @@ from worthline.sources.warehouse import RowCounts, Warehouse
 
 def silver_inputs(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Read the current profiles and the yearly history that a silver build has stored."""
-    years = full_years(warehouse.read(silver.STATEMENT_HISTORY)).drop("company_name", "sector")
-    return warehouse.read(silver.PROFILE_CURRENT), years
+    history = warehouse.read_built(silver.STATEMENT_HISTORY).drop("company_name", "sector")
+    return warehouse.read_built(silver.PROFILE_CURRENT), full_years(history)
 
 
 def build_gold(

@@ -21,7 +21,7 @@ def set_up(warehouse: Warehouse, history: Reader, tables: Sequence[Table] = CORE
     Whatever the tables held is gone afterwards. Daily jobs use :func:`adopt` instead.
     """
     warehouse.create_layers(*LAYERS)
-    return warehouse.recreate({table: history(table) for table in tables})
+    return warehouse.replace({table: history(table) for table in tables}, redeclare=True)
 
 
 def adopt(warehouse: Warehouse, history: Reader, tables: Sequence[Table] = CORE_TABLES) -> RowCounts:

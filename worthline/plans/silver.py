@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from worthline.operators import metrics
 from worthline.operators.checks import require_count
 from worthline.operators.profiles import change_history, current_profiles
+from worthline.operators.records import bronze_rows, decode_responses
 from worthline.operators.rows import stack
 from worthline.operators.statements import (
     Statements,
@@ -17,9 +18,10 @@ from worthline.operators.statements import (
     rejected,
     with_company,
 )
-from worthline.operators.versions import version
+from worthline.operators.versions import current_version, version
 from worthline.schemas import bronze, silver
-from worthline.session import checkpoint, in_parallel
+from worthline.session import checkpoint, measured_checkpoint, together
+from worthline.sources.provider import INCOME
 from worthline.sources.warehouse import Contents, RowCounts, Warehouse
 
 _HEADLINE = ("revenue", "net_income", "eps")
@@ -39,8 +41,10 @@ def build_silver(
     def settle(rows: DataFrame) -> DataFrame:
         return checkpoint(rows if universe is None else rows.join(universe, "ticker", "left_semi"))
 
-    current, history = in_parallel(
-        warehouse.spark, settle, [current_profiles(profiles), period_history(statements)]
+    current, history = together(
+        warehouse.spark,
+        lambda: settle(current_profiles(profiles)),
+        lambda: settle(period_history(statements)),
     )
     sources = [(bronze.COMPANY_PROFILE.name, profiles), *statements.items()]
     return warehouse.replace(
@@ -76,14 +80,30 @@ def store_profile_changes(warehouse: Warehouse, profiles: DataFrame) -> RowCount
     return warehouse.replace({silver.PROFILE_CHANGES: change_history(profiles)})
 
 
+def merge_income_pulls(warehouse: Warehouse, history: DataFrame, responses: DataFrame) -> None:
+    """Merge the income statements in ``responses`` into the current table, one day at a time.
+
+    If that table doesn't exist yet, it starts from the bronze ``history``.
+    """
+
+    def start() -> None:
+        if not warehouse.exists(silver.INCOME_CURRENT):
+            start_current_income(warehouse, history)
+
+    pulled = bronze_rows(decode_responses(responses, [INCOME]), INCOME)
+    _, (pulled, measured) = together(
+        warehouse.spark, start, lambda: measured_checkpoint(pulled, days=F.collect_set("pull_date"))
+    )
+    for day in sorted(measured["days"]):
+        upsert_income(warehouse, pulled.where(F.col("pull_date") == day))
+
+
 def start_current_income(warehouse: Warehouse, income: DataFrame) -> None:
     """Fill the table of current income statements anew from bronze rows."""
-    current = _current_income(accepted(income).withColumn("first_stored", F.lit(None)))
     first_stored = {"first_stored": F.struct(*_HEADLINE), "action": F.lit("unchanged")}
+    current = current_version(accepted(income), silver.PERIOD_KEY).withColumns(first_stored)
     _keep_rejects(warehouse, income)
-    warehouse.replace(
-        {silver.INCOME_CURRENT: current.withColumns(first_stored).hint("rebalance", "fiscal_year")}
-    )
+    warehouse.replace({silver.INCOME_CURRENT: current.hint("rebalance", "fiscal_year")})
 
 
 def upsert_income(warehouse: Warehouse, income: DataFrame) -> None:
@@ -101,8 +121,11 @@ def upsert_income(warehouse: Warehouse, income: DataFrame) -> None:
         )
         return _current_income(rows).withColumn("action", action)
 
-    _keep_rejects(warehouse, income)
-    warehouse.merge(silver.INCOME_CURRENT, accepted(income), combine)
+    together(
+        warehouse.spark,
+        lambda: _keep_rejects(warehouse, income),
+        lambda: warehouse.merge(silver.INCOME_CURRENT, accepted(income), combine),
+    )
 
 
 def _current_income(rows: DataFrame) -> DataFrame:

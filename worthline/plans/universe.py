@@ -1,4 +1,4 @@
-"""Loading the ticker universe from member-list pages."""
+"""Loading the ticker universe."""
 
 from __future__ import annotations
 
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.functions.times import load_stamp, utc_now
-from worthline.operators.checks import require, require_count, require_valid_key
+from worthline.operators import universe
+from worthline.operators.checks import require, require_valid_key
 from worthline.operators.pages import member_lists
-from worthline.operators.universe import first_listings, listed_members, open_register, update_register
 from worthline.schemas.bronze import INDEX_TICKERS, REJECTED_FILES, REJECTED_PAGES, TICKER_REGISTER
-from worthline.session import checkpoint, measured_checkpoint
+from worthline.session import checkpoint, measured_checkpoint, together
 from worthline.sources.ticker_lists import faulty_files, read_ticker_folder
 from worthline.sources.warehouse import Warehouse
 
@@ -34,19 +34,30 @@ def load_universe(
 ) -> UniverseLoad:
     """Replace the ticker table by the members of each list's newest valid page.
 
-    Tickers that are no longer listed disappear. If the load fails, the old rows stay.
+    Invalid pages are set aside with a reason. Without any valid page the load fails.
     """
-    warehouse.create(INDEX_TICKERS)
-    rows_before = warehouse.read(INDEX_TICKERS).count()
-    universe, tickers, listings = _checked_universe(warehouse, pages, loaded_at)
-    stored = warehouse.replace({INDEX_TICKERS: universe})[INDEX_TICKERS]
-    require_count(INDEX_TICKERS, tickers, stored)
-    report = UniverseLoad(rows_before, stored, listings - tickers)
+    rows_before, (tickers, listings) = together(
+        warehouse.spark, warehouse.read(INDEX_TICKERS).count, lambda: _listed(warehouse, pages)
+    )
+    rows_after = refresh_tickers(warehouse, tickers, loaded_at)
+    report = UniverseLoad(rows_before, rows_after, listings - rows_after)
     _log.info("%s: %s", INDEX_TICKERS, report)
     return report
 
 
-def merge_universe(warehouse: Warehouse, pages: DataFrame, loaded_at: datetime | None = None) -> None:
+def refresh_tickers(
+    warehouse: Warehouse, tickers: DataFrame, loaded_at: datetime | None = None
+) -> int:
+    """Check and stamp ``tickers`` and make them the whole ticker table. Returns their number.
+
+    The schema and table are created if they are absent. If anything fails, the old rows stay.
+    """
+    return warehouse.replace({INDEX_TICKERS: _checked(tickers, loaded_at)})[INDEX_TICKERS]
+
+
+def merge_universe(
+    warehouse: Warehouse, pages: DataFrame, loaded_at: datetime | None = None
+) -> None:
     """Merge the newest member lists into the ticker register, which starts from the ticker table.
 
     Unlike :func:`load_universe` this deletes nothing: a ticker that left is marked as departed.
@@ -54,25 +65,30 @@ def merge_universe(warehouse: Warehouse, pages: DataFrame, loaded_at: datetime |
     if warehouse.exists(TICKER_REGISTER):
         register = warehouse.read(TICKER_REGISTER)
     else:
-        register = open_register(warehouse.read(INDEX_TICKERS))
-    universe, _, _ = _checked_universe(warehouse, pages, loaded_at)
-    warehouse.replace({TICKER_REGISTER: update_register(register, universe)})
+        register = universe.open_register(warehouse.read(INDEX_TICKERS))
+    tickers, _ = _listed(warehouse, pages)
+    merged = universe.update_register(register, _checked(tickers, loaded_at))
+    warehouse.replace({TICKER_REGISTER: merged})
 
 
 def scan_ticker_lists(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Read the tickers from a folder of CSV lists, and record the files that had to be passed over."""
+    """Read the tickers from a folder of CSV lists, and record the files that were passed over."""
     warehouse.replace({REJECTED_FILES: faulty_files(warehouse.spark, folder)})
-    return read_ticker_folder(warehouse.spark, folder)
+    return read_ticker_folder(warehouse.spark, folder, warehouse.read(REJECTED_FILES))
 
 
-def _checked_universe(
-    warehouse: Warehouse, pages: DataFrame, loaded_at: datetime | None
-) -> tuple[DataFrame, int, int]:
-    """Set invalid pages aside. Returns the stamped universe, its size and its size with repeats."""
+def _listed(warehouse: Warehouse, pages: DataFrame) -> tuple[DataFrame, int]:
+    """Set invalid pages aside. Returns the listed tickers, and their number with repeats."""
     lists = checkpoint(member_lists(pages))
-    warehouse.replace({REJECTED_PAGES: lists.where(F.col("verdict") != "ok")})
-    members, measured = measured_checkpoint(listed_members(lists), listings=F.count("*"))
-    require(measured["listings"] > 0, f"no valid member list; {REJECTED_PAGES} says why")
-    stamped = first_listings(members).withColumns(load_stamp(loaded_at or utc_now()))
-    universe = stamped.select(*INDEX_TICKERS.columns)
-    return universe, require_valid_key("new universe", universe, INDEX_TICKERS.key), measured["listings"]
+    _, (members, measured) = together(
+        warehouse.spark,
+        lambda: warehouse.replace({REJECTED_PAGES: lists.where(F.col("verdict") != "ok")}),
+        lambda: measured_checkpoint(universe.listed_members(lists), listings=F.count("*")),
+    )
+    return universe.first_listings(members), measured["listings"]
+
+
+def _checked(tickers: DataFrame, loaded_at: datetime | None) -> DataFrame:
+    rows = require_valid_key("the new universe", tickers, INDEX_TICKERS.key)
+    require(rows > 0, "the new universe is empty")
+    return tickers.withColumns(load_stamp(loaded_at or utc_now())).select(*INDEX_TICKERS.columns)

@@ -12,20 +12,20 @@ from worthline.plans import setup
 from worthline.plans.bronze import compact_income, load_days, load_responses, rebuild_tables
 from worthline.schemas import bronze
 from worthline.schemas.table import Table
-from worthline.sources.dataset import Dataset
+from worthline.sources.dataset import Tables, open_tables
 from worthline.sources.warehouse import Warehouse
 
 
 def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
     """The columns of the seven bronze tables after a setup, with row and null counts."""
     warehouse = Warehouse.scratch(spark)
-    setup.set_up(warehouse, Dataset(spark, folder).read)
+    setup.set_up(warehouse, open_tables(spark, folder).read)
     return setup.describe(warehouse)
 
 
 def bronze_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """How each data table and the log grow when the new daily pulls are loaded."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     tables = (*bronze.DATA_TABLES, bronze.API_RUN_LOG)
     setup.adopt(warehouse, data.read, tables)
     load_days(warehouse, data.read(bronze.API_RESPONSES))
@@ -43,7 +43,7 @@ def bronze_daily_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """What each data table holds per day after it has been rebuilt from the raw responses alone."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     setup.adopt(warehouse, data.read, bronze.DATA_TABLES)
     rebuild_tables(warehouse, data.read(bronze.API_RESPONSES))
     rows = stack(
@@ -94,7 +94,7 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def api_run_log_append(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the raw responses add to the request log, continuing its ids."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     log = bronze.API_RUN_LOG
     setup.adopt(warehouse, data.read, [log])
     load_responses(warehouse, data.read(bronze.API_RESPONSES), [log])
@@ -104,32 +104,32 @@ def api_run_log_append(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The income table with unchanged refetches folded into one row each."""
     warehouse = Warehouse.scratch(spark)
-    compact_income(warehouse, Dataset(spark, folder).read(bronze.INCOME_STATEMENT))
+    compact_income(warehouse, open_tables(spark, folder).read(bronze.INCOME_STATEMENT))
     return warehouse.read(bronze.COMPACTED_INCOME)
 
 
 def dedup_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Exact copies, repeated keys and conflicting keys in each data table."""
-    return upkeep.repeat_metrics(_data_tables(Dataset(spark, folder)))
+    return upkeep.repeat_metrics(_data_tables(open_tables(spark, folder)))
 
 
 def data_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """How old each universe ticker's newest row is in each data table."""
-    data = Dataset(spark, folder)
+    data = open_tables(spark, folder)
     return upkeep.freshness(data.read(bronze.INDEX_TICKERS), _data_tables(data))
 
 
 def load_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Logged successes that were never stored, and stored rows that were never logged."""
-    data = Dataset(spark, folder)
+    data = open_tables(spark, folder)
     return upkeep.unmatched_loads(data.read(bronze.API_RUN_LOG), _data_tables(data))
 
 
 def _loaded(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    load_responses(warehouse, Dataset(spark, folder).read(bronze.API_RESPONSES), [table])
+    load_responses(warehouse, open_tables(spark, folder).read(bronze.API_RESPONSES), [table])
     return warehouse.read(table, lineage=True).select("response_id", "record_pos", *table.columns)
 
 
-def _data_tables(data: Dataset) -> upkeep.DataTables:
+def _data_tables(data: Tables) -> upkeep.DataTables:
     return {table: data.read(table) for table in bronze.DATA_TABLES}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worthline.operators import hindsight, screening, valuation
 from worthline.operators.profiles import current_profiles
-from worthline.operators.records import bronze_rows, raw_records
+from worthline.operators.records import bronze_rows, decode_responses
 from worthline.operators.statements import Statements, yearly_history
 from worthline.plans import gold as plans
 from worthline.plans.daily import ranked_companies, run_day
@@ -14,14 +14,14 @@ from worthline.plans.setup import adopt
 from worthline.schemas import gold
 from worthline.schemas.bronze import API_RESPONSES, COMPANY_PROFILE, CONSTITUENT_PAGES
 from worthline.session import checkpoint
-from worthline.sources.dataset import Dataset
+from worthline.sources.dataset import open_tables
 from worthline.sources.provider import BALANCE, CASHFLOW, INCOME, PROFILE
 from worthline.sources.warehouse import Warehouse
 
 
 def daily_screening_run(spark: SparkSession, folder: str) -> DataFrame:
     """The ranking after a whole day's run from raw pages and responses through all three layers."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     adopt(warehouse, data.read)
     run_day(warehouse, "daily", data.read(CONSTITUENT_PAGES), data.read(API_RESPONSES))
     return ranked_companies(warehouse)
@@ -72,7 +72,7 @@ def watchlist(spark: SparkSession, folder: str) -> DataFrame:
 def watchlist_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The companies that start or stop passing the screen once the new pulls are loaded."""
     endpoints = [PROFILE, INCOME, BALANCE, CASHFLOW]
-    records = checkpoint(raw_records(Dataset(spark, folder).read(API_RESPONSES), endpoints))
+    records = checkpoint(decode_responses(open_tables(spark, folder).read(API_RESPONSES), endpoints))
     profiles, *statements = (bronze_rows(records, endpoint) for endpoint in endpoints)
     return hindsight.screen_changes(*_bronze(spark, folder), profiles, Statements(*statements))
 
@@ -99,7 +99,7 @@ def screen_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _bronze(spark: SparkSession, folder: str) -> tuple[DataFrame, Statements]:
-    data = Dataset(spark, folder)
+    data = open_tables(spark, folder)
     return data.read(COMPANY_PROFILE), Statements.of(data.read)
 
 

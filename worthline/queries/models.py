@@ -12,34 +12,34 @@ from worthline.operators.peers import standardized_traits
 from worthline.operators.profiles import current_profiles, current_ratios
 from worthline.operators.statements import Statements, accepted, yearly_history
 from worthline.schemas.bronze import COMPANY_PROFILE, RATIOS_TTM
-from worthline.sources.dataset import Dataset
+from worthline.sources.dataset import open_tables
 
 
 def growth_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted and actual revenue growth of the next year, for the years held out from training."""
-    return forecast_growth(yearly_history(Statements.of(Dataset(spark, folder).read)))
+    return forecast_growth(yearly_history(Statements.of(open_tables(spark, folder).read)))
 
 
 def loss_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """The chance of a loss next year, for the years held out from training."""
-    return forecast_losses(yearly_history(Statements.of(Dataset(spark, folder).read)))
+    return forecast_losses(yearly_history(Statements.of(open_tables(spark, folder).read)))
 
 
 def fair_multiple_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's price-to-sales ratio against the one that its margins and leverage explain."""
-    data = Dataset(spark, folder)
+    data = open_tables(spark, folder)
     sectors = current_profiles(data.read(COMPANY_PROFILE), "sector")
     return fair_multiples(sectors.join(current_ratios(data.read(RATIOS_TTM)), "ticker"))
 
 
 def peer_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Eight groups of companies with similar profitability and leverage, across sector lines."""
-    traits = standardized_traits(current_ratios(Dataset(spark, folder).read(RATIOS_TTM)))
+    traits = standardized_traits(current_ratios(open_tables(spark, folder).read(RATIOS_TTM)))
     return cluster(traits, "ticker")
 
 
 def statement_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     """An anomaly score per company and period, with unit errors, flipped signs and jumps named."""
-    data = Dataset(spark, folder)
+    data = open_tables(spark, folder)
     sectors = current_profiles(data.read(COMPANY_PROFILE), "sector")
     return score_statements(Statements.of(data.read).map(accepted), sectors)

@@ -6,29 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worthline.operators import request_log
 from worthline.schemas.bronze import API_RUN_LOG
-from worthline.sources.dataset import Dataset
+from worthline.sources.dataset import open_tables
 
 
 def api_daily_health(spark: SparkSession, folder: str) -> DataFrame:
     """Successes and kinds of failure per day and endpoint, with a seven-day success rate."""
-    return request_log.daily_health(Dataset(spark, folder).read(API_RUN_LOG))
+    return request_log.daily_health(open_tables(spark, folder).read(API_RUN_LOG))
 
 
 def failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of three or more failed requests per ticker and endpoint, and when they recovered."""
-    return request_log.failure_streaks(Dataset(spark, folder).read(API_RUN_LOG))
+    return request_log.failure_streaks(open_tables(spark, folder).read(API_RUN_LOG))
 
 
 def request_pacing_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How often each day's requests broke the pause, and how high their rate peaked."""
-    return request_log.pacing_audit(Dataset(spark, folder).read(API_RUN_LOG))
+    return request_log.pacing_audit(open_tables(spark, folder).read(API_RUN_LOG))
 
 
 def rolling_ticker_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate, per day, of the tickers that each endpoint refreshed in the last 30 days."""
-    return request_log.rolling_coverage(Dataset(spark, folder).read(API_RUN_LOG))
+    return request_log.rolling_coverage(open_tables(spark, folder).read(API_RUN_LOG))
 
 
 def quota_heavy_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """The tickers that take at least one percent of a month's requests."""
-    return request_log.heavy_tickers(Dataset(spark, folder).read(API_RUN_LOG))
+    return request_log.heavy_tickers(open_tables(spark, folder).read(API_RUN_LOG))

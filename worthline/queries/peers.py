@@ -8,26 +8,26 @@ from worthline.operators import issuers, peers, screening
 from worthline.operators.neighbours import nearest_neighbours
 from worthline.operators.profiles import current_profiles, current_ratios
 from worthline.schemas.bronze import COMPANY_PROFILE, RATIOS_TTM
-from worthline.sources.dataset import Dataset
+from worthline.sources.dataset import open_tables
 
 
 def ratio_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Where each traded company fails a screen on valuation, liquidity, leverage and return."""
-    data = Dataset(spark, folder)
+    data = open_tables(spark, folder)
     profiles = current_profiles(data.read(COMPANY_PROFILE))
     return screening.ratio_screen(profiles, current_ratios(data.read(RATIOS_TTM)))
 
 
 def peer_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each company's multiples and profitability in its sector and in the market."""
-    data = Dataset(spark, folder)
+    data = open_tables(spark, folder)
     sectors = current_profiles(data.read(COMPANY_PROFILE), "sector")
     return peers.percentiles(sectors.join(current_ratios(data.read(RATIOS_TTM)), "ticker"))
 
 
 def peer_multiple_value(spark: SparkSession, folder: str) -> DataFrame:
     """Each company priced at its peers' median price-to-earnings ratio."""
-    data = Dataset(spark, folder)
+    data = open_tables(spark, folder)
     profiles = current_profiles(data.read(COMPANY_PROFILE), "sector", "industry", "current_price")
     multiples = current_ratios(data.read(RATIOS_TTM), "pe_ratio")
     return peers.value_at_peer_multiple(profiles.join(multiples, "ticker"))
@@ -35,7 +35,7 @@ def peer_multiple_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def sector_multiple_clipped(spark: SparkSession, folder: str) -> DataFrame:
     """Each sector's typical price-to-earnings ratio, without extreme values."""
-    data = Dataset(spark, folder)
+    data = open_tables(spark, folder)
     sectors = current_profiles(data.read(COMPANY_PROFILE), "sector")
     multiples = current_ratios(data.read(RATIOS_TTM), "pe_ratio")
     return peers.clipped_sector_multiple(sectors.join(multiples, "ticker"))
@@ -43,15 +43,15 @@ def sector_multiple_clipped(spark: SparkSession, folder: str) -> DataFrame:
 
 def ratio_quantile_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated market-wide quantiles of the ratios per quarter, for setting screen thresholds."""
-    return peers.quantile_bands(Dataset(spark, folder).read(RATIOS_TTM))
+    return peers.quantile_bands(open_tables(spark, folder).read(RATIOS_TTM))
 
 
 def nearest_peers(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's five most comparable companies by profitability and leverage."""
-    traits = peers.standardized_traits(current_ratios(Dataset(spark, folder).read(RATIOS_TTM)))
+    traits = peers.standardized_traits(current_ratios(open_tables(spark, folder).read(RATIOS_TTM)))
     return nearest_neighbours(traits, "ticker", 5)
 
 
 def issuer_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Share classes and later listings grouped by issuer, so that no business counts twice."""
-    return issuers.issuer_groups(Dataset(spark, folder).read(COMPANY_PROFILE))
+    return issuers.issuer_groups(open_tables(spark, folder).read(COMPANY_PROFILE))

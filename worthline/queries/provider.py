@@ -12,38 +12,38 @@ from worthline.plans.export import export_snapshot
 from worthline.plans.fetch import Pull, fetch_requests, stored_answers
 from worthline.schemas.bronze import API_RESPONSES, API_RUN_LOG, INDEX_TICKERS, RAW_PAYLOAD
 from worthline.session import scratch_folder
-from worthline.sources.dataset import Dataset
+from worthline.sources.dataset import open_tables
 from worthline.sources.transport import replay_transport
 from worthline.sources.warehouse import Warehouse
 
 
 def company_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's five newest responses as one 30-column row, read back from its CSV export."""
-    data, output = Dataset(spark, folder), scratch_folder(spark, "exports")
+    data, output = open_tables(spark, folder), scratch_folder(spark, "exports")
     return export_snapshot(data.read(INDEX_TICKERS), data.read(API_RESPONSES), output)
 
 
 def snapshot_long(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot's numbers as ticker, metric and value rows."""
-    data = Dataset(spark, folder)
+    data = open_tables(spark, folder)
     wide = snapshot.company_snapshot(data.read(INDEX_TICKERS), data.read(API_RESPONSES))
     return snapshot.long_form(wide)
 
 
 def request_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The five requests for every ticker, in batches of 20 tickers."""
-    return requests.plan_requests(Dataset(spark, folder).read(INDEX_TICKERS)).drop("request_no")
+    return requests.plan_requests(open_tables(spark, folder).read(INDEX_TICKERS)).drop("request_no")
 
 
 def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The requests that the latest daily pull still owes."""
-    data = Dataset(spark, folder)
+    data = open_tables(spark, folder)
     return requests.pending_requests(data.read(INDEX_TICKERS), data.read(API_RUN_LOG))
 
 
 def endpoint_fetch(spark: SparkSession, folder: str) -> DataFrame:
     """The stored answers of a full pull in which the recorded responses stand in for the provider."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     pull = Pull.rehearsal(spark, utc_now().date())
     transport = replay_transport(data.read(API_RESPONSES))
     fetch_requests(warehouse, pull.plan(data.read(INDEX_TICKERS)), transport, pull)
@@ -54,14 +54,14 @@ def endpoint_fetch(spark: SparkSession, folder: str) -> DataFrame:
 
 def response_classify(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every response, and whether it holds a usable record."""
-    return responses.classify(Dataset(spark, folder).read(API_RESPONSES)).select(
+    return responses.classify(open_tables(spark, folder).read(API_RESPONSES)).select(
         "response_id", "ticker", "endpoint", "outcome", "has_record", "record_count"
     )
 
 
 def raw_payload_store(spark: SparkSession, folder: str) -> DataFrame:
     """The raw archive after all runs have been stored and the newest has been stored again."""
-    received, warehouse = Dataset(spark, folder).read(API_RESPONSES), Warehouse.scratch(spark)
+    received, warehouse = open_tables(spark, folder).read(API_RESPONSES), Warehouse.scratch(spark)
     archive_responses(warehouse, received)
     [newest] = received.agg(F.max(F.struct("fetch_date", "run_id"))).first()
     if newest:
@@ -74,7 +74,7 @@ def raw_payload_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The keys and JSON types that each endpoint sends, to catch changes before they load as nulls."""
-    return responses.key_profile(Dataset(spark, folder).read(API_RESPONSES))
+    return responses.key_profile(open_tables(spark, folder).read(API_RESPONSES))
 
 
 def _body_digest() -> Column:

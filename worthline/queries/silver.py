@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from worthline.operators import metrics, prices, statement_audit, statements
 from worthline.operators.profiles import current_profiles, current_ratios
-from worthline.operators.records import bronze_rows, raw_records
+from worthline.operators.records import bronze_rows, decode_responses
 from worthline.operators.rows import stack
 from worthline.operators.statements import Statements, accepted, period_history, yearly_history
 from worthline.plans import silver as plans
@@ -21,14 +21,14 @@ from worthline.schemas.bronze import (
     STATEMENT_TABLES,
 )
 from worthline.session import checkpoint
-from worthline.sources.dataset import Dataset
+from worthline.sources.dataset import open_tables
 from worthline.sources.provider import INCOME
 from worthline.sources.warehouse import Warehouse
 
 
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     """One feature row per company, read back after a build of the whole silver layer."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     plans.build_silver(warehouse, data.read(COMPANY_PROFILE), Statements.of(data.read))
     return warehouse.read(silver.COMPANY_FEATURES)
 
@@ -52,19 +52,19 @@ def clean_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_current(spark: SparkSession, folder: str) -> DataFrame:
     """One cleaned, current profile per company."""
-    return current_profiles(Dataset(spark, folder).read(COMPANY_PROFILE))
+    return current_profiles(open_tables(spark, folder).read(COMPANY_PROFILE))
 
 
 def profile_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """The dated history of each company's name, sector, industry, chief and trading status."""
     warehouse = Warehouse.scratch(spark)
-    plans.store_profile_changes(warehouse, Dataset(spark, folder).read(COMPANY_PROFILE))
+    plans.store_profile_changes(warehouse, open_tables(spark, folder).read(COMPANY_PROFILE))
     return warehouse.read(silver.PROFILE_CHANGES)
 
 
 def statement_history(spark: SparkSession, folder: str) -> DataFrame:
     """The three current statements and the profile, merged per company and period."""
-    profiles = current_profiles(Dataset(spark, folder).read(COMPANY_PROFILE), "company_name", "sector")
+    profiles = current_profiles(open_tables(spark, folder).read(COMPANY_PROFILE), "company_name", "sector")
     return statements.with_company(_history(spark, folder), profiles)
 
 
@@ -90,10 +90,10 @@ def quality_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_income_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current income statements after the new pulls have been merged in, one day at a time."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     plans.start_current_income(warehouse, data.read(INCOME_STATEMENT))
     responses = data.read(API_RESPONSES)
-    pulled = checkpoint(bronze_rows(raw_records(responses, [INCOME]), INCOME))
+    pulled = checkpoint(bronze_rows(decode_responses(responses, [INCOME]), INCOME))
     for day in pull_days(responses):
         plans.upsert_income(warehouse, pulled.where(F.col("fmp_fetch_date") == day))
     return warehouse.read(silver.INCOME_CURRENT).select(
@@ -129,25 +129,25 @@ def statement_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 def provider_ratio_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The provider's trailing ratios beside those of each company's latest yearly statements."""
-    data = Dataset(spark, folder)
+    data = open_tables(spark, folder)
     years = yearly_history(Statements.of(data.read))
     return statement_audit.compare_provider_ratios(current_ratios(data.read(RATIOS_TTM)), years)
 
 
 def point_in_time_earnings(spark: SparkSession, folder: str) -> DataFrame:
     """A price-to-earnings history free of hindsight."""
-    data = Dataset(spark, folder)
+    data = open_tables(spark, folder)
     income = statements.accepted_years(data.read(INCOME_STATEMENT))
     return prices.prices_with_known_earnings(data.read(COMPANY_PROFILE), income)
 
 
 def price_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's return, volatility and worst fall."""
-    return prices.price_risk(Dataset(spark, folder).read(COMPANY_PROFILE))
+    return prices.price_risk(open_tables(spark, folder).read(COMPANY_PROFILE))
 
 
 def _statements(spark: SparkSession, folder: str) -> Statements:
-    return Statements.of(Dataset(spark, folder).read)
+    return Statements.of(open_tables(spark, folder).read)
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from worthline.schemas.bronze import (
     TICKER_FILES,
     TICKER_REGISTER,
 )
-from worthline.sources.dataset import Dataset
+from worthline.sources.dataset import open_tables
 from worthline.sources.jdbc_export import JdbcTable, export_tickers, read_tickers
 from worthline.sources.ticker_lists import read_ticker_texts
 from worthline.sources.warehouse import Warehouse
@@ -26,7 +26,7 @@ JDBC_URL_SETTING = "spark.worthline.jdbc.url"
 
 def ticker_universe_load(spark: SparkSession, folder: str) -> DataFrame:
     """The ticker table after it has been replaced by the members of the newest valid pages."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     adopt(warehouse, data.read, [INDEX_TICKERS])
     load_universe(warehouse, data.read(CONSTITUENT_PAGES))
     return warehouse.read(INDEX_TICKERS).select("ticker", "company_name", "source")
@@ -34,7 +34,7 @@ def ticker_universe_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def universe_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Every old and new ticker, marked as added, departed, renamed or kept."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     adopt(warehouse, data.read, [INDEX_TICKERS])
     merge_universe(warehouse, data.read(CONSTITUENT_PAGES))
     return warehouse.read(TICKER_REGISTER).select(
@@ -44,30 +44,30 @@ def universe_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def html_table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of every page's first table, named by their header."""
-    return pages.table_cells(Dataset(spark, folder).read(CONSTITUENT_PAGES))
+    return pages.table_cells(open_tables(spark, folder).read(CONSTITUENT_PAGES))
 
 
 def check_structure(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page can be loaded, and which check stops it."""
-    return pages.member_lists(Dataset(spark, folder).read(CONSTITUENT_PAGES)).select(
+    return pages.member_lists(open_tables(spark, folder).read(CONSTITUENT_PAGES)).select(
         "page_id", "verdict", "missing_columns", "data_rows", "null_tickers"
     )
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every occurrence of a ticker that a page repeats."""
-    return pages.repeated_tickers(Dataset(spark, folder).read(CONSTITUENT_PAGES))
+    return pages.repeated_tickers(open_tables(spark, folder).read(CONSTITUENT_PAGES))
 
 
 def membership_history(spark: SparkSession, folder: str) -> DataFrame:
     """Dated membership spells, from which past universes can be rebuilt without survivor bias."""
-    lists = pages.member_lists(Dataset(spark, folder).read(CONSTITUENT_PAGES))
+    lists = pages.member_lists(open_tables(spark, folder).read(CONSTITUENT_PAGES))
     return universe.membership_spells(lists)
 
 
 def ticker_source_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The tickers on which the CSV lists, the stored universe and the profiles disagree."""
-    data = Dataset(spark, folder)
+    data = open_tables(spark, folder)
     return universe.source_disagreements(
         {
             "in_files": read_ticker_texts(data.read(TICKER_FILES)),
@@ -84,7 +84,7 @@ def jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
     database is used, which only a session in local mode can reach.
     """
     target = JdbcTable(spark.conf.get(JDBC_URL_SETTING, None) or _embedded_database(spark))
-    export_tickers(Dataset(spark, folder).read(INDEX_TICKERS), target)
+    export_tickers(open_tables(spark, folder).read(INDEX_TICKERS), target)
     return read_tickers(spark, target)
 
 

@@ -53,6 +53,10 @@ class Table:
         lineage = StructType.fromDDL(self.lineage_ddl).fields if self.lineage_ddl else []
         return StructType(self.schema.fields + lineage)
 
+    @property
+    def overwrites_partitions(self) -> bool:
+        return bool(self.partition_by) and not self.append_only
+
     @property
     def columns(self) -> list[str]:
         return self._declared.fieldNames()

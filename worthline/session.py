@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+# JSON permits a repeated key, but by default Spark rejects the whole body for it.
+ALLOW_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 SETTINGS = {
+    ALLOW_REPEATED_JSON_KEYS: "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A daily run repeats several hundred small plans, and shouldn't compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 PARALLEL_ACTIONS = 8
@@ -67,10 +71,11 @@ def measured_checkpoint(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return checkpoint(df.observe(observation, *named)), observation.get
 
 
-def in_parallel(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run independent Spark actions side by side, so that no executor waits for one job's tail."""
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, so that no executor waits for one job's tail.
+
+    All have ended when this returns their results or raises the first one's error.
+    """
     with ThreadPoolExecutor(PARALLEL_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

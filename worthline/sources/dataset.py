@@ -1,29 +1,38 @@
-"""Input tables, given as one Parquet file or folder each."""
+"""Input tables: loose Parquet files, or the bronze layer of a warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from worthline.schemas.table import Table
+from worthline.session import ALLOW_REPEATED_JSON_KEYS
+from worthline.sources.folders import Folders, stream_files
+from worthline.sources.warehouse import Warehouse
 
 
 class Dataset:
-    """A folder that holds each table as ``<name>.parquet``, read with its declared schema."""
+    """A folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        # JSON permits a repeated key, but by default Spark rejects the whole body for it.
-        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def read(self, table: Table) -> DataFrame:
-        """Read all of a table."""
+        """Read all of a table, with its declared schema."""
         return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as they arrive."""
-        reader = self.spark.readStream.schema(table.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream's path must be a folder or a pattern. The braces let it be a single file too.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        pattern = f"{self.folder}/{{{table.name}.parquet}}"
+        return stream_files(self.spark, pattern, table.schema, files_per_batch)
+
+
+Tables = Dataset | Warehouse
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """Open a folder as a warehouse if it has a bronze layer, and otherwise as loose files."""
+    spark.conf.set(ALLOW_REPEATED_JSON_KEYS, "true")
+    is_warehouse = Folders(spark, str(folder)).exists(f"{folder}/bronze")
+    return (Warehouse if is_warehouse else Dataset)(spark, folder)

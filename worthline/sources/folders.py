@@ -1,8 +1,9 @@
-"""The few folder operations that publishing needs, on any file system that Spark can write to."""
+"""Folders on any file system that Spark can write to."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Folders:
@@ -13,9 +14,13 @@ class Folders:
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._files.makeQualified(self._path(root)).toString()
 
+    def exists(self, path: str) -> bool:
+        """Tell whether a file or folder is there."""
+        return self._files.exists(self._path(path))
+
     def children(self, folder: str, prefix: str) -> list[str]:
         """List, in order, the paths in a folder whose names start with ``prefix``."""
-        if not self._files.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
         return [f"{folder}/{name}" for name in sorted(names) if name.startswith(prefix)]
@@ -32,3 +37,14 @@ class Folders:
             raise FileExistsError(f"another job has published {target}")
         if not self._files.rename(self._path(source), target_path):
             raise OSError(f"could not rename {source} to {target}")
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read the Parquet files under a path as they arrive."""
+    # By default Spark passes over a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)

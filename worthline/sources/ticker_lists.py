@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,20 +14,28 @@ _SCHEMA = "ticker string"
 _DIALECT = {"escape": '"'}
 
 
-def read_ticker_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the lines per ``file_path`` and normalized ticker, in all files with a good header."""
-    lines = spark.read.schema(_SCHEMA).options(recursiveFileLookup=True, **_DIALECT)
-    symbols = lines.csv(folder, header=True).select("_metadata.file_path", "ticker")
-    good_files = _headers(spark, folder).where(F.isnull("problem"))
-    return _count_lines(symbols, "file_path").join(good_files, "file_path", "left_semi")
+def read_ticker_folder(
+    spark: SparkSession, folder: str, faulty: DataFrame | None = None
+) -> DataFrame:
+    """Count the lines per ``file_path`` and normalized ticker, in all but the faulty files."""
+    lines = spark.read.schema(_SCHEMA).options(**_DIALECT).csv(folder, header=True)
+    tickers = _count_lines(lines.select("_metadata.file_path", "ticker"), "file_path")
+    passed_over = faulty_files(spark, folder) if faulty is None else faulty
+    return tickers.join(passed_over, "file_path", "left_anti")
 
 
 def faulty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """List the files that :func:`read_ticker_folder` passes over, as ``empty`` or ``wrong_header``.
-
-    Spark doesn't open files of zero bytes, so those are neither read nor listed.
-    """
-    return _headers(spark, folder).where(F.isnotnull("problem"))
+    """List the files whose ``problem`` is that they are ``empty`` or have a ``wrong_header``."""
+    texts = spark.read.text(folder, wholetext=True)
+    opened = texts.select("_metadata.file_path", _problem(F.col("value")).alias("problem"))
+    # Spark never opens a file of zero bytes, so only its listing knows of those.
+    paths = pa.array(texts.inputFiles(), pa.string())
+    unopened = spark.createDataFrame(pa.table({"file_path": paths})).select(
+        F.replace("file_path", F.lit(":///"), F.lit(":/")).alias("file_path"),
+        F.lit("empty").alias("problem"),
+    )
+    judged = opened.union(unopened.join(opened, "file_path", "left_anti"))
+    return judged.where(F.isnotnull("problem"))
 
 
 def read_ticker_texts(files: DataFrame) -> DataFrame:
@@ -41,12 +50,6 @@ def read_ticker_texts(files: DataFrame) -> DataFrame:
     return _count_lines(symbols, "file_id")
 
 
-def _headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge each file's first line, which the CSV reader skips without showing."""
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return texts.select("_metadata.file_path", _problem(F.col("value")).alias("problem"))
-
-
 def _problem(text: Column) -> Column:
     first_line = F.regexp_extract(text, r"\A\x{FEFF}?([^\r\n]*)", 1)
     return first_label(

@@ -8,9 +8,12 @@ changed or removed, so running readers are not disturbed. Each table has one wri
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from urllib.parse import unquote
+from functools import cache, partial
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +22,22 @@ from pyspark.sql.types import StructType
 from worthline.functions.conditions import any_null
 from worthline.operators.checks import require, require_count, require_valid_key
 from worthline.schemas.table import Table
-from worthline.session import in_parallel, measured_checkpoint, scratch_folder
-from worthline.sources.folders import Folders
+from worthline.session import measured_checkpoint, scratch_folder, together
+from worthline.sources import catalog
+from worthline.sources.folders import Folders, stream_files
 
 Contents = Mapping[Table, DataFrame]
 RowCounts = dict[Table, int]
 
+_log = logging.getLogger(__name__)
+
+
+class _Staged(NamedTuple):
+    table: Table
+    folder: str
+    stored: DataFrame
+    rows: int
+
 
 class Warehouse:
     """The tables under one root folder, known to SQL as ``<schema_prefix><layer>.<table>``."""
@@ -33,6 +46,7 @@ class Warehouse:
         self.spark = spark
         self.schema_prefix = schema_prefix
         self._folders = Folders(spark, str(root))
+        self._published_children = cache(self._folders.children)
         self.root = self._folders.root
 
     @classmethod
@@ -44,25 +58,13 @@ class Warehouse:
         """Return the name under which SQL finds a table."""
         return f"{self.schema_prefix}{table}"
 
-    def create_layers(self, *layers: str) -> None:
-        """Create the schemas of layers that are absent."""
-        for layer in layers:
-            folder = _quoted(f"{self.root}/{layer}")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_prefix}{layer} LOCATION {folder}")
-
-    def create(self, *tables: Table) -> None:
-        """Create the tables that are absent, and make sure that the catalog shows them all."""
-        for table in tables:
-            self._folders.make(self._version(table))
-            self._register(table)
-
     def exists(self, table: Table) -> bool:
         """Tell whether anything was ever loaded into a table."""
         return bool(self._loads(table))
 
     def has_load(self, table: Table, label: str) -> bool:
         """Tell whether a load with this label was published since the table was last replaced."""
-        return any(load.endswith(f"~{label}") for load in self._loads(table))
+        return any(load.endswith(_suffix(label)) for load in self._loads(table))
 
     def read(
         self, table: Table, partitions: Collection | None = None, lineage: bool = False
@@ -82,49 +84,75 @@ class Warehouse:
         if not folders:
             return _conform(self.spark.range(0), schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self._version(table))
-        return reader.parquet(*folders).select(*schema.names)
+        rows = reader.parquet(*folders).selectExpr(*schema.names)
+        # A folder name can't tell empty text from null.
+        never_null = [name for name in table.partition_by if name in table.required]
+        return rows.fillna("", never_null) if never_null else rows
+
+    def read_built(self, table: Table) -> DataFrame:
+        """Read a table that an earlier job must have published."""
+        require(self.exists(table), f"{table} has not been built yet")
+        return self.read(table)
+
+    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+        """Read the loads of an append-only table as they are published."""
+        self._folders.make(self._version(table))
+        loads = stream_files(
+            self.spark, self._version(table), table.schema_with_lineage, files_per_batch
+        )
+        return loads.select(*table.columns)
 
     def next_id(self, table: Table, column: str) -> int:
         """Return the number after the greatest in an id column, or 1 for an empty table."""
         return self.read(table).agg(F.zeroifnull(F.max(column))).first()[0] + 1
 
+    def create_layers(self, *layers: str) -> None:
+        """Create the schemas of layers that are absent."""
+        for layer in layers:
+            catalog.create_schema(self.spark, self.schema_prefix + layer, f"{self.root}/{layer}")
+
+    def create(self, *tables: Table) -> None:
+        """Create the tables that are absent, and make sure that the catalog shows them all."""
+        for table in tables:
+            self._folders.make(self._version(table))
+        self._register(tables)
+
     def replace(
-        self, contents: Contents, check: Callable[[Contents], None] | None = None
+        self,
+        contents: Contents,
+        check: Callable[[Contents], None] | None = None,
+        redeclare: bool = False,
     ) -> RowCounts:
         """Replace all rows of some tables. None changes unless all are written and pass.
 
-        ``check`` gets the staged tables, and can stop their publication by raising.
+        ``check`` gets the staged tables, and can stop their publication by raising. With
+        ``redeclare``, the tables are also dropped from the catalog and created anew.
         """
-        staged = self._stage_all(contents, subfolder=f"load={_FIRST}~")
+        staged = self._stage_all(contents, subfolder=f"load={_next_number([])}{_suffix('')}")
         if check:
-            check({table: self._read_staged(table, folder) for table, folder, _ in staged})
-        for table, folder, _ in staged:
-            version = f"{self._folder(table)}/version={_next_number(self._versions(table))}"
-            self._folders.rename(folder, version)
-        for table in contents:
-            self._register(table, anew=_has_catalog_partitions(table))
-        return {table: rows for table, _, rows in staged}
-
-    def recreate(self, contents: Contents) -> RowCounts:
-        """Replace the rows of some tables, and drop and redeclare the tables themselves."""
-        rows = self.replace(contents)
+            check({load.table: load.stored for load in staged})
+        for table, folder, _, _ in staged:
+            number = _next_number(self._versions(table))
+            self._folders.rename(folder, f"{self._folder(table)}/version={number}")
         for table in contents:
-            self._register(table, anew=True)
-        return rows
+            if redeclare or table.overwrites_partitions:
+                catalog.drop_table(self.spark, self.sql_name(table))
+        self._register(contents)
+        return _report("replaced by", staged)
 
     def load(self, contents: Contents, label: str = "") -> RowCounts:
         """Add rows to append-only tables; in others, overwrite the partitions that the rows are in.
 
-        A table that already has a load with this ``label`` is skipped, which makes retries safe.
+        Tables are created on first use. One that already has a load with this ``label`` is skipped,
+        which makes retries safe.
         """
         pending = {t: df for t, df in contents.items() if not (label and self.has_load(t, label))}
         staged = self._stage_all(pending)
-        for table, folder, _ in staged:
-            name = f"load={_next_number(self._loads(table))}~{label}"
-            self._folders.rename(folder, f"{self._version(table)}/{name}")
-        for table in contents:
-            self._register(table)
-        return dict.fromkeys(contents, 0) | {table: rows for table, _, rows in staged}
+        for table, folder, _, _ in staged:
+            number = _next_number(self._loads(table))
+            self._folders.rename(folder, f"{self._version(table)}/load={number}{_suffix(label)}")
+        self._register(contents)
+        return dict.fromkeys(contents, 0) | _report("loaded with", staged)
 
     def merge(
         self,
@@ -139,56 +167,39 @@ class Warehouse:
         the rows that are to take their place.
         """
         [column] = table.partition_by
-        changes, measured = measured_checkpoint(changes, touched=F.collect_set(F.col(column).cast("string")))
-        stored = self.read(table, measured["touched"])
+        changes, measured = measured_checkpoint(changes, partitions=F.collect_set(column))
+        stored = self.read(table, measured["partitions"])
         merged = combine(stored.unionByName(changes, allowMissingColumns=True))
         self.load({table: merged.hint("rebalance", column)}, label)
 
-    def _stage_all(self, contents: Contents, subfolder: str = "") -> list[tuple[Table, str, int]]:
-        return in_parallel(self.spark, lambda item: self._stage(*item, subfolder), contents.items())
+    def _stage_all(self, contents: Contents, subfolder: str = "") -> list[_Staged]:
+        writes = (partial(self._stage, table, df, subfolder) for table, df in contents.items())
+        return together(self.spark, *writes)
 
-    def _stage(self, table: Table, df: DataFrame, subfolder: str) -> tuple[Table, str, int]:
+    def _stage(self, table: Table, df: DataFrame, subfolder: str) -> _Staged:
         """Write rows where no reader looks, and check what arrived against what was sent."""
         folder = f"{self._folder(table)}/staging/{uuid.uuid4().hex}"
         sent = Observation()
-        _conform(df, table.schema_with_lineage, required=table.columns).observe(
+        observed = _conform(df, table.schema_with_lineage, required=table.columns).observe(
             sent, F.count("*").alias("rows"), F.count_if(any_null(table.required)).alias("unfilled")
-        ).write.partitionBy(*table.partition_by).parquet(f"{folder}/{subfolder}")
+        )
+        observed.write.partitionBy(*table.partition_by).parquet(f"{folder}/{subfolder}")
 
-        unfilled = sent.get["unfilled"]
+        expected, unfilled = sent.get.values()
         require(not unfilled, f"{table}: {unfilled} rows have a null in {table.required}")
-        stored = self._read_staged(table, folder)
+        stored = self.spark.read.schema(table.schema).parquet(folder)
         rows = require_valid_key(table, stored, table.key) if table.key else stored.count()
-        require_count(table, sent.get["rows"], rows)
-        return table, folder, rows
-
-    def _read_staged(self, table: Table, folder: str) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(folder).select(*table.columns)
-
-    def _register(self, table: Table, anew: bool = False) -> None:
-        """Point the catalog's external table at the published folders."""
-        sql, name, location = self.spark.sql, self.sql_name(table), _quoted(self._version(table))
-        self.create_layers(table.layer)
-        if anew:
-            sql(f"DROP TABLE IF EXISTS {name}")
-        create = f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet"
-        if not _has_catalog_partitions(table):
-            sql(f"{create} OPTIONS (recursiveFileLookup 'true') LOCATION {location}")
-            sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            return
-
-        sql(f"{create} PARTITIONED BY ({', '.join(table.partition_by)}) LOCATION {location}")
-        partitions = {
-            _partition_clause(table, values): loaded
-            for values, loaded in self._partitions(table).items()
-        }
-        if partitions:
-            located = (f"{p} LOCATION {_quoted(loaded[-1])}" for p, loaded in partitions.items())
-            sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(located)}")
-            last_load = self._loads(table)[-1]
-            for partition, (*earlier, folder) in partitions.items():
-                if earlier and folder.startswith(last_load):
-                    sql(f"ALTER TABLE {name} {partition} SET LOCATION {_quoted(folder)}")
+        require_count(table, expected, rows)
+        return _Staged(table, folder, stored, rows)
+
+    def _register(self, tables: Collection[Table]) -> None:
+        self.create_layers(*{table.layer for table in tables})
+        for table in tables:
+            name, folder = self.sql_name(table), self._version(table)
+            if table.overwrites_partitions:
+                catalog.locate_partitions(self.spark, name, table, folder, self._partitions(table))
+            else:
+                catalog.locate_table(self.spark, name, table, folder)
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
@@ -197,19 +208,20 @@ class Warehouse:
         return self._folders.children(self._folder(table), "version=")
 
     def _version(self, table: Table) -> str:
-        return max(self._versions(table), default=f"{self._folder(table)}/version={_FIRST}")
+        first = f"{self._folder(table)}/version={_next_number([])}"
+        return max(self._versions(table), default=first)
 
     def _loads(self, table: Table) -> list[str]:
         return self._folders.children(self._version(table), "load=")
 
-    def _partitions(self, table: Table) -> dict[tuple[str, ...], list[str]]:
+    def _partitions(self, table: Table) -> catalog.Partitions:
         """The folders of each partition, oldest first. An unpartitioned table has one partition."""
         found = [((), load) for load in self._loads(table)]
         for column in table.partition_by:
             found = [
                 ((*values, unquote(child.rpartition("=")[2])), child)
                 for values, folder in found
-                for child in self._folders.children(folder, f"{column}=")
+                for child in self._published_children(folder, f"{column}=")
             ]
         partitions = {}
         for values, folder in found:
@@ -219,32 +231,26 @@ class Warehouse:
 
 def _next_number(folders: list[str]) -> str:
     """Number the next version or load, padded so that names sort in order of publication."""
-    last = folders[-1].rpartition("=")[2].partition("~")[0] if folders else 0
+    last = folders[-1].rpartition("=")[2].partition("@")[0] if folders else 0
     return f"{int(last) + 1:08d}"
 
 
-_FIRST = _next_number([])
+def _suffix(label: str) -> str:
+    return f"@{quote(label, safe='')}"
 
 
 def _conform(df: DataFrame, schema: StructType, required: Collection[str] = ()) -> DataFrame:
     """Select the columns of ``schema`` in its types. Absent ones that aren't required are null."""
-    taken = {*df.columns, *required}
+    sources = {name: name for name in (*df.columns, *required)}
     return df.selectExpr(
         *(
-            f"CAST({f.name if f.name in taken else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}"
+            f"CAST({sources.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}"
             for f in schema
         )
     )
 
 
-def _has_catalog_partitions(table: Table) -> bool:
-    return bool(table.partition_by) and not table.append_only
-
-
-def _partition_clause(table: Table, values: tuple[str, ...]) -> str:
-    pairs = (f"{column} = {_quoted(value)}" for column, value in zip(table.partition_by, values))
-    return f"PARTITION ({', '.join(pairs)})"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _report(action: str, published: list[_Staged]) -> RowCounts:
+    for load in published:
+        _log.info("%s: %s %d rows", load.table, action, load.rows)
+    return {load.table: load.rows for load in published}

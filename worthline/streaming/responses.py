@@ -72,12 +72,12 @@ def keep_ratios(warehouse: Warehouse, responses: DataFrame) -> None:
 
     def store(batch: DataFrame, label: str) -> None:
         days = pull_days(batch)
-        decoded = checkpoint(records.raw_records(batch, endpoints))
+        decoded = checkpoint(records.decode_responses(batch, endpoints))
         operands = records.return_operands(decoded)
         warehouse.merge(bronze.RETURN_OPERANDS, operands, records.newest_operands, label)
         ratios = (
             warehouse.read(bronze.STREAMED_RATIOS, days)
-            .unionByName(records.typed_rows(decoded, RATIOS), allowMissingColumns=True)
+            .unionByName(records.own_rows(decoded, RATIOS), allowMissingColumns=True)
             .dropDuplicates(["response_id"])
         )
         completed = records.with_returns(ratios, warehouse.read(bronze.RETURN_OPERANDS, days))

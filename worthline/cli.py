@@ -142,8 +142,9 @@ class Commands:
 
     def snapshot(self) -> None:
         """Export one 30-column row per company as CSV."""
-        read = self._input().read
-        export.export_snapshot(read(INDEX_TICKERS), read(API_RESPONSES), self.options.output)
+        options = self.options
+        tickers = open_tables(self.spark, options.tickers or options.input).read(INDEX_TICKERS)
+        export.export_snapshot(tickers, self._input().read(API_RESPONSES), options.output)
 
     def export_tickers(self) -> None:
         """Publish the ticker table to a SQL database."""
@@ -228,7 +229,9 @@ def _parser() -> ArgumentParser:
     stream = add(Commands.stream, source, target)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int)
-    add(Commands.snapshot, source).add_argument("--output", required=True)
+    snapshot = add(Commands.snapshot, source)
+    snapshot.add_argument("--tickers", help="where the ticker table is, if not in the input")
+    snapshot.add_argument("--output", required=True, help="the folder in which to put the export")
     add(Commands.export_tickers, source)
     query = add(Commands.query, source)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")

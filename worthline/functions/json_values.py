@@ -70,7 +70,8 @@ def violation(raw: Column, typed: Column, data_type: DataType, limit: int | None
     """Say why a value from :func:`decode_records` doesn't fit its column; null if it does."""
     if _needs_kind(data_type):
         misfit = F.when(typed.isNull() & raw.isNotNull() & ~F.is_variant_null(raw), "wrong_type")
-        return misfit.when(F.length(typed) > limit, "too_long") if limit else misfit
+        is_limited = isinstance(data_type, StringType) and limit is not None
+        return misfit.when(F.length(typed) > limit, "too_long") if is_limited else misfit
     reason = F.lit("wrong_type")
     if isinstance(data_type, NumericType):
         is_number = raw.rlike(_NUMBER) | raw.isin(*_OVERFLOWS)

@@ -50,16 +50,19 @@ def score_statements(cleaned: Statements, profiles: DataFrame, threshold: float
     kind = first_label(
         {"flipped_sign": is_flipped, "unit_error": F.abs(offset - units_off) < _UNIT_TOLERANCE}
     ).otherwise("implausible_jump")
-    evidence = F.struct(score.alias("score"), kind.alias("anomaly"), "suspect", "reported", "expected")
+    evidence = F.struct("check", kind.alias("anomaly"), "suspect", "reported", "expected")
     worst = judged.groupBy(*PERIOD_KEY).agg(
         F.max(score).alias("anomaly_score"),
-        F.max(F.when(score >= threshold, evidence)).alias("evidence"),
+        F.min(F.when(score >= threshold, evidence)).alias("evidence"),
     )
-    return worst.select(*PERIOD_KEY, "anomaly_score", "evidence.*").drop("score")
+    return worst.select(*PERIOD_KEY, "anomaly_score", "evidence.*").drop("check")
 
 
 def _comparisons(history: DataFrame) -> DataFrame:
-    """One row per period and check, with the gap in size and sign between reported and expected."""
+    """One row per period and check, with the gap in size and sign between reported and expected.
+
+    Checks that point at a single amount come first, and the first that fails names the suspect.
+    """
     own_years = Window.partitionBy(*SAME_PERIOD)
 
     def usual(name: str) -> Column:

@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 POINTS_PER_CELL = 20_000
 _POINTS_PER_BLOCK = 128
 _SAMPLES_PER_CELL = 16
-_MAX_DEPTH = 16
+MAX_DEPTH = 16
 
 
 @dataclass(frozen=True)
@@ -118,7 +118,7 @@ def nearest_neighbours(points: DataFrame, key: str, k: int) -> DataFrame:
 
 def _sample_cells(sites: DataFrame, axes: list[str], size: int) -> _Cells:
     cores = sites.sparkSession.sparkContext.defaultParallelism
-    depth = min(_depth(max(size / POINTS_PER_CELL, min(2 * cores, size / _POINTS_PER_BLOCK))), _MAX_DEPTH)
+    depth = min(_depth(max(size / POINTS_PER_CELL, min(2 * cores, size / _POINTS_PER_BLOCK))), MAX_DEPTH)
     wanted = _SAMPLES_PER_CELL * 2**depth
     lottery = F.pmod(F.xxhash64("peer"), F.lit(max(size, 1)))
     sample = sites.where(lottery < wanted).select(*axes).limit(2 * wanted).toArrow()

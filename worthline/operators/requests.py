@@ -55,9 +55,9 @@ def batch_summary(plan: DataFrame, pause_seconds: float) -> DataFrame:
 
 
 def pending_requests(tickers: DataFrame, log: DataFrame, day: date | None = None) -> DataFrame:
-    """List the requests without a logged success on ``day``, by default the log's last day.
+    """List the requests without a logged success since ``day``, by default the log's last day.
 
-    Each comes with that day's ``attempts`` and with ``last_success_ts`` from the days before.
+    Each comes with its ``attempts`` since then and with ``last_success_ts`` from the days before.
     """
     run_date, succeeded = F.to_date("run_ts"), F.col("success_flag")
     today = F.lit(day) if day else log.select(F.to_date(F.max("run_ts"))).scalar()
@@ -68,7 +68,7 @@ def pending_requests(tickers: DataFrame, log: DataFrame, day: date | None = None
         "success_flag",
         F.datediff(today, run_date).alias("age"),
     )
-    is_today = F.col("age") == 0
+    is_today = F.col("age") <= 0
     history = (
         with_normal_ticker(relevant)
         .groupBy("ticker", "endpoint")

@@ -104,7 +104,7 @@ def pull_day(
 ) -> int:
     """Fetch the member pages, refresh the universe, and send what the day still owes.
 
-    A request is owed unless the log has a success for it on that day. So a second pull under another
+    A request is owed unless the log has a success for it since that day. So a second pull under another
     name, once the first is loaded, asks again only for what failed. Returns the number sent.
     """
     fetch_pages(warehouse, lists, web, pull)

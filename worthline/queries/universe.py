@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from worthline.operators import pages, universe
@@ -17,7 +15,7 @@ from worthline.schemas.bronze import (
     TICKER_REGISTER,
 )
 from worthline.sources.dataset import open_tables
-from worthline.sources.jdbc_export import JdbcTable, export_tickers, read_tickers
+from worthline.sources.jdbc_export import JdbcTable, embedded_database, export_tickers, read_tickers
 from worthline.sources.ticker_lists import read_ticker_texts
 from worthline.sources.warehouse import Warehouse
 
@@ -83,15 +81,6 @@ def jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
     The setting ``spark.worthline.jdbc.url`` names the database. Without it an in-memory Derby
     database is used, which only a session in local mode can reach.
     """
-    target = JdbcTable(spark.conf.get(JDBC_URL_SETTING, None) or _embedded_database(spark))
+    target = JdbcTable(spark.conf.get(JDBC_URL_SETTING, None) or embedded_database(spark))
     export_tickers(open_tables(spark, folder).read(INDEX_TICKERS), target)
     return read_tickers(spark, target)
-
-
-def _embedded_database(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise ValueError(f"set {JDBC_URL_SETTING} to a database that all executors can reach")
-    # Derby would otherwise leave a log file in the working directory.
-    quiet = "java.io.OutputStream.nullOutputStream"
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", quiet)
-    return f"jdbc:derby:memory:tickers_{uuid.uuid4().hex};create=true"

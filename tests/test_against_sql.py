@@ -1,7 +1,5 @@
 """Every query that SQL can state, compared with DuckDB on the generated tables."""
 
-from importlib.resources import files
-
 import pytest
 
 from tests.compare import assert_same_table, connect
@@ -11,7 +9,7 @@ from worthline.schemas.bronze import TICKER_FILES
 from worthline.sources.dataset import Dataset
 from worthline.sources.ticker_lists import read_ticker_texts
 
-STATED = {name: name for name in QUERIES if files(sql).joinpath(f"{name}.sql").is_file()}
+STATED = {name: name for name in QUERIES if sql.has_statement(name)}
 STATED["api_run_log"] = "log_from_responses"
 
 PULLED = {

@@ -25,7 +25,8 @@ RARE_SIGN = 0.05
 # Sizes are compared in powers of ten.
 _THOUSANDS = 3
 _UNIT_TOLERANCE = 0.7
-_MIN_SPREAD = 0.05
+# However uniform a sector is, it takes a factor of about six to reach the default threshold.
+_MIN_SPREAD = 0.1
 # The 10% and 90% quantiles of a normal distribution lie this many deviations apart.
 _DECILE_RANGE = 2.563
 

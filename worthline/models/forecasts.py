@@ -37,19 +37,19 @@ def forecast_growth(years: DataFrame, last_training_year: int = LAST_TRAINING_YE
     the next year is known.
     """
 
-    def growth(now: Column, before: Column, span: int) -> Column:
-        return clamp(compound_growth(now, before, span), -MAX_GROWTH, MAX_GROWTH)
+    def past_growth(span: int) -> Column:
+        # Leaps beyond the range are mostly errors in the data, and say nothing about the next year.
+        growth = compound_growth(revenue, years_earlier(revenue, span, _COMPANY), span)
+        return F.when(F.abs(growth) < MAX_GROWTH, growth)
 
     revenue = F.col("revenue")
+    next_growth = ratio(years_earlier(revenue, -1, _COMPANY), revenue) - 1
     rows = years.where(revenue > 0).withColumns(
-        {
-            "actual_growth": growth(years_earlier(revenue, -1, _COMPANY), revenue, 1),
-            "last_growth": growth(revenue, years_earlier(revenue, 1, _COMPANY), 1),
-        }
+        {"actual_growth": clamp(next_growth, -MAX_GROWTH, MAX_GROWTH), "last_growth": past_growth(1)}
     )
     features = {
         "last_growth": F.col("last_growth"),
-        "growth_over_three": growth(revenue, years_earlier(revenue, 3, _COMPANY), 3),
+        "growth_over_three": past_growth(3),
         "usual_growth": _cautious_mean("last_growth"),
         "inexperience": _inexperience("last_growth"),
     }

@@ -20,6 +20,11 @@ _SHORTHANDS = {
 }
 
 
+def has_statement(name: str) -> bool:
+    """Tell whether there is SQL under this name."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def statement(name: str) -> str:
     """Return a file's SQL, preceded by the files that it uses as common table expressions."""
     steps = ",\n".join(f"{step} AS (\n{sql})" for step, sql in _with_used(name).items())

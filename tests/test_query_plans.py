@@ -6,6 +6,11 @@ import pytest
 
 from worthline.queries.listing import QUERIES
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "64",
+}
+
 
 @pytest.fixture
 def plan_of(spark, data_dir, capsys):
@@ -13,9 +18,11 @@ def plan_of(spark, data_dir, capsys):
         QUERIES[name](spark, str(data_dir / "sf0.001")).explain("formatted")
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for setting, value in AS_IF_LARGE.items():
+        spark.conf.set(setting, value)
     yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for setting in AS_IF_LARGE:
+        spark.conf.unset(setting)
 
 
 @pytest.mark.parametrize(

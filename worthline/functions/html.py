@@ -12,6 +12,7 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from worthline.functions.reuse import built_once
 from worthline.functions.text import clean_text
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
@@ -29,22 +30,19 @@ _CELL = r"(?i)<t[dh]>((?:[^<]++|<(?!/?t[dh]>))*+)"
 _ENTITY_OR_TEXT = r"&#?\w++;|&|[^&]++"
 
 
-def first_table_rows(html: Column | str) -> Column:
-    """Return the rows of the first table as an array, or null if the page has no table.
+def first_table(html: Column | str) -> Column:
+    """Return the first table as an array of rows of raw cells, or null if the page has no table.
 
     Comments, scripts, attributes and all tags but those of the table itself are removed first, so
     that nothing inside them is taken for a row or a cell.
     """
     skeleton = F.regexp_replace(html, _MARKUP, "$2$3")
-    return F.regexp_extract_all(F.regexp_substr(skeleton, F.lit(_TABLE)), F.lit(_ROW))
+    rows = F.regexp_extract_all(F.regexp_substr(skeleton, F.lit(_TABLE)), F.lit(_ROW))
+    return F.transform(rows, lambda row: F.regexp_extract_all(row, F.lit(_CELL)))
 
 
-def row_cells(row: Column) -> Column:
-    """Split one element of :func:`first_table_rows` into the raw contents of its cells."""
-    return F.regexp_extract_all(row, F.lit(_CELL))
-
-
-def cell_texts(cells: Column) -> Column:
+@built_once
+def cell_texts(cells: Column | str) -> Column:
     """Decode entities in an array of raw cells and trim them. Empty cells become null."""
     return F.transform(F.transform(cells, decode_entities), clean_text)
 
@@ -68,6 +66,7 @@ def _decode_piece(piece: Column) -> Column:
     return F.when(piece.startswith("&"), entity).otherwise(piece)
 
 
+@built_once
 def _entity_table() -> Column:
     """The named entities of HTML5, and the numbers that it reads as Windows-1252 characters."""
     names = [f"&{name}" for name in html5 if name.endswith(";")]

@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 _GAP = r"[ \t\r\n]*+"
 _ZERO = r"-?0(\.0+)?([eE][+-]?\d+)?"
 _EMPTY_BODY = rf'\A({_GAP}(null|false|{_ZERO}|""|\[{_GAP}\]|\{{{_GAP}\}}){_GAP})?\z'
+_INTEGER = r"\A-?\d++\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?\z"
 _DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 # Variant's names for a string and for an integer, which it calls a decimal beyond 64 bits.
@@ -105,7 +106,8 @@ def _typed(raw: Column, data_type: DataType) -> Column:
         case DateType():
             return F.when(raw.rlike(_DAY), raw.try_cast("date"))
         case LongType():
-            return F.when(raw.rlike(_NUMBER), raw.try_cast("decimal(38,19)").try_cast("bigint"))
+            whole = F.when(raw.rlike(_INTEGER), raw.try_cast("bigint"))
+            return whole.when(raw.rlike(_NUMBER), raw.try_cast("decimal(38,19)").try_cast("bigint"))
         case DoubleType():
             number = raw.try_cast("double")
             return F.when(raw.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)

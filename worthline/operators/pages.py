@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worthline.functions.conditions import first_label
-from worthline.functions.html import cell_texts, first_table_rows, row_cells
+from worthline.functions.html import cell_texts, first_table
+from worthline.functions.reuse import built_once
 from worthline.functions.text import normalize_ticker
-from worthline.operators.rows import with_columns_once
+from worthline.operators.rows import on_all_cores, with_columns_once
 from worthline.schemas.bronze import INDEX_TICKERS
 
 # The headers of the two columns that a member list must have.
@@ -24,7 +25,7 @@ def table_cells(pages: DataFrame) -> DataFrame:
     rows = _with_first_table(pages).select(
         "page_id", "headers", F.posexplode("rows").alias("row_index", "raw_cells")
     )
-    named = F.arrays_zip(F.col("headers").alias("header"), cell_texts(F.col("raw_cells")).alias("cell"))
+    named = F.arrays_zip(F.col("headers").alias("header"), cell_texts("raw_cells").alias("cell"))
     cells = rows.select(
         "page_id",
         "row_index",
@@ -114,17 +115,17 @@ def repeated_tickers(pages: DataFrame) -> DataFrame:
 
 def _with_first_table(pages: DataFrame) -> DataFrame:
     """Add the first table's ``headers`` and the raw cells of its data ``rows``; null without one."""
-    grid = F.col("grid")
-    split = with_columns_once(pages, grid=F.transform(first_table_rows("html"), row_cells))
-    return with_columns_once(
-        split, headers=cell_texts(F.get(grid, 0)), rows=F.slice(grid, 2, F.array_size(grid))
+    split = with_columns_once(on_all_cores(pages), grid=first_table("html")).selectExpr(
+        "*", "get(grid, 0) AS headers", "slice(grid, 2, array_size(grid)) AS rows"
     )
+    return with_columns_once(split, headers=cell_texts("headers"))
 
 
 def _place_of(header: str) -> Column:
     return (F.nullifzero(F.array_position("headers", header)) - 1).cast("int")
 
 
+@built_once
 def _column_texts(place: str) -> Column:
     return cell_texts(F.transform("rows", lambda cells: F.get(cells, place)))
 

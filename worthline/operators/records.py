@@ -14,6 +14,7 @@ from worthline.functions.json_values import decode_records, violation
 from worthline.functions.reuse import built_once
 from worthline.operators.joins import lookup
 from worthline.operators.responses import was_answered
+from worthline.operators.rows import on_all_cores
 from worthline.sources.provider import (
     BALANCE,
     CASHFLOW,
@@ -37,7 +38,7 @@ def decode_responses(
     record also lists its ``violations``.
     """
     wanted = F.col("endpoint").isin([endpoint.name for endpoint in endpoints])
-    decoded = responses.where(was_answered() & wanted).select(
+    decoded = on_all_cores(responses.where(was_answered() & wanted)).select(
         "response_id",
         "endpoint",
         "ticker",

@@ -13,7 +13,7 @@ from worthline.functions.conditions import first_label
 from worthline.functions.json_values import decode_json, is_empty_body, json_type
 from worthline.functions.text import redact_api_keys
 from worthline.operators.joins import lookup
-from worthline.operators.rows import with_columns_once
+from worthline.operators.rows import on_all_cores, with_columns_once
 from worthline.schemas.bronze import API_RUN_LOG
 from worthline.session import checkpoint
 from worthline.sources.provider import ENDPOINT_NAMES, ENDPOINTS
@@ -89,7 +89,7 @@ def key_profile(responses: DataFrame) -> DataFrame:
 
     A key or type that first appears after its endpoint's first day is marked ``is_new``.
     """
-    records = responses.where(was_answered()).select(
+    records = on_all_cores(responses.where(was_answered())).select(
         "response_id",
         "endpoint",
         "fetch_date",

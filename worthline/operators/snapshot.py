@@ -18,7 +18,7 @@ from worthline.functions.json_values import decode_records
 from worthline.functions.reuse import built_once
 from worthline.operators.records import first_filled
 from worthline.operators.responses import was_answered
-from worthline.operators.rows import with_columns_once
+from worthline.operators.rows import on_all_cores, with_columns_once
 from worthline.sources.provider import (
     BALANCE,
     CASHFLOW,
@@ -68,7 +68,7 @@ def latest_replies(responses: DataFrame, fields: Fields = FIELDS) -> DataFrame:
     would pass for a fresh one.
     """
     decoded = with_columns_once(
-        responses.where(F.col("endpoint").isin([endpoint.name for endpoint in fields])),
+        on_all_cores(responses.where(F.col("endpoint").isin([e.name for e in fields]))),
         **{e.name: _first_record(e, tuple(names)) for e, names in fields.items()},
     )
     replies = (

@@ -73,7 +73,7 @@ def test_the_kept_row_does_not_depend_on_partitioning(partitions):
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_lookup_is_a_left_join_on_either_path(df, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
-    monkeypatch.setattr(joins, "HOT_KEYS", 1)
+    monkeypatch.setattr(joins, "HOT_KEYS", 2)
     values = table_of("sector string, mark int", [("hot", 1), ("a", 2), ("unused", 3), (None, 4)])
     marks = {"hot": 1, "a": 2}
     assert rows_of(joins.lookup(df, values, ["sector"]), "id", "mark") == [

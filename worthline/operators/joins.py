@@ -19,9 +19,9 @@ def lookup(
     """Left-join ``values``, narrow and unique by ``key``, without sending a hot key to one task.
 
     The values are counted first, unless the caller knows ``value_count``, and broadcast if there
-    are at most ``BROADCAST_ROWS``. Beyond that only the values of the ``HOT_KEYS`` most frequent
-    keys are broadcast. The other rows are shuffled, and none of their keys can hold more than one
-    in ``HOT_KEYS`` of all rows.
+    are at most ``BROADCAST_ROWS``. Beyond that only the values of hot keys are broadcast and the
+    other rows are shuffled. A key is hot if it has more than one in ``HOT_KEYS`` of all rows, so
+    there can't be more than ``HOT_KEYS`` of them.
     """
     key = list(key)
     if value_count is None:
@@ -30,8 +30,10 @@ def lookup(
     if value_count <= BROADCAST_ROWS:
         return rows.join(F.broadcast(values), key, "left")
 
-    frequencies = rows.groupBy(*key).agg(F.count("*").alias("_frequency")).dropna(subset=key)
-    hot = frequencies.orderBy(F.desc("_frequency"), *key).limit(HOT_KEYS).select(*key)
+    frequencies, measured = measured_checkpoint(
+        rows.groupBy(*key).agg(F.count("*").alias("_rows")), total=F.zeroifnull(F.sum("_rows"))
+    )
+    hot = frequencies.where(F.col("_rows") > measured["total"] / HOT_KEYS).select(*key)
     hot_values = values.join(F.broadcast(hot), key, "left_semi")
     crowded = rows.join(F.broadcast(hot), key, "left_semi")
     spread = rows.join(F.broadcast(hot), key, "left_anti")

@@ -69,5 +69,4 @@ def backfill_valuations(
     """
     days = quarter_ends(profiles) if days is None else days
     valued = valuations_as_of(profiles, statements, days, assumptions)
-    rows = valued.select(*gold.VALUATION_HISTORY.columns).hint("rebalance", "as_of")
-    return warehouse.load({gold.VALUATION_HISTORY: rows})
+    return warehouse.load({gold.VALUATION_HISTORY: valued})

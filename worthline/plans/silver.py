@@ -103,7 +103,7 @@ def start_current_income(warehouse: Warehouse, income: DataFrame) -> None:
     first_stored = {"first_stored": F.struct(*_HEADLINE), "action": F.lit("unchanged")}
     current = current_version(accepted(income), silver.PERIOD_KEY).withColumns(first_stored)
     _keep_rejects(warehouse, income)
-    warehouse.replace({silver.INCOME_CURRENT: current.hint("rebalance", "fiscal_year")})
+    warehouse.replace({silver.INCOME_CURRENT: current})
 
 
 def upsert_income(warehouse: Warehouse, income: DataFrame) -> None:

@@ -170,7 +170,7 @@ class Warehouse:
         changes, measured = measured_checkpoint(changes, partitions=F.collect_set(column))
         stored = self.read(table, measured["partitions"])
         merged = combine(stored.unionByName(changes, allowMissingColumns=True))
-        self.load({table: merged.hint("rebalance", column)}, label)
+        self.load({table: merged}, label)
 
     def _stage_all(self, contents: Contents, subfolder: str = "") -> list[_Staged]:
         writes = (partial(self._stage, table, df, subfolder) for table, df in contents.items())

@@ -15,8 +15,8 @@ from worthline.schemas import bronze
 from worthline.schemas.table import Table
 from worthline.sources.provider import ENDPOINT_NAMES, ENDPOINTS, UNSTORED_FIELDS
 
-TICKERS = [f"T{number}" for number in range(40)] + ["A-B", "NULL", "0070", "K&Z +", "Ö", "😀", "Ａ"]
-SPELLINGS = TICKERS + ["T1"] * 24 + [" a.b", "t2　", "ö", "", "\xa0"]
+TICKERS = [f"T{number}" for number in range(120)] + ["A-B", "NULL", "0070", "K&Z +", "Ö", "😀", "Ａ"]
+SPELLINGS = TICKERS + ["T1"] * 64 + [" a.b", "t2\u3000", "ö", "", "\xa0"]
 DAYS = [day(number) for number in (-100, 0, 1, 1, 2, 9, 90, 91, 200, 273)]
 
 _TEXTS = ["Alpha", "Alpha", " Alpha\n", "alpha", 'B, "b"', "😀", "￮", "", "\t"]
@@ -24,8 +24,8 @@ _BY_COLUMN = {
     "ticker": SPELLINGS,
     "fiscal_year": ["2021", "2023", "2024", "2024", " 2024\t", "2019", "FY2024", ""],
     "period": ["FY"] * 4 + [" fy", "Q1", "Q2", "q3", "Q4", "H1", ""],
-    "currency": ["USD"] * 6 + [" usd", "EUR", ""],
-    "reported_currency": ["USD"] * 6 + [" usd", "EUR", ""],
+    "currency": ["USD"] * 20 + [" usd", "EUR", ""],
+    "reported_currency": ["USD"] * 20 + [" usd", "EUR", ""],
     "is_etf": [False, False, False, True],
     "is_actively_trading": [True, True, True, False],
     "statement_date": [date(2024, 12, 31), date(2023, 12, 31), date(1, 1, 1), date(9999, 12, 31)],
@@ -34,8 +34,8 @@ _BY_COLUMN = {
 }
 _BY_TYPE = {
     "string": _TEXTS,
-    "bigint": [0, -7, 101, 103, 5_003, 70_001, 900_007, 2**63 - 1, -(2**63) + 1],
-    "decimal(18,4)": ["0", "-1", "0.0001", "1.7", "13.3", "99999999999999.9999"],
+    "bigint": [101, 103, 5_003, 70_001, 900_007] * 4 + [0, -7, 2**63 - 1, -(2**63) + 1],
+    "decimal(18,4)": ["1.7", "13.3", "290.1"] * 3 + ["0", "-1", "99999999999999.9999"],
     "decimal(18,6)": ["0", "-3", "0.1", "1", "3", "20", "20.000001", "999999999999.999999"],
     "boolean": [False, False, True],
     "date": DAYS,
@@ -46,14 +46,27 @@ _JSON_VALUES = [
     *("null", "true", '"true"', '""', '"N/A"', '"2024"', '"FY"', '"2024-02-29"', '"2023-02-29"'),
     *("[1]", '{"a": 1}', json.dumps("é" * 20), json.dumps("😀" * 256)),
 ]
-_BODIES = [None, "", " ", "[]", "{ }", "0.0", "false", "true", "[{", '{"price": 1}', "[{}] x", "oops"]
+_BODIES = [
+    None,
+    "",
+    " ",
+    "[]",
+    "{ }",
+    "0.0",
+    "false",
+    "true",
+    "[{",
+    '{"price": 1}',
+    "[{}] x",
+    "oops",
+]
 
 
 def write_odd_tables(folder: Path, seed: int) -> None:
     """Write all ten input tables into a folder."""
     chance = random.Random(seed)
     for table in (*bronze.DATA_TABLES, bronze.API_RUN_LOG):
-        rows = [_row(chance, table) for _ in range(2500)]
+        rows = [_row(chance, table) for _ in range(4000)]
         land(folder, table, rows if table.key else rows + rows[:50])
     names = [{"ticker": t, "company_name": chance.choice([*_TEXTS, None])} for t in TICKERS[5:]]
     land(folder, bronze.INDEX_TICKERS, names)
@@ -61,7 +74,9 @@ def write_odd_tables(folder: Path, seed: int) -> None:
     land(folder, bronze.API_RESPONSES, responses + responses[:1] * 700)
     land(folder, bronze.CONSTITUENT_PAGES, [_page(chance) for _ in range(80)])
     texts = ("\n".join(["Ticker", *chance.choices(SPELLINGS, k=15)]) for _ in range(4))
-    land(folder, bronze.TICKER_FILES, [{"file_name": "list.csv", "csv_text": text} for text in texts])
+    land(
+        folder, bronze.TICKER_FILES, [{"file_name": "list.csv", "csv_text": text} for text in texts]
+    )
 
 
 def _row(chance: random.Random, table: Table) -> dict:
@@ -98,7 +113,9 @@ def _response(chance: random.Random) -> dict:
 
 
 def _page(chance: random.Random) -> dict:
-    members = ((chance.choice(SPELLINGS), chance.choice(_TEXTS)) for _ in range(chance.randrange(12)))
+    members = (
+        (chance.choice(SPELLINGS), chance.choice(_TEXTS)) for _ in range(chance.randrange(12))
+    )
     return page(
         *members,
         list_id=chance.choice([1, 1, 2, 3]),

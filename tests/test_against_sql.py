@@ -1,8 +1,9 @@
-"""Every query that SQL can state, compared with DuckDB on the generated tables."""
+"""Every query that SQL can state, compared with DuckDB, on ordinary and on odd rows."""
 
 import pytest
 
 from tests.compare import assert_same_table, connect
+from tests.odd_tables import write_odd_tables
 from worthline.queries import sql
 from worthline.queries.listing import QUERIES
 from worthline.schemas.bronze import TICKER_FILES
@@ -25,6 +26,13 @@ def folder(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def odd_folder(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder, seed=1)
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_sql(spark, folder, name):
     expected = connect(folder).sql(sql.statement(STATED[name])).to_arrow_table()
@@ -32,6 +40,12 @@ def test_query_equals_its_sql(spark, folder, name):
     assert_same_table(QUERIES[name](spark, folder).toArrow(), expected)
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_sql_on_odd_rows(spark, odd_folder, name):
+    expected = connect(odd_folder).sql(sql.statement(STATED[name])).to_arrow_table()
+    assert_same_table(QUERIES[name](spark, odd_folder).toArrow(), expected)
+
+
 def test_ticker_texts_equal_their_sql(spark, folder):
     tickers = read_ticker_texts(Dataset(spark, folder).read(TICKER_FILES))
     expected = connect(folder).sql(sql.statement("listed_tickers"))
@@ -42,7 +56,9 @@ def load_pulls(database):
     for table, query in PULLED.items():
         database.execute(f"CREATE TABLE grown_{table} AS FROM {table}")
         columns = ", ".join(database.table(table).columns)
-        database.execute(f"INSERT INTO grown_{table} SELECT {columns} FROM ({sql.statement(query)})")
+        database.execute(
+            f"INSERT INTO grown_{table} SELECT {columns} FROM ({sql.statement(query)})"
+        )
         database.execute(f"CREATE OR REPLACE VIEW {table} AS FROM grown_{table}")
 
 

@@ -37,7 +37,11 @@ def flatten(endpoint, *rows):
 
 def assert_fully_loaded(warehouse, first_log_id):
     income = warehouse.read(bronze.INCOME_STATEMENT, lineage=True)
-    assert rows_of(income, "response_id", "record_pos", "revenue") == [(1, 1, 1), (1, 3, None), (4, 1, 2)]
+    assert rows_of(income, "response_id", "record_pos", "revenue") == [
+        (1, 1, 1),
+        (1, 3, None),
+        (4, 1, 2),
+    ]
     assert warehouse.read(bronze.COMPANY_PROFILE).count() == 1
     assert rows_of(warehouse.read(bronze.VALUE_VIOLATIONS), "json_key") == [("revenue",)]
     log = warehouse.read(bronze.API_RUN_LOG, lineage=True).dropna(subset="response_id")
@@ -104,7 +108,10 @@ def test_returns_come_from_the_newest_usable_statements_of_the_pull():
         response("income", "junk", {"netIncome": 5}),
         response("balance", {"totalEquity": -3, "totalAssets": 0}),
     )
-    assert rows_of(rows, "response_id", "roe", "roa") == [(1, Decimal("-0.666667"), None), (2, None, None)]
+    assert rows_of(rows, "response_id", "roe", "roa") == [
+        (1, Decimal("-0.666667"), None),
+        (2, None, None),
+    ]
 
 
 def test_a_rebuild_keeps_no_earlier_row_and_leaves_the_log(warehouse):
@@ -116,7 +123,10 @@ def test_a_rebuild_keeps_no_earlier_row_and_leaves_the_log(warehouse):
 
 
 def test_archiving_a_run_again_replaces_only_that_run(warehouse):
-    first = [response("income", body=body, run_id=run) for run, body in [("", ""), ("b", "x"), ("b", "y")]]
+    first = [
+        response("income", body=body, run_id=run)
+        for run, body in [("", ""), ("b", "x"), ("b", "y")]
+    ]
     assert archive_responses(warehouse, received(*first)) == 3
     archive_responses(warehouse, received(response("income", body=None, run_id="b", response_id=9)))
     assert rows_of(warehouse.read(bronze.RAW_PAYLOAD), "run_id", "body") == [("", ""), ("b", None)]
@@ -124,7 +134,9 @@ def test_archiving_a_run_again_replaces_only_that_run(warehouse):
 
 def test_compaction_folds_refetches_and_is_stable(warehouse):
     fetches = [(1, 10), (1, 10), (5, 10), (3, 11)]
-    income = frame(bronze.INCOME_STATEMENT, *({"fmp_fetch_date": day(d), "revenue": r} for d, r in fetches))
+    income = frame(
+        bronze.INCOME_STATEMENT, *({"fmp_fetch_date": day(d), "revenue": r} for d, r in fetches)
+    )
     compact_income(warehouse, income)
     compacted = warehouse.read(bronze.COMPACTED_INCOME)
     assert rows_of(compacted, "revenue", "first_fetch_date", "last_fetch_date", "copies") == [
@@ -136,7 +148,10 @@ def test_compaction_folds_refetches_and_is_stable(warehouse):
 
 def test_repeats_tell_copies_reloads_and_conflicts_apart():
     rows = [{}, {}, {"load_ts": moment(2)}, {"period": None}, {"period": None, "revenue": 1}]
-    tables = {t: frame(t, *given) for t, given in [(bronze.INCOME_STATEMENT, rows), (bronze.RATIOS_TTM, [])]}
+    tables = {
+        t: frame(t, *given)
+        for t, given in [(bronze.INCOME_STATEMENT, rows), (bronze.RATIOS_TTM, [])]
+    }
     assert rows_of(upkeep.repeat_metrics(tables)) == [
         ("income_statement", 5, 4, 2, 3, 1),
         ("ratios_ttm", 0, 0, 0, 0, 0),

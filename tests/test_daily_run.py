@@ -1,4 +1,4 @@
-"""The daily run and the command line, on a company that exists only as a page and four responses."""
+"""The daily run and the command line, on companies known only from a page and responses."""
 
 import pytest
 
@@ -24,7 +24,9 @@ RESPONSES = [
 
 
 def test_a_stopped_run_resumes_and_a_failed_one_keeps_gold(warehouse, monkeypatch):
-    pages, responses = frame(bronze.CONSTITUENT_PAGES, *PAGES), frame(bronze.API_RESPONSES, *RESPONSES)
+    pages, responses = frame(
+        bronze.CONSTITUENT_PAGES, *PAGES
+    ), frame(bronze.API_RESPONSES, *RESPONSES)
     with monkeypatch.context() as patch, pytest.raises(CheckFailed):
         patch.setattr(daily, "build_silver", lambda *_: require(False, "stopped"))
         daily.run_day(warehouse, "monday", pages, responses)
@@ -60,7 +62,12 @@ def test_the_commands_carry_a_company_from_raw_files_to_the_watchlist(warehouse,
     ):
         assert cli.main(command) == 0
 
-    for table in (silver.COMPANY_FEATURES, gold.WATCHLIST, gold.VALUATION_HISTORY, gold.PRICE_ALERTS):
+    for table in (
+        silver.COMPANY_FEATURES,
+        gold.WATCHLIST,
+        gold.VALUATION_HISTORY,
+        gold.PRICE_ALERTS,
+    ):
         assert rows_of(warehouse.read(table), "ticker") == [("A-B",), ("UNLISTED",)]
     assert list((tmp_path / "company_snapshot.csv").glob("*.csv"))
     assert "fresh" in capsys.readouterr().out

@@ -100,7 +100,9 @@ def test_lanes_together_keep_the_pause():
 
 def test_executors_wait_for_their_turn(warehouse):
     paced = replace(PULL, pacing=Pacing(pause_seconds=0.1, lanes=2))
-    fetch_requests(warehouse, paced.plan(tickers("A", "B")), answering(lambda *_: Reply(200)), paced)
+    fetch_requests(
+        warehouse, paced.plan(tickers("A", "B")), answering(lambda *_: Reply(200)), paced
+    )
     (first,), *_, (last,) = rows_of(stored_answers(warehouse, paced), "run_ts")
     assert (last - first).total_seconds() > 0.7
 

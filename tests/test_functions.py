@@ -16,7 +16,7 @@ from worthline.functions.html import decode_entities
 from worthline.functions.json_values import decode_json, decode_records, json_type, violation
 
 few_examples = settings(max_examples=10, deadline=None, database=None)
-awkward_text = st.text("aZ.-ö商~! \t\n\x1f\x85\xa0 ​　😀", max_size=6)
+awkward_text = st.text("aZ.-ö商~! \t\n\x1f\x85\xa0\u2003\u200b\u3000😀", max_size=6)
 
 
 def apply(function, kind, values):
@@ -85,11 +85,18 @@ def test_decimal_ratios_go_half_away_from_zero_or_are_null():
 
 
 def test_growth_of_extreme_amounts_does_not_overflow():
-    assert apply(finance.relative_change, "bigint", [(2**63 - 1, -(2**63)), (-5, -10)]) == [2.0, 0.5]
+    assert apply(
+        finance.relative_change, "bigint", [(2**63 - 1, -(2**63)), (-5, -10)]
+    ) == [2.0, 0.5]
 
 
 def test_clamp_keeps_null():
-    assert apply(lambda x: clamp(x, 0.0, 1.0), "double", [-1.0, 0.5, 2.0, None]) == [0, 0.5, 1, None]
+    assert apply(lambda x: clamp(x, 0.0, 1.0), "double", [-1.0, 0.5, 2.0, None]) == [
+        0,
+        0.5,
+        1,
+        None,
+    ]
 
 
 @pytest.mark.parametrize(
@@ -122,7 +129,10 @@ def test_clamp_keeps_null():
                 ("999999999999.9999995", None, "out_of_range"),
             ],
         ),
-        ("double", [('"1.25"', 1.25, None), ('"NaN"', None, "wrong_type"), ('"1d"', None, "wrong_type")]),
+        (
+            "double",
+            [('"1.25"', 1.25, None), ('"NaN"', None, "wrong_type"), ('"1d"', None, "wrong_type")],
+        ),
         (
             "string",
             [
@@ -145,7 +155,10 @@ def test_clamp_keeps_null():
                 ('"2024-02-29 10:00"', None, "wrong_type"),
             ],
         ),
-        ("boolean", [("false", False, None), ('"true"', None, "wrong_type"), ("1", None, "wrong_type")]),
+        (
+            "boolean",
+            [("false", False, None), ('"true"', None, "wrong_type"), ("1", None, "wrong_type")],
+        ),
     ],
 )
 def test_json_values_are_typed_strictly(kind, cases):

@@ -72,7 +72,9 @@ def test_forecasts_without_training_rows_or_inputs():
 
 
 def test_forecasts_from_a_single_training_row():
-    income = [{"fiscal_year": str(y), "revenue": r, "net_income": 1} for y, r in [(2021, 10), (2022, 11)]]
+    income = [
+        {"fiscal_year": str(y), "revenue": r, "net_income": 1} for y, r in [(2021, 10), (2022, 11)]
+    ]
     years = yearly_history(statements(income))
     assert forecast_growth(years).first().predicted_growth == pytest.approx(0.1)
     assert forecast_losses(years).first().loss_probability == 0
@@ -88,7 +90,9 @@ def test_fair_multiples_equal_least_squares_even_when_collinear():
             traits[:, [0, 2]] = 0.1, 77
         multiples = chance.lognormal(size=size)
         names = [f"{sector}{number}" for number in range(size)]
-        rows += [(t, sector, ps, *x) for t, ps, x in zip(names, multiples.tolist(), traits.tolist())]
+        rows += [
+            (t, sector, ps, *x) for t, ps, x in zip(names, multiples.tolist(), traits.tolist())
+        ]
         inputs = np.column_stack([np.ones(size), traits.clip([-1, -1, 0], [1, 1, 5])])
         if size >= 10:
             fitted = inputs @ np.linalg.lstsq(inputs, np.log(multiples), rcond=None)[0]
@@ -109,7 +113,9 @@ def best_of_ten_k_means(points, k):
             centres = np.vstack([centres, chance.choice(points, p=gaps / gaps.sum())])
         for _ in range(100):
             labels = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-            centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+            centres = np.array(
+                [points[labels == label].mean(axis=0) for label in np.unique(labels)]
+            )
         costs.append(((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum())
     return min(costs)
 
@@ -125,7 +131,11 @@ def test_clusters_are_nearly_as_tight_as_converged_k_means(spark, folder):
 
 @pytest.mark.parametrize("places", [0, 1, 3, 9])
 def test_few_distinct_points_fill_as_many_clusters_as_they_can(places):
-    rows = [(f"T{place}-{copy}", 10.0**place) for place in range(places) for copy in range(1 + 50 // 9**place)]
+    rows = [
+        (f"T{place}-{copy}", 10.0**place)
+        for place in range(places)
+        for copy in range(1 + 50 // 9**place)
+    ]
     points = table_of("ticker string, x double", rows)
     labels = by_ticker(cluster(points, "ticker"), "cluster_id")
     assert set(labels.values()) == set(range(min(places, 8)))
@@ -164,7 +174,9 @@ def test_planted_errors_are_found_and_named():
     cleaned = statements(*[list(rows.values())] * 3).map(accepted)
     scored = score_statements(cleaned, table_of("ticker string, sector string", [("T1", "Tiny")]))
     assert scored.dropna(subset="anomaly_score").count() == len(rows)
-    assert rows_of(scored.dropna(subset="anomaly"), "ticker", "fiscal_year", "anomaly", "suspect") == [
+    assert rows_of(
+        scored.dropna(subset="anomaly"), "ticker", "fiscal_year", "anomaly", "suspect"
+    ) == [
         ("T1", 2024, "unit_error", "total_assets"),
         ("T2", 2020, "unit_error", "revenue"),
         ("T3", 2019, "flipped_sign", "capital_expenditure"),

@@ -15,7 +15,11 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 _random = random.Random(1)
 ROWS = [
-    (number, _random.choice(["hot"] * 6 + ["a", "b", None]), _random.choice([0, _random.randrange(90)]))
+    (
+        number,
+        _random.choice(["hot"] * 6 + ["a", "b", None]),
+        _random.choice([0, _random.randrange(90)]),
+    )
     for number in range(600)
 ] + [(600, "alone", 5)]
 

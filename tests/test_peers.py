@@ -32,12 +32,14 @@ def test_neighbours_are_exact_with_crowds_lines_and_outliers(many_partitions, si
     points[2::5, 0] = 1
     names = [f"T{number}" for number in range(size)]
     rows = [(name, *point) for name, point in zip(names, points.tolist())]
-    found = neighbours.nearest_neighbours(table_of("t string, x double, y double, z double", rows), "t", 5)
+    found = neighbours.nearest_neighbours(
+        table_of("t string, x double, y double, z double", rows), "t", 5
+    )
     assert rows_of(found) == brute_force_neighbours(names, points, 5)
 
 
 def test_neighbours_are_exact_in_a_cell_of_many_blocks(monkeypatch):
-    monkeypatch.setattr(neighbours, "MAX_DEPTH", 1)
+    monkeypatch.setattr(neighbours, "MAX_CELLS", 2)
     points = np.random.default_rng(5).normal(size=(1500, 2)).round(2)
     names = [f"T{number}" for number in range(len(points))]
     rows = [(name, *point) for name, point in zip(names, points.tolist())]
@@ -66,7 +68,10 @@ def test_issuers_follow_chains_of_any_length(monkeypatch, length, broadcast_rows
     random.Random(6).shuffle(chain)
     star = [f"S{number:02}" for number in range(60)]
     rows = [
-        *({"ticker": t, "company_name": f"n{i // 2}", "website": f"w{(i + 1) // 2}"} for i, t in enumerate(chain)),
+        *(
+            {"ticker": t, "company_name": f"n{i // 2}", "website": f"w{(i + 1) // 2}"}
+            for i, t in enumerate(chain)
+        ),
         *({"ticker": t.lower(), "website": " Shared" if t < "S30" else "shared"} for t in star),
         {"ticker": "X", "company_name": "shared", "website": " "},
         {"ticker": "Y", "website": ""},

@@ -36,8 +36,12 @@ def test_the_newest_fetch_wins_whole_even_if_an_older_was_loaded_later():
 
 def test_profile_spells_carry_unreported_values_over():
     chiefs = [None, "A", None, "B", "A"]
-    rows = frame(COMPANY_PROFILE, *(fetched(n, ceo=c, current_price=n) for n, c in enumerate(chiefs, 1)))
-    assert rows_of(profiles.change_history(rows), "valid_from", "valid_to", "ceo", "fetch_days") == [
+    rows = frame(
+        COMPANY_PROFILE, *(fetched(n, ceo=c, current_price=n) for n, c in enumerate(chiefs, 1))
+    )
+    assert rows_of(
+        profiles.change_history(rows), "valid_from", "valid_to", "ceo", "fetch_days"
+    ) == [
         (day(1), day(2), None, 1),
         (day(2), day(4), "A", 2),
         (day(4), day(5), "B", 1),
@@ -92,14 +96,18 @@ def test_equal_is_not_higher_and_unknown_signals_score_nothing():
 
 def test_trailing_sums_are_exact_and_need_four_consecutive_quarters():
     quarters = [(2023, "Q2"), (2023, "Q3"), (2023, "Q4"), (2024, "Q1"), (2024, "Q3"), (2024, "FY")]
-    income = [year(y, period=q, revenue=LARGEST, net_income=1 if y == 2024 else None) for y, q in quarters]
+    income = [
+        year(y, period=q, revenue=LARGEST, net_income=1 if y == 2024 else None) for y, q in quarters
+    ]
     trailing = metrics.trailing_twelve_months(period_history(statements(income)))
     assert rows_of(trailing) == [("AAA", 2024, "Q1", 4 * LARGEST, None, None, None)]
 
 
 def test_a_missing_year_breaks_a_growth_streak():
     years = [2015, 2016, 2017, 2018, 2020, 2021]
-    given = statements([year(y, revenue=y) for y in years], [], [year(y, free_cash_flow=1) for y in years])
+    given = statements(
+        [year(y, revenue=y) for y in years], [], [year(y, free_cash_flow=1) for y in years]
+    )
     assert rows_of(metrics.growth_streaks(yearly_history(given))) == [("AAA", 2021, 4, 3, 1)]
 
 
@@ -132,7 +140,10 @@ def test_a_build_keeps_rejects_with_their_raw_values(warehouse):
     build_silver(warehouse, quotes, statements([year("FY2021", revenue=7), year(2024, revenue=8)]))
 
     features = warehouse.read(silver.COMPANY_FEATURES)
-    assert rows_of(features, "ticker", "years_known", "revenue") == [("AAA", 1, 8), ("ONLY", 0, None)]
+    assert rows_of(features, "ticker", "years_known", "revenue") == [
+        ("AAA", 1, 8),
+        ("ONLY", 0, None),
+    ]
     rejects = dict(rows_of(warehouse.read(silver.REJECTED_ROWS), "reject_reason", "raw_values"))
     assert json.loads(rejects["no_ticker"]) == {"ticker": " "}
     assert json.loads(rejects["no_year"])["fiscal_year"] == "FY2021"
@@ -144,10 +155,16 @@ def test_income_merges_commute_and_repeat(warehouse, order):
         2: [year(2022, revenue=5), year(2023, revenue=5), year("N/A")],
         3: [year(2022, revenue=1), year(2024)],
     }
-    start_current_income(warehouse, frame(INCOME_STATEMENT, year(2021), year(2022, revenue=1), year(2023)))
+    start_current_income(
+        warehouse, frame(INCOME_STATEMENT, year(2021), year(2022, revenue=1), year(2023))
+    )
     for number in (*order, order[0]):
-        upsert_income(warehouse, frame(INCOME_STATEMENT, *(fetched(number) | row for row in pulls[number])))
-    assert rows_of(warehouse.read(silver.INCOME_CURRENT), "fiscal_year", "fmp_fetch_date", "action") == [
+        upsert_income(
+            warehouse, frame(INCOME_STATEMENT, *(fetched(number) | row for row in pulls[number]))
+        )
+    assert rows_of(
+        warehouse.read(silver.INCOME_CURRENT), "fiscal_year", "fmp_fetch_date", "action"
+    ) == [
         (2021, day(1), "unchanged"),
         (2022, day(3), "unchanged"),
         (2023, day(2), "updated"),

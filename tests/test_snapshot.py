@@ -72,7 +72,9 @@ def test_a_ticker_keeps_its_row_when_everything_fails():
 def test_the_first_record_counts_and_zeros_fall_back():
     row = snapshot_of(
         response("profile", {"companyName": "", "name": " B ", "marketCap": 0}, {"mktCap": 9}),
-        response("income", {"weightedAverageShsOutDil": 0, "weightedAverageShsOut": 90, "netIncome": -4}),
+        response(
+            "income", {"weightedAverageShsOutDil": 0, "weightedAverageShsOut": 90, "netIncome": -4}
+        ),
         response("balance", {"totalStockholdersEquity": 0.4, "totalEquity": -2, "totalAssets": 0}),
     ).first()
     assert (row.company_name, row.market_cap, row.shares_outstanding) == (" B ", None, 90)
@@ -84,8 +86,14 @@ def test_the_first_record_counts_and_zeros_fall_back():
     [
         (("error", False, 0), [{"body": "[{}]", "error": ""}]),
         (("failed", False, 0), [{"body": "[{}]", "status": s} for s in (None, 201, 404, 429)]),
-        (("empty", False, 0), [{"body": b} for b in (None, "", "[ ]\n", "{}", "null", "-0.0e1", '""')]),
-        (("success", False, 0), [{"body": b} for b in (" ", "0 left", "[{}", '{"a": 1}', "[[{}]]")]),
+        (
+            ("empty", False, 0),
+            [{"body": b} for b in (None, "", "[ ]\n", "{}", "null", "-0.0e1", '""')],
+        ),
+        (
+            ("success", False, 0),
+            [{"body": b} for b in (" ", "0 left", "[{}", '{"a": 1}', "[[{}]]")],
+        ),
         (("success", False, 2), [{"body": '[null, {}, "{}", {"_": "x"}]'}]),
         (("success", True, 1), [{"body": " [{}] "}, {"body": '[{"a": 1, "a": 2}]'}]),
     ],

@@ -17,21 +17,35 @@ from worthline.streaming import fundamentals, request_log, responses
 
 STREAMS = {
     "bronze_income": (responses.ingest, bronze.API_RESPONSES, bronze.INCOME_STATEMENT),
-    "stream_company_snapshot": (responses.keep_snapshot, bronze.API_RESPONSES, silver.LIVE_SNAPSHOT),
+    "stream_company_snapshot": (
+        responses.keep_snapshot,
+        bronze.API_RESPONSES,
+        silver.LIVE_SNAPSHOT,
+    ),
     "bronze_ratios": (responses.keep_ratios, bronze.API_RESPONSES, bronze.STREAMED_RATIOS),
     "stream_statement_upsert": (
         fundamentals.keep_cashflow_current,
         bronze.CASHFLOW,
         silver.CASHFLOW_CURRENT,
     ),
-    "stream_price_alerts": (fundamentals.raise_price_alerts, bronze.COMPANY_PROFILE, gold.PRICE_ALERTS),
+    "stream_price_alerts": (
+        fundamentals.raise_price_alerts,
+        bronze.COMPANY_PROFILE,
+        gold.PRICE_ALERTS,
+    ),
     "stream_pull_completion": (request_log.track_pulls, bronze.API_RUN_LOG, silver.PULL_PROGRESS),
-    "stream_failure_windows": (request_log.watch_failures, bronze.API_RUN_LOG, silver.FAILURE_WINDOWS),
+    "stream_failure_windows": (
+        request_log.watch_failures,
+        bronze.API_RUN_LOG,
+        silver.FAILURE_WINDOWS,
+    ),
 }
 
 
 @pytest.mark.parametrize("result", STREAMS)
-def test_order_batches_and_a_replay_change_nothing(spark, data_dir, tmp_path, warehouse, monkeypatch, result):
+def test_order_batches_and_a_replay_change_nothing(
+    spark, data_dir, tmp_path, warehouse, monkeypatch, result
+):
     job, source, target = STREAMS[result]
     folder, landing = data_dir / "sf0.001", tmp_path / "landing"
     if target is gold.PRICE_ALERTS:
@@ -65,7 +79,10 @@ def test_ingest_sets_unusable_responses_aside_once(spark, tmp_path, warehouse):
         land(tmp_path, bronze.API_RESPONSES, rows)
         responses.ingest(warehouse, Dataset(spark, tmp_path).stream(bronze.API_RESPONSES))
     assert warehouse.read(bronze.COMPANY_PROFILE).count() == 1
-    assert rows_of(warehouse.read(bronze.UNUSABLE_RESPONSES), "outcome") == [("failed",), ("success",)]
+    assert rows_of(warehouse.read(bronze.UNUSABLE_RESPONSES), "outcome") == [
+        ("failed",),
+        ("success",),
+    ]
 
 
 def test_a_stream_can_follow_a_table_of_the_warehouse(warehouse):

@@ -3,7 +3,12 @@ import pytest
 from tests.rows import by_ticker, frame, moment, page, rows_of
 from worthline.operators import pages, universe
 from worthline.operators.checks import CheckFailed
-from worthline.plans.universe import load_universe, merge_universe, refresh_tickers, scan_ticker_lists
+from worthline.plans.universe import (
+    load_universe,
+    merge_universe,
+    refresh_tickers,
+    scan_ticker_lists,
+)
 from worthline.schemas.bronze import (
     CONSTITUENT_PAGES,
     INDEX_TICKERS,
@@ -78,7 +83,10 @@ def test_a_load_takes_first_rows_of_the_newest_valid_pages(warehouse):
     )
     assert load_universe(warehouse, given, moment(9, 5)) == (1, 2, 2)
     stamp = ("Wikipedia", moment(9).date(), moment(9, 5))
-    assert rows_of(warehouse.read(INDEX_TICKERS)) == [("BF-B", "First", *stamp), ("NA", None, *stamp)]
+    assert rows_of(warehouse.read(INDEX_TICKERS)) == [
+        ("BF-B", "First", *stamp),
+        ("NA", None, *stamp),
+    ]
     assert rows_of(warehouse.read(REJECTED_PAGES), "page_id", "verdict") == [(3, "http_error")]
 
 
@@ -135,8 +143,9 @@ def test_spells_skip_invalid_pages_and_restart_on_return(many_partitions):
 
 
 def test_ticker_lists_read_the_same_from_a_folder_and_a_table(warehouse, tmp_path):
+    lines = ['\ufeff"Ticker",x', "brk.b", '" BRK-B","a, b"', "", "NULL", "#1", "Ticker", "0070"]
     texts = {
-        "my list ö.csv": '﻿"Ticker",x\r\nbrk.b\r\n" BRK-B","a, b"\r\n\r\nNULL\r\n#1\r\nTicker\r\n0070',
+        "my list ö.csv": "\r\n".join(lines),
         "wrong.csv": "Symbol\nAAA\n",
         "late.csv": "\nTicker\nBBB\n",
         "nothing.csv": "",
@@ -149,6 +158,10 @@ def test_ticker_lists_read_the_same_from_a_folder_and_a_table(warehouse, tmp_pat
 
     assert rows_of(scan_ticker_lists(warehouse, str(folder)), "ticker", "line_count") == expected
     faults = {path.split("/")[-1]: why for path, why in warehouse.read(REJECTED_FILES).collect()}
-    assert faults == {"wrong.csv": "wrong_header", "late.csv": "wrong_header", "nothing.csv": "empty"}
+    assert faults == {
+        "wrong.csv": "wrong_header",
+        "late.csv": "wrong_header",
+        "nothing.csv": "empty",
+    }
     table = frame(TICKER_FILES, {"csv_text": None}, *({"csv_text": t} for t in texts.values()))
     assert rows_of(read_ticker_texts(table), "ticker", "line_count") == expected

@@ -3,42 +3,15 @@ from datetime import date
 
 import pytest
 
+from tests.companies import bronze_of, current, value
 from tests.rows import by_ticker, day, frame, rows_of
 from worthline.operators import hindsight, screening, valuation
-from worthline.operators.profiles import current_profiles
 from worthline.operators.screening import Screen
-from worthline.operators.statements import Statements, yearly_history
 from worthline.operators.valuation import Assumptions
 from worthline.plans.gold import backfill_valuations, build_gold
 from worthline.schemas import gold
 from worthline.schemas.bronze import COMPANY_PROFILE
 
-SOUND = {
-    "current_price": 10,
-    "currency": "USD",
-    "reported_currency": "USD",
-    "is_etf": False,
-    "is_actively_trading": True,
-    "weighted_avg_shares_diluted": 100,
-    "net_debt": 0,
-    "free_cash_flow": 100,
-}
-
-
-def bronze_of(*companies):
-    """Each dict gives one row to the profile table and to each statement table."""
-    rows = [SOUND | company for company in companies]
-    return frame(COMPANY_PROFILE, *rows), Statements.of(lambda table: frame(table, *rows))
-
-
-def current(*companies):
-    profiles, statements = bronze_of(*companies)
-    return current_profiles(profiles), yearly_history(statements)
-
-
-def value(*companies, assumptions=Assumptions()):
-    return valuation.value_companies(*current(*companies), assumptions)
-
 
 def test_a_worked_example():
     valued = value(
@@ -52,7 +25,9 @@ def test_a_worked_example():
     assert rows_of(valued, "growth", "intrinsic_value", "margin_of_safety") == [
         pytest.approx((0.05, 94.882591, -2.101728), abs=1e-6)
     ]
-    assert valuation.implied_growth(valued).first().implied_growth == pytest.approx(0.336411, abs=1e-6)
+    assert valuation.implied_growth(valued).first().implied_growth == pytest.approx(
+        0.336411, abs=1e-6
+    )
 
 
 def test_every_company_without_a_value_has_the_first_reason():
@@ -121,7 +96,9 @@ def test_gold_follows_the_given_screen(warehouse):
 
 
 def test_quarter_ends_lie_within_the_fetches():
-    fetches = frame(COMPANY_PROFILE, {"fmp_fetch_date": date(2024, 9, 30)}, {"fmp_fetch_date": day(89)})
+    fetches = frame(
+        COMPANY_PROFILE, {"fmp_fetch_date": date(2024, 9, 30)}, {"fmp_fetch_date": day(89)}
+    )
     assert hindsight.quarter_ends(fetches) == [date(2024, 9, 30), date(2024, 12, 31)]
     assert hindsight.quarter_ends(frame(COMPANY_PROFILE)) == []
 
@@ -130,10 +107,16 @@ def test_restatements_do_not_reach_back_and_one_date_can_be_redone(warehouse):
     inputs = bronze_of({}, {"fmp_fetch_date": day(20), "free_cash_flow": 200})
 
     def values():
-        return dict(warehouse.read(gold.VALUATION_HISTORY).select("as_of", "intrinsic_value").collect())
+        return dict(
+            warehouse.read(gold.VALUATION_HISTORY).select("as_of", "intrinsic_value").collect()
+        )
 
     backfill_valuations(warehouse, *inputs, [day(0), day(10), day(19), day(20)])
     before = values()
-    assert before == {day(10): before[day(10)], day(19): before[day(10)], day(20): 2 * before[day(10)]}
+    assert before == {
+        day(10): before[day(10)],
+        day(19): before[day(10)],
+        day(20): 2 * before[day(10)],
+    }
     backfill_valuations(warehouse, *inputs, [day(19)], Assumptions(discount_rate=0.2))
     assert {d for d, worth in values().items() if worth == before[d]} == {day(10), day(20)}

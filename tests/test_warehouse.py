@@ -59,7 +59,9 @@ def test_a_failed_write_or_extra_check_keeps_the_table(warehouse):
     with pytest.raises(Exception, match="lost"):
         warehouse.replace({CURRENT: failing})
     with pytest.raises(CheckFailed):
-        warehouse.replace({CURRENT: rows()}, lambda staged: require(staged[CURRENT].count(), "empty"))
+        warehouse.replace(
+            {CURRENT: rows()}, lambda staged: require(staged[CURRENT].count(), "empty")
+        )
     assert stored(warehouse, CURRENT) == [("A", "x", 1)]
 
 
@@ -99,6 +101,8 @@ def test_no_published_file_is_ever_removed(warehouse, tmp_path):
     warehouse.replace({PARTED: rows(("A", "x", 1))})
     published = list(Path(tmp_path).rglob("*.parquet"))
     warehouse.load({PARTED: rows(("B", "x", 2))})
+    [outdated] = warehouse.superseded(PARTED)
+    assert rows_of(warehouse.spark.read.parquet(outdated), "name") == [("A",)]
     warehouse.replace({PARTED: rows()}, redeclare=True)
     assert stored(warehouse, PARTED) == []
     assert published and all(path.exists() for path in published)

@@ -1,4 +1,4 @@
-"""Ratios, growth rates and discounted cash flows. All work in doubles and leave results unrounded."""
+"""Ratios, growth rates and discounted cash flows."""
 
 from __future__ import annotations
 

@@ -55,9 +55,10 @@ def decode_entities(text: Column) -> Column:
 
 
 def _decode_piece(piece: Column) -> Column:
+    digits = F.btrim(piece, F.lit("&#xX;"))
     code = (
-        F.when(piece.rlike(r"^&#\d+;"), F.btrim(piece, F.lit("&#;")))
-        .when(piece.rlike(r"^&#[xX]\p{XDigit}{1,8};"), F.conv(F.btrim(piece, F.lit("&#xX;")), 16, 10))
+        F.when(piece.rlike(r"^&#\d+;"), digits)
+        .when(piece.rlike(r"^&#[xX]\p{XDigit}{1,8};"), F.conv(digits, 16, 10))
         .try_cast("int")
     )
     is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)

@@ -22,6 +22,8 @@ MIN_SECTOR_EXAMPLES = 100
 # A sign is suspect only if fewer than this share of normal comparisons disagree in sign.
 RARE_SIGN = 0.05
 
+_STEADY = ("revenue", "total_assets", "weighted_avg_shares_diluted")
+_NORM_KEY = ["sector", "check"]
 # Sizes are compared in powers of ten.
 _THOUSANDS = 3
 _UNIT_TOLERANCE = 0.7
@@ -31,27 +33,34 @@ _MIN_SPREAD = 0.1
 _DECILE_RANGE = 2.563
 
 
-def score_statements(cleaned: Statements, profiles: DataFrame, threshold: float = 8.0) -> DataFrame:
+def score_statements(cleaned: Statements, sectors: DataFrame, threshold: float = 8.0) -> DataFrame:
     """Score every company and period by its least plausible amount.
 
     ``anomaly_score`` is that amount's distance from the norm in robust standard deviations. From
     ``threshold`` on, ``anomaly`` is ``unit_error``, ``flipped_sign`` or ``implausible_jump``, and
-    ``suspect``, ``reported`` and ``expected`` show the evidence.
+    ``suspect``, ``reported`` and ``expected`` show the evidence. An amount of the right size but
+    with a rare sign scores exactly the threshold.
     """
     own_net_income = cleaned.cashflow.withColumnRenamed("net_income", "cashflow_net_income")
     history = merge_statements(cleaned._replace(cashflow=own_net_income))
-    comparisons = checkpoint(_comparisons(history.join(profiles, "ticker", "left")))
-    judged = lookup(comparisons, _learn_norms(comparisons), ["sector", "check"])
+    periods = checkpoint(_with_checks(history.join(sectors, "ticker", "left")))
+    comparisons = _comparisons(periods)
+    judged = lookup(comparisons, _learn_norms(comparisons), _NORM_KEY)
 
     offset = F.abs(F.col("size_gap") - F.col("usual_gap"))
     size_score = offset / F.col("spread")
     is_flipped = F.col("sign_differs") & (F.col("sign_rate") < RARE_SIGN) & (size_score < 1)
+    units_off = F.greatest(F.rint(offset / _THOUSANDS), F.lit(1)) * _THOUSANDS
+    is_rescaled = F.abs(offset - units_off) < _UNIT_TOLERANCE
+    kind = first_label({"flipped_sign": is_flipped, "unit_error": is_rescaled})
     score = F.when(is_flipped, threshold).otherwise(F.zeroifnull(size_score))
-    units_off = F.greatest(F.round(offset / _THOUSANDS), F.lit(1)) * _THOUSANDS
-    kind = first_label(
-        {"flipped_sign": is_flipped, "unit_error": F.abs(offset - units_off) < _UNIT_TOLERANCE}
-    ).otherwise("implausible_jump")
-    evidence = F.struct("check", kind.alias("anomaly"), "suspect", "reported", "expected")
+    evidence = F.struct(
+        "check",
+        kind.otherwise("implausible_jump").alias("anomaly"),
+        "suspect",
+        "reported",
+        (F.col("yardstick") * F.pow(10, "usual_gap")).alias("expected"),
+    )
     worst = judged.groupBy(*PERIOD_KEY).agg(
         F.max(score).alias("anomaly_score"),
         F.min(F.when(score >= threshold, evidence)).alias("evidence"),
@@ -59,8 +68,8 @@ def score_statements(cleaned: Statements, profiles: DataFrame, threshold: float
     return worst.select(*PERIOD_KEY, "anomaly_score", "evidence.*").drop("check")
 
 
-def _comparisons(history: DataFrame) -> DataFrame:
-    """One row per period and check, with the gap in size and sign between reported and expected.
+def _with_checks(history: DataFrame) -> DataFrame:
+    """Pair each suspect amount of a period with a yardstick for it.
 
     Checks that point at a single amount come first, and the first that fails names the suspect.
     """
@@ -70,31 +79,33 @@ def _comparisons(history: DataFrame) -> DataFrame:
         amount = F.nullifzero(as_double(name))
         return F.when(F.count(amount).over(own_years) >= 3, F.median(amount).over(own_years))
 
+    def check(name: str, yardstick: Column) -> Column:
+        reported = as_double(name).alias("reported")
+        return F.struct(F.lit(name).alias("suspect"), reported, yardstick.alias("yardstick"))
+
     earnings = as_double("eps") * F.col("weighted_avg_shares_diluted")
-    expectations = [
-        *((name, usual(name)) for name in ("revenue", "total_assets", "weighted_avg_shares_diluted")),
-        ("net_income", earnings),
-        ("cashflow_net_income", earnings),
-        ("capital_expenditure", as_double("free_cash_flow") - as_double("operating_cash_flow")),
-        ("gross_profit", as_double("revenue")),
-        ("total_assets", as_double("revenue")),
-    ]
-    checks = (
-        F.struct(F.lit(name).alias("suspect"), as_double(name).alias("reported"), expected.alias("expected"))
-        for name, expected in expectations
+    invested = as_double("free_cash_flow") - as_double("operating_cash_flow")
+    checks = F.array(
+        *(check(name, usual(name)) for name in _STEADY),
+        check("net_income", earnings),
+        check("cashflow_net_income", earnings),
+        check("capital_expenditure", invested),
+        check("gross_profit", as_double("revenue")),
+        check("total_assets", as_double("revenue")),
     )
-    quotient = F.nullifzero(ratio("pair.reported", "pair.expected"))
-    return (
-        history.select(*PERIOD_KEY, "sector", F.array(*checks).alias("checks"))
-        .select(*PERIOD_KEY, "sector", F.posexplode("checks").alias("check", "pair"))
-        .select(
-            *PERIOD_KEY,
-            F.coalesce("sector", F.lit("")).alias("sector"),
-            "check",
-            "pair.*",
-            F.round(F.log10(F.abs(quotient)), 2).alias("size_gap"),
-            (quotient < 0).alias("sign_differs"),
-        )
+    return history.fillna({"sector": ""}).select(*PERIOD_KEY, "sector", checks.alias("checks"))
+
+
+def _comparisons(periods: DataFrame) -> DataFrame:
+    """One row per period and check, with the gap in size and sign between amount and yardstick."""
+    quotient = F.nullifzero(ratio("pair.reported", "pair.yardstick"))
+    pairs = periods.select(*PERIOD_KEY, "sector", F.posexplode("checks").alias("check", "pair"))
+    return pairs.select(
+        *PERIOD_KEY,
+        *_NORM_KEY,
+        "pair.*",
+        (F.rint(100 * F.log10(F.abs(quotient))) / 100).alias("size_gap"),
+        (quotient < 0).alias("sign_differs"),
     )
 
 
@@ -103,26 +114,27 @@ def _learn_norms(comparisons: DataFrame) -> DataFrame:
 
     Gaps come in hundredths, so a histogram of a few thousand bars gives their exact quantiles.
     """
-    bars = comparisons.groupingSets(
-        [["sector", "check", "size_gap"], ["check", "size_gap"]], "sector", "check", "size_gap"
-    ).agg(F.count("size_gap").alias("examples"), F.count_if("sign_differs").alias("flips"))
-    histogram = Window.partitionBy("sector", "check")
-    share = ratio(F.sum("examples").over(histogram.orderBy("size_gap")), F.sum("examples").over(histogram))
+    bar = [*_NORM_KEY, "size_gap"]
+    bars = comparisons.groupingSets([bar, ["check", "size_gap"]], *bar).agg(
+        F.count("size_gap").alias("examples"), F.count_if("sign_differs").alias("flips")
+    )
+    histogram, examples = Window.partitionBy(*_NORM_KEY), F.sum("examples")
+    share = ratio(examples.over(histogram.orderBy("size_gap")), examples.over(histogram))
 
     def quantile(level: float) -> Column:
         return F.min(F.when(F.col("share") >= level, F.col("size_gap")))
 
+    spread = F.greatest((quantile(0.9) - quantile(0.1)) / _DECILE_RANGE, F.lit(_MIN_SPREAD))
     norm = F.struct(
         quantile(0.5).alias("usual_gap"),
-        F.greatest((quantile(0.9) - quantile(0.1)) / _DECILE_RANGE, F.lit(_MIN_SPREAD)).alias("spread"),
-        ratio(F.sum("flips"), F.sum("examples")).alias("sign_rate"),
+        spread.alias("spread"),
+        ratio(F.sum("flips"), examples).alias("sign_rate"),
     )
-    is_reliable = F.isnull("sector") | (F.sum("examples") >= MIN_SECTOR_EXAMPLES)
-    norms = bars.withColumn("share", share).groupBy("sector", "check").agg(F.when(is_reliable, norm).alias("norm"))
-    market = norms.where(F.isnull("sector")).select("check", F.col("norm").alias("market_norm"))
-    return (
-        norms.where(F.isnotnull("sector"))
-        .join(market, "check")
-        .withColumn("norm", F.coalesce("norm", "market_norm"))
-        .select("sector", "check", "norm.*")
+    is_market = F.isnull("sector")
+    norms = (
+        bars.withColumn("share", share)
+        .groupBy(*_NORM_KEY)
+        .agg(F.when(is_market | (examples >= MIN_SECTOR_EXAMPLES), norm).alias("norm"))
     )
+    market = F.max(F.when(is_market, F.col("norm"))).over(Window.partitionBy("check"))
+    return norms.withColumn("norm", F.coalesce("norm", market)).select(*_NORM_KEY, "norm.*")

@@ -1,7 +1,7 @@
 """Peer groups by k-means.
 
-Starting centres are the best of several tries on a small sample that is drawn by hash, so they don't
-depend on partitioning as MLlib's do. Lloyd's passes over all rows then refine them.
+Starting centres are the best of several tries on a small sample that is drawn by hash, so unlike
+MLlib's they don't depend on partitioning. Lloyd's passes over all rows then refine them.
 """
 
 from __future__ import annotations
@@ -16,18 +16,16 @@ MAX_PASSES = 20
 # Passes stop once one of them lowers the sum of squared distances by less than this share.
 MIN_GAIN = 0.02
 
-_SAMPLE_PASSES = 15
-
 
 def cluster(points: DataFrame, key: str, k: int = 8) -> DataFrame:
     """Give each row a ``cluster_id`` and its ``distance`` from that cluster's mean.
 
-    All columns but ``key`` are standardized coordinates. There are ``k`` clusters and none is empty,
-    unless there are fewer distinct points than that.
+    All columns but ``key`` are standardized coordinates. There are ``k`` clusters and none is
+    empty, unless there are fewer distinct points than that.
     """
     axes = [name for name in points.columns if name != key]
     located = points.select(key, F.array(*axes).alias("point"))
-    sample, weights = _weighted_sample(located, len(axes))
+    sample, weights = _weighted_sample(located, key, len(axes))
     if not len(sample):
         return located.select(key, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
@@ -41,24 +39,25 @@ def cluster(points: DataFrame, key: str, k: int = 8) -> DataFrame:
         centres, means, cost = means, next_means, next_cost
         if settled:
             break
-    own_mean = _constant(means)[F.col("cluster_id")]
-    return _assign(located, centres).select(
-        key, "cluster_id", F.sqrt(_squared_distance(own_mean)).alias("distance")
-    )
+    own_mean = F.lit(means.tolist())[F.col("cluster_id")]
+    distance = F.sqrt(_squared_distance(own_mean))
+    return _assign(located, centres).select(key, "cluster_id", distance.alias("distance"))
 
 
-def _weighted_sample(located: DataFrame, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+def _weighted_sample(
+    located: DataFrame, key: str, dimensions: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Draw distinct points, favouring crowded and remote ones, with weights that undo the favour.
 
     This is a lightweight coreset (Bachem, Lucic and Krause, 2018), drawn by priority sampling.
     """
     remoteness = _squared_distance(F.array_repeat(F.lit(0.0), dimensions))
     importance = F.col("copies") * (dimensions + remoteness)
-    luck = (F.pmod(F.xxhash64("first_key"), F.lit(2**52)) + 1) / 2**52
+    luck = (F.pmod(F.xxhash64(key), F.lit(2**52)) + 1) / 2**52
     drawn = (
         located.groupBy("point")
-        .agg(F.count("*").alias("copies"), F.min(located.columns[0]).alias("first_key"))
-        .select("point", "copies", importance.alias("importance"), (importance / luck).alias("priority"))
+        .agg(F.count("*").alias("copies"), F.min(key).alias(key))
+        .withColumns({"importance": importance, "priority": importance / luck})
         .orderBy(F.desc("priority"))
         .take(SAMPLE_SIZE + 1)
     )
@@ -68,18 +67,22 @@ def _weighted_sample(located: DataFrame, dimensions: int) -> tuple[np.ndarray, n
 
 
 def _starting_centres(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """Run k-means++ on the sample. Every centre returned is nearest to at least one sample point."""
+    """Run k-means++ on the sample. Every centre returned is the nearest to some sample point."""
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
         return ((sample[:, None] - centres) ** 2).sum(axis=2)
 
+    def cost(centres: np.ndarray) -> float:
+        # In single precision, tries that found the same clusters tie, and the first one wins.
+        return np.float32(weights @ squared_distances(centres).min(axis=1))
+
     def one_try(random: np.random.Generator) -> np.ndarray:
         centres, chances = sample[:0], weights
         for _ in range(k):
             centres = np.vstack([centres, random.choice(sample, p=chances / chances.sum())])
             chances = weights * squared_distances(centres).min(axis=1)
         labels = squared_distances(centres).argmin(axis=1)
-        for _ in range(_SAMPLE_PASSES):
+        for _ in range(MAX_PASSES):
             shares = (labels == np.arange(k)[:, None]) * weights
             means = shares @ sample / shares.sum(axis=1, keepdims=True)
             labels = squared_distances(means).argmin(axis=1)
@@ -88,12 +91,11 @@ def _starting_centres(sample: np.ndarray, weights: np.ndarray, k: int) -> np.nda
             centres = means
         return centres
 
-    tries = (one_try(np.random.default_rng(seed)) for seed in range(TRIES))
-    return min(tries, key=lambda centres: np.float32(weights @ squared_distances(centres).min(axis=1)))
+    return min((one_try(np.random.default_rng(seed)) for seed in range(TRIES)), key=cost)
 
 
 def _lloyd_pass(located: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """Return the means of the clusters that ``centres`` form, and the squared distances from them."""
+    """Return the means of the clusters around ``centres``, and the sum of squared distances."""
     coordinates = [F.col("point")[axis] for axis in range(centres.shape[1])]
     clusters = sorted(
         _assign(located, centres)
@@ -108,15 +110,11 @@ def _lloyd_pass(located: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, fl
 
 
 def _assign(located: DataFrame, centres: np.ndarray) -> DataFrame:
-    measured = located.withColumn("distances", F.transform(_constant(centres), _squared_distance))
+    distances = F.transform(F.lit(centres.tolist()), _squared_distance)
     nearest = F.array_position("distances", F.array_min("distances")) - 1
-    return measured.withColumn("cluster_id", nearest.cast("int"))
+    return located.withColumn("distances", distances).withColumn("cluster_id", nearest.cast("int"))
 
 
 def _squared_distance(centre: Column) -> Column:
     squares = F.zip_with("point", centre, lambda a, b: (a - b) * (a - b))
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
-
-def _constant(centres: np.ndarray) -> Column:
-    return F.lit(centres.tolist())

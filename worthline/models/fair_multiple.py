@@ -34,37 +34,43 @@ def fair_multiples(companies: DataFrame, min_companies: int = 10) -> DataFrame:
             "ticker", "sector", "ps_ratio", *TRAITS, F.log(as_double("ps_ratio")).alias(_TARGET)
         )
     )
+    pairs = combinations_with_replacement(_VARIABLES, 2)
     moments = rows.groupBy("sector").agg(
         F.count("*").alias("companies"),
         *(F.avg(name).alias(f"mean_{name}") for name in _VARIABLES),
-        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(_VARIABLES, 2)),
+        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs),
     )
     fits = _with_slopes(moments.where(F.col("companies") >= min_companies))
     effects = (F.col(f"slope_{name}") * (F.col(name) - F.col(f"mean_{name}")) for name in TRAITS)
+    fair_ps = F.exp(sum(effects, F.col(f"mean_{_TARGET}")))
     return (
         lookup(rows, fits, ["sector"])
         .where(F.isnotnull("companies"))
-        .select("ticker", "sector", "ps_ratio", F.exp(sum(effects, F.col(f"mean_{_TARGET}"))).alias("fair_ps"))
+        .select("ticker", "sector", "ps_ratio", fair_ps.alias("fair_ps"))
         .withColumn("price_to_fair", ratio("ps_ratio", "fair_ps"))
     )
 
 
 def _with_slopes(moments: DataFrame) -> DataFrame:
     """Solve each row's normal equations by elimination. A collinear trait gets the slope zero."""
+
+    def covariance(a: str, b: str) -> Column:
+        return F.col(f"{a}_{b}")
+
     fits = moments.withColumns(
-        {f"noise_{name}": F.col(f"{name}_{name}") * _COLLINEAR + _CONSTANT for name in TRAITS}
+        {f"noise_{name}": covariance(name, name) * _COLLINEAR + _CONSTANT for name in TRAITS}
     )
     for place, name in enumerate(TRAITS):
-        variance = F.col(f"{name}_{name}")
-        weight = F.when(variance > F.col(f"noise_{name}"), F.try_divide(F.lit(1), variance)).otherwise(0)
+        variance = covariance(name, name)
+        weight = F.when(variance > F.col(f"noise_{name}"), ratio(F.lit(1), variance)).otherwise(0)
         fits = fits.withColumn(f"weight_{name}", weight).withColumns(
             {
-                f"{a}_{b}": F.col(f"{a}_{b}") - F.col(f"{name}_{a}") * F.col(f"{name}_{b}") * weight
+                f"{a}_{b}": covariance(a, b) - covariance(name, a) * covariance(name, b) * weight
                 for a, b in combinations_with_replacement(_VARIABLES[place + 1 :], 2)
             }
         )
     for place, name in reversed(list(enumerate(TRAITS))):
-        explained = sum(F.col(f"{name}_{later}") * F.col(f"slope_{later}") for later in TRAITS[place + 1 :])
-        slope = (F.col(f"{name}_{_TARGET}") - explained) * F.col(f"weight_{name}")
+        explained = sum(covariance(name, b) * F.col(f"slope_{b}") for b in TRAITS[place + 1 :])
+        slope = (covariance(name, _TARGET) - explained) * F.col(f"weight_{name}")
         fits = fits.withColumn(f"slope_{name}", slope)
     return fits

@@ -25,6 +25,7 @@ LAST_TRAINING_YEAR = 2021
 MAX_GROWTH = 0.5
 
 _COMPANY = ["ticker"]
+_YEAR = ["ticker", "fiscal_year"]
 _PENALTY = 1e-4
 # Sums over partitions differ in their last bits. Coefficients are kept to fewer places than that.
 _COEFFICIENT_PLACES = 6
@@ -45,7 +46,10 @@ def forecast_growth(years: DataFrame, last_training_year: int = LAST_TRAINING_YE
     revenue = F.col("revenue")
     next_growth = ratio(years_earlier(revenue, -1, _COMPANY), revenue) - 1
     rows = years.where(revenue > 0).withColumns(
-        {"actual_growth": clamp(next_growth, -MAX_GROWTH, MAX_GROWTH), "last_growth": past_growth(1)}
+        {
+            "actual_growth": clamp(next_growth, -MAX_GROWTH, MAX_GROWTH),
+            "last_growth": past_growth(1),
+        }
     )
     features = {
         "last_growth": F.col("last_growth"),
@@ -58,7 +62,7 @@ def forecast_growth(years: DataFrame, last_training_year: int = LAST_TRAINING_YE
     predicted = F.coalesce(
         clamp(F.col("score"), -MAX_GROWTH, MAX_GROWTH), F.lit(Assumptions.default_growth)
     )
-    return scored.select("ticker", "fiscal_year", predicted.alias("predicted_growth"), "actual_growth")
+    return scored.select(*_YEAR, predicted.alias("predicted_growth"), "actual_growth")
 
 
 def forecast_losses(years: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
@@ -90,7 +94,7 @@ def forecast_losses(years: DataFrame, last_training_year: int = LAST_TRAINING_YE
     estimator = LogisticRegression(family="binomial", regParam=_PENALTY, maxIter=25, tol=1e-4)
     scored = _fit_and_score(rows, features, "next_year_loss", estimator, last_training_year)
     probability = 1 / (1 + F.exp(-F.zeroifnull("score")))
-    return scored.select("ticker", "fiscal_year", probability.alias("loss_probability"), "next_year_loss")
+    return scored.select(*_YEAR, probability.alias("loss_probability"), "next_year_loss")
 
 
 def _cautious_mean(name: str) -> Column:
@@ -109,27 +113,21 @@ def _fit_and_score(
     estimator: Estimator,
     last_training_year: int,
 ) -> DataFrame:
-    """Fit on the early years and give the later ones a linear ``score``; null if nothing was fitted."""
-    inputs = [
-        part
-        for name in features
-        for part in (F.zeroifnull(name), F.isnull(name).cast("double"))
-    ]
+    """Fit on the early years, and give the later ones a linear ``score``; null without a fit."""
+    inputs = F.array(*map(F.zeroifnull, features), *(F.isnull(n).cast("double") for n in features))
     is_early = F.col("fiscal_year") <= last_training_year
     teaches = is_early & F.isnotnull(label)
     examples, measured = measured_checkpoint(
-        rows.withColumns(dict(features)).select("ticker", "fiscal_year", label, F.array(*inputs).alias("inputs")),
+        rows.withColumns(dict(features)).select(*_YEAR, label, inputs.alias("inputs")),
         training_rows=F.count_if(teaches),
     )
     score = F.lit(None).cast("double")
     if measured["training_rows"]:
-        model = estimator.fit(
-            examples.where(teaches).select(
-                array_to_vector("inputs").alias("features"), F.col(label).cast("double").alias("label")
-            )
-        )
-        intercept, *weights = (
-            round(float(weight), _COEFFICIENT_PLACES) for weight in (model.intercept, *model.coefficients)
+        training = examples.where(teaches).select(
+            array_to_vector("inputs").alias("features"), F.col(label).cast("double").alias("label")
         )
-        score = sum((F.col("inputs")[i] * weight for i, weight in enumerate(weights)), F.lit(intercept))
+        model = estimator.fit(training)
+        score = F.lit(round(model.intercept, _COEFFICIENT_PLACES))
+        for index, weight in enumerate(model.coefficients):
+            score += F.col("inputs")[index] * round(float(weight), _COEFFICIENT_PLACES)
     return examples.where(~is_early).withColumn("score", score)

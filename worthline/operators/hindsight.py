@@ -1,7 +1,7 @@
 """Valuations as they would have come out in earlier or later states of the bronze tables.
 
-All states are valued in one pass. Each row is tagged with the first state that holds it, and only the
-best version per tag is kept. That bounds a company's rows, which are then carried into later states.
+All states are valued in one pass. Each row is tagged with the first state that holds it, and only
+the best version per tag is kept. That bounds a company's rows before they are carried forward.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def screen_changes(
     assumptions: Assumptions = Assumptions(),
     screen: Screen = Screen(),
 ) -> DataFrame:
-    """List the companies that start or stop passing the screen once the new bronze rows are added."""
+    """List the companies that start or stop passing the screen once new bronze rows are added."""
 
     def tagged(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.withColumn("state", F.lit(0)).union(new.select(*stored.columns, F.lit(1)))
@@ -101,7 +101,8 @@ def backtest(history: DataFrame, screen: Screen = Screen()) -> DataFrame:
     returns = checkpoint(
         history.withColumn("later", F.max("current_price").over(by_quarter.rangeBetween(1, 1)))
         .where(margin.isNotNull() & (F.col("later") > 0))
-        .select("as_of", bucket.alias("bucket"), (ratio("later", "current_price") - 1).alias("gain"))
+        .withColumn("gain", ratio("later", "current_price") - 1)
+        .select("as_of", bucket.alias("bucket"), gain)
     )
     group = ["as_of", "bucket"]
     summary = returns.groupBy(*group).agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,8 @@ def issuer_groups(profiles: DataFrame) -> DataFrame:
     Tickers that share a value are linked to the smallest of them rather than to each other, so the
     number of links never exceeds the number of values.
     """
-    sightings = checkpoint(
-        with_normal_ticker(profiles.select("ticker", *LINKING).distinct())
-        .select("ticker", *(F.lower(clean_text(name)).alias(name) for name in LINKING))
-    )
+    distinct = with_normal_ticker(profiles.select("ticker", *LINKING).distinct())
+    sightings = checkpoint(distinct.withColumns({n: F.lower(clean_text(n)) for n in LINKING}))
     mark = ["kind", "value"]
     marks = sightings.unpivot("ticker", None, *mark).where(F.isnotnull("value"))
     shared = (
@@ -54,26 +53,32 @@ def issuer_groups(profiles: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of the links ``(a, b)`` a label that just its ``component`` shares.
 
-    The graph is contracted until no link is left. In each pass a node merges into the best connected
-    of itself and its neighbours, with ties settled by a fresh hash. Stars collapse at once, and a
-    chain takes logarithmically many passes (Bögeholz, Brand and Todor, 2020).
+    The graph is contracted until no link is left. In each pass a node merges into the best
+    connected of itself and its neighbours, with ties settled by a fresh hash. Stars collapse at
+    once, and a chain takes logarithmically many passes (Bögeholz, Brand and Todor, 2020).
     """
     links, remaining = _proper(links)
     labels = None
     for seed in count():
-        merges, size = _merges(links, seed)
-
-        def merged(df: DataFrame, column: str) -> DataFrame:
-            moved = lookup(df, merges.toDF(column, "_into"), [column], size)
-            return moved.withColumn(column, F.coalesce("_into", column)).drop("_into")
-
-        labels = merges if labels is None else checkpoint(merged(labels, "component"))
+        merges = _merges(links, seed)
+        labels = merges.table if labels is None else checkpoint(merges.apply(labels, "component"))
         if remaining:
-            links, remaining = _proper(merged(merged(links, "a"), "b"))
+            links, remaining = _proper(merges.apply(merges.apply(links, "a"), "b"))
         if not remaining:
             return labels
 
 
+class _Merges(NamedTuple):
+    """For each node of one pass, the node that it merges into."""
+
+    table: DataFrame
+    size: int
+
+    def apply(self, df: DataFrame, column: str) -> DataFrame:
+        moved = lookup(df, self.table.toDF(column, "_into"), [column], self.size)
+        return moved.withColumn(column, F.coalesce("_into", column)).drop("_into")
+
+
 def _proper(links: DataFrame) -> tuple[DataFrame, int]:
     """Keep each link between two different nodes once in either direction."""
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -82,10 +87,10 @@ def _proper(links: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["links"]
 
 
-def _merges(links: DataFrame, seed: int) -> tuple[DataFrame, int]:
+def _merges(links: DataFrame, seed: int) -> _Merges:
     appeal = F.struct(F.count("*"), F.xxhash64("b", F.lit(seed)), F.col("b").alias("node"))
     appeals = links.groupBy("b").agg(appeal.alias("appeal"))
-    offers = lookup(links, appeals, ["b"]).select(F.explode(F.array("a", "b")).alias("node"), "appeal")
+    offers = lookup(links, appeals, ["b"]).withColumn("node", F.explode(F.array("a", "b")))
     chosen = offers.groupBy("node").agg(F.max("appeal")["node"].alias("component"))
     stored, measured = measured_checkpoint(chosen, nodes=F.count("*"))
-    return stored, measured["nodes"]
+    return _Merges(stored, measured["nodes"])

@@ -38,7 +38,7 @@ def by_year(series: Sequence[str] = SAME_PERIOD) -> WindowSpec:
 
 
 def years_earlier(value: Column | str, years: int, series: Sequence[str] = SAME_PERIOD) -> Column:
-    """Return a value from exactly ``years`` before. Unlike ``lag``, it doesn't skip a missing year."""
+    """Return a value from exactly ``years`` before. Unlike ``lag``, it skips no missing year."""
     return F.max(value).over(by_year(series).rangeBetween(-years, -years))
 
 
@@ -64,22 +64,22 @@ def with_quality(history: DataFrame, series: Sequence[str] = SAME_PERIOD) -> Dat
     The signals follow Piotroski (2000), without liquidity, for which the balance table has no data.
     """
 
-    def now_and_before(value: Column) -> tuple[Column, Column]:
-        return value, years_earlier(value, 1, series)
+    def rose(value: Column) -> Column:
+        return value > years_earlier(value, 1, series)
 
     net_income, cash_flow = F.col("net_income"), F.col("operating_cash_flow")
-    should_rise = [ratio(*RATIOS[n]) for n in ("stmt_roa", "stmt_gross_margin", "stmt_asset_turnover")]
-    should_not_rise = [ratio(*RATIOS["stmt_debt_to_assets"]), F.col("weighted_avg_shares_diluted")]
     signals = [
         net_income > 0,
         cash_flow > 0,
         cash_flow > net_income,
-        *(now > before for now, before in map(now_and_before, should_rise)),
-        *(now <= before for now, before in map(now_and_before, should_not_rise)),
+        rose(ratio(*RATIOS["stmt_roa"])),
+        rose(ratio(*RATIOS["stmt_gross_margin"])),
+        rose(ratio(*RATIOS["stmt_asset_turnover"])),
+        ~rose(ratio(*RATIOS["stmt_debt_to_assets"])),
+        ~rose(F.col("weighted_avg_shares_diluted")),
     ]
-    return history.withColumns(
-        {"quality_score": count_true(signals), "signals_known": count_true(map(F.isnotnull, signals))}
-    )
+    known = count_true(map(F.isnotnull, signals))
+    return history.withColumns({"quality_score": count_true(signals), "signals_known": known})
 
 
 def latest_year(years: DataFrame, company: Sequence[str] = ("ticker",)) -> DataFrame:

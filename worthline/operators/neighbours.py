@@ -7,9 +7,8 @@ reach into that radius. Equal points are searched once, so a crowd of them overl
 
 from __future__ import annotations
 
-import math
 import sys
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,56 +16,19 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from worthline.operators.cells import Cells
 from worthline.operators.joins import lookup
 from worthline.session import checkpoint, measured_checkpoint
 
-# Executors get this module's code with their tasks, so the package needn't be installed on them.
+# Executors get this code with their tasks, so the package needn't be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[Cells.__module__])
 
 POINTS_PER_CELL = 20_000
+MAX_CELLS = 2**16
+
 _POINTS_PER_BLOCK = 128
 _SAMPLES_PER_CELL = 16
-MAX_DEPTH = 16
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """Space cut in two again and again. Node ``i`` has the children ``2i`` and ``2i + 1``."""
-
-    axes: np.ndarray
-    cuts: np.ndarray
-
-    @classmethod
-    def halving(cls, points: np.ndarray, depth: int) -> _Cells:
-        axes, cuts = np.zeros(2**depth, int), np.full(2**depth, np.inf)
-        parts = {1: points}
-        for node in range(1, 2**depth):
-            part = parts.pop(node)
-            if len(part):
-                axes[node] = part.var(axis=0).argmax()
-                values = part[:, axes[node]]
-                cuts[node] = max(np.median(values), values[values > values.min()].min(initial=np.inf))
-            right = part[:, axes[node]] >= cuts[node]
-            parts[2 * node], parts[2 * node + 1] = part[~right], part[right]
-        return cls(axes, cuts)
-
-    def home(self, points: np.ndarray) -> np.ndarray:
-        """The cell of each point."""
-        return self.within(points, np.full(len(points), -1.0))[1]
-
-    def within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a cell in its radius. Each point's own cell comes first."""
-        index, nodes, gaps = np.arange(len(points)), np.ones(len(points), int), np.zeros_like(points)
-        for _ in range(len(self.axes).bit_length() - 1):
-            offset = points[index, self.axes[nodes]] - self.cuts[nodes]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(index)), self.axes[nodes]] = offset
-            crosses = np.isfinite(offset) & (np.linalg.norm(far_gaps, axis=1) <= radii[index])
-            near = 2 * nodes + (offset >= 0)
-            index = np.concatenate([index, index[crosses]])
-            nodes = np.concatenate([near, near[crosses] ^ 1])
-            gaps = np.concatenate([gaps, far_gaps[crosses]])
-        return index, nodes
 
 
 def nearest_neighbours(points: DataFrame, key: str, k: int) -> DataFrame:
@@ -75,90 +37,102 @@ def nearest_neighbours(points: DataFrame, key: str, k: int) -> DataFrame:
     All columns but the string ``key`` are coordinates. Ties go to the smaller key.
     """
     axes = [name for name in points.columns if name != key]
-    # More than k + 1 rows at one place can't matter to any answer.
-    copy = F.row_number().over(Window.partitionBy(*axes).orderBy(key))
-    sites, measured = measured_checkpoint(
-        points.select(*axes, F.col(key).alias("peer"), copy.alias("copy")).where(F.col("copy") <= k + 1),
-        sites=F.count("*"),
-    )
-    cells = _sample_cells(sites, axes, measured["sites"])
-    home = F.pandas_udf(lambda *columns: pd.Series(cells.home(np.column_stack(columns))), "bigint")
-    sites = sites.withColumn("cell", home(*axes))
-    found_ddl = ", ".join(f"{name} double" for name in [*axes, "distance"]) + ", peer string"
-
-    def match(places: pd.DataFrame, local: pd.DataFrame) -> pd.DataFrame:
-        local = local.sort_values("peer")
-        place, site, distance = _nearest(places[axes].to_numpy(), local[axes].to_numpy(), k + 1)
-        return places[axes].iloc[place].assign(distance=distance, peer=local["peer"].to_numpy()[site])
-
-    def search_home(local: pd.DataFrame) -> pd.DataFrame:
-        places = local[local["copy"] == 1].reset_index(drop=True)
-        found = match(places, local)
-        radii = _radii(found.index.to_numpy(), found["distance"].to_numpy(), len(places), k + 1)
-        place, cell = (a[len(places) :] for a in cells.within(places[axes].to_numpy(), radii))
-        visits = places[axes].iloc[place].assign(distance=radii[place], cell=cell)
-        return pd.concat([found.assign(cell=0), visits])
-
-    first = checkpoint(sites.groupBy("cell").applyInPandas(search_home, f"{found_ddl}, cell bigint"))
-    visits = first.where(F.isnull("peer")).select(*axes, "cell").groupBy("cell")
-    second = visits.cogroup(sites.groupBy("cell")).applyInPandas(match, found_ddl)
-
-    closeness = F.row_number().over(Window.partitionBy(*axes).orderBy("distance", "peer"))
-    closest = (
-        second.unionByName(first.where(F.isnotnull("peer")).drop("cell"))
-        .withColumn("closeness", closeness)
-        .where(F.col("closeness") <= k + 1)
-        .groupBy(*axes)
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "peer"))).alias("closest"))
-    )
-    others = F.slice(F.filter("closest", lambda near: near.peer != F.col(key)), 1, k)
+    closest = _closest_to_each_place(points.withColumnRenamed(key, "peer"), axes, k + 1)
+    others = F.slice(F.filter("closest", lambda near: near["peer"] != F.col(key)), 1, k)
     ranked = lookup(points, closest, axes).select(key, F.posexplode(others).alias("index", "near"))
     return ranked.select(key, (F.col("index") + 1).alias("peer_rank"), "near.peer", "near.distance")
 
 
-def _sample_cells(sites: DataFrame, axes: list[str], size: int) -> _Cells:
+def _closest_to_each_place(points: DataFrame, axes: list[str], k: int) -> DataFrame:
+    """Give each distinct place its ``k`` closest points, those at the place itself included."""
+
+    def first_k(rows: DataFrame, *order: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*axes).orderBy(*order))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    sites, measured = measured_checkpoint(first_k(points, "peer"), count=F.count("*"))
+    cells = _sampled_cells(sites, axes, measured["count"])
+
+    @F.pandas_udf("bigint")
+    def home(*coordinates: pd.Series) -> pd.Series:
+        return pd.Series(cells.home(np.column_stack(coordinates)))
+
+    def match(places: pd.DataFrame, local: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+        local = local.sort_values("peer")
+        found = _nearest(places[axes].to_numpy(), local[axes].to_numpy(), k)
+        pairs = places[axes].iloc[found.place]
+        pairs = pairs.assign(distance=found.distance, peer=local["peer"].to_numpy()[found.site])
+        return pairs, found.radii(len(places), k)
+
+    def search_at_home(local: pd.DataFrame) -> pd.DataFrame:
+        """Return the matches, and rows without a peer for the other cells to be visited."""
+        places = local.loc[local["rank"] == 1, axes]
+        pairs, radii = match(places, local)
+        place, cell = cells.nearby(places.to_numpy(), radii)
+        return pd.concat([pairs.assign(cell=0), places.iloc[place].assign(cell=cell)])
+
+    def search_as_visitor(places: pd.DataFrame, local: pd.DataFrame) -> pd.DataFrame:
+        return match(places, local)[0]
+
+    pair_ddl = ", ".join(f"{name} double" for name in [*axes, "distance"]) + ", peer string"
+    by_cell = sites.withColumn("cell", home(*axes)).groupBy("cell")
+    first = checkpoint(by_cell.applyInPandas(search_at_home, f"{pair_ddl}, cell bigint"))
+    visitors = first.where(F.isnull("peer")).select(*axes, "cell").groupBy("cell")
+    second = visitors.cogroup(by_cell).applyInPandas(search_as_visitor, pair_ddl)
+
+    pairs = second.unionByName(first.where(F.isnotnull("peer")).drop("cell"))
+    closest = F.sort_array(F.collect_list(F.struct("distance", "peer")))
+    return first_k(pairs, "distance", "peer").groupBy(*axes).agg(closest.alias("closest"))
+
+
+def _sampled_cells(sites: DataFrame, axes: list[str], size: int) -> Cells:
     cores = sites.sparkSession.sparkContext.defaultParallelism
-    depth = min(_depth(max(size / POINTS_PER_CELL, min(2 * cores, size / _POINTS_PER_BLOCK))), MAX_DEPTH)
-    wanted = _SAMPLES_PER_CELL * 2**depth
-    lottery = F.pmod(F.xxhash64("peer"), F.lit(max(size, 1)))
-    sample = sites.where(lottery < wanted).select(*axes).limit(2 * wanted).toArrow()
-    return _Cells.halving(sample.to_pandas().to_numpy(), depth)
+    for_all_cores = min(2 * cores, size / _POINTS_PER_BLOCK)
+    count = min(max(size / POINTS_PER_CELL, for_all_cores), MAX_CELLS)
+    wanted = int(_SAMPLES_PER_CELL * count)
+    drawn = sites.where(F.pmod(F.xxhash64("peer"), F.lit(max(size, 1))) < wanted)
+    return Cells.around(drawn.select(*axes).toArrow().to_pandas().to_numpy(), count)
+
 
+class _Matches(NamedTuple):
+    """Pairs of a place and a site, by their indexes."""
 
-def _depth(parts: float) -> int:
-    return math.ceil(math.log2(max(parts, 1)))
+    place: np.ndarray
+    site: np.ndarray
+    distance: np.ndarray
 
+    def best(self, k: int) -> _Matches:
+        order = np.lexsort((self.site, self.distance, self.place))
+        rank = np.arange(len(order)) - np.searchsorted(self.place[order], self.place[order])
+        return _Matches(*(column[order[rank < k]] for column in self))
 
-def _nearest(places: np.ndarray, sites: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The same two steps inside one cell, between small blocks. Gives place, site and distance."""
-    blocks = _Cells.halving(sites, _depth(len(sites) / _POINTS_PER_BLOCK))
+    def radii(self, places: int, k: int) -> np.ndarray:
+        """How far each place must look: to its k-th match, or without limit if it has fewer."""
+        radii = np.zeros(places)
+        np.maximum.at(radii, self.place, self.distance)
+        return np.where(np.bincount(self.place, minlength=places) < k, np.inf, radii)
+
+
+def _nearest(places: np.ndarray, sites: np.ndarray, k: int) -> _Matches:
+    """Take the same two steps inside one cell, between small blocks of it."""
+    blocks = Cells.around(sites, len(sites) / _POINTS_PER_BLOCK)
     members = _positions(blocks.home(sites))
+    nobody = np.empty(0, int)
 
-    def search(place: np.ndarray, block: np.ndarray, found: tuple[np.ndarray, ...]) -> tuple:
+    def visit(found: _Matches, place: np.ndarray, block: np.ndarray) -> _Matches:
         parts = [found]
         for number, visits in _positions(block).items():
-            visitors, local = place[visits], members.get(number, place[:0])
+            visitors, local = place[visits], members.get(number, nobody)
             distances = np.linalg.norm(places[visitors, None] - sites[local], axis=2)
             best = np.argsort(distances, axis=1, kind="stable")[:, :k]
             lengths = np.take_along_axis(distances, best, axis=1)
             parts.append((np.repeat(visitors, best.shape[1]), local[best].ravel(), lengths.ravel()))
-        place, site, distance = map(np.concatenate, zip(*parts))
-        order = np.lexsort((site, distance, place))
-        keep = order[np.arange(len(order)) - np.searchsorted(place[order], place[order]) < k]
-        return place[keep], site[keep], distance[keep]
+        return _Matches(*map(np.concatenate, zip(*parts))).best(k)
 
-    everyone = np.arange(len(places))
-    found = search(everyone, blocks.home(places), (everyone[:0], everyone[:0], np.empty(0)))
-    place, block = blocks.within(places, _radii(found[0], found[2], len(places), k))
-    return search(place[len(places) :], block[len(places) :], found)
+    nothing = _Matches(nobody, nobody, np.empty(0))
+    at_home = visit(nothing, np.arange(len(places)), blocks.home(places))
+    return visit(at_home, *blocks.nearby(places, at_home.radii(len(places), k)))
 
 
 def _positions(labels: np.ndarray) -> dict[int, np.ndarray]:
     return pd.Series(labels).groupby(labels).indices
-
-
-def _radii(place: np.ndarray, distance: np.ndarray, places: int, k: int) -> np.ndarray:
-    """How far each place must look: to its k-th match, or without limit if it has fewer."""
-    radii = np.zeros(places)
-    np.maximum.at(radii, place, distance)
-    return np.where(np.bincount(place, minlength=places) < k, np.inf, radii)

@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from worthline.operators.joins import lookup
 from worthline.session import checkpoint, measured_checkpoint
 
 Order = Sequence[Column | str]
@@ -38,7 +39,7 @@ def with_position(df: DataFrame, order: Order, name: str) -> DataFrame:
 def with_sums_before(
     df: DataFrame, order: Order, amount: Column, groupings: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """Sum a whole ``amount`` over the rows of the same group that come strictly earlier in ``order``.
+    """Sum a whole ``amount`` over the rows of the same group that come strictly earlier.
 
     Each entry ``name: columns`` of ``groupings`` adds the column ``name`` with that sum and
     ``name_total`` with the sum over the whole group. No columns means one group of all rows, and
@@ -57,9 +58,8 @@ def with_sums_before(
 
     for name, group in groupings.items():
         if group:
-            place = F.struct(_SLICE, *group)
-            offsets = _group_offsets(sliced, amount, group).withColumn("_place", place)
-            result = result.withColumn("_place", place).join(offsets.drop(_SLICE, *group), "_place")
+            placed = result.withColumn("_place", F.struct(_SLICE, *group))
+            result = lookup(placed, _group_offsets(sliced, amount, group), ["_place"])
             offset, total = F.col("_offset"), F.col("_total")
         else:
             offset, total = _overall_offsets(sliced, amount)
@@ -76,8 +76,8 @@ def exact_median(
     placed = with_sums_before(tallies, [*group, value], F.col("_copies"), {"_below": group})
     below, total = F.col("_below"), F.col("_below_total")
     in_middle = (2 * below <= total) & (2 * (below + F.col("_copies")) >= total)
-    median = F.avg(F.col(value).cast("double"))
-    return placed.where(in_middle).groupBy(*group).agg(F.max(total).alias(count_as), median.alias(name))
+    median = F.avg(F.col(value).cast("double")).alias(name)
+    return placed.where(in_middle).groupBy(*group).agg(F.max(total).alias(count_as), median)
 
 
 def _overall_offsets(sliced: DataFrame, amount: Column) -> tuple[Column, Column]:
@@ -95,8 +95,7 @@ def _group_offsets(sliced: DataFrame, amount: Column, group: Sequence[str]) -> D
     slices = Window.partitionBy(*group).orderBy(_SLICE)
     whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return sums.select(
-        _SLICE,
-        *group,
+        F.struct(_SLICE, *group).alias("_place"),
         (F.sum("_sum").over(slices) - F.col("_sum")).alias("_offset"),
         F.sum("_sum").over(whole).alias("_total"),
     )

@@ -92,8 +92,8 @@ def valid_lists(lists: DataFrame) -> DataFrame:
 
 def member_rows(lists: DataFrame) -> DataFrame:
     """Turn :func:`member_lists` into one row per page and member, numbered from 1."""
-    rows = lists.select("page_id", F.posexplode("members").alias("index", "member"))
-    return rows.select("page_id", (F.col("index") + 1).alias("row_pos"), "member.*")
+    rows = lists.select("list_id", "page_id", F.posexplode("members").alias("index", "member"))
+    return rows.select("list_id", "page_id", (F.col("index") + 1).alias("row_pos"), "member.*")
 
 
 def repeated_tickers(pages: DataFrame) -> DataFrame:
@@ -110,11 +110,12 @@ def repeated_tickers(pages: DataFrame) -> DataFrame:
             }
         )
         .where(F.col("occurrences") > 1)
+        .drop("list_id")
     )
 
 
 def _with_first_table(pages: DataFrame) -> DataFrame:
-    """Add the first table's ``headers`` and the raw cells of its data ``rows``; null without one."""
+    """Add the first table's ``headers`` and the raw cells of its ``rows``; null without a table."""
     split = with_columns_once(on_all_cores(pages), grid=first_table("html")).selectExpr(
         "*", "get(grid, 0) AS headers", "slice(grid, 2, array_size(grid)) AS rows"
     )

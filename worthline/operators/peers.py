@@ -6,6 +6,8 @@ sector can hold a large share of the market, so none is ever gathered in one tas
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,11 +42,9 @@ def percentiles(companies: DataFrame) -> DataFrame:
     A multiple counts only if it is positive.
     """
     counts = (F.col("metric_value") > 0) | F.col("metric").isin(*PROFITABILITY)
-    values = checkpoint(
-        companies.unpivot(["ticker", "sector"], [*MULTIPLES, *PROFITABILITY], "metric", "metric_value")
-        .dropna()
-        .where(counts)
-    )
+    metrics = [*MULTIPLES, *PROFITABILITY]
+    long = companies.unpivot(["ticker", "sector"], metrics, "metric", "metric_value")
+    values = checkpoint(long.dropna().where(counts))
     point = ["metric", "sector", "metric_value"]
     tallies = values.groupBy(*point).agg(F.count("*").alias("copies"))
     scopes = {"sector_below": ["metric", "sector"], "market_below": ["metric"]}
@@ -62,7 +62,7 @@ def percentiles(companies: DataFrame) -> DataFrame:
 
 
 def value_at_peer_multiple(companies: DataFrame, min_industry_peers: int = 5) -> DataFrame:
-    """Price each company at the median P/E of its industry, or of its sector if that is too small."""
+    """Price each company at its industry's median P/E, or its sector's if the industry is small."""
     priced = (F.col("current_price") > 0) & (F.col("pe_ratio") > 0)
     # Cleaned text is never empty, so an empty industry can stand for the whole sector.
     peers = checkpoint(
@@ -86,7 +86,8 @@ def value_at_peer_multiple(companies: DataFrame, min_industry_peers: int = 5) ->
         ratio(as_double("current_price") * F.col("median_pe"), "pe_ratio").alias("peer_value"),
     )
     offers = lookup(peers, standards, group).where(F.isnotnull("peers"))
-    return offers.groupBy("ticker").agg(F.min_by(offer, is_sector).alias("offer")).select("ticker", "offer.*")
+    closest = offers.groupBy("ticker").agg(F.min_by(offer, is_sector).alias("offer"))
+    return closest.select("ticker", "offer.*")
 
 
 def clipped_sector_multiple(companies: DataFrame, deviations: float = 3.0) -> DataFrame:
@@ -131,7 +132,8 @@ def quantile_bands(ratios: DataFrame) -> DataFrame:
     A company counts once per quarter. The sketch holds whole millionths, so that every estimate is
     exactly one of the values.
     """
-    dated = with_normal_ticker(ratios).withColumn("quarter_start", F.trunc("fmp_fetch_date", "quarter"))
+    quarter = F.trunc("fmp_fetch_date", "quarter")
+    dated = with_normal_ticker(ratios).withColumn("quarter_start", quarter)
     values = current_version(dated, ["ticker", "quarter_start"], BANDED).unpivot(
         "quarter_start", list(BANDED), "metric", "value"
     )
@@ -152,7 +154,7 @@ def quantile_bands(ratios: DataFrame) -> DataFrame:
     return bands.withColumns(estimates).drop("bands")
 
 
-def clamped_traits(companies: DataFrame, traits: tuple[str, ...] = tuple(TRAIT_RANGES)) -> DataFrame:
+def clamped_traits(companies: DataFrame, traits: Sequence[str] = tuple(TRAIT_RANGES)) -> DataFrame:
     """Keep the companies that have all ``traits``, and limit each trait to its range."""
     return companies.dropna(subset=traits).withColumns(
         {name: clamp(as_double(name), *TRAIT_RANGES[name]) for name in traits}

@@ -115,8 +115,9 @@ def fallback_use(responses: DataFrame) -> DataFrame:
         types = {keys[0]: endpoint.table.schema[c].dataType for c, keys in pairs.items()}
 
         def falls_back(record: Column) -> Column:
-            lacking = (F.nullif(record["typed"][k], F.lit(_blank(t))).isNull() for k, t in types.items())
-            return F.when(record.isNotNull(), F.map_from_arrays(F.lit(list(pairs)), F.array(*lacking)))
+            filled = (F.nullif(record["typed"][k], F.lit(_blank(t))) for k, t in types.items())
+            by_column = F.map_from_arrays(F.lit(list(pairs)), F.array(*map(F.isnull, filled)))
+            return F.when(record.isNotNull(), by_column)
 
         first = F.get(F.transform(decode_records("body", types, first_only=True), falls_back), 0)
         return F.when(F.col("endpoint") == endpoint.name, first)
@@ -152,7 +153,10 @@ def _records(endpoint: Endpoint, audit: bool) -> Column:
         for column in row.keys() & limits.keys():
             row[column] = F.when(F.length(row[column]) <= limits[column], row[column])
         if audit:
-            reasons = (violation(raw[k], typed[k], types[c], limits.get(c)) for k, c in columns.items())
+            reasons = (
+                violation(raw[key], typed[key], types[column], limits.get(column))
+                for key, column in columns.items()
+            )
             by_key = F.map_from_arrays(F.lit(list(columns)), F.array(*reasons))
             row["violations"] = F.map_filter(by_key, lambda _, reason: reason.isNotNull())
         return F.when(record.isNotNull(), F.struct(*(v.alias(c) for c, v in row.items())))

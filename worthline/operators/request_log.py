@@ -12,8 +12,8 @@ from worthline.operators.universe import with_normal_ticker
 
 _MINUTE = 60_000_000
 _DAY = 1440 * _MINUTE
-# 2^14 registers give a standard error of 0.8%.
-_SKETCH_BITS = 14
+# A sketch counts up to 2^13 tickers exactly, and beyond that with a standard error of 1.1%.
+_SKETCH_BITS = 13
 
 
 def daily_health(log: DataFrame) -> DataFrame:
@@ -108,22 +108,24 @@ def pacing_audit(log: DataFrame, pause_seconds: float = 0.25) -> DataFrame:
 def rolling_coverage(log: DataFrame) -> DataFrame:
     """Estimate per day and endpoint how many tickers were refreshed in the last 30 days.
 
-    Each day is reduced to one HyperLogLog sketch before the shuffle, and sketches are then united.
+    Each day is reduced to one theta sketch before the shuffle, and sketches are then united. Unlike
+    HyperLogLog's, the estimate depends only on the set of tickers and not on their order.
     """
     days = (
         with_normal_ticker(log.where("success_flag"))
         .groupBy(F.to_date("run_ts").alias("run_date"), "endpoint_name")
         .agg(
             F.count("*").alias("successes"),
-            F.hll_sketch_agg("ticker", _SKETCH_BITS).alias("tickers"),
+            F.theta_sketch_agg("ticker", _SKETCH_BITS).alias("tickers"),
         )
     )
     month = _last_days(30)
+    tickers = F.theta_sketch_estimate(F.theta_union_agg("tickers", _SKETCH_BITS).over(month))
     return days.select(
         "run_date",
         "endpoint_name",
         F.sum("successes").over(month).alias("successes_30d"),
-        F.hll_sketch_estimate(F.hll_union_agg("tickers").over(month)).alias("tickers_30d"),
+        tickers.alias("tickers_30d"),
     )
 
 

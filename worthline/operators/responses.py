@@ -54,7 +54,7 @@ def classify(responses: DataFrame) -> DataFrame:
 
 
 def unusable(responses: DataFrame) -> DataFrame:
-    """Return the distinct responses that give no row to any bronze table, with their ``outcome``."""
+    """Return the distinct responses that give no row to a data table, with their ``outcome``."""
     has_periods = F.col("endpoint").isin([e.name for e in ENDPOINTS if e.per_period])
     has_rows = F.col("has_record") | (has_periods & (F.col("record_count") > 0))
     is_usable = has_rows & F.col("endpoint").isin(ENDPOINT_NAMES)
@@ -95,13 +95,11 @@ def key_profile(responses: DataFrame) -> DataFrame:
         "fetch_date",
         F.posexplode(decode_json("body", "array<map<string,variant>>")).alias("index", "record"),
     )
-    fields = F.transform(
-        F.map_entries("record"),
-        lambda field: F.struct(field.key.alias("json_key"), json_type(field.value).alias("json_type")),
-    )
+    fields = F.map_entries(F.transform_values("record", lambda _, value: json_type(value)))
     shapes = records.where(F.isnotnull("record")).withColumn("record", fields).distinct()
     # The extra null field stands for the record itself, so the same pass counts all records.
-    sightings = shapes.select("endpoint", "fetch_date", F.inline(F.array_append("record", None)))
+    field = F.inline(F.array_append("record", None)).alias("json_key", "json_type")
+    sightings = shapes.select("endpoint", "fetch_date", field)
     counts = checkpoint(
         sightings.groupBy("endpoint", "json_key", "json_type").agg(
             F.count("*").alias("records"),

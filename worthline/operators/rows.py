@@ -40,8 +40,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has few splits, before work that costs far more than reading.
 
-    Pages and bodies compress so well that a day's worth can be one split. Input that is large enough
-    to keep half of the cores busy is left where it is.
+    Pages and bodies compress so well that a day's worth can be one split. Input that is large
+    enough to keep half of the cores busy is left where it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -81,7 +81,8 @@ def sector_summary(valued: DataFrame, screen: Screen = Screen()) -> DataFrame:
     """Summarise margins and quality for each industry, each sector and the whole market."""
 
     def level(name: str, sector: Column, industry: Column) -> Column:
-        return F.struct(F.lit(name).alias("group_level"), sector.alias("sector"), industry.alias("industry"))
+        names = sector.alias("sector"), industry.alias("industry")
+        return F.struct(F.lit(name).alias("group_level"), *names)
 
     sector, industry = (F.coalesce(name, F.lit(UNKNOWN)) for name in ("sector", "industry"))
     levels = F.array(
@@ -92,11 +93,12 @@ def sector_summary(valued: DataFrame, screen: Screen = Screen()) -> DataFrame:
     group = ["group_level", "sector", "industry"]
     companies = checkpoint(valued.select("sector", "industry", "margin_of_safety", "quality_score"))
     members = companies.select(F.inline(levels), "margin_of_safety", "quality_score")
+    ranked_quality = F.when(F.isnotnull("margin_of_safety"), F.col("quality_score"))
     counts = members.groupBy(*group).agg(
         F.count("*").alias("companies"),
         F.count("margin_of_safety").alias("ranked"),
         F.count_if(screen.is_undervalued()).alias("undervalued"),
-        F.avg(F.when(F.isnotnull("margin_of_safety"), F.col("quality_score"))).alias("mean_quality"),
+        F.avg(ranked_quality).alias("mean_quality"),
     )
     medians = exact_median(members, group, "margin_of_safety", "median_margin")
     return counts.join(medians, group, "left").select(

@@ -107,7 +107,7 @@ def return_on_assets() -> Column:
 
 
 def snapshot_columns(fields: Fields = FIELDS) -> dict[str, Column]:
-    """The snapshot's columns over :func:`latest_replies`. Provider ratios are copied, not computed."""
+    """The snapshot's columns over :func:`latest_replies`. The provider's ratios are only copied."""
     copied = {
         _HEADINGS.get(name, name): F.col(f"{endpoint.name}.{name}")
         for endpoint, names in fields.items()

@@ -45,7 +45,8 @@ def latest_periods(cleaned: Statements) -> DataFrame:
     newest_first = Window.partitionBy("table_name", "ticker").orderBy(
         F.desc_nulls_last("statement_date"), F.desc("fiscal_year"), "period"
     )
-    return current.withColumn("place", F.row_number().over(newest_first)).where("place = 1").drop("place")
+    placed = current.withColumn("place", F.row_number().over(newest_first))
+    return placed.where(F.col("place") == 1).drop("place")
 
 
 def restatements(cleaned: Statements) -> DataFrame:
@@ -90,7 +91,9 @@ def missing_years(cleaned: Statements) -> DataFrame:
     )
 
 
-def inconsistencies(income: DataFrame, cashflow: DataFrame, tolerance_percent: int = 1) -> DataFrame:
+def inconsistencies(
+    income: DataFrame, cashflow: DataFrame, tolerance_percent: int = 1
+) -> DataFrame:
     """List the amounts that differ from what other amounts imply, in exact arithmetic."""
 
     def exact(name: str) -> Column:
@@ -106,9 +109,8 @@ def inconsistencies(income: DataFrame, cashflow: DataFrame, tolerance_percent: i
     period, year = F.col("period"), Window.partitionBy("ticker", "fiscal_year")
     quarter = F.when(period.isin(*QUARTERS), exact("income.revenue"))
     is_complete = (period == FULL_YEAR) & (F.count(quarter).over(year) == len(QUARTERS))
-    periods = side_by_side({"income": income, "cash": cashflow}, PERIOD_KEY, ["net_income"]).withColumn(
-        "quarter_sum", F.when(is_complete, F.sum(quarter).over(year))
-    )
+    versions = side_by_side({"income": income, "cash": cashflow}, PERIOD_KEY, ["net_income"])
+    periods = versions.withColumn("quarter_sum", F.when(is_complete, F.sum(quarter).over(year)))
     cash_left = exact("cash.operating_cash_flow") + exact("cash.capital_expenditure")
     checks = F.array(
         check("free_cash_flow", "cash.free_cash_flow", cash_left),
@@ -121,7 +123,9 @@ def inconsistencies(income: DataFrame, cashflow: DataFrame, tolerance_percent: i
     )
 
 
-def compare_provider_ratios(ratios: DataFrame, years: DataFrame, tolerance: float = 0.1) -> DataFrame:
+def compare_provider_ratios(
+    ratios: DataFrame, years: DataFrame, tolerance: float = 0.1
+) -> DataFrame:
     """Put each company's current provider ratios beside those of its latest yearly statements."""
     pairs = (
         F.struct(

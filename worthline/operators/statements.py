@@ -73,10 +73,9 @@ def full_years(rows: DataFrame) -> DataFrame:
 
 
 def rejected(table_name: str, rows: DataFrame) -> DataFrame:
-    """Return the rows of a bronze data table that lack a usable key, with their raw values as JSON."""
-    reason = first_label(
-        {why: rule(name).isNull() for name, (rule, why) in _KEY_RULES.items() if name in rows.columns}
-    )
+    """Return the bronze rows that lack a usable key, with their raw values as JSON."""
+    rules = {name: rule for name, rule in _KEY_RULES.items() if name in rows.columns}
+    reason = first_label({why: clean(name).isNull() for name, (clean, why) in rules.items()})
     raw_values = F.struct(*(name for name in rows.columns if name not in VERSION_ORDER))
     return rows.where(reason.isNotNull()).select(
         F.lit(table_name).alias("table_name"),
@@ -87,7 +86,7 @@ def rejected(table_name: str, rows: DataFrame) -> DataFrame:
 
 
 def restore_rejected(table: Table, rejects: DataFrame) -> DataFrame:
-    """Turn a table's :func:`rejected` rows back into bronze rows, so that they can be tried again."""
+    """Turn a table's :func:`rejected` rows back into bronze rows, to be tried again."""
     restored = rejects.where(F.col("table_name") == table.name).withColumn(
         "raw", F.from_json("raw_values", table.schema)
     )
@@ -148,4 +147,5 @@ def with_company(history: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def quarter_number() -> Column:
     """Number the quarters of cleaned rows consecutively across years."""
-    return F.col("fiscal_year") * len(QUARTERS) + F.array_position(F.lit(list(QUARTERS)), F.col("period"))
+    within_year = F.array_position(F.lit(list(QUARTERS)), F.col("period"))
+    return F.col("fiscal_year") * len(QUARTERS) + within_year

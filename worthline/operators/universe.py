@@ -42,7 +42,7 @@ def list_sizes(lists: DataFrame) -> DataFrame:
 
 
 def hand_kept_universe(listed: DataFrame, known: DataFrame) -> DataFrame:
-    """Make a universe of the tickers in CSV lists, which have no names, with the ``known`` names."""
+    """Make a universe of the tickers in CSV lists, and give them the names that are ``known``."""
     names = known.select("ticker", "company_name")
     tickers = listed.select("ticker").distinct().join(names, "ticker", "left")
     return tickers.withColumn("source", F.lit(FILE_SOURCE))
@@ -115,7 +115,9 @@ def membership_spells(lists: DataFrame) -> DataFrame:
 
 def source_disagreements(sources: Mapping[str, DataFrame]) -> DataFrame:
     """List the normalized tickers that some source lacks, with one flag column per source."""
-    sightings = stack(df.select("ticker", F.lit(flag).alias("source")) for flag, df in sources.items())
+    sightings = stack(
+        df.select("ticker", F.lit(flag).alias("source")) for flag, df in sources.items()
+    )
     flags = (F.bool_or(F.col("source") == flag).alias(flag) for flag in sources)
     seen = with_normal_ticker(sightings).groupBy("ticker").agg(*flags)
     return seen.where(count_true(map(F.col, sources)) < len(sources))

@@ -52,13 +52,14 @@ def unmatched_loads(log: DataFrame, tables: DataTables) -> DataFrame:
 
 
 def repeat_metrics(tables: DataTables) -> DataFrame:
-    """Measure repeats in each table against its implied key: ticker, period if any, and fetch date."""
-    return stack(
-        repeat_report(df, [name for name in _IMPLIED_KEY if name in df.columns], ["load_ts"]).select(
-            F.lit(table.name).alias("table_name"), "*"
-        )
-        for table, df in tables.items()
-    )
+    """Measure each table's repeats against its implied key: ticker, any period, and fetch date."""
+
+    def report(table: Table, df: DataFrame) -> DataFrame:
+        key = [name for name in _IMPLIED_KEY if name in df.columns]
+        repeats = repeat_report(df, key, ignoring=["load_ts"])
+        return repeats.select(F.lit(table.name).alias("table_name"), "*")
+
+    return stack(report(table, df) for table, df in tables.items())
 
 
 def freshness(tickers: DataFrame, tables: DataTables, stale_after_days: int = 7) -> DataFrame:
@@ -75,14 +76,12 @@ def freshness(tickers: DataFrame, tables: DataTables, stale_after_days: int = 7)
     names = F.lit([table.name for table in tables])
     newest = fetches.select(F.max("fmp_fetch_date")).scalar()
     age = F.col("age_days")
+    problem = first_label({"missing": age.isNull(), "stale": age > stale_after_days})
     return (
         tickers.select("ticker", F.explode(names).alias("table_name"))
         .join(latest, ["ticker", "table_name"], "left")
         .withColumn("age_days", F.datediff(newest, "last_fetch_date"))
-        .withColumn(
-            "freshness",
-            first_label({"missing": age.isNull(), "stale": age > stale_after_days}).otherwise("fresh"),
-        )
+        .withColumn("freshness", problem.otherwise("fresh"))
     )
 
 

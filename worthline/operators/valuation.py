@@ -9,9 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthline.functions.conditions import any_null, clamp, first_label
-from worthline.functions.finance import as_double, bisect, cash_flow_multiple, margin_of_safety, ratio
+from worthline.functions.finance import (
+    as_double,
+    bisect,
+    cash_flow_multiple,
+    margin_of_safety,
+    ratio,
+)
 from worthline.operators.metrics import latest_year, with_growth, with_quality
+from worthline.operators.profiles import current_profiles
 from worthline.operators.rows import with_columns_once
+from worthline.operators.statements import Statements, yearly_history
+from worthline.schemas.bronze import COMPANY_PROFILE
+from worthline.schemas.table import Table
 
 
 @dataclass(frozen=True)
@@ -85,14 +95,26 @@ def value_companies(
         ),
     )
     enterprise_value = F.when(F.isnull("reason"), assumptions.enterprise_value(F.col("growth")))
-    return _per_share(judged, enterprise_value)
+    return with_share_value(judged, enterprise_value)
+
+
+def value_bronze(
+    read: Callable[[Table], DataFrame], assumptions: Assumptions = Assumptions()
+) -> DataFrame:
+    """Do :func:`value_companies` straight from the bronze tables of a dataset or a warehouse."""
+    years = yearly_history(Statements.of(read))
+    return value_companies(current_profiles(read(COMPANY_PROFILE)), years, assumptions)
 
 
 def implied_growth(
-    valued: DataFrame, assumptions: Assumptions = Assumptions(), low: float = -0.5, high: float = 1.0
+    valued: DataFrame,
+    assumptions: Assumptions = Assumptions(),
+    low: float = -0.5,
+    high: float = 1.0,
 ) -> DataFrame:
     """Solve for the growth at which each company is worth its price, and compare it with ours."""
-    solved = _solve(valued, lambda growth: assumptions.enterprise_value(growth) - _cost(), low, high)
+    worth = assumptions.enterprise_value
+    solved = _solve(valued, lambda growth: worth(growth) - _cost(), low, high)
     return solved.select(
         "ticker",
         F.col("root").alias("implied_growth"),
@@ -102,12 +124,15 @@ def implied_growth(
 
 
 def implied_return(
-    valued: DataFrame, assumptions: Assumptions = Assumptions(), low: float = 0.03, high: float = 0.5
+    valued: DataFrame,
+    assumptions: Assumptions = Assumptions(),
+    low: float = 0.03,
+    high: float = 0.5,
 ) -> DataFrame:
     """Solve for the discount rate at which each company is worth its price."""
     _require_finite_value(low, assumptions.terminal_growth)
-    growth = F.col("growth")
-    solved = _solve(valued, lambda rate: _cost() - assumptions.enterprise_value(growth, rate), low, high)
+    worth = assumptions.enterprise_value
+    solved = _solve(valued, lambda rate: _cost() - worth(F.col("growth"), rate), low, high)
     return solved.select("ticker", F.col("root").alias("implied_return"), "reason")
 
 
@@ -120,22 +145,28 @@ def sensitivity(
 ) -> DataFrame:
     """Revalue each valued company under every combination of rates, given in basis points."""
     _require_finite_value(min(discount_bp), max(terminal_bp))
-    axes = {"discount_bp": discount_bp, "terminal_bp": terminal_bp, "growth_shift_bp": growth_shift_bp}
+    axes = {
+        "discount_bp": discount_bp,
+        "terminal_bp": terminal_bp,
+        "growth_shift_bp": growth_shift_bp,
+    }
     scenarios = valued.where(F.isnull("reason"))
     for name, points in axes.items():
         scenarios = scenarios.withColumn(name, F.explode(F.lit(list(points))))
     discount, terminal, shift = (F.col(name) / 10_000 for name in axes)
     enterprise_value = assumptions.enterprise_value(F.col("growth") + shift, discount, terminal)
-    return _per_share(scenarios, enterprise_value).select(
+    return with_share_value(scenarios, enterprise_value).select(
         "ticker", *axes, "intrinsic_value", "margin_of_safety"
     )
 
 
-def _per_share(bases: DataFrame, enterprise_value: Column) -> DataFrame:
+def with_share_value(bases: DataFrame, enterprise_value: Column) -> DataFrame:
+    """Set an enterprise value, and the value per share and margin of safety that follow from it."""
     equity_value = F.col("enterprise_value") - as_double("net_debt")
     value = ratio(equity_value, "weighted_avg_shares_diluted")
+    margin = margin_of_safety(value, F.col("current_price"))
     return bases.withColumn("enterprise_value", enterprise_value).withColumns(
-        {"intrinsic_value": value, "margin_of_safety": margin_of_safety(value, F.col("current_price"))}
+        {"intrinsic_value": value, "margin_of_safety": margin}
     )
 
 

@@ -36,7 +36,7 @@ DAILY_TABLES = (*DATA_TABLES, API_RUN_LOG, VALUE_VIOLATIONS)
 
 
 def archive_responses(warehouse: Warehouse, responses: DataFrame) -> int:
-    """Archive whole runs verbatim but without API keys. A run that is stored again replaces itself."""
+    """Archive whole runs verbatim but without API keys. A run stored again replaces only itself."""
     distinct = without_api_keys(responses).dropDuplicates(["response_id"])
     return warehouse.load({RAW_PAYLOAD: distinct})[RAW_PAYLOAD]
 

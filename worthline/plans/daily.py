@@ -17,6 +17,7 @@ from worthline.plans.silver import build_silver
 from worthline.plans.universe import load_universe
 from worthline.schemas import gold
 from worthline.schemas.bronze import COMPANY_PROFILE, INDEX_TICKERS, RUN_STAGES
+from worthline.session import together
 from worthline.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -38,8 +39,11 @@ def run_day(
     read = warehouse.read
     stages = {
         "universe": lambda: load_universe(warehouse, pages),
-        "archive": lambda: archive_responses(warehouse, responses),
-        "bronze": lambda: load_days(warehouse, responses),
+        "bronze": lambda: together(
+            warehouse.spark,
+            lambda: archive_responses(warehouse, responses),
+            lambda: load_days(warehouse, responses),
+        ),
         "silver": lambda: build_silver(
             warehouse, read(COMPANY_PROFILE), Statements.of(read), read(INDEX_TICKERS)
         ),
@@ -58,9 +62,8 @@ def run_day(
 
 def ranked_companies(warehouse: Warehouse) -> DataFrame:
     """Read the published ranking, with each company's price, value and watchlist flag."""
-    prices = warehouse.read(gold.MARGIN_OF_SAFETY).select("ticker", "current_price", "intrinsic_value")
+    prices = warehouse.read(gold.MARGIN_OF_SAFETY).drop("margin_of_safety")
     flags = warehouse.read(gold.DECISIONS).select("ticker", "on_watchlist")
-    ranks = warehouse.read(gold.RANKING)
-    first = ("ticker", "sector", "current_price", "intrinsic_value")
-    joined = ranks.join(prices, "ticker").join(flags, "ticker")
-    return joined.select(*first, *(name for name in joined.columns if name not in first))
+    joined = warehouse.read(gold.RANKING).join(prices, "ticker").join(flags, "ticker")
+    value = ("current_price", "intrinsic_value", "margin_of_safety", "quality_score")
+    return joined.select("ticker", "sector", *value, "overall_rank", "sector_rank", "on_watchlist")

@@ -104,11 +104,12 @@ def pull_day(
 ) -> int:
     """Fetch the member pages, refresh the universe, and send what the day still owes.
 
-    A request is owed unless the log has a success for it since that day. So a second pull under another
-    name, once the first is loaded, asks again only for what failed. Returns the number sent.
+    A request is owed unless the log has a success for it since that day. So a second pull under
+    another name, once the first is loaded, asks only for what failed. Returns the number sent.
     """
     fetch_pages(warehouse, lists, web, pull)
     load_universe(warehouse, warehouse.read(CONSTITUENT_PAGES))
     tickers = warehouse.read(INDEX_TICKERS)
     owed = pending_requests(tickers, warehouse.read(API_RUN_LOG), pull.day)
-    return fetch_requests(warehouse, pull.plan(tickers).join(owed, _REQUEST, "left_semi"), provider, pull)
+    plan = pull.plan(tickers).join(owed, _REQUEST, "left_semi")
+    return fetch_requests(warehouse, plan, provider, pull)

@@ -51,7 +51,9 @@ def build_gold(
     )
 
 
-def publish_dashboard(warehouse: Warehouse, valued: DataFrame, screen: Screen = Screen()) -> RowCounts:
+def publish_dashboard(
+    warehouse: Warehouse, valued: DataFrame, screen: Screen = Screen()
+) -> RowCounts:
     """Replace the summary by industry, sector and market."""
     return warehouse.replace({gold.SECTOR_DASHBOARD: screening.sector_summary(valued, screen)})
 

@@ -15,7 +15,9 @@ from worthline.sources.warehouse import RowCounts, Warehouse
 Reader = Callable[[Table], DataFrame]
 
 
-def set_up(warehouse: Warehouse, history: Reader, tables: Sequence[Table] = CORE_TABLES) -> RowCounts:
+def set_up(
+    warehouse: Warehouse, history: Reader, tables: Sequence[Table] = CORE_TABLES
+) -> RowCounts:
     """Create the three layers, drop and recreate the bronze tables, and move ``history`` in.
 
     Whatever the tables held is gone afterwards. Daily jobs use :func:`adopt` instead.
@@ -24,9 +26,12 @@ def set_up(warehouse: Warehouse, history: Reader, tables: Sequence[Table] = CORE
     return warehouse.replace({table: history(table) for table in tables}, redeclare=True)
 
 
-def adopt(warehouse: Warehouse, history: Reader, tables: Sequence[Table] = CORE_TABLES) -> RowCounts:
+def adopt(
+    warehouse: Warehouse, history: Reader, tables: Sequence[Table] = CORE_TABLES
+) -> RowCounts:
     """Move ``history`` into those tables that were never loaded, and leave the others alone."""
-    return warehouse.replace({table: history(table) for table in tables if not warehouse.exists(table)})
+    absent = [table for table in tables if not warehouse.exists(table)]
+    return warehouse.replace({table: history(table) for table in absent})
 
 
 def describe(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES) -> DataFrame:

@@ -1,4 +1,4 @@
 """Ready-made questions. Each takes a session and a folder of input tables, and returns a DataFrame.
 
-A question whose job writes tables runs it in a new scratch warehouse and returns what it reads back.
+One whose job writes tables runs it in a new scratch warehouse and returns what it reads back.
 """

@@ -83,7 +83,7 @@ def bronze_cashflow(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_ratios(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that the raw responses add to the ratios table, with returns on equity and assets."""
+    """The rows that the raw responses add to the ratios table, completed with ROE and ROA."""
     return _loaded(spark, folder, bronze.RATIOS_TTM).drop("record_pos")
 
 

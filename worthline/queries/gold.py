@@ -30,7 +30,8 @@ def daily_screening_run(spark: SparkSession, folder: str) -> DataFrame:
 def gold_build(spark: SparkSession, folder: str) -> DataFrame:
     """One decision row per company, read back after a build of the whole gold layer."""
     warehouse = Warehouse.scratch(spark)
-    plans.build_gold(warehouse, *_current(spark, folder))
+    profiles, statements = _bronze(spark, folder)
+    plans.build_gold(warehouse, current_profiles(profiles), yearly_history(statements))
     return warehouse.read(gold.DECISIONS)
 
 
@@ -72,8 +73,9 @@ def watchlist(spark: SparkSession, folder: str) -> DataFrame:
 def watchlist_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The companies that start or stop passing the screen once the new pulls are loaded."""
     endpoints = [PROFILE, INCOME, BALANCE, CASHFLOW]
-    records = checkpoint(decode_responses(open_tables(spark, folder).read(API_RESPONSES), endpoints))
-    profiles, *statements = (bronze_rows(records, endpoint) for endpoint in endpoints)
+    responses = open_tables(spark, folder).read(API_RESPONSES)
+    decoded = checkpoint(decode_responses(responses, endpoints))
+    profiles, *statements = (bronze_rows(decoded, endpoint) for endpoint in endpoints)
     return hindsight.screen_changes(*_bronze(spark, folder), profiles, Statements(*statements))
 
 
@@ -103,10 +105,5 @@ def _bronze(spark: SparkSession, folder: str) -> tuple[DataFrame, Statements]:
     return data.read(COMPANY_PROFILE), Statements.of(data.read)
 
 
-def _current(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    profiles, statements = _bronze(spark, folder)
-    return current_profiles(profiles), yearly_history(statements)
-
-
 def _valued(spark: SparkSession, folder: str) -> DataFrame:
-    return valuation.value_companies(*_current(spark, folder))
+    return valuation.value_bronze(open_tables(spark, folder).read)

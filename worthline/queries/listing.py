@@ -4,6 +4,7 @@ from inspect import getmembers, isfunction
 
 from worthline.queries import (
     bronze,
+    due_diligence,
     gold,
     models,
     monitoring,
@@ -15,7 +16,10 @@ from worthline.queries import (
     universe,
 )
 
-_TOPICS = (universe, provider, bronze, monitoring, silver, gold, peers, models, streams, steps)
+_TOPICS = (
+    *(universe, provider, bronze, monitoring, streams, steps),
+    *(silver, gold, peers, models, due_diligence),
+)
 
 QUERIES = {
     name: query

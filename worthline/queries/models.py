@@ -16,7 +16,7 @@ from worthline.sources.dataset import open_tables
 
 
 def growth_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted and actual revenue growth of the next year, for the years held out from training."""
+    """Next year's predicted and actual revenue growth, for the years held out from training."""
     return forecast_growth(yearly_history(Statements.of(open_tables(spark, folder).read)))
 
 

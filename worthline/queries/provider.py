@@ -42,7 +42,7 @@ def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def endpoint_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored answers of a full pull in which the recorded responses stand in for the provider."""
+    """The stored answers of a full pull in which recorded responses stand in for the provider."""
     data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     pull = Pull.rehearsal(spark, utc_now().date())
     transport = replay_transport(data.read(API_RESPONSES))
@@ -73,7 +73,7 @@ def raw_payload_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The keys and JSON types that each endpoint sends, to catch changes before they load as nulls."""
+    """The keys and JSON types that each endpoint sends, to catch renamed or retyped fields."""
     return responses.key_profile(open_tables(spark, folder).read(API_RESPONSES))
 
 

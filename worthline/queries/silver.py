@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from worthline.operators import metrics, prices, statement_audit, statements
 from worthline.operators.profiles import current_profiles, current_ratios
-from worthline.operators.records import bronze_rows, decode_responses
 from worthline.operators.rows import stack
 from worthline.operators.statements import Statements, accepted, period_history, yearly_history
 from worthline.plans import silver as plans
-from worthline.plans.bronze import pull_days
 from worthline.schemas import silver
 from worthline.schemas.bronze import (
     API_RESPONSES,
@@ -20,9 +18,7 @@ from worthline.schemas.bronze import (
     RATIOS_TTM,
     STATEMENT_TABLES,
 )
-from worthline.session import checkpoint
 from worthline.sources.dataset import open_tables
-from worthline.sources.provider import INCOME
 from worthline.sources.warehouse import Warehouse
 
 
@@ -64,8 +60,9 @@ def profile_change_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def statement_history(spark: SparkSession, folder: str) -> DataFrame:
     """The three current statements and the profile, merged per company and period."""
-    profiles = current_profiles(open_tables(spark, folder).read(COMPANY_PROFILE), "company_name", "sector")
-    return statements.with_company(_history(spark, folder), profiles)
+    data = open_tables(spark, folder)
+    profiles = current_profiles(data.read(COMPANY_PROFILE), "company_name", "sector")
+    return statements.with_company(period_history(Statements.of(data.read)), profiles)
 
 
 def latest_statement(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,11 +88,7 @@ def quality_score(spark: SparkSession, folder: str) -> DataFrame:
 def silver_income_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current income statements after the new pulls have been merged in, one day at a time."""
     data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
-    plans.start_current_income(warehouse, data.read(INCOME_STATEMENT))
-    responses = data.read(API_RESPONSES)
-    pulled = checkpoint(bronze_rows(decode_responses(responses, [INCOME]), INCOME))
-    for day in pull_days(responses):
-        plans.upsert_income(warehouse, pulled.where(F.col("fmp_fetch_date") == day))
+    plans.merge_income_pulls(warehouse, data.read(INCOME_STATEMENT), data.read(API_RESPONSES))
     return warehouse.read(silver.INCOME_CURRENT).select(
         *silver.PERIOD_KEY, "revenue", "net_income", "eps", "fmp_fetch_date", "load_ts", "action"
     )

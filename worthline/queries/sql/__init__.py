@@ -1,7 +1,7 @@
 """What the queries return, stated again as plain DuckDB SQL, so that tests can compare the two.
 
 Each file holds one ``SELECT`` over the input tables. A line ``-- uses: a, b`` names other files of
-this folder whose results it reads, and ``$text(column)``, ``$code(column)``, ``$ticker(column)`` and
+this folder whose results it reads. ``$text(column)``, ``$code(column)``, ``$ticker(column)`` and
 ``$redacted(column)`` stand for the cleaning expressions below.
 """
 
@@ -28,8 +28,8 @@ def has_statement(name: str) -> bool:
 def statement(name: str) -> str:
     """Return a file's SQL, preceded by the files that it uses as common table expressions."""
     steps = ",\n".join(f"{step} AS (\n{sql})" for step, sql in _with_used(name).items())
-    spelled_out = re.sub(r"\$(\w+)\(([\w.]+)\)", lambda m: _SHORTHANDS[m[1]].replace("?", m[2]), steps)
-    return f"WITH {spelled_out}\nSELECT * FROM {name}"
+    steps = re.sub(r"\$(\w+)\((\w+)\)", lambda m: _SHORTHANDS[m[1]].replace("?", m[2]), steps)
+    return f"WITH {steps}\nSELECT * FROM {name}"
 
 
 def _with_used(name: str) -> dict[str, str]:

@@ -1,5 +1,6 @@
 -- uses: data_rows, pulled_rows, decoded_responses
-SELECT table_name, count(*) FILTER (NOT is_new) AS rows_before, count(*) FILTER (is_new) AS rows_added,
+SELECT table_name, count(*) FILTER (NOT is_new) AS rows_before,
+    count(*) FILTER (is_new) AS rows_added,
     count(*) AS rows_after, count(DISTINCT ticker) AS tickers_after
 FROM (
     SELECT table_name, ticker, false AS is_new FROM data_rows

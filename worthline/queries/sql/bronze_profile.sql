@@ -2,7 +2,8 @@
 WITH typed AS (
     SELECT response_id, ticker,
         coalesce(nullif(v['companyName'].text, ''), v['name'].text) AS company_name,
-        v['sector'].text AS sector, v['industry'].text AS industry, v['price'].price AS current_price,
+        v['sector'].text AS sector, v['industry'].text AS industry,
+        v['price'].price AS current_price,
         coalesce(nullif(v['marketCap'].whole, 0), v['mktCap'].whole) AS market_cap,
         v['beta'].ratio AS beta, v['country'].text AS country, v['currency'].text AS currency,
         v['website'].text AS website, v['ceo'].text AS ceo, v['ipoDate'].day AS ipo_date,

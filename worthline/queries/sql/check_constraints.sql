@@ -14,15 +14,19 @@ WITH rules(endpoints, json_keys, wanted, max_length) AS (VALUES
     (['income'], ['revenue', 'grossProfit', 'operatingIncome', 'netIncome',
         'weightedAverageShsOutDil'], 'whole', NULL),
     (['income'], ['eps'], 'ratio', NULL),
-    (['balance'], ['cashAndShortTermInvestments', 'cashAndCashEquivalents', 'totalAssets', 'totalDebt',
+    (['balance'], ['cashAndShortTermInvestments', 'cashAndCashEquivalents', 'totalAssets',
+        'totalDebt',
         'netDebt', 'totalStockholdersEquity', 'totalEquity'], 'whole', NULL),
-    (['cashflow'], ['operatingCashFlow', 'netCashProvidedByOperatingActivities', 'capitalExpenditure',
+    (['cashflow'], ['operatingCashFlow', 'netCashProvidedByOperatingActivities',
+        'capitalExpenditure',
         'freeCashFlow', 'netIncome'], 'whole', NULL),
     (['ratios'], ['priceToEarningsRatioTTM', 'priceToBookRatioTTM', 'priceToSalesRatioTTM',
-        'currentRatioTTM', 'debtToEquityRatioTTM', 'grossProfitMarginTTM', 'operatingProfitMarginTTM',
+        'currentRatioTTM', 'debtToEquityRatioTTM', 'grossProfitMarginTTM',
+        'operatingProfitMarginTTM',
         'netProfitMarginTTM'], 'ratio', NULL)
 ), by_key AS (
-    SELECT unnest(json_keys) AS json_key, * FROM (SELECT unnest(endpoints) AS endpoint, * FROM rules)
+    SELECT unnest(json_keys) AS json_key,
+        * FROM (SELECT unnest(endpoints) AS endpoint, * FROM rules)
 )
 SELECT response_id, record_pos, json_key, ticker, endpoint,
     CASE

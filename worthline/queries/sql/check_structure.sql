@@ -7,7 +7,8 @@ WITH counted AS (
 ), described AS (
     SELECT page_id, status, grid, too_long, coalesce(data_rows, 0) AS data_rows,
         nullif(array_to_string(
-            [name FOR name IN ['Security', 'Symbol'] IF list_contains(grid[1], name) IS NOT TRUE], ','
+            [name FOR name IN ['Security', 'Symbol'] IF list_contains(grid[1], name) IS NOT TRUE],
+            ','
         ), '') AS missing_columns,
         if(list_contains(grid[1], 'Symbol'), coalesce(null_tickers, 0), 0) AS null_tickers
     FROM page_grids LEFT JOIN counted USING (page_id)

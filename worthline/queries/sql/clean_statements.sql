@@ -6,7 +6,8 @@ WITH stacked AS (
     FROM cashflow
 )
 SELECT * REPLACE (
-    $ticker(ticker) AS ticker, $code(period) AS period, $code(reported_currency) AS reported_currency,
+    $ticker(ticker) AS ticker, $code(period) AS period,
+    $code(reported_currency) AS reported_currency,
     try_cast(regexp_extract($text(fiscal_year), '^[0-9]{4}$') AS INT) AS fiscal_year
 )
 FROM stacked

@@ -9,7 +9,8 @@ SELECT x.ticker, x.fiscal_year, x.period,
     if(x.eps > 0 AND z.eps > 0, cbrt(x.eps / z.eps) - 1, NULL) AS eps_cagr3,
     (x.free_cash_flow::DOUBLE - y.free_cash_flow) / nullif(abs(y.free_cash_flow::DOUBLE), 0)
         AS free_cash_flow_yoy,
-    if(x.free_cash_flow > 0 AND z.free_cash_flow > 0, cbrt(x.free_cash_flow / z.free_cash_flow) - 1, NULL)
+    if(x.free_cash_flow > 0 AND z.free_cash_flow > 0,
+        cbrt(x.free_cash_flow / z.free_cash_flow) - 1, NULL)
         AS free_cash_flow_cagr3
 FROM statement_history x
 LEFT JOIN statement_history y

@@ -5,7 +5,8 @@ WITH solved AS (
         [0.5 ^ halving FOR halving IN range(1, 50)],
         lambda r, step: if(
             list_sum([((1 + growth) / (1 + r + step)) ^ y FOR y IN range(1, 6)])
-                + ((1 + growth) / (1 + r + step)) ^ 5 * 1.025 / (r + step - 0.025) >= priced_multiple,
+                + ((1 + growth) / (1 + r + step)) ^ 5 * 1.025 / (r + step - 0.025)
+                >= priced_multiple,
             r + step, r),
         0.026::DOUBLE) AS root
     FROM valued_companies

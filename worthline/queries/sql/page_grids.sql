@@ -1,12 +1,14 @@
 -- Each page's first table as a list of rows, each a list of cell texts.
 WITH tables AS (
     SELECT *, nullif(regexp_extract(
-        regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)<table\b.*?(</table>|$)'), '') AS markup
+        regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)<table\b.*?(</table>|$)'), '')
+            AS markup
     FROM constituent_pages
 ), pieces AS (
     SELECT *, [
         [
-            regexp_extract_all(regexp_replace(cell, '<("[^"]*"|[^">])*>', '', 'g'), '&#?\w+;|&|[^&]+')
+            regexp_extract_all(regexp_replace(cell, '<("[^"]*"|[^">])*>', '', 'g'),
+                '&#?\w+;|&|[^&]+')
             FOR cell IN regexp_extract_all(line, '(?is)<t[dh]\b.*?</t[dh]>')
         ]
         FOR line IN regexp_extract_all(markup, '(?is)<tr\b.*?</tr>')
@@ -19,7 +21,8 @@ WITH tables AS (
                 CASE
                     WHEN piece LIKE '&#%;' THEN chr(piece[3:-2]::INT)
                     ELSE coalesce(
-                        MAP {'&amp;': '&', '&quot;': '"', '&lt;': '<', '&gt;': '>', '&nbsp;': chr(160)}[piece],
+                        MAP {'&amp;': '&', '&quot;': '"', '&lt;': '<', '&gt;': '>',
+                            '&nbsp;': chr(160)}[piece],
                         piece)
                 END
                 FOR piece IN cell
@@ -30,5 +33,6 @@ WITH tables AS (
     ] AS texts
     FROM pieces
 )
-SELECT page_id, list_id, fetched_at, status, [[$text(cell) FOR cell IN line] FOR line IN texts] AS grid
+SELECT page_id, list_id, fetched_at, status,
+    [[$text(cell) FOR cell IN line] FOR line IN texts] AS grid
 FROM decoded

@@ -1,6 +1,7 @@
 -- uses: profile_current, ratios_current
 WITH grouped AS (
-    SELECT *, count(industry) OVER by_industry AS industry_peers, count(*) OVER by_sector AS sector_peers,
+    SELECT *, count(industry) OVER by_industry AS industry_peers,
+        count(*) OVER by_sector AS sector_peers,
         median(pe_ratio::DOUBLE) OVER by_industry AS industry_pe,
         median(pe_ratio::DOUBLE) OVER by_sector AS sector_pe
     FROM profile_current JOIN ratios_current USING (ticker)

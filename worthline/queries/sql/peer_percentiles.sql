@@ -1,5 +1,6 @@
 -- uses: profile_current, ratios_current
-SELECT ticker, metric, sector, metric_value, count(*) OVER (PARTITION BY metric, sector) AS sector_peers,
+SELECT ticker, metric, sector, metric_value,
+    count(*) OVER (PARTITION BY metric, sector) AS sector_peers,
     percent_rank() OVER (PARTITION BY metric, sector ORDER BY metric_value) AS sector_percentile,
     percent_rank() OVER (PARTITION BY metric ORDER BY metric_value) AS market_percentile
 FROM (SELECT * FROM profile_current JOIN ratios_current USING (ticker))

@@ -13,10 +13,12 @@ WITH days AS (
     WINDOW by_day AS (PARTITION BY ticker ORDER BY fmp_fetch_date)
 ), runs AS (
     SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY seen) - row_number() OVER (
-        PARTITION BY ticker, company_name, sector, industry, ceo, is_actively_trading ORDER BY seen) AS run
+        PARTITION BY ticker, company_name, sector, industry, ceo,
+            is_actively_trading ORDER BY seen) AS run
     FROM filled
 )
-SELECT ticker, min(seen) AS valid_from, last(next_seen ORDER BY seen) AS valid_to, company_name, sector,
+SELECT ticker, min(seen) AS valid_from, last(next_seen ORDER BY seen) AS valid_to, company_name,
+    sector,
     industry, ceo, is_actively_trading, count(*) AS fetch_days
 FROM runs
 GROUP BY ticker, company_name, sector, industry, ceo, is_actively_trading, run

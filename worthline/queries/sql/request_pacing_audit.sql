@@ -2,7 +2,8 @@ WITH gaps AS (
     SELECT run_ts, epoch_us(run_ts) - lag(epoch_us(run_ts)) OVER (ORDER BY run_ts, log_id) AS gap
     FROM api_run_log
 ), per_minute AS (
-    SELECT date_trunc('minute', run_ts) AS began, count(*) AS sent, count(*) FILTER (gap < 250000) AS early
+    SELECT date_trunc('minute', run_ts) AS began, count(*) AS sent,
+        count(*) FILTER (gap < 250000) AS early
     FROM gaps
     GROUP BY began
 )

@@ -3,7 +3,8 @@ SELECT response_id, ticker, endpoint,
     CASE
         WHEN error IS NOT NULL THEN 'error'
         WHEN status IS DISTINCT FROM 200 THEN 'failed'
-        WHEN coalesce(body, '') = '' OR json(document)::VARCHAR IN ('null', 'false', '""', '[]', '{}')
+        WHEN coalesce(body, '') = ''
+            OR json(document)::VARCHAR IN ('null', 'false', '""', '[]', '{}')
             OR try_cast(json(document)::VARCHAR AS DOUBLE) = 0 THEN 'empty'
         ELSE 'success'
     END AS outcome,

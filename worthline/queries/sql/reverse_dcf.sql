@@ -15,5 +15,6 @@ WITH solved AS (
     END) AS reason
     FROM solved
 )
-SELECT ticker, if(reason IS NULL, root, NULL) AS implied_growth, implied_growth - growth AS growth_gap, reason
+SELECT ticker, if(reason IS NULL, root, NULL) AS implied_growth,
+    implied_growth - growth AS growth_gap, reason
 FROM judged

@@ -8,7 +8,8 @@ WITH RECURSIVE passes AS (
     SELECT sector, companies, rounds + 1, survivors
     FROM (
         SELECT *, [pe FOR pe IN remaining IF abs(pe - mean) <= reach + 1e-12 * mean] AS survivors
-        FROM (SELECT *, list_avg(remaining) AS mean, 3 * list_stddev_pop(remaining) AS reach FROM passes)
+        FROM (SELECT *, list_avg(remaining) AS mean,
+            3 * list_stddev_pop(remaining) AS reach FROM passes)
     )
     WHERE len(survivors) < len(remaining)
 )

@@ -8,7 +8,8 @@ WITH present AS (
 )
 SELECT *, count(*) OVER (PARTITION BY ticker, fiscal_year) = 3 AS missing_everywhere
 FROM (
-    SELECT ticker, unnest(['income_statement', 'balance_sheet', 'cashflow']) AS table_name, fiscal_year
+    SELECT ticker, unnest(['income_statement', 'balance_sheet', 'cashflow']) AS table_name,
+        fiscal_year
     FROM spans
     EXCEPT SELECT * FROM present
 )

@@ -1,6 +1,7 @@
 -- uses: clean_profiles, accepted_statements
 WITH days AS (
-    SELECT unnest(generate_series(min(fmp_fetch_date), max(fmp_fetch_date), INTERVAL 1 DAY))::DATE AS as_of
+    SELECT unnest(generate_series(min(fmp_fetch_date), max(fmp_fetch_date), INTERVAL 1 DAY))::DATE
+        AS as_of
     FROM company_profile
 ), ends AS (
     SELECT as_of FROM days WHERE quarter(as_of) <> quarter(as_of + 1)
@@ -14,7 +15,8 @@ WITH days AS (
 ), yearly AS (
     SELECT as_of, ticker, fiscal_year, max(revenue) AS revenue, max(free_cash_flow) AS cash,
         max(net_debt) AS debt, max(weighted_avg_shares_diluted) AS shares,
-        arg_min(reported_currency, list_position(['cashflow', 'income_statement', 'balance_sheet'], table_name))
+        arg_min(reported_currency, list_position(['cashflow', 'income_statement', 'balance_sheet'],
+            table_name))
             AS reported_in
     FROM versions
     GROUP BY ALL
@@ -27,7 +29,8 @@ WITH days AS (
 )
 SELECT as_of, ticker, fiscal_year, current_price,
     if(cash > 0 AND shares > 0 AND reported_in = currency,
-        (cash * (q + q^2 + q^3 + q^4 + q^5 + q^5 * 1.025 / 0.075) - debt) / shares, NULL) AS intrinsic_value,
+        (cash * (q + q^2 + q^3 + q^4 + q^5 + q^5 * 1.025 / 0.075) - debt) / shares, NULL)
+            AS intrinsic_value,
     if(intrinsic_value > 0 AND current_price > 0, 1 - current_price / intrinsic_value, NULL)
         AS margin_of_safety
 FROM quotes LEFT JOIN bases USING (as_of, ticker)

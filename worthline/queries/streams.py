@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.operators.profiles import current_profiles
 from worthline.operators.rows import stack
 from worthline.operators.statement_audit import HEADLINE_AMOUNTS
-from worthline.operators.statements import Statements, yearly_history
-from worthline.operators.valuation import value_companies
+from worthline.operators.valuation import value_bronze
 from worthline.schemas import bronze, gold, silver
 from worthline.sources.dataset import open_tables
 from worthline.sources.provider import ENDPOINT_NAMES
@@ -19,8 +17,8 @@ from worthline.streaming import fundamentals, request_log, responses
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The origin and headline amount of every bronze row that the arriving responses added."""
-    warehouse = Warehouse.scratch(spark)
-    responses.ingest(warehouse, open_tables(spark, folder).stream(bronze.API_RESPONSES))
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
+    responses.ingest(warehouse, data.stream(bronze.API_RESPONSES))
     amounts = {bronze.COMPANY_PROFILE.name: "market_cap", **HEADLINE_AMOUNTS}
     return stack(
         warehouse.read(table, lineage=True).select(
@@ -37,15 +35,15 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_company_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per company, kept up as the five endpoints answer separately."""
-    warehouse = Warehouse.scratch(spark)
-    responses.keep_snapshot(warehouse, open_tables(spark, folder).stream(bronze.API_RESPONSES))
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
+    responses.keep_snapshot(warehouse, data.stream(bronze.API_RESPONSES))
     return warehouse.read(silver.LIVE_SNAPSHOT).drop(*ENDPOINT_NAMES, "ticker_bucket")
 
 
 def stream_ratio_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The arrived ratios, completed with returns from the same day's statements."""
-    warehouse = Warehouse.scratch(spark)
-    responses.keep_ratios(warehouse, open_tables(spark, folder).stream(bronze.API_RESPONSES))
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
+    responses.keep_ratios(warehouse, data.stream(bronze.API_RESPONSES))
     return warehouse.read(bronze.STREAMED_RATIOS).select(
         "response_id", "ticker", "fmp_fetch_date", "pe_ratio", "roe", "roa"
     )
@@ -53,8 +51,8 @@ def stream_ratio_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_statement_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current cash-flow statements, kept up through restatements, repeats and late loads."""
-    warehouse = Warehouse.scratch(spark)
-    fundamentals.keep_cashflow_current(warehouse, open_tables(spark, folder).stream(bronze.CASHFLOW))
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
+    fundamentals.keep_cashflow_current(warehouse, data.stream(bronze.CASHFLOW))
     table = silver.CASHFLOW_CURRENT
     return warehouse.read(table).select(*dict.fromkeys([*table.key, *table.columns]))
 
@@ -62,17 +60,15 @@ def stream_statement_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a company's price left a margin of safety of at least a quarter."""
     data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
-    profiles = current_profiles(data.read(bronze.COMPANY_PROFILE))
-    valued = value_companies(profiles, yearly_history(Statements.of(data.read)))
-    fundamentals.set_alert_values(warehouse, valued)
+    fundamentals.set_alert_values(warehouse, value_bronze(data.read))
     fundamentals.raise_price_alerts(warehouse, data.stream(bronze.COMPANY_PROFILE))
     return warehouse.read(gold.PRICE_ALERTS).drop("alert_month")
 
 
 def stream_pull_completion(spark: SparkSession, folder: str) -> DataFrame:
     """When each company's daily pull had all five endpoints and was ready for valuation."""
-    warehouse = Warehouse.scratch(spark)
-    request_log.track_pulls(warehouse, open_tables(spark, folder).stream(bronze.API_RUN_LOG))
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
+    request_log.track_pulls(warehouse, data.stream(bronze.API_RUN_LOG))
     return warehouse.read(silver.PULL_PROGRESS).select(
         "ticker", "run_date", "requests", "endpoints_done", "completed_at"
     )
@@ -80,6 +76,6 @@ def stream_pull_completion(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_failure_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Failures per endpoint in sliding one-hour windows, with outages flagged."""
-    warehouse = Warehouse.scratch(spark)
-    request_log.watch_failures(warehouse, open_tables(spark, folder).stream(bronze.API_RUN_LOG))
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
+    request_log.watch_failures(warehouse, data.stream(bronze.API_RUN_LOG))
     return warehouse.read(silver.FAILURE_WINDOWS).drop("run_month")

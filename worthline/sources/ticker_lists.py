@@ -39,7 +39,7 @@ def faulty_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_ticker_texts(files: DataFrame) -> DataFrame:
-    """Do as :func:`read_ticker_folder` for a table with a ``file_id`` and a ``csv_text`` per file."""
+    """Do as :func:`read_ticker_folder` for a table of ``file_id`` and ``csv_text``."""
     text = F.col("csv_text")
     lines = files.where(_problem(text).isNull()).select(
         "file_id", F.posexplode(F.split(text, r"\r?\n")).alias("line_index", "line")

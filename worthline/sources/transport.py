@@ -75,7 +75,7 @@ class Pacing:
         takes over the turns of the one it replaces.
         """
         cycle = self.lanes * self.pause_seconds
-        return cycle and cycle - (now - lane * self.pause_seconds) % cycle
+        return cycle - (now - lane * self.pause_seconds) % cycle
 
 
 def http_transport(api_key: str | None = None, user_agent: str = "worthline") -> Transport:
@@ -83,17 +83,19 @@ def http_transport(api_key: str | None = None, user_agent: str = "worthline") ->
 
     @contextmanager
     def connect() -> Iterator[Send]:
-        import requests
+        from requests import RequestException, Session
 
         def send(request: Mapping[str, Any], timeout: float) -> Reply:
             try:
                 response = session.get(request["url"], params={"apikey": api_key}, timeout=timeout)
-            except requests.RequestException as failure:
+            except RequestException as failure:
                 message = f"{type(failure).__name__}: {failure}"
-                return Reply(error=message.replace(quote_plus(api_key), "***") if api_key else message)
+                if api_key:
+                    message = message.replace(quote_plus(api_key), "***")
+                return Reply(error=message)
             return Reply(response.status_code, response.text)
 
-        with requests.Session() as session:
+        with Session() as session:
             session.headers["User-Agent"] = user_agent
             yield send
 
@@ -115,7 +117,10 @@ def replay_transport(
     def send(request: Mapping[str, Any], timeout: float) -> Reply:
         return Reply(**request["recorded"]) if request["recorded"] else Reply(error="no answer")
 
-    return Transport(lambda: nullcontext(send), lambda requests: requests.join(first, list(key), "left"))
+    def prepare(requests: DataFrame) -> DataFrame:
+        return requests.join(first, list(key), "left")
+
+    return Transport(lambda: nullcontext(send), prepare)
 
 
 def send_requests(requests: DataFrame, transport: Transport, pacing: Pacing) -> DataFrame:

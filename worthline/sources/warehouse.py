@@ -106,6 +106,11 @@ class Warehouse:
         """Return the number after the greatest in an id column, or 1 for an empty table."""
         return self.read(table).agg(F.zeroifnull(F.max(column))).first()[0] + 1
 
+    def superseded(self, table: Table) -> list[str]:
+        """List the published folders that the table no longer reads, for a retention policy."""
+        earlier = [] if table.append_only else self._partitions(table).values()
+        return self._versions(table)[:-1] + [folder for held in earlier for folder in held[:-1]]
+
     def create_layers(self, *layers: str) -> None:
         """Create the schemas of layers that are absent."""
         for layer in layers:

@@ -37,7 +37,9 @@ def set_alert_values(warehouse: Warehouse, valued: DataFrame) -> None:
     warehouse.replace({ALERT_VALUES: valued.where(F.col("intrinsic_value") > 0)})
 
 
-def raise_price_alerts(warehouse: Warehouse, profiles: DataFrame, screen: Screen = Screen()) -> None:
+def raise_price_alerts(
+    warehouse: Warehouse, profiles: DataFrame, screen: Screen = Screen()
+) -> None:
     """Keep one alert per company and day on which a price left the screen's margin of safety."""
     values = warehouse.read(ALERT_VALUES)
     value_count = values.count()
@@ -45,14 +47,15 @@ def raise_price_alerts(warehouse: Warehouse, profiles: DataFrame, screen: Screen
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("ticker", "alert_date", "alert_month").agg(
             F.min("lowest_price").alias("lowest_price"),
-            F.max("margin_of_safety").alias("margin_of_safety"),
+            F.min_by("margin_of_safety", "lowest_price").alias("margin_of_safety"),
             F.min("first_load_ts").alias("first_load_ts"),
         )
 
     def store(batch: DataFrame, label: str) -> None:
         margin = margin_of_safety(F.col("intrinsic_value"), F.col("lowest_price"))
-        judged = lookup(batch, values, ["ticker"], value_count).withColumn("margin_of_safety", margin)
-        warehouse.merge(PRICE_ALERTS, judged.where(screen.is_undervalued()), combine, label)
+        valued = lookup(batch, values, ["ticker"], value_count)
+        bargains = valued.withColumn("margin_of_safety", margin).where(screen.is_undervalued())
+        warehouse.merge(PRICE_ALERTS, combine(bargains), combine, label)
 
     prices = with_normal_ticker(profiles.where(F.col("current_price") > 0)).select(
         "ticker",

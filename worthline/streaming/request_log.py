@@ -15,20 +15,16 @@ from worthline.streaming.runner import drain
 
 
 def track_pulls(warehouse: Warehouse, log: DataFrame) -> None:
-    """Keep, per company and day, how many endpoints have succeeded and when the last of them did."""
+    """Keep, per company and day, how many endpoints have succeeded and when all five had."""
     first_successes = [f"{name}_at" for name in ENDPOINT_NAMES]
 
     def combine(rows: DataFrame) -> DataFrame:
         done = count_true(map(F.isnotnull, first_successes))
+        completed_at = F.when(done == len(first_successes), F.greatest(*first_successes))
         return (
             rows.groupBy("ticker", "run_date", "run_month")
             .agg(F.sum("requests").alias("requests"), *(F.min(n).alias(n) for n in first_successes))
-            .withColumns(
-                {
-                    "endpoints_done": done,
-                    "completed_at": F.when(done == len(first_successes), F.greatest(*first_successes)),
-                }
-            )
+            .withColumns({"endpoints_done": done, "completed_at": completed_at})
         )
 
     endpoint = F.col("endpoint_name")
@@ -59,12 +55,11 @@ def watch_failures(
 
     def combine(rows: DataFrame) -> DataFrame:
         rate = F.col("failures") / F.col("requests")
+        outage = (F.col("failures") >= min_failures) & (rate >= min_rate)
         return (
             rows.groupBy("window_start", "endpoint_name", "run_month")
             .agg(F.max("requests").alias("requests"), F.max("failures").alias("failures"))
-            .withColumns(
-                {"failure_rate": rate, "outage": (F.col("failures") >= min_failures) & (rate >= min_rate)}
-            )
+            .withColumns({"failure_rate": rate, "outage": outage})
         )
 
     def store(batch: DataFrame, label: str) -> None:
@@ -73,7 +68,8 @@ def watch_failures(
     windows = (
         log.groupBy(F.window("run_ts", "1 hour", "30 minutes"), "endpoint_name")
         .agg(F.count("*").alias("requests"), F.count_if(~F.col("success_flag")).alias("failures"))
-        .withColumns({"window_start": F.col("window.start"), "run_month": month_start("window.start")})
+        .withColumn("window_start", F.col("window.start"))
+        .withColumn("run_month", month_start("window_start"))
         .drop("window")
     )
     drain(warehouse, "failures", windows, store)

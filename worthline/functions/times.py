@@ -29,6 +29,6 @@ def micros_since_midnight(moment: Column) -> Column:
     return minutes * 60_000_000 + (F.extract(F.lit("second"), moment) * 1_000_000).cast("bigint")
 
 
-def month_start(day: Column | str) -> Column:
-    """Return the first day of the month of a date or time."""
-    return F.trunc(F.to_date(day), "month")
+def start_of(span: str, moment: Column | str) -> Column:
+    """Return the first date of the ``day``, ``week``, ``month`` or ``quarter`` of a moment."""
+    return F.to_date(moment) if span == "day" else F.trunc(F.to_date(moment), span)

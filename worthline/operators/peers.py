@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from worthline.functions.conditions import clamp
 from worthline.functions.finance import as_double, ratio
+from worthline.functions.times import start_of
 from worthline.operators.joins import lookup
 from worthline.operators.ordering import exact_median, with_sums_before
 from worthline.operators.universe import with_normal_ticker
@@ -132,7 +133,7 @@ def quantile_bands(ratios: DataFrame) -> DataFrame:
     A company counts once per quarter. The sketch holds whole millionths, so that every estimate is
     exactly one of the values.
     """
-    quarter = F.trunc("fmp_fetch_date", "quarter")
+    quarter = start_of("quarter", "fmp_fetch_date")
     dated = with_normal_ticker(ratios).withColumn("quarter_start", quarter)
     values = current_version(dated, ["ticker", "quarter_start"], BANDED).unpivot(
         "quarter_start", list(BANDED), "metric", "value"

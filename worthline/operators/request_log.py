@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from worthline.functions.text import normalize_ticker
-from worthline.functions.times import micros_since_midnight, month_start
+from worthline.functions.times import micros_since_midnight, start_of
 from worthline.operators.ordering import with_sums_before
 from worthline.operators.universe import with_normal_ticker
 
@@ -133,7 +133,7 @@ def heavy_tickers(log: DataFrame, min_share: float = 0.01) -> DataFrame:
     """List the tickers with at least ``min_share`` of a month's requests. Counts are exact."""
     counts = (
         with_normal_ticker(log)
-        .groupBy(month_start("run_ts").alias("month_start"), "ticker")
+        .groupBy(start_of("month", "run_ts").alias("month_start"), "ticker")
         .agg(F.count("*").alias("requests"))
     )
     # One row per calendar month, whatever the size of the log.

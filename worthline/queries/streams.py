@@ -62,7 +62,7 @@ def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
     data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     fundamentals.set_alert_values(warehouse, value_bronze(data.read))
     fundamentals.raise_price_alerts(warehouse, data.stream(bronze.COMPANY_PROFILE))
-    return warehouse.read(gold.PRICE_ALERTS).drop("alert_month")
+    return warehouse.read(gold.PRICE_ALERTS).drop("span_start")
 
 
 def stream_pull_completion(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,4 +78,4 @@ def stream_failure_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Failures per endpoint in sliding one-hour windows, with outages flagged."""
     data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     request_log.watch_failures(warehouse, data.stream(bronze.API_RUN_LOG))
-    return warehouse.read(silver.FAILURE_WINDOWS).drop("run_month")
+    return warehouse.read(silver.FAILURE_WINDOWS).drop("span_start")

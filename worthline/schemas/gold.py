@@ -56,7 +56,7 @@ PRICE_ALERTS = Table(
     "price_alerts",
     """ticker string, alert_date date, lowest_price decimal(18,4) not null,
     margin_of_safety double not null, first_load_ts timestamp_ntz not null,
-    alert_month date not null""",
+    span_start date not null""",
     key=("ticker", "alert_date"),
-    partition_by=("alert_month",),
+    partition_by=("span_start",),
 )

@@ -119,16 +119,16 @@ PULL_PROGRESS = Table(
     """ticker string, run_date date, requests bigint not null, endpoints_done int not null,
     completed_at timestamp_ntz, profile_at timestamp_ntz, income_at timestamp_ntz,
     balance_at timestamp_ntz, cashflow_at timestamp_ntz, ratios_at timestamp_ntz,
-    run_month date not null""",
+    span_start date not null""",
     key=("ticker", "run_date"),
-    partition_by=("run_month",),
+    partition_by=("span_start",),
 )
 FAILURE_WINDOWS = Table(
     "silver",
     "failure_windows",
     """window_start timestamp_ntz, endpoint_name string, requests bigint not null,
     failures bigint not null, failure_rate double, outage boolean not null,
-    run_month date not null""",
+    span_start date not null""",
     key=("window_start", "endpoint_name"),
-    partition_by=("run_month",),
+    partition_by=("span_start",),
 )

@@ -1,4 +1,8 @@
-"""Streams of request log rows."""
+"""Streams of request log rows.
+
+Their tables are partitioned by a ``span`` of time, and a batch rewrites the spans that it touches.
+Choose ``day`` for a large log, and keep the choice for as long as the table lives.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.functions.conditions import count_true
-from worthline.functions.times import month_start
+from worthline.functions.times import start_of
 from worthline.operators.universe import with_normal_ticker
 from worthline.schemas.silver import FAILURE_WINDOWS, PULL_PROGRESS
 from worthline.sources.provider import ENDPOINT_NAMES
@@ -14,7 +18,7 @@ from worthline.sources.warehouse import Warehouse
 from worthline.streaming.runner import drain
 
 
-def track_pulls(warehouse: Warehouse, log: DataFrame) -> None:
+def track_pulls(warehouse: Warehouse, log: DataFrame, span: str = "month") -> None:
     """Keep, per company and day, how many endpoints have succeeded and when all five had."""
     first_successes = [f"{name}_at" for name in ENDPOINT_NAMES]
 
@@ -22,7 +26,7 @@ def track_pulls(warehouse: Warehouse, log: DataFrame) -> None:
         done = count_true(map(F.isnotnull, first_successes))
         completed_at = F.when(done == len(first_successes), F.greatest(*first_successes))
         return (
-            rows.groupBy("ticker", "run_date", "run_month")
+            rows.groupBy("ticker", "run_date", "span_start")
             .agg(F.sum("requests").alias("requests"), *(F.min(n).alias(n) for n in first_successes))
             .withColumns({"endpoints_done": done, "completed_at": completed_at})
         )
@@ -31,7 +35,7 @@ def track_pulls(warehouse: Warehouse, log: DataFrame) -> None:
     requests = with_normal_ticker(log.where(endpoint.isin(ENDPOINT_NAMES))).select(
         "ticker",
         F.to_date("run_ts").alias("run_date"),
-        month_start("run_ts").alias("run_month"),
+        start_of(span, "run_ts").alias("span_start"),
         F.lit(1).alias("requests"),
         *(
             F.when(F.col("success_flag") & (endpoint == name), F.col("run_ts")).alias(column)
@@ -46,7 +50,11 @@ def track_pulls(warehouse: Warehouse, log: DataFrame) -> None:
 
 
 def watch_failures(
-    warehouse: Warehouse, log: DataFrame, min_failures: int = 3, min_rate: float = 0.5
+    warehouse: Warehouse,
+    log: DataFrame,
+    span: str = "month",
+    min_failures: int = 3,
+    min_rate: float = 0.5,
 ) -> None:
     """Count failures per endpoint in one-hour windows that start every half hour, and flag outages.
 
@@ -57,7 +65,7 @@ def watch_failures(
         rate = F.col("failures") / F.col("requests")
         outage = (F.col("failures") >= min_failures) & (rate >= min_rate)
         return (
-            rows.groupBy("window_start", "endpoint_name", "run_month")
+            rows.groupBy("window_start", "endpoint_name", "span_start")
             .agg(F.max("requests").alias("requests"), F.max("failures").alias("failures"))
             .withColumns({"failure_rate": rate, "outage": outage})
         )
@@ -69,7 +77,7 @@ def watch_failures(
         log.groupBy(F.window("run_ts", "1 hour", "30 minutes"), "endpoint_name")
         .agg(F.count("*").alias("requests"), F.count_if(~F.col("success_flag")).alias("failures"))
         .withColumn("window_start", F.col("window.start"))
-        .withColumn("run_month", month_start("window_start"))
+        .withColumn("span_start", start_of(span, "window_start"))
         .drop("window")
     )
     drain(warehouse, "failures", windows, store)

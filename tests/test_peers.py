@@ -89,6 +89,7 @@ def test_tickers_without_links_are_their_own_issuers():
 
 def test_clipping_repeats_and_keeps_values_exactly_on_the_limit():
     sectors = {
+        "close": [20.0] * 9 + [20.000001],
         "edge": [0.1] * 9 + [7.3],
         "equal": [3.3] * 7,
         "nested": [10.0, 11.0] * 10 + [10.0**power for power in (2, 4, 6, 8)],
@@ -96,6 +97,7 @@ def test_clipping_repeats_and_keeps_values_exactly_on_the_limit():
     rows = [(sector, pe) for sector, values in sectors.items() for pe in values] + [("equal", -1.0)]
     clipped = peers.clipped_sector_multiple(table_of("sector string, pe_ratio double", rows))
     assert rows_of(clipped) == [
+        ("close", 10, 10, 0, pytest.approx(20), pytest.approx(3e-7)),
         ("edge", 10, 10, 0, pytest.approx(0.82), pytest.approx(2.16)),
         ("equal", 7, 7, 0, pytest.approx(3.3), 0),
         ("nested", 24, 20, 4, pytest.approx(10.5), pytest.approx(0.5)),

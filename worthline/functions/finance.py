@@ -7,14 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from worthline.functions.reuse import built_once
+
 BISECTION_STEPS = 48
 
 
+@built_once
 def as_double(value: Column | str) -> Column:
     """Read a numeric column as a double."""
     return (F.col(value) if isinstance(value, str) else value).cast("double")
 
 
+@built_once
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """Divide, giving null for a null operand or a zero divisor. Negative operands pass."""
     return F.try_divide(as_double(dividend), as_double(divisor))

@@ -7,23 +7,17 @@ from pyspark.sql import functions as F
 
 from worthline.functions.reuse import built_once
 
-# The code points that have the Unicode White_Space property.
-_WHITE_SPACE_CODES = [
-    *range(0x09, 0x0E),
-    *(0x20, 0x85, 0xA0, 0x1680),
-    *range(0x2000, 0x200B),
-    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
-]
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
+# From the first to the last character that is not Unicode white space.
+_TRIMMED = r"(?Us)\S(?:.*\S)?"
 
 
 @built_once
 def clean_text(text: Column | str) -> Column:
     """Trim Unicode white space, keeping case and inner spacing. Empty text becomes null."""
     text = F.col(text) if isinstance(text, str) else text
-    # Most text starts and ends in visible ASCII, and finding that out costs a tenth of a trim.
+    # Most text starts and ends in visible ASCII, and finding that out costs a tenth of a match.
     is_tidy = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
-    return F.when(is_tidy, text).otherwise(F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit("")))
+    return F.when(is_tidy, text).otherwise(F.regexp_substr(text, F.lit(_TRIMMED)))
 
 
 @built_once

@@ -51,11 +51,12 @@ def with_growth(
     history: DataFrame, series: Sequence[str] = SAME_PERIOD, amounts: Sequence[str] = GROWING
 ) -> DataFrame:
     """Add year-on-year growth (``_yoy``) and three-year compound growth (``_cagr3``) of amounts."""
+    earlier = {f"_back{n}": years_earlier(F.struct(*amounts), n, series) for n in (1, 3)}
     growth = {}
     for name in amounts:
-        growth[f"{name}_yoy"] = relative_change(F.col(name), years_earlier(name, 1, series))
-        growth[f"{name}_cagr3"] = compound_growth(F.col(name), years_earlier(name, 3, series), 3)
-    return history.withColumns(growth)
+        growth[f"{name}_yoy"] = relative_change(F.col(name), F.col(f"_back1.{name}"))
+        growth[f"{name}_cagr3"] = compound_growth(F.col(name), F.col(f"_back3.{name}"), 3)
+    return history.withColumns(earlier).withColumns(growth).drop(*earlier)
 
 
 def with_quality(history: DataFrame, series: Sequence[str] = SAME_PERIOD) -> DataFrame:
@@ -63,23 +64,25 @@ def with_quality(history: DataFrame, series: Sequence[str] = SAME_PERIOD) -> Dat
 
     The signals follow Piotroski (2000), without liquidity, for which the balance table has no data.
     """
-
-    def rose(value: Column) -> Column:
-        return value > years_earlier(value, 1, series)
-
-    net_income, cash_flow = F.col("net_income"), F.col("operating_cash_flow")
+    should_rise = ("stmt_roa", "stmt_gross_margin", "stmt_asset_turnover")
+    should_not_rise = ("stmt_debt_to_assets", "weighted_avg_shares_diluted")
+    before = years_earlier(F.struct(*should_rise, *should_not_rise), 1, series)
     signals = [
-        net_income > 0,
-        cash_flow > 0,
-        cash_flow > net_income,
-        rose(ratio(*RATIOS["stmt_roa"])),
-        rose(ratio(*RATIOS["stmt_gross_margin"])),
-        rose(ratio(*RATIOS["stmt_asset_turnover"])),
-        ~rose(ratio(*RATIOS["stmt_debt_to_assets"])),
-        ~rose(F.col("weighted_avg_shares_diluted")),
+        F.expr("net_income > 0"),
+        F.expr("operating_cash_flow > 0"),
+        F.expr("operating_cash_flow > net_income"),
+        *(F.expr(f"{name} > _before.{name}") for name in should_rise),
+        *(F.expr(f"{name} <= _before.{name}") for name in should_not_rise),
     ]
-    known = count_true(map(F.isnotnull, signals))
-    return history.withColumns({"quality_score": count_true(signals), "signals_known": known})
+    return (
+        with_ratios(history)
+        .withColumn("_before", before)
+        .select(
+            *history.columns,
+            count_true(signals).alias("quality_score"),
+            count_true(map(F.isnotnull, signals)).alias("signals_known"),
+        )
+    )
 
 
 def latest_year(years: DataFrame, company: Sequence[str] = ("ticker",)) -> DataFrame:

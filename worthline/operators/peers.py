@@ -31,7 +31,7 @@ TRAIT_RANGES = {
     "debt_to_equity": (0.0, 5.0),
 }
 # Keeps a value that lies exactly on a limit from being lost to floating-point error.
-_SLACK = 1e-12
+_SLACK = 1e-14
 # A KLL sketch of this size is off by about 0.05% in rank.
 _SKETCH_SIZE = 8192
 _MILLION = 1_000_000
@@ -103,7 +103,7 @@ def clipped_sector_multiple(companies: DataFrame, deviations: float = 3.0) -> Da
             "sector", as_double("pe_ratio").alias("pe")
         )
     )
-    reach = deviations * F.stddev_pop(pe) * (1 + _SLACK)
+    reach = deviations * F.stddev_pop(pe) + _SLACK * F.max(pe)
     low, high = F.greatest(F.min(pe), F.avg(pe) - reach), F.least(F.max(pe), F.avg(pe) + reach)
     removes = ((low > F.min(pe)) | (high < F.max(pe))) & (F.min(pe) < F.max(pe))
     summary = [

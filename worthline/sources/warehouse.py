@@ -103,8 +103,16 @@ class Warehouse:
         return loads.select(*table.columns)
 
     def next_id(self, table: Table, column: str) -> int:
-        """Return the number after the greatest in an id column, or 1 for an empty table."""
-        return self.read(table).agg(F.zeroifnull(F.max(column))).first()[0] + 1
+        """Return the number after the greatest in an id column, or 1 for an empty table.
+
+        The last load gives a lower bound, with which Parquet's statistics skip the older files.
+        """
+        rows, loads = self.read(table), self._loads(table)
+        if len(loads) > 1:
+            last_load = self.spark.read.schema(table.schema).parquet(loads[-1])
+            [bound] = last_load.agg(F.max(column)).first()
+            rows = rows if bound is None else rows.where(F.col(column) >= bound)
+        return rows.agg(F.zeroifnull(F.max(column))).first()[0] + 1
 
     def superseded(self, table: Table) -> list[str]:
         """List the published folders that the table no longer reads, for a retention policy."""

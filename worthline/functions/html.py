@@ -16,18 +16,22 @@ from worthline.functions.reuse import built_once
 from worthline.functions.text import clean_text
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-_MARKUP = "|".join(
+_COMMENT_OR_TAG = "|".join(
     [
-        r"(?is)<!--.*?(?:-->|\z)",
-        r"<(script|style)(?=[\s>]).*?</\1\s*>",
-        rf"(</?(?:table|tr|td|th))(?=[\s/>]){_ATTRIBUTES}(>)",
+        r"<!--.*?(?:-->|\z)",
+        r"<(?<raw>script|style)(?=[\s>]).*?</\k<raw>\s*>",
+        rf"(?<start></?(?:table|tr|td|th))(?=[\s/>]){_ATTRIBUTES}(?<end>>)",
         rf"</?[a-z]{_ATTRIBUTES}>",
     ]
 )
+# The lookahead passes quickly over text, and over bare row and cell tags, which stay as they are.
+_MARKUP = rf"(?is)(?=<(?!/?t[rdh]>))(?:{_COMMENT_OR_TAG})"
 _TABLE = r"(?i)<table>(?:[^<]++|<(?!/table>))*+"
 _ROW = r"(?i)<tr>((?:[^<]++|<(?!/?tr>))*+)"
 _CELL = r"(?i)<t[dh]>((?:[^<]++|<(?!/?t[dh]>))*+)"
 _ENTITY_OR_TEXT = r"&#?\w++;|&|[^&]++"
+# The numeric entities that HTML reads as Windows-1252 characters.
+_WINDOWS_1252 = range(0x80, 0xA0)
 
 
 def first_table(html: Column | str) -> Column:
@@ -36,7 +40,7 @@ def first_table(html: Column | str) -> Column:
     Comments, scripts, attributes and all tags but those of the table itself are removed first, so
     that nothing inside them is taken for a row or a cell.
     """
-    skeleton = F.regexp_replace(html, _MARKUP, "$2$3")
+    skeleton = F.regexp_replace(html, _MARKUP, "${start}${end}")
     rows = F.regexp_extract_all(F.regexp_substr(skeleton, F.lit(_TABLE)), F.lit(_ROW))
     return F.transform(rows, lambda row: F.regexp_extract_all(row, F.lit(_CELL)))
 
@@ -61,16 +65,16 @@ def _decode_piece(piece: Column) -> Column:
         .when(piece.rlike(r"^&#[xX]\p{XDigit}{1,8};"), F.conv(digits, 16, 10))
         .try_cast("int")
     )
-    is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    is_special = code.between(_WINDOWS_1252[0], _WINDOWS_1252[-1]) | code.between(0xD800, 0xDFFF)
+    is_character = code.between(1, 0x10FFFF) & ~is_special
     character = F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
-    entity = F.coalesce(F.try_element_at(_entity_table(), piece), character, piece)
+    entity = F.coalesce(character, F.try_element_at(_entity_table(), piece), piece)
     return F.when(piece.startswith("&"), entity).otherwise(piece)
 
 
 @built_once
 def _entity_table() -> Column:
-    """The named entities of HTML5, and the numbers that it reads as Windows-1252 characters."""
-    names = [f"&{name}" for name in html5 if name.endswith(";")]
-    numbers = [f"&#{code};" for code in range(0x80, 0xA0)]
-    table = json.dumps({entity: unescape(entity) for entity in names + numbers})
-    return F.from_json(F.lit(table), "map<string,string>")
+    """All entities that aren't plain code points. A map is searched in order: usual ones first."""
+    names = ["amp;", "nbsp;", "quot;", *html5, *(f"#{code};" for code in _WINDOWS_1252)]
+    table = {f"&{name}": unescape(f"&{name}") for name in names if name.endswith(";")}
+    return F.from_json(F.lit(json.dumps(table)), "map<string,string>")

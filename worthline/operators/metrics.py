@@ -97,14 +97,11 @@ def latest_year(years: DataFrame, company: Sequence[str] = ("ticker",)) -> DataF
     return marked.where(F.isnull("_next")).drop("_next")
 
 
-def company_features(profiles: DataFrame, years: DataFrame) -> DataFrame:
-    """Join current profiles with the ratios, growth and quality of each company's latest year."""
-    company = ["ticker"]
-    scored = with_quality(with_growth(years, company, ["revenue"]), company)
-    features = profiles.select("ticker", "company_name", "sector", "current_price").join(
-        with_ratios(latest_year(scored)), "ticker", "full"
-    )
-    return features.fillna({"years_known": 0})
+def company_features(profiles: DataFrame, scored_years: DataFrame) -> DataFrame:
+    """Join current profiles with each company's latest year. Either side may be missing."""
+    quotes = profiles.select("ticker", "company_name", "sector", "current_price")
+    latest = latest_year(scored_years).drop("company_name", "sector")
+    return quotes.join(latest, "ticker", "full").fillna({"years_known": 0})
 
 
 def trailing_twelve_months(history: DataFrame) -> DataFrame:

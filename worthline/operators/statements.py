@@ -77,9 +77,10 @@ def rejected(table_name: str, rows: DataFrame) -> DataFrame:
     rules = {name: rule for name, rule in _KEY_RULES.items() if name in rows.columns}
     reason = first_label({why: clean(name).isNull() for name, (clean, why) in rules.items()})
     raw_values = F.struct(*(name for name in rows.columns if name not in VERSION_ORDER))
-    return rows.where(reason.isNotNull()).select(
+    judged = with_columns_once(rows, reject_reason=reason)
+    return judged.where(F.isnotnull("reject_reason")).select(
         F.lit(table_name).alias("table_name"),
-        reason.alias("reject_reason"),
+        "reject_reason",
         F.to_json(raw_values).alias("raw_values"),
         *VERSION_ORDER,
     )

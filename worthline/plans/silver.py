@@ -38,24 +38,25 @@ def build_silver(
     With a ``universe``, only its tickers are kept. No table changes unless all pass their checks.
     """
 
-    def settle(rows: DataFrame) -> DataFrame:
-        return checkpoint(rows if universe is None else rows.join(universe, "ticker", "left_semi"))
+    def within_universe(rows: DataFrame) -> DataFrame:
+        return rows if universe is None else rows.join(universe, "ticker", "left_semi")
+
+    current = checkpoint(within_universe(current_profiles(profiles)))
+    # A company has few periods by now, and this one shuffle serves both joins and all windows.
+    history = within_universe(period_history(statements).repartition("ticker"))
+    scored = metrics.with_ratios(metrics.with_quality(metrics.with_growth(history)))
+    periods = checkpoint(with_company(scored, current))
 
-    current, history = together(
-        warehouse.spark,
-        lambda: settle(current_profiles(profiles)),
-        lambda: settle(period_history(statements)),
-    )
     sources = [(bronze.COMPANY_PROFILE.name, profiles), *statements.items()]
     return warehouse.replace(
         {
             silver.REJECTED_ROWS: stack(rejected(name, rows) for name, rows in sources),
             silver.PROFILE_CURRENT: current,
-            silver.STATEMENT_HISTORY: with_company(history, current),
-            silver.STATEMENT_RATIOS: metrics.with_ratios(history),
-            silver.GROWTH_METRICS: metrics.with_growth(history),
-            silver.QUALITY_SCORE: metrics.with_quality(history),
-            silver.COMPANY_FEATURES: metrics.company_features(current, full_years(history)),
+            silver.STATEMENT_HISTORY: periods,
+            silver.STATEMENT_RATIOS: periods,
+            silver.GROWTH_METRICS: periods,
+            silver.QUALITY_SCORE: periods,
+            silver.COMPANY_FEATURES: metrics.company_features(current, full_years(periods)),
         }
     )
 

@@ -40,7 +40,10 @@ class _Staged(NamedTuple):
 
 
 class Warehouse:
-    """The tables under one root folder, known to SQL as ``<schema_prefix><layer>.<table>``."""
+    """The tables under one root folder, known to SQL as ``<schema_prefix><layer>.<table>``.
+
+    A write takes from its DataFrame the columns that the table declares, and ignores any others.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema_prefix: str = ""):
         self.spark = spark

@@ -1,4 +1,4 @@
-"""Small hand-made tables. All companies, figures and API keys in the tests are invented."""
+"""Small hand-made tables. Their companies and API keys are made up for the tests."""
 
 from __future__ import annotations
 

@@ -7,6 +7,8 @@ from worthline import cli
 from worthline.operators.checks import CheckFailed, require
 from worthline.plans import daily
 from worthline.schemas import bronze, gold, silver
+from worthline.sources.jdbc_export import JdbcTable, embedded_database, read_tickers
+from worthline.sources.transport import replay_transport
 
 YEAR = {"fiscalYear": 2024, "period": "FY", "reportedCurrency": "USD"}
 QUOTE = {"price": 5, "currency": "USD", "isEtf": False, "isActivelyTrading": True}
@@ -73,6 +75,52 @@ def test_the_commands_carry_a_company_from_raw_files_to_the_watchlist(warehouse,
     assert "fresh" in capsys.readouterr().out
 
 
+def test_the_upkeep_commands(spark, warehouse, tmp_path, monkeypatch):
+    landing, lists = tmp_path / "landing", tmp_path / "lists"
+    for table in bronze.CORE_TABLES:
+        land(landing, table, [{"ticker": "OLD", "company_name": "Known"}])
+    land(landing, bronze.API_RESPONSES, RESPONSES)
+    lists.mkdir()
+    (lists / "mine.csv").write_text("Ticker\nold\na.b\n")
+    database = JdbcTable(embedded_database(spark))
+    monkeypatch.setenv(cli.JDBC_URL_VARIABLE, database.url)
+    source = ["--input", str(landing)]
+    target = ["--warehouse", warehouse.root, "--schema-prefix", warehouse.schema_prefix]
+
+    for command in (
+        ["setup", *source, *target],
+        ["upsert-income", *source, *target],
+        ["rebuild", *source, *target],
+        ["compact", *target],
+        ["ticker-lists", "--input", str(lists), *target],
+        ["export-tickers", "--input", warehouse.root],
+    ):
+        assert cli.main(command) == 0
+
+    assert warehouse.read(silver.INCOME_CURRENT).count() == 3
+    assert rows_of(warehouse.read(bronze.COMPACTED_INCOME), "ticker") == [("A-B",), ("UNLISTED",)]
+    exported = read_tickers(spark, database)
+    assert rows_of(exported, "ticker", "company_name") == [("A-B", None), ("OLD", "Known")]
+
+
+def test_the_pull_and_daily_commands_share_a_warehouse(warehouse, tmp_path, monkeypatch):
+    recorded = frame(bronze.API_RESPONSES, *RESPONSES, {"url": "list", "body": PAGES[0]["html"]})
+
+    def offline(api_key=None):
+        return replay_transport(recorded, key=["ticker", "endpoint"] if api_key else ["url"])
+
+    monkeypatch.setattr(cli, "http_transport", offline)
+    # The key is made up for the test.
+    monkeypatch.setenv(cli.API_KEY_VARIABLE, "made-up")
+    (tmp_path / "lists.csv").write_text("list_id,url\n1,list\n")
+    services = ["--lists", str(tmp_path / "lists.csv"), "--base-url", "https://p.example/"]
+    target = ["--warehouse", warehouse.root, "--schema-prefix", warehouse.schema_prefix]
+
+    assert cli.main(["pull", *target, *services, "--pause-seconds", "0", "--lanes", "1"]) == 0
+    assert cli.main(["daily", "--input", warehouse.root, *target, "--min-quality", "0"]) == 0
+    assert rows_of(warehouse.read(gold.WATCHLIST), "ticker") == [("A-B",)]
+
+
 def test_a_pull_needs_its_key_from_the_environment(monkeypatch, tmp_path):
     monkeypatch.delenv(cli.API_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.API_KEY_VARIABLE):

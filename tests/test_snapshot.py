@@ -7,7 +7,7 @@ from worthline.operators import responses, snapshot
 from worthline.plans.export import export_snapshot
 from worthline.schemas.bronze import API_RESPONSES, INDEX_TICKERS
 
-# A large company's full snapshot: each column with its endpoint, JSON key and value.
+# A large company's published figures under a made-up name: column, endpoint, JSON key and value.
 FULL_SNAPSHOT = [
     ("company_name", "profile", "companyName", "Example Inc."),
     ("sector", "profile", "sector", "Technology"),

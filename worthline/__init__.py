@@ -1,3 +1,3 @@
-"""Company fundamentals, stock screening and intrinsic valuation on Apache Spark."""
+"""Company fundamentals, equity screens and cash-flow valuation on Apache Spark."""
 
 __version__ = "0.1.0"

@@ -32,8 +32,8 @@ TRAIT_RANGES = {
 }
 # Keeps a value that lies exactly on a limit from being lost to floating-point error.
 _SLACK = 1e-14
-# A KLL sketch of this size is off by about 0.05% in rank.
-_SKETCH_SIZE = 8192
+# A KLL sketch of this size is off by at most about 0.15% in rank.
+_SKETCH_SIZE = 2048
 _MILLION = 1_000_000
 
 

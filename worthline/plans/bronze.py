@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection, Iterable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,24 +78,22 @@ def load_responses(
         loaded = warehouse.read(table, days, lineage=True)
         return rows.join(loaded, "response_id", "left_anti")
 
-    def load_group(group: Collection[Table]) -> RowCounts:
-        if group == [API_RUN_LOG]:
-            return _append_log(warehouse, unloaded(API_RUN_LOG, log_entries(responses)))
-        if group == [UNUSABLE_RESPONSES]:
-            contents = {UNUSABLE_RESPONSES: unusable(responses)}
-        else:
-            contents = _decoded_contents(responses, group)
+    def load_rows() -> RowCounts:
+        contents = _contents(responses, tables)
         return warehouse.load({table: unloaded(table, rows) for table, rows in contents.items()})
 
-    alone = [table for table in tables if table in (API_RUN_LOG, UNUSABLE_RESPONSES)]
-    groups = [[table for table in tables if table not in alone], *([table] for table in alone)]
-    added = together(warehouse.spark, *(partial(load_group, group) for group in groups if group))
-    return {table: rows for counts in added for table, rows in counts.items()}
+    def load_log() -> RowCounts:
+        return _append_log(warehouse, unloaded(API_RUN_LOG, log_entries(responses)))
+
+    if API_RUN_LOG not in tables:
+        return load_rows()
+    rows, entries = together(warehouse.spark, load_rows, load_log)
+    return rows | entries
 
 
 def rebuild_tables(warehouse: Warehouse, responses: DataFrame) -> RowCounts:
     """Drop the five data tables and fill them from ``responses`` alone. No earlier row survives."""
-    return warehouse.replace(_decoded_contents(responses, DATA_TABLES), redeclare=True)
+    return warehouse.replace(_contents(responses, DATA_TABLES), redeclare=True)
 
 
 def compact_income(warehouse: Warehouse, income: DataFrame) -> int:
@@ -110,21 +107,27 @@ def compact_income(warehouse: Warehouse, income: DataFrame) -> int:
     return warehouse.replace({COMPACTED_INCOME: folded}, accounts_for_all_rows)[COMPACTED_INCOME]
 
 
-def _decoded_contents(responses: DataFrame, tables: Collection[Table]) -> Contents:
-    """The rows that the responses give to each table, with every body decoded once for all."""
+def _contents(responses: DataFrame, tables: Collection[Table]) -> Contents:
+    """The rows that the responses give to each table but the log."""
+    contents = {UNUSABLE_RESPONSES: unusable(responses)} if UNUSABLE_RESPONSES in tables else {}
     audit = VALUE_VIOLATIONS in tables
     targets = [endpoint for endpoint in ENDPOINTS if endpoint.table in tables]
     operands = (INCOME, BALANCE) if RATIOS in targets else ()
     needed = [endpoint for endpoint in ENDPOINTS if audit or endpoint in (*targets, *operands)]
+    if not needed:
+        return contents
+
     decoded = decode_responses(responses, needed, audit)
-    if len(tables) > 1 or operands:
+    if len(needed) > 1:
         decoded = checkpoint(decoded)
-    contents = {endpoint.table: bronze_rows(decoded, endpoint) for endpoint in targets}
-    return contents | {VALUE_VIOLATIONS: value_violations(decoded)} if audit else contents
+    contents |= {endpoint.table: bronze_rows(decoded, endpoint) for endpoint in targets}
+    if audit:
+        contents[VALUE_VIOLATIONS] = value_violations(decoded)
+    return contents
 
 
 def _append_log(warehouse: Warehouse, entries: DataFrame) -> RowCounts:
-    """The new ids lie above all stored ones, so checking them against each other is enough."""
+    """The load checks that the new ids are unique, and they all lie above the stored ones."""
     numbered = with_position(entries, ["run_ts", "response_id"], "place")
     log_id = F.col("place") + warehouse.next_id(API_RUN_LOG, "log_id")
     return warehouse.load({API_RUN_LOG: numbered.withColumn("log_id", log_id)})

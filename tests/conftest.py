@@ -19,8 +19,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "6g",
-            # Tests spend their time planning small queries, where the optimizing JIT doesn't pay.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # A zone with an odd offset and daylight saving, since no result may depend on it.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },

@@ -1,5 +1,7 @@
 """Every query that SQL can state, compared with DuckDB, on ordinary and on odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same_table, connect
@@ -27,23 +29,35 @@ def folder(data_dir):
 
 
 @pytest.fixture(scope="module")
-def odd_folder(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(folder, seed=1)
-    return str(folder)
+def folders(folder, tmp_path_factory):
+    odd = tmp_path_factory.mktemp("odd")
+    write_odd_tables(odd, seed=1)
+    return {"ordinary": folder, "odd": str(odd)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, folder, name):
-    expected = connect(folder).sql(sql.statement(STATED[name])).to_arrow_table()
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, folder).toArrow(), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Start all selected queries, a few at a time: one small query leaves most cores idle."""
 
+    def run(name, rows):
+        return QUERIES[name](spark, folders[rows]).toArrow()
 
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["rows"])
+        for item in request.session.items
+        if item.originalname == test_query_equals_its_sql.__name__
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("rows", ["ordinary", "odd"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql_on_odd_rows(spark, odd_folder, name):
-    expected = connect(odd_folder).sql(sql.statement(STATED[name])).to_arrow_table()
-    assert_same_table(QUERIES[name](spark, odd_folder).toArrow(), expected)
+def test_query_equals_its_sql(results, folders, name, rows):
+    expected = connect(folders[rows]).sql(sql.statement(STATED[name])).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_table(results[name, rows].result(), expected)
 
 
 def test_ticker_texts_equal_their_sql(spark, folder):

@@ -9,7 +9,7 @@ import pytest
 from tests.compare import connect
 from tests.rows import day, frame, rows_of, table_of
 from worthline.operators import joins, neighbours, peers
-from worthline.operators.issuers import issuer_groups
+from worthline.operators.issuers import connected_components, issuer_groups
 from worthline.queries.peers import nearest_peers, ratio_quantile_bands
 from worthline.queries.sql import statement
 from worthline.schemas.bronze import COMPANY_PROFILE, RATIOS_TTM
@@ -83,6 +83,12 @@ def test_issuers_follow_chains_of_any_length(monkeypatch, length, broadcast_rows
     )
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(5000).selectExpr("id AS a", "id + 1 AS b")
+    [component] = connected_components(chain).groupBy("component").count().collect()
+    assert component["count"] == 5001
+
+
 def test_tickers_without_links_are_their_own_issuers():
     assert rows_of(issuer_groups(frame(COMPANY_PROFILE, {}))) == [("AAA", "AAA", 1)]
 

@@ -10,6 +10,7 @@ from worthline.plans import setup
 from worthline.schemas import bronze
 from worthline.schemas.table import Table
 from worthline.session import shared_folder
+from worthline.sources.folders import Folders
 from worthline.sources.warehouse import Warehouse
 
 DDL = "name string, part string, amount bigint"
@@ -65,6 +66,21 @@ def test_a_failed_write_or_extra_check_keeps_the_table(warehouse):
     assert stored(warehouse, CURRENT) == [("A", "x", 1)]
 
 
+def test_a_failed_rename_takes_back_the_tables_before_it(warehouse, monkeypatch):
+    warehouse.replace({OTHER: rows(("A", "x", 1)), CURRENT: rows(("A", "x", 1))})
+    rename = Folders.rename
+
+    def refuse_silver(folders, source, target):
+        if "/silver/" in target:
+            raise OSError("refused")
+        rename(folders, source, target)
+
+    monkeypatch.setattr(Folders, "rename", refuse_silver)
+    with pytest.raises(OSError, match="refused"):
+        warehouse.replace({OTHER: rows(("B", "x", 2)), CURRENT: rows(("B", "x", 2))})
+    assert stored(warehouse, OTHER) == stored(warehouse, CURRENT) == [("A", "x", 1)]
+
+
 def test_a_labelled_append_happens_once(warehouse):
     for label in ("first", "a/b c", "first"):
         warehouse.load({EVENTS: rows((label, "x", 1))}, label)

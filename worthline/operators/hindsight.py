@@ -7,7 +7,7 @@ the best version per tag is kept. That bounds a company's rows before they are c
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,9 +29,9 @@ def quarter_ends(profiles: DataFrame) -> list[date]:
     if first is None:
         return []
     ends = (
-        date(year + month // 12, month % 12 + 1, 1) - timedelta(days=1)
+        date(year, month, day)
         for year in range(first.year, last.year + 1)
-        for month in (3, 6, 9, 12)
+        for month, day in ((3, 31), (6, 30), (9, 30), (12, 31))
     )
     return [end for end in ends if first <= end <= last]
 

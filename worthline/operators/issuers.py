@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from worthline.functions.text import clean_text
 from worthline.operators.joins import lookup
 from worthline.operators.universe import with_normal_ticker
-from worthline.session import checkpoint, measured_checkpoint
+from worthline.session import checkpoint, measured_checkpoint, scratch_table
 
 LINKING = ("company_name", "website")
 
@@ -57,14 +57,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     connected of itself and its neighbours, with ties settled by a fresh hash. Stars collapse at
     once, and a chain takes logarithmically many passes (Bögeholz, Brand and Todor, 2020).
     """
-    links, remaining = _proper(links)
-    labels = None
+    links, labels = _proper(links), None
     for seed in count():
         merges = _merges(links, seed)
         labels = merges.table if labels is None else checkpoint(merges.apply(labels, "component"))
-        if remaining:
-            links, remaining = _proper(merges.apply(merges.apply(links, "a"), "b"))
-        if not remaining:
+        links = _proper(merges.apply(merges.apply(links, "a"), "b"))
+        if links.isEmpty():
             return labels
 
 
@@ -79,12 +77,10 @@ class _Merges(NamedTuple):
         return moved.withColumn(column, F.coalesce("_into", column)).drop("_into")
 
 
-def _proper(links: DataFrame) -> tuple[DataFrame, int]:
+def _proper(links: DataFrame) -> DataFrame:
     """Keep each link between two different nodes once in either direction."""
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    both_ways = links.where(F.col("a") != F.col("b")).select(F.inline(ends)).distinct()
-    stored, measured = measured_checkpoint(both_ways, links=F.count("*"))
-    return stored, measured["links"]
+    return scratch_table(links.where(F.col("a") != F.col("b")).select(F.inline(ends)).distinct())
 
 
 def _merges(links: DataFrame, seed: int) -> _Merges:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from worthline.session import measured_checkpoint
 
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 100_000
 HOT_KEYS = 10_000
 
 

@@ -71,6 +71,17 @@ def measured_checkpoint(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return checkpoint(df.observe(observation, *named)), observation.get
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` into the shared folder and read it back, for a loop that joins it with itself.
+
+    A checkpoint keeps the planner's size estimate, which such a loop raises to a power in every
+    pass, until just computing that number takes minutes. A table has its true size.
+    """
+    folder = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that no executor waits for one job's tail.
 

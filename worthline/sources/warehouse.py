@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping
+from contextlib import ExitStack
 from functools import cache, partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -147,9 +148,12 @@ class Warehouse:
         staged = self._stage_all(contents, subfolder=f"load={_next_number([])}{_suffix('')}")
         if check:
             check({load.table: load.stored for load in staged})
-        for table, folder, _, _ in staged:
-            number = _next_number(self._versions(table))
-            self._folders.rename(folder, f"{self._folder(table)}/version={number}")
+        with ExitStack() as undo:
+            for table, folder, _, _ in staged:
+                version = f"{self._folder(table)}/version={_next_number(self._versions(table))}"
+                self._folders.rename(folder, version)
+                undo.callback(self._folders.rename, version, folder)
+            undo.pop_all()
         for table in contents:
             if redeclare or table.overwrites_partitions:
                 catalog.drop_table(self.spark, self.sql_name(table))

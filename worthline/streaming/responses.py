@@ -33,8 +33,7 @@ def ingest(warehouse: Warehouse, responses: DataFrame) -> None:
     """
     tables = (*INGESTED_TABLES, bronze.UNUSABLE_RESPONSES)
     warehouse.create(*tables)
-    wanted = responses.where(F.col("endpoint") != RATIOS.name)
-    drain(warehouse, "ingest", wanted, lambda batch, _: load_responses(warehouse, batch, tables))
+    drain(warehouse, "ingest", responses, lambda batch, _: load_responses(warehouse, batch, tables))
 
 
 def keep_snapshot(warehouse: Warehouse, responses: DataFrame, buckets: int = 16) -> None:

@@ -115,6 +115,23 @@ def backtest(history: DataFrame, screen: Screen = Screen()) -> DataFrame:
     )
 
 
+def among_members(history: DataFrame, spells: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Clear the margin of safety on the ``days`` on which a company was in no index.
+
+    Its price stays, so a :func:`backtest` still counts the quarter in which it dropped out.
+    """
+
+    def in_spell(day: Column) -> Column:
+        has_left = (F.to_date("member_to") <= day).eqNullSafe(True)
+        return (F.to_date("member_from") <= day) & ~has_left
+
+    covered = F.filter(F.lit(list(days)).cast("array<date>"), in_spell)
+    members = spells.select("ticker", F.explode(covered).alias("as_of")).distinct()
+    flagged = history.join(members.withColumn("is_member", F.lit(True)), members.columns, "left")
+    margin = F.when(F.col("is_member"), F.col("margin_of_safety"))
+    return flagged.withColumn("margin_of_safety", margin).drop("is_member")
+
+
 def _value_states(
     profiles: DataFrame, statements: Statements, states: int, assumptions: Assumptions
 ) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worthline.models.anomalies import score_statements
 from worthline.models.forecasts import forecast_growth, forecast_losses
-from worthline.operators import due_diligence
+from worthline.operators import due_diligence, hindsight
 from worthline.operators.issuers import issuer_groups
 from worthline.operators.pages import member_lists
 from worthline.operators.profiles import current_profiles
 from worthline.operators.statements import Statements, accepted_years, yearly_history
-from worthline.operators.universe import listed_members
+from worthline.operators.universe import listed_members, membership_spells
 from worthline.operators.valuation import value_bronze, value_companies
 from worthline.schemas.bronze import COMPANY_PROFILE, CONSTITUENT_PAGES
 from worthline.session import checkpoint
@@ -45,6 +45,16 @@ def issuer_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     return due_diligence.issuer_watchlist(value_bronze(data.read), issuers)
 
 
+def member_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The backtest of the screen among the companies that were in an index on each date."""
+    data = open_tables(spark, folder)
+    profiles = data.read(COMPANY_PROFILE)
+    days = hindsight.quarter_ends(profiles)
+    history = hindsight.valuations_as_of(profiles, Statements.of(data.read), days)
+    spells = membership_spells(member_lists(data.read(CONSTITUENT_PAGES)))
+    return hindsight.backtest(hindsight.among_members(history, spells, days))
+
+
 def index_valuation(spark: SparkSession, folder: str) -> DataFrame:
     """How cheap or dear each index is as a whole, by its current members."""
     data = open_tables(spark, folder)

@@ -1,14 +1,5 @@
--- uses: valuation_history
+-- uses: quarter_returns
 SELECT as_of, bucket, count(*) AS companies, avg(gain) AS mean_return,
-    median(gain) AS median_return,
-    count(*) FILTER (gain > 0) AS gainers
-FROM (
-    SELECT x.as_of, y.current_price / x.current_price - 1 AS gain,
-        CASE WHEN x.margin_of_safety >= 0.25 THEN 'safe' WHEN x.margin_of_safety >= 0 THEN 'fair'
-            ELSE 'dear' END
-            AS bucket
-    FROM valuation_history x JOIN valuation_history y
-        ON y.ticker = x.ticker AND y.as_of = last_day(x.as_of + INTERVAL 3 MONTHS)
-    WHERE x.margin_of_safety IS NOT NULL AND y.current_price > 0
-)
+    median(gain) AS median_return, count(*) FILTER (gain > 0) AS gainers
+FROM quarter_returns
 GROUP BY as_of, bucket

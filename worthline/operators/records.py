@@ -13,7 +13,7 @@ from worthline.functions.finance import decimal_ratio
 from worthline.functions.json_values import decode_records, violation
 from worthline.functions.reuse import built_once
 from worthline.operators.joins import lookup
-from worthline.operators.responses import was_answered
+from worthline.operators.responses import outcome, was_answered
 from worthline.operators.rows import on_all_cores
 from worthline.sources.provider import (
     BALANCE,
@@ -27,27 +27,34 @@ from worthline.sources.provider import (
 )
 
 PULL_KEY = ("ticker", "fmp_fetch_date")
+_ORIGIN = ("response_id", *PULL_KEY, "load_ts", "pull_date")
 
 
 def decode_responses(
     responses: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS, audit: bool = False
 ) -> DataFrame:
-    """Decode each body once, into one row per distinct response that was answered.
+    """Give one row per distinct response, with its ``outcome`` and records in place of its body.
 
-    The column named after the response's endpoint holds its typed records. With ``audit``, each
-    record also lists its ``violations``.
+    Each of ``endpoints`` gets a column with the typed records of its own responses. With ``audit``,
+    each record also lists its ``violations``.
     """
-    wanted = F.col("endpoint").isin([endpoint.name for endpoint in endpoints])
-    decoded = on_all_cores(responses.where(was_answered() & wanted)).select(
-        "response_id",
-        "endpoint",
-        "ticker",
-        F.col("fetch_date").alias("fmp_fetch_date"),
-        F.col("fetch_date").alias("pull_date"),
-        F.col("run_ts").alias("load_ts"),
-        *(_records(endpoint, audit) for endpoint in endpoints),
+    decoded = on_all_cores(responses).withColumns(
+        {
+            "outcome": outcome(),
+            "fmp_fetch_date": F.col("fetch_date"),
+            "pull_date": F.col("fetch_date"),
+            "load_ts": F.col("run_ts"),
+            **{endpoint.name: _records(endpoint, audit) for endpoint in endpoints},
+        }
     )
-    return decoded.dropDuplicates(["response_id"])
+    return decoded.drop("body").dropDuplicates(["response_id"])
+
+
+def decode_answers(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+    """Do :func:`decode_responses` for just the rows and columns that give records."""
+    names = [endpoint.name for endpoint in endpoints]
+    answers = responses.where(was_answered() & F.col("endpoint").isin(names))
+    return decode_responses(answers, endpoints).select(*_ORIGIN, "endpoint", *names)
 
 
 def bronze_rows(decoded: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -62,9 +69,15 @@ def bronze_rows(decoded: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 def own_rows(decoded: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Return the columns of :func:`bronze_rows` that the endpoint's own records fill."""
-    origin = ("response_id", "ticker", "fmp_fetch_date", "load_ts", "pull_date")
-    records = _numbered(decoded, origin, F.col(endpoint.name))
-    return records.selectExpr(*origin, "record_pos", *(f"record.{c}" for c in endpoint.fields))
+    records = _numbered(decoded, _ORIGIN, F.col(endpoint.name))
+    return records.selectExpr(*_ORIGIN, "record_pos", *(f"record.{c}" for c in endpoint.fields))
+
+
+def without_records(decoded: DataFrame) -> DataFrame:
+    """Keep the responses of the decoded endpoints that give no row to their table."""
+    names = [name for name in ENDPOINT_NAMES if name in decoded.columns]
+    has_records = F.coalesce(*(F.exists(name, F.isnotnull) for name in names), F.lit(False))
+    return decoded.where(F.col("endpoint").isin(names) & ~has_records)
 
 
 def value_violations(audited: DataFrame) -> DataFrame:
@@ -163,7 +176,7 @@ def _records(endpoint: Endpoint, audit: bool) -> Column:
 
     key_types = {key: types[column] for key, column in columns.items()}
     records = F.transform(decode_records("body", key_types, not endpoint.per_period), as_row)
-    return F.when(F.col("endpoint") == endpoint.name, records).alias(endpoint.name)
+    return F.when((F.col("endpoint") == endpoint.name) & was_answered(), records)
 
 
 def _numbered(decoded: DataFrame, origin: Sequence[str], records: Column) -> DataFrame:

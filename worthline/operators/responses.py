@@ -16,7 +16,6 @@ from worthline.operators.joins import lookup
 from worthline.operators.rows import on_all_cores, with_columns_once
 from worthline.schemas.bronze import API_RUN_LOG
 from worthline.session import checkpoint
-from worthline.sources.provider import ENDPOINT_NAMES, ENDPOINTS
 
 
 def was_answered() -> Column:
@@ -53,27 +52,18 @@ def classify(responses: DataFrame) -> DataFrame:
     return classified.drop("body", "elements").dropDuplicates(["response_id"])
 
 
-def unusable(responses: DataFrame) -> DataFrame:
-    """Return the distinct responses that give no row to a data table, with their ``outcome``."""
-    has_periods = F.col("endpoint").isin([e.name for e in ENDPOINTS if e.per_period])
-    has_rows = F.col("has_record") | (has_periods & (F.col("record_count") > 0))
-    is_usable = has_rows & F.col("endpoint").isin(ENDPOINT_NAMES)
-    return classify(responses).where(~is_usable).withColumnRenamed("fetch_date", "pull_date")
-
-
 def without_api_keys(responses: DataFrame) -> DataFrame:
     """Mask API keys in URLs and errors. Bodies stay as they are."""
     return responses.withColumns({name: redact_api_keys(name) for name in ("url", "error")})
 
 
-def log_entries(responses: DataFrame) -> DataFrame:
-    """Make one row of the request log per distinct response, still without its ``log_id``."""
+def log_entries(decoded: DataFrame) -> DataFrame:
+    """Turn decoded responses into rows of the request log, still without their ``log_id``."""
     limits = API_RUN_LOG.limits
-    judged = without_api_keys(responses).withColumn("outcome", outcome())
     problem = F.coalesce("error", F.nullif("outcome", F.lit("success")))
-    return judged.select(
+    return without_api_keys(decoded).select(
         "response_id",
-        F.col("fetch_date").alias("pull_date"),
+        "pull_date",
         "run_ts",
         "ticker",
         F.col("endpoint").alias("endpoint_name"),
@@ -81,7 +71,7 @@ def log_entries(responses: DataFrame) -> DataFrame:
         F.col("status").alias("http_status_code"),
         (F.col("outcome") == "success").alias("success_flag"),
         F.substring(problem, 1, limits["error_message"]).alias("error_message"),
-    ).distinct()
+    )
 
 
 def key_profile(responses: DataFrame) -> DataFrame:

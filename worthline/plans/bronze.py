@@ -9,14 +9,21 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection, Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.operators.checks import require_count
 from worthline.operators.ordering import with_position
-from worthline.operators.records import bronze_rows, decode_responses, value_violations
-from worthline.operators.responses import log_entries, unusable, without_api_keys
+from worthline.operators.records import (
+    bronze_rows,
+    decode_answers,
+    decode_responses,
+    value_violations,
+    without_records,
+)
+from worthline.operators.responses import log_entries, without_api_keys
 from worthline.operators.upkeep import as_sightings, fold_sightings
 from worthline.schemas.bronze import (
     API_RUN_LOG,
@@ -27,12 +34,20 @@ from worthline.schemas.bronze import (
     VALUE_VIOLATIONS,
 )
 from worthline.schemas.table import Table
-from worthline.session import checkpoint, together
+from worthline.session import scratch_table, together
 from worthline.sources.provider import BALANCE, ENDPOINTS, INCOME, RATIOS
 from worthline.sources.warehouse import Contents, RowCounts, Warehouse
 
 DAILY_TABLES = (*DATA_TABLES, API_RUN_LOG, VALUE_VIOLATIONS)
 
+# How each table's rows follow from the decoded responses.
+_ROWS_OF = {
+    **{endpoint.table: partial(bronze_rows, endpoint=endpoint) for endpoint in ENDPOINTS},
+    API_RUN_LOG: log_entries,
+    VALUE_VIOLATIONS: value_violations,
+    UNUSABLE_RESPONSES: without_records,
+}
+
 
 def archive_responses(warehouse: Warehouse, responses: DataFrame) -> int:
     """Archive whole runs verbatim but without API keys. A run stored again replaces only itself."""
@@ -53,47 +68,30 @@ def load_days(
     Without ``days``, all days of ``responses`` are loaded. Returns the rows added to each table.
     """
     warehouse.create(*DAILY_TABLES)
+    days = pull_days(responses) if days is None else sorted(days)
+    decoded = _decode_for(DAILY_TABLES, responses.where(F.col("fetch_date").isin(days)))
     added = Counter(dict.fromkeys(DAILY_TABLES, 0))
-    for day in pull_days(responses) if days is None else sorted(days):
-        pulled = responses.where(F.col("fetch_date") == day)
-        added.update(load_responses(warehouse, pulled, DAILY_TABLES, [day]))
+    for day in days:
+        pulled = decoded.where(F.col("pull_date") == day)
+        added.update(_append_new(warehouse, pulled, DAILY_TABLES, [day]))
     return dict(added)
 
 
 def load_responses(
-    warehouse: Warehouse,
-    responses: DataFrame,
-    tables: Collection[Table],
-    days: Collection[date] | None = None,
+    warehouse: Warehouse, responses: DataFrame, tables: Collection[Table]
 ) -> RowCounts:
     """Append to each of ``tables`` the rows of those responses that it doesn't hold yet.
 
-    Only the stored rows of the responses' own ``days`` are searched. Log ids continue from the
-    greatest stored one, in the order in which the requests were sent.
+    Log ids continue from the greatest stored one, in the order in which the requests were sent.
     """
-    if days is None and any(map(warehouse.exists, tables)):
-        days = pull_days(responses)
-
-    def unloaded(table: Table, rows: DataFrame) -> DataFrame:
-        loaded = warehouse.read(table, days, lineage=True)
-        return rows.join(loaded, "response_id", "left_anti")
-
-    def load_rows() -> RowCounts:
-        contents = _contents(responses, tables)
-        return warehouse.load({table: unloaded(table, rows) for table, rows in contents.items()})
-
-    def load_log() -> RowCounts:
-        return _append_log(warehouse, unloaded(API_RUN_LOG, log_entries(responses)))
-
-    if API_RUN_LOG not in tables:
-        return load_rows()
-    rows, entries = together(warehouse.spark, load_rows, load_log)
-    return rows | entries
+    days = pull_days(responses) if any(map(warehouse.exists, tables)) else []
+    return _append_new(warehouse, _decode_for(tables, responses), tables, days)
 
 
 def rebuild_tables(warehouse: Warehouse, responses: DataFrame) -> RowCounts:
     """Drop the five data tables and fill them from ``responses`` alone. No earlier row survives."""
-    return warehouse.replace(_contents(responses, DATA_TABLES), redeclare=True)
+    decoded = _decode_for(DATA_TABLES, responses)
+    return warehouse.replace({t: _ROWS_OF[t](decoded) for t in DATA_TABLES}, redeclare=True)
 
 
 def compact_income(warehouse: Warehouse, income: DataFrame) -> int:
@@ -107,27 +105,38 @@ def compact_income(warehouse: Warehouse, income: DataFrame) -> int:
     return warehouse.replace({COMPACTED_INCOME: folded}, accounts_for_all_rows)[COMPACTED_INCOME]
 
 
-def _contents(responses: DataFrame, tables: Collection[Table]) -> Contents:
-    """The rows that the responses give to each table but the log."""
-    contents = {UNUSABLE_RESPONSES: unusable(responses)} if UNUSABLE_RESPONSES in tables else {}
+def _decode_for(tables: Collection[Table], responses: DataFrame) -> DataFrame:
+    """Read and decode the raw responses once, as far as ``tables`` need them."""
     audit = VALUE_VIOLATIONS in tables
-    targets = [endpoint for endpoint in ENDPOINTS if endpoint.table in tables]
-    operands = (INCOME, BALANCE) if RATIOS in targets else ()
-    needed = [endpoint for endpoint in ENDPOINTS if audit or endpoint in (*targets, *operands)]
-    if not needed:
-        return contents
-
-    decoded = decode_responses(responses, needed, audit)
-    if len(needed) > 1:
-        decoded = checkpoint(decoded)
-    contents |= {endpoint.table: bronze_rows(decoded, endpoint) for endpoint in targets}
-    if audit:
-        contents[VALUE_VIOLATIONS] = value_violations(decoded)
-    return contents
-
-
-def _append_log(warehouse: Warehouse, entries: DataFrame) -> RowCounts:
-    """The load checks that the new ids are unique, and they all lie above the stored ones."""
-    numbered = with_position(entries, ["run_ts", "response_id"], "place")
-    log_id = F.col("place") + warehouse.next_id(API_RUN_LOG, "log_id")
-    return warehouse.load({API_RUN_LOG: numbered.withColumn("log_id", log_id)})
+    operands = (INCOME, BALANCE) if RATIOS.table in tables else ()
+    endpoints = [e for e in ENDPOINTS if audit or e.table in tables or e in operands]
+    if set(tables) <= set(DATA_TABLES):
+        decoded = decode_answers(responses, endpoints)
+    else:
+        decoded = decode_responses(responses, endpoints, audit)
+    has_several_readers = len(tables) > 1 or operands
+    return scratch_table(decoded, "pull_date") if has_several_readers else decoded
+
+
+def _append_new(
+    warehouse: Warehouse, decoded: DataFrame, tables: Collection[Table], days: Collection[date]
+) -> RowCounts:
+    """Only the stored rows of ``days`` are searched for responses that were loaded before."""
+
+    def new_rows(table: Table) -> DataFrame:
+        loaded = warehouse.read(table, days, lineage=True)
+        return _ROWS_OF[table](decoded).join(loaded, "response_id", "left_anti")
+
+    def append_rows() -> RowCounts:
+        return warehouse.load({table: new_rows(table) for table in tables if table != API_RUN_LOG})
+
+    def append_log() -> RowCounts:
+        # The load checks that the new ids are unique, and they all lie above the stored ones.
+        numbered = with_position(new_rows(API_RUN_LOG), ["run_ts", "response_id"], "place")
+        log_id = F.col("place") + warehouse.next_id(API_RUN_LOG, "log_id")
+        return warehouse.load({API_RUN_LOG: numbered.withColumn("log_id", log_id)})
+
+    if API_RUN_LOG not in tables:
+        return append_rows()
+    rows, entries = together(warehouse.spark, append_rows, append_log)
+    return rows | entries

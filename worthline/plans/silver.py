@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from worthline.operators import metrics
 from worthline.operators.checks import require_count
 from worthline.operators.profiles import change_history, current_profiles
-from worthline.operators.records import bronze_rows, decode_responses
+from worthline.operators.records import bronze_rows, decode_answers
 from worthline.operators.rows import stack
 from worthline.operators.statements import (
     Statements,
@@ -91,7 +91,7 @@ def merge_income_pulls(warehouse: Warehouse, history: DataFrame, responses: Data
         if not warehouse.exists(silver.INCOME_CURRENT):
             start_current_income(warehouse, history)
 
-    pulled = bronze_rows(decode_responses(responses, [INCOME]), INCOME)
+    pulled = bronze_rows(decode_answers(responses, [INCOME]), INCOME)
     _, (pulled, measured) = together(
         warehouse.spark, start, lambda: measured_checkpoint(pulled, days=F.collect_set("pull_date"))
     )

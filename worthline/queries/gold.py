@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worthline.operators import hindsight, screening, valuation
 from worthline.operators.profiles import current_profiles
-from worthline.operators.records import bronze_rows, decode_responses
+from worthline.operators.records import bronze_rows, decode_answers
 from worthline.operators.statements import Statements, yearly_history
 from worthline.plans import gold as plans
 from worthline.plans.daily import ranked_companies, run_day
@@ -74,7 +74,7 @@ def watchlist_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The companies that start or stop passing the screen once the new pulls are loaded."""
     endpoints = [PROFILE, INCOME, BALANCE, CASHFLOW]
     responses = open_tables(spark, folder).read(API_RESPONSES)
-    decoded = checkpoint(decode_responses(responses, endpoints))
+    decoded = checkpoint(decode_answers(responses, endpoints))
     profiles, *statements = (bronze_rows(decoded, endpoint) for endpoint in endpoints)
     return hindsight.screen_changes(*_bronze(spark, folder), profiles, Statements(*statements))
 

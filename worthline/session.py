@@ -71,14 +71,15 @@ def measured_checkpoint(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return checkpoint(df.observe(observation, *named)), observation.get
 
 
-def scratch_table(df: DataFrame) -> DataFrame:
-    """Write ``df`` into the shared folder and read it back, for a loop that joins it with itself.
+def scratch_table(df: DataFrame, *partition_by: str) -> DataFrame:
+    """Write ``df`` into the shared folder and read it back.
 
-    A checkpoint keeps the planner's size estimate, which such a loop raises to a power in every
-    pass, until just computing that number takes minutes. A table has its true size.
+    Unlike a checkpoint, a table can be read by column and partition, and the planner knows its true
+    size. A checkpoint keeps the estimate, which a loop of self-joins raises to a power in every
+    pass, until just computing that number takes minutes.
     """
     folder = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(folder)
+    df.write.partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

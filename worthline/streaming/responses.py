@@ -27,7 +27,7 @@ _LIVE_FIELDS = {
 
 
 def ingest(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Append arriving profiles and statements to bronze, and set unusable responses aside.
+    """Append arriving profile and statement responses to bronze, and set the unusable ones aside.
 
     A response is loaded once, however far apart its copies arrive.
     """
@@ -71,7 +71,7 @@ def keep_ratios(warehouse: Warehouse, responses: DataFrame) -> None:
 
     def store(batch: DataFrame, label: str) -> None:
         days = pull_days(batch)
-        decoded = checkpoint(records.decode_responses(batch, endpoints))
+        decoded = checkpoint(records.decode_answers(batch, endpoints))
         operands = records.return_operands(decoded)
         warehouse.merge(bronze.RETURN_OPERANDS, operands, records.newest_operands, label)
         ratios = (

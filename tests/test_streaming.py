@@ -85,6 +85,15 @@ def test_ingest_sets_unusable_responses_aside_once(spark, tmp_path, warehouse):
     ]
 
 
+def test_a_stream_that_lost_its_progress_skips_nothing(spark, tmp_path, warehouse):
+    for number in (1, 2):
+        land(tmp_path, bronze.CASHFLOW, [{"ticker": f"T{number}"}])
+        arrived = Dataset(spark, tmp_path).stream(bronze.CASHFLOW)
+        fundamentals.keep_cashflow_current(warehouse, arrived)
+        (tmp_path / "warehouse" / "streams").rename(tmp_path / f"progress{number}")
+    assert rows_of(warehouse.read(silver.CASHFLOW_CURRENT), "ticker") == [("T1",), ("T2",)]
+
+
 def test_a_stream_can_follow_a_table_of_the_warehouse(warehouse):
     for second in (1, 2):
         row = {"log_id": second, "run_ts": moment(1, second)}

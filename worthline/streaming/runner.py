@@ -20,8 +20,14 @@ def drain(
     No stream has a watermark, because a late row must still count. What a stream has to remember
     per ticker therefore lives in its partitioned target table rather than in executor memory.
     """
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        # A stream that starts afresh counts from 0 again, but under a new id.
+        stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store(batch, f"{name}.{stream_id}.{number}")
+
     query = (
-        stream.writeStream.foreachBatch(lambda batch, number: store(batch, f"{name}.{number}"))
+        stream.writeStream.foreachBatch(store_batch)
         .outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(availableNow=True)

@@ -50,19 +50,23 @@ class Table:
 
     @cached_property
     def schema_with_lineage(self) -> StructType:
+        """All columns that are written."""
         lineage = StructType.fromDDL(self.lineage_ddl).fields if self.lineage_ddl else []
         return StructType(self.schema.fields + lineage)
 
     @property
     def overwrites_partitions(self) -> bool:
+        """Whether a load takes the place of the partitions that it holds."""
         return bool(self.partition_by) and not self.append_only
 
     @property
     def columns(self) -> list[str]:
+        """The declared columns, in order."""
         return self._declared.fieldNames()
 
     @property
     def required(self) -> list[str]:
+        """The columns that must never be null."""
         return [f.name for f in self._declared if not f.nullable or f.name in self.key]
 
     @property

@@ -68,7 +68,8 @@ def write_odd_tables(folder: Path, seed: int) -> None:
     for table in (*bronze.DATA_TABLES, bronze.API_RUN_LOG):
         rows = [_row(chance, table) for _ in range(4000)]
         land(folder, table, rows if table.key else rows + rows[:50])
-    names = [{"ticker": t, "company_name": chance.choice([*_TEXTS, None])} for t in TICKERS[5:]]
+    stored = [*TICKERS[5:], "", " a.b"]
+    names = [{"ticker": t, "company_name": chance.choice([*_TEXTS, None])} for t in stored]
     land(folder, bronze.INDEX_TICKERS, names)
     responses = [_response(chance) | {"response_id": number} for number in range(1500)]
     land(folder, bronze.API_RESPONSES, responses + responses[:1] * 700)

@@ -70,7 +70,7 @@ def pending_requests(tickers: DataFrame, log: DataFrame, day: date | None = None
     )
     is_today = F.col("age") <= 0
     history = (
-        with_normal_ticker(relevant)
+        with_normal_ticker(relevant, keep_blank=True)
         .groupBy("ticker", "endpoint")
         .agg(
             F.bool_or(is_today & succeeded).alias("done"),

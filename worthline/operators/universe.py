@@ -18,9 +18,15 @@ PAGE_SOURCE = "Wikipedia"
 FILE_SOURCE = "CSV lists"
 
 
-def with_normal_ticker(df: DataFrame) -> DataFrame:
-    """Normalize the ``ticker`` column and drop the rows that are left without one."""
-    return with_columns_once(df, ticker=normalize_ticker("ticker")).where(F.isnotnull("ticker"))
+def with_normal_ticker(df: DataFrame, keep_blank: bool = False) -> DataFrame:
+    """Normalize the ``ticker`` column and drop the rows that are left without one.
+
+    With ``keep_blank`` a blank ticker stays, as empty text, to be matched with stored tickers.
+    """
+    ticker = normalize_ticker("ticker")
+    if keep_blank:
+        ticker = F.coalesce(ticker, F.when(F.isnotnull("ticker"), ""))
+    return with_columns_once(df, ticker=ticker).where(F.isnotnull("ticker"))
 
 
 def listed_members(lists: DataFrame, source: str = PAGE_SOURCE) -> DataFrame:

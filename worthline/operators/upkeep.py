@@ -69,7 +69,7 @@ def freshness(tickers: DataFrame, tables: DataTables, stale_after_days: int = 7)
         for table, df in tables.items()
     )
     latest = (
-        with_normal_ticker(fetches)
+        with_normal_ticker(fetches, keep_blank=True)
         .groupBy("ticker", "table_name")
         .agg(F.max("fmp_fetch_date").alias("last_fetch_date"))
     )

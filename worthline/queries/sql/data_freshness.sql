@@ -1,6 +1,7 @@
 -- uses: data_rows, endpoints
 WITH latest AS (
-    SELECT $ticker(ticker) AS ticker, table_name, max(fmp_fetch_date) AS last_fetch_date
+    SELECT coalesce($ticker(ticker), '') AS ticker, table_name,
+        max(fmp_fetch_date) AS last_fetch_date
     FROM data_rows
     GROUP BY 1, 2
 )

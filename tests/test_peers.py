@@ -9,7 +9,8 @@ import pytest
 from tests.compare import connect
 from tests.rows import day, frame, rows_of, table_of
 from worthline.operators import joins, neighbours, peers
-from worthline.operators.issuers import connected_components, issuer_groups
+from worthline.operators.components import connected_components
+from worthline.operators.issuers import issuer_groups
 from worthline.queries.peers import nearest_peers, ratio_quantile_bands
 from worthline.queries.sql import statement
 from worthline.schemas.bronze import COMPANY_PROFILE, RATIOS_TTM

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import count
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.functions.text import clean_text
+from worthline.operators.components import connected_components
 from worthline.operators.joins import lookup
 from worthline.operators.universe import with_normal_ticker
-from worthline.session import checkpoint, measured_checkpoint, scratch_table
+from worthline.session import checkpoint
 
 LINKING = ("company_name", "website")
 
@@ -48,45 +46,3 @@ def issuer_groups(profiles: DataFrame) -> DataFrame:
             F.coalesce("issuer_size", F.lit(1)).alias("issuer_size"),
         )
     )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Give each ``node`` of the links ``(a, b)`` a label that just its ``component`` shares.
-
-    The graph is contracted until no link is left. In each pass a node merges into the best
-    connected of itself and its neighbours, with ties settled by a fresh hash. Stars collapse at
-    once, and a chain takes logarithmically many passes (Bögeholz, Brand and Todor, 2020).
-    """
-    links, labels = _proper(links), None
-    for seed in count():
-        merges = _merges(links, seed)
-        labels = merges.table if labels is None else checkpoint(merges.apply(labels, "component"))
-        links = _proper(merges.apply(merges.apply(links, "a"), "b"))
-        if links.isEmpty():
-            return labels
-
-
-class _Merges(NamedTuple):
-    """For each node of one pass, the node that it merges into."""
-
-    table: DataFrame
-    size: int
-
-    def apply(self, df: DataFrame, column: str) -> DataFrame:
-        moved = lookup(df, self.table.toDF(column, "_into"), [column], self.size)
-        return moved.withColumn(column, F.coalesce("_into", column)).drop("_into")
-
-
-def _proper(links: DataFrame) -> DataFrame:
-    """Keep each link between two different nodes once in either direction."""
-    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return scratch_table(links.where(F.col("a") != F.col("b")).select(F.inline(ends)).distinct())
-
-
-def _merges(links: DataFrame, seed: int) -> _Merges:
-    appeal = F.struct(F.count("*"), F.xxhash64("b", F.lit(seed)), F.col("b").alias("node"))
-    appeals = links.groupBy("b").agg(appeal.alias("appeal"))
-    offers = lookup(links, appeals, ["b"]).withColumn("node", F.explode(F.array("a", "b")))
-    chosen = offers.groupBy("node").agg(F.max("appeal")["node"].alias("component"))
-    stored, measured = measured_checkpoint(chosen, nodes=F.count("*"))
-    return _Merges(stored, measured["nodes"])

@@ -127,6 +127,15 @@ def test_clusters_are_nearly_as_tight_as_converged_k_means(spark, folder):
     offsets = traits - traits.groupby(found.cluster_id).transform("mean")
     assert found.distance.to_numpy() == pytest.approx(np.linalg.norm(offsets, axis=1))
     assert (found.distance**2).sum() <= 1.1 * best_of_ten_k_means(traits.to_numpy(), 8)
+    means = traits.groupby(found.cluster_id).mean().to_numpy()
+    nearest = np.linalg.norm(traits.to_numpy()[:, None] - means, axis=2).argmin(axis=1)
+    assert list(nearest) == list(found.cluster_id)
+
+
+def test_clusters_do_not_depend_on_partitioning(many_partitions):
+    cloud = np.random.default_rng(3).normal(size=(1_000, 2)).tolist()
+    points = table_of("id int, x double, y double", [(n, *point) for n, point in enumerate(cloud)])
+    assert rows_of(cluster(points, "id", 3)) == rows_of(cluster(points.repartition(5), "id", 3))
 
 
 @pytest.mark.parametrize("places", [0, 1, 3, 9])

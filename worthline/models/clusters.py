@@ -1,20 +1,27 @@
 """Peer groups by k-means.
 
-Starting centres are the best of several tries on a small sample that is drawn by hash, so unlike
-MLlib's they don't depend on partitioning. Lloyd's passes over all rows then refine them.
+Starting centres come from k-means|| (Bahmani et al., 2012) over all rows, and Lloyd's passes then
+run until no point changes its cluster. Draws are hashes and sums are exact, so unlike MLlib's
+clusters these don't depend on partitioning.
 """
 
 from __future__ import annotations
 
+import json
+from itertools import count
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_SIZE = 512
+from worthline.session import checkpoint
+
+SEEDING_PASSES = 5
+# Each seeding pass draws about this many candidates for each cluster.
+OVERSAMPLING = 10
 TRIES = 20
-MAX_PASSES = 20
-# Passes stop once one of them lowers the sum of squared distances by less than this share.
-MIN_GAIN = 0.02
+
+_EXACT = "decimal(38,15)"
 
 
 def cluster(points: DataFrame, key: str, k: int = 8) -> DataFrame:
@@ -25,96 +32,88 @@ def cluster(points: DataFrame, key: str, k: int = 8) -> DataFrame:
     """
     axes = [name for name in points.columns if name != key]
     located = points.select(key, F.array(*axes).alias("point"))
-    sample, weights = _weighted_sample(located, key, len(axes))
-    if not len(sample):
+    places = checkpoint(
+        located.groupBy("point").agg(F.count("*").alias("copies"), F.min(key).alias("name"))
+    )
+    candidates = _candidates(places, k)
+    if not len(candidates):
         return located.select(key, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
-    centres = _starting_centres(sample, weights, min(k, len(sample)))
-    means, cost = _lloyd_pass(located, centres)
-    for _ in range(MAX_PASSES):
-        next_means, next_cost = _lloyd_pass(located, means)
-        if len(next_means) < len(means):
-            break
-        settled = next_cost >= (1 - MIN_GAIN) * cost
-        centres, means, cost = means, next_means, next_cost
-        if settled:
-            break
-    own_mean = F.lit(means.tolist())[F.col("cluster_id")]
-    distance = F.sqrt(_squared_distance(own_mean))
+    held = dict(_assign(places, candidates).groupBy("cluster_id").sum("copies").collect())
+    weights = np.array([held[index] for index in range(len(candidates))])
+    centres = _converge(places, _starting_centres(candidates, weights, min(k, len(candidates))))
+    distance = F.sqrt(F.array_min("distances"))
     return _assign(located, centres).select(key, "cluster_id", distance.alias("distance"))
 
 
-def _weighted_sample(
-    located: DataFrame, key: str, dimensions: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Draw distinct points, favouring crowded and remote ones, with weights that undo the favour.
-
-    This is a lightweight coreset (Bachem, Lucic and Krause, 2018), drawn by priority sampling.
-    """
-    remoteness = _squared_distance(F.array_repeat(F.lit(0.0), dimensions))
-    importance = F.col("copies") * (dimensions + remoteness)
-    luck = (F.pmod(F.xxhash64(key), F.lit(2**52)) + 1) / 2**52
-    drawn = (
-        located.groupBy("point")
-        .agg(F.count("*").alias("copies"), F.min(key).alias(key))
-        .withColumns({"importance": importance, "priority": importance / luck})
-        .orderBy(F.desc("priority"))
-        .take(SAMPLE_SIZE + 1)
-    )
-    threshold = drawn.pop().priority if len(drawn) > SAMPLE_SIZE else 0
-    weights = [row.copies * max(1, threshold / row.importance) for row in drawn]
-    return np.array([row.point for row in drawn]), np.array(weights)
+def _candidates(places: DataFrame, k: int) -> np.ndarray:
+    """Draw places again and again, each by its share of the squared distance from those so far."""
+    first = places.orderBy(F.xxhash64("name"), "point").take(1)
+    candidates = [row.point for row in first]
+    cost = F.col("copies") * F.array_min("distances")
+    for seed in count():
+        if not candidates or seed >= SEEDING_PASSES and len(candidates) >= k:
+            break
+        assigned = _assign(places, np.array(candidates))
+        # In single precision the total is the same in whatever order it was added up.
+        total = float(np.float32(assigned.agg(F.sum(cost)).first()[0]))
+        if not total:
+            break
+        luck = F.pmod(F.xxhash64("name", F.lit(seed)), F.lit(2**52)) / 2**52
+        drawn = assigned.where(luck * total < OVERSAMPLING * k * cost).select("name", "point")
+        candidates += [row.point for row in sorted(drawn.collect())]
+    return np.array(candidates)
 
 
-def _starting_centres(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """Run k-means++ on the sample. Every centre returned is the nearest to some sample point."""
+def _starting_centres(candidates: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """Reduce the candidates, weighted by the rows nearest to them, by the best of several tries."""
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+        return ((candidates[:, None] - centres) ** 2).sum(axis=2)
 
     def cost(centres: np.ndarray) -> float:
         # In single precision, tries that found the same clusters tie, and the first one wins.
         return np.float32(weights @ squared_distances(centres).min(axis=1))
 
     def one_try(random: np.random.Generator) -> np.ndarray:
-        centres, chances = sample[:0], weights
+        centres, chances = candidates[:0], weights
         for _ in range(k):
-            centres = np.vstack([centres, random.choice(sample, p=chances / chances.sum())])
+            centres = np.vstack([centres, random.choice(candidates, p=chances / chances.sum())])
             chances = weights * squared_distances(centres).min(axis=1)
-        labels = squared_distances(centres).argmin(axis=1)
-        for _ in range(MAX_PASSES):
-            shares = (labels == np.arange(k)[:, None]) * weights
-            means = shares @ sample / shares.sum(axis=1, keepdims=True)
-            labels = squared_distances(means).argmin(axis=1)
-            if len(np.unique(labels)) < k:
-                break
+        while True:
+            shares = (squared_distances(centres).argmin(axis=1) == np.arange(k)[:, None]) * weights
+            sizes = shares.sum(axis=1, keepdims=True)
+            if not sizes.all() or cost(means := shares @ candidates / sizes) >= cost(centres):
+                return centres
             centres = means
-        return centres
 
     return min((one_try(np.random.default_rng(seed)) for seed in range(TRIES)), key=cost)
 
 
-def _lloyd_pass(located: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """Return the means of the clusters around ``centres``, and the sum of squared distances."""
-    coordinates = [F.col("point")[axis] for axis in range(centres.shape[1])]
-    clusters = sorted(
-        _assign(located, centres)
-        .groupBy("cluster_id")
-        .agg(
-            F.array(*map(F.avg, coordinates)).alias("mean"),
-            (F.count("*") * sum(map(F.var_pop, coordinates))).alias("cost"),
-        )
-        .collect()
-    )
-    return np.array([row.mean for row in clusters]), sum(row.cost for row in clusters)
+def _converge(places: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move the centres to the means of their clusters until the same centres come up again."""
+    seen = set()
+    while centres.tobytes() not in seen:
+        seen.add(centres.tobytes())
+        means = _cluster_means(places, centres)
+        while len(means) < len(centres):
+            remotest = F.max(F.struct(F.array_min("distances"), "point"))["point"]
+            means = np.vstack([means, _assign(places, means).agg(remotest).first()[0]])
+        centres = means
+    return centres
 
 
-def _assign(located: DataFrame, centres: np.ndarray) -> DataFrame:
-    distances = F.transform(F.lit(centres.tolist()), _squared_distance)
-    nearest = F.array_position("distances", F.array_min("distances")) - 1
-    return located.withColumn("distances", distances).withColumn("cluster_id", nearest.cast("int"))
+def _cluster_means(places: DataFrame, centres: np.ndarray) -> np.ndarray:
+    sums = (f"sum(cast(copies * point[{axis}] AS {_EXACT}))" for axis in range(centres.shape[1]))
+    clusters = _assign(places, centres).groupBy("cluster_id")
+    totals = sorted(clusters.agg(F.sum("copies"), *map(F.expr, sums)).collect())
+    return np.array([[float(total / size) for total in sums] for _, size, *sums in totals])
 
 
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("point", centre, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+def _assign(located: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the squared ``distances`` from all centres, and the nearest as ``cluster_id``."""
+    squares = " + ".join(f"pow(point[{n}] - centre[{n}], 2)" for n in range(centres.shape[1]))
+    constant = f"from_json('{json.dumps(centres.tolist())}', 'array<array<double>>')"
+    measured = located.selectExpr("*", f"transform({constant}, centre -> {squares}) AS distances")
+    nearest = "int(array_position(distances, array_min(distances))) - 1"
+    return measured.selectExpr("*", f"{nearest} AS cluster_id")

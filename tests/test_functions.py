@@ -109,6 +109,13 @@ def test_clamp_keeps_null():
                 ('"7"', 7, None),
                 ("-2.7", -2, None),
                 ("1.5E+3", 1500, None),
+                ("0.99999999999999999999", 0, None),
+                ("-1." + "9" * 60, -1, None),
+                ("9007199254740993e0", 9007199254740993, None),
+                ("-9.223372036854775808E18", -(2**63), None),
+                ('"+.5e1"', 5, None),
+                ("19e-1", 1, None),
+                ("5e-9999", 0, None),
                 ("9223372036854775807", 2**63 - 1, None),
                 ("9223372036854775808", None, "out_of_range"),
                 ('"1e30"', None, "out_of_range"),
@@ -141,6 +148,8 @@ def test_clamp_keeps_null():
                 ('"😀😀😀😀"', "😀😀😀😀", None),
                 ('"abcde"', "abcde", "too_long"),
                 ("1.5", None, "wrong_type"),
+                ("1e3", None, "wrong_type"),
+                ('"\\"1e3"', '"1e3', None),
                 ("true", None, "wrong_type"),
                 ('{"a": 1}', None, "wrong_type"),
                 ("null", None, None),
@@ -177,3 +186,14 @@ def test_json_must_end_where_the_body_ends():
     bodies = [" [1]\n", "null", "1.5", "[1] x", "[1]]", '[{"a": 1}', '[{"a": 1}]}]', "", "{'a': 1}"]
     kinds = apply(lambda body: json_type(decode_json(body)), "string", bodies)
     assert kinds == ["array", "null", "number"] + [None] * 6
+
+
+def test_a_body_cannot_break_out_of_the_document_that_it_is_parsed_in():
+    # Deliberately malformed bodies, made up for the test.
+    bodies = ['[{"revenue":1}],"x":2', '[{"revenue":3}]},{"a":1', '[{"revenue":2}]}]]] junk']
+    bodies += ['[{"revenue":4}]]', '[{"revenue":5}],"seal"]', '[{"revenue":01e2}]', "[{}", '[{}],"']
+
+    def records(body):
+        return decode_records(body, {"revenue": DataType.fromDDL("bigint")})
+
+    assert apply(records, "string", bodies) == [None] * len(bodies)

@@ -6,7 +6,7 @@ flag and ``"2024"`` as a date. Here a value either is what its column expects or
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,13 @@ _TEXT_KINDS = r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))\z"
 # How variant spells a number that is too large even for a double.
 _OVERFLOWS = ("Infinity", "-Infinity")
 
+# Variant holds a number with an exponent or a very long fraction as a double. To keep its digits,
+# such a number is replaced by a marked array with its text before the body is parsed.
+_INEXACT = r"-?(?:0|[1-9]\d*+)(?:(?:\.\d++)?+[eE][+-]?\d{1,4}+|\.\d{20,}+)(?![\d.eE+-])"
+_MAY_HOLD_INEXACT = r"\d(?:[eE]|\.\d{20})"
+_UP_TO_INEXACT = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_INEXACT})[\d.eE+-]++)*+)({_INEXACT})'
+_KEPT_DIGITS = '["#digits","'
+
 
 def is_empty_body(body: Column) -> Column:
     """Tell whether a body is absent, or JSON for null, false, zero, ``""``, ``[]`` or ``{}``."""
@@ -40,11 +47,19 @@ def is_empty_body(body: Column) -> Column:
 def decode_json(body: Column | str, as_type: str = "variant") -> Column:
     """Decode a body as ``as_type``, or give null if it isn't JSON of that shape.
 
-    Spark stops reading after the first value, so the body is nested in a document that closes
-    properly only if nothing follows that value.
+    Spark stops reading after the first value. So the body goes into an array, before its own hash,
+    which it can't contain: the hash is the second element only if the body is exactly one value.
     """
-    document = F.try_parse_json(F.concat(F.lit('[[[{"body":'), body, F.lit("}]]]")))
-    return F.try_variant_get(document, "$[0][0][0].body", as_type)
+
+    def parsed(text: Column, seal: Column) -> Column:
+        document = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+        return _let(document, lambda both: first_if_sealed(both, seal))
+
+    def first_if_sealed(both: Column, seal: Column) -> Column:
+        is_sealed = F.try_variant_get(both, "$[1]", "string") == seal
+        return F.when(is_sealed, F.try_variant_get(both, "$[0]", as_type))
+
+    return _let(body, lambda text: _let(F.md5(text), lambda seal: parsed(text, seal)))
 
 
 def decode_records(
@@ -56,6 +71,18 @@ def decode_records(
     Typing happens in a lambda: as a projection it would generate a method too long for the JIT.
     """
 
+    def with_digits(element: Column) -> Column:
+        def spelled(key: str) -> Column:
+            text = element[key]
+            digits = F.split_part(text, F.lit('"'), F.lit(-2))
+            return F.when(text.startswith(_KEPT_DIGITS), digits).otherwise(text)
+
+        values = (
+            (spelled(key) if isinstance(kind, NumericType) else element[key]).alias(key)
+            for key, kind in key_types.items()
+        )
+        return F.when(element.isNotNull(), F.struct(*values))
+
     def with_types(raw: Column) -> Column:
         typed = F.struct(*(_typed(raw[key], kind).alias(key) for key, kind in key_types.items()))
         return F.when(raw.isNotNull(), F.struct(raw.alias("raw"), typed.alias("typed")))
@@ -63,8 +90,11 @@ def decode_records(
     fields = ", ".join(
         f"`{key}` {'variant' if _needs_kind(kind) else 'string'}" for key, kind in key_types.items()
     )
-    elements = decode_json(body, f"array<struct<{fields}>>")
-    return F.transform(F.slice(elements, 1, 1) if first_only else elements, with_types)
+    marked = F.regexp_replace(body, _UP_TO_INEXACT, f'$1{_KEPT_DIGITS}$2"]')
+    exact = F.coalesce(F.when(F.regexp_like(body, F.lit(_MAY_HOLD_INEXACT)), marked), body)
+    elements = decode_json(exact, f"array<struct<{fields}>>")
+    wanted = F.slice(elements, 1, 1) if first_only else elements
+    return F.transform(F.transform(wanted, with_digits), with_types)
 
 
 def violation(raw: Column, typed: Column, data_type: DataType, limit: int | None) -> Column:
@@ -86,6 +116,20 @@ def json_type(value: Column) -> Column:
     return F.str_to_map(F.lit(names))[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
+def _let(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _whole_part(number: Column) -> Column:
+    """Cut a number's text at its decimal point, wherever the exponent moves that."""
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(number, r"([+-]?)(\d*)\.?(\d*)[eE]?(.*)", group) for group in range(1, 5)
+    )
+    point = F.greatest(F.length(whole) + F.zeroifnull(exponent.try_cast("int")), F.lit(0))
+    return F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), point, "0"))
+
+
 def _needs_kind(data_type: DataType) -> bool:
     """Text and flags depend on how a value was written; for the rest its spelling is enough."""
     return isinstance(data_type, StringType | BooleanType)
@@ -107,7 +151,7 @@ def _typed(raw: Column, data_type: DataType) -> Column:
             return F.when(raw.rlike(_DAY), raw.try_cast("date"))
         case LongType():
             whole = F.when(raw.rlike(_INTEGER), raw.try_cast("bigint"))
-            return whole.when(raw.rlike(_NUMBER), raw.try_cast("decimal(38,19)").try_cast("bigint"))
+            return whole.when(raw.rlike(_NUMBER), _whole_part(raw).try_cast("bigint"))
         case DoubleType():
             number = raw.try_cast("double")
             return F.when(raw.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)

@@ -1,13 +1,14 @@
 import pytest
 
-from tests.companies import value
-from tests.rows import by_ticker, rows_of, table_of
+from tests.companies import SOUND, value
+from tests.rows import by_ticker, day, land, moment, page, rows_of, table_of
 from worthline.operators import due_diligence
 from worthline.operators.screening import Screen
 from worthline.operators.valuation import Assumptions
 from worthline.queries import due_diligence as queries
-from worthline.queries.gold import watchlist
+from worthline.queries.gold import dcf_value, watchlist
 from worthline.queries.peers import issuer_groups
+from worthline.schemas import bronze
 
 ANY_QUALITY = Screen(min_quality=0)
 
@@ -18,7 +19,8 @@ def test_a_forecast_counts_only_for_the_base_year_and_within_the_limits():
         [("A", 2024, 0.4), ("B", 2023, 0.1), ("C", 2024, 0.1)],
     )
     valued = value({"ticker": "A"}, {"ticker": "B"}, {"ticker": "C", "net_debt": None})
-    [row] = due_diligence.value_at_forecast(valued, forecasts).collect()
+    row, other = sorted(due_diligence.value_at_forecast(valued, forecasts).collect())
+    assert (other.ticker, other.intrinsic_value, other.reason) == ("B", None, "no_forecast")
     at_the_limit = value({}, assumptions=Assumptions(default_growth=0.15)).first()
     assert (row.ticker, row.trend_growth, row.growth) == ("A", 0.05, 0.15)
     assert row.intrinsic_value == at_the_limit.intrinsic_value > row.trend_intrinsic_value
@@ -81,5 +83,25 @@ def test_the_ready_made_queries_agree_with_the_plain_watchlist(spark, data_dir):
     ) <= set(businesses)
     assert plain.keys() <= by_ticker(queries.watchlist_warnings(spark, folder), "warnings").keys()
     trend = by_ticker(queries.forecast_dcf_value(spark, folder), "trend_intrinsic_value")
-    both = plain.keys() & trend.keys()
-    assert both and all(plain[ticker] == trend[ticker] for ticker in both)
+    assert trend == by_ticker(dcf_value(spark, folder).where("reason IS NULL"), "intrinsic_value")
+
+
+def test_a_backtest_counts_those_who_were_members_on_each_date(spark, tmp_path):
+    # Every company is worth about 15 a share. Day 90 is 31 March, and day 181 is 30 June.
+    prices = {"STAYS": (10, 12), "LEAVES": (10, 5), "JOINS": (10, 30), "DEAR": (20, 22)}
+    quotes = [
+        SOUND | {"ticker": ticker, "current_price": price, "fmp_fetch_date": day(number)}
+        for ticker, pair in prices.items()
+        for number, price in zip((90, 181), pair)
+    ]
+    for table in (bronze.COMPANY_PROFILE, *bronze.STATEMENT_TABLES):
+        land(tmp_path, table, quotes)
+    members = {1: ("STAYS", "LEAVES", "DEAR"), 100: ("STAYS", "JOINS", "DEAR")}
+    pages = [page(*zip(names, names), fetched_at=moment(n)) for n, names in members.items()]
+    land(tmp_path, bronze.CONSTITUENT_PAGES, pages)
+
+    tested = queries.member_backtest(spark, str(tmp_path))
+    assert rows_of(tested, "as_of", "bucket", "companies", "gainers", "mean_return") == [
+        (day(90), "dear", 1, 1, pytest.approx(0.1)),
+        (day(90), "safe", 2, 1, pytest.approx((0.2 - 0.5) / 2)),
+    ]

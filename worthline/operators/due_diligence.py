@@ -16,17 +16,21 @@ from worthline.operators.valuation import Assumptions, with_share_value
 def value_at_forecast(
     valued: DataFrame, forecasts: DataFrame, assumptions: Assumptions = Assumptions()
 ) -> DataFrame:
-    """Revalue the companies that have a growth forecast for their base year, and show both."""
+    """Revalue every valued company at the growth forecast for its base year, and show both values.
+
+    A company without such a forecast keeps its row, with the ``reason`` "no_forecast".
+    """
     usual = {name: f"trend_{name}" for name in ("growth", "intrinsic_value")}
     growth = clamp(F.col("predicted_growth"), assumptions.min_growth, assumptions.max_growth)
     bases = (
         valued.where(F.isnull("reason"))
         .withColumnsRenamed(usual)
-        .join(forecasts, ["ticker", "fiscal_year"])
-        .withColumn("growth", growth)
+        .join(forecasts, ["ticker", "fiscal_year"], "left")
+        .withColumns({"growth": growth, "reason": F.when(growth.isNull(), "no_forecast")})
     )
     revalued = with_share_value(bases, assumptions.enterprise_value(F.col("growth")))
-    return revalued.select("ticker", "fiscal_year", *usual.values(), *usual, "margin_of_safety")
+    values = (*usual.values(), *usual, "margin_of_safety")
+    return revalued.select("ticker", "fiscal_year", *values, "reason")
 
 
 def screen_warnings(

@@ -99,11 +99,17 @@ def value_companies(
 
 
 def value_bronze(
-    read: Callable[[Table], DataFrame], assumptions: Assumptions = Assumptions()
+    read: Callable[[Table], DataFrame],
+    assumptions: Assumptions = Assumptions(),
+    needed: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Do :func:`value_companies` straight from the bronze tables of a dataset or a warehouse."""
-    years = yearly_history(Statements.of(read))
-    return value_companies(current_profiles(read(COMPANY_PROFILE)), years, assumptions)
+    """Do :func:`value_companies` straight from the bronze tables of a dataset or a warehouse.
+
+    ``needed`` limits the profile to these columns, besides the price and its currency.
+    """
+    columns = () if needed is None else ("current_price", "currency", *needed)
+    profiles = current_profiles(read(COMPANY_PROFILE), *columns)
+    return value_companies(profiles, yearly_history(Statements.of(read)), assumptions)
 
 
 def implied_growth(

@@ -62,12 +62,12 @@ def dcf_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranking_table(spark: SparkSession, folder: str) -> DataFrame:
     """All valued companies ranked by margin of safety and quality, overall and by sector."""
-    return screening.ranking(_valued(spark, folder))
+    return screening.ranking(_valued(spark, folder, "sector"))
 
 
 def watchlist(spark: SparkSession, folder: str) -> DataFrame:
     """The 25 best undervalued, good-quality, actively traded companies."""
-    return screening.watchlist(_valued(spark, folder))
+    return screening.watchlist(valuation.value_bronze(open_tables(spark, folder).read))
 
 
 def watchlist_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +82,7 @@ def watchlist_changes(spark: SparkSession, folder: str) -> DataFrame:
 def sector_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Valuation and quality by industry, sector and whole market."""
     warehouse = Warehouse.scratch(spark)
-    plans.publish_dashboard(warehouse, _valued(spark, folder))
+    plans.publish_dashboard(warehouse, _valued(spark, folder, "sector", "industry"))
     return warehouse.read(gold.SECTOR_DASHBOARD)
 
 
@@ -105,5 +105,5 @@ def _bronze(spark: SparkSession, folder: str) -> tuple[DataFrame, Statements]:
     return data.read(COMPANY_PROFILE), Statements.of(data.read)
 
 
-def _valued(spark: SparkSession, folder: str) -> DataFrame:
-    return valuation.value_bronze(open_tables(spark, folder).read)
+def _valued(spark: SparkSession, folder: str, *needed: str) -> DataFrame:
+    return valuation.value_bronze(open_tables(spark, folder).read, needed=needed)

@@ -1,14 +1,24 @@
 """The daily run and the command line, on companies known only from a page and responses."""
 
+from contextlib import suppress
+from decimal import Decimal
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import frame, land, page, response, rows_of
+from tests.rows import day, frame, land, page, response, rows_of
 from worthline import cli
 from worthline.operators.checks import CheckFailed, require
-from worthline.plans import daily
+from worthline.plans import bronze as bronze_plans
+from worthline.plans import daily, universe
+from worthline.plans.fetch import Pull, fetch_requests
 from worthline.schemas import bronze, gold, silver
+from worthline.session import shared_folder
+from worthline.sources.dataset import Dataset
 from worthline.sources.jdbc_export import JdbcTable, embedded_database, read_tickers
 from worthline.sources.transport import replay_transport
+from worthline.streaming.responses import ingest, keep_ratios
 
 YEAR = {"fiscalYear": 2024, "period": "FY", "reportedCurrency": "USD"}
 QUOTE = {"price": 5, "currency": "USD", "isEtf": False, "isActivelyTrading": True}
@@ -26,9 +36,8 @@ RESPONSES = [
 
 
 def test_a_stopped_run_resumes_and_a_failed_one_keeps_gold(warehouse, monkeypatch):
-    pages, responses = frame(
-        bronze.CONSTITUENT_PAGES, *PAGES
-    ), frame(bronze.API_RESPONSES, *RESPONSES)
+    pages = frame(bronze.CONSTITUENT_PAGES, *PAGES)
+    responses = frame(bronze.API_RESPONSES, *RESPONSES)
     with monkeypatch.context() as patch, pytest.raises(CheckFailed):
         patch.setattr(daily, "build_silver", lambda *_: require(False, "stopped"))
         daily.run_day(warehouse, "monday", pages, responses)
@@ -37,13 +46,73 @@ def test_a_stopped_run_resumes_and_a_failed_one_keeps_gold(warehouse, monkeypatc
     assert daily.run_day(warehouse, "monday", pages, responses) == ["silver", "gold"]
     assert daily.run_day(warehouse, "monday", pages, responses) == []
     with pytest.raises(CheckFailed):
-        daily.run_day(warehouse, "tuesday", frame(bronze.CONSTITUENT_PAGES, page()), responses)
+        empty = frame(bronze.CONSTITUENT_PAGES, page(page_id=2))
+        daily.run_day(warehouse, "tuesday", empty, responses)
 
     assert rows_of(daily.ranked_companies(warehouse), "ticker", "overall_rank") == [("A-B", 1)]
     assert warehouse.read(bronze.API_RUN_LOG).count() == len(RESPONSES)
     assert warehouse.read(bronze.RAW_PAYLOAD).count() == len(RESPONSES)
 
 
+def test_later_runs_do_only_new_work_and_lose_nothing(warehouse, tmp_path, monkeypatch):
+    def run(run_id, *rows):
+        before = set(tmp_path.glob("warehouse/bronze/*/version=*/load=*/*"))
+        decoded.clear()
+        pages = frame(bronze.CONSTITUENT_PAGES, *PAGES)
+        assert daily.run_day(warehouse, run_id, pages, frame(bronze.API_RESPONSES, *rows))
+        new = set(tmp_path.glob("warehouse/bronze/*/version=*/load=*/*")) - before
+        return {(path.parts[-4], path.name[-10:]) for path in new if path.is_dir()}
+
+    def counting(responses, *arguments):
+        decoded.append(responses.count())
+        return decode(responses, *arguments)
+
+    decoded, decode = [], bronze_plans.decode_responses
+    monkeypatch.setattr(bronze_plans, "decode_responses", counting)
+    operands = [response("income", {"netIncome": 1}), response("balance", {"totalEquity": 4})]
+    first = RESPONSES + operands
+    run("monday", *first)
+    assert warehouse.exists(gold.SECTOR_DASHBOARD)
+    monkeypatch.setattr(universe, "member_lists", lambda _: pytest.fail("a page was parsed again"))
+
+    assert (run("tuesday", *first), decoded) == (set(), [])
+    touched = run("tuesday", *first, response("profile", QUOTE, fetch_date=day(2)))
+    tables = ("raw_payload", "company_profile", "api_run_log")
+    assert (touched, decoded) == ({(name, "2025-01-02") for name in tables}, [1])
+
+    run("tuesday", response("ratios", {}, response_id=99))
+    assert rows_of(warehouse.read(bronze.RATIOS_TTM), "roe") == [(Decimal("0.25"),)]
+    archived = rows_of(warehouse.read(bronze.RAW_PAYLOAD), "response_id")
+    assert archived == [(number,) for number in (*range(1, len(first) + 2), 99)]
+
+
+def test_no_file_that_a_job_writes_holds_an_api_key(spark, warehouse, tmp_path):
+    # The key is made up for the test.
+    key, landing, shared = "madeUpKey0451", tmp_path / "landing", Path(shared_folder(spark))
+    failed = response("ratios", ticker="A-B", error=f"no reply to u?apikey={key}")
+    exposed = [row | {"url": f"u?apikey={key}"} for row in (*RESPONSES, failed)]
+    land(landing, bronze.API_RESPONSES, exposed)
+    data, before = Dataset(spark, landing), set(shared.rglob("*"))
+
+    received, pull = data.read(bronze.API_RESPONSES), Pull.rehearsal(spark, day(2))
+    for stream in (ingest, keep_ratios):
+        stream(warehouse, data.stream(bronze.API_RESPONSES))
+    daily.run_day(warehouse, "monday", frame(bronze.CONSTITUENT_PAGES, *PAGES), received)
+    plan = pull.plan(warehouse.read(bronze.INDEX_TICKERS))
+    fetch_requests(warehouse, plan, replay_transport(received), pull)
+
+    def content(path):
+        if path.suffix == ".parquet":
+            return str(pq.ParquetFile(path).read().to_pylist())
+        # Spark removes a checkpoint once nothing refers to it.
+        with suppress(FileNotFoundError):
+            return path.read_text("latin-1")
+
+    written = {*shared.rglob("*"), *tmp_path.glob("warehouse/**/*")} - before
+    everything = "".join(content(path) or "" for path in written if path.is_file())
+    assert "apikey=***" in everything and key not in everything
+
+
 def test_the_commands_carry_a_company_from_raw_files_to_the_watchlist(warehouse, tmp_path, capsys):
     landing = tmp_path / "landing"
     land(landing, bronze.CONSTITUENT_PAGES, PAGES)
@@ -81,7 +150,7 @@ def test_the_upkeep_commands(spark, warehouse, tmp_path, monkeypatch):
         land(landing, table, [{"ticker": "OLD", "company_name": "Known"}])
     land(landing, bronze.API_RESPONSES, RESPONSES)
     lists.mkdir()
-    (lists / "mine.csv").write_text("Ticker\nold\na.b\n")
+    (lists / "mine.csv").write_text(f"Ticker\nold\na.b\n{'L' * 21}\n")
     database = JdbcTable(embedded_database(spark))
     monkeypatch.setenv(cli.JDBC_URL_VARIABLE, database.url)
     source = ["--input", str(landing)]
@@ -93,12 +162,13 @@ def test_the_upkeep_commands(spark, warehouse, tmp_path, monkeypatch):
         ["rebuild", *source, *target],
         ["compact", *target],
         ["ticker-lists", "--input", str(lists), *target],
-        ["export-tickers", "--input", warehouse.root],
+        ["export-tickers", "--input", warehouse.root, *target],
     ):
         assert cli.main(command) == 0
 
     assert warehouse.read(silver.INCOME_CURRENT).count() == 3
     assert rows_of(warehouse.read(bronze.COMPACTED_INCOME), "ticker") == [("A-B",), ("UNLISTED",)]
+    assert rows_of(warehouse.read(bronze.REJECTED_TICKERS), "ticker") == [("L" * 21,)]
     exported = read_tickers(spark, database)
     assert rows_of(exported, "ticker", "company_name") == [("A-B", None), ("OLD", "Known")]
 

@@ -1,5 +1,6 @@
 """Fetching, with transports that answer in process. Nothing here touches the network."""
 
+import json
 from contextlib import nullcontext
 from dataclasses import replace
 from itertools import pairwise
@@ -7,11 +8,13 @@ from itertools import pairwise
 import pytest
 import requests
 
-from tests.rows import day, frame, moment, page, response, rows_of, table_of
-from worthline.operators.requests import pending_requests, plan_requests
+from tests.rows import day, frame, moment, page, response, rows_of, statements, table_of
+from worthline.operators.requests import pending_requests, periods_lacking, plan_requests
 from worthline.plans.bronze import load_responses
-from worthline.plans.fetch import Pull, fetch_requests, pull_day, stored_answers
-from worthline.schemas.bronze import API_RESPONSES, API_RUN_LOG, INDEX_TICKERS
+from worthline.plans.daily import run_day
+from worthline.plans.fetch import Pull, fetch_pages, fetch_requests, pull_day, stored_answers
+from worthline.schemas.bronze import API_RESPONSES, API_RUN_LOG, CONSTITUENT_PAGES, INDEX_TICKERS
+from worthline.schemas.gold import WATCHLIST
 from worthline.sources.transport import Pacing, Reply, Transport, http_transport, replay_transport
 
 PULL = Pull(day(1), batch_size=1, batches_per_save=2, pacing=Pacing(pause_seconds=0, lanes=2))
@@ -95,7 +98,7 @@ def test_lanes_together_keep_the_pause():
             clock += pacing.wait(lane, clock)
             sent.append(clock)
             clock += duration
-    assert min(later - earlier for earlier, later in pairwise(sorted(sent))) == pytest.approx(0.25)
+    assert min(later - earlier for earlier, later in pairwise(sorted(sent))) == pytest.approx(0.26)
 
 
 def test_executors_wait_for_their_turn(warehouse):
@@ -103,8 +106,9 @@ def test_executors_wait_for_their_turn(warehouse):
     fetch_requests(
         warehouse, paced.plan(tickers("A", "B")), answering(lambda *_: Reply(200)), paced
     )
-    (first,), *_, (last,) = rows_of(stored_answers(warehouse, paced), "run_ts")
-    assert (last - first).total_seconds() > 0.7
+    times = [sent for [sent] in rows_of(stored_answers(warehouse, paced), "run_ts")]
+    assert len(times) == 10
+    assert all((later - earlier).total_seconds() >= 0.1 for earlier, later in pairwise(times))
 
 
 def test_http_adds_the_key_only_on_the_wire(monkeypatch):
@@ -141,3 +145,63 @@ def test_a_second_pull_of_the_day_asks_only_for_what_failed(warehouse):
         ("balance", "no answer"),
         ("cashflow", "no answer"),
     ]
+
+
+def test_rehearsals_and_real_pulls_save_alike(spark):
+    assert Pull.rehearsal(spark, day(1)).batches_per_save == Pull(day(1)).batches_per_save
+
+
+def test_page_requests_are_logged_with_their_errors(warehouse):
+    def send(request, timeout):
+        if request["url"] == "down":
+            raise TimeoutError("no reply")
+        return Reply(int(request["url"]), "<p>")
+
+    lists = table_of("list_id bigint, url string", list(enumerate(["200", "503", "down", None])))
+    for _ in range(2):
+        fetch_pages(warehouse, lists, answering(send), PULL)
+    log = warehouse.read(API_RUN_LOG)
+    assert rows_of(log, "log_id", "request_url", "success_flag", "error_message") == [
+        (1, "200", True, None),
+        (2, "503", False, "failed"),
+        (3, "down", False, "TimeoutError: no reply"),
+    ]
+    assert set(rows_of(log, "ticker", "endpoint_name")) == {(None, "constituents")}
+    assert rows_of(warehouse.read(CONSTITUENT_PAGES), "status") == [(None,), (200,), (503,)]
+
+
+def test_a_request_reaches_back_to_the_oldest_year_that_is_missing():
+    def years(*held):
+        return [{"fiscal_year": str(year)} for year in held]
+
+    stored = statements(years(2022, 2023, 2024), years(2010, 2022, 2024), years(2010))
+    lacking = periods_lacking(stored, day(1), years=3)
+    assert rows_of(lacking, "endpoint", "periods") == [("balance", 3), ("income", 1)]
+
+
+def test_a_first_pull_fills_the_watchlist_and_the_next_asks_for_one_period(warehouse):
+    def provide(request, timeout):
+        limit = int(request["url"].partition("&limit=")[2] or 1)
+        constant = {"price": 1, "currency": "USD", "isEtf": False, "isActivelyTrading": True}
+        constant |= {"period": "FY", "reportedCurrency": "USD", "weightedAverageShsOutDil": 100}
+        constant |= {"totalAssets": 1000, "netDebt": 0, "operatingCashFlow": 200}
+        growing = ("revenue", "netIncome", "freeCashFlow")
+        records = [
+            constant | {"fiscalYear": 2024 - age} | dict.fromkeys(growing, 100 - 10 * age)
+            for age in range(limit)
+        ]
+        return Reply(200, json.dumps(records))
+
+    def limits_asked(pull):
+        pull_day(warehouse, lists, answering(lambda *_: Reply(200, html)), answering(provide), pull)
+        urls = rows_of(stored_answers(warehouse, pull), "url")
+        return {url.partition("&limit=")[2] for [url] in urls}
+
+    html = page(("NEW", "Newcomer"))["html"]
+    lists = table_of("list_id bigint, url string", [(1, "https://lists.example/1")])
+    assert limits_asked(PULL) == {"", "6"}
+    run_day(warehouse, "first", warehouse.read(CONSTITUENT_PAGES), warehouse.read(API_RESPONSES))
+    assert rows_of(warehouse.read(WATCHLIST), "ticker") == [("NEW",)]
+    # The log has today's clock, by which the next day of the test would be done already.
+    warehouse.replace({API_RUN_LOG: frame(API_RUN_LOG)})
+    assert limits_asked(replace(PULL, day=day(2))) == {"", "1"}

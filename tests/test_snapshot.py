@@ -124,6 +124,8 @@ def test_the_export_replaces_the_last_and_reads_back_exactly(tmp_path):
     for part in (tmp_path / "company_snapshot.csv").glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as file:
             reader = csv.DictReader(file)
-            assert reader.fieldnames == exported.columns
-            seen |= {line["ticker"]: line["company_name"] for line in reader}
+            assert [name.lower() for name in reader.fieldnames] == exported.columns
+            special = {"EPS", "PE_Ratio", "Price_to_Book", "Cash_And_Short_Term_Investments", "ROA"}
+            assert special < set(reader.fieldnames)
+            seen |= {line["Ticker"]: line["Company_Name"] for line in reader}
     assert seen == {f"#{i}": name or "" for i, name in enumerate(names)}

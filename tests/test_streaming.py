@@ -1,6 +1,7 @@
 """Each stream gets shuffled files in two runs, with a crash between, and must end like a batch."""
 
 import os
+from decimal import Decimal
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,8 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_table, connect
-from tests.rows import frame, land, moment, response, rows_of
+from tests.rows import by_ticker, frame, land, moment, response, rows_of, table_of
+from worthline.plans.bronze import load_days
+from worthline.plans.silver import upsert_income
 from worthline.queries.gold import dcf_value
+from worthline.queries.peers import ratio_screen
 from worthline.queries.sql import statement
 from worthline.schemas import bronze, gold, silver
 from worthline.sources.dataset import Dataset
@@ -22,7 +26,7 @@ STREAMS = {
         bronze.API_RESPONSES,
         silver.LIVE_SNAPSHOT,
     ),
-    "bronze_ratios": (responses.keep_ratios, bronze.API_RESPONSES, bronze.STREAMED_RATIOS),
+    "bronze_ratios": (responses.keep_ratios, bronze.API_RESPONSES, bronze.RATIOS_TTM),
     "stream_statement_upsert": (
         fundamentals.keep_cashflow_current,
         bronze.CASHFLOW,
@@ -101,3 +105,65 @@ def test_a_stream_can_follow_a_table_of_the_warehouse(warehouse):
         request_log.track_pulls(warehouse, warehouse.stream(bronze.API_RUN_LOG))
     progress = warehouse.read(silver.PULL_PROGRESS)
     assert rows_of(progress, "requests", "endpoints_done", "profile_at") == [(2, 1, moment(1, 1))]
+
+
+def test_streamed_ratios_reach_the_screen_and_follow_late_statements(spark, tmp_path, warehouse):
+    arrived = []
+
+    def arrive(*rows):
+        numbered = [row | {"response_id": n} for n, row in enumerate(rows, len(arrived) + 1)]
+        arrived.extend(numbered)
+        land(tmp_path, bronze.API_RESPONSES, numbered)
+        responses.keep_ratios(warehouse, Dataset(spark, tmp_path).stream(bronze.API_RESPONSES))
+        return by_ticker(ratio_screen(spark, warehouse.root), "tests_passed")["AAA"]
+
+    traded = {"is_etf": False, "is_actively_trading": True}
+    history = {bronze.COMPANY_PROFILE: traded, bronze.RATIOS_TTM: {"ticker": "OLD", "roe": 0.5}}
+    warehouse.replace({table: frame(table, row) for table, row in history.items()})
+    assert arrive(response("ratios", {"priceToEarningsRatioTTM": 9})) == 1
+    statements = response("income", {"netIncome": 2}), response("balance", {"totalEquity": 8})
+    assert arrive(*statements) == 2
+    assert arrive(response("income", {"netIncome": -2})) == 1
+
+    added = load_days(warehouse, frame(bronze.API_RESPONSES, *arrived))
+    assert (added[bronze.RATIOS_TTM], added[bronze.INCOME_STATEMENT]) == (0, 2)
+    shown = spark.table(warehouse.sql_name(bronze.RATIOS_TTM))
+    assert rows_of(shown, "ticker", "roe") == [("AAA", Decimal("-0.25")), ("OLD", Decimal("0.5"))]
+
+
+@pytest.mark.parametrize("result", ["stream_pull_completion", "stream_failure_windows"])
+def test_a_log_row_that_is_delivered_again_counts_once(spark, tmp_path, warehouse, result):
+    job, source, target = STREAMS[result]
+    for log_ids in ([1, 1, 2], [2, 3]):
+        land(tmp_path, source, [{"log_id": log_id} for log_id in log_ids])
+        job(warehouse, Dataset(spark, tmp_path).stream(source))
+    assert set(rows_of(warehouse.read(target), "requests")) == {(3,)}
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "target"),
+    [
+        *(stream for stream in STREAMS.values() if stream[2].upserted),
+        (upsert_income, bronze.INCOME_STATEMENT, silver.INCOME_CURRENT),
+    ],
+    ids=lambda value: getattr(value, "name", ""),
+)
+def test_a_small_batch_writes_only_its_own_keys(spark, tmp_path, warehouse, job, source, target):
+    def rows_written_after(numbers):
+        common = {"endpoint": "profile", "current_price": 1}
+        rows = [
+            common | {"ticker": f"T{n % 300}", "log_id": n, "run_ts": moment(1, n % 300 * 3600)}
+            for n in numbers
+        ]
+        land(tmp_path, source, rows)
+        arrived = Dataset(spark, tmp_path).stream(source)
+        job(warehouse, frame(source, *rows) if job is upsert_income else arrived)
+        files = tmp_path.glob(f"warehouse/{target.layer}/{target.name}/**/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    values = table_of("ticker string, intrinsic_value int", [(f"T{n}", 9) for n in range(300)])
+    fundamentals.set_alert_values(warehouse, values)
+    keys_per_row = 2 if target is silver.FAILURE_WINDOWS else 1
+    assert rows_written_after(range(300)) == 300 * keys_per_row
+    assert rows_written_after(range(300, 303)) == 303 * keys_per_row
+    assert warehouse.read(target).count() == 300 * keys_per_row

@@ -120,7 +120,7 @@ def test_a_merge_marks_changes_and_can_be_repeated(warehouse):
             ("NEW", "New", None, "added", True, moment(5)),
             ("SAME", None, None, "kept", True, moment(1)),
         ]
-    merge_universe(warehouse, stored_pages(page(("GONE", "Back"))))
+    merge_universe(warehouse, stored_pages(page(("GONE", "Back"), page_id=2)))
     assert by_ticker(warehouse.read(TICKER_REGISTER), "action")["GONE"] == "added"
 
 

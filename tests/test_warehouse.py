@@ -1,15 +1,18 @@
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType, StructType, TimestampNTZType
 
-from tests.rows import frame, rows_of, table_of
+from tests.rows import day, frame, rows_of, table_of
 from worthline.operators.checks import CheckFailed, require
 from worthline.plans import setup
 from worthline.schemas import bronze
+from worthline.schemas.listing import TABLES
 from worthline.schemas.table import Table
-from worthline.session import shared_folder
+from worthline.session import shared_folder, together
 from worthline.sources.folders import Folders
 from worthline.sources.warehouse import Warehouse
 
@@ -18,6 +21,7 @@ CURRENT = Table("silver", "current", DDL + " not null", key=("name",))
 OTHER = Table("gold", "other", DDL)
 EVENTS = Table("bronze", "events", DDL, append_only=True)
 PARTED = Table("silver", "parted", DDL, key=("name", "part"), partition_by=("part",))
+UPSERTED = Table("silver", "upserted", DDL, key=("name", "part"), upserted=True)
 
 
 def rows(*values):
@@ -27,7 +31,8 @@ def rows(*values):
 def stored(warehouse, table):
     """The table's rows, after checking that SQL sees the same."""
     found = rows_of(warehouse.read(table))
-    assert rows_of(warehouse.spark.table(warehouse.sql_name(table)), *table.columns) == found
+    shown = warehouse.spark.table(warehouse.sql_name(table))
+    assert (shown.columns, rows_of(shown)) == (table.columns, found), table
     return found
 
 
@@ -95,13 +100,51 @@ def test_a_load_overwrites_only_its_own_partitions(warehouse):
     assert rows_of(warehouse.read(PARTED, ["x"])) == [("A", "x", 1)]
 
 
-def test_a_merge_rewrites_only_touched_partitions_and_survives_a_replay(warehouse):
-    warehouse.merge(PARTED, rows(("A", "x", 1), ("B", "y", 1)), add_up, "0")
-    untouched = warehouse.read(PARTED, ["x"]).inputFiles()
+def test_a_merge_writes_only_its_keys_and_survives_a_replay_and_a_compaction(warehouse):
+    def rows_in_files():
+        return warehouse.spark.table(f"{warehouse.sql_name(UPSERTED)}_files").count()
+
+    expected = [("A", "x", 1), ("B", "y", 2), ("C", "y", 1)]
+    warehouse.merge(UPSERTED, rows(("A", "x", 1), ("B", "y", 1)), add_up, "0")
+    warehouse.merge(UPSERTED, rows(), add_up)
     for _ in range(2):
-        warehouse.merge(PARTED, rows(("B", "y", 1), ("C", "y", 1)), add_up, "1")
-    assert stored(warehouse, PARTED) == [("A", "x", 1), ("B", "y", 2), ("C", "y", 1)]
-    assert warehouse.read(PARTED, ["x"]).inputFiles() == untouched
+        warehouse.merge(UPSERTED, rows(("B", "y", 1), ("C", "y", 1)), add_up, "run 1")
+    assert (stored(warehouse, UPSERTED), rows_in_files()) == (expected, 4)
+
+    warehouse.compact(UPSERTED)
+    warehouse.merge(UPSERTED, rows(("B", "y", 1), ("C", "y", 1)), add_up, "run 1")
+    assert (stored(warehouse, UPSERTED), rows_in_files()) == (expected, 3)
+    warehouse.merge(UPSERTED, rows(("B", "y", -5)), add_up, "run 2")
+    assert stored(warehouse, UPSERTED)[1] == ("B", "y", -3)
+
+
+def test_sql_sees_what_the_library_reads_in_every_declared_table(spark, warehouse):
+    def filled(table, number):
+        def value(kind):
+            if isinstance(kind, StructType):
+                return F.struct(*(value(field.dataType) for field in kind))
+            if isinstance(kind, ArrayType):
+                return F.array(value(kind.elementType))
+            is_time = isinstance(kind, DateType | TimestampNTZType)
+            return F.lit(f"2025-01-0{number}" if is_time else number).cast(kind)
+
+        one_row = spark.range(1, numPartitions=1)
+        return one_row.select(*(value(f.dataType).alias(f.name) for f in table.schema_with_lineage))
+
+    for number in (1, 2):
+        warehouse.load({table: filled(table, number) for table in TABLES})
+    contents = together(spark, *(partial(stored, warehouse, table) for table in TABLES))
+    for table, found in zip(TABLES, contents):
+        assert len(found) == (2 if table.accumulates or table.folder_columns else 1), table
+        assert None not in found[0], table
+
+
+def test_history_is_kept_by_month_and_an_empty_load_leaves_no_trace(warehouse, tmp_path):
+    table = bronze.CASHFLOW
+    warehouse.replace({table: frame(table, *({"fmp_fetch_date": day(n)} for n in (5, 9, 40)))})
+    warehouse.load({table: frame(table)})
+    assert rows_of(warehouse.read(table, [day(32)]), "fmp_fetch_date") == [(day(40),)]
+    assert len(list(tmp_path.glob("warehouse/bronze/cashflow/version=*/load=*"))) == 1
 
 
 def test_a_new_catalog_finds_the_stored_tables(spark, warehouse):

@@ -18,7 +18,7 @@ from worthline.operators.checks import CheckFailed
 from worthline.operators.screening import Screen
 from worthline.operators.statements import Statements
 from worthline.operators.universe import hand_kept_universe
-from worthline.operators.valuation import Assumptions, value_companies
+from worthline.operators.valuation import Assumptions
 from worthline.plans import bronze, daily, export, fetch, gold, setup, silver, universe
 from worthline.queries.listing import QUERIES
 from worthline.schemas.bronze import (
@@ -29,12 +29,14 @@ from worthline.schemas.bronze import (
     CONSTITUENT_PAGES,
     INCOME_STATEMENT,
     INDEX_TICKERS,
+    MEMBER_LISTS,
 )
 from worthline.schemas.gold import DCF_VALUE
+from worthline.schemas.listing import TABLES
 from worthline.session import get_session
 from worthline.sources.csv_export import write_csv
 from worthline.sources.dataset import Tables, open_tables
-from worthline.sources.jdbc_export import SQL_SERVER_TYPES, JdbcTable, export_tickers
+from worthline.sources.jdbc_export import SQL_SERVER_TYPES, JdbcTable
 from worthline.sources.transport import Pacing, http_transport
 from worthline.sources.warehouse import Warehouse
 from worthline.streaming import fundamentals, request_log, responses
@@ -82,8 +84,8 @@ class Commands:
         """Fetch the member pages and what today's pull still owes from the live services."""
         options = self.options
         provider = http_transport(_secret(API_KEY_VARIABLE))
-        lists = self.spark.read.csv(options.lists, "list_id bigint, url string", header=True)
-        settings = (options.name, options.base_url, options.periods)
+        lists = self.spark.read.csv(options.lists, MEMBER_LISTS.schema, header=True)
+        settings = (options.name, options.base_url, options.years)
         pull = fetch.Pull(options.day, *settings, pacing=self._settings(Pacing))
         fetch.pull_day(self._warehouse(), lists, http_transport(), provider, pull)
 
@@ -96,9 +98,12 @@ class Commands:
         bronze.rebuild_tables(self._warehouse(), self._input().read(API_RESPONSES))
 
     def compact(self) -> None:
-        """Publish the income table with unchanged refetches folded together."""
+        """Fold unchanged refetches of income statements, and the loads of upserted tables."""
         warehouse = self._warehouse()
         bronze.compact_income(warehouse, warehouse.read(INCOME_STATEMENT))
+        for table in TABLES:
+            if table.upserted:
+                warehouse.compact(table)
 
     def silver(self) -> None:
         """Build the silver layer from bronze."""
@@ -117,9 +122,7 @@ class Commands:
         """Build the gold layer and the dashboard from silver."""
         warehouse = self._warehouse()
         assumptions, screen = self._settings(Assumptions), self._settings(Screen)
-        inputs = gold.silver_inputs(warehouse)
-        gold.build_gold(warehouse, *inputs, assumptions, screen)
-        gold.publish_dashboard(warehouse, value_companies(*inputs, assumptions), screen)
+        gold.build_gold(warehouse, *gold.silver_inputs(warehouse), assumptions, screen)
 
     def backfill(self) -> None:
         """Store the valuations of past days, by default of all quarter ends."""
@@ -147,10 +150,11 @@ class Commands:
         export.export_snapshot(tickers, self._input().read(API_RESPONSES), options.output)
 
     def export_tickers(self) -> None:
-        """Publish the ticker table to a SQL database."""
+        """Publish the ticker table to a SQL database, and report the rows that don't fit."""
         url = _secret(JDBC_URL_VARIABLE)
         types = SQL_SERVER_TYPES if url.startswith("jdbc:sqlserver") else {}
-        export_tickers(self._input().read(INDEX_TICKERS), JdbcTable(url, **types)).show()
+        tickers = self._input().read(INDEX_TICKERS)
+        export.publish_tickers(self._warehouse(), tickers, JdbcTable(url, **types))
 
     def query(self) -> None:
         """Show the first rows of a ready-made query, or export all of them as CSV."""
@@ -215,7 +219,7 @@ def _parser() -> ArgumentParser:
     pull.add_argument("--base-url", required=True, help="the provider's address, ending in /")
     pull.add_argument("--day", type=date.fromisoformat, default=today)
     pull.add_argument("--name", default="daily", help="the same name resumes; another one retries")
-    pull.add_argument("--periods", type=int, default=1, help="how many periods of each statement")
+    pull.add_argument("--years", type=int, default=fetch.Pull.years, help="of statement history")
     add(Commands.load, source, target, days)
     add(Commands.rebuild, source, target)
     add(Commands.compact, target)
@@ -224,7 +228,7 @@ def _parser() -> ArgumentParser:
     add(Commands.gold, target, assumptions, screen)
     add(Commands.backfill, target, days, assumptions)
     add(Commands.daily, source, target, days, assumptions, screen).add_argument(
-        "--run-id", default=str(today), help="a run with the same id is resumed; default: today"
+        "--run-id", default=str(today), help="resumed while its input is the same; default: today"
     )
     stream = add(Commands.stream, source, target)
     stream.add_argument("name", choices=STREAMS)
@@ -232,7 +236,7 @@ def _parser() -> ArgumentParser:
     snapshot = add(Commands.snapshot, source)
     snapshot.add_argument("--tickers", help="where the ticker table is, if not in the input")
     snapshot.add_argument("--output", required=True, help="the folder in which to put the export")
-    add(Commands.export_tickers, source)
+    add(Commands.export_tickers, source, target)
     query = add(Commands.query, source)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     query.add_argument("--output")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worthline.functions.conditions import any_null
+from worthline.functions.conditions import any_null, first_label
 from worthline.operators.rows import stack
 from worthline.schemas.table import Table
 
@@ -27,6 +27,11 @@ def require_count(subject: object, expected: int, actual: int) -> None:
     require(expected == actual, f"{subject}: expected {expected} rows but found {actual}")
 
 
+def too_long(table: Table) -> Column:
+    """Name the first column whose text exceeds the table's limit; null if all fit."""
+    return first_label({name: F.length(name) > limit for name, limit in table.limits.items()})
+
+
 def row_counts(read: Callable[[Table], DataFrame], tables: Sequence[Table]) -> DataFrame:
     """Count the rows of each table."""
     return stack(

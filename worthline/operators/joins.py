@@ -40,3 +40,9 @@ def lookup(
     return crowded.join(F.broadcast(hot_values), key, "left").unionByName(
         spread.join(values, key, "left")
     )
+
+
+def having_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Keep the rows that match one of ``key_count`` narrow ``keys``, which are broadcast if few."""
+    hinted = F.broadcast(keys) if key_count <= BROADCAST_ROWS else keys
+    return rows.join(hinted, keys.columns, "left_semi").select(*rows.columns)

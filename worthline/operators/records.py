@@ -13,8 +13,8 @@ from worthline.functions.finance import decimal_ratio
 from worthline.functions.json_values import decode_records, violation
 from worthline.functions.reuse import built_once
 from worthline.operators.joins import lookup
-from worthline.operators.responses import outcome, was_answered
-from worthline.operators.rows import on_all_cores
+from worthline.operators.responses import outcome, was_answered, without_api_keys
+from worthline.operators.rows import on_all_cores, stack
 from worthline.sources.provider import (
     BALANCE,
     CASHFLOW,
@@ -28,6 +28,7 @@ from worthline.sources.provider import (
 
 PULL_KEY = ("ticker", "fmp_fetch_date")
 _ORIGIN = ("response_id", *PULL_KEY, "load_ts", "pull_date")
+_OPERANDS = {INCOME: ("net_income",), BALANCE: ("total_equity", "total_assets")}
 
 
 def decode_responses(
@@ -36,9 +37,9 @@ def decode_responses(
     """Give one row per distinct response, with its ``outcome`` and records in place of its body.
 
     Each of ``endpoints`` gets a column with the typed records of its own responses. With ``audit``,
-    each record also lists its ``violations``.
+    each record also lists its ``violations``. API keys are masked, so the result may be stored.
     """
-    decoded = on_all_cores(responses).withColumns(
+    decoded = on_all_cores(without_api_keys(responses)).withColumns(
         {
             "outcome": outcome(),
             "fmp_fetch_date": F.col("fetch_date"),
@@ -92,15 +93,23 @@ def value_violations(audited: DataFrame) -> DataFrame:
 def return_operands(decoded: DataFrame) -> DataFrame:
     """Find, per ticker and pull, the first records of its newest usable income and balance."""
 
-    def operands(endpoint: Endpoint, *columns: str) -> Column:
-        first = F.get(endpoint.name, 0)
+    def operands(endpoint: Endpoint) -> Column:
+        first, columns = F.get(endpoint.name, 0), _OPERANDS[endpoint]
         version = F.struct("load_ts", "response_id", *(first[c].alias(c) for c in columns))
         return F.when(first.isNotNull(), version).alias(endpoint.name)
 
-    versions = decoded.where(F.col("endpoint").isin(INCOME.name, BALANCE.name)).select(
-        *PULL_KEY, operands(INCOME, "net_income"), operands(BALANCE, "total_equity", "total_assets")
+    statements = decoded.where(F.col("endpoint").isin(INCOME.name, BALANCE.name))
+    return newest_operands(statements.select(*PULL_KEY, *map(operands, _OPERANDS)))
+
+
+def stored_operands(income: DataFrame, balance: DataFrame) -> DataFrame:
+    """Give the versions of :func:`return_operands` that bronze rows hold, read with lineage."""
+    return stack(
+        rows.where(F.col("record_pos") == 1).select(
+            *PULL_KEY, F.struct("load_ts", "response_id", *columns).alias(endpoint.name)
+        )
+        for rows, (endpoint, columns) in zip((income, balance), _OPERANDS.items())
     )
-    return newest_operands(versions)
 
 
 def newest_operands(operands: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.operators.ordering import with_position
+from worthline.operators.rows import stack
+from worthline.operators.statements import Statements, accepted_years
 from worthline.operators.universe import with_normal_ticker
 from worthline.sources.provider import BASE_URL, ENDPOINT_NAMES, ENDPOINTS
 
 TICKERS_PER_BATCH = 20
+STATEMENT_ENDPOINTS = {e.table.name: e.name for e in ENDPOINTS if e.per_period}
 
 
 def plan_requests(
@@ -44,6 +47,28 @@ def plan_requests(
     )
 
 
+def with_periods(plan: DataFrame, periods: DataFrame, how: str = "left") -> DataFrame:
+    """Let requests ask for the ``periods`` that a table gives for their ticker and endpoint."""
+    limited = F.regexp_replace("url", r"(?<=&limit=)\d+$", F.col("periods").cast("string"))
+    joined = plan.join(periods, ["ticker", "endpoint"], how)
+    return joined.withColumn("url", F.coalesce(limited, "url")).select(*plan.columns)
+
+
+def periods_lacking(stored: Statements, day: date, years: int) -> DataFrame:
+    """Count the ``periods`` that reach back to the oldest of the last ``years`` that isn't stored.
+
+    There is a row for each ticker and endpoint with any such year. One period is the least.
+    """
+    wanted = list(range(day.year - years, day.year))
+    held = stack(
+        accepted_years(rows).select("ticker", "fiscal_year", F.lit(endpoint).alias("endpoint"))
+        for rows, endpoint in zip(stored, STATEMENT_ENDPOINTS.values())
+    ).where(F.col("fiscal_year").isin(wanted))
+    oldest = F.array_min(F.array_except(F.lit(wanted), F.collect_set("fiscal_year")))
+    periods = day.year + 1 - F.coalesce(oldest, F.lit(day.year))
+    return held.groupBy("ticker", "endpoint").agg(periods.alias("periods"))
+
+
 def batch_summary(plan: DataFrame, pause_seconds: float) -> DataFrame:
     """Describe each batch of a plan, with the time that its requests take at the given pause."""
     return plan.groupBy("batch_id").agg(

@@ -58,19 +58,17 @@ def without_api_keys(responses: DataFrame) -> DataFrame:
 
 
 def log_entries(decoded: DataFrame) -> DataFrame:
-    """Turn decoded responses into rows of the request log, still without their ``log_id``."""
+    """Add to classified responses the columns of the request log, except for its ``log_id``."""
     limits = API_RUN_LOG.limits
     problem = F.coalesce("error", F.nullif("outcome", F.lit("success")))
-    return without_api_keys(decoded).select(
-        "response_id",
-        "pull_date",
-        "run_ts",
-        "ticker",
-        F.col("endpoint").alias("endpoint_name"),
-        F.substring("url", 1, limits["request_url"]).alias("request_url"),
-        F.col("status").alias("http_status_code"),
-        (F.col("outcome") == "success").alias("success_flag"),
-        F.substring(problem, 1, limits["error_message"]).alias("error_message"),
+    return without_api_keys(decoded).withColumns(
+        {
+            "endpoint_name": F.col("endpoint"),
+            "request_url": F.substring("url", 1, limits["request_url"]),
+            "http_status_code": F.col("status"),
+            "success_flag": F.col("outcome") == "success",
+            "error_message": F.substring(problem, 1, limits["error_message"]),
+        }
     )
 
 

@@ -12,9 +12,9 @@ from worthline.functions.text import normalize_ticker
 from worthline.operators.ordering import with_position
 from worthline.operators.pages import member_rows, valid_lists
 from worthline.operators.rows import keep_first, keep_last, stack, with_columns_once
+from worthline.schemas.bronze import DEFAULT_SOURCE
 
-# What the ticker table records as the origin of its rows.
-PAGE_SOURCE = "Wikipedia"
+# What the ticker table records as the origin of rows from hand-kept lists.
 FILE_SOURCE = "CSV lists"
 
 
@@ -29,7 +29,7 @@ def with_normal_ticker(df: DataFrame, keep_blank: bool = False) -> DataFrame:
     return with_columns_once(df, ticker=ticker).where(F.isnotnull("ticker"))
 
 
-def listed_members(lists: DataFrame, source: str = PAGE_SOURCE) -> DataFrame:
+def listed_members(lists: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Return every row of each list's newest valid page. Lists overlap, so tickers repeat."""
     valid = valid_lists(lists).select("list_id", "fetched_at", "page_id", "members")
     newest = keep_last(valid, ["list_id"], ["fetched_at", "page_id"])

@@ -1,40 +1,49 @@
 """Loading raw responses into the bronze tables.
 
 Every loaded row carries the id of its response, and each table takes only responses that it doesn't
-hold yet. So a load can be stopped anywhere, even between two tables, and simply be run again.
+hold yet. So a load can be stopped anywhere, even between two tables, and simply be run again. The
+log is published last, so a daily load needn't open a response that the log knows.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.operators.checks import require_count
+from worthline.operators.joins import BROADCAST_ROWS, having_keys
 from worthline.operators.ordering import with_position
 from worthline.operators.records import (
     bronze_rows,
     decode_answers,
     decode_responses,
+    newest_operands,
+    own_rows,
+    return_operands,
+    stored_operands,
     value_violations,
+    with_returns,
     without_records,
 )
 from worthline.operators.responses import log_entries, without_api_keys
+from worthline.operators.rows import stack
 from worthline.operators.upkeep import as_sightings, fold_sightings
 from worthline.schemas.bronze import (
     API_RUN_LOG,
     COMPACTED_INCOME,
     DATA_TABLES,
     RAW_PAYLOAD,
+    RETURN_OPERANDS,
     UNUSABLE_RESPONSES,
     VALUE_VIOLATIONS,
 )
 from worthline.schemas.table import Table
-from worthline.session import scratch_table, together
+from worthline.session import measured_checkpoint, scratch_table, together
 from worthline.sources.provider import BALANCE, ENDPOINTS, INCOME, RATIOS
 from worthline.sources.warehouse import Contents, RowCounts, Warehouse
 
@@ -42,11 +51,22 @@ DAILY_TABLES = (*DATA_TABLES, API_RUN_LOG, VALUE_VIOLATIONS)
 
 # How each table's rows follow from the decoded responses.
 _ROWS_OF = {
-    **{endpoint.table: partial(bronze_rows, endpoint=endpoint) for endpoint in ENDPOINTS},
+    **{endpoint.table: partial(own_rows, endpoint=endpoint) for endpoint in ENDPOINTS},
     API_RUN_LOG: log_entries,
     VALUE_VIOLATIONS: value_violations,
     UNUSABLE_RESPONSES: without_records,
 }
+_AS_SENT = ("run_ts", "response_id")
+
+RowFilters = Mapping[Table, Callable[[DataFrame], DataFrame]]
+
+
+class _Arrivals(NamedTuple):
+    """The responses that a table lacks, and the days and runs that they belong to."""
+
+    responses: DataFrame
+    days: list[date]
+    runs: list[str]
 
 
 def archive_responses(warehouse: Warehouse, responses: DataFrame) -> int:
@@ -55,6 +75,14 @@ def archive_responses(warehouse: Warehouse, responses: DataFrame) -> int:
     return warehouse.load({RAW_PAYLOAD: distinct})[RAW_PAYLOAD]
 
 
+def extend_archive(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Add to the archive the responses that it lacks. A late one joins the rest of its run."""
+    new = _arrivals(warehouse, RAW_PAYLOAD, responses)
+    if new.days:
+        stored = warehouse.read(RAW_PAYLOAD, new.days).where(F.col("run_id").isin(new.runs))
+        archive_responses(warehouse, stored.unionByName(without_api_keys(new.responses)))
+
+
 def pull_days(responses: DataFrame) -> list[date]:
     """List the days on which the responses were pulled, oldest first."""
     return sorted(day for [day] in responses.select("fetch_date").distinct().collect())
@@ -63,35 +91,47 @@ def pull_days(responses: DataFrame) -> list[date]:
 def load_days(
     warehouse: Warehouse, responses: DataFrame, days: Iterable[date] | None = None
 ) -> RowCounts:
-    """Load the data tables and the log one day at a time, oldest first, and report misfit values.
+    """Load the responses that the log doesn't know yet, and report values that don't fit.
 
-    Without ``days``, all days of ``responses`` are loaded. Returns the rows added to each table.
+    Without ``days``, all days of ``responses`` are loaded. Log ids run through them one day at a
+    time, oldest first. Returns the rows added to each table.
     """
     warehouse.create(*DAILY_TABLES)
-    days = pull_days(responses) if days is None else sorted(days)
-    decoded = _decode_for(DAILY_TABLES, responses.where(F.col("fetch_date").isin(days)))
-    added = Counter(dict.fromkeys(DAILY_TABLES, 0))
-    for day in days:
-        pulled = decoded.where(F.col("pull_date") == day)
-        added.update(_append_new(warehouse, pulled, DAILY_TABLES, [day]))
-    return dict(added)
+    offered = responses if days is None else responses.where(F.col("fetch_date").isin(list(days)))
+    new = _arrivals(warehouse, API_RUN_LOG, offered)
+    if not new.days:
+        return dict.fromkeys(DAILY_TABLES, 0)
+    decoded = _decode_for(DAILY_TABLES, new.responses)
+    return _append_new(warehouse, decoded, DAILY_TABLES, new.days, ("pull_date", *_AS_SENT), {})
 
 
 def load_responses(
-    warehouse: Warehouse, responses: DataFrame, tables: Collection[Table]
+    warehouse: Warehouse,
+    responses: DataFrame,
+    tables: Collection[Table],
+    only: RowFilters | None = None,
 ) -> RowCounts:
     """Append to each of ``tables`` the rows of those responses that it doesn't hold yet.
 
-    Log ids continue from the greatest stored one, in the order in which the requests were sent.
+    ``only`` can narrow a table's rows further. Log ids continue from the greatest stored one, in
+    the order in which the requests were sent.
     """
     days = pull_days(responses) if any(map(warehouse.exists, tables)) else []
-    return _append_new(warehouse, _decode_for(tables, responses), tables, days)
+    decoded = _decode_for(tables, responses)
+    return _append_new(warehouse, decoded, tables, days, _AS_SENT, only or {})
 
 
 def rebuild_tables(warehouse: Warehouse, responses: DataFrame) -> RowCounts:
     """Drop the five data tables and fill them from ``responses`` alone. No earlier row survives."""
     decoded = _decode_for(DATA_TABLES, responses)
-    return warehouse.replace({t: _ROWS_OF[t](decoded) for t in DATA_TABLES}, redeclare=True)
+    return warehouse.replace({e.table: bronze_rows(decoded, e) for e in ENDPOINTS}, redeclare=True)
+
+
+def known_operands(warehouse: Warehouse, days: Collection[date], *more: DataFrame) -> DataFrame:
+    """Find the operands of the returns on ``days``, whether a load or a stream stored them."""
+    statements = (warehouse.read(e.table, days, lineage=True) for e in (INCOME, BALANCE))
+    streamed = warehouse.read(RETURN_OPERANDS).where(F.col("fmp_fetch_date").isin(list(days)))
+    return newest_operands(stack([stored_operands(*statements), streamed, *more]))
 
 
 def compact_income(warehouse: Warehouse, income: DataFrame) -> int:
@@ -105,6 +145,25 @@ def compact_income(warehouse: Warehouse, income: DataFrame) -> int:
     return warehouse.replace({COMPACTED_INCOME: folded}, accounts_for_all_rows)[COMPACTED_INCOME]
 
 
+def _arrivals(warehouse: Warehouse, table: Table, responses: DataFrame) -> _Arrivals:
+    """Tell by the ids alone which responses are new, so that only their bodies are ever read."""
+
+    def absent(rows: DataFrame, days: list[date] | None = None) -> DataFrame:
+        return rows.join(warehouse.read(table, days, lineage=True), "response_id", "left_anti")
+
+    ids, measured = measured_checkpoint(
+        absent(responses.select("response_id", "fetch_date", "run_id")),
+        count=F.count("*"),
+        days=F.collect_set("fetch_date"),
+        runs=F.collect_set("run_id"),
+    )
+    count, days, runs = measured["count"], sorted(measured["days"]), list(measured["runs"])
+    of_runs = responses.where(F.col("fetch_date").isin(days) & F.col("run_id").isin(runs))
+    if count <= BROADCAST_ROWS:
+        return _Arrivals(having_keys(of_runs, ids.select("response_id"), count), days, runs)
+    return _Arrivals(absent(of_runs, days), days, runs)
+
+
 def _decode_for(tables: Collection[Table], responses: DataFrame) -> DataFrame:
     """Read and decode the raw responses once, as far as ``tables`` need them."""
     audit = VALUE_VIOLATIONS in tables
@@ -113,30 +172,45 @@ def _decode_for(tables: Collection[Table], responses: DataFrame) -> DataFrame:
     if set(tables) <= set(DATA_TABLES):
         decoded = decode_answers(responses, endpoints)
     else:
-        decoded = decode_responses(responses, endpoints, audit)
+        unlogged = () if API_RUN_LOG in tables else ("url", "error")
+        decoded = decode_responses(responses, endpoints, audit).drop(*unlogged)
     has_several_readers = len(tables) > 1 or operands
-    return scratch_table(decoded, "pull_date") if has_several_readers else decoded
+    return scratch_table(decoded) if has_several_readers else decoded
 
 
 def _append_new(
-    warehouse: Warehouse, decoded: DataFrame, tables: Collection[Table], days: Collection[date]
+    warehouse: Warehouse,
+    decoded: DataFrame,
+    tables: Collection[Table],
+    days: Collection[date],
+    log_order: Sequence[str],
+    only: RowFilters,
 ) -> RowCounts:
     """Only the stored rows of ``days`` are searched for responses that were loaded before."""
+    added = {}
 
     def new_rows(table: Table) -> DataFrame:
         loaded = warehouse.read(table, days, lineage=True)
-        return _ROWS_OF[table](decoded).join(loaded, "response_id", "left_anti")
-
-    def append_rows() -> RowCounts:
-        return warehouse.load({table: new_rows(table) for table in tables if table != API_RUN_LOG})
-
-    def append_log() -> RowCounts:
+        rows = _ROWS_OF[table](decoded).join(loaded, "response_id", "left_anti")
+        rows = only[table](rows) if table in only else rows
+        if table == RATIOS.table:
+            return whole_days_of_ratios(rows)
+        return numbered(rows) if table == API_RUN_LOG else rows
+
+    def whole_days_of_ratios(rows: DataFrame) -> DataFrame:
+        rows, new = measured_checkpoint(rows, count=F.count("*"), days=F.collect_set("pull_date"))
+        added[RATIOS.table] = new["count"]
+        operands = known_operands(warehouse, new["days"], return_operands(decoded))
+        stored = warehouse.read(RATIOS.table, new["days"], lineage=True)
+        return stored.unionByName(with_returns(rows, operands))
+
+    def numbered(entries: DataFrame) -> DataFrame:
         # The load checks that the new ids are unique, and they all lie above the stored ones.
-        numbered = with_position(new_rows(API_RUN_LOG), ["run_ts", "response_id"], "place")
         log_id = F.col("place") + warehouse.next_id(API_RUN_LOG, "log_id")
-        return warehouse.load({API_RUN_LOG: numbered.withColumn("log_id", log_id)})
+        values = (name for name in API_RUN_LOG.columns if name != "log_id")
+        logged = entries.select("response_id", "pull_date", *values)
+        return with_position(logged, log_order, "place").withColumn("log_id", log_id)
 
-    if API_RUN_LOG not in tables:
-        return append_rows()
-    rows, entries = together(warehouse.spark, append_rows, append_log)
-    return rows | entries
+    log_last = sorted(tables, key=lambda table: table == API_RUN_LOG)
+    contents = together(warehouse.spark, *(partial(new_rows, table) for table in log_last))
+    return warehouse.load(dict(zip(log_last, contents))) | added

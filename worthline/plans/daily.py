@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from worthline.functions.times import time_literal, utc_now
 from worthline.operators.screening import Screen
 from worthline.operators.statements import Statements
 from worthline.operators.valuation import Assumptions
-from worthline.plans.bronze import archive_responses, load_days
+from worthline.plans.bronze import extend_archive, load_days
 from worthline.plans.gold import build_gold, silver_inputs
 from worthline.plans.silver import build_silver
 from worthline.plans.universe import load_universe
@@ -33,15 +34,17 @@ def run_day(
 ) -> list[str]:
     """Refresh the universe, load the responses, and rebuild silver and gold for that universe.
 
-    Each finished stage is recorded under ``run_id``, and a run with the same id resumes after the
-    last one. A failed check stops the run before gold is touched. Returns the stages that were run.
+    Only new pages are parsed, and only new responses are archived and decoded. Each finished stage
+    is recorded, and a run with the same id, input and settings resumes after the last one. A failed
+    check stops the run before gold is touched. Returns the stages that were run.
     """
     read = warehouse.read
+    run_id = f"{run_id}-{_fingerprint(pages, responses, assumptions, screen)}"
     stages = {
         "universe": lambda: load_universe(warehouse, pages),
         "bronze": lambda: together(
             warehouse.spark,
-            lambda: archive_responses(warehouse, responses),
+            lambda: extend_archive(warehouse, responses),
             lambda: load_days(warehouse, responses),
         ),
         "silver": lambda: build_silver(
@@ -67,3 +70,11 @@ def ranked_companies(warehouse: Warehouse) -> DataFrame:
     joined = warehouse.read(gold.RANKING).join(prices, "ticker").join(flags, "ticker")
     value = ("current_price", "intrinsic_value", "margin_of_safety", "quality_score")
     return joined.select("ticker", "sector", *value, "overall_rank", "sector_rank", "on_watchlist")
+
+
+def _fingerprint(pages: DataFrame, responses: DataFrame, *settings: object) -> str:
+    """Identify a run's input by its ids, without reading a page or a body."""
+    page_hashes = pages.select(F.xxhash64("page_id", F.lit("page")).alias("hash"))
+    hashes = page_hashes.union(responses.select(F.xxhash64("response_id")))
+    [total] = hashes.agg(F.sum(F.col("hash").cast("decimal(38,0)"))).first()
+    return sha256(repr((total, *settings)).encode()).hexdigest()[:16]

@@ -12,15 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.operators.ordering import with_position
-from worthline.operators.requests import TICKERS_PER_BATCH, pending_requests, plan_requests
-from worthline.operators.responses import without_api_keys
+from worthline.operators.requests import (
+    TICKERS_PER_BATCH,
+    pending_requests,
+    periods_lacking,
+    plan_requests,
+    with_periods,
+)
+from worthline.operators.responses import log_entries, outcome, without_api_keys
+from worthline.operators.statements import Statements
 from worthline.plans.universe import load_universe
 from worthline.schemas.bronze import API_RESPONSES, API_RUN_LOG, CONSTITUENT_PAGES, INDEX_TICKERS
-from worthline.session import measured_checkpoint
+from worthline.session import checkpoint, scratch_table
 from worthline.sources.provider import BASE_URL
 from worthline.sources.transport import Pacing, Transport, send_requests
 from worthline.sources.warehouse import Warehouse
 
+PAGE_ENDPOINT = "constituents"
+
 _REQUEST = ["ticker", "endpoint"]
 
 
@@ -29,7 +38,8 @@ class Pull:
     """One run of requests. Starting a pull with the same day and name again resumes it.
 
     Attributes:
-        periods: How many periods of each statement to ask for.
+        years: How many past fiscal years each company should have stored. A request asks for as
+            many periods as it takes to reach the oldest that is missing.
         batches_per_save: How many batches of tickers are stored together, and so the most that a
             stop can lose.
     """
@@ -37,7 +47,7 @@ class Pull:
     day: date
     name: str = "daily"
     base_url: str = BASE_URL
-    periods: int = 1
+    years: int = 5
     batch_size: int = TICKERS_PER_BATCH
     batches_per_save: int = 32
     pacing: Pacing = Pacing()
@@ -45,36 +55,32 @@ class Pull:
     @classmethod
     def rehearsal(cls, spark: SparkSession, day: date) -> Pull:
         """A pull against recorded replies, which needs no pause and can use every core."""
-        lanes = spark.sparkContext.defaultParallelism
-        pacing = Pacing(pause_seconds=0, lanes=lanes)
-        return cls(day, "rehearsal", batches_per_save=5_000 * lanes, pacing=pacing)
+        pacing = Pacing(pause_seconds=0, lanes=spark.sparkContext.defaultParallelism)
+        return cls(day, "rehearsal", pacing=pacing)
 
     @property
     def run_id(self) -> str:
         return f"{self.day}-{self.name}"
 
     def plan(self, tickers: DataFrame) -> DataFrame:
-        """Plan all five requests for each ticker."""
-        return plan_requests(tickers, self.base_url, self.periods, self.batch_size)
+        """Plan all five requests for each ticker, as if none of its history were stored."""
+        return plan_requests(tickers, self.base_url, self.years + 1, self.batch_size)
 
 
 def fetch_requests(warehouse: Warehouse, plan: DataFrame, transport: Transport, pull: Pull) -> int:
     """Send the planned requests that have no stored answer in this pull. Returns their number."""
     warehouse.create(API_RESPONSES)
-    save = F.floor(F.col("batch_id") / pull.batches_per_save)
-    owed, measured = measured_checkpoint(
-        plan.join(stored_answers(warehouse, pull), _REQUEST, "left_anti"),
-        first=F.zeroifnull(F.min(save)),
-        end=F.zeroifnull(F.max(save) + 1),
-    )
+    unanswered = plan.join(stored_answers(warehouse, pull), _REQUEST, "left_anti")
+    saves = unanswered.withColumn("save", F.floor(F.col("batch_id") / pull.batches_per_save))
+    owed = scratch_table(transport.prepare(saves).repartition("save"), "save")
     identity = {
         "response_id": F.col("request_no") + warehouse.next_id(API_RESPONSES, "response_id"),
         "run_id": F.lit(pull.run_id),
         "fetch_date": F.lit(pull.day),
     }
     sent = 0
-    for number in range(measured["first"], measured["end"]):
-        answers = send_requests(owed.where(save == number), transport, pull.pacing)
+    for [number] in sorted(owed.select("save").distinct().collect()):
+        answers = send_requests(owed.where(F.col("save") == number), transport, pull.pacing)
         stored = warehouse.load({API_RESPONSES: without_api_keys(answers).withColumns(identity)})
         sent += stored[API_RESPONSES]
     return sent
@@ -86,17 +92,23 @@ def stored_answers(warehouse: Warehouse, pull: Pull) -> DataFrame:
 
 
 def fetch_pages(warehouse: Warehouse, lists: DataFrame, transport: Transport, pull: Pull) -> None:
-    """Download and store the page of each ``list_id`` and ``url``, once per pull."""
+    """Download, log and store the page of each ``list_id`` that has a ``url``, once per pull."""
     if warehouse.has_load(CONSTITUENT_PAGES, pull.run_id):
         return
-    requests = with_position(lists.select("list_id", "url"), ["list_id", "url"], "batch_id")
-    page_id = F.col("batch_id") + warehouse.next_id(CONSTITUENT_PAGES, "page_id")
-    pages = (
-        send_requests(requests, transport, pull.pacing)
-        .withColumn("page_id", page_id)
-        .withColumnsRenamed({"body": "html", "run_ts": "fetched_at"})
+    addresses = lists.select("list_id", "url").where(F.isnotnull("url"))
+    requests = transport.prepare(with_position(addresses, ["list_id", "url"], "batch_id"))
+    answers = checkpoint(without_api_keys(send_requests(requests, transport, pull.pacing)))
+    described = answers.withColumns(
+        {
+            "page_id": F.col("batch_id") + warehouse.next_id(CONSTITUENT_PAGES, "page_id"),
+            "log_id": F.col("batch_id") + warehouse.next_id(API_RUN_LOG, "log_id"),
+            "endpoint": F.lit(PAGE_ENDPOINT),
+            "ticker": F.lit(None),
+            "outcome": outcome(),
+        }
     )
-    warehouse.load({CONSTITUENT_PAGES: pages}, pull.run_id)
+    pages = described.withColumnsRenamed({"body": "html", "run_ts": "fetched_at"})
+    warehouse.load({API_RUN_LOG: log_entries(described), CONSTITUENT_PAGES: pages}, pull.run_id)
 
 
 def pull_day(
@@ -112,4 +124,5 @@ def pull_day(
     tickers = warehouse.read(INDEX_TICKERS)
     owed = pending_requests(tickers, warehouse.read(API_RUN_LOG), pull.day)
     plan = pull.plan(tickers).join(owed, _REQUEST, "left_semi")
-    return fetch_requests(warehouse, plan, provider, pull)
+    periods = periods_lacking(Statements.of(warehouse.read), pull.day, pull.years)
+    return fetch_requests(warehouse, with_periods(plan, periods), provider, pull)

@@ -13,7 +13,7 @@ from worthline.operators.screening import Screen
 from worthline.operators.statements import Statements, full_years
 from worthline.operators.valuation import Assumptions, implied_growth, value_companies
 from worthline.schemas import gold, silver
-from worthline.session import checkpoint
+from worthline.session import checkpoint, together
 from worthline.sources.warehouse import RowCounts, Warehouse
 
 
@@ -30,15 +30,19 @@ def build_gold(
     assumptions: Assumptions = Assumptions(),
     screen: Screen = Screen(),
 ) -> RowCounts:
-    """Replace the valuation, ranking, watchlist and decision tables.
+    """Replace the valuation, ranking, watchlist, decision and dashboard tables.
 
     All come from one valuation of the current ``profiles`` and the yearly history, and none changes
     unless all pass their checks.
     """
     valued = checkpoint(value_companies(profiles, years, assumptions))
-    implied = implied_growth(valued, assumptions)
-    ranks = screening.ranking(valued)
-    watched = screening.watchlist(valued, screen)
+    implied, ranks, watched, summary = together(
+        warehouse.spark,
+        lambda: checkpoint(implied_growth(valued, assumptions)),
+        lambda: checkpoint(screening.ranking(valued)),
+        lambda: checkpoint(screening.watchlist(valued, screen)),
+        lambda: screening.sector_summary(valued, screen),
+    )
     return warehouse.replace(
         {
             gold.DCF_VALUE: valued,
@@ -47,6 +51,7 @@ def build_gold(
             gold.RANKING: ranks,
             gold.WATCHLIST: watched,
             gold.DECISIONS: screening.decisions(valued, implied, ranks, watched),
+            gold.SECTOR_DASHBOARD: summary,
         }
     )
 

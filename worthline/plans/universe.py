@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 
 from worthline.functions.times import load_stamp, utc_now
 from worthline.operators import universe
-from worthline.operators.checks import require, require_valid_key
+from worthline.operators.checks import require, require_valid_key, too_long
+from worthline.operators.joins import having_keys
 from worthline.operators.pages import member_lists
-from worthline.schemas.bronze import INDEX_TICKERS, REJECTED_FILES, REJECTED_PAGES, TICKER_REGISTER
+from worthline.schemas.bronze import (
+    INDEX_TICKERS,
+    PARSED_PAGES,
+    REJECTED_FILES,
+    REJECTED_PAGES,
+    REJECTED_TICKERS,
+    TICKER_REGISTER,
+)
 from worthline.session import checkpoint, measured_checkpoint, together
 from worthline.sources.ticker_lists import faulty_files, read_ticker_folder
 from worthline.sources.warehouse import Warehouse
 
+_PAGE = ["page_id", "list_id", "fetched_at"]
 _log = logging.getLogger(__name__)
 
 
@@ -39,7 +48,7 @@ def load_universe(
     rows_before, (tickers, listings) = together(
         warehouse.spark, warehouse.read(INDEX_TICKERS).count, lambda: _listed(warehouse, pages)
     )
-    rows_after = refresh_tickers(warehouse, tickers, loaded_at)
+    rows_after = warehouse.replace({INDEX_TICKERS: _checked(tickers, loaded_at)})[INDEX_TICKERS]
     report = UniverseLoad(rows_before, rows_after, listings - rows_after)
     _log.info("%s: %s", INDEX_TICKERS, report)
     return report
@@ -50,9 +59,15 @@ def refresh_tickers(
 ) -> int:
     """Check and stamp ``tickers`` and make them the whole ticker table. Returns their number.
 
-    The schema and table are created if they are absent. If anything fails, the old rows stay.
+    Rows with a value beyond the table's limits are set aside. The schema and table are created if
+    they are absent. If anything fails, the old rows stay.
     """
-    return warehouse.replace({INDEX_TICKERS: _checked(tickers, loaded_at)})[INDEX_TICKERS]
+    judged = checkpoint(tickers.withColumn("too_long", too_long(INDEX_TICKERS)))
+    contents = {
+        REJECTED_TICKERS: judged.where(F.isnotnull("too_long")),
+        INDEX_TICKERS: _checked(judged.where(F.isnull("too_long")), loaded_at),
+    }
+    return warehouse.replace(contents)[INDEX_TICKERS]
 
 
 def merge_universe(
@@ -79,7 +94,7 @@ def scan_ticker_lists(warehouse: Warehouse, folder: str) -> DataFrame:
 
 def _listed(warehouse: Warehouse, pages: DataFrame) -> tuple[DataFrame, int]:
     """Set invalid pages aside. Returns the listed tickers, and their number with repeats."""
-    lists = checkpoint(member_lists(pages))
+    lists = _parsed(warehouse, pages)
     _, (members, measured) = together(
         warehouse.spark,
         lambda: warehouse.replace({REJECTED_PAGES: lists.where(F.col("verdict") != "ok")}),
@@ -88,6 +103,20 @@ def _listed(warehouse: Warehouse, pages: DataFrame) -> tuple[DataFrame, int]:
     return universe.first_listings(members), measured["listings"]
 
 
+def _parsed(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    """Return the verdict and members of each page, parsing only those that no earlier load has."""
+    given = pages.select(*_PAGE)
+    new, measured = measured_checkpoint(
+        given.join(warehouse.read(PARSED_PAGES), _PAGE, "left_anti"),
+        count=F.count("*"),
+        first=F.min("page_id"),
+    )
+    if count := measured["count"]:
+        unparsed = having_keys(pages.where(F.col("page_id") >= measured["first"]), new, count)
+        warehouse.load({PARSED_PAGES: member_lists(unparsed)})
+    return warehouse.read(PARSED_PAGES).join(given, _PAGE, "left_semi")
+
+
 def _checked(tickers: DataFrame, loaded_at: datetime | None) -> DataFrame:
     rows = require_valid_key("the new universe", tickers, INDEX_TICKERS.key)
     require(rows > 0, "the new universe is empty")

@@ -37,14 +37,14 @@ def stream_company_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per company, kept up as the five endpoints answer separately."""
     data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     responses.keep_snapshot(warehouse, data.stream(bronze.API_RESPONSES))
-    return warehouse.read(silver.LIVE_SNAPSHOT).drop(*ENDPOINT_NAMES, "ticker_bucket")
+    return warehouse.read(silver.LIVE_SNAPSHOT).drop(*ENDPOINT_NAMES)
 
 
 def stream_ratio_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The arrived ratios, completed with returns from the same day's statements."""
     data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     responses.keep_ratios(warehouse, data.stream(bronze.API_RESPONSES))
-    return warehouse.read(bronze.STREAMED_RATIOS).select(
+    return warehouse.read(bronze.RATIOS_TTM, lineage=True).select(
         "response_id", "ticker", "fmp_fetch_date", "pe_ratio", "roe", "roa"
     )
 
@@ -62,7 +62,7 @@ def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
     data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     fundamentals.set_alert_values(warehouse, value_bronze(data.read))
     fundamentals.raise_price_alerts(warehouse, data.stream(bronze.COMPANY_PROFILE))
-    return warehouse.read(gold.PRICE_ALERTS).drop("span_start")
+    return warehouse.read(gold.PRICE_ALERTS)
 
 
 def stream_pull_completion(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,4 +78,4 @@ def stream_failure_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Failures per endpoint in sliding one-hour windows, with outages flagged."""
     data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     request_log.watch_failures(warehouse, data.stream(bronze.API_RUN_LOG))
-    return warehouse.read(silver.FAILURE_WINDOWS).drop("span_start")
+    return warehouse.read(silver.FAILURE_WINDOWS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from worthline.operators import pages, universe
+from worthline.plans.export import publish_tickers
 from worthline.plans.setup import adopt
 from worthline.plans.universe import load_universe, merge_universe
 from worthline.schemas.bronze import (
@@ -15,7 +16,7 @@ from worthline.schemas.bronze import (
     TICKER_REGISTER,
 )
 from worthline.sources.dataset import open_tables
-from worthline.sources.jdbc_export import JdbcTable, embedded_database, export_tickers, read_tickers
+from worthline.sources.jdbc_export import JdbcTable, embedded_database, read_tickers
 from worthline.sources.ticker_lists import read_ticker_texts
 from worthline.sources.warehouse import Warehouse
 
@@ -82,5 +83,6 @@ def jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
     database is used, which only a session in local mode can reach.
     """
     target = JdbcTable(spark.conf.get(JDBC_URL_SETTING, None) or embedded_database(spark))
-    export_tickers(open_tables(spark, folder).read(INDEX_TICKERS), target)
+    tickers = open_tables(spark, folder).read(INDEX_TICKERS)
+    publish_tickers(Warehouse.scratch(spark), tickers, target)
     return read_tickers(spark, target)

@@ -1,5 +1,7 @@
 """Bronze: raw inputs, and the provider's data flattened but not cleaned."""
 
+from dataclasses import replace
+
 from worthline.schemas.table import Table
 
 _PAGE = """page_id bigint not null, list_id bigint not null, fetched_at timestamp_ntz not null,
@@ -28,24 +30,28 @@ _RATIOS = """pe_ratio decimal(18,6), pb_ratio decimal(18,6), ps_ratio decimal(18
     roa decimal(18,6)"""
 
 
-def _loaded_from_responses(name: str, ddl: str, key: tuple[str, ...] = ()) -> Table:
+def _loaded_from_responses(
+    name: str, ddl: str, key: tuple[str, ...] = (), observed: str | None = None
+) -> Table:
     """An append-only table whose rows remember their response, so that none is loaded twice.
 
-    The lineage is null in history that was moved in from elsewhere.
+    Each pull has a folder. History that was moved in from elsewhere has no lineage, and is kept by
+    the month of its ``observed`` column.
     """
     return Table(
         "bronze",
         name,
         ddl,
         key,
-        partition_by=("pull_date",),
+        dated_by=f"coalesce(pull_date, trunc(date({observed or 'NULL'}), 'month'))",
         append_only=True,
         lineage_ddl="response_id bigint, record_pos int, pull_date date",
     )
 
 
 def _data_table(name: str, values: str) -> Table:
-    return _loaded_from_responses(name, f"ticker varchar(20) not null, {values}, {FETCHED}")
+    ddl = f"ticker varchar(20) not null, {values}, {FETCHED}"
+    return _loaded_from_responses(name, ddl, observed="fmp_fetch_date")
 
 
 def _statement_table(name: str, amounts: str) -> Table:
@@ -59,14 +65,16 @@ TICKER_FILES = Table(
     "file_id bigint not null, file_name string not null, csv_text string",
     key=("file_id",),
 )
-API_RESPONSES = Table(
-    "bronze", "api_responses", _RESPONSE, partition_by=("fetch_date",), append_only=True
-)
+MEMBER_LISTS = Table("bronze", "member_lists", "list_id bigint, url varchar(1000)", ("list_id",))
+API_RESPONSES = Table("bronze", "api_responses", _RESPONSE, dated_by="fetch_date", append_only=True)
 RAW_PAYLOAD = Table(
     "bronze", "raw_payload", _RESPONSE, ("response_id",), partition_by=("fetch_date", "run_id")
 )
 
-INDEX_TICKERS = Table("bronze", "index_tickers", _TICKER, key=("ticker",))
+DEFAULT_SOURCE = "Wikipedia"
+INDEX_TICKERS = Table(
+    "bronze", "index_tickers", _TICKER, key=("ticker",), defaults=(("source", DEFAULT_SOURCE),)
+)
 TICKER_REGISTER = Table(
     "bronze",
     "ticker_register",
@@ -78,13 +86,15 @@ COMPANY_PROFILE = _data_table("company_profile", PROFILE_VALUES)
 INCOME_STATEMENT = _statement_table("income_statement", INCOME_AMOUNTS)
 BALANCE_SHEET = _statement_table("balance_sheet", BALANCE_AMOUNTS)
 CASHFLOW = _statement_table("cashflow", CASHFLOW_AMOUNTS)
-RATIOS_TTM = _data_table("ratios_ttm", _RATIOS)
+# A day's ratios are stored anew when late statements correct their returns.
+RATIOS_TTM = replace(_data_table("ratios_ttm", _RATIOS), append_only=False)
 API_RUN_LOG = _loaded_from_responses(
     "api_run_log",
     """log_id bigint not null, run_ts timestamp_ntz not null, ticker varchar(20),
     endpoint_name varchar(100) not null, request_url varchar(1000), http_status_code int,
     success_flag boolean not null, error_message varchar(2000)""",
     key=("log_id",),
+    observed="run_ts",
 )
 
 STATEMENT_TABLES = (INCOME_STATEMENT, BALANCE_SHEET, CASHFLOW)
@@ -98,6 +108,18 @@ REJECTED_PAGES = Table(
     missing_columns string, data_rows bigint, null_tickers bigint""",
     key=("page_id",),
 )
+PARSED_PAGES = Table(
+    "bronze",
+    "parsed_pages",
+    f"{REJECTED_PAGES.ddl}, members array<struct<ticker string, company_name string>>",
+    append_only=True,
+)
+REJECTED_TICKERS = Table(
+    "bronze",
+    "rejected_tickers",
+    "ticker string, company_name string, source string, too_long string not null",
+)
+UNEXPORTED_TICKERS = replace(REJECTED_TICKERS, name="unexported_tickers")
 REJECTED_FILES = Table(
     "bronze", "rejected_files", "file_path string, problem string not null", key=("file_path",)
 )
@@ -113,13 +135,6 @@ COMPACTED_INCOME = Table(
     first_fetch_date date not null, last_fetch_date date not null, copies bigint not null""",
 )
 
-STREAMED_RATIOS = Table(
-    "bronze",
-    "streamed_ratios_ttm",
-    f"response_id bigint, {RATIOS_TTM.ddl}",
-    key=("response_id",),
-    partition_by=("fmp_fetch_date",),
-)
 RETURN_OPERANDS = Table(
     "bronze",
     "return_operands",
@@ -127,8 +142,8 @@ RETURN_OPERANDS = Table(
     income struct<load_ts timestamp_ntz, response_id bigint, net_income bigint>,
     balance struct<load_ts timestamp_ntz, response_id bigint, total_equity bigint,
         total_assets bigint>""",
-    key=("ticker", "fmp_fetch_date"),
-    partition_by=("fmp_fetch_date",),
+    key=("fmp_fetch_date", "ticker"),
+    upserted=True,
 )
 UNUSABLE_RESPONSES = _loaded_from_responses(
     "unusable_responses",

@@ -55,8 +55,7 @@ PRICE_ALERTS = Table(
     "gold",
     "price_alerts",
     """ticker string, alert_date date, lowest_price decimal(18,4) not null,
-    margin_of_safety double not null, first_load_ts timestamp_ntz not null,
-    span_start date not null""",
-    key=("ticker", "alert_date"),
-    partition_by=("span_start",),
+    margin_of_safety double not null, first_load_ts timestamp_ntz not null""",
+    key=("alert_date", "ticker"),
+    upserted=True,
 )

@@ -86,14 +86,14 @@ INCOME_CURRENT = Table(
     f"""{_statement(INCOME_AMOUNTS)}, action string not null,
     first_stored struct<revenue bigint, net_income bigint, eps decimal(18,6)>""",
     key=PERIOD_KEY,
-    partition_by=("fiscal_year",),
+    upserted=True,
 )
 CASHFLOW_CURRENT = Table(
     "silver",
     "cashflow_current",
     _statement(CASHFLOW_AMOUNTS),
     key=PERIOD_KEY,
-    partition_by=("fiscal_year",),
+    upserted=True,
 )
 
 _REPLY = "run_ts timestamp_ntz, response_id bigint"
@@ -108,27 +108,28 @@ LIVE_SNAPSHOT = Table(
         weighted_avg_shares_basic bigint>,
     balance struct<{_REPLY}, total_assets bigint, total_equity bigint>,
     cashflow struct<{_REPLY}, free_cash_flow bigint>,
-    ratios struct<{_REPLY}, pe_ratio double>,
-    ticker_bucket int not null""",
+    ratios struct<{_REPLY}, pe_ratio double>""",
     key=("ticker",),
-    partition_by=("ticker_bucket",),
+    upserted=True,
 )
 PULL_PROGRESS = Table(
     "silver",
     "pull_progress",
     """ticker string, run_date date, requests bigint not null, endpoints_done int not null,
     completed_at timestamp_ntz, profile_at timestamp_ntz, income_at timestamp_ntz,
-    balance_at timestamp_ntz, cashflow_at timestamp_ntz, ratios_at timestamp_ntz,
-    span_start date not null""",
-    key=("ticker", "run_date"),
-    partition_by=("span_start",),
+    balance_at timestamp_ntz, cashflow_at timestamp_ntz, ratios_at timestamp_ntz""",
+    key=("run_date", "ticker"),
+    upserted=True,
 )
 FAILURE_WINDOWS = Table(
     "silver",
     "failure_windows",
     """window_start timestamp_ntz, endpoint_name string, requests bigint not null,
-    failures bigint not null, failure_rate double, outage boolean not null,
-    span_start date not null""",
+    failures bigint not null, failure_rate double, outage boolean not null""",
     key=("window_start", "endpoint_name"),
-    partition_by=("span_start",),
+    upserted=True,
 )
+COUNTED_IN_PROGRESS = Table(
+    "silver", "counted_in_pull_progress", "log_id bigint not null", append_only=True
+)
+COUNTED_IN_WINDOWS = replace(COUNTED_IN_PROGRESS, name="counted_in_failure_windows")

@@ -5,10 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql.types import StringType, StructField, StructType, VarcharType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, VarcharType
 
 LAYERS = ("bronze", "silver", "gold")
 
+# What the warehouse stores beside a table's own columns.
+FOLDER_DATE = "folder_date"
+REVISION = "revision"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -19,7 +23,11 @@ class Table:
             text column of at most n characters.
         key: Columns that are filled in every row and together unique.
         partition_by: Columns that name the folders in which rows are kept.
-        append_only: Loads add rows. In other tables a load replaces the partitions it holds.
+        dated_by: Instead of those, SQL for a date that names a row's folder and is no column.
+        append_only: Loads add rows.
+        upserted: Loads add rows, of which readers see the newest for each key. In a table that is
+            neither, a load replaces the partitions that it holds.
+        defaults: Pairs of a column and the value that stands in where a source names none.
         lineage_ddl: Extra columns that tell where a row came from; read only on request.
     """
 
@@ -28,9 +36,16 @@ class Table:
     ddl: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    dated_by: str = ""
     append_only: bool = False
+    upserted: bool = False
+    defaults: tuple[tuple[str, str], ...] = ()
     lineage_ddl: str = ""
 
+    def __post_init__(self) -> None:
+        if self.partition_by and (self.accumulates or self.dated_by):
+            raise ValueError(f"{self}: only partitions that loads replace can be named by columns")
+
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
@@ -50,14 +65,37 @@ class Table:
 
     @cached_property
     def schema_with_lineage(self) -> StructType:
-        """All columns that are written."""
+        """All columns that a job can write and read."""
         lineage = StructType.fromDDL(self.lineage_ddl).fields if self.lineage_ddl else []
         return StructType(self.schema.fields + lineage)
 
+    @cached_property
+    def stored_schema(self) -> StructType:
+        """All columns in the table's files and in the names of its folders."""
+        revision = [StructField(REVISION, LongType())] if self.upserted else []
+        folder = [StructField(FOLDER_DATE, DateType())] if self.dated_by else []
+        return StructType(self.schema_with_lineage.fields + revision + folder)
+
+    @property
+    def folder_columns(self) -> tuple[str, ...]:
+        """The stored columns that name the folders within a load."""
+        return (FOLDER_DATE,) if self.dated_by else self.partition_by
+
+    @property
+    def accumulates(self) -> bool:
+        """Whether readers need all loads."""
+        return self.append_only or self.upserted
+
     @property
     def overwrites_partitions(self) -> bool:
         """Whether a load takes the place of the partitions that it holds."""
-        return bool(self.partition_by) and not self.append_only
+        return bool(self.folder_columns) and not self.accumulates
+
+    def as_read(self, column: str) -> str:
+        """SQL for a stored column. A folder's name can't tell empty text from null."""
+        in_name = column in self.partition_by and self.schema[column].dataType == StringType()
+        is_never_null = in_name and column in self.required
+        return f"coalesce({column}, '') AS {column}" if is_never_null else column
 
     @property
     def columns(self) -> list[str]:

@@ -1,4 +1,8 @@
-"""Showing Parquet folders to SQL users as external tables. No statement here touches a file."""
+"""Showing Parquet folders to SQL users as external tables. No statement here touches a file.
+
+Where the files hold more than the table's current rows and declared columns, they are registered as
+``<name>_files``, and the table's own name is a view.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from worthline.schemas.table import Table
+from worthline.schemas.table import REVISION, Table
 
 # For the values of each partition, the folders that have held it, oldest first.
 Partitions = Mapping[tuple[str, ...], list[str]]
@@ -17,44 +21,61 @@ def create_schema(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted(folder)}")
 
 
-def drop_table(spark: SparkSession, name: str) -> None:
+def drop_table(spark: SparkSession, name: str, table: Table) -> None:
     """Forget an external table."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if _files(name, table) != name:
+        spark.sql(f"DROP VIEW IF EXISTS {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {_files(name, table)}")
 
 
 def locate_table(spark: SparkSession, name: str, table: Table, folder: str) -> None:
     """Create a table if it is absent, and point it at all files under ``folder``."""
-    location = f"LOCATION {_quoted(folder)}"
+    files, location = _files(name, table), f"LOCATION {_quoted(folder)}"
     spark.sql(f"{_create(name, table)} OPTIONS (recursiveFileLookup 'true') {location}")
-    spark.sql(f"ALTER TABLE {name} SET {location}")
+    spark.sql(f"ALTER TABLE {files} SET {location}")
+    if table.upserted:
+        age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY {REVISION} DESC)"
+        _create_view(spark, name, table, f"(SELECT *, {age} AS _age FROM {files}) WHERE _age = 1")
 
 
 def locate_partitions(
     spark: SparkSession, name: str, table: Table, folder: str, partitions: Partitions
 ) -> None:
     """Create a table if it is absent, and point each of its partitions at its newest folder."""
-    columns = ", ".join(table.partition_by)
+    files, columns = _files(name, table), ", ".join(table.folder_columns)
     spark.sql(f"{_create(name, table)} PARTITIONED BY ({columns}) LOCATION {_quoted(folder)}")
+    _create_view(spark, name, table, files)
     if not partitions:
         return
 
     def clause(values: tuple[str, ...]) -> str:
-        pairs = (f"{column} = {_quoted(v)}" for column, v in zip(table.partition_by, values))
+        pairs = (f"{column} = {_quoted(v)}" for column, v in zip(table.folder_columns, values))
         return f"PARTITION ({', '.join(pairs)})"
 
     def load_of(partition_folder: str) -> str:
-        return partition_folder.rsplit("/", len(table.partition_by))[0]
+        return partition_folder.rsplit("/", len(table.folder_columns))[0]
 
     located = (f"{clause(v)} LOCATION {_quoted(folders[-1])}" for v, folders in partitions.items())
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(located)}")
+    spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(located)}")
     last_load = max(load_of(folders[-1]) for folders in partitions.values())
     for values, (*earlier, newest) in partitions.items():
         if earlier and load_of(newest) == last_load:
-            spark.sql(f"ALTER TABLE {name} {clause(values)} SET LOCATION {_quoted(newest)}")
+            spark.sql(f"ALTER TABLE {files} {clause(values)} SET LOCATION {_quoted(newest)}")
+
+
+def _files(name: str, table: Table) -> str:
+    return f"{name}_files" if table.upserted or table.overwrites_partitions else name
 
 
 def _create(name: str, table: Table) -> str:
-    return f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet"
+    files = _files(name, table)
+    schema = table.schema if files == name else table.stored_schema
+    return f"CREATE TABLE IF NOT EXISTS {files} ({schema.toDDL()}) USING parquet"
+
+
+def _create_view(spark: SparkSession, name: str, table: Table, source: str) -> None:
+    columns = ", ".join(map(table.as_read, table.columns))
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {columns} FROM {source}")
 
 
 def _quoted(text: str) -> str:

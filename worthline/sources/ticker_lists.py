@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.functions.conditions import first_label
 from worthline.operators.universe import with_normal_ticker
+from worthline.sources.folders import Folders
+from worthline.sources.stores import open_store
 
 HEADER = "Ticker"
 _SCHEMA = "ticker string"
@@ -28,14 +34,8 @@ def faulty_files(spark: SparkSession, folder: str) -> DataFrame:
     """List the files whose ``problem`` is that they are ``empty`` or have a ``wrong_header``."""
     texts = spark.read.text(folder, wholetext=True)
     opened = texts.select("_metadata.file_path", _problem(F.col("value")).alias("problem"))
-    # Spark never opens a file of zero bytes, so only its listing knows of those.
-    paths = pa.array(texts.inputFiles(), pa.string())
-    unopened = spark.createDataFrame(pa.table({"file_path": paths})).select(
-        F.replace("file_path", F.lit(":///"), F.lit(":/")).alias("file_path"),
-        F.lit("empty").alias("problem"),
-    )
-    judged = opened.union(unopened.join(opened, "file_path", "left_anti"))
-    return judged.where(F.isnotnull("problem"))
+    unopened = _files_without_bytes(spark, folder).withColumn("problem", F.lit("empty"))
+    return opened.where(F.isnotnull("problem")).union(unopened)
 
 
 def read_ticker_texts(files: DataFrame) -> DataFrame:
@@ -50,6 +50,19 @@ def read_ticker_texts(files: DataFrame) -> DataFrame:
     return _count_lines(symbols, "file_id")
 
 
+def _files_without_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's readers pass over such files, so an executor looks for them in the folder."""
+    root = Folders(spark, folder).root
+
+    def search(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = open_store(root)
+        names = (f.base_name for f in store.get_file_info(FileSelector(path)) if f.size == 0)
+        paths = [quote(f"{root}/{name}", safe="/:@") for name in names if name[0] not in "._"]
+        yield pa.record_batch({"file_path": pa.array(paths, pa.string())})
+
+    return spark.range(1, numPartitions=1).mapInArrow(search, "file_path string")
+
+
 def _problem(text: Column) -> Column:
     first_line = F.regexp_extract(text, r"\A\x{FEFF}?([^\r\n]*)", 1)
     return first_label(

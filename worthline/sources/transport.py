@@ -16,6 +16,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worthline.functions.text import redact_api_keys
 from worthline.operators.rows import keep_first
 
 # Executors get this module's code with their tasks, so the package needn't be installed on them.
@@ -48,7 +49,7 @@ class Transport:
 
     Attributes:
         connect: Runs once per task, and yields a function of a request row and a timeout.
-        prepare: Adds to the requests whatever columns that function needs.
+        prepare: Adds to the requests the column ``prepared``, if that function needs one.
     """
 
     connect: Callable[[], AbstractContextManager[Send]]
@@ -62,11 +63,17 @@ class Pacing:
     Attributes:
         pause_seconds: The least time between any two requests of the cluster.
         lanes: The number of tasks that send, and so of requests that can be under way at once.
+        slack_seconds: Added to the pause, so that a request may leave this late after its turn.
     """
 
     pause_seconds: float = 0.25
     timeout_seconds: float = 30.0
     lanes: int = 8
+    slack_seconds: float = 0.01
+
+    def __post_init__(self) -> None:
+        if self.lanes < 1 or self.slack_seconds <= 0:
+            raise ValueError("a pull needs at least one lane and some slack")
 
     def wait(self, lane: int, now: float) -> float:
         """Return the seconds until a lane's next turn.
@@ -74,8 +81,18 @@ class Pacing:
         Lanes take turns by the wall clock. They need no coordinator, and a retried task simply
         takes over the turns of the one it replaces.
         """
-        cycle = self.lanes * self.pause_seconds
-        return cycle - (now - lane * self.pause_seconds) % cycle
+        turn = self.pause_seconds + self.slack_seconds
+        # Looking ahead by the slack keeps rounding from handing out the same turn twice.
+        return self.slack_seconds + (lane * turn - now - self.slack_seconds) % (self.lanes * turn)
+
+    def take_turn(self, lane: int) -> float:
+        """Sleep until a lane may send, and return the time. A turn that is overslept is let go."""
+        while self.pause_seconds:
+            now = time.time()
+            time.sleep(delay := self.wait(lane, now))
+            if 0 <= (woken := time.time()) - now - delay < self.slack_seconds:
+                return woken
+        return time.time()
 
 
 def http_transport(api_key: str | None = None, user_agent: str = "worthline") -> Transport:
@@ -111,11 +128,12 @@ def replay_transport(
 
     The recording is joined to the requests, so it can be of any size.
     """
-    replies = recorded.select(*key, *order, F.struct(*Reply._fields).alias("recorded"))
+    reply = F.struct("status", "body", redact_api_keys("error").alias("error"))
+    replies = recorded.select(*key, *order, reply.alias("prepared"))
     first = keep_first(replies, key, order).drop(*order)
 
     def send(request: Mapping[str, Any], timeout: float) -> Reply:
-        return Reply(**request["recorded"]) if request["recorded"] else Reply(error="no answer")
+        return Reply(**request["prepared"]) if request["prepared"] else Reply(error="no answer")
 
     def prepare(requests: DataFrame) -> DataFrame:
         return requests.join(first, list(key), "left")
@@ -126,10 +144,11 @@ def replay_transport(
 def send_requests(requests: DataFrame, transport: Transport, pacing: Pacing) -> DataFrame:
     """Add ``status``, ``body``, ``error`` and ``run_ts`` to rows with a ``url`` and a ``batch_id``.
 
-    Nothing is retried, and a failure stops no other request. Computing the result sends the
-    requests, so write it once and work from what was written.
+    The transport must have prepared them. Nothing is retried, and a failure stops no other request.
+    Computing the result sends the requests, so write it once and work from what was written.
     """
-    columns, connect = requests.columns, transport.connect
+    schema, connect = requests.drop("prepared").schema.toNullable(), transport.connect
+    columns = schema.names
 
     def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lane = TaskContext.get().partitionId()
@@ -144,17 +163,14 @@ def send_requests(requests: DataFrame, transport: Transport, pacing: Pacing) ->
                     yield answered
 
     return (
-        transport.prepare(requests)
-        .repartitionById(pacing.lanes, (F.col("batch_id") % pacing.lanes).cast("int"))
+        requests.repartitionById(pacing.lanes, (F.col("batch_id") % pacing.lanes).cast("int"))
         .sortWithinPartitions("batch_id")
-        .mapInArrow(run_lane, f"{requests.schema.toNullable().toDDL()}, {_ANSWER_DDL}")
+        .mapInArrow(run_lane, f"{schema.toDDL()}, {_ANSWER_DDL}")
     )
 
 
 def _ask(send: Send, request: Mapping[str, Any], pacing: Pacing, lane: int) -> tuple:
-    if pacing.pause_seconds:
-        time.sleep(pacing.wait(lane, time.time()))
-    sent_at = datetime.now(UTC).replace(tzinfo=None)
+    sent_at = datetime.fromtimestamp(pacing.take_turn(lane), UTC).replace(tzinfo=None)
     try:
         reply = send(request, pacing.timeout_seconds)
     except Exception as failure:

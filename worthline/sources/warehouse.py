@@ -22,7 +22,9 @@ from pyspark.sql.types import StructType
 
 from worthline.functions.conditions import any_null
 from worthline.operators.checks import require, require_count, require_valid_key
-from worthline.schemas.table import Table
+from worthline.operators.joins import having_keys
+from worthline.operators.rows import keep_last
+from worthline.schemas.table import FOLDER_DATE, REVISION, Table
 from worthline.session import measured_checkpoint, scratch_folder, together
 from worthline.sources import catalog
 from worthline.sources.folders import Folders, stream_files
@@ -75,23 +77,12 @@ class Warehouse:
     ) -> DataFrame:
         """Read a table as it is now. One that was never loaded is empty.
 
-        ``partitions`` limits the read to these values of the first partition column.
+        ``partitions`` limits the read to these values of the first folder column.
         """
         schema = table.schema_with_lineage if lineage else table.schema
-        wanted = None if partitions is None else set(map(str, partitions))
-        folders = [
-            folder
-            for values, loaded in self._partitions(table).items()
-            if wanted is None or values[0] in wanted
-            for folder in (loaded if table.append_only else loaded[-1:])
-        ]
-        if not folders:
-            return _conform(self.spark.range(0), schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self._version(table))
-        rows = reader.parquet(*folders).selectExpr(*schema.names)
-        # A folder name can't tell empty text from null.
-        never_null = [name for name in table.partition_by if name in table.required]
-        return rows.fillna("", never_null) if never_null else rows
+        rows = self._scan(table, partitions)
+        current = keep_last(rows, table.key, [REVISION]) if table.upserted else rows
+        return current.selectExpr(*map(table.as_read, schema.names))
 
     def read_built(self, table: Table) -> DataFrame:
         """Read a table that an earlier job must have published."""
@@ -120,7 +111,7 @@ class Warehouse:
 
     def superseded(self, table: Table) -> list[str]:
         """List the published folders that the table no longer reads, for a retention policy."""
-        earlier = [] if table.append_only else self._partitions(table).values()
+        earlier = [] if table.accumulates else self._partitions(table).values()
         return self._versions(table)[:-1] + [folder for held in earlier for folder in held[:-1]]
 
     def create_layers(self, *layers: str) -> None:
@@ -139,13 +130,14 @@ class Warehouse:
         contents: Contents,
         check: Callable[[Contents], None] | None = None,
         redeclare: bool = False,
+        label: str = "",
     ) -> RowCounts:
         """Replace all rows of some tables. None changes unless all are written and pass.
 
         ``check`` gets the staged tables, and can stop their publication by raising. With
         ``redeclare``, the tables are also dropped from the catalog and created anew.
         """
-        staged = self._stage_all(contents, subfolder=f"load={_next_number([])}{_suffix('')}")
+        staged = self._stage_all(contents, subfolder=f"load={_next_number([])}{_suffix(label)}")
         if check:
             check({load.table: load.stored for load in staged})
         with ExitStack() as undo:
@@ -156,21 +148,23 @@ class Warehouse:
             undo.pop_all()
         for table in contents:
             if redeclare or table.overwrites_partitions:
-                catalog.drop_table(self.spark, self.sql_name(table))
+                catalog.drop_table(self.spark, self.sql_name(table), table)
         self._register(contents)
         return _report("replaced by", staged)
 
     def load(self, contents: Contents, label: str = "") -> RowCounts:
-        """Add rows to append-only tables; in others, overwrite the partitions that the rows are in.
+        """Add rows to tables that accumulate; in others, overwrite the partitions of the rows.
 
-        Tables are created on first use. One that already has a load with this ``label`` is skipped,
-        which makes retries safe.
+        Tables are created on first use, and published in the order given. One that already has a
+        load with this ``label`` is skipped, which makes retries safe. A load that has neither a
+        label nor any effect is not published.
         """
         pending = {t: df for t, df in contents.items() if not (label and self.has_load(t, label))}
         staged = self._stage_all(pending)
-        for table, folder, _, _ in staged:
-            number = _next_number(self._loads(table))
-            self._folders.rename(folder, f"{self._version(table)}/load={number}{_suffix(label)}")
+        for table, folder, _, rows in staged:
+            if rows or label or not (table.accumulates or table.folder_columns):
+                load = f"load={_next_number(self._loads(table))}{_suffix(label)}"
+                self._folders.rename(folder, f"{self._version(table)}/{load}")
         self._register(contents)
         return dict.fromkeys(contents, 0) | _report("loaded with", staged)
 
@@ -181,16 +175,47 @@ class Warehouse:
         combine: Callable[[DataFrame], DataFrame],
         label: str = "",
     ) -> None:
-        """Upsert into a table with one partition column, rewriting only the partitions touched.
+        """Upsert by appending one row for each key of ``changes``. No other row is written.
 
-        ``combine`` gets the stored rows of those partitions together with ``changes``, and returns
-        the rows that are to take their place.
+        ``combine`` gets the current rows of those keys together with ``changes``, and returns the
+        rows that are to take their place. Files outside the range of the keys are not read.
+        """
+        ranges = {n: F.array(F.min(n), F.max(n)).cast("array<string>") for n in table.key}
+        changes, measured = measured_checkpoint(changes, _rows=F.count("*"), **ranges)
+        nearby = self._scan(table)
+        for name in table.key:
+            ends = (F.lit(end).cast(table.schema[name].dataType) for end in measured[name])
+            nearby = nearby.where(F.col(name).between(*ends))
+        revisions = having_keys(nearby, changes.select(*table.key), measured["_rows"])
+        current = keep_last(revisions, table.key, [REVISION]).select(*table.columns)
+        self.load({table: combine(current.unionByName(changes, allowMissingColumns=True))}, label)
+
+    def compact(self, table: Table) -> None:
+        """Store the current rows of an upserted table as one load, sorted by key.
+
+        That load takes over the last one's label, so that a replayed batch is still recognised.
         """
-        [column] = table.partition_by
-        changes, measured = measured_checkpoint(changes, partitions=F.collect_set(column))
-        stored = self.read(table, measured["partitions"])
-        merged = combine(stored.unionByName(changes, allowMissingColumns=True))
-        self.load({table: merged}, label)
+        if len(loads := self._loads(table)) > 1:
+            rows = self.read(table).repartitionByRange(*table.key).sortWithinPartitions(*table.key)
+            self.replace({table: rows}, label=unquote(loads[-1].rpartition("@")[2]))
+
+    def _scan(self, table: Table, partitions: Collection | None = None) -> DataFrame:
+        """Read the files that make up a table, with every revision of an upserted row."""
+        version = self._version(table)
+        if table.accumulates and partitions is None:
+            folders = [version] if self.exists(table) else []
+        else:
+            wanted = None if partitions is None else set(map(str, partitions))
+            folders = [
+                folder
+                for values, loaded in self._partitions(table).items()
+                if wanted is None or values[0] in wanted
+                for folder in (loaded if table.accumulates else loaded[-1:])
+            ]
+        if not folders:
+            return _conform(self.spark.range(0), table.stored_schema).limit(0)
+        layout = {"basePath": version} if table.partition_by else {"recursiveFileLookup": True}
+        return self.spark.read.schema(table.stored_schema).options(**layout).parquet(*folders)
 
     def _stage_all(self, contents: Contents, subfolder: str = "") -> list[_Staged]:
         writes = (partial(self._stage, table, df, subfolder) for table, df in contents.items())
@@ -203,7 +228,12 @@ class Warehouse:
         observed = _conform(df, table.schema_with_lineage, required=table.columns).observe(
             sent, F.count("*").alias("rows"), F.count_if(any_null(table.required)).alias("unfilled")
         )
-        observed.write.partitionBy(*table.partition_by).parquet(f"{folder}/{subfolder}")
+        if table.dated_by:
+            observed = observed.withColumn(FOLDER_DATE, F.expr(table.dated_by))
+        if table.upserted:
+            earlier_loads = 0 if subfolder else len(self._loads(table))
+            observed = observed.withColumn(REVISION, F.lit(earlier_loads).cast("bigint"))
+        observed.write.partitionBy(*table.folder_columns).parquet(f"{folder}/{subfolder}")
 
         expected, unfilled = sent.get.values()
         require(not unfilled, f"{table}: {unfilled} rows have a null in {table.required}")
@@ -219,7 +249,8 @@ class Warehouse:
             if table.overwrites_partitions:
                 catalog.locate_partitions(self.spark, name, table, folder, self._partitions(table))
             else:
-                catalog.locate_table(self.spark, name, table, folder)
+                shown = folder if table.accumulates else max(self._loads(table), default=folder)
+                catalog.locate_table(self.spark, name, table, shown)
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
@@ -237,7 +268,7 @@ class Warehouse:
     def _partitions(self, table: Table) -> catalog.Partitions:
         """The folders of each partition, oldest first. An unpartitioned table has one partition."""
         found = [((), load) for load in self._loads(table)]
-        for column in table.partition_by:
+        for column in table.folder_columns:
             found = [
                 ((*values, unquote(child.rpartition("=")[2])), child)
                 for values, folder in found

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.functions.finance import margin_of_safety
-from worthline.functions.times import start_of
 from worthline.operators.joins import lookup
 from worthline.operators.screening import Screen
 from worthline.operators.statements import accepted, rejected
@@ -38,17 +37,14 @@ def set_alert_values(warehouse: Warehouse, valued: DataFrame) -> None:
 
 
 def raise_price_alerts(
-    warehouse: Warehouse, profiles: DataFrame, span: str = "month", screen: Screen = Screen()
+    warehouse: Warehouse, profiles: DataFrame, screen: Screen = Screen()
 ) -> None:
-    """Keep one alert per company and day on which a price left the screen's margin of safety.
-
-    A batch rewrites each ``span`` of time that it touches. Keep ``span`` the same for a table.
-    """
+    """Keep one alert per company and day on which a price left the screen's margin of safety."""
     values = warehouse.read(ALERT_VALUES)
     value_count = values.count()
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("ticker", "alert_date", "span_start").agg(
+        return rows.groupBy("ticker", "alert_date").agg(
             F.min("lowest_price").alias("lowest_price"),
             F.min_by("margin_of_safety", "lowest_price").alias("margin_of_safety"),
             F.min("first_load_ts").alias("first_load_ts"),
@@ -63,7 +59,6 @@ def raise_price_alerts(
     prices = with_normal_ticker(profiles.where(F.col("current_price") > 0)).select(
         "ticker",
         F.col("fmp_fetch_date").alias("alert_date"),
-        start_of(span, "fmp_fetch_date").alias("span_start"),
         F.col("current_price").alias("lowest_price"),
         F.col("load_ts").alias("first_load_ts"),
     )

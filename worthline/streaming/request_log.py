@@ -1,24 +1,23 @@
-"""Streams of request log rows.
-
-Their tables are partitioned by a ``span`` of time, and a batch rewrites the spans that it touches.
-Choose ``day`` for a large log, and keep the choice for as long as the table lives.
-"""
+"""Streams of request log rows, in which a row that is delivered again counts only once."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.functions.conditions import count_true
-from worthline.functions.times import start_of
 from worthline.operators.universe import with_normal_ticker
-from worthline.schemas.silver import FAILURE_WINDOWS, PULL_PROGRESS
+from worthline.schemas import silver
+from worthline.schemas.table import Table
+from worthline.session import checkpoint, measured_checkpoint
 from worthline.sources.provider import ENDPOINT_NAMES
 from worthline.sources.warehouse import Warehouse
 from worthline.streaming.runner import drain
 
 
-def track_pulls(warehouse: Warehouse, log: DataFrame, span: str = "month") -> None:
+def track_pulls(warehouse: Warehouse, log: DataFrame) -> None:
     """Keep, per company and day, how many endpoints have succeeded and when all five had."""
     first_successes = [f"{name}_at" for name in ENDPOINT_NAMES]
 
@@ -26,58 +25,68 @@ def track_pulls(warehouse: Warehouse, log: DataFrame, span: str = "month") -> No
         done = count_true(map(F.isnotnull, first_successes))
         completed_at = F.when(done == len(first_successes), F.greatest(*first_successes))
         return (
-            rows.groupBy("ticker", "run_date", "span_start")
+            rows.groupBy("ticker", "run_date")
             .agg(F.sum("requests").alias("requests"), *(F.min(n).alias(n) for n in first_successes))
             .withColumns({"endpoints_done": done, "completed_at": completed_at})
         )
 
-    endpoint = F.col("endpoint_name")
-    requests = with_normal_ticker(log.where(endpoint.isin(ENDPOINT_NAMES))).select(
-        "ticker",
-        F.to_date("run_ts").alias("run_date"),
-        start_of(span, "run_ts").alias("span_start"),
-        F.lit(1).alias("requests"),
-        *(
-            F.when(F.col("success_flag") & (endpoint == name), F.col("run_ts")).alias(column)
-            for name, column in zip(ENDPOINT_NAMES, first_successes)
-        ),
-    )
-
-    def store(batch: DataFrame, label: str) -> None:
-        warehouse.merge(PULL_PROGRESS, batch, combine, label)
+    def count(entries: DataFrame, label: str) -> None:
+        succeeded = F.when(F.col("success_flag"), F.col("endpoint_name"))
+        requests = with_normal_ticker(entries).select(
+            "ticker",
+            F.to_date("run_ts").alias("run_date"),
+            F.lit(1).alias("requests"),
+            *(F.when(succeeded == n, F.col("run_ts")).alias(f"{n}_at") for n in ENDPOINT_NAMES),
+        )
+        warehouse.merge(silver.PULL_PROGRESS, combine(requests), combine, label)
 
-    drain(warehouse, "pulls", requests, store)
+    relevant = log.where(F.col("endpoint_name").isin(ENDPOINT_NAMES))
+    _count_once(warehouse, "pulls", relevant, silver.COUNTED_IN_PROGRESS, count)
 
 
 def watch_failures(
-    warehouse: Warehouse,
-    log: DataFrame,
-    span: str = "month",
-    min_failures: int = 3,
-    min_rate: float = 0.5,
+    warehouse: Warehouse, log: DataFrame, min_failures: int = 3, min_rate: float = 0.5
 ) -> None:
-    """Count failures per endpoint in one-hour windows that start every half hour, and flag outages.
-
-    The counts are streaming state, which grows only by 48 rows per endpoint and day.
-    """
+    """Count failures per endpoint in one-hour windows every half hour, and flag outages."""
 
     def combine(rows: DataFrame) -> DataFrame:
         rate = F.col("failures") / F.col("requests")
         outage = (F.col("failures") >= min_failures) & (rate >= min_rate)
         return (
-            rows.groupBy("window_start", "endpoint_name", "span_start")
-            .agg(F.max("requests").alias("requests"), F.max("failures").alias("failures"))
+            rows.groupBy("window_start", "endpoint_name")
+            .agg(F.sum("requests").alias("requests"), F.sum("failures").alias("failures"))
             .withColumns({"failure_rate": rate, "outage": outage})
         )
 
+    def count(entries: DataFrame, label: str) -> None:
+        requests = entries.select(
+            F.window("run_ts", "1 hour", "30 minutes")["start"].alias("window_start"),
+            "endpoint_name",
+            F.lit(1).alias("requests"),
+            (~F.col("success_flag")).cast("int").alias("failures"),
+        )
+        warehouse.merge(silver.FAILURE_WINDOWS, combine(requests), combine, label)
+
+    _count_once(warehouse, "failures", log, silver.COUNTED_IN_WINDOWS, count)
+
+
+def _count_once(
+    warehouse: Warehouse,
+    name: str,
+    log: DataFrame,
+    counted: Table,
+    count: Callable[[DataFrame, str], None],
+) -> None:
+    """Pass on the rows whose ids aren't ``counted`` yet, and only then record these ids."""
+
     def store(batch: DataFrame, label: str) -> None:
-        warehouse.merge(FAILURE_WINDOWS, batch, combine, label)
-
-    windows = (
-        log.groupBy(F.window("run_ts", "1 hour", "30 minutes"), "endpoint_name")
-        .agg(F.count("*").alias("requests"), F.count_if(~F.col("success_flag")).alias("failures"))
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("span_start", start_of(span, "window_start"))
-        .drop("window")
-    )
-    drain(warehouse, "failures", windows, store)
+        distinct, ids = measured_checkpoint(
+            batch.dropDuplicates(["log_id"]), low=F.min("log_id"), high=F.max("log_id")
+        )
+        known = warehouse.read(counted).where(F.col("log_id").between(ids["low"], ids["high"]))
+        fresh = checkpoint(distinct.join(known, "log_id", "left_anti"))
+        count(fresh, label)
+        warehouse.load({counted: fresh}, label)
+
+    narrow = log.select("log_id", "run_ts", "ticker", "endpoint_name", "success_flag")
+    drain(warehouse, name, narrow, store)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from worthline.functions.conditions import count_true
 from worthline.operators import records, snapshot
-from worthline.plans.bronze import load_responses, pull_days
+from worthline.plans.bronze import known_operands, load_responses, pull_days
 from worthline.schemas import bronze
 from worthline.schemas.silver import LIVE_SNAPSHOT
 from worthline.session import checkpoint
@@ -36,17 +36,11 @@ def ingest(warehouse: Warehouse, responses: DataFrame) -> None:
     drain(warehouse, "ingest", responses, lambda batch, _: load_responses(warehouse, batch, tables))
 
 
-def keep_snapshot(warehouse: Warehouse, responses: DataFrame, buckets: int = 16) -> None:
-    """Keep one row per company current as its five endpoints answer, in any order.
-
-    A batch rewrites only the hash buckets of its tickers. Keep ``buckets`` the same for a table.
-    """
-
-    def bucketed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("ticker_bucket", F.pmod(F.hash("ticker"), F.lit(buckets)))
+def keep_snapshot(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Keep one row per company current as its five endpoints answer, in any order."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        return bucketed(snapshot.newest_replies(rows)).withColumns(
+        return snapshot.newest_replies(rows).withColumns(
             {
                 **snapshot.snapshot_columns(_LIVE_FIELDS),
                 "endpoints_seen": count_true(map(F.isnotnull, ENDPOINT_NAMES)),
@@ -55,17 +49,16 @@ def keep_snapshot(warehouse: Warehouse, responses: DataFrame, buckets: int = 16)
         )
 
     def store(batch: DataFrame, label: str) -> None:
-        replies = bucketed(snapshot.latest_replies(batch, _LIVE_FIELDS))
-        warehouse.merge(LIVE_SNAPSHOT, replies, combine, label)
+        warehouse.merge(LIVE_SNAPSHOT, snapshot.latest_replies(batch, _LIVE_FIELDS), combine, label)
 
     drain(warehouse, "snapshot", responses, store)
 
 
 def keep_ratios(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Load arriving ratios, and complete or correct their returns when the statements arrive.
+    """Load arriving ratios into bronze, and correct their returns when the statements arrive.
 
     The operands are stored too, so it doesn't matter which side comes first. A batch rewrites only
-    the days that it holds.
+    the days that it holds, and leaves rows as they are that came from no response.
     """
     endpoints = [RATIOS, INCOME, BALANCE]
 
@@ -74,13 +67,15 @@ def keep_ratios(warehouse: Warehouse, responses: DataFrame) -> None:
         decoded = checkpoint(records.decode_answers(batch, endpoints))
         operands = records.return_operands(decoded)
         warehouse.merge(bronze.RETURN_OPERANDS, operands, records.newest_operands, label)
-        ratios = (
-            warehouse.read(bronze.STREAMED_RATIOS, days)
+        stored = warehouse.read(bronze.RATIOS_TTM, days, lineage=True)
+        pulled = (
+            stored.where(F.isnotnull("response_id"))
             .unionByName(records.own_rows(decoded, RATIOS), allowMissingColumns=True)
             .dropDuplicates(["response_id"])
         )
-        completed = records.with_returns(ratios, warehouse.read(bronze.RETURN_OPERANDS, days))
-        warehouse.load({bronze.STREAMED_RATIOS: completed}, label)
+        completed = records.with_returns(pulled, known_operands(warehouse, days))
+        history = stored.where(F.isnull("response_id"))
+        warehouse.load({bronze.RATIOS_TTM: history.unionByName(completed)}, label)
 
     wanted = responses.where(F.col("endpoint").isin([endpoint.name for endpoint in endpoints]))
     drain(warehouse, "ratios", wanted, store)

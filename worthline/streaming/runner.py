@@ -18,7 +18,7 @@ def drain(
     also gets a label that is the same when a batch is replayed after a crash.
 
     No stream has a watermark, because a late row must still count. What a stream has to remember
-    per ticker therefore lives in its partitioned target table rather than in executor memory.
+    per ticker therefore lives in its target table rather than in executor memory.
     """
 
     def store_batch(batch: DataFrame, number: int) -> None:

@@ -109,3 +109,11 @@ def test_daily_run_equals_a_ranking_of_the_grown_tables(spark, folder):
     )
     actual = QUERIES["daily_screening_run"](spark, folder)
     assert_same_table(actual.toArrow(), expected.to_arrow_table())
+
+
+@pytest.mark.parametrize("rows", ["ordinary", "odd"])
+def test_the_mart_equals_its_sql_but_for_the_numbering(spark, folders, rows):
+    facts = QUERIES["dashboard_mart_build"](spark, folders[rows]).toArrow()
+    expected = connect(folders[rows]).sql(sql.statement("dated_facts")).to_arrow_table()
+    assert facts["company_key"].null_count == 0
+    assert_same_table(facts.drop_columns("company_key"), expected)

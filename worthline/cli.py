@@ -14,12 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.functions.times import utc_now
-from worthline.operators.checks import CheckFailed
+from worthline.operators.checks import CheckFailed, require
 from worthline.operators.screening import Screen
 from worthline.operators.statements import Statements
 from worthline.operators.universe import hand_kept_universe
 from worthline.operators.valuation import Assumptions
-from worthline.plans import bronze, daily, export, fetch, gold, setup, silver, universe
+from worthline.plans import (
+    bronze,
+    daily,
+    export,
+    fetch,
+    gaps,
+    gold,
+    mart,
+    purge,
+    registry,
+    setup,
+    silver,
+    universe,
+)
 from worthline.queries.listing import QUERIES
 from worthline.schemas.bronze import (
     API_RESPONSES,
@@ -30,6 +43,7 @@ from worthline.schemas.bronze import (
     INCOME_STATEMENT,
     INDEX_TICKERS,
     MEMBER_LISTS,
+    TICKER_FILES,
 )
 from worthline.schemas.gold import DCF_VALUE
 from worthline.schemas.listing import TABLES
@@ -80,6 +94,11 @@ class Commands:
         known = warehouse.read(INDEX_TICKERS)
         universe.refresh_tickers(warehouse, hand_kept_universe(listed, known))
 
+    def registry(self) -> None:
+        """Add every ticker that a page or a hand-kept list names to the registry."""
+        inputs = map(self._input().read, (CONSTITUENT_PAGES, TICKER_FILES))
+        registry.load_registry(self._warehouse(), *inputs)
+
     def pull(self) -> None:
         """Fetch the member pages and what today's pull still owes from the live services."""
         options = self.options
@@ -89,6 +108,19 @@ class Commands:
         pull = fetch.Pull(options.day, *settings, pacing=self._settings(Pacing))
         fetch.pull_day(self._warehouse(), lists, http_transport(), provider, pull)
 
+    def fill_gaps(self) -> None:
+        """Fetch the yearly statements that are missing inside companies' histories."""
+        options, provider = self.options, http_transport(_secret(API_KEY_VARIABLE))
+        pull = fetch.Pull(options.day, "gaps", options.base_url, pacing=self._settings(Pacing))
+        gaps.fill_gaps(self._warehouse(), provider, pull)
+
+    def purge_keys(self) -> None:
+        """Mask the API keys in the stored log and responses, and report which were exposed."""
+        warehouse = self._warehouse()
+        purge.purge_api_keys(warehouse, self._input() if self.options.input else None)
+        copies = purge.unmasked_copies(warehouse)
+        require(not copies, f"remove these unused folders, which hold keys: {' '.join(copies)}")
+
     def load(self) -> None:
         """Load raw responses into the bronze data tables and the request log."""
         bronze.load_days(self._warehouse(), self._input().read(API_RESPONSES), self.options.days)
@@ -124,6 +156,11 @@ class Commands:
         assumptions, screen = self._settings(Assumptions), self._settings(Screen)
         gold.build_gold(warehouse, *gold.silver_inputs(warehouse), assumptions, screen)
 
+    def mart(self) -> None:
+        """Publish the dashboard's star schema of quotes, statements and valuations."""
+        warehouse = self._warehouse()
+        mart.build_mart(warehouse, warehouse.read(COMPANY_PROFILE), Statements.of(warehouse.read))
+
     def backfill(self) -> None:
         """Store the valuations of past days, by default of all quarter ends."""
         warehouse = self._warehouse()
@@ -201,31 +238,35 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    source, target, days = (ArgumentParser(add_help=False) for _ in range(3))
+    today = utc_now().date()
+    source, target, days, provider = (ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--input", required=True, help="a folder of input files, or a warehouse")
     target.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     target.add_argument("--schema-prefix", default="", help="put before the layers' names in SQL")
     days.add_argument("--days", nargs="+", type=date.fromisoformat, help="default: all")
+    provider.add_argument("--base-url", required=True, help="the provider's address, ending in /")
+    provider.add_argument("--day", type=date.fromisoformat, default=today)
     assumptions, screen, pacing = map(_options_for, (Assumptions, Screen, Pacing))
-    today = utc_now().date()
 
     add(Commands.setup, source, target)
     add(Commands.universe, source, target).add_argument(
         "--merge", action="store_true", help="update the ticker register instead, deleting nothing"
     )
     add(Commands.ticker_lists, source, target)
-    pull = add(Commands.pull, target, pacing)
+    add(Commands.registry, source, target)
+    pull = add(Commands.pull, target, provider, pacing)
     pull.add_argument("--lists", required=True, help="a CSV file with the columns list_id and url")
-    pull.add_argument("--base-url", required=True, help="the provider's address, ending in /")
-    pull.add_argument("--day", type=date.fromisoformat, default=today)
     pull.add_argument("--name", default="daily", help="the same name resumes; another one retries")
     pull.add_argument("--years", type=int, default=fetch.Pull.years, help="of statement history")
+    add(Commands.fill_gaps, target, provider, pacing)
+    add(Commands.purge_keys, target).add_argument("--input", help="history to move in, masked")
     add(Commands.load, source, target, days)
     add(Commands.rebuild, source, target)
     add(Commands.compact, target)
     add(Commands.silver, target)
     add(Commands.upsert_income, source, target, days)
     add(Commands.gold, target, assumptions, screen)
+    add(Commands.mart, target)
     add(Commands.backfill, target, days, assumptions)
     add(Commands.daily, source, target, days, assumptions, screen).add_argument(
         "--run-id", default=str(today), help="resumed while its input is the same; default: today"

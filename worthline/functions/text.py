@@ -9,6 +9,8 @@ from worthline.functions.reuse import built_once
 
 # From the first to the last character that is not Unicode white space.
 _TRIMMED = r"(?Us)\S(?:.*\S)?"
+_API_KEY = r"""(?U)apikey=([^&'"\s]*)"""
+_MASK = "***"
 
 
 @built_once
@@ -40,4 +42,9 @@ def parse_year(text: Column | str) -> Column:
 
 def redact_api_keys(text: Column | str) -> Column:
     """Mask the value of every ``apikey=`` parameter in a URL or a message."""
-    return F.regexp_replace(text, r"""(?U)apikey=[^&'"\s]*""", "apikey=***")
+    return F.regexp_replace(text, _API_KEY, f"apikey={_MASK}")
+
+
+def exposed_api_keys(text: Column | str) -> Column:
+    """List the values that :func:`redact_api_keys` would hide."""
+    return F.filter(F.regexp_extract_all(text, F.lit(_API_KEY)), lambda key: ~key.isin("", _MASK))

@@ -90,18 +90,23 @@ def valid_lists(lists: DataFrame) -> DataFrame:
     return lists.where(F.col("verdict") == "ok")
 
 
-def member_rows(lists: DataFrame) -> DataFrame:
+def readable_lists(pages: DataFrame) -> DataFrame:
+    """Return the :func:`member_lists` that have status 200 and both headers, valid or not."""
+    return member_lists(pages.where(F.col("status") == 200)).where(F.isnull("missing_columns"))
+
+
+def member_rows(lists: DataFrame, *carried: str) -> DataFrame:
     """Turn :func:`member_lists` into one row per page and member, numbered from 1."""
-    rows = lists.select("list_id", "page_id", F.posexplode("members").alias("index", "member"))
-    return rows.select("list_id", "page_id", (F.col("index") + 1).alias("row_pos"), "member.*")
+    page = ("list_id", "page_id", *carried)
+    rows = lists.select(*page, F.posexplode("members").alias("index", "member"))
+    return rows.select(*page, (F.col("index") + 1).alias("row_pos"), "member.*")
 
 
 def repeated_tickers(pages: DataFrame) -> DataFrame:
     """List each occurrence of a ticker that a page repeats, and mark the one that a load keeps."""
-    readable = member_lists(pages.where(F.col("status") == 200)).where(F.isnull("missing_columns"))
     on_page = Window.partitionBy("page_id", "ticker")
     return (
-        member_rows(readable)
+        member_rows(readable_lists(pages))
         .where(F.isnotnull("ticker"))
         .withColumns(
             {

@@ -13,7 +13,7 @@ from worthline.functions.conditions import first_label
 from worthline.functions.json_values import decode_json, is_empty_body, json_type
 from worthline.functions.text import redact_api_keys
 from worthline.operators.joins import lookup
-from worthline.operators.rows import on_all_cores, with_columns_once
+from worthline.operators.rows import keep_last, on_all_cores, with_columns_once
 from worthline.schemas.bronze import API_RUN_LOG
 from worthline.session import checkpoint
 
@@ -52,6 +52,13 @@ def classify(responses: DataFrame) -> DataFrame:
     return classified.drop("body", "elements").dropDuplicates(["response_id"])
 
 
+def fullest_answers(responses: DataFrame) -> DataFrame:
+    """Keep for each ticker and endpoint the newest of the responses with the most records."""
+    order = ["record_count", "run_ts", "response_id"]
+    counted = classify(responses).select("ticker", "endpoint", *order)
+    return responses.join(keep_last(counted, ["ticker", "endpoint"], order), "response_id", "semi")
+
+
 def without_api_keys(responses: DataFrame) -> DataFrame:
     """Mask API keys in URLs and errors. Bodies stay as they are."""
     return responses.withColumns({name: redact_api_keys(name) for name in ("url", "error")})

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.functions.conditions import any_null
+from worthline.functions.times import utc_now
 from worthline.operators import upkeep
+from worthline.operators.responses import fullest_answers
 from worthline.operators.rows import stack
 from worthline.plans import setup
 from worthline.plans.bronze import compact_income, load_days, load_responses, rebuild_tables
+from worthline.plans.fetch import Pull
+from worthline.plans.gaps import fill_gaps
+from worthline.plans.purge import PURGED, purge_api_keys
 from worthline.schemas import bronze
 from worthline.schemas.table import Table
 from worthline.sources.dataset import Tables, open_tables
+from worthline.sources.transport import replay_transport
 from worthline.sources.warehouse import Warehouse
 
 
@@ -101,6 +107,29 @@ def api_run_log_append(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(log, lineage=True).where(F.isnotnull("pull_date")).select(*log.columns)
 
 
+def statement_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each missing year when the fullest recorded answers stand in for new ones."""
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
+    setup.adopt(warehouse, data.read, bronze.STATEMENT_TABLES)
+    provider = replay_transport(fullest_answers(data.read(bronze.API_RESPONSES)))
+    return fill_gaps(warehouse, provider, Pull.rehearsal(spark, utc_now().date()))
+
+
+def api_key_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """The log rows and responses that held API keys, as they are stored after a purge."""
+    warehouse = Warehouse.scratch(spark)
+    purge_api_keys(warehouse, open_tables(spark, folder))
+    stored = stack(
+        warehouse.read(table)
+        .select(F.lit(table.name), row_id, "run_ts", *texts)
+        .toDF("table_name", "row_id", "run_ts", "url", "error")
+        for table, (row_id, *texts) in PURGED.items()
+    )
+    row, removed = ["table_name", "row_id"], F.sum("occurrences").cast("int").alias("keys_removed")
+    exposed = warehouse.read(bronze.KEY_EXPOSURES).groupBy(*row).agg(removed)
+    return stored.dropDuplicates(row).join(exposed, row)
+
+
 def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The income table with unchanged refetches folded into one row each."""
     warehouse = Warehouse.scratch(spark)

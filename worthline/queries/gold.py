@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from worthline.operators import hindsight, screening, valuation
+from worthline.operators import hindsight, price_index, screening, valuation
 from worthline.operators.profiles import current_profiles
 from worthline.operators.records import bronze_rows, decode_answers
+from worthline.operators.rows import stack
 from worthline.operators.statements import Statements, yearly_history
 from worthline.plans import gold as plans
 from worthline.plans.daily import ranked_companies, run_day
+from worthline.plans.mart import FACT_DATES, build_mart
 from worthline.plans.setup import adopt
 from worthline.schemas import gold
 from worthline.schemas.bronze import API_RESPONSES, COMPANY_PROFILE, CONSTITUENT_PAGES
@@ -86,6 +89,36 @@ def sector_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(gold.SECTOR_DASHBOARD)
 
 
+def dashboard_mart_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact of the dashboard's star schema, with its company as that was at the time."""
+    warehouse = Warehouse.scratch(spark)
+    build_mart(warehouse, *_bronze(spark, folder))
+    headlines = {
+        gold.QUOTE_FACTS: ("quote", F.col("price_date"), "price"),
+        gold.STATEMENT_FACTS: ("statement", F.concat_ws("-", "fiscal_year", "period"), "revenue"),
+        gold.VALUATION_FACTS: ("valuation", F.col("as_of"), "intrinsic_value"),
+    }
+    facts = stack(
+        warehouse.read(table).select(
+            F.lit(name).alias("fact_name"),
+            "ticker",
+            period.cast("string").alias("fact_period"),
+            F.col(FACT_DATES[table]).alias("fact_date"),
+            F.col(amount).cast("double").alias("amount"),
+            "company_key",
+        )
+        for table, (name, period, amount) in headlines.items()
+    )
+    shown = ("valid_from", "company_name", "sector")
+    companies = warehouse.read(gold.COMPANY_VERSIONS).select("company_key", *shown)
+    return facts.join(companies, "company_key").select(*facts.columns, *shown)
+
+
+def sector_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A daily price index per sector and currency, as a benchmark for the watchlist."""
+    return price_index.sector_index(open_tables(spark, folder).read(COMPANY_PROFILE))
+
+
 def valuation_history(spark: SparkSession, folder: str) -> DataFrame:
     """The valuations of every past quarter end, from only what had been fetched by then."""
     warehouse = Warehouse.scratch(spark)

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worthline.operators import pages, universe
 from worthline.plans.export import publish_tickers
+from worthline.plans.registry import load_registry
 from worthline.plans.setup import adopt
 from worthline.plans.universe import load_universe, merge_universe
 from worthline.schemas.bronze import (
     COMPANY_PROFILE,
     CONSTITUENT_PAGES,
     INDEX_TICKERS,
+    QUARANTINED_OFFERS,
     TICKER_FILES,
     TICKER_REGISTER,
+    TICKER_REGISTRY,
 )
 from worthline.sources.dataset import open_tables
 from worthline.sources.jdbc_export import JdbcTable, embedded_database, read_tickers
@@ -41,6 +44,16 @@ def universe_merge(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ticker_registry_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ticker that any source ever listed, and every offer that was turned down."""
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
+    adopt(warehouse, data.read, [INDEX_TICKERS])
+    load_registry(warehouse, data.read(CONSTITUENT_PAGES), data.read(TICKER_FILES))
+    values = ("ticker", "company_name", "source")
+    registered = warehouse.read(TICKER_REGISTRY).select(*values, "verdict")
+    return registered.union(warehouse.read(QUARANTINED_OFFERS).select(*values, "reason"))
+
+
 def html_table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of every page's first table, named by their header."""
     return pages.table_cells(open_tables(spark, folder).read(CONSTITUENT_PAGES))

@@ -157,3 +157,37 @@ RUN_STAGES = Table(
     "run_id string not null, stage string not null, finished_at timestamp_ntz not null",
     append_only=True,
 )
+
+TICKER_REGISTRY = replace(
+    INDEX_TICKERS, name="ticker_registry", ddl=f"{_TICKER}, verdict string not null"
+)
+QUARANTINED_OFFERS = Table(
+    "bronze",
+    "quarantined_offers",
+    """ticker string, company_name string, source string not null, reason string not null,
+    page_id bigint, row_pos int, file_id bigint""",
+)
+
+_GAP = "ticker string, table_name string, fiscal_year int"
+REQUESTED_GAPS = Table(
+    "bronze",
+    "requested_gaps",
+    f"{_GAP}, endpoint string not null",
+    key=("ticker", "table_name", "fiscal_year"),
+)
+OPEN_GAPS = replace(REQUESTED_GAPS, name="open_gaps", ddl=f"{_GAP}, result string not null")
+
+KEY_EXPOSURES = Table(
+    "bronze",
+    "key_exposures",
+    """table_name string, row_id bigint, fingerprint string, run_ts timestamp_ntz not null,
+    occurrences int not null""",
+    key=("table_name", "row_id", "fingerprint"),
+)
+EXPOSED_KEYS = Table(
+    "bronze",
+    "exposed_keys",
+    """fingerprint string, row_count bigint not null, first_used timestamp_ntz not null,
+    last_used timestamp_ntz not null""",
+    key=("fingerprint",),
+)

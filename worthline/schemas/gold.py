@@ -1,5 +1,6 @@
 """Gold: valuations, ranks and the tables behind the dashboard."""
 
+from worthline.schemas.silver import STATEMENT_HISTORY
 from worthline.schemas.table import Table
 
 
@@ -7,6 +8,10 @@ def _per_ticker(name: str, values: str) -> Table:
     return Table("gold", name, f"ticker string, {values}", key=("ticker",))
 
 
+def _facts(name: str, ddl: str, key: tuple[str, ...]) -> Table:
+    return Table("gold", name, f"company_key bigint not null, {ddl}", key)
+
+
 DCF_VALUE = _per_ticker(
     "dcf_value",
     """fiscal_year int, growth double not null, enterprise_value double, intrinsic_value double,
@@ -59,3 +64,25 @@ PRICE_ALERTS = Table(
     key=("alert_date", "ticker"),
     upserted=True,
 )
+
+COMPANY_VERSIONS = Table(
+    "gold",
+    "dim_company",
+    """company_key bigint, ticker string, valid_from date, valid_to date, company_name string,
+    sector string, industry string, ceo string, is_actively_trading boolean, fetch_days bigint""",
+    key=("company_key",),
+)
+CALENDAR = Table(
+    "gold",
+    "dim_calendar",
+    "calendar_date date, year int, quarter int, month int, iso_weekday int",
+    key=("calendar_date",),
+)
+QUOTE_FACTS = _facts(
+    "fact_quote",
+    """ticker string, price_date date, price decimal(18,4), fiscal_year int, eps decimal(18,6),
+    eps_fetch_date date, pe_ratio double""",
+    ("ticker", "price_date"),
+)
+STATEMENT_FACTS = _facts("fact_statement", STATEMENT_HISTORY.ddl, STATEMENT_HISTORY.key)
+VALUATION_FACTS = _facts("fact_valuation", VALUATION_HISTORY.ddl, VALUATION_HISTORY.key)

@@ -114,6 +114,10 @@ class Warehouse:
         earlier = [] if table.accumulates else self._partitions(table).values()
         return self._versions(table)[:-1] + [folder for held in earlier for folder in held[:-1]]
 
+    def unpublished(self, table: Table) -> list[str]:
+        """List the staging folders of loads that failed, were empty or are still being written."""
+        return self._folders.children(f"{self._folder(table)}/staging", "")
+
     def create_layers(self, *layers: str) -> None:
         """Create the schemas of layers that are absent."""
         for layer in layers:

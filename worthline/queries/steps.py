@@ -11,7 +11,7 @@ from worthline.functions.times import load_stamp, utc_now
 from worthline.operators import checks, requests, snapshot, universe
 from worthline.operators.pages import member_lists
 from worthline.operators.records import fallback_use
-from worthline.operators.responses import was_answered
+from worthline.operators.responses import was_answered, without_api_keys
 from worthline.operators.rows import stack
 from worthline.plans.bronze import load_responses
 from worthline.plans.setup import adopt
@@ -139,9 +139,9 @@ def api_run_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layered_write(spark: SparkSession, folder: str) -> DataFrame:
-    """The ratio history as SQL sees it, after an append that created its layer and table."""
-    table, warehouse = bronze.RATIOS_TTM, Warehouse.scratch(spark)
-    warehouse.load({table: open_tables(spark, folder).read(table)})
+    """The masked responses as SQL sees them, after an append that created their layer and table."""
+    table, warehouse = bronze.API_RESPONSES, Warehouse.scratch(spark)
+    warehouse.load({table: without_api_keys(_responses(spark, folder))})
     return spark.table(warehouse.sql_name(table))
 
 

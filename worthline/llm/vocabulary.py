@@ -16,7 +16,7 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The pre-tokeniser: contractions, then runs of letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pre-tokens beyond this many characters would exhaust tiktoken's regex stack or merge too slowly.
+# Pre-tokens beyond this many characters could exhaust the stack of tiktoken's regex engine.
 _LONGEST_PLAIN = 2**16
 
 
@@ -53,7 +53,7 @@ class Codec:
         """Encode text that starts and ends at a boundary between pre-tokens."""
         encoding = self._encoding()
         if len(piece) <= _LONGEST_PLAIN:
-            return encoding.encode_to_numpy(piece, disallowed_special=()).view(np.int32)
+            return np.array(encoding.encode_ordinary(piece), dtype=np.int32)
         ids = []
         for word in regex.findall(self._vocabulary.pattern, piece):
             is_plain = len(word) <= _LONGEST_PLAIN

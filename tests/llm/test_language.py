@@ -30,10 +30,14 @@ def test_the_kernel_counts_shared_n_grams(monkeypatch):
         return {padded[n : n + size] for size in range(1, 5) for n in range(len(padded) - size + 1)}
 
     monkeypatch.setattr(language, "_GRAMS_PER_PRODUCT", 16)
+    monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", 5)
     texts = ["The cat", "the hat, the mat", "Straße", "語語語", "a", *"bcdefg"]
     spectra, sets = list(map(spectrum, texts)), list(map(grams, texts))
     expected = [[len(a & b) / math.sqrt(len(a) * len(b)) for b in sets] for a in sets]
-    assert np.allclose(Landmarks(spectra).kernel(spectra), expected)
+    landmarks, weights = Landmarks(spectra), np.random.default_rng(0).normal(size=(len(texts), 2))
+    assert np.allclose(landmarks.kernel(spectra), expected)
+    model = language.LanguageModel(["a", "b"], landmarks, landmarks.gram_weights(weights))
+    assert np.allclose(model.scores(spectra), expected @ weights)
 
 
 def test_unseen_texts_of_common_and_rare_languages_are_identified(spark, model):

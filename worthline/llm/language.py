@@ -7,7 +7,7 @@ few hundred landmarks (Williams and Seeger, 2001), so prediction is linear in th
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,8 @@ MAX_LANGUAGES = 1_000
 # N-grams are hashed to this many bits, which bounds a text's spectrum and the model.
 _GRAM_BITS = 20
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
-_TEXTS_PER_PRODUCT = 512
+_CHARACTERS_AT_ONCE = 2**19
+_TEXTS_PER_PRODUCT = 128
 _GRAMS_PER_PRODUCT = 8_192
 _TRAINING_TASKS = 16
 
@@ -51,42 +52,60 @@ class Landmarks:
             self.bits[np.searchsorted(self.grams, grams), index // 8] |= 128 >> index % 8
 
     def kernel(self, spectra: Sequence[np.ndarray]) -> np.ndarray:
-        """Multiply the texts' presence matrix by the landmarks', a band of n-grams at a time."""
-        sizes = [len(grams) for grams in spectra]
+        """Compare each text with each landmark."""
+        return self.product(spectra, self._presence, len(self.norms)) / self.norms
+
+    def gram_weights(self, weights: np.ndarray) -> np.ndarray:
+        """Multiply the landmarks by their weights once, which leaves scoring a narrow product."""
+        bands = (self._presence(band) / self.norms @ weights for band in self._bands())
+        return np.vstack([np.empty((0, weights.shape[1])), *bands])
+
+    def product(
+        self, spectra: Sequence[np.ndarray], rows_of: Callable[[slice], np.ndarray], width: int
+    ) -> np.ndarray:
+        """Multiply the texts' normalised presence matrix by one with a row for each n-gram."""
         places = np.full(2**_GRAM_BITS, -1, dtype=np.int32)
         places[self.grams] = np.arange(len(self.grams))
-        known = [columns[columns >= 0] for columns in map(places.take, spectra)]
-        shared = np.zeros((len(spectra), len(self.norms)))
-        for first in range(0, len(self.grams), _GRAMS_PER_PRODUCT):
-            band = self.bits[first : first + _GRAMS_PER_PRODUCT]
-            present = np.zeros((len(spectra), len(band)), dtype=np.float32)
-            for row, columns in zip(present, known):
-                start, end = columns.searchsorted((first, first + len(band)))
-                row[columns[start:end] - first] = 1
-            shared += present @ np.unpackbits(band, 1, len(self.norms)).astype(np.float32)
-        return shared / np.outer(np.sqrt(np.maximum(sizes, 1)), self.norms)
+        sizes = [len(grams) for grams in spectra]
+        texts, columns = np.repeat(range(len(spectra)), sizes), places[np.concatenate(spectra)]
+        total = np.zeros((len(spectra), width))
+        for band in self._bands():
+            rows, inside = rows_of(band), (band.start <= columns) & (columns < band.stop)
+            present = np.zeros((len(spectra), len(rows)), dtype=rows.dtype)
+            present[texts[inside], columns[inside] - band.start] = 1
+            total += present @ rows
+        return total / np.sqrt(np.maximum(sizes, 1))[:, None]
+
+    def _bands(self) -> Iterator[slice]:
+        starts = range(0, len(self.grams), _GRAMS_PER_PRODUCT)
+        return (slice(start, start + _GRAMS_PER_PRODUCT) for start in starts)
+
+    def _presence(self, band: slice) -> np.ndarray:
+        return np.unpackbits(self.bits[band], 1, len(self.norms)).astype(np.float32)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language a column of ``weights``, which regresses it against all others."""
+    """``weights`` has a row for each n-gram of the landmarks, and a column for each language."""
 
     languages: list[str]
     landmarks: Landmarks
     weights: np.ndarray
 
+    def scores(self, spectra: Sequence[np.ndarray]) -> np.ndarray:
+        """Evaluate, for each text, the regression of each language against all others."""
+        return self.landmarks.product(spectra, lambda band: self.weights[band], len(self.languages))
+
 
 def spectrum(text: str | None) -> np.ndarray:
     """Hash the distinct n-grams of a lower-cased text, in order. Without a letter it has none."""
-    if not text or not any(map(str.isalpha, text)):
-        return np.empty(0, dtype=np.int32)
-    characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-    rolling, grams = np.ones(len(characters) + 1, dtype=np.uint32), []
-    for offset in range(LONGEST_GRAM):
-        rolling = ((rolling ^ (rolling >> 15))[:-1] + characters[offset:]) * _ODD_MULTIPLIER
-        grams.append(rolling >> (32 - _GRAM_BITS))
-    ordered = np.sort(np.concatenate(grams).view(np.int32))
-    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
+    padded = f" {text.lower()} " if text and any(map(str.isalpha, text)) else ""
+    grams = np.empty(0, dtype=np.int32)
+    for start in range(0, len(padded), _CHARACTERS_AT_ONCE):
+        stretch = padded[start : start + _CHARACTERS_AT_ONCE + LONGEST_GRAM - 1]
+        ordered = np.sort(np.concatenate([grams, *_hashed_grams(stretch)]))
+        grams = ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
+    return grams
 
 
 def fit_languages(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -123,7 +142,7 @@ def fit_languages(labelled: DataFrame, training: Training = Training()) -> Langu
     basis = directions[:, usable] / np.sqrt(strengths[usable])
     penalised = basis.T @ products @ basis + training.ridge * np.eye(basis.shape[1])
     weights = basis @ np.linalg.solve(penalised, basis.T @ moments)
-    return LanguageModel(languages, landmarks, weights)
+    return LanguageModel(languages, landmarks, landmarks.gram_weights(weights))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -137,7 +156,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(texts: pa.Array) -> Iterator[tuple]:
         for spectra in slabs(map(spectrum, texts.to_pylist()), _TEXTS_PER_PRODUCT):
-            for grams, scores in zip(spectra, model.landmarks.kernel(spectra) @ model.weights):
+            for grams, scores in zip(spectra, model.scores(spectra)):
                 if len(grams) and model.languages:
                     yield model.languages[scores.argmax()], round(min(max(scores.max(), 0), 1), 6)
                 else:
@@ -172,5 +191,13 @@ def _training_spectra(labelled: DataFrame, bound: int) -> DataFrame:
     return scratch_table(described.where(F.size("grams") > 0))
 
 
+def _hashed_grams(text: str) -> Iterator[np.ndarray]:
+    characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    rolling = np.ones(len(characters) + 1, dtype=np.uint32)
+    for offset in range(LONGEST_GRAM):
+        rolling = ((rolling ^ (rolling >> 15))[:-1] + characters[offset:]) * _ODD_MULTIPLIER
+        yield (rolling >> (32 - _GRAM_BITS)).view(np.int32)
+
+
 def _arrays(lists: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return [values.values.to_numpy() for values in lists]

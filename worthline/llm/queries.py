@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,6 @@ from worthline.llm.frames import read_table
 from worthline.llm.pii_examples import planted_examples
 from worthline.llm.pii_spans import KINDS
 from worthline.llm.shingles import Similarity
-from worthline.llm.tasks import with_computed
 from worthline.llm.vocabulary import Vocabulary
 from worthline.session import scratch_folder
 
@@ -53,18 +53,19 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of what they decode to."""
+
+    @F.arrow_udf("string")
+    def digest(lists: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        return pa.array((sha256(ids).hexdigest() for ids in packed), pa.string())
+
     vocabulary = Vocabulary.read()
-    decoded = bpe.decode(bpe.encode(_texts(spark, folder), vocabulary), vocabulary)
-    digested = with_computed(
-        decoded.select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256")),
-        "token_ids",
-        "n_tokens long, ids_sha256 string",
-        lambda lists: (
-            (len(ids), sha256(ids.values.to_numpy().astype("<u4")).hexdigest()) for ids in lists
-        ),
-        keep_source=False,
+    return bpe.decode(bpe.encode(_texts(spark, folder), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        digest("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

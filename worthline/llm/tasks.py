@@ -42,7 +42,7 @@ def with_computed(
             yield extended
 
     # Columns travel under their positions, so that their names can be anything.
-    numbered = _in_small_batches(df).toDF(*(f"_{place}" for place in range(len(names))))
+    numbered = in_small_batches(df).toDF(*(f"_{place}" for place in range(len(names))))
     schema = StructType([*(numbered.schema[place] for place in kept), *added])
     return numbered.mapInArrow(extend, schema).toDF(*(df.columns[p] for p in kept), *added.names)
 
@@ -61,7 +61,7 @@ def map_partitions(
         for rows in slabs(compute(batches), rows_per_batch):
             yield record_batch(rows, types)
 
-    return _in_small_batches(df).mapInArrow(run, schema)
+    return in_small_batches(df).mapInArrow(run, schema)
 
 
 def slabs(values: Iterable, size: int) -> Iterator[list]:
@@ -77,8 +77,8 @@ def record_batch(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(columns, schema=schema)
 
 
-def _in_small_batches(df: DataFrame) -> DataFrame:
-    """Spark's default batch of texts swells to several hundred MB in a Python worker."""
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """Lower the session's default batch size, at which texts swell to hundreds of MB in Python."""
     settings = df.sparkSession.conf
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
         settings.set(_BATCH_BYTES_SETTING, BATCH_BYTES)

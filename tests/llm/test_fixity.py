@@ -58,6 +58,37 @@ def test_damage_anywhere_costs_only_the_record_that_it_hits(compressed):
         assert found[1].sha256 != sha256(parts[1]).digest() and found[2].headers
 
 
+@pytest.mark.parametrize("compressed", [True, False])
+def test_parts_of_a_damaged_file_add_up_to_the_whole(compressed):
+    a, b, c = (record(name) if compressed else gzip.decompress(record(name)) for name in "abc")
+    data = b"junk" + a + flipped(b, 300) + c + a[:-40] + bytes(2_000) + b + c + a[:70]
+    whole = list(stretches(BytesIO(data), len(data), compressed))
+    for step in (1, 7, len(a), len(a) + 4, 1_500):
+        cuts = [(start, min(start + step, len(data))) for start in range(0, len(data), step)]
+        parts = (stretches(BytesIO(data), len(data), compressed, *cut) for cut in cuts)
+        assert [stretch for part in parts for stretch in part] == whole
+
+
+def test_large_files_are_split_even_where_records_hold_records(spark, tmp_path):
+    a, b, c = (record(name) for name in "abc")
+    inner = gzip.decompress(a + b)
+    # A header at the end of one block that claims the next two records as its own block.
+    claim = f"{'x' * 900}WARC/1.1\r\nContent-Length: {len(inner)}\r\n\r\n"
+    files = {
+        "small.warc.gz": a,
+        "junk.warc.gz": bytes(2_500),
+        "damaged.warc.gz": a + flipped(b, 300) + bytes(2_000) + c + a + b[:-9],
+        "nested.warc.gz": a + compressed_record({}, b + c + a, 0) + c + b,
+        "claimed.warc": gzip.decompress(record("claim", claim)) + inner + gzip.decompress(c + a),
+    }
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+
+    whole = sorted(read_warc(spark, str(tmp_path)).collect())
+    assert sum(row.length for row in whole) == sum(map(len, files.values()))
+    assert sorted(read_warc(spark, str(tmp_path), split_bytes=800).collect()) == whole
+
+
 def test_every_kind_of_damage_is_located(spark, tmp_path):
     a, b, c = (record(name) for name in "abc")
     forged = record("b", prose(Random("b"), 60).upper())

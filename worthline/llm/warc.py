@@ -9,14 +9,15 @@ from __future__ import annotations
 import io
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime
 from itertools import count
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from worthline.llm.tasks import map_partitions
 from worthline.llm.warc_format import compressed_record, stretches
@@ -28,6 +29,7 @@ _RECORD_FIELDS = """
     file string, offset long, length long, sha256 binary, readable boolean,
     record_id string, record_type string, target_uri string, block binary
 """
+_SPLIT = ["uri", "end"]
 _HEADERS = ("warc-record-id", "warc-type", "warc-target-uri")
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
@@ -81,27 +83,77 @@ def write_warc(
     return scratch_table(map_partitions(rows, "file string, n_records long, n_bytes long", write))
 
 
-def read_warc(spark: SparkSession, folder: str, blocks: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession, folder: str, blocks: bool = True, split_bytes: int = 2**27
+) -> DataFrame:
     """Return a row for each record of the ``.warc`` and ``.warc.gz`` files under a folder.
 
     It has the ``file`` within the folder, the ``offset``, ``length`` and ``sha256`` of the stored
     bytes, the main headers and, if ``blocks``, the content. Damage doesn't stop the reading: the
     bytes up to the next sound record make one row that is not ``readable``. A file without bytes
     has no rows, just like an absent one.
+
+    A file of more than ``split_bytes`` is read by several tasks, and its rows are stored in the
+    shared folder. They are the same rows that one task would have found.
     """
+    if split_bytes < 1:
+        raise ValueError("splits must have bytes")
     root = Folders(spark, folder).root
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         store, top = open_store(root)
-        for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            uri, start, end = split["uri"], split["start"], split["end"]
             _, path = open_store(unquote(uri))
             with store.open_input_file(path) as file:
                 name, buffered = path.removeprefix(f"{top}/"), io.BufferedReader(file, 2**20)
-                for *place, headers, block in stretches(buffered, file.size(), uri.endswith(".gz")):
+                found = stretches(buffered, file.size(), uri.endswith(".gz"), start, end)
+                for *place, headers, block in found:
                     described = (headers is not None, *map((headers or {}).get, _HEADERS))
-                    yield name, *place, *described, block if blocks else None
+                    yield uri, end, name, *place, *described, block if blocks else None
+
+    def records_of(splits: DataFrame) -> DataFrame:
+        fields = f"uri string, end long, {_RECORD_FIELDS}"
+        return map_partitions(splits, fields, read, 64 if blocks else 4_096)
 
     listing = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    paths = listing.format("binaryFile").load(root).select("_metadata.file_path")
-    records = map_partitions(paths, _RECORD_FIELDS, read, 64 if blocks else 4_096)
-    return records if blocks else records.drop("block")
+    whole = ("_metadata.file_path AS uri", "0L AS start", "length AS end")
+    files = listing.format("binaryFile").load(root).selectExpr(*whole)
+    is_large = F.col("end") > split_bytes
+    records = records_of(files.where(~is_large))
+    if files.where(is_large).count():
+        records = records.unionByName(_in_splits(files.where(is_large), split_bytes, records_of))
+    return records.drop(*_SPLIT, *([] if blocks else ["block"]))
+
+
+def _in_splits(
+    files: DataFrame, split_bytes: int, records_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Read all splits at once, then again those that don't begin where the one before ended.
+
+    A split takes the first sound record that it sees for its beginning. That is wrong only if the
+    record lies inside another, as where an archive was itself archived.
+    """
+    starts = F.explode(F.sequence("start", F.col("end") - 1, F.lit(split_bytes)))
+    ends = F.least(F.col("start") + split_bytes, "end")
+    splits = scratch_table(files.withColumn("start", starts).withColumn("end", ends))
+    earlier = Window.partitionBy("uri").orderBy("end").rowsBetween(Window.unboundedPreceding, -1)
+    due = F.when(F.col("start") < F.col("end"), F.col("start"))
+
+    def stored(pending: DataFrame) -> DataFrame:
+        return scratch_table(records_of(pending.repartition(pending.count(), *_SPLIT)))
+
+    records = stored(splits)
+    while True:
+        covered = records.groupBy(*_SPLIT).agg(
+            F.min("offset").alias("first"), F.max(F.col("offset") + F.col("length")).alias("reach")
+        )
+        misled = scratch_table(
+            splits.join(covered, _SPLIT, "left")
+            .withColumn("start", F.zeroifnull(F.last("reach", ignorenulls=True).over(earlier)))
+            .where(~F.col("first").eqNullSafe(due))
+            .select(*splits.columns)
+        )
+        if misled.isEmpty():
+            return records
+        records = records.join(misled, _SPLIT, "left_anti").unionByName(stored(misled))

@@ -36,22 +36,32 @@ def compressed_record(headers: Mapping[str, str], block: bytes, level: int) -> b
     return zlib.compress(head.encode() + _BLANK_LINE + block + _BLANK_LINE, level, _GZIP_WINDOW)
 
 
-def stretches(file: BinaryIO, size: int, compressed: bool) -> Iterator[Stretch]:
-    """Divide all bytes of a file into sound records and the unreadable stretches between them.
+def stretches(
+    file: BinaryIO, size: int, compressed: bool, start: int = 0, end: int | None = None
+) -> Iterator[Stretch]:
+    """Divide the bytes of a file into sound records and the unreadable stretches between them.
 
-    One record at a time is held in memory.
+    A part of the file begins with the first sound record from ``start`` on, or with the file
+    itself, and lasts until the first one from ``end`` on. One record at a time is held in memory.
     """
-    done = offset = 0
+    marker, end = _GZIP_START if compressed else _PLAIN_START, size if end is None else end
+    while 0 < start < end and not _record_at(file, start, size, compressed):
+        start = _find(file, marker, start + 1, end)
+    if start >= end:
+        return
+    done = offset = start
     while offset < size:
-        if record := _record_at(file, offset, size, compressed):
-            if done < offset:
-                yield _unreadable(file, done, offset)
-            yield record
-            done = offset = offset + record.length
-        else:
-            offset = _find(file, _GZIP_START if compressed else _PLAIN_START, offset + 1, size)
-    if done < size:
-        yield _unreadable(file, done, size)
+        if not (record := _record_at(file, offset, size, compressed)):
+            offset = _find(file, marker, offset + 1, size)
+            continue
+        if offset >= end:
+            break
+        if done < offset:
+            yield _unreadable(file, done, offset)
+        yield record
+        done = offset = offset + record.length
+    if done < offset:
+        yield _unreadable(file, done, offset)
 
 
 def _record_at(file: BinaryIO, offset: int, size: int, compressed: bool) -> Stretch | None:

@@ -39,10 +39,12 @@ def test_the_bound_keeps_every_link_and_few_other_pairs():
     _, codes, scale, error = zip(*quantise(pa.array(list(vectors))))
     one_block = dict.fromkeys(("block", "low", "high"), [0] * len(vectors))
     tile = pa.table({"codes": codes, "scale": scale, "error": error, **one_block})
-    possible = {pair for a, b in possible_pairs(tile, 0.93) for pair in zip(a, b)}
+    strips = list(possible_pairs(tile, 0.93))
+    possible = {pair for a, b, _ in strips for pair in zip(a, b)}
+    certain = {pair for a, b, sure in strips for pair in zip(a[sure], b[sure])}
     cosines = np.triu(cosines_of(vectors), 1)
-    links, close = (set(map(tuple, np.argwhere(cosines >= least))) for least in (0.93, 0.9))
-    assert links < possible < close
+    clear, links, close = (set(map(tuple, np.argwhere(cosines >= n))) for n in (0.96, 0.93, 0.9))
+    assert clear < certain < links < possible < close
 
 
 def test_links_across_many_tiles_equal_brute_force(spark, many_partitions):

@@ -91,7 +91,7 @@ def _screened(tiles: DataFrame, threshold: float) -> DataFrame:
 
     def screen(tile: pa.Table) -> pa.Table:
         suspect = np.zeros(len(tile), dtype=bool)
-        for a, b in possible_pairs(tile, threshold):
+        for a, b, _ in possible_pairs(tile, threshold):
             suspect[a] = suspect[b] = True
         return tile.select(kept).filter(suspect)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,14 @@ _ROWS_PER_STRIP = 256
 _COMPONENTS_PER_CHECK = 2**20
 
 
+class Pairs(NamedTuple):
+    """Pairs of row numbers. The ``certain`` ones link even at the far end of their error bound."""
+
+    a: np.ndarray
+    b: np.ndarray
+    certain: np.ndarray
+
+
 def quantise(vectors: pa.Array) -> Iterator[tuple]:
     """Write each vector's direction as ``scale * codes`` plus a remainder of length ``error``.
 
@@ -33,8 +42,8 @@ def quantise(vectors: pa.Array) -> Iterator[tuple]:
         yield xxh3_128_digest(vector), codes.tobytes(), scale, error
 
 
-def possible_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield, strip by strip, the row numbers of the pairs whose cosine may reach ``threshold``.
+def possible_pairs(tile: pa.Table, threshold: float) -> Iterator[Pairs]:
+    """Yield, strip by strip, the pairs whose cosine may reach ``threshold``.
 
     Unit vectors with remainders of lengths e and f have a cosine within e + f + ef of the product
     of their codes. A tile on the diagonal pairs one block with itself, any other its two blocks.
@@ -48,19 +57,22 @@ def possible_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarra
     for first in range(0, len(all_rows), _ROWS_PER_STRIP):
         rows = all_rows[first : first + _ROWS_PER_STRIP]
         others = columns[first:] if low == high else columns
-        bounds = (codes[rows] @ codes[others].T) * np.outer(scale[rows], scale[others])
-        bounds += np.outer(1 + error[rows], 1 + error[others]) - 1
-        down, across = np.nonzero(bounds >= threshold)
-        once = (down < across) | (low != high)
-        yield rows[down[once]], others[across[once]]
+        products = (codes[rows] @ codes[others].T) * np.outer(scale[rows], scale[others])
+        slack = np.outer(1 + error[rows], 1 + error[others]) - 1
+        possible = products + slack >= threshold
+        down, across = np.nonzero(np.triu(possible, 1) if low == high else possible)
+        certain = products[down, across] - slack[down, across] >= threshold
+        yield Pairs(rows[down], others[across], certain)
 
 
 def exact_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Recompute the possible pairs in double precision, and yield those that link."""
+    """Yield the pairs that link, recomputing in double precision all that the bound leaves open."""
     vectors = np.stack([_components(vector) for vector in tile["embedding"]])
     norms = np.linalg.norm(vectors, axis=1)
     step = max(1, _COMPONENTS_PER_CHECK // vectors.shape[1])
-    for rows, others in possible_pairs(tile, threshold):
+    for rows, others, certain in possible_pairs(tile, threshold):
+        yield rows[certain], others[certain]
+        rows, others = rows[~certain], others[~certain]
         for first in range(0, len(rows), step):
             a, b = rows[first : first + step], others[first : first + step]
             cosines = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b])

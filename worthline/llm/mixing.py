@@ -156,6 +156,8 @@ def _visits(lots: DataFrame, mixture: Mixture) -> DataFrame:
     ends = (
         lots.select(*_BLOCK, "lot", "n_tokens")
         .join(cut, _BLOCK)
+        .groupBy(*cut.columns, "lot")
+        .agg(F.sum("n_tokens").alias("n_tokens"))
         .withColumn("spent", spent)
         .where(F.col("spent") >= F.col("left"))
         .groupBy(*_BLOCK, "epoch")

@@ -1,12 +1,18 @@
 """From raw documents to token ids: clean, deduplicate, redact, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. Its
-result is written as Parquet to the shared folder and read back, so no stage is computed twice.
-Nulls, repeats and empty tables are handled as the operators' docstrings say.
+result is written as Parquet and read back, so no stage is computed twice.
+
+Every stage reads whole texts of any length, gives an empty table for an empty one, and ignores all
+columns but those of ``COLUMNS``, whatever their names. A null ``lang`` or ``source`` is passed on.
 """
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,36 +20,56 @@ from worthline.llm import bpe, jaccard, mixing, pii, quality
 from worthline.llm.frames import read_table, with_text
 from worthline.llm.pii_examples import planted_examples
 from worthline.llm.vocabulary import Vocabulary
-from worthline.session import scratch_table
+from worthline.session import get_session, scratch_folder
+from worthline.sources.folders import Folders
 
-# What all stages but the last return. Any further column of the input is left behind.
+# What all stages but the last return.
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that aren't prose, and the documents that the quality rules reject."""
+    """Remove the lines that aren't prose, and the documents that the quality rules reject.
+
+    Null and empty texts go, and a text exactly at a limit stays. Rows are judged alone, so null ids
+    and repeats make no difference. ``n_chars`` is counted anew.
+    """
     kept = quality.assess(docs.select(*COLUMNS)).where("kept")
     return with_text(kept, F.col("clean_text")).select(*COLUMNS)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each class of documents that share 80% of their five-word shingles."""
+    """Keep the first of each class of documents that share 80% of their five-word shingles.
+
+    Exactly 80% is enough, and the first is the one of the least id. A repeated row stays once. Rows
+    with a null id, and null or wordless texts, are like no other and all stay.
+    """
     return jaccard.drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind."""
+    """Replace personal data by the name of its kind.
+
+    Every row stays, also a repeated one or one with a null id. Overlapping findings are replaced as
+    one. Null and empty texts are left as they are, and ``n_chars`` is counted anew.
+    """
     found = pii.find_personal_data(docs.select(*COLUMNS), pii.fit_detector(planted_examples(docs)))
     return with_text(found, F.col("redacted_text")).select(*COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat documents of small ones, keeping the number of tokens."""
+    """Thin out large sources and repeat documents of small ones, keeping the number of tokens.
+
+    Null is a source like any other, and sources of equal size get equal weights. A null or empty
+    text costs one token. Rows that share an id, or lack one and share a text, stay or go together.
+    """
     return mixing.mix(docs.select(*COLUMNS)).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return ``doc_id``, ``token_ids`` and ``n_tokens`` for every row."""
+    """Return ``doc_id``, ``token_ids`` and ``n_tokens`` for every row.
+
+    That includes repeated rows and those with a null id. Null and empty texts have no tokens.
+    """
     encoded = bpe.encode(docs, Vocabulary.read())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -58,8 +84,42 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents.parquet`` in the folder ``sf_dir``."""
+    """Apply all stages to ``documents.parquet`` in ``sf_dir``, by way of the shared folder."""
+    return run_into(spark, sf_dir, scratch_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Keep each stage's result in ``<output>/<number>_<name>``, and return the last.
+
+    A folder gets that name only when it is whole, and a stage that has one is skipped. So a stopped
+    run resumes when it is started again. An output folder serves one input folder and refuses any
+    other; take a new one also when the documents in it have changed.
+    """
+    folders = Folders(spark, output)
+    claim = f"{folders.root}/_input-{uuid.uuid5(uuid.NAMESPACE_URL, str(sf_dir).rstrip('/'))}"
+    if set(folders.children(folders.root, "_input-")) - {claim}:
+        raise ValueError(f"{output} holds the results of another input")
+    folders.make(claim)
+
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    for number, (name, stage) in enumerate(STAGES, 1):
+        finished = f"{folders.root}/{number}_{name}"
+        if not folders.exists(finished):
+            unfinished = f"{folders.root}/_unfinished/{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(unfinished)
+            folders.rename(unfinished, finished)
+        docs = spark.read.parquet(finished)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages' results")
+    options = parser.parse_args(arguments)
+    run_into(get_session(), options.input, options.output)
+
+
+if __name__ == "__main__":
+    main()

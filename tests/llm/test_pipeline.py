@@ -3,6 +3,8 @@
 from collections import Counter
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, edited, frame, prose
 from worthline.llm.bpe import decode
@@ -46,3 +48,61 @@ def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     assert tokens.columns == ["doc_id", "token_ids", "n_tokens"] and tokens.collect() == []
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    """Nulls in every column, a repeated row, a copy, a very long text and clashing columns."""
+    random = Random(2)
+    a, b, c, long = (prose(random, size) for size in (60, 60, 60, 30_000))
+    texts = [(1, a), (1, a), (2, b), (None, c), (3, None), (4, ""), (5, long), (6, b)]
+    clashing = "kept clean_text component_id count redacted_text weight token_ids n_tokens".split()
+    rows = [(*row, None, None, None, *clashing) for row in texts]
+    return frame(spark, rows, ", ".join([DOCUMENTS, *(f"{name} string" for name in clashing)]))
+
+
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality_rules", [None, 1, 1, 2, 5, 6]),
+        ("jaccard_join", [None, 1, 2, 3, 4, 5]),
+        ("pii", [None, 1, 1, 2, 3, 4, 5, 6]),
+        ("source_mixing", [None, 1, 1, 2, 3, 4, 5, 6]),
+    ],
+)
+def test_each_stage_has_a_defined_result_on_odd_rows(spark, odd_docs, name, kept_ids):
+    texts = {row.doc_id: row.text for row in odd_docs.collect()}
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, "")
+    assert tuple(result.columns) == corpus_pipeline.COLUMNS
+    kept = Counter((row.doc_id, row.text) for row in result.collect())
+    assert kept == Counter((doc_id, texts[doc_id]) for doc_id in kept_ids)
+
+
+def test_every_odd_row_is_encoded(spark, odd_docs):
+    rows = decode(corpus_pipeline.encode(spark, odd_docs, ""), Vocabulary.read()).collect()
+    assert all(row.n_tokens == len(row.token_ids) for row in rows)
+    decoded = Counter((row.doc_id, bytes(row.decoded).decode()) for row in rows)
+    assert decoded == Counter((row.doc_id, row.text or "") for row in odd_docs.collect())
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started, conditions = [], {"first": "doc_id > 0", "second": "raise_error('stopped') IS NULL"}
+
+    def stage(name):
+        def filtered(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(conditions[name])
+
+        return name, filtered
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, conditions)))
+    frame(spark, [(n, "") for n in range(3)]).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = ["--input", str(tmp_path), "--output", str(tmp_path / "out")]
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    conditions["second"] = "doc_id < 2"
+    corpus_pipeline.main(arguments)
+    assert started == ["first", "second", "second"]
+    assert spark.read.parquet(str(tmp_path / "out" / "2_second")).collect() == [(1, "")]
+    with pytest.raises(ValueError, match="another input"):
+        corpus_pipeline.run_into(spark, str(tmp_path / "elsewhere"), str(tmp_path / "out"))

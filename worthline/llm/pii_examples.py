@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from worthline.llm.frames import training_sample
 from worthline.llm.pii_spans import CUES, KINDS, OTHER_CUES, UNITS, Span, luhn_sum
 from worthline.llm.tasks import with_computed
-from worthline.session import measured_checkpoint
+from worthline.session import checkpoint, measured_checkpoint
 
 # Written forms. # is a digit, N a digit from 2, O an octet, H four hex digits and W a word.
 PERSONAL_FORMS = {
@@ -59,13 +59,15 @@ def planted_examples(docs: DataFrame, size: int = 4_000) -> DataFrame:
     seeded = carriers.withColumn("use", uses).select(
         F.struct("prose", F.xxhash64("doc_id", "prose", "use").alias("seed")).alias("carrier")
     )
-    return with_computed(
+    examples = with_computed(
         seeded,
         "carrier",
         "text string, spans array<struct<kind: string, start: int, end: int>>",
         lambda rows: (_plant(row["prose"] or "", Random(row["seed"])) for row in rows.to_pylist()),
         keep_source=False,
     )
+    # Fitting in the same task would start a second Python worker, which the executor then keeps.
+    return checkpoint(examples)
 
 
 def _plant(prose: str, random: Random) -> tuple[str, list[Span]]:

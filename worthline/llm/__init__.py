@@ -1,4 +1,9 @@
-"""Operators that turn a collection of documents into training data for language models."""
+"""Operators that turn a collection of documents into training data for language models.
+
+Crawled texts often hold bytes that aren't UTF-8, such as half of a character. Operators read
+them as U+FFFD, and their offsets, counts and texts refer to that reading. Archives, shards and
+mixes only move texts, and keep every byte.
+"""
 
 import sys
 

@@ -216,8 +216,9 @@ class _PrefixJoin:
         )
         wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
         texts = scratch_table(filter_by_ids(self.texts, wanted).distinct())
+        both_texts = F.array(F.make_valid_utf8("x"), F.make_valid_utf8("y")).alias("texts")
         compared = with_computed(
-            _with_both_ends(likely, texts).select("a", "b", F.array("x", "y").alias("texts")),
+            _with_both_ends(likely, texts).select("a", "b", both_texts),
             "texts",
             "linked boolean",
             lambda both: ((similarity.links(*map(similarity.shingles, t.as_py())),) for t in both),

@@ -49,7 +49,8 @@ def planted_examples(docs: DataFrame, size: int = 4_000) -> DataFrame:
     Each has a few words from a document around invented personal data and look-alikes, with and
     without words that announce them. An empty corpus gives examples without surrounding prose.
     """
-    excerpts = docs.select("doc_id", F.right("text", F.lit(_CARRIER_CHARACTERS)).alias("prose"))
+    ending = F.right(F.make_valid_utf8("text"), F.lit(_CARRIER_CHARACTERS))
+    excerpts = docs.select("doc_id", ending.alias("prose"))
     bare = docs.sparkSession.range(1, numPartitions=1).select(F.lit("").alias("prose"))
     carriers, measured = measured_checkpoint(
         training_sample(excerpts, size - 1, "doc_id").unionByName(bare, allowMissingColumns=True),

@@ -1,4 +1,4 @@
-"""Running Python over Arrow batches of bounded size."""
+"""Running Python over Arrow batches of bounded size, with strings that it can decode."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 BATCH_BYTES = 4 * 2**20
 
@@ -43,6 +44,7 @@ def with_computed(
 
     # Columns travel under their positions, so that their names can be anything.
     numbered = in_small_batches(df).toDF(*(f"_{place}" for place in range(len(names))))
+    numbered = _decodable(numbered, [numbered.columns[source_place]])
     schema = StructType([*(numbered.schema[place] for place in kept), *added])
     return numbered.mapInArrow(extend, schema).toDF(*(df.columns[p] for p in kept), *added.names)
 
@@ -61,7 +63,7 @@ def map_partitions(
         for rows in slabs(compute(batches), rows_per_batch):
             yield record_batch(rows, types)
 
-    return in_small_batches(df).mapInArrow(run, schema)
+    return _decodable(in_small_batches(df), df.columns).mapInArrow(run, schema)
 
 
 def slabs(values: Iterable, size: int) -> Iterator[list]:
@@ -83,3 +85,9 @@ def in_small_batches(df: DataFrame) -> DataFrame:
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
         settings.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     return df
+
+
+def _decodable(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Put U+FFFD for bytes that aren't UTF-8 in the named strings. Spark lets them through."""
+    strings = (name for name in names if isinstance(df.schema[name].dataType, StringType))
+    return df.withColumns({name: F.make_valid_utf8(name) for name in strings})

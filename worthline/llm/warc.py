@@ -40,7 +40,8 @@ def write_warc(
     """Store each row's ``html`` as a resource record in a new folder, and list the files written.
 
     ``captured`` is in UTC. A task starts a new file once it has written ``file_bytes``. A file gets
-    its name only when it is whole, and a repeated task replaces its own files.
+    its name only when it is whole, and a repeated task replaces its own files. A page may be text
+    or binary, and its bytes are stored as they are, even where they aren't UTF-8.
 
     A null page is stored as an empty one, a null ``url`` as "about:blank", and white space in a URL
     percent-encoded. The record id follows from ``page_id`` and the URL, so repeated rows give equal
@@ -62,7 +63,7 @@ def write_warc(
             "WARC-Target-URI": uri,
             "Content-Type": "text/html; charset=utf-8",
         }
-        return compressed_record(headers, (page["html"] or "").encode(), level)
+        return compressed_record(headers, page["html"] or b"", level)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         task, (store, path) = TaskContext.get(), open_store(root)
@@ -79,7 +80,7 @@ def write_warc(
             store.move(unfinished, f"{path}/{name}")
             yield name, n_records, written
 
-    rows = pages.select("page_id", "url", "html")
+    rows = pages.select("page_id", "url", F.col("html").cast("binary"))
     return scratch_table(map_partitions(rows, "file string, n_records long, n_bytes long", write))
 
 

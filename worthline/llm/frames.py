@@ -37,9 +37,11 @@ def training_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
 def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """Keep the rows whose id is in the stored one-column ``ids``, or with "left_anti" the others.
 
-    Up to ``BROADCAST_IDS`` are broadcast, which saves shuffling the texts.
+    Up to ``BROADCAST_IDS`` are broadcast, which saves shuffling the texts. Beyond that repeated ids
+    are combined first, since adaptive execution can't split a hot key on their side of the join.
     """
-    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, ids.columns, how)
+    listed = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids.distinct()
+    return rows.join(listed, ids.columns, how)
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:

@@ -3,12 +3,25 @@
 from __future__ import annotations
 
 from hashlib import sha256
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.llm import bpe, embeddings, jaccard, language, mixing, pii, quality, sharding
+from worthline.llm import (
+    bpe,
+    embeddings,
+    jaccard,
+    language,
+    manifest,
+    mixing,
+    pii,
+    quality,
+    sharding,
+    whitening,
+    word_bpe,
+)
 from worthline.llm.frames import read_table
 from worthline.llm.pii_examples import planted_examples
 from worthline.llm.pii_spans import KINDS
@@ -18,6 +31,8 @@ from worthline.session import scratch_folder
 
 SHARDS = 64
 FOLDS = 5
+GRID_STEPS = 256
+COMPONENTS = 4
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,5 +116,73 @@ def temperature_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "source", "weight", "epoch", "block", "position", "n_tokens")
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable vector's first four whitened coordinates, once it is rounded down to a grid.
+
+    ``deviation`` is its exact squared distance from the mean, times ``n`` squared. Beyond some ten
+    million vectors a long can't hold that; it is then null, and only ``wide_deviation`` has it.
+    """
+    usable = read_table(spark, folder, "embeddings").where(whitening.is_usable("embedding"))
+    on_grid = F.transform("embedding", lambda entry: F.floor(GRID_STEPS * entry.cast("double")))
+    vectors = usable.select("vec_id", on_grid.alias("embedding"))
+    model = whitening.fit_whitening(vectors, components=COMPONENTS)
+    measured = vectors.withColumn("wide_deviation", _scaled_square_distance(model))
+    coordinates = whitening.whiten(measured, model).select(
+        "vec_id", "wide_deviation", F.posexplode("whitened").alias("place", "whitened")
+    )
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.col("wide_deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+        "wide_deviation",
+    )
+
+
+def word_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of word-end BPE tokens, with digests of the ids and their strings."""
+    tokenizer = word_bpe.WordTokenizer.read()
+    return word_bpe.decode(word_bpe.encode(_texts(spark, folder), tokenizer), tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a Merkle manifest, and whether its proof exposes a changed text.
+
+    As a drill, a third of the documents are presented with their letters A to Z in lower case.
+    """
+    shape, text = manifest.Shape(), F.col("text")
+    is_drilled = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    presented = {"presented": shape.leaf(text=F.when(is_drilled, lowered).otherwise(text))}
+    built = manifest.build_manifest(read_table(spark, folder, "documents"), shape, presented)
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    return manifest.verify(built.entries, built.root, F.col("presented")).select(
+        *("doc_id", "leaf", "subroot", "root"),
+        F.sha2(F.concat_ws("", siblings), 256).alias("proof_sha256"),
+        *("folded_root", "verified"),
+    )
+
+
+def _scaled_square_distance(model: whitening.Whitening) -> Column:
+    """Sum ``(n * x - S) ** 2`` over a whole-number ``embedding``; null beyond 38 digits."""
+    wide = "decimal(38,0)"
+    sums = F.from_json(F.lit(str([int(total) for total in model.sums])), "array<bigint>")
+
+    def squared(entry: Column, total: Column) -> Column:
+        offset = F.try_subtract(F.try_multiply(F.zeroifnull(entry), F.lit(model.count)), total)
+        return (offset.cast("decimal(19,0)") * offset.cast("decimal(19,0)")).cast(wide)
+
+    squares = F.zip_with("embedding", sums, squared)
+    return F.aggregate(squares, F.lit(0).cast(wide), F.try_add)
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

@@ -1,6 +1,7 @@
 """Fetching, with transports that answer in process. Nothing here touches the network."""
 
 import json
+from collections import Counter
 from contextlib import nullcontext
 from dataclasses import replace
 from itertools import pairwise
@@ -10,12 +11,34 @@ import requests
 
 from tests.rows import day, frame, moment, page, response, rows_of, statements, table_of
 from worthline.operators.requests import pending_requests, periods_lacking, plan_requests
-from worthline.plans.bronze import load_responses
 from worthline.plans.daily import run_day
-from worthline.plans.fetch import Pull, fetch_pages, fetch_requests, pull_day, stored_answers
-from worthline.schemas.bronze import API_RESPONSES, API_RUN_LOG, CONSTITUENT_PAGES, INDEX_TICKERS
+from worthline.plans.fetch import (
+    Pull,
+    answered_requests,
+    fetch_pages,
+    fetch_requests,
+    pull_day,
+    stored_answers,
+)
+from worthline.schemas.bronze import (
+    API_RESPONSES,
+    API_RUN_LOG,
+    COMPANY_PROFILE,
+    CONSTITUENT_PAGES,
+    INDEX_TICKERS,
+)
 from worthline.schemas.gold import WATCHLIST
-from worthline.sources.transport import Pacing, Reply, Transport, http_transport, replay_transport
+from worthline.sources.folders import Folders
+from worthline.sources.transport import (
+    Pacing,
+    Reply,
+    Transport,
+    http_transport,
+    provider_transport,
+    replay_transport,
+)
+from worthline.sources.warehouse import Warehouse
+from worthline.streaming.responses import ingest
 
 PULL = Pull(day(1), batch_size=1, batches_per_save=2, pacing=Pacing(pause_seconds=0, lanes=2))
 # Made up for the tests.
@@ -81,6 +104,7 @@ def test_a_stopped_pull_sends_only_what_is_unanswered(warehouse):
     plan, resumed = PULL.plan(tickers("A", "B", "C")), answering(lambda *_: Reply(200, "second"))
     with pytest.raises(Exception, match="stopped"):
         fetch_requests(warehouse, plan, answering(stop_at_c), PULL)
+    assert warehouse.spark.table(warehouse.sql_name(API_RESPONSES)).count() == 10
     assert fetch_requests(warehouse, plan, resumed, PULL) == 5
     assert fetch_requests(warehouse, plan, resumed, PULL) == 0
 
@@ -138,7 +162,6 @@ def test_a_second_pull_of_the_day_asks_only_for_what_failed(warehouse):
     provider = replay_transport(frame(API_RESPONSES, *recorded))
 
     assert pull_day(warehouse, lists, web, provider, PULL) == 5
-    load_responses(warehouse, warehouse.read(API_RESPONSES), [API_RUN_LOG])
     retry = replace(PULL, name="retry")
     assert pull_day(warehouse, lists, web, provider, retry) == 2
     assert rows_of(stored_answers(warehouse, retry), "endpoint", "error") == [
@@ -202,6 +225,82 @@ def test_a_first_pull_fills_the_watchlist_and_the_next_asks_for_one_period(wareh
     assert limits_asked(PULL) == {"", "6"}
     run_day(warehouse, "first", warehouse.read(CONSTITUENT_PAGES), warehouse.read(API_RESPONSES))
     assert rows_of(warehouse.read(WATCHLIST), "ticker") == [("NEW",)]
-    # The log has today's clock, by which the next day of the test would be done already.
-    warehouse.replace({API_RUN_LOG: frame(API_RUN_LOG)})
     assert limits_asked(replace(PULL, day=day(2))) == {"", "1"}
+
+
+@pytest.fixture
+def lookups_of(spark, warehouse, monkeypatch):
+    """Count a job's listings, its catalog statements and the files that Spark finds for it."""
+    calls = Counter()
+    files = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+
+    def counting(kind, function):
+        return lambda *arguments: calls.update([kind]) or function(*arguments)
+
+    def measure(job):
+        calls.clear()
+        found_before = files.getCount()
+        job(Warehouse(spark, warehouse.root, warehouse.schema_prefix))
+        return calls["listings"], calls["statements"], files.getCount() - found_before
+
+    monkeypatch.setattr(Folders, "children", counting("listings", Folders.children))
+    monkeypatch.setattr(spark, "sql", counting("statements", spark.sql))
+    return measure
+
+
+def test_a_pull_looks_up_no_more_after_many_pulls_than_after_one(lookups_of):
+    html = page(("A", "Listed"))["html"]
+    lists = table_of("list_id bigint, url string", [(1, "https://lists.example/1")])
+    web, provider = answering(lambda *_: Reply(200, html)), answering(lambda *_: Reply(200, "[{}]"))
+    pulls = (replace(PULL, day=day(number)) for number in range(2, 6))
+    _, second, _, fourth = (
+        lookups_of(lambda opened: pull_day(opened, lists, web, provider, pull)) for pull in pulls
+    )
+    assert second == fourth and all(second)
+
+
+def test_more_saves_need_no_more_listings_or_statements(lookups_of, warehouse):
+    def lookups(number, names):
+        pull, provider = replace(PULL, day=day(number)), answering(lambda *_: Reply(200, "[{}]"))
+        plan = pull.plan(tickers(*names))
+        return lookups_of(lambda opened: fetch_requests(opened, plan, provider, pull))[:2]
+
+    assert lookups(1, "A") == lookups(2, "ABCDEFG")
+    assert rows_of(warehouse.read(API_RESPONSES), "response_id") == [(n,) for n in range(1, 41)]
+    ingest(warehouse, warehouse.stream(API_RESPONSES))
+    assert warehouse.read(COMPANY_PROFILE).count() == 8
+
+
+def test_a_pull_stopped_among_its_pages_resumes_and_logs_each_request_once(warehouse):
+    def web(name, stop_at=None):
+        def send(request, timeout):
+            if request["url"] == stop_at:
+                raise SystemExit("stopped")
+            return Reply(500 if request["url"] == "b" else 200, html)
+
+        html = page((name, "Listed"))["html"]
+        return answering(send)
+
+    keyed = f"a?apikey={API_KEY}"
+    lists = table_of("list_id bigint, url string", list(enumerate([keyed, "b", "c", "c", None])))
+    older_page = frame(CONSTITUENT_PAGES, page(("GONE", "Departed")))
+    history = {INDEX_TICKERS: tickers("OLD"), API_RUN_LOG: frame(API_RUN_LOG, {"log_id": 7})}
+    warehouse.replace(history | {CONSTITUENT_PAGES: older_page})
+    provider = answering(lambda *_: Reply(404))
+    with pytest.raises(Exception, match="stopped"):
+        pull_day(warehouse, lists, web("FIRST", stop_at="c"), provider, PULL)
+    assert [pull_day(warehouse, lists, web("LATER"), provider, PULL) for _ in range(2)] == [15, 0]
+
+    answered = answered_requests(warehouse, PULL)
+    pages = rows_of(answered.where("ticker IS NULL"), "url", "outcome")
+    assert pages == [("a?apikey=***", "success"), ("b", "failed"), ("c", "success")]
+    assert {name for [name] in rows_of(answered, "ticker")} == {None, "FIRST", "LATER", "OLD"}
+    assert rows_of(warehouse.read(API_RUN_LOG), "log_id") == [(n,) for n in range(7, 26)]
+    stored = rows_of(warehouse.read(CONSTITUENT_PAGES), "page_id", "list_id")
+    assert stored == [(1, 1), (2, 0), (3, 1), (4, 2), (5, 3)]
+
+
+@pytest.mark.parametrize("key", [None, "", " "])
+def test_the_provider_is_not_asked_without_a_key(key):
+    with pytest.raises(ValueError, match="API key"):
+        provider_transport(key)

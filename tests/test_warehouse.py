@@ -8,12 +8,15 @@ from pyspark.sql.types import ArrayType, DateType, StructType, TimestampNTZType
 
 from tests.rows import day, frame, rows_of, table_of
 from worthline.operators.checks import CheckFailed, require
+from worthline.operators.joins import near_keys
 from worthline.plans import setup
 from worthline.schemas import bronze
 from worthline.schemas.listing import TABLES
 from worthline.schemas.table import Table
 from worthline.session import shared_folder, together
+from worthline.sources import warehouse as storage
 from worthline.sources.folders import Folders
+from worthline.sources.loads import LoadName
 from worthline.sources.warehouse import Warehouse
 
 DDL = "name string, part string, amount bigint"
@@ -118,6 +121,51 @@ def test_a_merge_writes_only_its_keys_and_survives_a_replay_and_a_compaction(war
     assert stored(warehouse, UPSERTED)[1] == ("B", "y", -3)
 
 
+def test_merges_compact_their_table_when_loads_pile_up(warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "LOADS_PER_COMPACTION", 3)
+    for label in "abccd":
+        warehouse.merge(UPSERTED, rows(("A", "x", 1)), add_up, label)
+    assert stored(warehouse, UPSERTED) == [("A", "x", 4)]
+    assert warehouse.spark.table(f"{warehouse.sql_name(UPSERTED)}_files").count() == 2
+
+
+def test_a_small_merge_reads_no_more_rows_of_a_larger_table(spark, warehouse, monkeypatch):
+    def measuring(*arguments):
+        nearby = near_keys(*arguments)
+        nearby.collect()
+        scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+        rows_read.append(scan.metrics().apply("numOutputRows").value())
+        return nearby
+
+    rows_read = []
+    monkeypatch.setattr(storage, "near_keys", measuring)
+    for size in (200_000, 800_000):
+        history = spark.range(size, numPartitions=1).selectExpr("lpad(id, 6, '0')", "'x'", "1L")
+        warehouse.replace({UPSERTED: history.toDF(*UPSERTED.columns)})
+        at_both_ends = [(f"{n % size:06d}", "x", 1) for n in range(-12, 12)]
+        warehouse.merge(UPSERTED, rows(*at_both_ends), add_up)
+    assert rows_read[0] == rows_read[1] < 50_000
+    assert warehouse.read(UPSERTED).where("amount = 2").count() == len(at_both_ends)
+
+
+@pytest.mark.parametrize("days", [None, ("2025-01-01", "2025-01-09")])
+@pytest.mark.parametrize("last_id", [None, 0, -5])
+def test_a_load_is_described_by_its_name(days, last_id):
+    name = LoadName(7, "a/b_id1@c", days, last_id)
+    assert LoadName.of(f"s3://bucket/load=1/{name}") == name
+    assert name.may_hold({"2025-01-09"}) and name.may_hold({"2025-01-10"}) == (not days)
+
+
+def test_ids_and_days_are_found_in_loads_whose_names_lack_them(warehouse, tmp_path):
+    table = bronze.API_RESPONSES
+    warehouse.load({table: frame(table, {"endpoint": "income", "response_id": 9})})
+    [load] = tmp_path.glob("warehouse/bronze/api_responses/version=*/load=*")
+    load.rename(load.with_name(str(LoadName(1))))
+    assert (warehouse.next_id(table), warehouse.read(table, [day(1)]).count()) == (10, 1)
+    warehouse.load({table: frame(table, {"endpoint": "income", "response_id": 3})})
+    assert warehouse.next_id(table) == 10
+
+
 def test_sql_sees_what_the_library_reads_in_every_declared_table(spark, warehouse):
     def filled(table, number):
         def value(kind):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,10 @@ from worthline.session import measured_checkpoint
 
 BROADCAST_ROWS = 100_000
 HOT_KEYS = 10_000
+PUSHED_KEYS = 200
+
+# Parquet is given a longer list of values only as their range.
+_VALUES_PER_LIST = 10
 
 
 def lookup(
@@ -46,3 +52,20 @@ def having_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """Keep the rows that match one of ``key_count`` narrow ``keys``, which are broadcast if few."""
     hinted = F.broadcast(keys) if key_count <= BROADCAST_ROWS else keys
     return rows.join(hinted, keys.columns, "left_semi").select(*rows.columns)
+
+
+def near_keys(scan: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Let a scan of sorted files skip the pages that can't hold one of ``key_count`` keys.
+
+    Up to ``PUSHED_KEYS`` it is told each column's values, and beyond that their range. Rows with
+    other keys may still pass.
+    """
+    is_few = key_count <= PUSHED_KEYS
+    summaries = (F.collect_set(n) if is_few else F.array(F.min(n), F.max(n)) for n in keys.columns)
+    found = keys.agg(*(summary.cast("array<string>") for summary in summaries)).first()
+    for field, texts in zip(keys.schema, found):
+        column, values = F.col(field.name), [F.lit(text).cast(field.dataType) for text in texts]
+        starts = range(0, len(values), _VALUES_PER_LIST)
+        listed = (column.isin(values[start : start + _VALUES_PER_LIST]) for start in starts)
+        scan = scan.where(reduce(or_, listed, F.lit(False)) if is_few else column.between(*values))
+    return scan

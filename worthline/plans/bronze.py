@@ -2,7 +2,7 @@
 
 Every loaded row carries the id of its response, and each table takes only responses that it doesn't
 hold yet. So a load can be stopped anywhere, even between two tables, and simply be run again. The
-log is published last, so a daily load needn't open a response that the log knows.
+ledger tells which responses each table has taken, so a daily load opens only the others.
 """
 
 from __future__ import annotations
@@ -10,13 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.operators.checks import require_count
-from worthline.operators.joins import BROADCAST_ROWS, having_keys
+from worthline.operators.joins import having_keys
+from worthline.operators.ledger import RUN
 from worthline.operators.ordering import with_position
 from worthline.operators.records import (
     bronze_rows,
@@ -33,6 +33,7 @@ from worthline.operators.records import (
 from worthline.operators.responses import log_entries, without_api_keys
 from worthline.operators.rows import stack
 from worthline.operators.upkeep import as_sightings, fold_sightings
+from worthline.plans.ledger import Debt, Ledger, Offer
 from worthline.schemas.bronze import (
     API_RUN_LOG,
     COMPACTED_INCOME,
@@ -48,6 +49,7 @@ from worthline.sources.provider import BALANCE, ENDPOINTS, INCOME, RATIOS
 from worthline.sources.warehouse import Contents, RowCounts, Warehouse
 
 DAILY_TABLES = (*DATA_TABLES, API_RUN_LOG, VALUE_VIOLATIONS)
+LOADABLE_TABLES = (*DAILY_TABLES, RAW_PAYLOAD)
 
 # How each table's rows follow from the decoded responses.
 _ROWS_OF = {
@@ -57,74 +59,100 @@ _ROWS_OF = {
     UNUSABLE_RESPONSES: without_records,
 }
 _AS_SENT = ("run_ts", "response_id")
+_DAY_BY_DAY = ("pull_date", *_AS_SENT)
+_OPERAND_TABLES = {INCOME.table, BALANCE.table}
 
 RowFilters = Mapping[Table, Callable[[DataFrame], DataFrame]]
 
 
-class _Arrivals(NamedTuple):
-    """The responses that a table lacks, and the days and runs that they belong to."""
-
-    responses: DataFrame
-    days: list[date]
-    runs: list[str]
-
-
 def archive_responses(warehouse: Warehouse, responses: DataFrame) -> int:
     """Archive whole runs verbatim but without API keys. A run stored again replaces only itself."""
     distinct = without_api_keys(responses).dropDuplicates(["response_id"])
     return warehouse.load({RAW_PAYLOAD: distinct})[RAW_PAYLOAD]
 
 
-def extend_archive(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Add to the archive the responses that it lacks. A late one joins the rest of its run."""
-    new = _arrivals(warehouse, RAW_PAYLOAD, responses)
-    if new.days:
-        stored = warehouse.read(RAW_PAYLOAD, new.days).where(F.col("run_id").isin(new.runs))
-        archive_responses(warehouse, stored.unionByName(without_api_keys(new.responses)))
-
-
 def pull_days(responses: DataFrame) -> list[date]:
     """List the days on which the responses were pulled, oldest first."""
     return sorted(day for [day] in responses.select("fetch_date").distinct().collect())
 
 
 def load_days(
-    warehouse: Warehouse, responses: DataFrame, days: Iterable[date] | None = None
+    warehouse: Warehouse,
+    responses: DataFrame,
+    days: Iterable[date] | None = None,
+    tables: Collection[Table] = DAILY_TABLES,
 ) -> RowCounts:
-    """Load the responses that the log doesn't know yet, and report values that don't fit.
+    """Give each of ``tables`` the responses that it hasn't taken yet, whatever the others have.
 
     Without ``days``, all days of ``responses`` are loaded. Log ids run through them one day at a
     time, oldest first. Returns the rows added to each table.
     """
-    warehouse.create(*DAILY_TABLES)
-    offered = responses if days is None else responses.where(F.col("fetch_date").isin(list(days)))
-    new = _arrivals(warehouse, API_RUN_LOG, offered)
-    if not new.days:
-        return dict.fromkeys(DAILY_TABLES, 0)
-    decoded = _decode_for(DAILY_TABLES, new.responses)
-    return _append_new(warehouse, decoded, DAILY_TABLES, new.days, ("pull_date", *_AS_SENT), {})
+    return load_offer(warehouse, Offer.of(responses, days), tables)
 
 
-def load_responses(
+def log_responses(warehouse: Warehouse, responses: DataFrame) -> int:
+    """Log the new responses in the order in which they were sent, and return their number.
+
+    They are still owed to all other tables.
+    """
+    added = load_offer(warehouse, Offer.of(responses), [API_RUN_LOG], log_order=_AS_SENT)
+    return added[API_RUN_LOG]
+
+
+def load_offer(
     warehouse: Warehouse,
-    responses: DataFrame,
+    offer: Offer,
     tables: Collection[Table],
     only: RowFilters | None = None,
+    log_order: Sequence[str] = _DAY_BY_DAY,
 ) -> RowCounts:
-    """Append to each of ``tables`` the rows of those responses that it doesn't hold yet.
+    """Load what the ledger says that some of the ``LOADABLE_TABLES`` lack, and enter it there.
 
-    ``only`` can narrow a table's rows further. Log ids continue from the greatest stored one, in
-    the order in which the requests were sent.
+    ``only`` can narrow a table's rows. It has then taken the response all the same, and no later
+    load adds the rest.
+    """
+    if strangers := [str(table) for table in tables if table not in LOADABLE_TABLES]:
+        raise ValueError(f"responses can't be loaded into {', '.join(strangers)}")
+    warehouse.create(*tables)
+    ledger, added = Ledger(warehouse, tables), dict.fromkeys(tables, 0)
+    if not (debt := ledger.debt(offer)):
+        return added
+
+    contents, counts = {}, {}
+    if parsed := [table for table in debt.counts if table != RAW_PAYLOAD]:
+        # Ratios that are loaded ahead of the statements find their operands in the offer.
+        is_ahead = RATIOS.table in parsed and not _OPERAND_TABLES <= set(tables)
+        of_days = offer.responses.where(F.col("fetch_date").isin(debt.days))
+        decoded = _decode_for(parsed, of_days if is_ahead else debt.responses, debt.owed)
+        contents, counts = _new_rows(warehouse, decoded, parsed, debt.days, log_order, only or {})
+    if RAW_PAYLOAD in debt.counts:
+        contents[RAW_PAYLOAD] = _completed_runs(warehouse, debt)
+        counts[RAW_PAYLOAD] = debt.counts[RAW_PAYLOAD]
+    return added | ledger.settle(debt, contents) | counts
+
+
+def load_responses(
+    warehouse: Warehouse, responses: DataFrame, tables: Collection[Table]
+) -> RowCounts:
+    """Append to each of ``tables`` the rows of those responses of a batch that it doesn't hold.
+
+    This is for streams, which know what is new without the ledger. The next :func:`load_days` that
+    is offered the same responses enters them there, and adds no row twice.
     """
     days = pull_days(responses) if any(map(warehouse.exists, tables)) else []
     decoded = _decode_for(tables, responses)
-    return _append_new(warehouse, decoded, tables, days, _AS_SENT, only or {})
+    contents, counts = _new_rows(warehouse, decoded, tables, days, _AS_SENT, {})
+    return warehouse.load(contents) | counts
 
 
 def rebuild_tables(warehouse: Warehouse, responses: DataFrame) -> RowCounts:
     """Drop the five data tables and fill them from ``responses`` alone. No earlier row survives."""
-    decoded = _decode_for(DATA_TABLES, responses)
-    return warehouse.replace({e.table: bronze_rows(decoded, e) for e in ENDPOINTS}, redeclare=True)
+    decoded, ledger = _decode_for(DATA_TABLES, responses), Ledger(warehouse, DATA_TABLES)
+    contents = {endpoint.table: bronze_rows(decoded, endpoint) for endpoint in ENDPOINTS}
+    counts = warehouse.replace(contents, redeclare=True)
+    if debt := ledger.debt(Offer.of(responses)):
+        ledger.settle(debt, {})
+    return counts
 
 
 def known_operands(warehouse: Warehouse, days: Collection[date], *more: DataFrame) -> DataFrame:
@@ -145,27 +173,21 @@ def compact_income(warehouse: Warehouse, income: DataFrame) -> int:
     return warehouse.replace({COMPACTED_INCOME: folded}, accounts_for_all_rows)[COMPACTED_INCOME]
 
 
-def _arrivals(warehouse: Warehouse, table: Table, responses: DataFrame) -> _Arrivals:
-    """Tell by the ids alone which responses are new, so that only their bodies are ever read."""
+def _completed_runs(warehouse: Warehouse, debt: Debt) -> DataFrame:
+    """The archive replaces whole runs, so a late response is stored with the rest of its run."""
+    gaining = debt.owed.where(F.array_contains("owed_to", RAW_PAYLOAD.name)).select(*RUN).distinct()
+    offered = without_api_keys(debt.responses).select(*RAW_PAYLOAD.columns)
+    known = warehouse.read(RAW_PAYLOAD, debt.days).unionByName(offered)
+    return having_keys(known, gaining, debt.account_count).dropDuplicates(["response_id"])
 
-    def absent(rows: DataFrame, days: list[date] | None = None) -> DataFrame:
-        return rows.join(warehouse.read(table, days, lineage=True), "response_id", "left_anti")
 
-    ids, measured = measured_checkpoint(
-        absent(responses.select("response_id", "fetch_date", "run_id")),
-        count=F.count("*"),
-        days=F.collect_set("fetch_date"),
-        runs=F.collect_set("run_id"),
-    )
-    count, days, runs = measured["count"], sorted(measured["days"]), list(measured["runs"])
-    of_runs = responses.where(F.col("fetch_date").isin(days) & F.col("run_id").isin(runs))
-    if count <= BROADCAST_ROWS:
-        return _Arrivals(having_keys(of_runs, ids.select("response_id"), count), days, runs)
-    return _Arrivals(absent(of_runs, days), days, runs)
+def _decode_for(
+    tables: Collection[Table], responses: DataFrame, owed: DataFrame | None = None
+) -> DataFrame:
+    """Read and decode the raw responses once, as far as ``tables`` need them.
 
-
-def _decode_for(tables: Collection[Table], responses: DataFrame) -> DataFrame:
-    """Read and decode the raw responses once, as far as ``tables`` need them."""
+    Each gets the tables that it is ``owed_to``: all of them, unless ``owed`` says otherwise.
+    """
     audit = VALUE_VIOLATIONS in tables
     operands = (INCOME, BALANCE) if RATIOS.table in tables else ()
     endpoints = [e for e in ENDPOINTS if audit or e.table in tables or e in operands]
@@ -174,24 +196,32 @@ def _decode_for(tables: Collection[Table], responses: DataFrame) -> DataFrame:
     else:
         unlogged = () if API_RUN_LOG in tables else ("url", "error")
         decoded = decode_responses(responses, endpoints, audit).drop(*unlogged)
+    if owed is None:
+        decoded = decoded.withColumn("owed_to", F.lit([table.name for table in tables]))
+    else:
+        decoded = decoded.join(owed.select("response_id", "owed_to"), "response_id", "left")
     has_several_readers = len(tables) > 1 or operands
     return scratch_table(decoded) if has_several_readers else decoded
 
 
-def _append_new(
+def _new_rows(
     warehouse: Warehouse,
     decoded: DataFrame,
     tables: Collection[Table],
     days: Collection[date],
     log_order: Sequence[str],
     only: RowFilters,
-) -> RowCounts:
-    """Only the stored rows of ``days`` are searched for responses that were loaded before."""
+) -> tuple[dict[Table, DataFrame], RowCounts]:
+    """Return what to load, and the number of new rows where stored ones are among that.
+
+    Only the stored rows of ``days`` are searched for responses that were loaded before.
+    """
     added = {}
 
     def new_rows(table: Table) -> DataFrame:
         loaded = warehouse.read(table, days, lineage=True)
-        rows = _ROWS_OF[table](decoded).join(loaded, "response_id", "left_anti")
+        owed = decoded.where(F.array_contains("owed_to", table.name))
+        rows = _ROWS_OF[table](owed).join(loaded, "response_id", "left_anti")
         rows = only[table](rows) if table in only else rows
         if table == RATIOS.table:
             return whole_days_of_ratios(rows)
@@ -206,11 +236,10 @@ def _append_new(
 
     def numbered(entries: DataFrame) -> DataFrame:
         # The load checks that the new ids are unique, and they all lie above the stored ones.
-        log_id = F.col("place") + warehouse.next_id(API_RUN_LOG, "log_id")
+        log_id = F.col("place") + warehouse.next_id(API_RUN_LOG)
         values = (name for name in API_RUN_LOG.columns if name != "log_id")
         logged = entries.select("response_id", "pull_date", *values)
         return with_position(logged, log_order, "place").withColumn("log_id", log_id)
 
-    log_last = sorted(tables, key=lambda table: table == API_RUN_LOG)
-    contents = together(warehouse.spark, *(partial(new_rows, table) for table in log_last))
-    return warehouse.load(dict(zip(log_last, contents))) | added
+    contents = together(warehouse.spark, *(partial(new_rows, table) for table in tables))
+    return dict(zip(tables, contents)), added

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from decimal import Decimal
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,9 @@ from worthline.functions.times import time_literal, utc_now
 from worthline.operators.screening import Screen
 from worthline.operators.statements import Statements
 from worthline.operators.valuation import Assumptions
-from worthline.plans.bronze import extend_archive, load_days
+from worthline.plans.bronze import LOADABLE_TABLES, load_offer
 from worthline.plans.gold import build_gold, silver_inputs
+from worthline.plans.ledger import Offer
 from worthline.plans.silver import build_silver
 from worthline.plans.universe import load_universe
 from worthline.schemas import gold
@@ -39,14 +41,12 @@ def run_day(
     check stops the run before gold is touched. Returns the stages that were run.
     """
     read = warehouse.read
-    run_id = f"{run_id}-{_fingerprint(pages, responses, assumptions, screen)}"
+    offer, page_hash = together(warehouse.spark, lambda: Offer.of(responses), lambda: _hash(pages))
+    identity = repr((offer.id_hash, page_hash, assumptions, screen))
+    run_id = f"{run_id}-{sha256(identity.encode()).hexdigest()[:16]}"
     stages = {
         "universe": lambda: load_universe(warehouse, pages),
-        "bronze": lambda: together(
-            warehouse.spark,
-            lambda: extend_archive(warehouse, responses),
-            lambda: load_days(warehouse, responses),
-        ),
+        "bronze": lambda: load_offer(warehouse, offer, LOADABLE_TABLES),
         "silver": lambda: build_silver(
             warehouse, read(COMPANY_PROFILE), Statements.of(read), read(INDEX_TICKERS)
         ),
@@ -72,9 +72,6 @@ def ranked_companies(warehouse: Warehouse) -> DataFrame:
     return joined.select("ticker", "sector", *value, "overall_rank", "sector_rank", "on_watchlist")
 
 
-def _fingerprint(pages: DataFrame, responses: DataFrame, *settings: object) -> str:
-    """Identify a run's input by its ids, without reading a page or a body."""
-    page_hashes = pages.select(F.xxhash64("page_id", F.lit("page")).alias("hash"))
-    hashes = page_hashes.union(responses.select(F.xxhash64("response_id")))
-    [total] = hashes.agg(F.sum(F.col("hash").cast("decimal(38,0)"))).first()
-    return sha256(repr((total, *settings)).encode()).hexdigest()[:16]
+def _hash(pages: DataFrame) -> Decimal | None:
+    """Identify a set of pages by their ids, without reading one."""
+    return pages.agg(F.sum(F.xxhash64("page_id").cast("decimal(38,0)"))).first()[0]

@@ -1,6 +1,7 @@
 """Pulling pages and provider answers, and storing them before anything parses them.
 
 Sending is at least once: a task that is lost sends its requests again. Storing is exactly once.
+A pull is one load of its day, which grows save by save, and it opens no load of another day's pull.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worthline.operators.ordering import with_position
+from worthline.operators.pages import member_lists, valid_lists
 from worthline.operators.requests import (
     TICKERS_PER_BATCH,
     pending_requests,
@@ -20,10 +22,18 @@ from worthline.operators.requests import (
     with_periods,
 )
 from worthline.operators.responses import log_entries, outcome, without_api_keys
+from worthline.operators.rows import stack
 from worthline.operators.statements import Statements
-from worthline.plans.universe import load_universe
-from worthline.schemas.bronze import API_RESPONSES, API_RUN_LOG, CONSTITUENT_PAGES, INDEX_TICKERS
-from worthline.session import checkpoint, scratch_table
+from worthline.plans.bronze import log_responses
+from worthline.schemas.bronze import (
+    API_RESPONSES,
+    API_RUN_LOG,
+    CONSTITUENT_PAGES,
+    INDEX_TICKERS,
+    PAGE_RESPONSES,
+)
+from worthline.schemas.table import Table
+from worthline.session import checkpoint, measured, scratch_table
 from worthline.sources.provider import BASE_URL
 from worthline.sources.transport import Pacing, Transport, send_requests
 from worthline.sources.warehouse import Warehouse
@@ -39,7 +49,7 @@ class Pull:
 
     Attributes:
         years: How many past fiscal years each company should have stored. A request asks for as
-            many periods as it takes to reach the oldest that is missing.
+            many periods as it takes to reach the oldest that is missing; with 0, for the newest.
         batches_per_save: How many batches of tickers are stored together, and so the most that a
             stop can lose.
     """
@@ -69,60 +79,107 @@ class Pull:
 
 def fetch_requests(warehouse: Warehouse, plan: DataFrame, transport: Transport, pull: Pull) -> int:
     """Send the planned requests that have no stored answer in this pull. Returns their number."""
-    warehouse.create(API_RESPONSES)
     unanswered = plan.join(stored_answers(warehouse, pull), _REQUEST, "left_anti")
-    saves = unanswered.withColumn("save", F.floor(F.col("batch_id") / pull.batches_per_save))
-    owed = scratch_table(transport.prepare(saves).repartition("save"), "save")
-    identity = {
-        "response_id": F.col("request_no") + warehouse.next_id(API_RESPONSES, "response_id"),
-        "run_id": F.lit(pull.run_id),
-        "fetch_date": F.lit(pull.day),
-    }
-    sent = 0
-    for [number] in sorted(owed.select("save").distinct().collect()):
-        answers = send_requests(owed.where(F.col("save") == number), transport, pull.pacing)
-        stored = warehouse.load({API_RESPONSES: without_api_keys(answers).withColumns(identity)})
-        sent += stored[API_RESPONSES]
-    return sent
+    response_id = F.col("request_no") + warehouse.next_id(API_RESPONSES)
+    numbered = unanswered.withColumn("response_id", response_id)
+    return _send_in_saves(warehouse, API_RESPONSES, numbered, transport, pull)
 
 
-def stored_answers(warehouse: Warehouse, pull: Pull) -> DataFrame:
-    """Read the answers that a pull has stored so far."""
-    return warehouse.read(API_RESPONSES, [pull.day]).where(F.col("run_id") == pull.run_id)
+def stored_answers(warehouse: Warehouse, pull: Pull, table: Table = API_RESPONSES) -> DataFrame:
+    """Read the provider's answers, or the ``PAGE_RESPONSES``, that a pull has stored so far."""
+    return warehouse.read(table, [pull.day]).where(F.col("run_id") == pull.run_id)
+
+
+def answered_requests(warehouse: Warehouse, pull: Pull) -> DataFrame:
+    """Read all that a pull has stored, pages included, with the ``outcome`` of each request."""
+    answers = stored_answers(warehouse, pull).withColumn("outcome", outcome())
+    return stack([answers, _page_answers(warehouse, pull)])
 
 
 def fetch_pages(warehouse: Warehouse, lists: DataFrame, transport: Transport, pull: Pull) -> None:
-    """Download, log and store the page of each ``list_id`` that has a ``url``, once per pull."""
+    """Request and log each distinct ``url`` once per pull, and store a page per ``list_id``."""
     if warehouse.has_load(CONSTITUENT_PAGES, pull.run_id):
         return
-    addresses = lists.select("list_id", "url").where(F.isnotnull("url"))
-    requests = transport.prepare(with_position(addresses, ["list_id", "url"], "batch_id"))
-    answers = checkpoint(without_api_keys(send_requests(requests, transport, pull.pacing)))
-    described = answers.withColumns(
-        {
-            "page_id": F.col("batch_id") + warehouse.next_id(CONSTITUENT_PAGES, "page_id"),
-            "log_id": F.col("batch_id") + warehouse.next_id(API_RUN_LOG, "log_id"),
-            "endpoint": F.lit(PAGE_ENDPOINT),
-            "ticker": F.lit(None),
-            "outcome": outcome(),
-        }
-    )
-    pages = described.withColumnsRenamed({"body": "html", "run_ts": "fetched_at"})
-    warehouse.load({API_RUN_LOG: log_entries(described), CONSTITUENT_PAGES: pages}, pull.run_id)
+    # An answer is known by its address's digest, since a key in the address is stored masked.
+    followed = lists.dropna(subset="url").withColumn("url_sha256", F.sha2("url", 256))
+    addresses = followed.select("url", "url_sha256").distinct()
+    unanswered = addresses.join(_page_answers(warehouse, pull), "url_sha256", "left_anti")
+    batch_id = F.floor(F.col("place") / pull.batch_size)
+    requests = with_position(unanswered, ["url"], "place").withColumn("batch_id", batch_id)
+    _send_in_saves(warehouse, PAGE_RESPONSES, requests, transport, pull)
+
+    def numbered(rows: DataFrame, table: Table, *order: str) -> DataFrame:
+        number = F.col("place") + warehouse.next_id(table)
+        return with_position(rows, order, "place").withColumn(table.numbered_by, number)
+
+    answers = _page_answers(warehouse, pull)
+    entries = log_entries(answers).drop("body").withColumn("pull_date", F.col("fetch_date"))
+    page_ids = numbered(followed.select("list_id", "url_sha256"), CONSTITUENT_PAGES, "list_id")
+    contents = {
+        API_RUN_LOG: numbered(entries, API_RUN_LOG, "url", "url_sha256"),
+        CONSTITUENT_PAGES: _as_pages(answers).join(page_ids, "url_sha256"),
+    }
+    warehouse.load(contents, pull.run_id)
 
 
 def pull_day(
     warehouse: Warehouse, lists: DataFrame, web: Transport, provider: Transport, pull: Pull
 ) -> int:
-    """Fetch the member pages, refresh the universe, and send what the day still owes.
+    """Fetch the member pages and what the day still owes for each ticker, and log every request.
 
-    A request is owed unless the log has a success for it since that day. So a second pull under
-    another name, once the first is loaded, asks only for what failed. Returns the number sent.
+    The tickers are the stored ones and those on this pull's valid pages. A request is owed unless
+    the log has a success for it that day, so a second pull under another name asks only for what
+    failed. The answers are left for the daily load. Returns the number sent to the provider.
     """
     fetch_pages(warehouse, lists, web, pull)
-    load_universe(warehouse, warehouse.read(CONSTITUENT_PAGES))
-    tickers = warehouse.read(INDEX_TICKERS)
-    owed = pending_requests(tickers, warehouse.read(API_RUN_LOG), pull.day)
+    known = warehouse.read(INDEX_TICKERS).select("ticker")
+    tickers = checkpoint(known.union(_listed_tickers(warehouse, pull)).distinct())
+    owed = pending_requests(tickers, _log_of_day(warehouse, pull.day), pull.day)
     plan = pull.plan(tickers).join(owed, _REQUEST, "left_semi")
-    periods = periods_lacking(Statements.of(warehouse.read), pull.day, pull.years)
-    return fetch_requests(warehouse, with_periods(plan, periods), provider, pull)
+    if pull.years:
+        stored = Statements.of(warehouse.read)
+        plan = with_periods(plan, periods_lacking(stored, pull.day, pull.years))
+    sent = fetch_requests(warehouse, plan, provider, pull)
+    log_responses(warehouse, stored_answers(warehouse, pull))
+    return sent
+
+
+def _send_in_saves(
+    warehouse: Warehouse, table: Table, requests: DataFrame, transport: Transport, pull: Pull
+) -> int:
+    """Each save is published before the next is sent, so a stop loses at most one."""
+    saves = requests.withColumn("save", F.floor(F.col("batch_id") / pull.batches_per_save))
+    owed, found = measured(
+        lambda rows: scratch_table(rows, "save"),
+        transport.prepare(saves).repartition("save"),
+        saves=F.collect_set("save"),
+        last_id=F.max(table.numbered_by or F.lit(None).cast("bigint")),
+    )
+    of_pull, sent = {"run_id": F.lit(pull.run_id), "fetch_date": F.lit(pull.day)}, 0
+    with warehouse.load_in_parts(table, pull.day, found["last_id"], pull.run_id) as save:
+        for number in sorted(found["saves"]):
+            answers = send_requests(owed.where(F.col("save") == number), transport, pull.pacing)
+            sent += save(without_api_keys(answers).withColumns(of_pull))
+    return sent
+
+
+def _page_answers(warehouse: Warehouse, pull: Pull) -> DataFrame:
+    request = {"ticker": F.lit(None).cast("string"), "endpoint": F.lit(PAGE_ENDPOINT)}
+    answers = stored_answers(warehouse, pull, PAGE_RESPONSES)
+    return answers.withColumns({**request, "outcome": outcome()})
+
+
+def _as_pages(answers: DataFrame) -> DataFrame:
+    return answers.withColumnsRenamed({"body": "html", "run_ts": "fetched_at"})
+
+
+def _listed_tickers(warehouse: Warehouse, pull: Pull) -> DataFrame:
+    unnumbered = dict.fromkeys(["page_id", "list_id"], F.lit(None))
+    pages = _as_pages(stored_answers(warehouse, pull, PAGE_RESPONSES)).withColumns(unnumbered)
+    return valid_lists(member_lists(pages)).select(F.explode("members.ticker"))
+
+
+def _log_of_day(warehouse: Warehouse, day: date) -> DataFrame:
+    """Read the day's folder, and that of its month, in which adopted history is kept."""
+    log = warehouse.read(API_RUN_LOG, [day.replace(day=1), day], lineage=True)
+    return log.where(F.coalesce("pull_date", F.to_date("run_ts")) == day)

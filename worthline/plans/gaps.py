@@ -14,8 +14,9 @@ from worthline.operators.responses import classify
 from worthline.operators.rows import stack
 from worthline.operators.statement_audit import missing_years
 from worthline.operators.statements import FULL_YEAR, Statements, accepted
-from worthline.plans.bronze import load_responses
+from worthline.plans.bronze import load_offer
 from worthline.plans.fetch import Pull, fetch_requests, stored_answers
+from worthline.plans.ledger import Offer
 from worthline.schemas.bronze import API_RUN_LOG, OPEN_GAPS, REQUESTED_GAPS, STATEMENT_TABLES
 from worthline.schemas.table import Table
 from worthline.session import checkpoint
@@ -44,7 +45,7 @@ def fill_gaps(warehouse: Warehouse, provider: Transport, pull: Pull) -> DataFram
     fetch_requests(warehouse, wanted, provider, pull)
 
     only = {table: partial(_in_gaps, gaps, table) for table in STATEMENT_TABLES}
-    load_responses(warehouse, stored_answers(warehouse, pull), [*only, API_RUN_LOG], only)
+    load_offer(warehouse, Offer.of(stored_answers(warehouse, pull)), [*only, API_RUN_LOG], only)
     report = checkpoint(_outcomes(warehouse, gaps, pull))
     warehouse.replace({OPEN_GAPS: report.where(F.col("result") != "filled")})
     return report

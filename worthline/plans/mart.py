@@ -57,7 +57,7 @@ def build_mart(warehouse: Warehouse, profiles: DataFrame, statements: Statements
 def _company_versions(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
     known = warehouse.read(COMPANY_VERSIONS).select(*_VERSION, "company_key")
     versions = checkpoint(change_history(profiles).join(known, _VERSION, "left"))
-    new_key = F.col("place") + warehouse.next_id(COMPANY_VERSIONS, "company_key")
+    new_key = F.col("place") + warehouse.next_id(COMPANY_VERSIONS)
     new = with_position(versions.where(F.isnull("company_key")), _VERSION, "place")
     unknown = warehouse.spark.range(UNKNOWN_COMPANY, UNKNOWN_COMPANY + 1, numPartitions=1)
     return stack(

@@ -31,7 +31,7 @@ _RATIOS = """pe_ratio decimal(18,6), pb_ratio decimal(18,6), ps_ratio decimal(18
 
 
 def _loaded_from_responses(
-    name: str, ddl: str, key: tuple[str, ...] = (), observed: str | None = None
+    name: str, ddl: str, numbered_by: str = "", observed: str | None = None
 ) -> Table:
     """An append-only table whose rows remember their response, so that none is loaded twice.
 
@@ -42,10 +42,17 @@ def _loaded_from_responses(
         "bronze",
         name,
         ddl,
-        key,
+        key=(numbered_by,) if numbered_by else (),
         dated_by=f"coalesce(pull_date, trunc(date({observed or 'NULL'}), 'month'))",
         append_only=True,
         lineage_ddl="response_id bigint, record_pos int, pull_date date",
+        numbered_by=numbered_by,
+    )
+
+
+def _by_pull_day(name: str, ddl: str, numbered_by: str = "") -> Table:
+    return Table(
+        "bronze", name, ddl, dated_by="fetch_date", append_only=True, numbered_by=numbered_by
     )
 
 
@@ -58,7 +65,9 @@ def _statement_table(name: str, amounts: str) -> Table:
     return _data_table(name, f"{_PERIOD}, {amounts}, reported_currency varchar(20)")
 
 
-CONSTITUENT_PAGES = Table("bronze", "constituent_pages", _PAGE, ("page_id",), append_only=True)
+CONSTITUENT_PAGES = Table(
+    "bronze", "constituent_pages", _PAGE, ("page_id",), append_only=True, numbered_by="page_id"
+)
 TICKER_FILES = Table(
     "bronze",
     "ticker_files",
@@ -66,7 +75,12 @@ TICKER_FILES = Table(
     key=("file_id",),
 )
 MEMBER_LISTS = Table("bronze", "member_lists", "list_id bigint, url varchar(1000)", ("list_id",))
-API_RESPONSES = Table("bronze", "api_responses", _RESPONSE, dated_by="fetch_date", append_only=True)
+API_RESPONSES = _by_pull_day("api_responses", _RESPONSE, numbered_by="response_id")
+PAGE_RESPONSES = _by_pull_day(
+    "page_responses",
+    """run_id string not null, url_sha256 string not null, url string not null, status int,
+    body string, error string, run_ts timestamp_ntz not null, fetch_date date not null""",
+)
 RAW_PAYLOAD = Table(
     "bronze", "raw_payload", _RESPONSE, ("response_id",), partition_by=("fetch_date", "run_id")
 )
@@ -93,7 +107,7 @@ API_RUN_LOG = _loaded_from_responses(
     """log_id bigint not null, run_ts timestamp_ntz not null, ticker varchar(20),
     endpoint_name varchar(100) not null, request_url varchar(1000), http_status_code int,
     success_flag boolean not null, error_message varchar(2000)""",
-    key=("log_id",),
+    numbered_by="log_id",
     observed="run_ts",
 )
 
@@ -151,6 +165,18 @@ UNUSABLE_RESPONSES = _loaded_from_responses(
     outcome string not null""",
 )
 
+_ACCOUNT = "table_name string not null, fetch_date date not null, run_id string not null"
+LOAD_LEDGER = _by_pull_day(
+    "load_ledger",
+    f"""load_no int not null, {_ACCOUNT}, responses bigint not null, rows_added bigint not null,
+    deliveries bigint not null, delivery_hash decimal(38,0) not null, table_version int not null,
+    attempt string not null, loaded_at timestamp_ntz not null""",
+    numbered_by="load_no",
+)
+LOAD_RECEIPTS = _by_pull_day(
+    "load_receipts", f"{_ACCOUNT}, response_id bigint not null, attempt string not null"
+)
+
 RUN_STAGES = Table(
     "bronze",
     "run_stages",

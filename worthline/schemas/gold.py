@@ -47,6 +47,14 @@ VALUATION_HISTORY = Table(
     key=("as_of", "ticker"),
     partition_by=("as_of",),
 )
+TRADES = Table(
+    "gold",
+    "trades",
+    """ticker string, entry_date date, entry_price decimal(18,4) not null,
+    entry_value double not null, exit_date date not null, exit_price decimal(18,4) not null,
+    exit_reason string not null, trade_return double not null""",
+    key=("ticker", "entry_date"),
+)
 SECTOR_DASHBOARD = Table(
     "gold",
     "sector_dashboard",
@@ -71,6 +79,7 @@ COMPANY_VERSIONS = Table(
     """company_key bigint, ticker string, valid_from date, valid_to date, company_name string,
     sector string, industry string, ceo string, is_actively_trading boolean, fetch_days bigint""",
     key=("company_key",),
+    numbered_by="company_key",
 )
 CALENDAR = Table(
     "gold",

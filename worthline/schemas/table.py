@@ -29,6 +29,7 @@ class Table:
             neither, a load replaces the partitions that it holds.
         defaults: Pairs of a column and the value that stands in where a source names none.
         lineage_ddl: Extra columns that tell where a row came from; read only on request.
+        numbered_by: A column of ids that new rows continue.
     """
 
     layer: str
@@ -41,6 +42,7 @@ class Table:
     upserted: bool = False
     defaults: tuple[tuple[str, str], ...] = ()
     lineage_ddl: str = ""
+    numbered_by: str = ""
 
     def __post_init__(self) -> None:
         if self.partition_by and (self.accumulates or self.dated_by):
@@ -81,6 +83,12 @@ class Table:
         """The stored columns that name the folders within a load."""
         return (FOLDER_DATE,) if self.dated_by else self.partition_by
 
+    @property
+    def day_column(self) -> str | None:
+        """The first of the folder columns, if it is a date."""
+        dates = (n for n in self.folder_columns[:1] if self.stored_schema[n].dataType == DateType())
+        return next(dates, None)
+
     @property
     def accumulates(self) -> bool:
         """Whether readers need all loads."""

@@ -66,9 +66,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def measured_checkpoint(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``df`` and evaluate aggregates over all its rows in the same pass."""
+    return measured(checkpoint, df, **measures)
+
+
+def measured(
+    store: Callable[[DataFrame], DataFrame], df: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Let a function ``store`` the rows, and evaluate aggregates over them in the same pass."""
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
-    return checkpoint(df.observe(observation, *named)), observation.get
+    return store(df.observe(observation, *named)), observation.get
 
 
 def scratch_table(df: DataFrame, *partition_by: str) -> DataFrame:

@@ -32,7 +32,8 @@ def locate_table(spark: SparkSession, name: str, table: Table, folder: str) -> N
     """Create a table if it is absent, and point it at all files under ``folder``."""
     files, location = _files(name, table), f"LOCATION {_quoted(folder)}"
     spark.sql(f"{_create(name, table)} OPTIONS (recursiveFileLookup 'true') {location}")
-    spark.sql(f"ALTER TABLE {files} SET {location}")
+    if not _refreshed_in_place(spark, files, folder):
+        spark.sql(f"ALTER TABLE {files} SET {location}")
     if table.upserted:
         age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY {REVISION} DESC)"
         _create_view(spark, name, table, f"(SELECT *, {age} AS _age FROM {files}) WHERE _age = 1")
@@ -63,6 +64,21 @@ def locate_partitions(
             spark.sql(f"ALTER TABLE {files} {clause(values)} SET LOCATION {_quoted(newest)}")
 
 
+def _refreshed_in_place(spark: SparkSession, name: str, folder: str) -> bool:
+    """If a table lies in ``folder`` already, make the session forget which files it has.
+
+    ``REFRESH TABLE`` and ``ALTER TABLE`` would list them all at once; this leaves it to a query.
+    """
+    state = spark._jsparkSession.sessionState()
+    tables, identifier = state.catalog(), state.sqlParser().parseTableIdentifier(name)
+    location = spark._jvm.org.apache.hadoop.fs.Path(tables.getTableMetadata(identifier).location())
+    if location.toString() != folder:
+        return False
+    tables.refreshTable(identifier)
+    spark.catalog.refreshByPath(folder)
+    return True
+
+
 def _files(name: str, table: Table) -> str:
     return f"{name}_files" if table.upserted or table.overwrites_partitions else name
 

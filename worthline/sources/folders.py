@@ -10,7 +10,9 @@ class Folders:
     """Hadoop's ``FileSystem`` for one root folder, with paths as strings."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path, self._paths_of = hadoop.Path, hadoop.FileUtil.stat2Paths
+        self._as_sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._files.makeQualified(self._path(root)).toString()
 
@@ -22,7 +24,9 @@ class Folders:
         """List, in order, the paths in a folder whose names start with ``prefix``."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
+        # Joined in the JVM, all names come over in one call instead of three for each.
+        paths = self._as_sequence(self._paths_of(self._files.listStatus(self._path(folder))))
+        names = (path.rpartition("/")[2] for path in paths.mkString("\0").split("\0") if path)
         return [f"{folder}/{name}" for name in sorted(names) if name.startswith(prefix)]
 
     def make(self, folder: str) -> None:
@@ -40,11 +44,15 @@ class Folders:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    nested: bool = False,
 ) -> DataFrame:
-    """Read the Parquet files under a path as they arrive."""
+    """Read the Parquet files under a path as they arrive; if ``nested``, at any depth."""
     # By default Spark passes over a file that is a week older than the newest it has seen.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=nested)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.schema(schema).parquet(path)

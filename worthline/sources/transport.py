@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.functions.text import redact_api_keys
-from worthline.operators.rows import keep_first
+from worthline.operators.rows import keep_first, keep_last
 
 # Executors get this module's code with their tasks, so the package needn't be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -119,6 +119,13 @@ def http_transport(api_key: str | None = None, user_agent: str = "worthline") ->
     return Transport(connect)
 
 
+def provider_transport(api_key: str | None) -> Transport:
+    """Reach the data provider. Without a key every request would fail, so none is sent."""
+    if not (api_key and api_key.strip()):
+        raise ValueError("a live pull needs the provider's API key")
+    return http_transport(api_key)
+
+
 def replay_transport(
     recorded: DataFrame,
     key: Sequence[str] = ("ticker", "endpoint"),
@@ -141,6 +148,14 @@ def replay_transport(
     return Transport(lambda: nullcontext(send), prepare)
 
 
+def replay_pages(lists: DataFrame, pages: DataFrame) -> Transport:
+    """Answer each list's address with the newest stored page of any list at that address."""
+    addressed = pages.join(lists.select("list_id", "url").dropna(), "list_id")
+    newest = keep_last(addressed, ["url"], ["fetched_at", "page_id"])
+    replies = newest.withColumns({"body": F.col("html"), "error": F.lit(None).cast("string")})
+    return replay_transport(replies, key=["url"], order=["page_id"])
+
+
 def send_requests(requests: DataFrame, transport: Transport, pacing: Pacing) -> DataFrame:
     """Add ``status``, ``body``, ``error`` and ``run_ts`` to rows with a ``url`` and a ``batch_id``.
 

@@ -4,17 +4,22 @@ Parquet enforces no keys, and a plain overwrite that fails has already destroyed
 every load is written to a staging folder, read back and checked, and only then renamed to
 ``<root>/<layer>/<table>/version=<n>/load=<m>`` and shown in the catalog. Published files are never
 changed or removed, so running readers are not disturbed. Each table has one writer at a time.
+
+A load's name tells its days and the greatest id so far, so neither a read of some days nor the
+numbering of new rows opens the loads of other days.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Collection, Mapping
-from contextlib import ExitStack
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
+from datetime import date
 from functools import cache, partial
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +27,16 @@ from pyspark.sql.types import StructType
 
 from worthline.functions.conditions import any_null
 from worthline.operators.checks import require, require_count, require_valid_key
-from worthline.operators.joins import having_keys
+from worthline.operators.joins import having_keys, near_keys
 from worthline.operators.rows import keep_last
 from worthline.schemas.table import FOLDER_DATE, REVISION, Table
 from worthline.session import measured_checkpoint, scratch_folder, together
 from worthline.sources import catalog
 from worthline.sources.folders import Folders, stream_files
+from worthline.sources.loads import LoadName
+
+# An upserted table is compacted once it has this many loads.
+LOADS_PER_COMPACTION = 64
 
 Contents = Mapping[Table, DataFrame]
 RowCounts = dict[Table, int]
@@ -40,6 +49,8 @@ class _Staged(NamedTuple):
     folder: str
     stored: DataFrame
     rows: int
+    days: tuple[str, str] | None
+    last_id: int | None
 
 
 class Warehouse:
@@ -70,7 +81,11 @@ class Warehouse:
 
     def has_load(self, table: Table, label: str) -> bool:
         """Tell whether a load with this label was published since the table was last replaced."""
-        return any(load.endswith(_suffix(label)) for load in self._loads(table))
+        return any(LoadName.of(load).label == label for load in self._loads(table))
+
+    def version(self, table: Table) -> int:
+        """Return a number that rises whenever a table that was created or loaded is replaced."""
+        return _version_number(self._version(table))
 
     def read(
         self, table: Table, partitions: Collection | None = None, lineage: bool = False
@@ -92,22 +107,14 @@ class Warehouse:
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """Read the loads of an append-only table as they are published."""
         self._folders.make(self._version(table))
-        loads = stream_files(
-            self.spark, self._version(table), table.schema_with_lineage, files_per_batch
+        return stream_files(
+            self.spark, self._version(table), table.schema, files_per_batch, nested=True
         )
-        return loads.select(*table.columns)
-
-    def next_id(self, table: Table, column: str) -> int:
-        """Return the number after the greatest in an id column, or 1 for an empty table.
 
-        The last load gives a lower bound, with which Parquet's statistics skip the older files.
-        """
-        rows, loads = self.read(table), self._loads(table)
-        if len(loads) > 1:
-            last_load = self.spark.read.schema(table.schema).parquet(loads[-1])
-            [bound] = last_load.agg(F.max(column)).first()
-            rows = rows if bound is None else rows.where(F.col(column) >= bound)
-        return rows.agg(F.zeroifnull(F.max(column))).first()[0] + 1
+    def next_id(self, table: Table) -> int:
+        """Return the number after a table's greatest id, or 1 for an empty table."""
+        last_id = self._last_id(table, self._loads(table))
+        return 1 if last_id is None else last_id + 1
 
     def superseded(self, table: Table) -> list[str]:
         """List the published folders that the table no longer reads, for a retention policy."""
@@ -141,14 +148,17 @@ class Warehouse:
         ``check`` gets the staged tables, and can stop their publication by raising. With
         ``redeclare``, the tables are also dropped from the catalog and created anew.
         """
-        staged = self._stage_all(contents, subfolder=f"load={_next_number([])}{_suffix(label)}")
+        staged = self._stage_all(contents, is_first=True)
         if check:
             check({load.table: load.stored for load in staged})
         with ExitStack() as undo:
-            for table, folder, _, _ in staged:
-                version = f"{self._folder(table)}/version={_next_number(self._versions(table))}"
-                self._folders.rename(folder, version)
-                undo.callback(self._folders.rename, version, folder)
+            for load in staged:
+                whole, name = f"{load.folder}-version", LoadName(1, label, load.days, load.last_id)
+                self._folders.rename(load.folder, f"{whole}/{name}")
+                number = max(map(_version_number, self._versions(load.table)), default=0) + 1
+                version = self._numbered_version(load.table, number)
+                self._folders.rename(whole, version)
+                undo.callback(self._folders.rename, version, whole)
             undo.pop_all()
         for table in contents:
             if redeclare or table.overwrites_partitions:
@@ -165,13 +175,35 @@ class Warehouse:
         """
         pending = {t: df for t, df in contents.items() if not (label and self.has_load(t, label))}
         staged = self._stage_all(pending)
-        for table, folder, _, rows in staged:
+        for table, folder, _, rows, days, last_id in staged:
             if rows or label or not (table.accumulates or table.folder_columns):
-                load = f"load={_next_number(self._loads(table))}{_suffix(label)}"
-                self._folders.rename(folder, f"{self._version(table)}/{load}")
+                self._folders.rename(folder, self._next_load(table, label, days, last_id))
         self._register(contents)
         return dict.fromkeys(contents, 0) | _report("loaded with", staged)
 
+    @contextmanager
+    def load_in_parts(
+        self, table: Table, day: date, last_id: int | None = None, label: str = ""
+    ) -> Iterator[Callable[[DataFrame], int]]:
+        """Open one load of an append-only, dated table, and yield a function that adds to it.
+
+        Each call checks and publishes its rows, and returns their number. They must be of ``day``,
+        with no id above ``last_id``. The table's folders are listed and the catalog is updated only
+        once, however many parts there are.
+        """
+        load = self._next_load(table, label, (str(day), str(day)), last_id)
+        undated = replace(table, dated_by="")
+
+        def add(rows: DataFrame) -> int:
+            part = self._stage(undated, rows)
+            self._folders.rename(part.folder, f"{load}/{FOLDER_DATE}={day}/{uuid.uuid4().hex}")
+            return _report("loaded with", [part])[undated]
+
+        try:
+            yield add
+        finally:
+            self.create(table)
+
     def merge(
         self,
         table: Table,
@@ -182,17 +214,16 @@ class Warehouse:
         """Upsert by appending one row for each key of ``changes``. No other row is written.
 
         ``combine`` gets the current rows of those keys together with ``changes``, and returns the
-        rows that are to take their place. Files outside the range of the keys are not read.
+        rows that are to take their place. Loads are sorted by key, so a small batch reads little.
         """
-        ranges = {n: F.array(F.min(n), F.max(n)).cast("array<string>") for n in table.key}
-        changes, measured = measured_checkpoint(changes, _rows=F.count("*"), **ranges)
-        nearby = self._scan(table)
-        for name in table.key:
-            ends = (F.lit(end).cast(table.schema[name].dataType) for end in measured[name])
-            nearby = nearby.where(F.col(name).between(*ends))
-        revisions = having_keys(nearby, changes.select(*table.key), measured["_rows"])
+        changes, measured = measured_checkpoint(changes, rows=F.count("*"))
+        keys = changes.select(*table.key)
+        nearby = near_keys(self._scan(table), keys, measured["rows"])
+        revisions = having_keys(nearby, keys, measured["rows"])
         current = keep_last(revisions, table.key, [REVISION]).select(*table.columns)
         self.load({table: combine(current.unionByName(changes, allowMissingColumns=True))}, label)
+        if len(self._loads(table)) >= LOADS_PER_COMPACTION:
+            self.compact(table)
 
     def compact(self, table: Table) -> None:
         """Store the current rows of an upserted table as one load, sorted by key.
@@ -200,8 +231,8 @@ class Warehouse:
         That load takes over the last one's label, so that a replayed batch is still recognised.
         """
         if len(loads := self._loads(table)) > 1:
-            rows = self.read(table).repartitionByRange(*table.key).sortWithinPartitions(*table.key)
-            self.replace({table: rows}, label=unquote(loads[-1].rpartition("@")[2]))
+            rows = self.read(table).repartitionByRange(*table.key)
+            self.replace({table: rows}, label=LoadName.of(loads[-1]).label)
 
     def _scan(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """Read the files that make up a table, with every revision of an upserted row."""
@@ -212,8 +243,7 @@ class Warehouse:
             wanted = None if partitions is None else set(map(str, partitions))
             folders = [
                 folder
-                for values, loaded in self._partitions(table).items()
-                if wanted is None or values[0] in wanted
+                for loaded in self._partitions(table, wanted).values()
                 for folder in (loaded if table.accumulates else loaded[-1:])
             ]
         if not folders:
@@ -221,30 +251,50 @@ class Warehouse:
         layout = {"basePath": version} if table.partition_by else {"recursiveFileLookup": True}
         return self.spark.read.schema(table.stored_schema).options(**layout).parquet(*folders)
 
-    def _stage_all(self, contents: Contents, subfolder: str = "") -> list[_Staged]:
-        writes = (partial(self._stage, table, df, subfolder) for table, df in contents.items())
+    def _stage_all(self, contents: Contents, is_first: bool = False) -> list[_Staged]:
+        writes = (partial(self._stage, table, df, is_first) for table, df in contents.items())
         return together(self.spark, *writes)
 
-    def _stage(self, table: Table, df: DataFrame, subfolder: str) -> _Staged:
+    def _stage(self, table: Table, df: DataFrame, is_first: bool = False) -> _Staged:
         """Write rows where no reader looks, and check what arrived against what was sent."""
         folder = f"{self._folder(table)}/staging/{uuid.uuid4().hex}"
-        sent = Observation()
-        observed = _conform(df, table.schema_with_lineage, required=table.columns).observe(
-            sent, F.count("*").alias("rows"), F.count_if(any_null(table.required)).alias("unfilled")
-        )
+        rows = _conform(df, table.schema_with_lineage, required=table.columns)
         if table.dated_by:
-            observed = observed.withColumn(FOLDER_DATE, F.expr(table.dated_by))
+            rows = rows.withColumn(FOLDER_DATE, F.expr(table.dated_by))
         if table.upserted:
-            earlier_loads = 0 if subfolder else len(self._loads(table))
-            observed = observed.withColumn(REVISION, F.lit(earlier_loads).cast("bigint"))
-        observed.write.partitionBy(*table.folder_columns).parquet(f"{folder}/{subfolder}")
+            earlier_loads = F.lit(0 if is_first else len(self._loads(table))).cast("bigint")
+            rows = rows.withColumn(REVISION, earlier_loads).sortWithinPartitions(*table.key)
+        sent, day = Observation(), f"coalesce(string({table.day_column or 'NULL'}), '')"
+        observed = rows.observe(
+            sent,
+            F.count("*").alias("rows"),
+            F.count_if(any_null(table.required)).alias("unfilled"),
+            F.expr(f"array(min({day}), max({day})) AS days"),
+            F.expr(f"max(bigint({table.numbered_by or 'NULL'})) AS last_id"),
+        )
+        observed.write.partitionBy(*table.folder_columns).parquet(folder)
 
-        expected, unfilled = sent.get.values()
+        expected, unfilled, days, last_id = sent.get.values()
         require(not unfilled, f"{table}: {unfilled} rows have a null in {table.required}")
         stored = self.spark.read.schema(table.schema).parquet(folder)
-        rows = require_valid_key(table, stored, table.key) if table.key else stored.count()
-        require_count(table, expected, rows)
-        return _Staged(table, folder, stored, rows)
+        count = require_valid_key(table, stored, table.key) if table.key else stored.count()
+        require_count(table, expected, count)
+        return _Staged(table, folder, stored, count, tuple(days) if all(days) else None, last_id)
+
+    def _next_load(
+        self, table: Table, label: str, days: tuple[str, str] | None, last_id: int | None
+    ) -> str:
+        loads = self._loads(table)
+        number = LoadName.of(loads[-1]).number + 1 if loads else 1
+        ids = [known for known in (last_id, self._last_id(table, loads)) if known is not None]
+        return f"{self._version(table)}/{LoadName(number, label, days, max(ids, default=None))}"
+
+    def _last_id(self, table: Table, loads: list[str]) -> int | None:
+        """Take the greatest id from the last load's name, and only failing that from the rows."""
+        if not (table.numbered_by and loads):
+            return None
+        named = LoadName.of(loads[-1]).last_id
+        return self.read(table).agg(F.max(table.numbered_by)).first()[0] if named is None else named
 
     def _register(self, tables: Collection[Table]) -> None:
         self.create_layers(*{table.layer for table in tables})
@@ -263,35 +313,45 @@ class Warehouse:
         return self._folders.children(self._folder(table), "version=")
 
     def _version(self, table: Table) -> str:
-        first = f"{self._folder(table)}/version={_next_number([])}"
-        return max(self._versions(table), default=first)
+        return max(self._versions(table), default=self._numbered_version(table, 1))
+
+    def _numbered_version(self, table: Table, number: int) -> str:
+        return f"{self._folder(table)}/version={number:08d}"
 
     def _loads(self, table: Table) -> list[str]:
         return self._folders.children(self._version(table), "load=")
 
-    def _partitions(self, table: Table) -> catalog.Partitions:
-        """The folders of each partition, oldest first. An unpartitioned table has one partition."""
-        found = [((), load) for load in self._loads(table)]
+    def _partitions(self, table: Table, wanted: set[str] | None = None) -> catalog.Partitions:
+        """The folders of each partition, oldest first. An unpartitioned table has one partition.
+
+        ``wanted`` limits them to some values of the first folder column.
+        """
+        found = [
+            ((), load)
+            for load in self._loads(table)
+            if wanted is None or LoadName.of(load).may_hold(wanted)
+        ]
         for column in table.folder_columns:
             found = [
                 ((*values, unquote(child.rpartition("=")[2])), child)
                 for values, folder in found
-                for child in self._published_children(folder, f"{column}=")
+                for child in self._subfolders(folder, column, is_load=not values)
             ]
+            if wanted is not None:
+                found = [(values, folder) for values, folder in found if values[0] in wanted]
         partitions = {}
         for values, folder in found:
             partitions.setdefault(values, []).append(folder)
         return partitions
 
-
-def _next_number(folders: list[str]) -> str:
-    """Number the next version or load, padded so that names sort in order of publication."""
-    last = folders[-1].rpartition("=")[2].partition("@")[0] if folders else 0
-    return f"{int(last) + 1:08d}"
+    def _subfolders(self, folder: str, column: str, is_load: bool) -> list[str]:
+        if is_load and (day := LoadName.of(folder).only_day):
+            return [f"{folder}/{column}={day}"]
+        return self._published_children(folder, f"{column}=")
 
 
-def _suffix(label: str) -> str:
-    return f"@{quote(label, safe='')}"
+def _version_number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
 def _conform(df: DataFrame, schema: StructType, required: Collection[str] = ()) -> DataFrame:

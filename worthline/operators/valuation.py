@@ -78,8 +78,17 @@ def value_companies(
     ``enterprise_value``, ``intrinsic_value`` per share and ``margin_of_safety``. Where a company
     can't be valued, ``reason`` says why; an older year never stands in.
     """
-    scored = with_quality(with_growth(years, company, ["revenue"]), company)
-    bases = profiles.join(latest_year(scored, company), list(company), "left")
+    bases = profiles.join(base_years(years, company), list(company), "left")
+    return value_bases(bases, assumptions)
+
+
+def base_years(years: DataFrame, company: Sequence[str] = ("ticker",)) -> DataFrame:
+    """Keep each company's latest full year, with its revenue growth and its quality score."""
+    return latest_year(with_quality(with_growth(years, company, ["revenue"]), company), company)
+
+
+def value_bases(bases: DataFrame, assumptions: Assumptions = Assumptions()) -> DataFrame:
+    """Value rows that each hold a price with its currency beside one of the :func:`base_years`."""
     trend = F.coalesce("revenue_cagr3", F.lit(assumptions.default_growth))
     inputs = ("free_cash_flow", "net_debt", "weighted_avg_shares_diluted")
     judged = with_columns_once(

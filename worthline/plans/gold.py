@@ -11,6 +11,7 @@ from worthline.operators import screening
 from worthline.operators.hindsight import quarter_ends, valuations_as_of
 from worthline.operators.screening import Screen
 from worthline.operators.statements import Statements, full_years
+from worthline.operators.trades import quoted_valuations, replay_trades
 from worthline.operators.valuation import Assumptions, implied_growth, value_companies
 from worthline.schemas import gold, silver
 from worthline.session import checkpoint, together
@@ -77,3 +78,15 @@ def backfill_valuations(
     days = quarter_ends(profiles) if days is None else days
     valued = valuations_as_of(profiles, statements, days, assumptions)
     return warehouse.load({gold.VALUATION_HISTORY: valued})
+
+
+def publish_trades(
+    warehouse: Warehouse,
+    profiles: DataFrame,
+    statements: Statements,
+    assumptions: Assumptions = Assumptions(),
+    screen: Screen = Screen(),
+) -> RowCounts:
+    """Replace the table of the trades that the screen would have made over all bronze quotes."""
+    valued = quoted_valuations(profiles, statements, assumptions)
+    return warehouse.replace({gold.TRADES: replay_trades(valued, screen)})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.operators import hindsight, price_index, screening, valuation
+from worthline.operators import hindsight, price_index, screening, trades, valuation
 from worthline.operators.profiles import current_profiles
 from worthline.operators.records import bronze_rows, decode_answers
 from worthline.operators.rows import stack
@@ -133,6 +133,18 @@ def screen_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return hindsight.backtest(history)
 
 
+def trade_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase that the screen would have made without hindsight, and how it ended."""
+    warehouse = Warehouse.scratch(spark)
+    plans.publish_trades(warehouse, *_bronze(spark, folder))
+    return warehouse.read(gold.TRADES)
+
+
+def trade_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """The returns and holding times of the replayed trades, by quarter of purchase and ending."""
+    return trades.trade_outcomes(trade_replay(spark, folder))
+
+
 def _bronze(spark: SparkSession, folder: str) -> tuple[DataFrame, Statements]:
     data = open_tables(spark, folder)
     return data.read(COMPANY_PROFILE), Statements.of(data.read)

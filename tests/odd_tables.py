@@ -63,7 +63,7 @@ _BODIES = [
 
 
 def write_odd_tables(folder: Path, seed: int) -> None:
-    """Write all ten input tables into a folder."""
+    """Write all eleven input tables into a folder."""
     chance = random.Random(seed)
     for table in (*bronze.DATA_TABLES, bronze.API_RUN_LOG):
         rows = [_row(chance, table) for _ in range(4000)]
@@ -78,6 +78,8 @@ def write_odd_tables(folder: Path, seed: int) -> None:
     land(
         folder, bronze.TICKER_FILES, [{"file_name": "list.csv", "csv_text": text} for text in texts]
     )
+    addresses = {1: "l/Ö%20", 2: "l?apikey=made-up", 3: "l/Ö%20", 4: "l/new", 5: None}
+    land(folder, bronze.MEMBER_LISTS, [{"list_id": n, "url": url} for n, url in addresses.items()])
 
 
 def _row(chance: random.Random, table: Table) -> dict:

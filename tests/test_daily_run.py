@@ -77,7 +77,7 @@ def test_later_runs_do_only_new_work_and_lose_nothing(warehouse, tmp_path, monke
 
     assert (run("tuesday", *first), decoded) == (set(), [])
     touched = run("tuesday", *first, response("profile", QUOTE, fetch_date=day(2)))
-    tables = ("raw_payload", "company_profile", "api_run_log")
+    tables = ("raw_payload", "company_profile", "api_run_log", "load_receipts", "load_ledger")
     assert (touched, decoded) == ({(name, "2025-01-02") for name in tables}, [1])
 
     run("tuesday", response("ratios", {}, response_id=99))
@@ -127,6 +127,7 @@ def test_the_commands_carry_a_company_from_raw_files_to_the_watchlist(warehouse,
         ["silver", *target],
         ["gold", *target, "--min-quality", "0", "--discount-rate", "0.12"],
         ["backfill", *target, "--days", "2025-01-31"],
+        ["trades", *target, "--min-quality", "0"],
         ["stream", "alerts", "--input", warehouse.root, *target],
         ["snapshot", *source, "--tickers", warehouse.root, "--output", str(tmp_path)],
         ["query", "data_freshness", "--input", warehouse.root],
@@ -137,6 +138,7 @@ def test_the_commands_carry_a_company_from_raw_files_to_the_watchlist(warehouse,
         silver.COMPANY_FEATURES,
         gold.WATCHLIST,
         gold.VALUATION_HISTORY,
+        gold.TRADES,
         gold.PRICE_ALERTS,
     ):
         assert rows_of(warehouse.read(table), "ticker") == [("A-B",), ("UNLISTED",)]
@@ -180,6 +182,7 @@ def test_the_pull_and_daily_commands_share_a_warehouse(warehouse, tmp_path, monk
         return replay_transport(recorded, key=["ticker", "endpoint"] if api_key else ["url"])
 
     monkeypatch.setattr(cli, "http_transport", offline)
+    monkeypatch.setattr(cli, "provider_transport", offline)
     # The key is made up for the test.
     monkeypatch.setenv(cli.API_KEY_VARIABLE, "made-up")
     (tmp_path / "lists.csv").write_text("list_id,url\n1,list\n")

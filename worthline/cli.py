@@ -26,6 +26,7 @@ from worthline.plans import (
     fetch,
     gaps,
     gold,
+    ledger,
     mart,
     purge,
     registry,
@@ -47,11 +48,12 @@ from worthline.schemas.bronze import (
 )
 from worthline.schemas.gold import DCF_VALUE
 from worthline.schemas.listing import TABLES
+from worthline.schemas.table import Table
 from worthline.session import get_session
 from worthline.sources.csv_export import write_csv
 from worthline.sources.dataset import Tables, open_tables
 from worthline.sources.jdbc_export import SQL_SERVER_TYPES, JdbcTable
-from worthline.sources.transport import Pacing, http_transport
+from worthline.sources.transport import Pacing, http_transport, provider_transport
 from worthline.sources.warehouse import Warehouse
 from worthline.streaming import fundamentals, request_log, responses
 
@@ -67,6 +69,7 @@ STREAMS = {
     "pulls": (request_log.track_pulls, API_RUN_LOG),
     "failures": (request_log.watch_failures, API_RUN_LOG),
 }
+LOADABLE = {table.name: table for table in bronze.LOADABLE_TABLES}
 
 _log = logging.getLogger(__package__)
 
@@ -100,9 +103,9 @@ class Commands:
         registry.load_registry(self._warehouse(), *inputs)
 
     def pull(self) -> None:
-        """Fetch the member pages and what today's pull still owes from the live services."""
+        """Fetch the member pages and what the day's pull still owes, and log the requests."""
         options = self.options
-        provider = http_transport(_secret(API_KEY_VARIABLE))
+        provider = provider_transport(_secret(API_KEY_VARIABLE))
         lists = self.spark.read.csv(options.lists, MEMBER_LISTS.schema, header=True)
         settings = (options.name, options.base_url, options.years)
         pull = fetch.Pull(options.day, *settings, pacing=self._settings(Pacing))
@@ -110,7 +113,7 @@ class Commands:
 
     def fill_gaps(self) -> None:
         """Fetch the yearly statements that are missing inside companies' histories."""
-        options, provider = self.options, http_transport(_secret(API_KEY_VARIABLE))
+        options, provider = self.options, provider_transport(_secret(API_KEY_VARIABLE))
         pull = fetch.Pull(options.day, "gaps", options.base_url, pacing=self._settings(Pacing))
         gaps.fill_gaps(self._warehouse(), provider, pull)
 
@@ -122,8 +125,20 @@ class Commands:
         require(not copies, f"remove these unused folders, which hold keys: {' '.join(copies)}")
 
     def load(self) -> None:
-        """Load raw responses into the bronze data tables and the request log."""
-        bronze.load_days(self._warehouse(), self._input().read(API_RESPONSES), self.options.days)
+        """Give each bronze data table and the request log the raw responses that it lacks."""
+        tables = self._tables(bronze.DAILY_TABLES)
+        bronze.load_days(self._warehouse(), self._responses(), tables=tables)
+
+    def ledger(self) -> None:
+        """Check the ledger of loads against the stored tables."""
+        kept = ledger.Ledger(self._warehouse(), self._tables(bronze.LOADABLE_TABLES))
+        options = self.options
+        if options.output:
+            write_csv(kept.audit(options.days), options.output, "ledger_audit")
+        if options.reopen:
+            _log.info("the next load takes up %d runs again", kept.reopen(options.days))
+        else:
+            kept.require_balanced(options.days)
 
     def rebuild(self) -> None:
         """Drop the five bronze data tables and rebuild them from raw responses alone."""
@@ -167,6 +182,12 @@ class Commands:
         inputs = warehouse.read(COMPANY_PROFILE), Statements.of(warehouse.read)
         gold.backfill_valuations(warehouse, *inputs, self.options.days, self._settings(Assumptions))
 
+    def trades(self) -> None:
+        """Store the trades that the screen would have made over all past quotes."""
+        warehouse = self._warehouse()
+        inputs = warehouse.read(COMPANY_PROFILE), Statements.of(warehouse.read)
+        gold.publish_trades(warehouse, *inputs, self._settings(Assumptions), self._settings(Screen))
+
     def daily(self) -> None:
         """Run, or resume, the whole day from raw pages and responses to a fresh ranking."""
         inputs = self._input().read(CONSTITUENT_PAGES), self._responses()
@@ -211,6 +232,9 @@ class Commands:
         received, days = self._input().read(API_RESPONSES), self.options.days
         return received.where(F.col("fetch_date").isin(days)) if days else received
 
+    def _tables(self, default: Sequence[Table]) -> Sequence[Table]:
+        return [LOADABLE[name] for name in self.options.tables or ()] or default
+
     def _settings(self, kind: type) -> object:
         return kind(**{field.name: getattr(self.options, field.name) for field in fields(kind)})
 
@@ -239,11 +263,12 @@ def _parser() -> ArgumentParser:
         return added
 
     today = utc_now().date()
-    source, target, days, provider = (ArgumentParser(add_help=False) for _ in range(4))
+    source, target, days, tables, provider = (ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("--input", required=True, help="a folder of input files, or a warehouse")
     target.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     target.add_argument("--schema-prefix", default="", help="put before the layers' names in SQL")
     days.add_argument("--days", nargs="+", type=date.fromisoformat, help="default: all")
+    tables.add_argument("--tables", nargs="+", choices=LOADABLE, metavar="name", help="%(choices)s")
     provider.add_argument("--base-url", required=True, help="the provider's address, ending in /")
     provider.add_argument("--day", type=date.fromisoformat, default=today)
     assumptions, screen, pacing = map(_options_for, (Assumptions, Screen, Pacing))
@@ -260,7 +285,10 @@ def _parser() -> ArgumentParser:
     pull.add_argument("--years", type=int, default=fetch.Pull.years, help="of statement history")
     add(Commands.fill_gaps, target, provider, pacing)
     add(Commands.purge_keys, target).add_argument("--input", help="history to move in, masked")
-    add(Commands.load, source, target, days)
+    add(Commands.load, source, target, days, tables)
+    audit = add(Commands.ledger, target, days, tables)
+    audit.add_argument("--output", help="a folder for the comparison of every run, as CSV")
+    audit.add_argument("--reopen", action="store_true", help="forget the runs that don't balance")
     add(Commands.rebuild, source, target)
     add(Commands.compact, target)
     add(Commands.silver, target)
@@ -268,6 +296,7 @@ def _parser() -> ArgumentParser:
     add(Commands.gold, target, assumptions, screen)
     add(Commands.mart, target)
     add(Commands.backfill, target, days, assumptions)
+    add(Commands.trades, target, assumptions, screen)
     add(Commands.daily, source, target, days, assumptions, screen).add_argument(
         "--run-id", default=str(today), help="resumed while its input is the same; default: today"
     )

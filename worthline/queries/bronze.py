@@ -11,15 +11,25 @@ from worthline.operators import upkeep
 from worthline.operators.responses import fullest_answers
 from worthline.operators.rows import stack
 from worthline.plans import setup
-from worthline.plans.bronze import compact_income, load_days, load_responses, rebuild_tables
+from worthline.plans.bronze import (
+    compact_income,
+    load_days,
+    load_responses,
+    log_responses,
+    rebuild_tables,
+)
 from worthline.plans.fetch import Pull
 from worthline.plans.gaps import fill_gaps
+from worthline.plans.ledger import Ledger
 from worthline.plans.purge import PURGED, purge_api_keys
 from worthline.schemas import bronze
 from worthline.schemas.table import Table
 from worthline.sources.dataset import Tables, open_tables
 from worthline.sources.transport import replay_transport
 from worthline.sources.warehouse import Warehouse
+from worthline.streaming.responses import ingest
+
+_DATA_AND_LOG = (*bronze.DATA_TABLES, bronze.API_RUN_LOG)
 
 
 def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,8 +42,7 @@ def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """How each data table and the log grow when the new daily pulls are loaded."""
     data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
-    tables = (*bronze.DATA_TABLES, bronze.API_RUN_LOG)
-    setup.adopt(warehouse, data.read, tables)
+    setup.adopt(warehouse, data.read, _DATA_AND_LOG)
     load_days(warehouse, data.read(bronze.API_RESPONSES))
     return stack(
         warehouse.read(table, lineage=True).agg(
@@ -43,10 +52,31 @@ def bronze_daily_load(spark: SparkSession, folder: str) -> DataFrame:
             F.count("*").alias("rows_after"),
             F.count_distinct("ticker").alias("tickers_after"),
         )
-        for table in tables
+        for table in _DATA_AND_LOG
     )
 
 
+def bronze_load_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger after three loads: into the log, into the data tables, and of late responses."""
+    responses = open_tables(spark, folder).read(bronze.API_RESPONSES)
+    warehouse = Warehouse.scratch(spark)
+    load_days(warehouse, _sent_in_time(responses), tables=[bronze.API_RUN_LOG])
+    load_days(warehouse, _sent_in_time(responses), tables=bronze.DATA_TABLES)
+    load_days(warehouse, responses, tables=_DATA_AND_LOG)
+    ledger = Ledger(warehouse, _DATA_AND_LOG)
+    ledger.require_balanced()
+    taken = ledger.entries().where(F.col("responses") > 0)
+    return taken.select("load_no", "table_name", "fetch_date", "run_id", "responses", "rows_added")
+
+
+def bronze_ledger_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded against stored rows, when a stream has late responses that the daily load lacks."""
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
+    ingest(warehouse, data.stream(bronze.API_RESPONSES))
+    load_days(warehouse, _sent_in_time(data.read(bronze.API_RESPONSES)), tables=_DATA_AND_LOG)
+    return Ledger(warehouse, _DATA_AND_LOG).audit()
+
+
 def table_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """What each data table holds per day after it has been rebuilt from the raw responses alone."""
     data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
@@ -103,7 +133,7 @@ def api_run_log_append(spark: SparkSession, folder: str) -> DataFrame:
     data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     log = bronze.API_RUN_LOG
     setup.adopt(warehouse, data.read, [log])
-    load_responses(warehouse, data.read(bronze.API_RESPONSES), [log])
+    log_responses(warehouse, data.read(bronze.API_RESPONSES))
     return warehouse.read(log, lineage=True).where(F.isnotnull("pull_date")).select(*log.columns)
 
 
@@ -154,6 +184,10 @@ def load_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.unmatched_loads(data.read(bronze.API_RUN_LOG), _data_tables(data))
 
 
+def _sent_in_time(responses: DataFrame) -> DataFrame:
+    return responses.where(F.to_date("run_ts") <= F.col("fetch_date"))
+
+
 def _loaded(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     load_responses(warehouse, open_tables(spark, folder).read(bronze.API_RESPONSES), [table])

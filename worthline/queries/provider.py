@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,19 @@ from worthline.functions.times import utc_now
 from worthline.operators import requests, responses, snapshot
 from worthline.plans.bronze import archive_responses
 from worthline.plans.export import export_snapshot
-from worthline.plans.fetch import Pull, fetch_requests, stored_answers
-from worthline.schemas.bronze import API_RESPONSES, API_RUN_LOG, INDEX_TICKERS, RAW_PAYLOAD
+from worthline.plans.fetch import Pull, answered_requests, fetch_requests, pull_day, stored_answers
+from worthline.plans.setup import adopt
+from worthline.schemas.bronze import (
+    API_RESPONSES,
+    API_RUN_LOG,
+    CONSTITUENT_PAGES,
+    INDEX_TICKERS,
+    MEMBER_LISTS,
+    RAW_PAYLOAD,
+)
 from worthline.session import scratch_folder
 from worthline.sources.dataset import open_tables
-from worthline.sources.transport import replay_transport
+from worthline.sources.transport import replay_pages, replay_transport
 from worthline.sources.warehouse import Warehouse
 
 
@@ -52,6 +62,20 @@ def endpoint_fetch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def live_provider_pull(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request of a whole pull, pages first, rehearsed on the day after the log's last."""
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
+    adopt(warehouse, data.read, [INDEX_TICKERS, API_RUN_LOG])
+    [day] = data.read(API_RUN_LOG).agg(F.to_date(F.max("run_ts")) + 1).first()
+    pull = replace(Pull.rehearsal(spark, day or utc_now().date()), years=0)
+    lists = data.read(MEMBER_LISTS)
+    web = replay_pages(lists, data.read(CONSTITUENT_PAGES))
+    pull_day(warehouse, lists, web, replay_transport(data.read(API_RESPONSES)), pull)
+    return answered_requests(warehouse, pull).select(
+        "ticker", "endpoint", "url", "status", "outcome", _body_digest()
+    )
+
+
 def response_classify(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every response, and whether it holds a usable record."""
     return responses.classify(open_tables(spark, folder).read(API_RESPONSES)).select(

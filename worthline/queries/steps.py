@@ -13,7 +13,7 @@ from worthline.operators.pages import member_lists
 from worthline.operators.records import fallback_use
 from worthline.operators.responses import was_answered, without_api_keys
 from worthline.operators.rows import stack
-from worthline.plans.bronze import load_responses
+from worthline.plans.bronze import log_responses
 from worthline.plans.setup import adopt
 from worthline.plans.universe import refresh_tickers
 from worthline.schemas import bronze
@@ -134,7 +134,7 @@ def return_on_assets(spark: SparkSession, folder: str) -> DataFrame:
 def api_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """The request log that the raw responses give on their own, numbered from 1."""
     warehouse = Warehouse.scratch(spark)
-    load_responses(warehouse, _responses(spark, folder), [bronze.API_RUN_LOG])
+    log_responses(warehouse, _responses(spark, folder))
     return warehouse.read(bronze.API_RUN_LOG)
 
 

@@ -53,7 +53,12 @@ def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a projected expression into every filter and lambda that mentions it. It leaves
     the output of a generator alone, so the values pass through a one-row ``inline``.
     """
-    kept = [name for name in df.columns if name not in columns]
+    kept = [quoted(name) for name in df.columns if name not in columns]
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    in_place = dict.fromkeys([*df.columns, *columns])
+    in_place = map(quoted, dict.fromkeys([*df.columns, *columns]))
     return df.select(*kept, F.inline(F.array(values))).select(*in_place)
+
+
+def quoted(name: str) -> str:
+    """Spell a column's name so that it is found even with dots or backticks in it."""
+    return "`" + name.replace("`", "``") + "`"

@@ -9,7 +9,7 @@ from tests.llm.corpus import TEXTS, frame, prose
 from worthline.llm.bpe import Chunking, decode, encode
 from worthline.llm.frames import read_table
 from worthline.llm.queries import token_round_trip
-from worthline.llm.vocabulary import SPLIT_PATTERN, Vocabulary, merge
+from worthline.llm.vocabulary import SPLIT_PATTERN, Codec, Vocabulary, merge
 
 # Contractions, kinds of white space, and a letter that only recent versions of Unicode have.
 AWKWARD = [
@@ -57,6 +57,15 @@ def test_very_long_texts_and_pre_tokens_survive_the_round_trip(spark, vocabulary
     assert rows["token_ids"][0].as_py() == whole(texts[0])
 
 
+@pytest.mark.parametrize("size", [60_000, 70_000])
+def test_the_length_of_a_run_changes_nothing_around_it(vocabulary, whole, size):
+    codec = Codec(vocabulary)
+    for run in ("a", "7", " ", "\n", "\xa0", "\x1c"):
+        for ending in ("\u088f's the", ""):
+            text = f"it's {run * size}{ending}"
+            assert codec.encode(text).tolist() == whole(text), (run, ending)
+
+
 def test_odd_rows_and_columns_have_defined_results(spark, vocabulary, whole, many_partitions):
     long, other = "one two three four five six", "seven eight nine ten eleven"
     rows = [(1, long), (1, long), (1, other), (2, long), (None, long), (3, None), (4, "")]

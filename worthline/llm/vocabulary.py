@@ -4,27 +4,29 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from base64 import b64decode
 from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
-import regex
 import tiktoken
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The pre-tokeniser: contractions, then runs of letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pre-tokens beyond this many characters could exhaust the stack of tiktoken's regex engine.
-_LONGEST_PLAIN = 2**16
+# The pattern backtracks over white space, and a very long run of it exhausts the stack of
+# tiktoken's regex engine. Unlike letters, white space is the same in all versions of Unicode.
+_LONG_RUN = 2**16
+_WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]{2,}")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The lines of a rank file, each a token in Base64 and its id, and the split pattern.
 
-    The pattern may look ahead over white space, but never behind.
+    The pattern must treat runs of white space as ``SPLIT_PATTERN`` does, and never look behind.
     """
 
     rank_lines: bytes = field(repr=False)
@@ -51,14 +53,15 @@ class Codec:
 
     def encode(self, piece: str) -> np.ndarray:
         """Encode text that starts and ends at a boundary between pre-tokens."""
-        encoding = self._encoding()
-        if len(piece) <= _LONGEST_PLAIN:
-            return np.array(encoding.encode_ordinary(piece), dtype=np.int32)
-        ids = []
-        for word in regex.findall(self._vocabulary.pattern, piece):
-            is_plain = len(word) <= _LONGEST_PLAIN
-            ids += encoding.encode_ordinary(word) if is_plain else merge(word.encode(), self._ranks)
-        return np.array(ids, dtype=np.int32)
+        encode_ordinary, ids, done = self._encoding().encode_ordinary, [], 0
+        for run in _WHITE_SPACE.finditer(piece) if len(piece) >= _LONG_RUN else ():
+            if run.end() - run.start() >= _LONG_RUN:
+                # A run is one pre-token, but leaves its last character to any text after it.
+                end = run.end() - (run.end() < len(piece))
+                ids += encode_ordinary(piece[done : run.start()])
+                ids += merge(piece[run.start() : end].encode(), self._ranks)
+                done = end
+        return np.array(ids + encode_ordinary(piece[done:]), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """Concatenate the tokens' bytes, which needn't be whole characters."""

@@ -1,12 +1,13 @@
 from collections import Counter
 from random import Random
+from textwrap import fill
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import TEXTS, frame, plan_of, prose, words_of
 from worthline.llm.frames import read_table
-from worthline.llm.quality import Rules, assess, failed_rule
+from worthline.llm.quality import Rules, assess, failed_rule, frequent_lines
 from worthline.llm.queries import line_quality
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -46,6 +47,18 @@ def test_measures_equal_a_count_by_hand(spark):
         ("It rose by 3%. Costs fell, and the rest of this line was cut", None),
         ("港は一月に凍った。", None),
         ("Use a | b to pipe the output of the first command into the second.", None),
+        ("The prisoners were released under the amnesty of 1974.", None),
+        ("Doctors must be licensed under state law.", None),
+        ("She uses butter for her cookies.", None),
+        ("If x > 3, stop.", None),
+        ("« Bonjour », dit-il.", None),
+        ("home.", None),
+        ("Shop > Garden > Tools", "navigation"),
+        ("Copyright 2024 Acme Inc.", "boilerplate"),
+        ("Click here to accept all cookies.", "boilerplate"),
+        ("Diese Website verwendet Cookies.", "boilerplate"),
+        ("Released under the MIT License.", "boilerplate"),
+        ("Please enable JavaScript in your browser.", "boilerplate"),
         ("Home | Products | About us | Contact.", "navigation"),
         ("News » World » Europe", "navigation"),
         ("Read more…", "navigation"),
@@ -75,6 +88,27 @@ def test_a_document_is_rejected_only_if_it_loses_too_much(spark):
     assert (rows[1].lost_share, rows[1].n_punctuation_lines) == (0.5, 1)
 
 
+def test_wrapped_prose_survives_whole_but_a_heading_or_an_endless_list_does_not(spark):
+    random = Random(4)
+    sentences = (prose(random, 45).replace(".", "").title() + "." for _ in range(6))
+    paragraph = " ".join(sentences)
+    wrapped = [fill(paragraph, width) for width in (30, 72, 100, 160)]
+    texts = [*wrapped, f"A heading\n{wrapped[1]}", fill(paragraph.replace(".", "") * 3 + ".", 72)]
+    rows = assess(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.clean_text for row in rows[:-1]] == [*wrapped, wrapped[1]]
+    assert rows[-1].lost_share > 0.7
+
+
+def test_place_and_frequency_decide_on_a_doubtful_line(spark):
+    random, banner, quote = Random(5), "We value your privacy – truly.", "So it goes."
+    texts = [f"{quote}\n{prose(random, 30)}\n{banner}" for _ in range(5)]
+    texts += [f"{prose(random, 30)}\n{banner}\n{quote}", *["He baked cookies for them all."] * 9]
+    docs = frame(spark, [*enumerate(texts), (99, None)])
+    rows = assess(docs, frequent=frequent_lines(docs)).orderBy("doc_id").collect()
+    assert [row.n_boilerplate_lines for row in rows] == [1] * 5 + [0] * 11
+    assert not frequent_lines(docs.limit(0))
+
+
 def test_odd_rows_and_columns_have_defined_results(spark):
     good = prose(Random(3), 40)
     rows = [(1, good, "old", 7), (1, good, "old", 7), (None, None, None, None)]

@@ -1,38 +1,40 @@
 """Line-first cleaning: remove the lines that aren't prose, then judge what a document lost.
 
-Every decision needs only the document itself, so this is one pass without a shuffle.
+One pass over the corpus can find its frequent lines. Every decision then needs only these and the
+document itself, so the cleaning is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from worthline.llm.tasks import with_computed
-
-# Phrases of legal footers, consent banners and placeholders.
-BOILERPLATE = (
-    "all rights reserved",
-    "alle rechte vorbehalten",
-    "cookie policy",
-    "enable javascript",
-    "licensed under",
-    "lorem ipsum",
-    "privacy policy",
-    "released under the",
-    "subscribe to our newsletter",
-    "terms of service",
-    "terms of use",
-    "todos los derechos reservados",
-    "tous droits réservés",
-    "use cookies",
-    "uses cookies",
+from worthline.session import measured_checkpoint
+
+# The subjects of legal footers, consent banners and placeholders, in four languages.
+SUBJECTS = r"""
+    cookies? | javascript | newsletter | privacy | datenschutz\w* | confidentialité | privacidad
+    | copyright | licen[cs]ed? | lizenz | licencia | lorem\ ipsum
+    | terms\ (?:of\ use|of\ service|and\ conditions)
+    | all\ rights | alle\ rechte | tous\ droits | todos\ los\ derechos
+"""
+# What else such lines speak of: the page itself, what the reader does with it, and legal formulas.
+WORDINGS = (
+    r"(?:web)?site | webseite | sitio | browser | navigateur | this\ (?:page|work|file|text)",
+    r"""click | accept | agree | consent | subscribe | enable | sign\ up | uses? | klicken
+    | akzeptieren | verwende[nt] | cliquez | acceptez | utilise | acepta[rs]? | utiliza""",
+    r"""reserved | vorbehalten | réservés | reservados | policy | inc | ltd | llc | gmbh | dolor
+    | apache | gnu | gpl | cc\ by | mit(?=\ licen) | (?<=copyright\ )\d{4} | (?<=[©)]\ )\d{4}""",
+    r"(?:licensed|released|distributed)\ under(?=.*\b(?:licen[cs]e|cc\ by)\b)",
 )
 # Link captions that make up a line of their own.
 CAPTIONS = frozenset(
@@ -42,7 +44,9 @@ CAPTIONS = frozenset(
 REPEAT_WINDOW = 8
 
 _SYMBOLS = b"#*$%&|<>"
-_MENU_SEPARATORS = ("|", "»", "›", "•", " · ", " > ")
+_MENU_SEPARATORS = ("|", "»", "›", "•", " · ")
+_SUBJECT, *_WORDINGS = (re.compile(rf"\b(?:{words})\b", re.X) for words in (SUBJECTS, *WORDINGS))
+_SPARK_HASH_SEED = 42
 _SENTENCE_END = re.compile(r"""[.!?…؟।]["'”’»)\]]*(?:\s|$)|[。！？]""")
 _MEASURES = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -56,22 +60,44 @@ class Rules:
     """The thresholds for lines and for documents."""
 
     menu_entry_words: int = 3
-    boilerplate: tuple[str, ...] = BOILERPLATE
-    boilerplate_line_words: int = 30
+    boilerplate_signs: int = 3
+    boilerplate_line_chars: int = 200
+    frequent_line_texts: int = 5
+    frequent_line_share: float = 1e-5
+    wrap_columns: range = range(30, 161)
+    max_sentence_words: int = 150
     max_symbols_per_word: float = 0.5
     max_lost_share: float = 0.5
     min_words: int = 20
     max_repeat_percent: int = 30
 
 
-def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def frequent_lines(docs: DataFrame, rules: Rules = Rules()) -> frozenset[int]:
+    """Hash the short lines that stand in many different texts; exact copies count as one text.
+
+    A line needs ``frequent_line_texts`` texts and the ``frequent_line_share`` of all short lines,
+    so there are at most as many as one over that share.
+    """
+    lines = F.array_distinct(F.split(F.make_valid_utf8("text"), "\n"))
+    short = F.filter(lines, lambda line: F.length(line).between(1, rules.boilerplate_line_chars))
+    hashed = docs.select(F.xxhash64("text"), F.transform(short, lambda line: F.xxhash64(line)))
+    counts = hashed.toDF("text", "lines").distinct().select(F.explode("lines").alias("line"))
+    counts, measured = measured_checkpoint(counts.groupBy("line").count(), total=F.sum("count"))
+    least = max(rules.frequent_line_texts, rules.frequent_line_share * (measured["total"] or 0))
+    return frozenset(row.line % 2**64 for row in counts.where(F.col("count") >= least).collect())
+
+
+def assess(docs: DataFrame, rules: Rules = Rules(), frequent: Set[int] = frozenset()) -> DataFrame:
     """Add each document's measures, its ``clean_text`` and the verdict ``kept``.
 
     A line is removed by the first rule that it fails, and counted in ``n_<rule>_lines``:
 
     - navigation: it is a link caption, or separators cut it into entries of a few words;
-    - boilerplate: it is short and holds a stock phrase;
-    - punctuation: no sentence ends in it, or it is crowded with symbols and doubled marks.
+    - boilerplate: it is short and shows three signs, of which one of the ``SUBJECTS`` is the first.
+      The others are each kind of ``WORDINGS``, being half made of such words, opening or closing
+      the text, and being among the ``frequent`` lines;
+    - punctuation: it is crowded with symbols and doubled marks, or no sentence ends in it and it
+      isn't wrapped into a line that stays.
 
     ``lost_share`` is the part of the characters in non-blank lines that went with them.
     ``base_failed`` marks an original text with too few words, or with too many of them in windows
@@ -82,7 +108,10 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     columns stay, unless they have the name of an added one. An empty table gives an empty one.
     """
     measured = with_computed(
-        docs, "text", _MEASURES, lambda texts: (_measure(t or "", rules) for t in texts.to_pylist())
+        docs,
+        "text",
+        _MEASURES,
+        lambda texts: (_measure(text or "", rules, frequent) for text in texts.to_pylist()),
     )
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
@@ -91,33 +120,79 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return measured.withColumns({"base_failed": base_failed, "kept": kept})
 
 
-def failed_rule(line: str, n_words: int, rules: Rules) -> str | None:
+def failed_rule(
+    line: str,
+    n_words: int,
+    rules: Rules,
+    frequent: Set[int] = frozenset(),
+    at_edge: bool = False,
+    is_continued: bool = False,
+) -> str | None:
     """Name the first rule that a line of ``n_words`` words fails."""
-    separators = sum(map(line.count, _MENU_SEPARATORS))
-    if separators and n_words - separators <= rules.menu_entry_words * (separators + 1):
+    if _is_navigation(line, n_words, rules):
         return "navigation"
-    if n_words <= rules.boilerplate_line_words:
-        lowered = line.lower()
-        if lowered.strip(" \t\r.…") in CAPTIONS:
-            return "navigation"
-        if any(phrase in lowered for phrase in rules.boilerplate):
+    if len(line) <= rules.boilerplate_line_chars and _SUBJECT.search(lowered := line.lower()):
+        is_frequent = xxh64_intdigest(line.encode(), _SPARK_HASH_SEED) in frequent
+        if _signs_in_words(lowered) + at_edge + is_frequent >= rules.boilerplate_signs:
             return "boilerplate"
     noise = _count_symbols(line.encode()) + line.count("!!") + line.count("??")
-    if noise > rules.max_symbols_per_word * n_words or not _SENTENCE_END.search(line):
-        return "punctuation"
-    return None
-
-
-def _measure(text: str, rules: Rules) -> tuple:
+    is_sentence = is_continued or _SENTENCE_END.search(line)
+    return None if is_sentence and noise <= rules.max_symbols_per_word * n_words else "punctuation"
+
+
+def _is_navigation(line: str, n_words: int, rules: Rules) -> bool:
+    if n_words <= rules.menu_entry_words and line.lower().strip(" \t\r.…") in CAPTIONS:
+        return not (line.islower() and _SENTENCE_END.search(line))
+    # One angle is a comparison, and guillemets that were opened are quotation marks.
+    angles = line.count(" > ")
+    separators = sum(map(line.count, _MENU_SEPARATORS)) - line.count("«") + angles * (angles > 1)
+    return separators > 0 and n_words - separators <= rules.menu_entry_words * (separators + 1)
+
+
+def _signs_in_words(lowered: str) -> int:
+    found = [pattern.findall(lowered) for pattern in (_SUBJECT, *_WORDINGS)]
+    stock_words = {word for matches in found for match in matches for word in match.split()}
+    return sum(map(bool, found)) + (2 * len(stock_words) >= len(lowered.split()))
+
+
+def _failed_rules(
+    lines: list[str], counts: list[int], rules: Rules, frequent: Set[int]
+) -> list[str | None]:
+    """Judge lines from the last up, so that each knows whether the next one carries it on."""
+    worded = [number for number, n_words in enumerate(counts) if n_words]
+    failed, following, open_words = [None] * len(lines), None, 0
+    for number in reversed(worded):
+        line, n_words, at_edge = lines[number], counts[number], number in (worded[0], worded[-1])
+        open_words = 0 if _SENTENCE_END.search(line) else open_words + n_words
+        is_continued = (
+            following == number + 1
+            and 0 < open_words <= rules.max_sentence_words
+            and _wraps_into(line, lines[following], rules)
+        )
+        failed[number] = failed_rule(line, n_words, rules, frequent, at_edge, is_continued)
+        following = None if failed[number] else number
+    return failed
+
+
+def _wraps_into(line: str, following: str, rules: Rules) -> bool:
+    """Tell whether at some usual width both lines fit, but the next word doesn't."""
+    width = max(len(line.rstrip()), len(following.rstrip()), rules.wrap_columns.start)
+    next_word = following.lstrip().partition(" ")[0]
+    return width in rules.wrap_columns and len(line) + 1 + len(next_word) > width
+
+
+def _measure(text: str, rules: Rules, frequent: Set[int]) -> tuple:
     words, kept_lines, worded_lines = [], [], []
     failures, lost_chars = Counter(), 0
-    for line in text.split("\n"):
-        # Bytes split at exactly the six ASCII white-space characters; strings split at more.
-        line_words = line.encode().split()
+    lines = text.split("\n")
+    # Bytes split at exactly the six ASCII white-space characters; strings split at more.
+    split = [line.encode().split() for line in lines]
+    failed = _failed_rules(lines, list(map(len, split)), rules, frequent)
+    for line, line_words, rule in zip(lines, split, failed):
         if line_words:
             words += line_words
             worded_lines.append(line)
-        if line_words and (rule := failed_rule(line, len(line_words), rules)):
+        if rule:
             failures[rule] += 1
             lost_chars += len(line)
         else:

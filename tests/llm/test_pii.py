@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import TEXTS, frame, prose
 from worthline.llm.boosting import boost
 from worthline.llm.frames import read_table
-from worthline.llm.pii import find_personal_data, fit_detector
+from worthline.llm.pii import Finding, _without_overlaps, find_personal_data, fit_detector
 from worthline.llm.pii_examples import planted_examples
-from worthline.llm.pii_spans import KINDS, candidates, certain_spans
+from worthline.llm.pii_spans import KINDS, candidates, certain_spans, features
 from worthline.llm.queries import personal_data
 
 PATTERNS = {
@@ -100,6 +100,64 @@ def test_the_trees_add_what_the_patterns_miss_and_leave_look_alikes(spark, detec
     assert redacted(spark, detector, [*changed, *unchanged]) == [*changed.values(), *unchanged]
 
 
+def test_a_sentence_is_judged_alike_whatever_stands_around_it(spark, detector):
+    sentences = {
+        "The report is available at example.com today.": None,
+        "Look at setup.py first.": None,
+        "Ask jo at example [dot] com first.": "Ask [EMAIL] first.",
+        "Ask jo AT example DOT com first.": "Ask [EMAIL] first.",
+    }
+    settings = ["{}", "Follow @news for more. {}", "Write to me. {} Join the dot com boom."]
+    texts = [setting.format(given) for given in sentences for setting in settings]
+    expected = [s.format(new or given) for given, new in sentences.items() for s in settings]
+    assert redacted(spark, detector, texts) == expected
+
+
+def test_forms_that_were_never_planted_are_mostly_judged_right(spark, detector):
+    personal = [
+        *("mail W{at}W{dot}de", "mail W-W AT W (DOT) net", "mail W## @ W.W.edu"),
+        *("phone (0##) #### ####", "tel. 1-8##-###-####", "card 5### ######## ####"),
+        *("call 0### ######", "host 1#.1#[.]2#.1##"),
+    ]
+    harmless = [
+        *("hosted at W.W.gov", "see W at index.php", "on 1#-0#-20##", "pi is 3.14#######"),
+        *("isbn 0-###-#####-#", "invoice ####/######", "about 1# ### ### people", "took 0#:1#:2#"),
+    ]
+    random, forms = Random(5), (personal + harmless) * 25
+
+    def filled(sign):
+        return str(random.randrange(10)) if sign[0] == "#" else prose(random, 1)[:-1]
+
+    texts = [f"so {re.sub('[W#]', filled, form)} it says" for form in forms]
+    hit = [f for f, a, b in zip(forms, texts, redacted(spark, detector, texts)) if a != b]
+    right = sum(form in personal for form in hit)
+    assert right >= 0.9 * len(hit) and right >= 0.8 * 25 * len(personal)
+
+
+def test_the_selection_equals_taking_the_best_candidate_again_and_again(spark, detector):
+    def chance(text, span):
+        return detector.trees.probabilities(np.minimum([features(text, span)], 63))[0]
+
+    for row in find_personal_data(planted_examples(corpus(spark, 3), 200), detector).collect():
+        scored = {span: chance(row.text, span) for span in candidates(row.text)}
+        left = [span for span in scored if scored[span] >= detector.thresholds[span.kind]]
+        chosen = certain_spans(row.text)
+        while left := [s for s in left if all(s.end <= a or b <= s.start for _, a, b in chosen)]:
+            chosen.append(max(left, key=lambda s: (scored[s], s.end - s.start, -s.start)))
+        assert sorted(span[:3] for span in row.pii) == sorted(chosen)
+
+
+def test_tied_candidates_go_to_the_longer_and_then_the_earlier():
+    tied = [Finding("phone", start, end, False, 0.9) for start, end in [(0, 2), (2, 5), (1, 4)]]
+    assert _without_overlaps("abcde", tied) == tied[2:]
+
+
+def test_examples_take_their_prose_from_whole_texts(spark):
+    docs = frame(spark, [(1, "opening " * 500 + "middle " * 500 + "closing " * 500)])
+    words = {word for row in planted_examples(docs, 50).collect() for word in row.text.split()}
+    assert {"opening", "middle", "closing"} <= words
+
+
 def test_held_out_examples_are_found_precisely(spark, detector):
     rows = find_personal_data(planted_examples(corpus(spark, 2), 1_000), detector).collect()
     true = {(n, *span) for n, row in enumerate(rows) for span in row.spans}

@@ -19,6 +19,7 @@ PERSONAL_FORMS = {
     "email": (
         *("W.W@W.com", "W##@W.W.org", "Wé@W.fr", "W@münW.de", "W @ W.net", "W(at)W.com"),
         *("W [at] W [dot] com", "W.W[at]W[.]org", "W at W dot com", "W dot W at W dot edu"),
+        *("W at W [dot] com", "W (at) W (dot) W (dot) uk", "W_W@W dot org", "W [at] W.com"),
     ),
     "ip": ("O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O", "H:H:H:H:H:H:H:H", "2001:H::H:H", "fe80::H:H"),
     "card": (
@@ -35,9 +36,10 @@ HARMLESS_FORMS = (
     *("19## 19## 20## 20##", "## ## ### # ## ###", "N ### ###", "N.###.###.###", "N#.######"),
     *("978-#-###-#####-#", "978##########", "1#########", "1############", "N######", "N#######"),
     *("#.#.#.#.#", "N##.9##.#.##", "W@#.#.#", "W @ N#.##", "W at N.##", "N000000000000000"),
+    *("W at W.com", "W at W.py", "W at www.W.org", "W at W.W", "W.W at W.io", "W at W-W.html"),
 )
 
-_CARRIER_CHARACTERS = 200
+_CARRIER_WORDS = 32
 _PLAIN_WORD = re.compile(r"[^\W\d_]+[.,]?")
 _HARMLESS_SHARE = 0.4
 _MISTYPED_CARD_SHARE = 0.4
@@ -46,11 +48,11 @@ _MISTYPED_CARD_SHARE = 0.4
 def planted_examples(docs: DataFrame, size: int = 4_000) -> DataFrame:
     """Make about ``size`` rows of ``text`` and its true ``spans``, on which to fit a detector.
 
-    Each has a few words from a document around invented personal data and look-alikes, with and
-    without words that announce them. An empty corpus gives examples without surrounding prose.
+    Each has a few words from anywhere in a document around invented personal data and look-alikes,
+    with and without words that announce them. An empty corpus gives examples without prose.
     """
-    ending = F.right(F.make_valid_utf8("text"), F.lit(_CARRIER_CHARACTERS))
-    excerpts = docs.select("doc_id", ending.alias("prose"))
+    words = F.split(F.make_valid_utf8("text"), r"\s+")
+    excerpts = docs.select("doc_id", F.transform(F.array(words), _drawn_words)[0].alias("prose"))
     bare = docs.sparkSession.range(1, numPartitions=1).select(F.lit("").alias("prose"))
     carriers, measured = measured_checkpoint(
         training_sample(excerpts, size - 1, "doc_id").unionByName(bare, allowMissingColumns=True),
@@ -71,6 +73,13 @@ def planted_examples(docs: DataFrame, size: int = 4_000) -> DataFrame:
     return checkpoint(examples)
 
 
+def _drawn_words(words: Column) -> Column:
+    def drawn(turn: Column) -> Column:
+        return F.get(words, F.pmod(F.hash("doc_id", turn), F.array_size(words)))
+
+    return F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(_CARRIER_WORDS)), drawn))
+
+
 def _plant(prose: str, random: Random) -> tuple[str, list[Span]]:
     # Only plain words are used, so the document's own personal data can't pass as harmless.
     words = [word for word in prose.split() if _PLAIN_WORD.fullmatch(word)] or ["and"]
@@ -106,6 +115,6 @@ def _fill(form: str, random: Random) -> str:
         "N": lambda: str(random.randrange(2, 10)),
         "O": lambda: str(random.randrange(256)),
         "H": lambda: f"{random.randrange(2**16):04x}",
-        "W": lambda: "".join(random.choices("aeioubdklmnrst", k=random.randint(3, 9))),
+        "W": lambda: "".join(random.choices("aeioubdklmnrst", k=random.randint(2, 9))),
     }
     return "".join(fillers[sign]() if sign in fillers else sign for sign in form)

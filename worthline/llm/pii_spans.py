@@ -25,12 +25,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_DOT = r"(?:\.| dot | ?[\[(](?:dot|\.)[\])] ?)"
-_LOOSE_EMAIL = re.compile(
-    rf"(?<![\w%+-])[\w%+-]++(?:{_DOT}[\w%+-]++){{0,4}}"
-    rf"(?: ?@ ?| at | ?[\[(]at[\])] ?)[\w-]++(?:{_DOT}[\w-]++)++"
-)
-_EMAIL_SIGNS = ("@", " dot ", "[at]", "(at)")
+_DOT = r"(?:\.| dot | ?[\[({](?:dot|\.)[\])}] ?)"
+_LOOSE_MAILBOX = rf"(?<![\w%+-])[\w%+-]++(?:{_DOT}[\w%+-]++){{0,4}}"
+_LOOSE_DOMAIN = re.compile(rf"(?:@ ?| at |[\[({{]at[\])}}] ?)[\w-]++(?:{_DOT}[\w-]++)++", re.I)
+_LOOSE_EMAIL = re.compile(f"{_LOOSE_MAILBOX} ?{_LOOSE_DOMAIN.pattern}", re.I)
+# How the at sign and the dots are written tells a disguised address from "look at setup.py".
+_SEPARATORS = tuple(map(re.compile, (" at ", r"[\[({]at", " dot ", r"[\[({](dot|\.)")))
 _LOOSE_IP = re.compile(r"(?<![0-9])(?=([0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3})(?![0-9]))")
 _IPV6 = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!\w)")
 _NUMBER = re.compile(r"\+?\(?[0-9]++(?:(?:\)[.-]?|[./(-])[0-9]++)*+(?:\)(?= [0-9]))?")
@@ -39,6 +39,7 @@ _DIGIT_COUNTS = {"phone": range(7, 16), "card": range(13, 20)}
 
 _DIGITS = re.compile(r"[0-9]+")
 _WORD = re.compile(r"[^\W\d_]+")
+_SENTENCE_BREAK = re.compile(r"(?<=[.!?])(?<!\b(?:no|nr)\.)(?<!\btel\.)\s+", re.I)
 _CONTEXT_CHARACTERS = 32
 
 
@@ -62,7 +63,7 @@ def certain_spans(text: str) -> list[Span]:
 
 def candidates(text: str) -> Iterator[Span]:
     """Propose every span that could be personal data. Proposals overlap, and most are wrong."""
-    if any(sign in text for sign in _EMAIL_SIGNS):
+    if _LOOSE_DOMAIN.search(text):
         yield from (Span("email", *match.span()) for match in _LOOSE_EMAIL.finditer(text))
     if ":" in text:
         yield from (Span("ip", *match.span()) for match in _IPV6.finditer(text))
@@ -72,13 +73,14 @@ def candidates(text: str) -> Iterator[Span]:
 
 
 def features(text: str, span: Span) -> list[int]:
-    """Describe a candidate's format and its surroundings by small whole numbers."""
-    value = text[span.start : span.end]
+    """Describe a candidate's format and the rest of its sentence by small whole numbers."""
+    value = text[span.start : span.end].lower()
     groups = _DIGITS.findall(value) or [""]
     digits, lengths = "".join(groups), [len(group) for group in groups]
     words = _WORD.findall(value) or [""]
-    before = text[max(0, span.start - _CONTEXT_CHARACTERS) : span.start].rjust(2)
-    after = text[span.end : span.end + _CONTEXT_CHARACTERS].ljust(2)
+    earlier = text[max(0, span.start - _CONTEXT_CHARACTERS) : span.start]
+    before = _SENTENCE_BREAK.split(earlier)[-1].rjust(2)
+    after = _SENTENCE_BREAK.split(text[span.end : span.end + _CONTEXT_CHARACTERS])[0].ljust(2)
     leading, following = _WORD.findall(before.lower())[-3:], _WORD.findall(after.lower())[:1]
     return [
         *(span.kind == kind for kind in KINDS),
@@ -86,6 +88,7 @@ def features(text: str, span: Span) -> list[int]:
         *(lengths[0], lengths[-1], min(lengths), max(lengths)),
         *(sum(map(len, words)), len(words[-1]), value[-1].isalpha(), int(digits[:1] or 0)),
         *map(value.count, (" ", ".", "-", "/", ":", "::", "(", ")", "[", "+", "@", "dot")),
+        *(len(separator.findall(value)) for separator in _SEPARATORS),
         *(len(set(digits)), _is_card(value), all(map(_is_octet, groups))),
         *map(_character_class, before[-2:] + after[:2]),
         any(word in CUES[span.kind] for word in leading),

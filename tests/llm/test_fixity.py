@@ -1,6 +1,7 @@
 """The pages are made up, and the damage to their archives is deliberate."""
 
 import gzip
+import tracemalloc
 from datetime import datetime
 from hashlib import sha256
 from io import BytesIO
@@ -69,6 +70,23 @@ def test_parts_of_a_damaged_file_add_up_to_the_whole(compressed):
         assert [stretch for part in parts for stretch in part] == whole
 
 
+@pytest.mark.parametrize("compressed", [True, False])
+def test_a_header_may_have_any_length(compressed):
+    member = compressed_record({"WARC-Target-URI": "u" * 70_000}, b"page", 1)
+    data = member if compressed else gzip.decompress(member)
+    [found] = stretches(BytesIO(data), len(data), compressed)
+    assert (len(found.headers["warc-target-uri"]), found.block) == (70_000, b"page")
+
+
+def test_a_file_gzipped_as_one_member_is_read_in_little_memory():
+    data = gzip.compress(gzip.decompress(record("a", "page " * 20_000)) * 500, 1)
+    tracemalloc.start()
+    sizes = [(found.part, len(found.block)) for found in stretches(BytesIO(data), len(data), True)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [(part, 100_000) for part in range(500)] and peak < 2_000_000
+
+
 def test_large_files_are_split_even_where_records_hold_records(spark, tmp_path):
     a, b, c = (record(name) for name in "abc")
     inner = gzip.decompress(a + b)
@@ -77,6 +95,7 @@ def test_large_files_are_split_even_where_records_hold_records(spark, tmp_path):
     files = {
         "small.warc.gz": a,
         "junk.warc.gz": bytes(2_500),
+        "joined.warc.gz": gzip.compress(inner * 9, 0) + c,
         "damaged.warc.gz": a + flipped(b, 300) + bytes(2_000) + c + a + b[:-9],
         "nested.warc.gz": a + compressed_record({}, b + c + a, 0) + c + b,
         "claimed.warc": gzip.decompress(record("claim", claim)) + inner + gzip.decompress(c + a),
@@ -85,7 +104,7 @@ def test_large_files_are_split_even_where_records_hold_records(spark, tmp_path):
         (tmp_path / name).write_bytes(data)
 
     whole = sorted(read_warc(spark, str(tmp_path)).collect())
-    assert sum(row.length for row in whole) == sum(map(len, files.values()))
+    assert sum(row.length for row in whole if not row.part) == sum(map(len, files.values()))
     assert sorted(read_warc(spark, str(tmp_path), split_bytes=800).collect()) == whole
 
 
@@ -101,6 +120,8 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
         "shortened": (a + b[:-9] + c, whole, whole),
         "absent": (a, a, None),
         "emptied": (a, a, b""),
+        "void": (b"",) * 3,
+        "inherited": (a + flipped(b, 300) + c,) * 3,
     }
     for name, versions in copies.items():
         for replica, data in zip("xyz", versions):
@@ -122,12 +143,40 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
         ("disputed", second, "y", "disputed", "x,z"),
         ("shortened", second, "x", "corrupt", "y,z"),
         *(("shortened", second, replica, "sound", "x") for replica in "yz"),
+        ("emptied", 0, "z", "empty", "x,y"),
+        *(("void", 0, replica, "empty", "") for replica in "xyz"),
+        *(("inherited", second, replica, "corrupt", "") for replica in "xyz"),
         ("shortened", third - 9, "x", "shifted", ""),
         *(("shortened", third, replica, "shifted", "") for replica in "yz"),
         *((file, 0, replica, "sound", "z") for file in ("absent", "emptied") for replica in "xy"),
     }
 
 
+def test_the_descent_finds_what_comparing_every_record_finds(spark, tmp_path):
+    random, whole = Random(2), b"".join(record(str(number)) for number in range(400))
+    places = {}
+    for file in ("a.warc.gz", "b.warc.gz", "c.warc.gz"):
+        original = flipped(whole, random.randrange(len(whole)))
+        for replica in "xyz":
+            data = original[: random.choice([None, None, -2_000])]
+            for _ in range(random.randrange(4)):
+                data = flipped(data, random.randrange(len(data)))
+            (tmp_path / replica).mkdir(exist_ok=True)
+            (tmp_path / replica / file).write_bytes(data)
+            for found in stretches(BytesIO(data), len(data), True):
+                held = places.setdefault((file, found.offset), {})
+                held[replica] = found.headers and found.sha256
+
+    expected = [
+        (*place, replica)
+        for place, held in places.items()
+        for replica in held
+        if not held[replica] or list(held.values()) != [held[replica]] * 3
+    ]
+    report = audit_folders(spark, {name: str(tmp_path / name) for name in "xyz"})
+    assert sorted(report.select("file", "offset", "replica").collect()) == sorted(expected)
+
+
 def test_only_mismatching_branches_are_compared(spark, monkeypatch):
     compared, compare = [], fixity._compared
 

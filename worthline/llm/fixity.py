@@ -23,7 +23,8 @@ _PLACE = ["file", "node"]
 class Trees:
     """The stored ``levels`` of each replica's tree for each file, from the records to the roots.
 
-    Every level has ``replica``, ``file``, ``node``, its ``sha256`` and the ``parent`` node.
+    Every level has ``replica``, ``file``, ``node``, its ``sha256``, the number of ``unreadable``
+    stretches under it and the ``parent`` node.
     """
 
     replicas: Sequence[str]
@@ -31,12 +32,15 @@ class Trees:
 
 
 def audit_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """Hash all WARC files of each named replica's folder, and ``audit`` them."""
+    """Hash all WARC files of each named replica's folder, and ``audit`` them.
+
+    Records that were gzipped together can't be repaired apart, and are audited as their first.
+    """
     records = stack(
         read_warc(spark, folder, blocks=False).withColumn("replica", F.lit(replica))
         for replica, folder in folders.items()
     )
-    return audit(build_trees(records, list(folders)))
+    return audit(build_trees(records.where(F.col("part") == 0), list(folders)))
 
 
 def build_trees(
@@ -55,6 +59,7 @@ def build_trees(
         records.where(F.col("replica").isin(*replicas))
         .select("replica", "file", F.col("offset").alias("node"), *details)
         .dropna(subset=_PLACE)
+        .withColumn("unreadable", (~F.col("readable").eqNullSafe(True)).cast("long"))
     )
     levels = [_stored(leaves, range_bytes)]
     last = (levels[0].agg(F.max("parent")).first()[0] or 0) * fanout
@@ -65,12 +70,14 @@ def build_trees(
 
 
 def audit(trees: Trees) -> DataFrame:
-    """Compare the roots of each file, and follow only differing branches down to the records.
+    """Compare the roots of each file, and follow only differing or damaged branches downwards.
 
-    A file whose roots agree has one row with the ``finding`` "identical" and its root as
-    ``sha256``. Of other files, each record that not all replicas hold at its offset has a row for
-    every replica that does hold it, which names the replicas ``lacking`` these bytes altogether:
+    A sound file whose roots agree has one row with the ``finding`` "identical" and its root as
+    ``sha256``. Of other files, each stretch that is unreadable, even alike in all replicas, or that
+    not all hold at its offset has a row for every replica that does hold it. That row names the
+    replicas ``lacking`` these bytes altogether:
 
+    - "empty": the file has no bytes;
     - "corrupt": the bytes aren't a sound record;
     - "shifted": all replicas hold the record, but damage before it has moved it in some;
     - "outvoted": more replicas hold another sound record at this offset;
@@ -104,13 +111,16 @@ def _hashed(children: DataFrame, height: int) -> DataFrame:
 
     ordered = F.sort_array(F.array_distinct(F.collect_list(F.struct("node", "sha256"))))
     digest = F.sha2(F.concat_ws(",", F.lit(height), F.transform(ordered, spelled)), 256)
-    nodes = children.groupBy("replica", "file", "parent").agg(F.unhex(digest).alias("sha256"))
+    nodes = children.groupBy("replica", "file", "parent").agg(
+        F.unhex(digest).alias("sha256"), F.sum("unreadable").alias("unreadable")
+    )
     return nodes.withColumnRenamed("parent", "node")
 
 
 def _compared(nodes: DataFrame, n_replicas: int) -> DataFrame:
     holders = F.collect_set(F.when(F.isnotnull("sha256"), F.col("replica")))
-    agreed = (F.size(holders) == n_replicas) & (F.min("sha256") == F.max("sha256"))
+    is_alike = (F.size(holders) == n_replicas) & (F.min("sha256") == F.max("sha256"))
+    agreed = is_alike & (F.sum("unreadable") == 0)
     return nodes.groupBy(*_PLACE).agg(agreed.alias("agreed"), F.min("sha256").alias("sha256"))
 
 
@@ -121,7 +131,8 @@ def _judged(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
     is_sound = F.col("readable").eqNullSafe(True)
     votes, rivals = F.col("votes"), Window.partitionBy(*_PLACE)
     finding = (
-        F.when(~is_sound, "corrupt")
+        F.when(F.col("length") == 0, "empty")
+        .when(~is_sound, "corrupt")
         .when(F.size(lacking) == 0, "shifted")
         .when(votes < F.col("most"), "outvoted")
         .when(F.count_if(votes == F.col("most")).over(rivals) > votes, "disputed")

@@ -26,7 +26,7 @@ from worthline.sources.folders import Folders
 from worthline.sources.stores import open_store
 
 _RECORD_FIELDS = """
-    file string, offset long, length long, sha256 binary, readable boolean,
+    file string, offset long, length long, sha256 binary, part long, readable boolean,
     record_id string, record_type string, target_uri string, block binary
 """
 _SPLIT = ["uri", "end"]
@@ -45,7 +45,8 @@ def write_warc(
 
     A null page is stored as an empty one, a null ``url`` as "about:blank", and white space in a URL
     percent-encoded. The record id follows from ``page_id`` and the URL, so repeated rows give equal
-    records. Other columns are left out, and an empty table gives an empty folder.
+    records. A page of any length is one record, even beyond ``file_bytes``. Other columns are left
+    out, and an empty table gives an empty folder.
     """
     folders = Folders(pages.sparkSession, folder)
     root = folders.root
@@ -91,8 +92,9 @@ def read_warc(
 
     It has the ``file`` within the folder, the ``offset``, ``length`` and ``sha256`` of the stored
     bytes, the main headers and, if ``blocks``, the content. Damage doesn't stop the reading: the
-    bytes up to the next sound record make one row that is not ``readable``. A file without bytes
-    has no rows, just like an absent one.
+    bytes up to the next sound record make one row that is not ``readable``, and so does a file
+    without bytes. Records that were gzipped together share their member's offset, length and hash,
+    and are numbered from 0 by ``part``.
 
     A file of more than ``split_bytes`` is read by several tasks, and its rows are stored in the
     shared folder. They are the same rows that one task would have found.
@@ -108,25 +110,36 @@ def read_warc(
             _, path = open_store(unquote(uri))
             with store.open_input_file(path) as file:
                 name, buffered = path.removeprefix(f"{top}/"), io.BufferedReader(file, 2**20)
-                found = stretches(buffered, file.size(), uri.endswith(".gz"), start, end)
-                for *place, headers, block in found:
+                found = stretches(buffered, file.size(), uri.endswith(".gz"), start, end, blocks)
+                for *place, headers, block, part in found:
                     described = (headers is not None, *map((headers or {}).get, _HEADERS))
-                    yield uri, end, name, *place, *described, block if blocks else None
+                    yield uri, end, name, *place, part, *described, block
 
     def records_of(splits: DataFrame) -> DataFrame:
         fields = f"uri string, end long, {_RECORD_FIELDS}"
         return map_partitions(splits, fields, read, 64 if blocks else 4_096)
 
-    listing = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    whole = ("_metadata.file_path AS uri", "0L AS start", "length AS end")
-    files = listing.format("binaryFile").load(root).selectExpr(*whole)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
+    listing = reader.format("binaryFile").load(root)
+    files = listing.selectExpr("_metadata.file_path AS uri", "0L AS start", "length AS end")
     is_large = F.col("end") > split_bytes
+    n_scanned, n_large = files.agg(F.count("*"), F.count_if(is_large)).first()
     records = records_of(files.where(~is_large))
-    if files.where(is_large).count():
+    if len(listed := listing.inputFiles()) > n_scanned:
+        records = records.unionByName(records_of(_empty_files(listed, files)))
+    if n_large:
         records = records.unionByName(_in_splits(files.where(is_large), split_bytes, records_of))
     return records.drop(*_SPLIT, *([] if blocks else ["block"]))
 
 
+def _empty_files(listed: list[str], scanned: DataFrame) -> DataFrame:
+    """Spark lists a file without bytes, but leaves it out of the scan."""
+    names = scanned.sparkSession.createDataFrame(pa.table({"uri": listed}))
+    key = F.regexp_replace("uri", "/+", "/").alias("key")
+    empty = names.select("uri", key).join(scanned.select(key), "key", "left_anti")
+    return empty.selectExpr("uri", "0L AS start", "0L AS end")
+
+
 def _in_splits(
     files: DataFrame, split_bytes: int, records_of: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Records of the WARC format (ISO 28500), plain or each in a gzip member of its own."""
+"""Records of the WARC format (ISO 28500), plain or in gzip members."""
 
 from __future__ import annotations
 
 import hashlib
+import io
+import math
 import re
 import zlib
 from base64 import b32encode
@@ -13,19 +15,27 @@ _GZIP_START = b"\x1f\x8b\x08"
 _PLAIN_START = b"WARC/1."
 _GZIP_WINDOW = 31
 _BLANK_LINE = b"\r\n\r\n"
-_HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]++\r\n)*+)\r\n")
+_FIRST_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
+_HEADER_LINE = re.compile(rb"([^:\r\n]*+):?([^\r\n]*+)\r\n")
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 4_096
-_LONGEST_HEAD = 65_536
+_BLOCK_BYTES = 2**20
+
+_Record = tuple[dict[str, str], bytes | None]
 
 
 class Stretch(NamedTuple):
-    """Stored bytes and their SHA-256. They have no headers or block unless they are a record."""
+    """Stored bytes and their SHA-256. They have no headers or block unless they are a record.
+
+    Records in the same gzip member share its stored bytes, and are told apart by their ``part``.
+    """
 
     offset: int
     length: int
     sha256: bytes
     headers: dict[str, str] | None = None
     block: bytes | None = None
+    part: int = 0
 
 
 def compressed_record(headers: Mapping[str, str], block: bytes, level: int) -> bytes:
@@ -37,74 +47,139 @@ def compressed_record(headers: Mapping[str, str], block: bytes, level: int) -> b
 
 
 def stretches(
-    file: BinaryIO, size: int, compressed: bool, start: int = 0, end: int | None = None
+    file: BinaryIO,
+    size: int,
+    compressed: bool,
+    start: int = 0,
+    end: int | None = None,
+    blocks: bool = True,
 ) -> Iterator[Stretch]:
     """Divide the bytes of a file into sound records and the unreadable stretches between them.
 
     A part of the file begins with the first sound record from ``start`` on, or with the file
-    itself, and lasts until the first one from ``end`` on. One record at a time is held in memory.
+    itself, and lasts until the first one from ``end`` on. Records are streamed, also out of a gzip
+    member that holds many, and without ``blocks`` only their headers are held in memory. A file
+    without bytes is one unreadable stretch.
     """
+
+    def sound_at(offset: int) -> tuple[Stretch | None, int]:
+        if compressed:
+            return _member_at(file, offset, blocks)
+        return _plain_at(file, offset, size, blocks)
+
     marker, end = _GZIP_START if compressed else _PLAIN_START, size if end is None else end
-    while 0 < start < end and not _record_at(file, start, size, compressed):
+    while 0 < start < end and not sound_at(start)[0]:
         start = _find(file, marker, start + 1, end)
-    if start >= end:
+    if start >= end and size:
         return
     done = offset = start
     while offset < size:
-        if not (record := _record_at(file, offset, size, compressed)):
+        record, count = sound_at(offset)
+        if not record:
             offset = _find(file, marker, offset + 1, size)
             continue
         if offset >= end:
             break
         if done < offset:
             yield _unreadable(file, done, offset)
-        yield record
+        if count == 1:
+            yield record
+        else:
+            for part, (headers, block) in enumerate(_Member(file, offset).records(blocks)):
+                yield record._replace(headers=headers, block=block, part=part)
         done = offset = offset + record.length
-    if done < offset:
+    if done < offset or not size:
         yield _unreadable(file, done, offset)
 
 
-def _record_at(file: BinaryIO, offset: int, size: int, compressed: bool) -> Stretch | None:
-    file.seek(offset)
-    stored, content = _member(file) if compressed else (b"", file.read(_LONGEST_HEAD))
-    if not (head := _HEAD.match(content)):
-        return None
-    lines = (line.partition(":") for line in head[1].decode(errors="replace").split("\r\n"))
-    headers = {name.lower(): value.strip() for name, _, value in lines if name}
-    if not re.fullmatch(r"[0-9]{1,18}", length := headers.get("content-length", "")):
-        return None
-    end = head.end() + int(length)
-    if not compressed and offset + end < size:
-        file.seek(offset)
-        stored = content = file.read(end + len(_BLANK_LINE))
-    block = content[head.end() : end]
-    if content[end:] != _BLANK_LINE or not _digest_holds(headers, block):
-        return None
-    return Stretch(offset, len(stored), hashlib.sha256(stored).digest(), headers, block)
+class _Member(io.RawIOBase):
+    """Inflates a gzip member as it is read, and hashes its stored bytes up to ``end``."""
 
+    def __init__(self, file: BinaryIO, offset: int):
+        self.end, self.digest = offset, hashlib.sha256()
+        self._file, self._inflater = file, zlib.decompressobj(_GZIP_WINDOW)
 
-def _member(file: BinaryIO) -> tuple[bytes, bytes]:
-    """Read one gzip member, stored and inflated. A damaged one gives no bytes."""
-    inflater, stored, content = zlib.decompressobj(_GZIP_WINDOW), bytearray(), []
-    try:
-        while not inflater.eof and (more := file.read(_READ_BYTES)):
-            stored += more
-            content.append(inflater.decompress(more))
-    except zlib.error:
-        return b"", b""
-    length = len(stored) - len(inflater.unused_data)
-    return (bytes(stored[:length]), b"".join(content)) if inflater.eof else (b"", b"")
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflater, content = self._inflater, b""
+        while not (content or inflater.eof):
+            self._file.seek(self.end)
+            if not (stored := self._file.read(_READ_BYTES)):
+                raise zlib.error("the member is cut off")
+            content = inflater.decompress(stored, len(buffer))
+            unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            self.digest.update(used := stored[: len(stored) - len(unread)])
+            self.end += len(used)
+        buffer[: len(content)] = content
+        return len(content)
+
+    def records(self, blocks: bool) -> Iterator[_Record | None]:
+        """Read the member's records, and None where it holds anything else."""
+        stream = io.BufferedReader(self)
+        try:
+            while stream.peek(1):
+                yield _read_record(stream, blocks)
+        except zlib.error:
+            yield None
+
+
+def _member_at(file: BinaryIO, offset: int, blocks: bool) -> tuple[Stretch | None, int]:
+    """Check a whole member. If it is sound, return its first record and the number of all."""
+    member, first, count = _Member(file, offset), None, 0
+    for record in member.records(blocks):
+        if not record:
+            return None, 0
+        first, count = first or record, count + 1
+    return first and Stretch(offset, member.end - offset, member.digest.digest(), *first), count
+
+
+def _plain_at(file: BinaryIO, offset: int, size: int, blocks: bool) -> tuple[Stretch | None, int]:
+    file.seek(offset)
+    if not (record := _read_record(file, blocks, size - offset)):
+        return None, 0
+    end = file.tell()
+    return Stretch(offset, end - offset, _sha256(file, offset, end), *record), 1
 
 
-def _digest_holds(headers: Mapping[str, str], block: bytes) -> bool:
-    """Check a block digest in hex or Base32. A record needn't have one of a known algorithm."""
+def _read_record(stream: BinaryIO, blocks: bool, most_bytes: float = math.inf) -> _Record | None:
+    """Read one record if it is sound. A digest of a known kind, in hex or Base32, must hold."""
+    headers = _read_headers(stream)
+    length = headers.get("content-length", "")
+    if not re.fullmatch(r"[0-9]{1,18}", length) or (unread := int(length)) > most_bytes:
+        return None
     algorithm, _, stated = headers.get("warc-block-digest", "").lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
-    digest = hashlib.new(algorithm, block).digest()
-    if stated == digest.hex():
-        return True
-    return stated.rstrip("=") == b32encode(digest).decode().lower().rstrip("=")
+    digest, pieces = hashlib.new(algorithm if algorithm in _DIGESTS else "sha1"), []
+    while piece := stream.read(min(unread, _BLOCK_BYTES)):
+        digest.update(piece)
+        pieces += [piece] if blocks else []
+        unread -= len(piece)
+    digest_holds = (
+        algorithm not in _DIGESTS
+        or stated == digest.hexdigest()
+        or stated.rstrip("=") == b32encode(digest.digest()).decode().lower().rstrip("=")
+    )
+    if not digest_holds or stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
+        return None
+    return headers, b"".join(pieces) if blocks else None
+
+
+def _read_headers(stream: BinaryIO) -> dict[str, str]:
+    """Read a head of any length up to its blank line. A damaged one has no headers."""
+    headers, line = {}, bytearray()
+    if stream.read(len(_FIRST_LINES[0])) not in _FIRST_LINES:
+        return {}
+    while (piece := stream.readline(_READ_BYTES)) and b"\0" not in piece:
+        line += piece
+        if line == b"\r\n":
+            return headers
+        if line.endswith(b"\n"):
+            if not (header := _HEADER_LINE.fullmatch(line)):
+                break
+            name, value = (text.decode(errors="replace") for text in header.groups())
+            headers[name.lower()], line = value.strip(), bytearray()
+    return {}
 
 
 def _find(file: BinaryIO, marker: bytes, offset: int, size: int) -> int:
@@ -116,8 +191,12 @@ def _find(file: BinaryIO, marker: bytes, offset: int, size: int) -> int:
 
 
 def _unreadable(file: BinaryIO, start: int, end: int) -> Stretch:
+    return Stretch(start, end - start, _sha256(file, start, end))
+
+
+def _sha256(file: BinaryIO, start: int, end: int) -> bytes:
     file.seek(start)
     digest = hashlib.sha256()
     for offset in range(start, end, _READ_BYTES):
         digest.update(file.read(min(_READ_BYTES, end - offset)))
-    return Stretch(start, end - start, digest.digest())
+    return digest.digest()

@@ -1,14 +1,21 @@
 """Every credential here is random and made up for the tests."""
 
+import re
 import string
 from hashlib import sha256
 from random import Random
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import TEXTS, assert_no_python, frame, prose
 from worthline.llm import secret_scan
-from worthline.llm.secret_scan import common_words, find_candidates, fit_forest, judge, scan
+from worthline.llm.frames import read_table
+from worthline.llm.queries import leaked_secrets
+from worthline.llm.secret_examples import default_forest, made_up_findings
+from worthline.llm.secret_scan import common_words, find_candidates, fit_forest, judge, redact, scan
 
 FILES = f"{TEXTS}, path string"
 REVIEWED = "path string, value string, before string, after string, is_secret boolean"
@@ -57,8 +64,8 @@ def test_candidates_know_their_places(spark):
 def test_dictionary_coverage_counts_each_letter_once(spark):
     values = {"GardenStone": 11, "riverstonex9": 10, "stones": 6, "": 0, "x" * 58 + "ones": 4}
     table = frame(spark, [(value,) for value in values], "value string")
-    covered = table.select("value", secret_scan._letters_in_words([*WORDS, "ones"]))
-    assert dict(covered.collect()) == values
+    covered = F.expr(secret_scan._letters_in_words([*WORDS, "ones"], "value"))
+    assert dict(table.select("value", covered).collect()) == values
 
 
 def test_the_dictionary_holds_the_most_frequent_words(spark):
@@ -89,3 +96,98 @@ def test_a_forest_without_false_alarms_to_learn_from_removes_nothing(spark):
     findings = reviewed(spark, 5)
     for examples in (findings.limit(0), findings.where("is_secret")):
         assert {row.score for row in judge(findings, fit_forest(examples)).collect()} == {1.0}
+
+
+def test_aligned_and_short_passwords_are_candidates(spark):
+    lines = ['password =        "a1"', "the_production_database_passwd    : x9!", "note: pwd=7"]
+    found = find_candidates(frame(spark, [(n, line, "") for n, line in enumerate(lines)], FILES))
+    assert [row.value for row in found.orderBy("doc_id").collect()] == ["a1", "x9!", "7"]
+
+
+def test_the_sql_votes_like_the_fitted_trees(spark, monkeypatch):
+    def keeping(classifier, rows):
+        models.append(fit(classifier, rows))
+        return models[0]
+
+    models, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", keeping)
+    findings = made_up_findings(spark, WORDS, 520)
+    forest = fit_forest(findings, WORDS, trees=4, depth=4, max_findings=200)
+    features = array_to_vector(F.expr(secret_scan._features(forest.dictionary)))
+    judged = judge(findings.withColumns({"features": features, "a.b": F.lit(1)}), forest).collect()
+    trees = models[0].trees
+    votes = [sum(tree.predict(row.features) for tree in trees) / 4 for row in judged[:130]]
+    assert [row.score for row in judged[:130]] == votes and 0.5 in votes
+
+
+def test_redaction_masks_what_a_scan_reports_even_on_a_tied_vote(spark):
+    split = secret_scan.Forest(WORDS, ["0", "if(features[0] <= 5, 1, 0)"])
+    texts = ["é pwd='a1b2' key=toolong; TOKEN: x", "é pwd='a1b2' key=toolong; TOKEN: x", None, ""]
+    docs = frame(spark, [(None, t, None, 1, 2) for t in texts], f"{FILES}, gaps int, `a.b` int")
+    masked = "é pwd='[SECRET]' key=toolong; TOKEN: [SECRET]"
+    redacted = redact(docs, split)
+    assert_no_python(redacted)
+    assert redacted.collect() == [(None, t, None, 1, 2) for t in (masked, masked, None, "")]
+    assert sorted(row.start for row in scan(docs, split).collect()) == [7, 33]
+
+
+# The commonest false alarms, and then forms that the default forest was never shown. In braces
+# stand the length and alphabet of a random value.
+FALSE_ALARMS = (
+    '<img src="data:image/png;base64,{90b}">',
+    '"integrity": "sha512-{86b}=="',
+    "https://video.example/watch?v={11a}",
+    "https://docs.example/document/d/{44a}/edit",
+    "ssh-rsa AAAAB3NzaC1yc2E{200b} jo@laptop",
+)
+UNSEEN_HARMLESS = (
+    "Donate to wallet 1{33a} today.",
+    "The file is pinned as Qm{44a} now.",
+    "image: registry.example/app@sha256:{64x}",
+    '<script nonce="{24b}">',
+    "Content-Type: multipart/mixed; boundary={28a}",
+    "traceparent: 00-{32x}-{16x}-01",
+    "Your tracking number is 1Z{20x}.",
+    "background: url(/static/media/{22a}.png)",
+    "password = os.environ",
+    "fingerprint {40x} was shown",
+)
+UNSEEN_SECRETS = (
+    'db_password      =     "{14a}"',
+    "smtp_pass: {6a}7",
+    "export STRIPE=sk_live_{24a}",
+    "push with glpat-{20a} next",
+    "amqp://guest:{16a}@queue.example/",
+    '{{"client_secret":"{32a}"}}',
+    "X-Api-Key: {32x}",
+    "aws_secret_access_key = {40b}",
+    "wifi passphrase='{12a}'",
+    "log in with hf_{34a} first",
+)
+
+
+def test_the_default_forest_judges_forms_that_it_has_not_seen(spark):
+    random, letters = Random(6), string.ascii_letters + string.digits
+    alphabets = {"a": letters, "b": letters + "+/", "x": "0123456789abcdef"}
+
+    def value(match):
+        return "".join(random.choices(alphabets[match[2]], k=int(match[1])))
+
+    kinds = (FALSE_ALARMS, UNSEEN_HARMLESS, UNSEEN_SECRETS)
+    forms = [form for kind in kinds for form in kind] * 20
+    rows = [(n, re.sub(r"\{(\d+)(\w)\}", value, form), "") for n, form in enumerate(forms)]
+    docs = frame(spark, rows, FILES)
+    found = scan(docs, default_forest(docs)).collect()
+    reported = [forms[n] for n in {row.doc_id for row in found}]
+    known, harmless, secrets = (sum(f in kind for f in reported) / len(kind) / 20 for kind in kinds)
+    assert known <= 0.02 and harmless <= 0.1 and secrets >= 0.9
+
+
+def test_the_report_finds_the_tokens_in_the_documents_and_nothing_else(spark, data_dir):
+    expected = {
+        (row.doc_id, *match.span(1))
+        for row in read_table(spark, data_dir / "sf0.1", "documents").collect()
+        for match in re.finditer(r'(?i)token = "(\w+)"', row.text)
+    }
+    found = leaked_secrets(spark, data_dir / "sf0.1").select("doc_id", "start", "end")
+    assert expected and set(map(tuple, found.collect())) == expected

@@ -18,6 +18,7 @@ from worthline.llm import (
     mixing,
     pii,
     quality,
+    secret_scan,
     sharding,
     whitening,
     word_bpe,
@@ -25,6 +26,7 @@ from worthline.llm import (
 from worthline.llm.frames import read_table
 from worthline.llm.pii_examples import planted_examples
 from worthline.llm.pii_spans import KINDS
+from worthline.llm.secret_examples import default_forest
 from worthline.llm.shingles import Similarity
 from worthline.llm.vocabulary import Vocabulary
 from worthline.session import scratch_folder
@@ -33,11 +35,13 @@ SHARDS = 64
 FOLDS = 5
 GRID_STEPS = 256
 COMPONENTS = 4
+NEARLY_EVEN = mixing.Mixture(entropy_share=0.9999)
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word counts, its removed lines by rule, and whether it is kept."""
-    return quality.assess(_texts(spark, folder)).select(
+    texts = _texts(spark, folder)
+    return quality.assess(texts, frequent=quality.frequent_lines(texts)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "n_navigation_lines", "n_boilerplate_lines"),
         *("n_punctuation_lines", "lost_share"),
@@ -111,11 +115,17 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def temperature_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every reading of a document in a flattened mix that is as large as the corpus."""
-    mixed = mixing.mix(read_table(spark, folder, "documents"))
+    """Every reading of a document in a nearly even mix that is as large as the corpus."""
+    mixed = mixing.mix(read_table(spark, folder, "documents"), NEARLY_EVEN)
     return mixed.select("doc_id", "source", "weight", "epoch", "block", "position", "n_tokens")
 
 
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every secret in the documents, whose source stands in for a path."""
+    docs = read_table(spark, folder, "documents")
+    return secret_scan.scan(docs, default_forest(docs), path="source")
+
+
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable vector's first four whitened coordinates, once it is rounded down to a grid.
 

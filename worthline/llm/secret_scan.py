@@ -19,6 +19,8 @@ from worthline.llm.frames import training_sample
 from worthline.operators.rows import with_columns_once
 from worthline.session import measured_checkpoint
 
+MASK = "[SECRET]"
+
 # Words of identifiers and placeholders, which every dictionary includes.
 CODE_WORDS = tuple(
     """
@@ -29,10 +31,21 @@ CODE_WORDS = tuple(
     """.split()
 )
 
-_ASSIGNED = r"""[:=][ \t]{0,3}+(?:["'][^\s"']{8,}+|[^\s"',;:=?&@()<>]{8,}+)"""
-_TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
-_CANDIDATE = f"{_ASSIGNED}|{_TOKEN_CHARACTER}{{20,}}+"
-_ASSIGNMENT = r"""^[:=][ \t]*["']?"""
+_KEY_WORD = "(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key)"
+_NAME_END = r"""["']?[ \t]*+"""
+_SIGN = r"[:=][ \t]*+"
+_QUOTED, _BARE = r"""["'][^\s"']""", r"""[^\s"',;:=?&@()<>]"""
+# A name that is assigned to is left as the context of its value, however long it is.
+_NO_NAME = f"(?!(?<={_KEY_WORD}){_NAME_END}[:=])"
+_TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+_CANDIDATE = "|".join(
+    [
+        f"{_KEY_WORD}{_NAME_END}{_SIGN}(?:{_QUOTED}++|{_BARE}++)",
+        f"{_SIGN}(?:{_QUOTED}{{8,}}+|{_BARE}{{8,}}+{_NO_NAME})",
+        _TOKEN + _NO_NAME,
+    ]
+)
+_ASSIGNMENT = f"""^(?:{_KEY_WORD}{_NAME_END})?{_SIGN}["']?"""
 _CONTEXT_CHARACTERS = 40
 
 # Patterns whose matches in a value are counted: classes of characters, then transitions.
@@ -41,18 +54,23 @@ _COUNTED = (
     *("[a-z](?=[A-Z])|[A-Z](?=[a-z])", "[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
     *("(?i)[aeiou](?=[b-df-hj-np-tv-z])", r"(.)(?=\1)"),
 )
-# Patterns that are looked for in the path and among the neighbouring words.
+# Patterns that are looked for, in lower case, in the path, the neighbouring words and the value.
 _SOUGHT = (
     ("path", "test|example|sample|fixture|mock|docs?/|readme"),
     ("path", r"\.env|config|settings|credential|secret|deploy"),
     ("path", r"lock|\.sum$|\.min\.|vendor"),
-    ("before", r"(key|token|secret|passw(or)?d|pwd|bearer|credentials?)\W*$"),
+    ("before", rf"({_KEY_WORD}|bearer|basic|credentials?)( is)?\W*$"),
     ("before", "auth|private|login|access"),
     ("before", r"(sha\d*|md5|hash|digest|checksum|commit|etag|integrity|id)\W*$"),
-    ("before", "example|sample|dummy|fake|public"),
+    ("before", "example|sample|dummy|fake"),
+    ("before", r"pub(lic)?[ _-]?key|ssh-\w+ $|base64,$"),
+    ("before", r"[?&]\w+=$"),
     ("before", r"""[:=]\s*["']?$"""),
     ("after", "example|placeholder|replace"),
     ("after", "^@"),
+    ("value", "^(akia|aiza|gh[opsru]_|github_pat_|glpat-|hf_|npm_|[rs]k[_-]|xox[abprs]-)"),
+    ("value", r"^(sha\d+[:-]|data:|(\w+:)?//)"),
+    ("value", "^[$<{%]"),
 )
 
 
@@ -65,7 +83,11 @@ class Forest:
 
 
 def common_words(docs: DataFrame, size: int = 4_000) -> list[str]:
-    """Count the words of 3 to 10 letters from a to z in all texts, and return the most frequent."""
+    """Count the words of 3 to 10 letters from a to z in all texts, and return the most frequent.
+
+    ``size`` bounds the dictionary, which becomes part of the plan. It drops no candidate, but a
+    name made of rarer words looks more random to the forest than it is.
+    """
     word = F.explode(F.regexp_extract_all("text", F.lit("[a-z]{3,}+"), 0)).alias("word")
     counts = docs.select(word).where(F.length("word") <= 10).groupBy("word").count()
     return [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
@@ -74,35 +96,19 @@ def common_words(docs: DataFrame, size: int = 4_000) -> list[str]:
 def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
     """Return what might be a secret in each whole text, for a review or for ``scan``.
 
+    That is any value assigned to a name that ends like a credential's, any other assigned value of
+    eight characters or more, and any unbroken token of twenty or more.
+
     A row has ``doc_id``, ``path``, the ``value``, its ``start`` and ``end`` in code points (the end
     excluded), and the text ``before`` and ``after`` it up to the neighbouring candidates.
     """
     texts = docs.select("doc_id", F.col(path).alias("path"), "text")
-    cut = with_columns_once(
-        texts.where(F.col("text").rlike(_CANDIDATE)),
-        version=F.xxhash64("text"),
-        matches=F.regexp_extract_all("text", F.lit(_CANDIDATE), 0),
-        gaps=F.split("text", _CANDIDATE),
-    )
-    parts = F.transform(
-        "matches",
-        lambda match, n: F.struct(
-            n.alias("number"),
-            match.alias("match"),
-            (F.length(F.get("gaps", n)) + F.length(match)).alias("advance"),
-            F.right(F.get("gaps", n), F.lit(_CONTEXT_CHARACTERS)).alias("before"),
-            F.left(F.get("gaps", n + 1), F.lit(_CONTEXT_CHARACTERS)).alias("after"),
-        ),
-    )
+    cut = _with_cuts(texts.where(_may_hold_candidates()).withColumn("version", F.xxhash64("text")))
     document = ["doc_id", "path", "version"]
-    found = cut.select(*document, F.inline(parts)).distinct()
+    found = cut.select("doc_id", "version", F.inline(_candidates())).distinct()
     end = F.sum("advance").over(Window.partitionBy(*document).orderBy("number"))
-    value = F.regexp_replace("match", _ASSIGNMENT, "")
-    before = F.concat("before", F.regexp_extract("match", _ASSIGNMENT, 0))
-    return found.select(
-        *("doc_id", "path", value.alias("value"), (end - F.length(value)).alias("start")),
-        *(end.alias("end"), before.alias("before"), "after"),
-    )
+    start = (end - F.length("value")).alias("start")
+    return found.select("doc_id", "path", "value", start, end.alias("end"), "before", "after")
 
 
 def fit_forest(
@@ -122,23 +128,22 @@ def fit_forest(
         reviewed.dropna(subset=["value", "is_secret"]), max_findings, *reviewed.columns
     )
     rows, measured = measured_checkpoint(
-        _with_features(sample, words).select(
-            array_to_vector(F.col("features")).alias("features"),
+        sample.select(
+            array_to_vector(F.expr(_features(words))).alias("features"),
             F.col("is_secret").cast("double").alias("label", metadata=_two_classes()),
         ),
         count=F.count("*"),
     )
     if not measured["count"]:
         return Forest(words, ["1"])
-    model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0).fit(rows)
+    shape = {"numTrees": trees, "maxDepth": depth, "featureSubsetStrategy": "onethird"}
+    model = RandomForestClassifier(**shape, seed=0).fit(rows)
     return Forest(words, [_as_sql(iter(t.toDebugString.splitlines()[1:])) for t in model.trees])
 
 
 def judge(candidates: DataFrame, forest: Forest) -> DataFrame:
     """Add or replace ``score``, the share of the trees that take a candidate for a secret."""
-    votes = F.expr(f"array({', '.join(forest.trees)})")
-    score = F.aggregate(votes, F.lit(0), lambda total, vote: total + vote) / len(forest.trees)
-    return _with_features(candidates, forest.dictionary).withColumn("score", score).drop("features")
+    return candidates.withColumn("score", F.expr(_score(forest)))
 
 
 def scan(docs: DataFrame, forest: Forest, path: str = "path", min_score: float = 0.5) -> DataFrame:
@@ -146,9 +151,9 @@ def scan(docs: DataFrame, forest: Forest, path: str = "path", min_score: float =
 
     The secret itself is left out. Its ``fingerprint`` shows where the same one occurs again.
 
-    Null and empty texts have no secrets, a null path counts as empty, and a null ``doc_id`` is
-    reported as it is. Repeated rows are reported once. Other columns are left out, and an empty
-    table gives an empty one.
+    Texts of any length are scanned to their end, and a tied vote is a secret. Null and empty texts
+    have none, a null path counts as empty, and a null ``doc_id`` is reported as it is. Repeated
+    rows are reported once. Other columns are left out, and an empty table gives an empty one.
     """
     judged = judge(find_candidates(docs, path), forest)
     secrets = with_columns_once(judged, score=F.col("score")).where(F.col("score") >= min_score)
@@ -156,19 +161,82 @@ def scan(docs: DataFrame, forest: Forest, path: str = "path", min_score: float =
     return secrets.select("doc_id", "path", "start", "end", fingerprint, "score")
 
 
-def _with_features(candidates: DataFrame, dictionary: Sequence[str]) -> DataFrame:
-    length = F.greatest(F.length("value"), F.lit(1))
+def redact(
+    docs: DataFrame, forest: Forest, path: str = "path", min_score: float = 0.5
+) -> DataFrame:
+    """Put ``MASK`` in each ``text`` in the place of the secrets that ``scan`` reports.
+
+    A row's candidates are judged within that row, so nothing is shuffled. Every row and other
+    column stays, and a text without candidates, null or empty too, is left as it is.
+    """
+    # Columns travel under their positions, so that their names can be anything.
+    places = {f"_{place}": name for place, name in enumerate(docs.columns)}
+    cut = _with_cuts(docs.select("*", "text", path).toDF(*places, "text", "path"))
+    scores = F.expr(f"transform(candidates, c -> {_score(forest, 'c.')})")
+    judged = with_columns_once(cut.withColumn("candidates", _candidates()), scores=scores)
+
+    def with_gap(match: Column, n: Column) -> Column:
+        masked = F.concat(F.regexp_extract(match, _ASSIGNMENT, 0), F.lit(MASK))
+        shown = F.when(F.get("scores", n) >= min_score, masked).otherwise(match)
+        return F.concat(shown, F.get("gaps", n + 1))
+
+    text = F.concat(F.get("gaps", 0), F.concat_ws("", F.transform("matches", with_gap)))
+    columns = (text if name.lower() == "text" else place for place, name in places.items())
+    return judged.select(*columns).toDF(*docs.columns)
+
+
+def _may_hold_candidates() -> Column:
+    """Most texts fail this test, which costs a fraction of the whole pattern."""
+    return F.col("text").contains(":") | F.col("text").contains("=") | F.col("text").rlike(_TOKEN)
+
+
+def _with_cuts(texts: DataFrame) -> DataFrame:
+    """Cut each text into the pattern's ``matches`` and the ``gaps`` around them."""
+    gaps = F.when(_may_hold_candidates(), F.split("text", _CANDIDATE)).otherwise(F.array("text"))
+    matches = F.when(F.size("gaps") > 1, F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
+    return with_columns_once(with_columns_once(texts, gaps=gaps), matches=matches)
+
+
+def _candidates() -> Column:
+    def described(match: Column, n: Column) -> Column:
+        gap, assignment = F.get("gaps", n), F.regexp_extract(match, _ASSIGNMENT, 0)
+        return F.struct(
+            "path",
+            n.alias("number"),
+            F.regexp_replace(match, _ASSIGNMENT, "").alias("value"),
+            (F.length(gap) + F.length(match)).alias("advance"),
+            F.concat(F.right(gap, F.lit(_CONTEXT_CHARACTERS)), assignment).alias("before"),
+            F.left(F.get("gaps", n + 1), F.lit(_CONTEXT_CHARACTERS)).alias("after"),
+        )
+
+    return F.transform("matches", described)
+
+
+def _score(forest: Forest, of: str = "") -> str:
+    """SQL for the share of the votes on a candidate, whose fields' names begin with ``of``."""
+    votes = f"aggregate(array({', '.join(forest.trees)}), 0, (total, vote) -> total + vote)"
+    voted = f"transform(array({_features(forest.dictionary, of)}), features -> {votes})"
+    return f"{voted}[0] / {len(forest.trees)}"
+
+
+def _features(dictionary: Sequence[str], of: str = "") -> str:
+    value = f"{of}value"
+    length = f"greatest(length({value}), 1)"
     features = [
         length,
-        *(F.regexp_count("value", F.lit(pattern)) / length for pattern in _COUNTED),
-        _letters_in_words(dictionary) / length,
-        *(F.ifnull(F.lower(name), F.lit("")).rlike(pattern) for name, pattern in _SOUGHT),
+        *(f"regexp_count({value}, {_literal(pattern)}) / {length}" for pattern in _COUNTED),
+        f"{_letters_in_words(dictionary, value)} / {length}",
+        *(f"ifnull(lower({of}{name}), '') RLIKE {_literal(pattern)}" for name, pattern in _SOUGHT),
     ]
-    return with_columns_once(candidates, features=F.array(*(f.cast("double") for f in features)))
+    return f"array({', '.join(f'double({feature})' for feature in features)})"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _letters_in_words(dictionary: Sequence[str]) -> Column:
-    """Count the letters of ``value`` that lie within some word of the dictionary."""
+def _letters_in_words(dictionary: Sequence[str], value: str) -> str:
+    """SQL that counts the letters of a value that lie within some word of the dictionary."""
     words = ", ".join(f"'{word}'" for word in dictionary)
     longest = max(map(len, dictionary))
     # Bit i of a run's mask says that its letter i is covered.
@@ -178,8 +246,8 @@ def _letters_in_words(dictionary: Sequence[str]) -> Column:
                 if(substr(run, start + 1, size) IN ({words}),
                    covered | shiftleft(shiftleft(1L, size) - 1, start), covered)))
     """
-    runs = "regexp_extract_all(lower(value), '[a-z]{3,62}', 0)"
-    return F.expr(f"aggregate({runs}, 0, (letters, run) -> letters + bit_count({mask}))")
+    runs = f"regexp_extract_all(lower({value}), '[a-z]{{3,62}}', 0)"
+    return f"aggregate({runs}, 0, (letters, run) -> letters + bit_count({mask}))"
 
 
 def _two_classes() -> dict:

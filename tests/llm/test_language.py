@@ -40,6 +40,22 @@ def test_the_kernel_counts_shared_n_grams(monkeypatch):
     assert np.allclose(model.scores(spectra), expected @ weights)
 
 
+def test_with_every_text_a_landmark_the_fit_is_plain_kernel_ridge_regression(spark):
+    random, langs = Random(5), ["de", "en", "es"] * 6
+    texts = [prose(random, 15, lang) for lang in langs]
+    fitted = fit_languages(frame(spark, list(zip(range(18), texts, langs)), LABELLED))
+    spectra, unseen = list(map(spectrum, texts)), [spectrum(prose(random, 9, "es"))]
+    kernel, targets = Landmarks(spectra).kernel, np.equal.outer(langs, fitted.languages)
+    weights = np.linalg.solve(kernel(spectra) + Training.ridge * np.eye(18), targets)
+    assert np.allclose(fitted.scores(unseen), kernel(unseen) @ weights, atol=1e-6)
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    landmarks = Landmarks([spectrum("same")])
+    tied = language.LanguageModel(["aa", "bb"], landmarks, landmarks.gram_weights(np.ones((1, 2))))
+    assert identify_languages(frame(spark, [(1, "same")]), tied).first().lang_pred == "aa"
+
+
 def test_unseen_texts_of_common_and_rare_languages_are_identified(spark, model):
     random = Random(2)
     rows = [(n, prose(random, 12, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 50)]

@@ -3,9 +3,10 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import TEXTS, assert_no_python, frame
-from worthline.llm.mixing import Mixture, choose_exponent, mix, source_budgets
+from worthline.llm.mixing import Mixture, choose_exponent, in_reading_order, mix, source_budgets
 from worthline.llm.queries import temperature_mix
 from worthline.operators import joins
 
@@ -89,6 +90,32 @@ def test_token_counts_can_be_given(spark):
     assert dict(budgets.collect()) == {"x": 100, "y": 1}
 
 
-def test_the_report_reads_an_even_corpus_once(spark, data_dir):
-    report = temperature_mix(spark, data_dir / "sf0.01").collect()
-    assert sorted(row.doc_id for row in report) == list(range(1_000))
+def test_the_mix_equals_reading_each_source_until_its_budget_is_spent(docs):
+    mixture = Mixture(entropy_share=0.8, block_tokens=200)
+    budgets, expected = source_budgets(docs, mixture).collect(), []
+    for planned in budgets:
+        block = F.pmod(mixture.lot(), F.lit(math.ceil(planned.tokens / mixture.block_tokens)))
+        turn = F.xxhash64(F.lit(mixture.seed), "epoch", "source", block)
+        readings = (
+            docs.where(F.col("source").eqNullSafe(planned.source))
+            .withColumn("epoch", F.explode(F.lit(list(range(5)))))
+            .select("epoch", turn, mixture.lot(), "doc_id", "text")
+        )
+        left = planned.budget
+        for epoch, _, _, doc_id, text in sorted(readings.collect()):
+            expected += [(doc_id, epoch)] if left > 0 else []
+            left -= len(text.split()) + 1
+
+    ordered = in_reading_order(mix(docs, mixture)).collect()
+    assert sorted((row.doc_id, row.epoch) for row in ordered) == sorted(expected)
+    assert [row.position for row in ordered] == sorted(row.position for row in ordered)
+
+
+def test_the_report_thins_large_sources_and_repeats_small_ones(spark, data_dir):
+    report, tokens = temperature_mix(spark, data_dir / "sf0.01").collect(), Counter()
+    for row in report:
+        tokens[row.source] += row.n_tokens
+    readings = Counter(row.doc_id for row in report)
+    assert len(readings) < 1_000 and max(readings.values()) > 1
+    shares = [count / tokens.total() for count in tokens.values()]
+    assert -sum(share * math.log(share) for share in shares) > 0.999 * math.log(len(shares))

@@ -1,12 +1,15 @@
-"""The documents, and the personal data in them, are made up for the tests."""
+"""The documents, and the personal data and credentials in them, are made up for the tests."""
 
 from collections import Counter
+from hashlib import sha1
+from itertools import groupby
 from random import Random
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, edited, frame, prose
+from worthline.llm import mixing
 from worthline.llm.bpe import decode
 from worthline.llm.vocabulary import Vocabulary
 from worthline.session import scratch_table
@@ -19,12 +22,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     texts |= {
         0: f"Home | About | Contact\n{texts[0]}",
         1: f"{texts[1]} Write to jo.doe@example.org today.",
+        5: f'{texts[5]} Set token = "{sha1(b"made up").hexdigest()}" first.',
         100: "BUY!! " * 50,
         101: None,
         102: texts[2],
         103: edited(random, texts[3], 1),
     }
     clean[1] += " Write to [EMAIL] today."
+    clean[5] += ' Set token = "[SECRET]" first.'
     rows = [(n, text, None, "web" if n >= 10 else None, None, 0) for n, text in texts.items()]
     docs, kept = frame(spark, rows + rows[4:5], f"{DOCUMENTS}, kept int"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -47,7 +52,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     tokens = corpus_pipeline.run(spark, str(tmp_path))
-    assert tokens.columns == ["doc_id", "token_ids", "n_tokens"] and tokens.collect() == []
+    assert tokens.columns == ["doc_id", "token_ids", "n_tokens", "position"] and tokens.isEmpty()
+
+
+def test_the_tokens_keep_the_interleaved_order_of_the_mix(spark, many_partitions):
+    rows = [(n, "a " * 16_000, None, "rare" if n < 10 else "web", None) for n in range(60)]
+    docs = frame(spark, rows, DOCUMENTS).repartition(5)
+    mixed = scratch_table(corpus_pipeline.mix(spark, docs, ""))
+    tokens = corpus_pipeline.encode(spark, mixed, "").select("position", "doc_id")
+    order = [doc_id for _, doc_id in sorted(tokens.collect())]
+    planned = mixing.in_reading_order(mixing.mix(docs)).select("doc_id")
+    assert order == [row.doc_id for row in planned.collect()]
+    assert order.count(0) > 1 and len(list(groupby(n < 10 for n in order))) > 6
+
+
+def test_exactly_four_fifths_of_the_shingles_make_a_duplicate(spark):
+    def text(prefix, shingles):
+        return " ".join(f"{prefix}{n}" for n in range(shingles + 4))
+
+    texts = [text("a", 100), text("a", 80), text("b", 100), text("b", 79)]
+    docs = frame(spark, [(*row, None, None, None) for row in enumerate(texts)], DOCUMENTS)
+    kept = corpus_pipeline.deduplicate(spark, docs, "").collect()
+    assert sorted(row.doc_id for row in kept) == [0, 2, 3]
 
 
 @pytest.fixture(scope="module")

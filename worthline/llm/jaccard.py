@@ -39,6 +39,7 @@ def similarity_classes(
     There is one row for each row of ``docs``, none for an empty table, and other columns are left
     out. A null or wordless text links with nothing. So does a row with a null id, whose component
     is null. Rows that share an id are versions of one document, which has the links of them all.
+    A text of any length is shingled whole, in one task.
     """
     texts = docs.select("doc_id", "text")
     signed = scratch_table(signatures(texts, similarity, sketch_bits))

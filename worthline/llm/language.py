@@ -113,6 +113,9 @@ def fit_languages(labelled: DataFrame, training: Training = Training()) -> Langu
 
     Rows with a null language or without a letter teach nothing. The executors add up the normal
     equations, whose size depends on the landmarks alone.
+
+    Every task gets the model, which takes up to 8 MB per language. So more than ``MAX_LANGUAGES``
+    are refused with an error; no language is ever left out silently.
     """
     sample = _training_spectra(labelled, training.texts_per_language)
     languages = sorted(row.lang for row in sample.select("lang").distinct().collect())

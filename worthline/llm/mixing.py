@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from worthline.operators.joins import lookup
 from worthline.operators.ordering import with_sums_before
+from worthline.operators.rows import quoted
 from worthline.session import scratch_table
 
 _HALVINGS = 50
@@ -92,6 +93,9 @@ def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     A null source is a source like any other, and a null or empty text costs one token. Rows that
     share an id, or lack one and share a text, are taken or left together like one document. Other
     columns stay, an empty table gives an empty one, and partitioning doesn't matter.
+
+    Sources of equal size get equal weights. A text is never cut: one longer than a block enlarges
+    its block, and one longer than what is left of the budget is still read whole.
     """
     lots = scratch_table(_lots(docs, mixture))
     budgets, n_sources = _budgets(lots, mixture)
@@ -102,7 +106,7 @@ def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
         return sized.withColumn("block", F.pmod("lot", blocks))
 
     added = ("n_tokens", "weight", "block", "epoch", "position")
-    others = (f"`{name.replace('`', '``')}`" for name in docs.drop(*added).columns)
+    others = map(quoted, docs.drop(*added).columns)
     rows = in_blocks(_lots(docs, mixture, F.struct(*others).alias("row")))
     return (
         lookup(rows, _visits(in_blocks(lots), mixture), _BLOCK)
@@ -112,6 +116,11 @@ def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     )
 
 
+def in_reading_order(mixed: DataFrame) -> DataFrame:
+    """Sort a mix by position and then source, and shuffle each block anew in every epoch."""
+    return mixed.orderBy("position", "source", F.xxhash64("doc_id", "text", "epoch"))
+
+
 def _lots(docs: DataFrame, mixture: Mixture, *carried: Column) -> DataFrame:
     # Inside a struct, a null source joins like any other.
     origin = F.struct(F.col("source").alias("source")).alias("origin")

@@ -71,7 +71,8 @@ def place(docs: DataFrame, layout: Layout, key: str = "doc_id") -> DataFrame:
 
     Rows with the same key stay together, so a crowded source or text doesn't crowd a shard. Rows
     with a null key are placed by their text, even a null one. Every row and other column stays, and
-    an empty table gives an empty one.
+    an empty table gives an empty one. Keys whose slots tie share a shard. A text's length plays no
+    part, so a very long one stays whole in one shard.
     """
     hashed = F.when(F.isnull(key), F.xxhash64("text")).otherwise(F.xxhash64(key))
     slotted = docs.withColumn("slot", F.pmod(hashed, F.lit(layout.slots)).cast("int")).drop("shard")

@@ -13,12 +13,14 @@ import argparse
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worthline.llm import bpe, jaccard, mixing, pii, quality
+from worthline.llm import bpe, jaccard, mixing, pii, quality, secret_scan
 from worthline.llm.frames import read_table, with_text
 from worthline.llm.pii_examples import planted_examples
+from worthline.llm.secret_examples import default_forest
 from worthline.llm.vocabulary import Vocabulary
 from worthline.session import get_session, scratch_folder
 from worthline.sources.folders import Folders
@@ -26,14 +28,17 @@ from worthline.sources.folders import Folders
 # What all stages but the last return.
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_ROWS_PER_FILE = 2**33
+
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that aren't prose, and the documents that the quality rules reject.
 
-    Null and empty texts go, and a text exactly at a limit stays. Rows are judged alone, so null ids
-    and repeats make no difference. ``n_chars`` is counted anew.
+    Null and empty texts go, and a text exactly at a limit stays. Null ids and repeated rows make no
+    difference. ``n_chars`` is counted anew.
     """
-    kept = quality.assess(docs.select(*COLUMNS)).where("kept")
+    frequent = quality.frequent_lines(docs)
+    kept = quality.assess(docs.select(*COLUMNS), frequent=frequent).where("kept")
     return with_text(kept, F.col("clean_text")).select(*COLUMNS)
 
 
@@ -47,31 +52,47 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind.
+    """Replace credentials, and then personal data, by the name of their kind.
 
     Every row stays, also a repeated one or one with a null id. Overlapping findings are replaced as
     one. Null and empty texts are left as they are, and ``n_chars`` is counted anew.
     """
-    found = pii.find_personal_data(docs.select(*COLUMNS), pii.fit_detector(planted_examples(docs)))
+    without_secrets = secret_scan.redact(docs.select(*COLUMNS), default_forest(docs), "source")
+    found = pii.find_personal_data(without_secrets, pii.fit_detector(planted_examples(docs)))
     return with_text(found, F.col("redacted_text")).select(*COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat documents of small ones, keeping the number of tokens.
 
+    The rows are in the order of the mix, which interleaves the sources' permuted blocks.
+
     Null is a source like any other, and sources of equal size get equal weights. A null or empty
     text costs one token. Rows that share an id, or lack one and share a text, stay or go together.
     """
-    return mixing.mix(docs.select(*COLUMNS)).select(*COLUMNS)
+    return mixing.in_reading_order(mixing.mix(docs.select(*COLUMNS))).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return ``doc_id``, ``token_ids`` and ``n_tokens`` for every row.
+    """Return ``doc_id``, ``token_ids``, ``n_tokens`` and ``position`` for every row.
 
     That includes repeated rows and those with a null id. Null and empty texts have no tokens.
+    Positions rise, with gaps, in the order in which the rows were stored: that of the mix.
     """
-    encoded = bpe.encode(docs, Vocabulary.read())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    identity = F.struct("doc_id", _stored_position(docs).alias("position")).alias("doc_id")
+    encoded = bpe.encode(docs.select(identity, "text"), Vocabulary.read())
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id.doc_id", "token_ids", n_tokens, "doc_id.position")
+
+
+def _stored_position(docs: DataFrame) -> Column:
+    """Spark reads files by size, so the order of rows from files is taken from their names."""
+    try:
+        origin = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    file_number = F.regexp_extract(origin["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    return F.zeroifnull(file_number) * _ROWS_PER_FILE + origin["row_index"]
 
 
 STAGES = [

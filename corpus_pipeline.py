@@ -22,7 +22,7 @@ from worthline.llm.frames import read_table, with_text
 from worthline.llm.pii_examples import planted_examples
 from worthline.llm.secret_examples import default_forest
 from worthline.llm.vocabulary import Vocabulary
-from worthline.session import get_session, scratch_folder
+from worthline.session import get_session, limit_arrow_batches, scratch_folder
 from worthline.sources.folders import Folders
 
 # What all stages but the last return.
@@ -37,6 +37,7 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts go, and a text exactly at a limit stays. Null ids and repeated rows make no
     difference. ``n_chars`` is counted anew.
     """
+    limit_arrow_batches(spark)
     frequent = quality.frequent_lines(docs)
     kept = quality.assess(docs.select(*COLUMNS), frequent=frequent).where("kept")
     return with_text(kept, F.col("clean_text")).select(*COLUMNS)
@@ -48,6 +49,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Exactly 80% is enough, and the first is the one of the least id. A repeated row stays once. Rows
     with a null id, and null or wordless texts, are like no other and all stay.
     """
+    limit_arrow_batches(spark)
     return jaccard.drop_near_duplicates(docs.select(*COLUMNS))
 
 
@@ -57,6 +59,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row stays, also a repeated one or one with a null id. Overlapping findings are replaced as
     one. Null and empty texts are left as they are, and ``n_chars`` is counted anew.
     """
+    limit_arrow_batches(spark)
     without_secrets = secret_scan.redact(docs.select(*COLUMNS), default_forest(docs), "source")
     found = pii.find_personal_data(without_secrets, pii.fit_detector(planted_examples(docs)))
     return with_text(found, F.col("redacted_text")).select(*COLUMNS)
@@ -79,6 +82,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     That includes repeated rows and those with a null id. Null and empty texts have no tokens.
     Positions rise, with gaps, in the order in which the rows were stored: that of the mix.
     """
+    limit_arrow_batches(spark)
     identity = F.struct("doc_id", _stored_position(docs).alias("position")).alias("doc_id")
     encoded = bpe.encode(docs.select(identity, "text"), Vocabulary.read())
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")

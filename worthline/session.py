@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # JSON permits a repeated key, but by default Spark rejects the whole body for it.
 ALLOW_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+# At Spark's default size, a batch of texts swells to hundreds of megabytes in a Python worker.
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SETTINGS = {
     ALLOW_REPEATED_JSON_KEYS: "true",
+    ARROW_BATCH_BYTES: str(4 * 2**20),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -37,6 +40,15 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere the batch size of ``SETTINGS``, unless it has one.
+
+    This is for the entry points of jobs. Operators leave the caller's settings alone.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, SETTINGS[ARROW_BATCH_BYTES])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

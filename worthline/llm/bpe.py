@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from worthline.llm.tasks import in_small_batches, map_partitions, with_computed
+from worthline.llm.tasks import map_partitions, with_computed
 from worthline.llm.vocabulary import Codec, Vocabulary
 
 _DOCUMENT = ("doc_id", "digest", "copies")
@@ -70,7 +70,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         texts = (codec.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in lists)
         return pa.array(texts, pa.binary())
 
-    return in_small_batches(encoded).withColumn("decoded", concatenate("token_ids"))
+    return encoded.withColumn("decoded", concatenate("token_ids"))
 
 
 def _pre_tokenised(texts: DataFrame, vocabulary: Vocabulary, chunking: Chunking) -> DataFrame:

@@ -29,7 +29,7 @@ from worthline.llm.pii_spans import KINDS
 from worthline.llm.secret_examples import default_forest
 from worthline.llm.shingles import Similarity
 from worthline.llm.vocabulary import Vocabulary
-from worthline.session import scratch_folder
+from worthline.session import limit_arrow_batches, scratch_folder
 
 SHARDS = 64
 FOLDS = 5
@@ -94,7 +94,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's slot, shard and size, read back from shards in the shared folder."""
-    docs, layout = read_table(spark, folder, "documents"), sharding.Layout.even(SHARDS)
+    docs, layout = _table(spark, folder, "documents"), sharding.Layout.even(SHARDS)
     stored = sharding.write_shards(docs, layout, scratch_folder(spark, "shards"))
     size = F.zeroifnull(F.octet_length("text")).cast("long")
     return stored.select("doc_id", "slot", "shard", size.alias("n_bytes"))
@@ -103,7 +103,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that has not seen the labels of a held-out fifth."""
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
-    model = language.fit_languages(read_table(spark, folder, "documents").where(fold != 0))
+    model = language.fit_languages(_table(spark, folder, "documents").where(fold != 0))
     return language.identify_languages(_texts(spark, folder), model).select(
         "doc_id", fold.eqNullSafe(0).alias("held_out"), "lang_pred", "score"
     )
@@ -111,18 +111,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's links within its label at a cosine of 0.93, its class, and if it is kept."""
-    return embeddings.near_duplicates(read_table(spark, folder, "embeddings"), threshold=0.93)
+    return embeddings.near_duplicates(_table(spark, folder, "embeddings"), threshold=0.93)
 
 
 def temperature_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading of a document in a nearly even mix that is as large as the corpus."""
-    mixed = mixing.mix(read_table(spark, folder, "documents"), NEARLY_EVEN)
+    mixed = mixing.mix(_table(spark, folder, "documents"), NEARLY_EVEN)
     return mixed.select("doc_id", "source", "weight", "epoch", "block", "position", "n_tokens")
 
 
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every secret in the documents, whose source stands in for a path."""
-    docs = read_table(spark, folder, "documents")
+    docs = _table(spark, folder, "documents")
     return secret_scan.scan(docs, default_forest(docs), path="source")
 
 
@@ -132,7 +132,7 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     ``deviation`` is its exact squared distance from the mean, times ``n`` squared. Beyond some ten
     million vectors a long can't hold that; it is then null, and only ``wide_deviation`` has it.
     """
-    usable = read_table(spark, folder, "embeddings").where(whitening.is_usable("embedding"))
+    usable = _table(spark, folder, "embeddings").where(whitening.is_usable("embedding"))
     on_grid = F.transform("embedding", lambda entry: F.floor(GRID_STEPS * entry.cast("double")))
     vectors = usable.select("vec_id", on_grid.alias("embedding"))
     model = whitening.fit_whitening(vectors, components=COMPONENTS)
@@ -172,7 +172,7 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     is_drilled = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
     lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
     presented = {"presented": shape.leaf(text=F.when(is_drilled, lowered).otherwise(text))}
-    built = manifest.build_manifest(read_table(spark, folder, "documents"), shape, presented)
+    built = manifest.build_manifest(_table(spark, folder, "documents"), shape, presented)
     siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
     return manifest.verify(built.entries, built.root, F.col("presented")).select(
         *("doc_id", "leaf", "subroot", "root"),
@@ -195,4 +195,9 @@ def _scaled_square_distance(model: whitening.Whitening) -> Column:
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+    return _table(spark, folder, "documents").select("doc_id", "text")
+
+
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    limit_arrow_batches(spark)
+    return read_table(spark, folder, name)

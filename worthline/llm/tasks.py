@@ -1,4 +1,4 @@
-"""Running Python over Arrow batches of bounded size, with strings that it can decode."""
+"""Running Python over Arrow batches, with strings that it can decode."""
 
 from __future__ import annotations
 
@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-BATCH_BYTES = 4 * 2**20
-
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def with_computed(
     df: DataFrame,
@@ -43,7 +39,7 @@ def with_computed(
             yield extended
 
     # Columns travel under their positions, so that their names can be anything.
-    numbered = in_small_batches(df).toDF(*(f"_{place}" for place in range(len(names))))
+    numbered = df.toDF(*(f"_{place}" for place in range(len(names))))
     numbered = _decodable(numbered, [numbered.columns[source_place]])
     schema = StructType([*(numbered.schema[place] for place in kept), *added])
     return numbered.mapInArrow(extend, schema).toDF(*(df.columns[p] for p in kept), *added.names)
@@ -63,7 +59,7 @@ def map_partitions(
         for rows in slabs(compute(batches), rows_per_batch):
             yield record_batch(rows, types)
 
-    return _decodable(in_small_batches(df), df.columns).mapInArrow(run, schema)
+    return _decodable(df, df.columns).mapInArrow(run, schema)
 
 
 def slabs(values: Iterable, size: int) -> Iterator[list]:
@@ -79,14 +75,6 @@ def record_batch(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(columns, schema=schema)
 
 
-def in_small_batches(df: DataFrame) -> DataFrame:
-    """Lower the session's default batch size, at which texts swell to hundreds of MB in Python."""
-    settings = df.sparkSession.conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
-    return df
-
-
 def _decodable(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Put U+FFFD for bytes that aren't UTF-8 in the named strings. Spark lets them through."""
     strings = (name for name in names if isinstance(df.schema[name].dataType, StringType))

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthline.llm.spectrum import principal_axes
-from worthline.llm.tasks import in_small_batches
 from worthline.session import measured_checkpoint
 
 _MATRIX_ROWS = "row int, sums array<double>"
@@ -109,7 +108,7 @@ def whiten(vectors: DataFrame, model: Whitening, column: str = "embedding") -> D
 
     fits = is_usable(column) & (F.size(column) <= size)
     vector = F.when(fits, F.col(column).cast("array<double>"))
-    return in_small_batches(vectors).withColumn("whitened", project(vector))
+    return vectors.withColumn("whitened", project(vector))
 
 
 def _centred_scatter(
@@ -144,7 +143,7 @@ def _total(
             np.add.at(total, batch["row"].to_numpy(), _as_matrix(batch["sums"], shape[1]))
         return total
 
-    partial = in_small_batches(vectors).mapInArrow(within_task, _MATRIX_ROWS).repartition("row")
+    partial = vectors.mapInArrow(within_task, _MATRIX_ROWS).repartition("row")
     whole = partial.mapInArrow(lambda batches: iter([_filled_rows(added(batches))]), _MATRIX_ROWS)
     return added(whole.toArrow().to_batches())
 

@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
-from worthline.llm.tasks import in_small_batches, with_computed
+from worthline.llm.tasks import with_computed
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -167,7 +167,7 @@ def decode(encoded: DataFrame, tokenizer: WordTokenizer, as_words: bool = False)
         return pc.binary_join(parts, "" if as_words else " ")
 
     text = concatenate("token_ids")
-    return in_small_batches(encoded).withColumn("decoded", F.rtrim(text) if as_words else text)
+    return encoded.withColumn("decoded", F.rtrim(text) if as_words else text)
 
 
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:

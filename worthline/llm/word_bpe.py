@@ -37,7 +37,7 @@ from worthline.llm.tasks import with_computed
 DEFAULT_FILE = "word_bpe_49k.json"
 
 # What a worker remembers: at most about 100 MB. Neither number affects the ids.
-_REMEMBERED = 2**18
+_REMEMBERED = 690_000
 _LONGEST_REMEMBERED = 32
 _OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -101,10 +101,6 @@ class WordTokenizer:
     def _runs(self) -> _Memo:
         return _Memo(self._encode_run)
 
-    @cached_property
-    def _words(self) -> _Memo:
-        return _Memo(self._encode_word)
-
     @cached_property
     def _added_pattern(self) -> re.Pattern:
         longest_first = sorted(self.added, key=len, reverse=True)
@@ -114,16 +110,17 @@ class WordTokenizer:
         encoded = []
         for part in self._added_pattern.split(run.decode()):
             if part in self.added:
-                encoded.append(array("i", [self.added[part]]))
+                encoded.append(self.added[part])
             else:
                 normal = self.normalizer.normalize_str(part) if self.normalizer else part
-                encoded += [self._words[word] for word, _ in self.splitter.pre_tokenize_str(normal)]
-        return b"".join(encoded)
+                for word, _ in self.splitter.pre_tokenize_str(normal):
+                    encoded += self._encode_word(word)
+        return array("i", encoded).tobytes()
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_word(self, word: str) -> list[int]:
         ids = self.ids
         symbols = [ids[sign] for sign in (*word[:-1], word[-1] + self.word_end) if sign in ids]
-        return array("i", merge_symbols(symbols, self.merges)).tobytes()
+        return merge_symbols(symbols, self.merges)
 
 
 def encode(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
@@ -174,36 +171,45 @@ def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     """Merge the neighbours of the lowest rank, and of these the leftmost, until none is left."""
     # One more node stands both after the last symbol and, as index -1, before the first.
     nodes: list[int | None] = [*symbols, None]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(nodes) + 1))
-    find = merges.get
-    queue = [(merge, left) for left, merge in enumerate(map(find, pairwise(symbols))) if merge]
+    size, find = len(nodes), merges.get
+    before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+    # What each node can do with the next one now. An entry is the rank and the node in one number.
+    offered = list(map(find, pairwise(nodes)))
+    queue = [merge[0] * size + left for left, merge in enumerate(offered) if merge]
     heapify(queue)
     while queue:
-        merge, left = heappop(queue)
-        right = after[left]
-        if find((nodes[left], nodes[right])) != merge:
+        rank, left = divmod(heappop(queue), size)
+        if not (merge := offered[left]) or merge[0] != rank:
             continue
-        merged, previous, following = merge[1], before[left], after[right]
-        nodes[left], nodes[right] = merged, None
-        after[left], before[following] = following, left
-        if merge := find((nodes[previous], merged)):
-            heappush(queue, (merge, previous))
-        if merge := find((merged, nodes[following])):
-            heappush(queue, (merge, left))
+        merged, previous, right = merge[1], before[left], after[left]
+        following = after[left] = after[right]
+        before[following] = left
+        nodes[left] = merged
+        nodes[right] = offered[right] = None
+        merge = offered[previous] = find((nodes[previous], merged))
+        if merge:
+            heappush(queue, merge[0] * size + previous)
+        merge = offered[left] = find((merged, nodes[following]))
+        if merge:
+            heappush(queue, merge[0] * size + left)
     return [symbol for symbol in nodes if symbol is not None]
 
 
 class _Memo(dict):
-    """A function's results for short arguments. It starts afresh when it is full."""
+    """A function's results for short arguments.
+
+    When it is full it forgets its newer half, because common words are the first to be met.
+    """
 
-    def __init__(self, compute: Callable):
+    def __init__(self, compute: Callable[[bytes], bytes]):
         self._compute = compute
 
-    def __missing__(self, argument: str | bytes) -> bytes:
+    def __missing__(self, argument: bytes) -> bytes:
         result = self._compute(argument)
         if len(argument) <= _LONGEST_REMEMBERED:
             if len(self) >= _REMEMBERED:
-                self.clear()
+                while len(self) > _REMEMBERED // 2:
+                    self.popitem()
             self[argument] = result
         return result
 

@@ -83,6 +83,17 @@ def test_ties_and_odd_rows_have_defined_results(spark, many_partitions):
     ]
 
 
+def test_very_long_texts_are_compared_whole_and_an_empty_table_gives_no_row(spark):
+    random = Random(5)
+    opening, ending = prose(random, 60_000), prose(random, 40_000)
+    whole, other_ending = f"{opening} {ending}", f"{opening} {prose(random, 40_000)}"
+    texts = dict(enumerate([whole, edited(random, whole, 500), other_ending]))
+    classes = sorted(map(tuple, similarity_classes(frame(spark, list(texts.items()))).collect()))
+    assert classes == by_brute_force(texts, Similarity())
+    assert [component for *_, component in classes] == [0, 0, 2]
+    assert similarity_classes(frame(spark, [])).isEmpty()
+
+
 def test_one_row_of_each_class_stays(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_IDS", 0)
     random = Random(2)

@@ -52,7 +52,7 @@ from worthline.schemas.table import Table
 from worthline.session import get_session
 from worthline.sources.csv_export import write_csv
 from worthline.sources.dataset import Tables, open_tables
-from worthline.sources.jdbc_export import SQL_SERVER_TYPES, JdbcTable
+from worthline.sources.jdbc_export import JdbcTable
 from worthline.sources.transport import Pacing, http_transport, provider_transport
 from worthline.sources.warehouse import Warehouse
 from worthline.streaming import fundamentals, request_log, responses
@@ -149,7 +149,7 @@ class Commands:
         warehouse = self._warehouse()
         bronze.compact_income(warehouse, warehouse.read(INCOME_STATEMENT))
         for table in TABLES:
-            if table.upserted:
+            if table.upserted and table.key:
                 warehouse.compact(table)
 
     def silver(self) -> None:
@@ -209,10 +209,8 @@ class Commands:
 
     def export_tickers(self) -> None:
         """Publish the ticker table to a SQL database, and report the rows that don't fit."""
-        url = _secret(JDBC_URL_VARIABLE)
-        types = SQL_SERVER_TYPES if url.startswith("jdbc:sqlserver") else {}
-        tickers = self._input().read(INDEX_TICKERS)
-        export.publish_tickers(self._warehouse(), tickers, JdbcTable(url, **types))
+        target = JdbcTable(_secret(JDBC_URL_VARIABLE))
+        export.publish_tickers(self._warehouse(), self._input().read(INDEX_TICKERS), target)
 
     def query(self) -> None:
         """Show the first rows of a ready-made query, or export all of them as CSV."""

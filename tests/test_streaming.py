@@ -150,7 +150,8 @@ def test_a_log_row_that_is_delivered_again_counts_once(spark, tmp_path, warehous
 )
 def test_a_small_batch_writes_only_its_own_keys(spark, tmp_path, warehouse, job, source, target):
     def rows_written_after(numbers):
-        common = {"endpoint": "profile", "current_price": 1}
+        endpoint = "ratios" if target is bronze.RATIOS_TTM else "profile"
+        common = response(endpoint, {}, current_price=1)
         rows = [
             common | {"ticker": f"T{n % 300}", "log_id": n, "run_ts": moment(1, n % 300 * 3600)}
             for n in numbers

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DateType, StructType, TimestampNTZType
 
 from tests.rows import day, frame, rows_of, table_of
 from worthline.operators.checks import CheckFailed, require
-from worthline.operators.joins import near_keys
+from worthline.operators.joins import Keys
 from worthline.plans import setup
 from worthline.schemas import bronze
 from worthline.schemas.listing import TABLES
@@ -131,14 +131,14 @@ def test_merges_compact_their_table_when_loads_pile_up(warehouse, monkeypatch):
 
 def test_a_small_merge_reads_no_more_rows_of_a_larger_table(spark, warehouse, monkeypatch):
     def measuring(*arguments):
-        nearby = near_keys(*arguments)
+        nearby = near(*arguments)
         nearby.collect()
         scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
         rows_read.append(scan.metrics().apply("numOutputRows").value())
         return nearby
 
-    rows_read = []
-    monkeypatch.setattr(storage, "near_keys", measuring)
+    rows_read, near = [], Keys.near
+    monkeypatch.setattr(Keys, "near", measuring)
     for size in (200_000, 800_000):
         history = spark.range(size, numPartitions=1).selectExpr("lpad(id, 6, '0')", "'x'", "1L")
         warehouse.replace({UPSERTED: history.toDF(*UPSERTED.columns)})

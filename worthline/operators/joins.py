@@ -1,12 +1,13 @@
-"""A join for rows that crowd on a few keys."""
+"""Joins for rows that crowd on a few keys, and for a few keys against many rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worthline.session import measured_checkpoint
@@ -54,18 +55,31 @@ def having_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     return rows.join(hinted, keys.columns, "left_semi").select(*rows.columns)
 
 
-def near_keys(scan: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """Let a scan of sorted files skip the pages that can't hold one of ``key_count`` keys.
+@dataclass(frozen=True)
+class Keys:
+    """The ``count`` narrow ``rows`` that a batch looks up in stored tables."""
 
-    Up to ``PUSHED_KEYS`` it is told each column's values, and beyond that their range. Rows with
-    other keys may still pass.
-    """
-    is_few = key_count <= PUSHED_KEYS
-    summaries = (F.collect_set(n) if is_few else F.array(F.min(n), F.max(n)) for n in keys.columns)
-    found = keys.agg(*(summary.cast("array<string>") for summary in summaries)).first()
-    for field, texts in zip(keys.schema, found):
-        column, values = F.col(field.name), [F.lit(text).cast(field.dataType) for text in texts]
-        starts = range(0, len(values), _VALUES_PER_LIST)
-        listed = (column.isin(values[start : start + _VALUES_PER_LIST]) for start in starts)
-        scan = scan.where(reduce(or_, listed, F.lit(False)) if is_few else column.between(*values))
-    return scan
+    rows: DataFrame
+    count: int
+
+    def pick(self, scan: DataFrame) -> DataFrame:
+        """Keep the rows with these keys."""
+        return having_keys(self.near(scan), self.rows, self.count)
+
+    def near(self, scan: DataFrame) -> DataFrame:
+        """Let a scan of sorted files skip the pages without a key. Other rows may still pass."""
+        return scan.where(self._is_near)
+
+    @cached_property
+    def _is_near(self) -> Column:
+        """Up to ``PUSHED_KEYS`` the scan is told each column's values, and beyond that a range."""
+        is_few, names = self.count <= PUSHED_KEYS, self.rows.columns
+        summaries = (F.collect_set(n) if is_few else F.array(F.min(n), F.max(n)) for n in names)
+        found = self.rows.agg(*(summary.cast("array<string>") for summary in summaries)).first()
+        is_near = F.lit(True)
+        for field, texts in zip(self.rows.schema, found):
+            column, values = F.col(field.name), [F.lit(t).cast(field.dataType) for t in texts]
+            starts = range(0, len(values), _VALUES_PER_LIST)
+            listed = (column.isin(values[start : start + _VALUES_PER_LIST]) for start in starts)
+            is_near &= reduce(or_, listed, F.lit(False)) if is_few else column.between(*values)
+        return is_near

@@ -129,6 +129,18 @@ def with_returns(ratios: DataFrame, operands: DataFrame) -> DataFrame:
     return lookup(ratios.drop("roe", "roa"), returns, PULL_KEY)
 
 
+def changed_ratios(stored: DataFrame, arrived: DataFrame, operands: DataFrame) -> DataFrame:
+    """Give the ``arrived`` ratio rows that are new, and the ``stored`` ones whose returns change.
+
+    Stored rows that came from no response keep the returns that they have.
+    """
+    returns = F.struct("roe", "roa")
+    pulled = stored.where(F.isnotnull("response_id")).withColumn("stored_returns", returns)
+    rows = stack([pulled, arrived.join(pulled, "response_id", "left_anti")])
+    changed = with_returns(rows, operands).where(~returns.eqNullSafe(F.col("stored_returns")))
+    return changed.drop("stored_returns")
+
+
 def fallback_use(responses: DataFrame) -> DataFrame:
     """Count, for each column with two JSON keys, the first records that need the second key."""
 

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.operators.checks import require_count
-from worthline.operators.joins import having_keys
+from worthline.operators.joins import Keys, having_keys
 from worthline.operators.ledger import RUN
 from worthline.operators.ordering import with_position
 from worthline.operators.records import (
+    PULL_KEY,
     bronze_rows,
+    changed_ratios,
     decode_answers,
     decode_responses,
     newest_operands,
@@ -44,12 +46,13 @@ from worthline.schemas.bronze import (
     VALUE_VIOLATIONS,
 )
 from worthline.schemas.table import Table
-from worthline.session import measured_checkpoint, scratch_table, together
+from worthline.session import checkpoint, measured_checkpoint, scratch_table, together
 from worthline.sources.provider import BALANCE, ENDPOINTS, INCOME, RATIOS
 from worthline.sources.warehouse import Contents, RowCounts, Warehouse
 
 DAILY_TABLES = (*DATA_TABLES, API_RUN_LOG, VALUE_VIOLATIONS)
 LOADABLE_TABLES = (*DAILY_TABLES, RAW_PAYLOAD)
+RATIO_ENDPOINTS = (RATIOS, INCOME, BALANCE)
 
 # How each table's rows follow from the decoded responses.
 _ROWS_OF = {
@@ -124,7 +127,7 @@ def load_offer(
         is_ahead = RATIOS.table in parsed and not _OPERAND_TABLES <= set(tables)
         of_days = offer.responses.where(F.col("fetch_date").isin(debt.days))
         decoded = _decode_for(parsed, of_days if is_ahead else debt.responses, debt.owed)
-        contents, counts = _new_rows(warehouse, decoded, parsed, debt.days, log_order, only or {})
+        contents = _new_rows(warehouse, decoded, parsed, debt.days, log_order, only or {})
     if RAW_PAYLOAD in debt.counts:
         contents[RAW_PAYLOAD] = _completed_runs(warehouse, debt)
         counts[RAW_PAYLOAD] = debt.counts[RAW_PAYLOAD]
@@ -141,8 +144,7 @@ def load_responses(
     """
     days = pull_days(responses) if any(map(warehouse.exists, tables)) else []
     decoded = _decode_for(tables, responses)
-    contents, counts = _new_rows(warehouse, decoded, tables, days, _AS_SENT, {})
-    return warehouse.load(contents) | counts
+    return warehouse.load(_new_rows(warehouse, decoded, tables, days, _AS_SENT, {}))
 
 
 def rebuild_tables(warehouse: Warehouse, responses: DataFrame) -> RowCounts:
@@ -155,11 +157,24 @@ def rebuild_tables(warehouse: Warehouse, responses: DataFrame) -> RowCounts:
     return counts
 
 
-def known_operands(warehouse: Warehouse, days: Collection[date], *more: DataFrame) -> DataFrame:
-    """Find the operands of the returns on ``days``, whether a load or a stream stored them."""
-    statements = (warehouse.read(e.table, days, lineage=True) for e in (INCOME, BALANCE))
-    streamed = warehouse.read(RETURN_OPERANDS).where(F.col("fmp_fetch_date").isin(list(days)))
-    return newest_operands(stack([stored_operands(*statements), streamed, *more]))
+def complete_ratios(warehouse: Warehouse, responses: DataFrame, label: str = "") -> int:
+    """Load a batch's ratios, and correct the stored returns that its statements change.
+
+    The operands are stored too, so it doesn't matter which side comes first. Only the batch's own
+    tickers and days are looked up. Returns the number of rows written, new or corrected.
+    """
+    decoded = checkpoint(decode_answers(responses, RATIO_ENDPOINTS))
+    warehouse.merge(RETURN_OPERANDS, return_operands(decoded), newest_operands, label)
+    pulls, found = measured_checkpoint(
+        decoded.select(*PULL_KEY).distinct(),
+        count=F.count("*"),
+        days=F.collect_set("fmp_fetch_date"),
+    )
+    keys = Keys(pulls, found["count"])
+    stored, *statements = (warehouse.find(e.table, keys, found["days"]) for e in RATIO_ENDPOINTS)
+    operands = stack([stored_operands(*statements), warehouse.find(RETURN_OPERANDS, keys)])
+    changed = changed_ratios(stored, own_rows(decoded, RATIOS), newest_operands(operands))
+    return warehouse.load({RATIOS.table: changed}, label)[RATIOS.table]
 
 
 def compact_income(warehouse: Warehouse, income: DataFrame) -> int:
@@ -211,12 +226,8 @@ def _new_rows(
     days: Collection[date],
     log_order: Sequence[str],
     only: RowFilters,
-) -> tuple[dict[Table, DataFrame], RowCounts]:
-    """Return what to load, and the number of new rows where stored ones are among that.
-
-    Only the stored rows of ``days`` are searched for responses that were loaded before.
-    """
-    added = {}
+) -> dict[Table, DataFrame]:
+    """Only the stored rows of ``days`` are searched for responses that were loaded before."""
 
     def new_rows(table: Table) -> DataFrame:
         loaded = warehouse.read(table, days, lineage=True)
@@ -224,16 +235,9 @@ def _new_rows(
         rows = _ROWS_OF[table](owed).join(loaded, "response_id", "left_anti")
         rows = only[table](rows) if table in only else rows
         if table == RATIOS.table:
-            return whole_days_of_ratios(rows)
+            return with_returns(rows, _known_operands(warehouse, days, decoded))
         return numbered(rows) if table == API_RUN_LOG else rows
 
-    def whole_days_of_ratios(rows: DataFrame) -> DataFrame:
-        rows, new = measured_checkpoint(rows, count=F.count("*"), days=F.collect_set("pull_date"))
-        added[RATIOS.table] = new["count"]
-        operands = known_operands(warehouse, new["days"], return_operands(decoded))
-        stored = warehouse.read(RATIOS.table, new["days"], lineage=True)
-        return stored.unionByName(with_returns(rows, operands))
-
     def numbered(entries: DataFrame) -> DataFrame:
         # The load checks that the new ids are unique, and they all lie above the stored ones.
         log_id = F.col("place") + warehouse.next_id(API_RUN_LOG)
@@ -242,4 +246,12 @@ def _new_rows(
         return with_position(logged, log_order, "place").withColumn("log_id", log_id)
 
     contents = together(warehouse.spark, *(partial(new_rows, table) for table in tables))
-    return dict(zip(tables, contents)), added
+    return dict(zip(tables, contents))
+
+
+def _known_operands(warehouse: Warehouse, days: Collection[date], decoded: DataFrame) -> DataFrame:
+    """Add to the decoded operands of the returns those that a load or a stream has stored."""
+    statements = (warehouse.read(e.table, days, lineage=True) for e in (INCOME, BALANCE))
+    streamed = warehouse.read(RETURN_OPERANDS).where(F.col("fmp_fetch_date").isin(list(days)))
+    operands = [stored_operands(*statements), streamed, return_operands(decoded)]
+    return newest_operands(stack(operands))

@@ -137,7 +137,7 @@ class Ledger:
             },
         )
         require(not found["_unbalanced"], f"{found['_unbalanced']}: rows differ from the ledger")
-        for table in (table for table in contents if table.append_only):
+        for table in (table for table in contents if table.accumulates):
             require(found[table.name] >= written[table], f"{table}: rows lack a receipt")
 
         versions = (F.lit(x) for t in self.tables for x in (t.name, self.warehouse.version(t)))

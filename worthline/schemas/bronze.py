@@ -100,8 +100,14 @@ COMPANY_PROFILE = _data_table("company_profile", PROFILE_VALUES)
 INCOME_STATEMENT = _statement_table("income_statement", INCOME_AMOUNTS)
 BALANCE_SHEET = _statement_table("balance_sheet", BALANCE_AMOUNTS)
 CASHFLOW = _statement_table("cashflow", CASHFLOW_AMOUNTS)
-# A day's ratios are stored anew when late statements correct their returns.
-RATIOS_TTM = replace(_data_table("ratios_ttm", _RATIOS), append_only=False)
+# A row of ratios is stored anew when late statements correct its returns.
+RATIOS_TTM = replace(
+    _data_table("ratios_ttm", _RATIOS),
+    append_only=False,
+    upserted=True,
+    identified_by="response_id",
+    sorted_by=("ticker",),
+)
 API_RUN_LOG = _loaded_from_responses(
     "api_run_log",
     """log_id bigint not null, run_ts timestamp_ntz not null, ticker varchar(20),

@@ -27,6 +27,9 @@ class Table:
         append_only: Loads add rows.
         upserted: Loads add rows, of which readers see the newest for each key. In a table that is
             neither, a load replaces the partitions that it holds.
+        identified_by: In an upserted table without a key, the lineage column by which a row
+            replaces an earlier one. Rows in which it is null all stay.
+        sorted_by: The order within such a table's files, by which a few rows can be found fast.
         defaults: Pairs of a column and the value that stands in where a source names none.
         lineage_ddl: Extra columns that tell where a row came from; read only on request.
         numbered_by: A column of ids that new rows continue.
@@ -40,6 +43,8 @@ class Table:
     dated_by: str = ""
     append_only: bool = False
     upserted: bool = False
+    identified_by: str = ""
+    sorted_by: tuple[str, ...] = ()
     defaults: tuple[tuple[str, str], ...] = ()
     lineage_ddl: str = ""
     numbered_by: str = ""

@@ -35,8 +35,7 @@ def locate_table(spark: SparkSession, name: str, table: Table, folder: str) -> N
     if not _refreshed_in_place(spark, files, folder):
         spark.sql(f"ALTER TABLE {files} SET {location}")
     if table.upserted:
-        age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY {REVISION} DESC)"
-        _create_view(spark, name, table, f"(SELECT *, {age} AS _age FROM {files}) WHERE _age = 1")
+        _create_view(spark, name, table, _current_rows(files, table))
 
 
 def locate_partitions(
@@ -79,6 +78,16 @@ def _refreshed_in_place(spark: SparkSession, name: str, folder: str) -> bool:
     return True
 
 
+def _current_rows(files: str, table: Table) -> str:
+    identity = table.identified_by or ", ".join(table.key)
+    age = f"row_number() OVER (PARTITION BY {identity} ORDER BY {REVISION} DESC)"
+    aged = f"SELECT *, {age} AS _age FROM {files}"
+    if table.identified_by:
+        unidentified = f"SELECT *, 1 FROM {files} WHERE {identity} IS NULL"
+        aged += f" WHERE {identity} IS NOT NULL UNION ALL {unidentified}"
+    return f"({aged}) WHERE _age = 1"
+
+
 def _files(name: str, table: Table) -> str:
     return f"{name}_files" if table.upserted or table.overwrites_partitions else name
 

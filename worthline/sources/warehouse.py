@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from worthline.functions.conditions import any_null
 from worthline.operators.checks import require, require_count, require_valid_key
-from worthline.operators.joins import having_keys, near_keys
+from worthline.operators.joins import Keys
 from worthline.operators.rows import keep_last
 from worthline.schemas.table import FOLDER_DATE, REVISION, Table
 from worthline.session import measured_checkpoint, scratch_folder, together
@@ -95,10 +95,14 @@ class Warehouse:
         ``partitions`` limits the read to these values of the first folder column.
         """
         schema = table.schema_with_lineage if lineage else table.schema
-        rows = self._scan(table, partitions)
-        current = keep_last(rows, table.key, [REVISION]) if table.upserted else rows
+        current = _current(table, self._scan(table, partitions))
         return current.selectExpr(*map(table.as_read, schema.names))
 
+    def find(self, table: Table, keys: Keys, partitions: Collection | None = None) -> DataFrame:
+        """Read the current rows that match some keys, with lineage. A few keys read few pages."""
+        current = _current(table, keys.pick(self._scan(table, partitions)))
+        return current.selectExpr(*map(table.as_read, table.schema_with_lineage.names))
+
     def read_built(self, table: Table) -> DataFrame:
         """Read a table that an earlier job must have published."""
         require(self.exists(table), f"{table} has not been built yet")
@@ -217,16 +221,13 @@ class Warehouse:
         rows that are to take their place. Loads are sorted by key, so a small batch reads little.
         """
         changes, measured = measured_checkpoint(changes, rows=F.count("*"))
-        keys = changes.select(*table.key)
-        nearby = near_keys(self._scan(table), keys, measured["rows"])
-        revisions = having_keys(nearby, keys, measured["rows"])
-        current = keep_last(revisions, table.key, [REVISION]).select(*table.columns)
+        current = self.find(table, Keys(changes.select(*table.key), measured["rows"]))
         self.load({table: combine(current.unionByName(changes, allowMissingColumns=True))}, label)
         if len(self._loads(table)) >= LOADS_PER_COMPACTION:
             self.compact(table)
 
     def compact(self, table: Table) -> None:
-        """Store the current rows of an upserted table as one load, sorted by key.
+        """Store the current rows of an upserted table that has a key as one sorted load.
 
         That load takes over the last one's label, so that a replayed batch is still recognised.
         """
@@ -263,7 +264,8 @@ class Warehouse:
             rows = rows.withColumn(FOLDER_DATE, F.expr(table.dated_by))
         if table.upserted:
             earlier_loads = F.lit(0 if is_first else len(self._loads(table))).cast("bigint")
-            rows = rows.withColumn(REVISION, earlier_loads).sortWithinPartitions(*table.key)
+            order = (*table.folder_columns, *table.key, *table.sorted_by)
+            rows = rows.withColumn(REVISION, earlier_loads).sortWithinPartitions(*order)
         sent, day = Observation(), f"coalesce(string({table.day_column or 'NULL'}), '')"
         observed = rows.observe(
             sent,
@@ -350,6 +352,14 @@ class Warehouse:
         return self._published_children(folder, f"{column}=")
 
 
+def _current(table: Table, rows: DataFrame) -> DataFrame:
+    """Leave out the rows of an upserted table that later loads have replaced."""
+    if identity := table.identified_by:
+        newest = keep_last(rows.where(F.isnotnull(identity)), [identity], [REVISION])
+        return newest.union(rows.where(F.isnull(identity)))
+    return keep_last(rows, table.key, [REVISION]) if table.upserted else rows
+
+
 def _version_number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.functions.conditions import count_true
-from worthline.operators import records, snapshot
-from worthline.plans.bronze import known_operands, load_responses, pull_days
+from worthline.operators import snapshot
+from worthline.plans.bronze import RATIO_ENDPOINTS, complete_ratios, load_responses
 from worthline.schemas import bronze
 from worthline.schemas.silver import LIVE_SNAPSHOT
-from worthline.session import checkpoint
 from worthline.sources.provider import BALANCE, CASHFLOW, ENDPOINT_NAMES, INCOME, PROFILE, RATIOS
 from worthline.sources.warehouse import Warehouse
 from worthline.streaming.runner import drain
@@ -55,27 +56,6 @@ def keep_snapshot(warehouse: Warehouse, responses: DataFrame) -> None:
 
 
 def keep_ratios(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Load arriving ratios into bronze, and correct their returns when the statements arrive.
-
-    The operands are stored too, so it doesn't matter which side comes first. A batch rewrites only
-    the days that it holds, and leaves rows as they are that came from no response.
-    """
-    endpoints = [RATIOS, INCOME, BALANCE]
-
-    def store(batch: DataFrame, label: str) -> None:
-        days = pull_days(batch)
-        decoded = checkpoint(records.decode_answers(batch, endpoints))
-        operands = records.return_operands(decoded)
-        warehouse.merge(bronze.RETURN_OPERANDS, operands, records.newest_operands, label)
-        stored = warehouse.read(bronze.RATIOS_TTM, days, lineage=True)
-        pulled = (
-            stored.where(F.isnotnull("response_id"))
-            .unionByName(records.own_rows(decoded, RATIOS), allowMissingColumns=True)
-            .dropDuplicates(["response_id"])
-        )
-        completed = records.with_returns(pulled, known_operands(warehouse, days))
-        history = stored.where(F.isnull("response_id"))
-        warehouse.load({bronze.RATIOS_TTM: history.unionByName(completed)}, label)
-
-    wanted = responses.where(F.col("endpoint").isin([endpoint.name for endpoint in endpoints]))
-    drain(warehouse, "ratios", wanted, store)
+    """Load arriving ratios into bronze, and correct their returns when the statements arrive."""
+    wanted = responses.where(F.col("endpoint").isin([e.name for e in RATIO_ENDPOINTS]))
+    drain(warehouse, "ratios", wanted, partial(complete_ratios, warehouse))

@@ -153,7 +153,9 @@ def test_a_small_batch_writes_only_its_own_keys(spark, tmp_path, warehouse, job,
         endpoint = "ratios" if target is bronze.RATIOS_TTM else "profile"
         common = response(endpoint, {}, current_price=1)
         rows = [
-            common | {"ticker": f"T{n % 300}", "log_id": n, "run_ts": moment(1, n % 300 * 3600)}
+            common
+            | dict.fromkeys(["log_id", "response_id"], n)
+            | {"ticker": f"T{n % 300}", "run_ts": moment(1, n % 300 * 3600)}
             for n in numbers
         ]
         land(tmp_path, source, rows)

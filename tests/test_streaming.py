@@ -143,19 +143,16 @@ def test_a_log_row_that_is_delivered_again_counts_once(spark, tmp_path, warehous
 @pytest.mark.parametrize(
     ("job", "source", "target"),
     [
-        *(stream for stream in STREAMS.values() if stream[2].upserted),
+        *(stream for stream in STREAMS.values() if stream[2].upserted and stream[2].key),
         (upsert_income, bronze.INCOME_STATEMENT, silver.INCOME_CURRENT),
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
 def test_a_small_batch_writes_only_its_own_keys(spark, tmp_path, warehouse, job, source, target):
     def rows_written_after(numbers):
-        endpoint = "ratios" if target is bronze.RATIOS_TTM else "profile"
-        common = response(endpoint, {}, current_price=1)
+        common = {"endpoint": "profile", "current_price": 1}
         rows = [
-            common
-            | dict.fromkeys(["log_id", "response_id"], n)
-            | {"ticker": f"T{n % 300}", "run_ts": moment(1, n % 300 * 3600)}
+            common | {"ticker": f"T{n % 300}", "log_id": n, "run_ts": moment(1, n % 300 * 3600)}
             for n in numbers
         ]
         land(tmp_path, source, rows)

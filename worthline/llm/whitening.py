@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from worthline.llm.spectrum import principal_axes
 from worthline.session import measured_checkpoint
 
+_MATRIX_ROWS = "row int, sums array<double>"
+# A matrix of few rows is summed in several lanes, so that its shuffle has about this many keys.
+_SHUFFLE_KEYS = 256
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -128,19 +132,29 @@ def _centred_scatter(
 def _total(
     vectors: DataFrame, size: int, summand: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """Add up a matrix over all batches: first within tasks, then cell by cell across them."""
+    """Add up a matrix over all batches: first within tasks, then row by row across them."""
     shape = summand(np.zeros((0, size))).shape
 
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = sum((summand(_as_matrix(b["vector"], size)) for b in batches), np.zeros(shape))
-        filled = np.flatnonzero(part)
-        yield pa.record_batch({"cell": filled, "amount": part.flat[filled]})
-
-    parts = vectors.mapInArrow(within_task, "cell long, amount double")
-    cells = parts.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
-    total = np.zeros(shape)
-    total.flat[cells["cell"].to_numpy()] = cells["amount"].to_numpy()
-    return total
+        total = sum((summand(_as_matrix(b["vector"], size)) for b in batches), np.zeros(shape))
+        yield _filled_rows(total)
+
+    def added(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(shape)
+        for batch in batches:
+            np.add.at(total, batch["row"].to_numpy(), _as_matrix(batch["sums"], shape[1]))
+        return total
+
+    lane = F.spark_partition_id() % (_SHUFFLE_KEYS // (shape[0] + 1) + 1)
+    partial = vectors.mapInArrow(within_task, _MATRIX_ROWS).withColumn("lane", lane)
+    partial = partial.repartition("row", "lane")
+    whole = partial.mapInArrow(lambda batches: iter([_filled_rows(added(batches))]), _MATRIX_ROWS)
+    return added(whole.toArrow().to_batches())
+
+
+def _filled_rows(matrix: np.ndarray) -> pa.RecordBatch:
+    rows = np.flatnonzero(matrix.any(axis=1)).astype(np.int32)
+    return pa.record_batch({"row": rows, "sums": _as_lists(matrix[rows])})
 
 
 def _as_matrix(lists: pa.Array, size: int) -> np.ndarray:

@@ -12,7 +12,14 @@ from tests.llm.corpus import TEXTS, frame, plan_of, prose
 from worthline.llm import word_bpe
 from worthline.llm.frames import read_table
 from worthline.llm.queries import word_token_round_trip
-from worthline.llm.word_bpe import DEFAULT_FILE, WordTokenizer, decode, encode, merge_symbols
+from worthline.llm.word_bpe import (
+    DEFAULT_FILE,
+    Merges,
+    WordTokenizer,
+    decode,
+    encode,
+    merge_symbols,
+)
 
 # Contractions, kinds of white space, letters that compose or change length, and markers.
 AWKWARD = [
@@ -56,7 +63,8 @@ def test_the_queue_merges_like_a_search_for_the_best_pair():
         ranks = random.sample(range(len(pairs)), len(pairs))
         merges = {pair: (rank, merged) for (pair, merged), rank in zip(pairs.items(), ranks)}
         symbols = random.choices(range(3), k=size % 40)
-        assert merge_symbols(symbols, merges) == by_search(symbols, merges)
+        ranked = [(*pair, pairs[pair]) for pair in sorted(merges, key=merges.get)]
+        assert merge_symbols(symbols, Merges.of(ranked, 14)) == by_search(symbols, merges)
 
 
 def test_awkward_texts_equal_the_library(spark, tokenizer, library):
@@ -77,6 +85,17 @@ def test_forgetting_words_changes_no_id(library, monkeypatch):
     assert len(forgetful._runs) <= 5
 
 
+def test_a_word_is_merged_once_in_all_its_spellings(library, monkeypatch):
+    def counted(symbols, merges):
+        merged.append(symbols)
+        return merge_symbols(symbols, merges)
+
+    merged, text = [], "Unheardof (unheardof) UNHEARDOF, unheardof unheardof."
+    monkeypatch.setattr(word_bpe, "merge_symbols", counted)
+    assert WordTokenizer.read().encode_text(text.encode()).tolist() == expected_of(library, text)[0]
+    assert len(merged) == 1
+
+
 def test_odd_rows_and_columns_have_defined_results(spark, tokenizer, library):
     rows = [(1, b"One two"), (1, b"One two"), (None, b"cut \xe2\x82"), (2, None), (3, b"")]
     ddl = "doc_id long, text binary, token_ids int, `a.b` int"

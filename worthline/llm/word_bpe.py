@@ -15,12 +15,14 @@ import os
 import pickle
 import re
 from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_lowercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +43,23 @@ _REMEMBERED = 690_000
 _LONGEST_REMEMBERED = 32
 _OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+_NO_SYMBOL = -1
 
-# For a pair of ids, the rank of its merge and the id that it gives.
-Merges = Mapping[tuple[int, int], tuple[int, int]]
+
+class Merges(NamedTuple):
+    """``ranks[left][right]`` ranks a pair of ids from 1, and ``results[rank]`` is what it gives."""
+
+    ranks: Sequence[Mapping[int, int]]
+    results: Sequence[int]
+
+    @classmethod
+    def of(cls, ranked: Sequence[tuple[int, int, int]], n_ids: int) -> Merges:
+        """Index merges ``(left, right, result)``, given the best first, of ids below ``n_ids``."""
+        # The last stays empty, and is that of ``_NO_SYMBOL``.
+        ranks = [{} for _ in range(n_ids + 1)]
+        for rank, (left, right, _) in enumerate(ranked, 1):
+            ranks[left][right] = rank
+        return cls(ranks, [_NO_SYMBOL, *(result for *_, result in ranked)])
 
 
 @dataclass(frozen=True)
@@ -64,26 +80,28 @@ class WordTokenizer:
     def read(cls, path: str | Path | None = None) -> WordTokenizer:
         """Read a tokenizer file, by default from ``TOKENIZER_DIR``. Executors needn't have it.
 
-        It must describe plain BPE that drops white space and has no decoder. Its truncation,
-        padding and post-processor are not used.
+        It must describe plain BPE that drops white space, leaves a word of the letters a to z as it
+        is, and has no decoder. Its truncation, padding and post-processor are not used.
         """
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
         described, steps = json.loads(file.read_bytes()), Tokenizer.from_file(str(file))
         model, added, splitter = described["model"], described["added_tokens"], steps.pre_tokenizer
-        probed = splitter and [word for word, _ in splitter.pre_tokenize_str(" a\tb\nc ")]
+        probe = f" a\tb\n{ascii_lowercase} "
+        normal = steps.normalizer.normalize_str(probe) if steps.normalizer else probe
+        probed = splitter and [word for word, _ in splitter.pre_tokenize_str(normal)]
         if (
             model["type"] != "BPE"
             or any(model.get(option) for option in _OPTIONS)
             or any(token[option] for token in added for option in _ADDED_TOKEN_OPTIONS)
             or any(re.search(r"\s", token["content"]) for token in added)
             or described["decoder"]
-            or probed != ["a", "b", "c"]
+            or probed != probe.split()
         ):
             raise ValueError(f"{file} doesn't describe plain BPE over words without white space")
 
         ids = model["vocab"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        merges = Merges.of([(ids[a], ids[b], ids[a + b]) for a, b in pairs], max(ids.values()) + 1)
         markers = {token["content"]: token["id"] for token in added}
         word_end = model.get("end_of_word_suffix") or ""
         return cls(ids, merges, markers, word_end, steps.normalizer, splitter)
@@ -107,20 +125,25 @@ class WordTokenizer:
         return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def _encode_run(self, run: bytes) -> bytes:
+        """A plain word is merged once, whatever capitals and punctuation it comes with."""
+        if _is_plain(run):
+            return self._encode_word(run.decode())
         encoded = []
         for part in self._added_pattern.split(run.decode()):
             if part in self.added:
-                encoded.append(self.added[part])
-            else:
-                normal = self.normalizer.normalize_str(part) if self.normalizer else part
-                for word, _ in self.splitter.pre_tokenize_str(normal):
-                    encoded += self._encode_word(word)
-        return array("i", encoded).tobytes()
-
-    def _encode_word(self, word: str) -> list[int]:
+                encoded.append(array("i", [self.added[part]]))
+                continue
+            normal = self.normalizer.normalize_str(part) if self.normalizer else part
+            for word, _ in self.splitter.pre_tokenize_str(normal):
+                as_run = word.encode()
+                encoded.append(self._runs[as_run] if _is_plain(as_run) else self._encode_word(word))
+        return b"".join(encoded)
+
+    def _encode_word(self, word: str) -> bytes:
         ids = self.ids
         symbols = [ids[sign] for sign in (*word[:-1], word[-1] + self.word_end) if sign in ids]
-        return merge_symbols(symbols, self.merges)
+        merged = merge_symbols(symbols, self.merges) if len(symbols) > 1 else symbols
+        return array("i", merged).tobytes()
 
 
 def encode(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
@@ -170,29 +193,34 @@ def decode(encoded: DataFrame, tokenizer: WordTokenizer, as_words: bool = False)
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     """Merge the neighbours of the lowest rank, and of these the leftmost, until none is left."""
     # One more node stands both after the last symbol and, as index -1, before the first.
-    nodes: list[int | None] = [*symbols, None]
-    size, find = len(nodes), merges.get
-    before, after = list(range(-1, size - 1)), list(range(1, size + 1))
-    # What each node can do with the next one now. An entry is the rank and the node in one number.
-    offered = list(map(find, pairwise(nodes)))
-    queue = [merge[0] * size + left for left, merge in enumerate(offered) if merge]
+    nodes = [*symbols, _NO_SYMBOL]
+    size, (ranks, results) = len(nodes), merges
+    before, after = [*range(-1, size - 1)], [*range(1, size + 1)]
+    # The rank of each node with the next one now. An entry is the rank and the node in one number.
+    offered = [ranks[first].get(second) for first, second in pairwise(nodes)]
+    queue = [rank * size + left for left, rank in enumerate(offered) if rank]
     heapify(queue)
     while queue:
         rank, left = divmod(heappop(queue), size)
-        if not (merge := offered[left]) or merge[0] != rank:
+        if offered[left] != rank:
             continue
-        merged, previous, right = merge[1], before[left], after[left]
+        previous, right = before[left], after[left]
         following = after[left] = after[right]
         before[following] = left
-        nodes[left] = merged
-        nodes[right] = offered[right] = None
-        merge = offered[previous] = find((nodes[previous], merged))
-        if merge:
-            heappush(queue, merge[0] * size + previous)
-        merge = offered[left] = find((merged, nodes[following]))
-        if merge:
-            heappush(queue, merge[0] * size + left)
-    return [symbol for symbol in nodes if symbol is not None]
+        merged = nodes[left] = results[rank]
+        nodes[right], offered[right] = _NO_SYMBOL, None
+        rank = offered[previous] = ranks[nodes[previous]].get(merged)
+        if rank:
+            heappush(queue, rank * size + previous)
+        rank = offered[left] = ranks[merged].get(nodes[following])
+        if rank:
+            heappush(queue, rank * size + left)
+    return [symbol for symbol in nodes if symbol != _NO_SYMBOL]
+
+
+def _is_plain(run: bytes) -> bool:
+    """Tell whether a run has only the letters a to z."""
+    return run.isalpha() and run.islower()
 
 
 class _Memo(dict):

@@ -17,7 +17,7 @@ from worthline.plans.bronze import (
     log_responses,
     rebuild_tables,
 )
-from worthline.plans.ledger import Ledger
+from worthline.plans.ledger import Ledger, Offer
 from worthline.schemas import bronze
 from worthline.sources.folders import Folders
 from worthline.sources.warehouse import Warehouse
@@ -106,6 +106,18 @@ def test_only_the_ids_of_days_that_differ_are_compared(warehouse, monkeypatch):
     assert (read(INCOME).count(), read(bronze.RAW_PAYLOAD).count()) == (3, len(PULLS))
 
 
+def test_runs_are_owed_whole_until_a_table_has_begun_them(warehouse):
+    def debt_of(*rows):
+        debt = Ledger(warehouse, [INCOME, LOG]).debt(Offer.of(received(*rows)))
+        owed = debt.address(received(*rows)).where("endpoint = 'income' AND owed_to IS NOT NULL")
+        return debt.is_whole, {row.response_id: set(row.owed_to) for row in owed.collect()}
+
+    load_days(warehouse, received(*PULLS), [day(1)], [LOG])
+    expected = {1: {INCOME.name}, 2: {INCOME.name}, 5: {INCOME.name, LOG.name}}
+    assert debt_of(*PULLS) == (True, expected)
+    assert debt_of(*PULLS, LATE) == (False, expected | {7: {INCOME.name, LOG.name}})
+
+
 @pytest.mark.parametrize("stop", [LOG, bronze.LOAD_RECEIPTS, bronze.LOAD_LEDGER], ids=str)
 def test_a_stopped_load_enters_nothing_and_resumes(warehouse, monkeypatch, stop):
     rename = Folders.rename

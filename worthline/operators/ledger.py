@@ -73,8 +73,11 @@ def valid_receipts(receipts: DataFrame, kept: DataFrame, count: int | None = Non
     return matched.where(F.array_contains("attempts", F.col("attempt"))).drop("attempts")
 
 
-def owed_responses(offered: DataFrame, receipts: DataFrame) -> DataFrame:
+def owed_responses(offered: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
     """List each :func:`addressed` response once, with the tables that it is still ``owed_to``."""
+    if receipts is None:
+        all_tables = F.collect_set("table_name").alias("owed_to")
+        return offered.groupBy(*RUN, "response_id").agg(all_tables)
     both = stack([offered.withColumnRenamed("table_name", "offered_to"), receipts])
     owed_to = F.array_except(F.collect_set("offered_to"), F.collect_set("table_name"))
     owed = both.groupBy(*RUN, "response_id").agg(owed_to.alias("owed_to"))

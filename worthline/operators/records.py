@@ -55,7 +55,8 @@ def decode_answers(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataF
     """Do :func:`decode_responses` for just the rows and columns that give records."""
     names = [endpoint.name for endpoint in endpoints]
     answers = responses.where(was_answered() & F.col("endpoint").isin(names))
-    return decode_responses(answers, endpoints).select(*_ORIGIN, "endpoint", *names)
+    decoded = decode_responses(answers, endpoints)
+    return decoded.select(*_ORIGIN, "fetch_date", "run_id", "endpoint", *names)
 
 
 def bronze_rows(decoded: DataFrame, endpoint: Endpoint) -> DataFrame:

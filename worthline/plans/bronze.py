@@ -121,17 +121,16 @@ def load_offer(
     if not (debt := ledger.debt(offer)):
         return added
 
-    contents, counts = {}, {}
-    if parsed := [table for table in debt.counts if table != RAW_PAYLOAD]:
+    contents = {}
+    if parsed := [table for table in debt.tables if table != RAW_PAYLOAD]:
         # Ratios that are loaded ahead of the statements find their operands in the offer.
         is_ahead = RATIOS.table in parsed and not _OPERAND_TABLES <= set(tables)
         of_days = offer.responses.where(F.col("fetch_date").isin(debt.days))
-        decoded = _decode_for(parsed, of_days if is_ahead else debt.responses, debt.owed)
+        decoded = _decode_for(parsed, of_days if is_ahead else debt.responses, debt)
         contents = _new_rows(warehouse, decoded, parsed, debt.days, log_order, only or {})
-    if RAW_PAYLOAD in debt.counts:
+    if RAW_PAYLOAD in debt.tables:
         contents[RAW_PAYLOAD] = _completed_runs(warehouse, debt)
-        counts[RAW_PAYLOAD] = debt.counts[RAW_PAYLOAD]
-    return added | ledger.settle(debt, contents) | counts
+    return added | ledger.settle(debt, contents)
 
 
 def load_responses(
@@ -190,18 +189,18 @@ def compact_income(warehouse: Warehouse, income: DataFrame) -> int:
 
 def _completed_runs(warehouse: Warehouse, debt: Debt) -> DataFrame:
     """The archive replaces whole runs, so a late response is stored with the rest of its run."""
-    gaining = debt.owed.where(F.array_contains("owed_to", RAW_PAYLOAD.name)).select(*RUN).distinct()
+    gaining = debt.runs_of(RAW_PAYLOAD)
     offered = without_api_keys(debt.responses).select(*RAW_PAYLOAD.columns)
     known = warehouse.read(RAW_PAYLOAD, debt.days).unionByName(offered)
     return having_keys(known, gaining, debt.account_count).dropDuplicates(["response_id"])
 
 
 def _decode_for(
-    tables: Collection[Table], responses: DataFrame, owed: DataFrame | None = None
+    tables: Collection[Table], responses: DataFrame, debt: Debt | None = None
 ) -> DataFrame:
     """Read and decode the raw responses once, as far as ``tables`` need them.
 
-    Each gets the tables that it is ``owed_to``: all of them, unless ``owed`` says otherwise.
+    Each gets the tables that it is ``owed_to``: all of them, unless a ``debt`` says otherwise.
     """
     audit = VALUE_VIOLATIONS in tables
     operands = (INCOME, BALANCE) if RATIOS.table in tables else ()
@@ -211,10 +210,10 @@ def _decode_for(
     else:
         unlogged = () if API_RUN_LOG in tables else ("url", "error")
         decoded = decode_responses(responses, endpoints, audit).drop(*unlogged)
-    if owed is None:
+    if debt is None:
         decoded = decoded.withColumn("owed_to", F.lit([table.name for table in tables]))
     else:
-        decoded = decoded.join(owed.select("response_id", "owed_to"), "response_id", "left")
+        decoded = debt.address(decoded)
     has_several_readers = len(tables) > 1 or operands
     return scratch_table(decoded) if has_several_readers else decoded
 

@@ -1,8 +1,9 @@
 """The ledger of loads, by which each bronze table catches up on its own.
 
-A load compares what it is offered with the ledger run by run, from a count and a hash. Only in runs
-that differ are ids compared with receipts. Rows and receipts are published first and the entries
-last, counted from the stored tables. So the ledger never promises a row that isn't there.
+A load compares what it is offered with the ledger run by run, from a count and a hash. New runs are
+owed whole, and ids are compared with receipts only if a run has changed since it was loaded. Rows
+and receipts are published first and the entries last, counted from the stored tables. So the ledger
+never promises a row that isn't there.
 
 Entries hold for the version of a table in which they were made: a table that was replaced is
 offered everything again. Like every table, the ledger has one writer at a time.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from worthline.functions.times import time_literal, utc_now
 from worthline.operators import ledger
 from worthline.operators.checks import require
-from worthline.operators.joins import BROADCAST_ROWS, having_keys
+from worthline.operators.joins import BROADCAST_ROWS, having_keys, lookup
 from worthline.operators.ledger import ACCOUNT, RUN
 from worthline.schemas.bronze import LOAD_LEDGER, LOAD_RECEIPTS
 from worthline.schemas.table import Table
@@ -60,7 +61,8 @@ class Debt(NamedTuple):
         accounts: The tables and runs whose deliveries are new.
         owed: The ids of the responses that some table lacks, each with the tables' names.
         responses: Those responses, and perhaps others of their runs.
-        counts: For each table that lacks any, their number.
+        tables: The tables that lack any.
+        is_whole: Whether every account lacks its whole run.
     """
 
     accounts: DataFrame
@@ -68,7 +70,21 @@ class Debt(NamedTuple):
     days: list[date]
     owed: DataFrame
     responses: DataFrame
-    counts: RowCounts
+    tables: list[Table]
+    is_whole: bool
+
+    def address(self, responses: DataFrame) -> DataFrame:
+        """Add to each response the names of the tables that it is ``owed_to``; null for none."""
+        if not self.is_whole:
+            return responses.join(self.owed.select("response_id", "owed_to"), "response_id", "left")
+        runs = self.accounts.groupBy(*RUN).agg(F.collect_set("table_name").alias("owed_to"))
+        return lookup(responses, runs, RUN, self.account_count)
+
+    def runs_of(self, table: Table) -> DataFrame:
+        """List the runs of which a table lacks any response."""
+        if self.is_whole:
+            return self.accounts.where(F.col("table_name") == table.name).select(*RUN)
+        return self.owed.where(F.array_contains("owed_to", table.name)).select(*RUN).distinct()
 
 
 class Ledger:
@@ -87,11 +103,13 @@ class Ledger:
         return self.warehouse.read(LOAD_LEDGER, days).where(is_current)
 
     def debt(self, offer: Offer) -> Debt | None:
-        """Find what the tables lack. If loads have settled the whole offer, no id is compared."""
+        """Find what the tables lack. If each run is either settled or new, no id is compared."""
         opened, found = measured_checkpoint(
             ledger.open_accounts(offer.deliveries, self.entries(offer.days), self.tables),
             count=F.count("*"),
             days=F.collect_set("fetch_date"),
+            tables=F.collect_set("table_name"),
+            begun=F.count("attempts"),
         )
         count, days = found["count"], sorted(found["days"])
         if not count:
@@ -100,24 +118,29 @@ class Ledger:
         of_days = offer.responses.where(F.col("fetch_date").isin(days))
         ids = ledger.addressed(of_days.select(*RUN, "response_id", "endpoint"), self.tables)
         offered = having_keys(ids, opened.select(*ACCOUNT), count)
+        of_runs = having_keys(of_days, opened.select(*RUN), count)
+        if not found["begun"]:
+            lacking = [table for table in self.tables if table.name in found["tables"]]
+            return Debt(opened, count, days, ledger.owed_responses(offered), of_runs, lacking, True)
+
         owed, counted = measured_checkpoint(
             ledger.owed_responses(offered, self._receipts(days, opened, count)),
             _all=F.count("*"),
             **{t.name: F.count_if(F.array_contains("owed_to", t.name)) for t in self.tables},
         )
         # Rather than shuffle the bodies to pick out very many, their whole runs are decoded.
+        responses = of_runs
         if counted["_all"] <= BROADCAST_ROWS:
             responses = having_keys(of_days, owed.select("response_id"), counted["_all"])
-        else:
-            responses = having_keys(of_days, opened.select(*RUN), count)
-        counts = {table: counted[table.name] for table in self.tables if counted[table.name]}
-        return Debt(opened, count, days, owed, responses, counts)
+        lacking = [table for table in self.tables if counted[table.name]]
+        return Debt(opened, count, days, owed, responses, lacking, False)
 
     def settle(self, debt: Debt, contents: Contents) -> RowCounts:
         """Publish the rows that pay a debt, and then enter what the tables hold of it.
 
         Rows that a stopped load or a stream has stored already are entered with the rest. If rows
-        of the same runs' earlier entries are gone, nothing is entered. Returns the rows written.
+        of the same runs' earlier entries are gone, nothing is entered. Returns the rows written; of
+        a table that replaces whole runs, only the new ones.
         """
         attempt = uuid.uuid4().hex
         receipts = debt.owed.select(
@@ -148,7 +171,7 @@ class Ledger:
             "loaded_at": time_literal(utc_now()),
         }
         self.warehouse.load({LOAD_LEDGER: entries.withColumns(stamp)})
-        return {table: written[table] for table in contents}
+        return {t: written[t] if t.accumulates else found[t.name] for t in contents}
 
     def audit(self, days: Days = None) -> DataFrame:
         """Count each table's stored rows by run, beside what the ledger has recorded."""

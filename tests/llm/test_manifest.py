@@ -5,11 +5,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_table, connect
 from tests.llm.corpus import DOCUMENTS, assert_no_python, frame, prose
-from worthline.llm.manifest import Shape, build_manifest, verify
-from worthline.llm.queries import document_manifest
-from worthline.llm.sql import DOCUMENT_MANIFEST
+from worthline.llm.manifest import Manifest, Shape, audit, build_manifest, verify
+from worthline.llm.queries import manifest_report
 
 
 def digest(*parts):
@@ -98,7 +96,42 @@ def test_a_proof_holds_only_for_its_own_unchanged_row(spark):
     assert [row.verified for row in checked] == [True, False, False, True, False]
 
 
-def test_the_report_equals_its_sql(spark, data_dir):
-    expected = connect(data_dir / "sf0.01").sql(DOCUMENT_MANIFEST).to_arrow_table()
-    assert set(expected["verified"].to_pylist()) == {True, False}
-    assert_same_table(document_manifest(spark, data_dir / "sf0.01").toArrow(), expected)
+def test_a_stored_manifest_tells_what_became_of_each_row(spark, tmp_path):
+    def row(doc_id, text="text"):
+        return doc_id, text, "en", None, 4
+
+    def verdicts(rows, entries, root):
+        copy = frame(spark, rows, DOCUMENTS).withColumn("verified", F.lit(True))
+        return {key: tuple(rest) for key, *rest in audit(copy, entries, root).collect()}
+
+    rows = list(map(row, [None, 1, 2, 3, 4, 4, 5, 6]))
+    built = build_manifest(frame(spark, rows, DOCUMENTS))
+    built.write(str(tmp_path))
+    stored = Manifest.read(spark, str(tmp_path))
+    assert stored.root == built.root and counted(stored.entries) == entries_of(rows, 8)
+
+    # Made up for the test: a damaged copy, and an entry rewritten to fit its forged row.
+    copy = [*map(row, [None, 1, 4, 5, 5, 7]), row(2, None), row(6, "forged")]
+    leaf = F.when(F.col("doc_id") == 6, leaf_of(*copy[-1])).otherwise(F.col("leaf"))
+    assert verdicts(copy, stored.entries.withColumn("leaf", leaf), built.root) == {
+        None: (1, 1, "intact"),
+        1: (1, 1, "intact"),
+        2: (1, 1, "changed"),
+        3: (1, 0, "missing"),
+        4: (2, 1, "missing"),
+        5: (1, 2, "unlisted"),
+        6: (1, 1, "unproven"),
+        7: (0, 1, "unlisted"),
+    }
+    assert {found[2] for found in verdicts(rows, stored.entries, "0" * 64).values()} == {"unproven"}
+    assert verdicts([], stored.entries.limit(0), None) == {}
+
+
+def test_the_report_digests_each_proof_and_folds_the_presented_text(spark):
+    rows = [(n, f"text {n}", "en", None, 6) for n in range(3)]
+    docs = frame(spark, rows, DOCUMENTS).withColumn("claimed", F.lit("text 1"))
+    report = manifest_report(docs, "claimed").drop("folded_root").collect()
+    assert sorted(report) == [
+        (doc_id, *digests, digest(*(left + right for left, right in proof)), doc_id == 1)
+        for doc_id, *digests, proof in sorted(entries_of(rows, 8))
+    ]

@@ -13,9 +13,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worthline.functions.conditions import first_label
 from worthline.operators.joins import lookup
 from worthline.operators.ordering import with_position
 from worthline.operators.rows import stack
@@ -65,6 +66,20 @@ class Manifest:
     subroots: DataFrame
     entries: DataFrame
 
+    def write(self, folder: str) -> None:
+        """Store it in a new folder. The root comes last, so a stopped write can't be read."""
+        self.entries.write.parquet(f"{folder}/entries")
+        self.subroots.write.parquet(f"{folder}/subroots")
+        one_row = self.entries.sparkSession.range(1, numPartitions=1)
+        one_row.select(F.lit(self.root or "")).write.text(f"{folder}/root")
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Manifest:
+        """Open a stored manifest. Its root is no more trustworthy than the folder."""
+        [[root]] = spark.read.text(f"{folder}/root").take(2)
+        tables = (spark.read.parquet(f"{folder}/{name}") for name in ("subroots", "entries"))
+        return cls(root or None, *tables)
+
 
 def build_manifest(
     rows: DataFrame, shape: Shape = Shape(), carried: Mapping[str, Column] | None = None
@@ -127,6 +142,40 @@ def verify(rows: DataFrame, root: str | None, leaf: Column) -> DataFrame:
     return folded.withColumn("verified", (F.col("folded_root") == F.lit(root)).eqNullSafe(True))
 
 
+def audit(
+    rows: DataFrame, entries: DataFrame, root: str | None, shape: Shape = Shape()
+) -> DataFrame:
+    """Compare a copy of a data set with a manifest's ``entries``, trusting only the ``root``.
+
+    Each key of either side, null too, gets ``n_listed``, ``n_found`` and the first ``verdict`` that
+    fits: ``unproven`` if one of its entries doesn't fold to the root, ``changed`` if it has lost
+    rows and gained others, ``missing`` if it has lost some, ``unlisted`` if it has gained some, and
+    else ``intact``. Repeated rows count one by one, and other columns are ignored.
+
+    Only keys and digests are shuffled, and each task first combines its repeats. A row that is
+    removed or repeated together with its entry shows only in the root of a manifest built anew.
+    """
+    key = F.col(shape.key).alias("key")
+    listed = verify(entries, root, F.col("leaf")).select(
+        key, F.unhex("leaf").alias("digest"), "verified"
+    )
+    found = rows.select(key, F.unhex(shape.leaf()).alias("digest"))
+    leaves = stack([listed, found]).groupBy("key", "digest")
+    tallies = leaves.agg(
+        F.count("verified").alias("listed"),
+        F.count_if(F.isnull("verified")).alias("found"),
+        F.bool_and("verified").alias("proven"),
+    )
+    lost, gained = F.expr("bool_or(found < listed)"), F.expr("bool_or(found > listed)")
+    faults = {"changed": lost & gained, "missing": lost, "unlisted": gained}
+    verdicts = tallies.groupBy("key").agg(
+        F.sum("listed").alias("n_listed"),
+        F.sum("found").alias("n_found"),
+        first_label({"unproven": ~F.bool_and("proven"), **faults}).otherwise("intact"),
+    )
+    return verdicts.toDF(shape.key, "n_listed", "n_found", "verdict")
+
+
 def _numbered_leaves(rows: DataFrame, shape: Shape, shown: Column) -> tuple[DataFrame, DataFrame]:
     """Number all leaves in one order. A group's ``tree`` is named by its first position."""
     # Inside a struct, a null group joins like any other.

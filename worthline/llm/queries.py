@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from hashlib import sha256
-from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -163,16 +162,14 @@ def word_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in a Merkle manifest, and whether its proof exposes a changed text.
+def manifest_report(docs: DataFrame, presented_text: str = "text") -> DataFrame:
+    """Each document's place in a Merkle manifest, and whether its proof holds for another text.
 
-    As a drill, a third of the documents are presented with their letters A to Z in lower case.
+    The manifest covers ``text``. The column ``presented_text`` is what a copy claims in its place.
     """
-    shape, text = manifest.Shape(), F.col("text")
-    is_drilled = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
-    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
-    presented = {"presented": shape.leaf(text=F.when(is_drilled, lowered).otherwise(text))}
-    built = manifest.build_manifest(_table(spark, folder, "documents"), shape, presented)
+    shape = manifest.Shape()
+    presented = {"presented": shape.leaf(text=F.col(presented_text))}
+    built = manifest.build_manifest(docs, shape, presented)
     siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
     return manifest.verify(built.entries, built.root, F.col("presented")).select(
         *("doc_id", "leaf", "subroot", "root"),

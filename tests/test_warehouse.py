@@ -55,7 +55,9 @@ def test_replace_leaves_only_the_new_rows(warehouse):
 @pytest.mark.parametrize(
     "bad", [[("B", "x", 1), ("B", "y", 2)], [(None, "x", 1)], [("B", "x", None)]], ids=str
 )
-def test_one_failed_check_keeps_all_tables(warehouse, bad):
+@pytest.mark.parametrize("small_rows", [storage.SMALL_LOAD_ROWS, 0])
+def test_one_failed_check_keeps_all_tables(warehouse, monkeypatch, bad, small_rows):
+    monkeypatch.setattr(storage, "SMALL_LOAD_ROWS", small_rows)
     warehouse.replace({OTHER: rows(("A", "x", 1)), CURRENT: rows(("A", "x", 1))})
     with pytest.raises(CheckFailed):
         warehouse.replace({OTHER: rows(("B", "x", 2)), CURRENT: rows(*bad)})

@@ -44,3 +44,7 @@ class LoadName(NamedTuple):
     def may_hold(self, days: Collection[str]) -> bool:
         """Tell whether a reader of these days has to open the load."""
         return not self.days or any(self.days[0] <= day <= self.days[1] for day in days)
+
+    def may_reach(self, first_id: int) -> bool:
+        """Tell whether a reader of the ids from this one on has to open the load."""
+        return self.last_id is None or self.last_id >= first_id

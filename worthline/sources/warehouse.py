@@ -37,6 +37,9 @@ from worthline.sources.loads import LoadName
 
 # An upserted table is compacted once it has this many loads.
 LOADS_PER_COMPACTION = 64
+# Up to this size, one task checks a load sooner than a shuffle would.
+SMALL_LOAD_ROWS = 50_000
+SMALL_LOAD_FILES = 8
 
 Contents = Mapping[Table, DataFrame]
 RowCounts = dict[Table, int]
@@ -103,6 +106,12 @@ class Warehouse:
         current = _current(table, keys.pick(self._scan(table, partitions)))
         return current.selectExpr(*map(table.as_read, table.schema_with_lineage.names))
 
+    def read_from(self, table: Table, first_id: int) -> DataFrame:
+        """Read an append-only table from an id on, with lineage, opening no load of lesser ids."""
+        loads = [load for load in self._loads(table) if LoadName.of(load).may_reach(first_id)]
+        rows = self._open(table, loads, recursiveFileLookup=True)
+        return rows.where(F.col(table.numbered_by) >= first_id).drop(FOLDER_DATE)
+
     def read_built(self, table: Table) -> DataFrame:
         """Read a table that an earlier job must have published."""
         require(self.exists(table), f"{table} has not been built yet")
@@ -247,9 +256,12 @@ class Warehouse:
                 for loaded in self._partitions(table, wanted).values()
                 for folder in (loaded if table.accumulates else loaded[-1:])
             ]
+        layout = {"basePath": version} if table.partition_by else {"recursiveFileLookup": True}
+        return self._open(table, folders, **layout)
+
+    def _open(self, table: Table, folders: list[str], **layout: object) -> DataFrame:
         if not folders:
             return _conform(self.spark.range(0), table.stored_schema).limit(0)
-        layout = {"basePath": version} if table.partition_by else {"recursiveFileLookup": True}
         return self.spark.read.schema(table.stored_schema).options(**layout).parquet(*folders)
 
     def _stage_all(self, contents: Contents, is_first: bool = False) -> list[_Staged]:
@@ -279,7 +291,9 @@ class Warehouse:
         expected, unfilled, days, last_id = sent.get.values()
         require(not unfilled, f"{table}: {unfilled} rows have a null in {table.required}")
         stored = self.spark.read.schema(table.schema).parquet(folder)
-        count = require_valid_key(table, stored, table.key) if table.key else stored.count()
+        is_small = expected <= SMALL_LOAD_ROWS and len(stored.inputFiles()) <= SMALL_LOAD_FILES
+        checked = stored.coalesce(1) if is_small else stored
+        count = require_valid_key(table, checked, table.key) if table.key else checked.count()
         require_count(table, expected, count)
         return _Staged(table, folder, stored, count, tuple(days) if all(days) else None, last_id)
 

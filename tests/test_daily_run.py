@@ -54,6 +54,20 @@ def test_a_stopped_run_resumes_and_a_failed_one_keeps_gold(warehouse, monkeypatc
     assert warehouse.read(bronze.RAW_PAYLOAD).count() == len(RESPONSES)
 
 
+def test_a_failed_universe_keeps_the_loaded_responses_and_builds_nothing(warehouse, monkeypatch):
+    inputs = frame(bronze.CONSTITUENT_PAGES, *PAGES), frame(bronze.API_RESPONSES, *RESPONSES)
+    ran = []
+    for job in ("load_offer", "build_silver", "silver_inputs", "build_gold"):
+        monkeypatch.setattr(daily, job, lambda *_, job=job: ran.append(job) or ())
+    monkeypatch.setattr(daily, "load_universe", lambda *_: require(False, "no valid page"))
+    with pytest.raises(CheckFailed, match="no valid page"):
+        daily.run_day(warehouse, "monday", *inputs)
+    assert ran == ["load_offer"]
+
+    monkeypatch.setattr(daily, "load_universe", lambda *_: None)
+    assert daily.run_day(warehouse, "monday", *inputs) == ["universe", "silver", "gold"]
+
+
 def test_later_runs_do_only_new_work_and_lose_nothing(warehouse, tmp_path, monkeypatch):
     def run(run_id, *rows):
         before = set(tmp_path.glob("warehouse/bronze/*/version=*/load=*/*"))

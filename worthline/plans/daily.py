@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 from decimal import Decimal
+from functools import partial
 from hashlib import sha256
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ from worthline.schemas.bronze import COMPANY_PROFILE, INDEX_TICKERS, RUN_STAGES
 from worthline.session import together
 from worthline.sources.warehouse import Warehouse
 
+# The stages of one step share no table, and run side by side.
+_STEPS = (("universe", "bronze"), ("silver",), ("gold",))
+
 _log = logging.getLogger(__name__)
 
 
@@ -37,7 +42,7 @@ def run_day(
     """Refresh the universe, load the responses, and rebuild silver and gold for that universe.
 
     Only new pages are parsed, and only new responses are archived and decoded. Each finished stage
-    is recorded, and a run with the same id, input and settings resumes after the last one. A failed
+    is recorded, and a run with the same id, input and settings does only the others. A failed
     check stops the run before gold is touched. Returns the stages that were run.
     """
     read = warehouse.read
@@ -53,13 +58,19 @@ def run_day(
         "gold": lambda: build_gold(warehouse, *silver_inputs(warehouse), assumptions, screen),
     }
     owed = [stage for stage in stages if not warehouse.has_load(RUN_STAGES, f"{run_id}.{stage}")]
-    for stage in owed:
+    recording = Lock()
+
+    def run(stage: str) -> None:
         _log.info("run %s: starting the %s stage", run_id, stage)
         stages[stage]()
         record = warehouse.spark.range(1, numPartitions=1).withColumns(
             {"run_id": F.lit(run_id), "stage": F.lit(stage), "finished_at": time_literal(utc_now())}
         )
-        warehouse.load({RUN_STAGES: record}, f"{run_id}.{stage}")
+        with recording:
+            warehouse.load({RUN_STAGES: record}, f"{run_id}.{stage}")
+
+    for step in _STEPS:
+        together(warehouse.spark, *(partial(run, stage) for stage in step if stage in owed))
     return owed
 
 

@@ -108,7 +108,8 @@ class Commands:
         provider = provider_transport(_secret(API_KEY_VARIABLE))
         lists = self.spark.read.csv(options.lists, MEMBER_LISTS.schema, header=True)
         settings = (options.name, options.base_url, options.years)
-        pull = fetch.Pull(options.day, *settings, pacing=self._settings(Pacing))
+        pacing = self._settings(Pacing)
+        pull = fetch.Pull(options.day, *settings, pacing=pacing, quota=options.quota)
         fetch.pull_day(self._warehouse(), lists, http_transport(), provider, pull)
 
     def fill_gaps(self) -> None:
@@ -281,6 +282,7 @@ def _parser() -> ArgumentParser:
     pull.add_argument("--lists", required=True, help="a CSV file with the columns list_id and url")
     pull.add_argument("--name", default="daily", help="the same name resumes; another one retries")
     pull.add_argument("--years", type=int, default=fetch.Pull.years, help="of statement history")
+    pull.add_argument("--quota", type=int, help="the most requests to the provider in the day")
     add(Commands.fill_gaps, target, provider, pacing)
     add(Commands.purge_keys, target).add_argument("--input", help="history to move in, masked")
     add(Commands.load, source, target, days, tables)

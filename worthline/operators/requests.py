@@ -13,6 +13,7 @@ from worthline.operators.statements import Statements, accepted_years
 from worthline.operators.universe import with_normal_ticker
 from worthline.sources.provider import BASE_URL, ENDPOINT_NAMES, ENDPOINTS
 
+REQUEST = ["ticker", "endpoint"]
 TICKERS_PER_BATCH = 20
 STATEMENT_ENDPOINTS = {e.table.name: e.name for e in ENDPOINTS if e.per_period}
 

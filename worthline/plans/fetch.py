@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from worthline.operators.ordering import with_position
 from worthline.operators.pages import member_lists, valid_lists
+from worthline.operators.quota import last_turns, logged_turns, ration
 from worthline.operators.requests import (
+    REQUEST,
     TICKERS_PER_BATCH,
     pending_requests,
     periods_lacking,
@@ -31,17 +33,16 @@ from worthline.schemas.bronze import (
     CONSTITUENT_PAGES,
     INDEX_TICKERS,
     PAGE_RESPONSES,
+    REQUEST_TURNS,
 )
 from worthline.schemas.table import Table
 from worthline.session import checkpoint, measured, scratch_table
-from worthline.sources.provider import BASE_URL
+from worthline.sources.provider import BASE_URL, ENDPOINTS
 from worthline.sources.transport import Pacing, Transport, send_requests
 from worthline.sources.warehouse import Warehouse
 
 PAGE_ENDPOINT = "constituents"
 
-_REQUEST = ["ticker", "endpoint"]
-
 
 @dataclass(frozen=True)
 class Pull:
@@ -52,6 +53,8 @@ class Pull:
             many periods as it takes to reach the oldest that is missing; with 0, for the newest.
         batches_per_save: How many batches of tickers are stored together, and so the most that a
             stop can lose.
+        quota: The most requests that the provider may get on that day, from all pulls together.
+            Requests whose answers were lost with a task or a save can't be counted.
     """
 
     day: date
@@ -61,6 +64,11 @@ class Pull:
     batch_size: int = TICKERS_PER_BATCH
     batches_per_save: int = 32
     pacing: Pacing = Pacing()
+    quota: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.quota is not None and self.quota < len(ENDPOINTS):
+            raise ValueError("a quota must cover the requests of at least one ticker")
 
     @classmethod
     def rehearsal(cls, spark: SparkSession, day: date) -> Pull:
@@ -79,7 +87,7 @@ class Pull:
 
 def fetch_requests(warehouse: Warehouse, plan: DataFrame, transport: Transport, pull: Pull) -> int:
     """Send the planned requests that have no stored answer in this pull. Returns their number."""
-    unanswered = plan.join(stored_answers(warehouse, pull), _REQUEST, "left_anti")
+    unanswered = plan.join(stored_answers(warehouse, pull), REQUEST, "left_anti")
     response_id = F.col("request_no") + warehouse.next_id(API_RESPONSES)
     numbered = unanswered.withColumn("response_id", response_id)
     return _send_in_saves(warehouse, API_RESPONSES, numbered, transport, pull)
@@ -127,15 +135,22 @@ def pull_day(
 ) -> int:
     """Fetch the member pages and what the day still owes for each ticker, and log every request.
 
-    The tickers are the stored ones and those on this pull's valid pages. A request is owed unless
-    the log has a success for it that day, so a second pull under another name asks only for what
-    failed. The answers are left for the daily load. Returns the number sent to the provider.
+    The tickers are the stored ones and those on this pull's valid pages. The answers are left for
+    the daily load. Returns the number sent to the provider.
     """
     fetch_pages(warehouse, lists, web, pull)
     known = warehouse.read(INDEX_TICKERS).select("ticker")
     tickers = checkpoint(known.union(_listed_tickers(warehouse, pull)).distinct())
-    owed = pending_requests(tickers, _log_of_day(warehouse, pull.day), pull.day)
-    plan = pull.plan(tickers).join(owed, _REQUEST, "left_semi")
+    return pull_tickers(warehouse, tickers, provider, pull)
+
+
+def pull_tickers(warehouse: Warehouse, tickers: DataFrame, provider: Transport, pull: Pull) -> int:
+    """Fetch and log what the day still owes for some distinct tickers. Returns the number sent.
+
+    A request is owed unless the log has a success for it that day, so a second pull under another
+    name asks only for what failed. What is left of a quota goes to those who have waited longest.
+    """
+    plan = (_rationed_requests if pull.quota else _owed_requests)(warehouse, tickers, pull)
     if pull.years:
         stored = Statements.of(warehouse.read)
         plan = with_periods(plan, periods_lacking(stored, pull.day, pull.years))
@@ -144,6 +159,35 @@ def pull_day(
     return sent
 
 
+def update_turns(warehouse: Warehouse) -> DataFrame:
+    """Store and return the day on which each request was last sent, according to the log.
+
+    Only the loads that the log has gained since are opened, unless it was replaced.
+    """
+    label = f"log-{warehouse.version(API_RUN_LOG)}"
+    if warehouse.has_load(REQUEST_TURNS, label):
+        new = warehouse.read_from(API_RUN_LOG, warehouse.next_id(REQUEST_TURNS))
+        turns = warehouse.read(REQUEST_TURNS).unionByName(logged_turns(new))
+    else:
+        turns = logged_turns(warehouse.read(API_RUN_LOG, lineage=True))
+    warehouse.replace({REQUEST_TURNS: last_turns(turns)}, label=label)
+    return warehouse.read(REQUEST_TURNS)
+
+
+def _owed_requests(warehouse: Warehouse, tickers: DataFrame, pull: Pull) -> DataFrame:
+    owed = pending_requests(tickers, _log_of_day(warehouse, pull.day), pull.day)
+    return pull.plan(tickers).join(owed, REQUEST, "left_semi")
+
+
+def _rationed_requests(warehouse: Warehouse, tickers: DataFrame, pull: Pull) -> DataFrame:
+    # A pull that was stopped has spent quota which the log doesn't show yet.
+    log_responses(warehouse, warehouse.read(API_RESPONSES, [pull.day]))
+    allowance = pull.quota - logged_turns(_log_of_day(warehouse, pull.day)).count()
+    owed = _owed_requests(warehouse, tickers, pull)
+    unanswered = owed.join(stored_answers(warehouse, pull), REQUEST, "left_anti")
+    return ration(unanswered, update_turns(warehouse), allowance, pull.batch_size)
+
+
 def _send_in_saves(
     warehouse: Warehouse, table: Table, requests: DataFrame, transport: Transport, pull: Pull
 ) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,14 @@ from worthline.functions.times import utc_now
 from worthline.operators import requests, responses, snapshot
 from worthline.plans.bronze import archive_responses
 from worthline.plans.export import export_snapshot
-from worthline.plans.fetch import Pull, answered_requests, fetch_requests, pull_day, stored_answers
+from worthline.plans.fetch import (
+    Pull,
+    answered_requests,
+    fetch_requests,
+    pull_day,
+    pull_tickers,
+    stored_answers,
+)
 from worthline.plans.setup import adopt
 from worthline.schemas.bronze import (
     API_RESPONSES,
@@ -22,7 +30,8 @@ from worthline.schemas.bronze import (
     RAW_PAYLOAD,
 )
 from worthline.session import scratch_folder
-from worthline.sources.dataset import open_tables
+from worthline.sources.dataset import Tables, open_tables
+from worthline.sources.provider import ENDPOINTS
 from worthline.sources.transport import replay_pages, replay_transport
 from worthline.sources.warehouse import Warehouse
 
@@ -66,8 +75,7 @@ def live_provider_pull(spark: SparkSession, folder: str) -> DataFrame:
     """Every request of a whole pull, pages first, rehearsed on the day after the log's last."""
     data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     adopt(warehouse, data.read, [INDEX_TICKERS, API_RUN_LOG])
-    [day] = data.read(API_RUN_LOG).agg(F.to_date(F.max("run_ts")) + 1).first()
-    pull = replace(Pull.rehearsal(spark, day or utc_now().date()), years=0)
+    pull = replace(Pull.rehearsal(spark, _day_after_log(data)), years=0)
     lists = data.read(MEMBER_LISTS)
     web = replay_pages(lists, data.read(CONSTITUENT_PAGES))
     pull_day(warehouse, lists, web, replay_transport(data.read(API_RESPONSES)), pull)
@@ -76,6 +84,19 @@ def live_provider_pull(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quota_rotation(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers of two days' rehearsed pulls, when a day's quota covers 60% of the tickers."""
+    data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
+    n_tickers = adopt(warehouse, data.read, [INDEX_TICKERS, API_RUN_LOG])[INDEX_TICKERS]
+    quota = len(ENDPOINTS) * max(1, n_tickers * 60 // 100)
+    provider, first_day = replay_transport(data.read(API_RESPONSES)), _day_after_log(data)
+    for day in (first_day, first_day + timedelta(days=1)):
+        pull = replace(Pull.rehearsal(spark, day), years=0, quota=quota)
+        pull_tickers(warehouse, warehouse.read(INDEX_TICKERS), provider, pull)
+    answers = warehouse.read(API_RESPONSES).withColumn("outcome", responses.outcome())
+    return answers.select("fetch_date", "ticker", "endpoint", "status", "outcome", _body_digest())
+
+
 def response_classify(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every response, and whether it holds a usable record."""
     return responses.classify(open_tables(spark, folder).read(API_RESPONSES)).select(
@@ -101,5 +122,10 @@ def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return responses.key_profile(open_tables(spark, folder).read(API_RESPONSES))
 
 
+def _day_after_log(data: Tables) -> date:
+    [day] = data.read(API_RUN_LOG).agg(F.to_date(F.max("run_ts")) + 1).first()
+    return day or utc_now().date()
+
+
 def _body_digest() -> Column:
     return F.sha2("body", 256).alias("body_sha256")

@@ -183,6 +183,14 @@ LOAD_RECEIPTS = _by_pull_day(
     "load_receipts", f"{_ACCOUNT}, response_id bigint not null, attempt string not null"
 )
 
+REQUEST_TURNS = Table(
+    "bronze",
+    "request_turns",
+    "ticker string, endpoint string, last_asked date not null, log_id bigint not null",
+    key=("ticker", "endpoint"),
+    numbered_by="log_id",
+)
+
 RUN_STAGES = Table(
     "bronze",
     "run_stages",

@@ -1,4 +1,5 @@
 import os
+import weakref
 from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
@@ -78,6 +79,24 @@ def test_very_long_texts_and_words_equal_the_library(spark, tokenizer, library):
     assert round_trip(spark, tokenizer, texts) == [expected_of(library, text) for text in texts]
 
 
+def test_one_worker_gives_what_two_give(spark, tokenizer):
+    texts = [None, "", " ", "ab" * 50_000, "".join(AWKWARD), *AWKWARD]
+    docs = frame(spark, [(None, text, 0) for text in texts], f"{TEXTS}, decoded int").coalesce(1)
+    fused = word_bpe.round_trip(docs, tokenizer)
+    assert "EvalPython" not in plan_of(fused)
+    apart = decode(encode(docs, tokenizer), tokenizer)
+    assert fused.collect() == apart.select(fused.columns).collect()
+    assert word_bpe.round_trip(docs.limit(0), tokenizer).collect() == []
+
+
+def test_remembered_words_go_with_their_tokenizer():
+    dropped = WordTokenizer.read()
+    dropped.encode_text(b"Some words")
+    memo = weakref.ref(dropped._runs)
+    del dropped
+    assert memo() is None
+
+
 def test_forgetting_words_changes_no_id(library, monkeypatch):
     monkeypatch.setattr(word_bpe, "_REMEMBERED", 5)
     text, forgetful = prose(Random(4), 500), WordTokenizer.read()

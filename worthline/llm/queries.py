@@ -154,7 +154,7 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def word_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of word-end BPE tokens, with digests of the ids and their strings."""
     tokenizer = word_bpe.WordTokenizer.read()
-    return word_bpe.decode(word_bpe.encode(_texts(spark, folder), tokenizer), tokenizer).select(
+    return word_bpe.round_trip(_texts(spark, folder), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

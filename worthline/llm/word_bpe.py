@@ -15,7 +15,7 @@ import os
 import pickle
 import re
 from array import array
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from heapq import heapify, heappop, heappush
@@ -23,6 +23,7 @@ from itertools import pairwise
 from pathlib import Path
 from string import ascii_lowercase
 from typing import NamedTuple
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -115,9 +116,15 @@ class WordTokenizer:
         """Encode one text in UTF-8, run by run between its ASCII white space."""
         return np.frombuffer(b"".join(map(self._runs.__getitem__, text.split())), np.int32)
 
+    def encode_texts(self, texts: pa.Array) -> list[np.ndarray]:
+        """Encode a batch of texts, in which null counts as empty."""
+        return [self.encode_text(text or b"") for text in texts.cast(pa.binary()).to_pylist()]
+
     @cached_property
     def _runs(self) -> _Memo:
-        return _Memo(self._encode_run)
+        # Without a cycle, a worker frees the memo as soon as it drops the tokenizer.
+        encode_run = WeakMethod(self._encode_run)
+        return _Memo(lambda run: encode_run()(run))
 
     @cached_property
     def _added_pattern(self) -> re.Pattern:
@@ -160,8 +167,7 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_ByValue(tokenizer))
 
     def encode_batch(texts: pa.Array) -> list[tuple]:
-        encode_text = shared.value.encode_text
-        return [(encode_text(text or b""),) for text in texts.cast(pa.binary()).to_pylist()]
+        return [(ids,) for ids in shared.value.encode_texts(texts)]
 
     return with_computed(docs, "text", "token_ids array<int>", encode_batch, keep_source=False)
 
@@ -172,22 +178,24 @@ def decode(encoded: DataFrame, tokenizer: WordTokenizer, as_words: bool = False)
     With ``as_words`` they are joined directly, and only the ends of words become spaces. Null gives
     null and no ids give empty text. Ids that are null or that the vocabulary lacks are skipped.
     """
-    strings, word_end = tokenizer.strings(), tokenizer.word_end
-    if as_words and word_end:
-        strings = pc.replace_substring_regex(strings, f"{re.escape(word_end)}$", " ")
-    is_used = strings.is_valid().to_numpy(zero_copy_only=False)
+    text = F.arrow_udf(_decoder(tokenizer, as_words), "string")("token_ids")
+    return encoded.withColumn("decoded", F.rtrim(text) if as_words else text)
 
-    @F.arrow_udf("string")
-    def concatenate(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        is_known = (ids >= 0) & (ids < len(is_used)) & is_used.take(ids, mode="clip")
-        ends = np.cumsum(np.append(0, lists.value_lengths().fill_null(0)))
-        offsets = np.append(0, np.cumsum(is_known))[ends].astype(np.int32)
-        parts = pa.ListArray.from_arrays(offsets, strings.take(ids[is_known]), mask=lists.is_null())
-        return pc.binary_join(parts, "" if as_words else " ")
 
-    text = concatenate("token_ids")
-    return encoded.withColumn("decoded", F.rtrim(text) if as_words else text)
+def round_trip(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
+    """Give what :func:`encode` and then :func:`decode` give, with one Python worker per task.
+
+    Apart they take two, which swap roles between tasks and so each remember all common words.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_ByValue(tokenizer))
+    concatenate = _decoder(tokenizer, as_words=False)
+
+    def there_and_back(texts: pa.Array) -> Iterator[tuple]:
+        ids = shared.value.encode_texts(texts)
+        return zip(ids, concatenate(pa.array(ids, pa.list_(pa.int32()))).to_pylist())
+
+    fields = "token_ids array<int>, decoded string"
+    return with_computed(docs, "text", fields, there_and_back, keep_source=False)
 
 
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
@@ -218,6 +226,23 @@ def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     return [symbol for symbol in nodes if symbol != _NO_SYMBOL]
 
 
+def _decoder(tokenizer: WordTokenizer, as_words: bool) -> Callable[[pa.Array], pa.Array]:
+    strings, word_end = tokenizer.strings(), tokenizer.word_end
+    if as_words and word_end:
+        strings = pc.replace_substring_regex(strings, f"{re.escape(word_end)}$", " ")
+    is_used = strings.is_valid().to_numpy(zero_copy_only=False)
+
+    def concatenate(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        is_known = (ids >= 0) & (ids < len(is_used)) & is_used.take(ids, mode="clip")
+        ends = np.cumsum(np.append(0, lists.value_lengths().fill_null(0)))
+        offsets = np.append(0, np.cumsum(is_known))[ends].astype(np.int32)
+        parts = pa.ListArray.from_arrays(offsets, strings.take(ids[is_known]), mask=lists.is_null())
+        return pc.binary_join(parts, "" if as_words else " ")
+
+    return concatenate
+
+
 def _is_plain(run: bytes) -> bool:
     """Tell whether a run has only the letters a to z."""
     return run.isalpha() and run.islower()

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from worthline.plans import fetch
 from worthline.session import get_session
 from worthline.sources.warehouse import Warehouse
 
@@ -40,6 +41,19 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex[:8]}_")
 
 
+@pytest.fixture
+def save_sizes(monkeypatch):
+    """The number of requests in each save that a pull has begun."""
+    sizes, send = [], fetch.send_requests
+
+    def counting(requests, *arguments):
+        sizes.append(requests.count())
+        return send(requests, *arguments)
+
+    monkeypatch.setattr(fetch, "send_requests", counting)
+    return sizes
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles spread over several partitions, as large ones are."""

@@ -11,6 +11,7 @@ import requests
 
 from tests.rows import day, frame, moment, page, response, rows_of, statements, table_of
 from worthline.operators.requests import pending_requests, periods_lacking, plan_requests
+from worthline.plans import fetch
 from worthline.plans.daily import run_day
 from worthline.plans.fetch import (
     Pull,
@@ -114,6 +115,50 @@ def test_a_stopped_pull_sends_only_what_is_unanswered(warehouse):
     assert answers.select("response_id").distinct().count() == 15
 
 
+def test_quick_answers_are_stored_in_ever_larger_saves(warehouse, save_sizes):
+    plan = PULL.plan(tickers(*(f"T{number}" for number in range(42))))
+    echo = answering(lambda request, _: Reply(200, request["url"]))
+    assert fetch_requests(warehouse, plan, echo, PULL) == 210
+    assert save_sizes == [10, 40, 160]
+    expected = rows_of(plan.selectExpr("request_no + 1 AS id", "url"))
+    assert rows_of(stored_answers(warehouse, PULL), "response_id", "body") == expected
+    assert warehouse.next_id(API_RESPONSES) == 211
+
+
+def test_a_stop_in_a_larger_save_keeps_the_earlier_ones(warehouse):
+    def stop_at_m(request, timeout):
+        if request["ticker"] == "M":
+            raise SystemExit("stopped")
+        return Reply(200, "first")
+
+    plan = PULL.plan(tickers(*"ABCDEFGHIJKLM"))
+    with pytest.raises(Exception, match="stopped"):
+        fetch_requests(warehouse, plan, answering(stop_at_m), PULL)
+    assert fetch_requests(warehouse, plan, answering(lambda *_: Reply(200, "second")), PULL) == 15
+    expected = [(name, "first" if name < "K" else "second") for name in "ABCDEFGHIJKLM"]
+    assert rows_of(stored_answers(warehouse, PULL), "ticker", "body") == sorted(expected * 5)
+
+
+@pytest.mark.parametrize(
+    ("seconds", "group_seconds", "expected"),
+    [
+        (30, [0.01] * 100, [1, 4, 16, 64, 15]),
+        (30, [4] * 20, [1, 4, 7, 7, 1]),
+        (30, [1] + [40] * 7, [1, 4, 1, 1, 1]),
+        (30, [832] * 3, [1, 1, 1]),
+        (0, [0.01] * 3, [1, 1, 1]),
+        (30, [], []),
+    ],
+)
+def test_saves_follow_the_pace_of_the_answers(monkeypatch, seconds, group_seconds, expected):
+    clock, taken = [], []
+    monkeypatch.setattr(fetch, "monotonic", lambda: sum(clock))
+    for first, last in fetch._timed_saves(dict.fromkeys(range(len(group_seconds)), 3200), seconds):
+        clock += group_seconds[first : last + 1]
+        taken.append(last + 1 - first)
+    assert taken == expected
+
+
 def test_lanes_together_keep_the_pause():
     pacing, sent = Pacing(pause_seconds=0.25, lanes=4), []
     for lane, duration in enumerate([0, 0.1, 0.9, 3.3]):

@@ -6,8 +6,11 @@ A pull is one load of its day, which grows save by save, and it opens no load of
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +39,14 @@ from worthline.schemas.bronze import (
     REQUEST_TURNS,
 )
 from worthline.schemas.table import Table
-from worthline.session import checkpoint, measured, scratch_table
+from worthline.session import checkpoint, scratch_table
 from worthline.sources.provider import BASE_URL, ENDPOINTS
 from worthline.sources.transport import Pacing, Transport, send_requests
 from worthline.sources.warehouse import Warehouse
 
 PAGE_ENDPOINT = "constituents"
+# The pace of one save is trusted for at most this many times its requests.
+SAVE_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -51,10 +56,13 @@ class Pull:
     Attributes:
         years: How many past fiscal years each company should have stored. A request asks for as
             many periods as it takes to reach the oldest that is missing; with 0, for the newest.
-        batches_per_save: How many batches of tickers are stored together, and so the most that a
-            stop can lose.
+        batches_per_save: How many batches of tickers form a group that is stored together. A stop
+            loses at most one save, which is one group unless ``seconds_per_save`` allows more.
         quota: The most requests that the provider may get on that day, from all pulls together.
             Requests whose answers were lost with a task or a save can't be counted.
+        seconds_per_save: A save takes further groups as long as it would end within this time at
+            the pace of the save before it. With 0, or at the default pause, it stays at one group
+            of a full pull.
     """
 
     day: date
@@ -65,6 +73,7 @@ class Pull:
     batches_per_save: int = 32
     pacing: Pacing = Pacing()
     quota: int | None = None
+    seconds_per_save: float = 30.0
 
     def __post_init__(self) -> None:
         if self.quota is not None and self.quota < len(ENDPOINTS):
@@ -192,21 +201,41 @@ def _send_in_saves(
     warehouse: Warehouse, table: Table, requests: DataFrame, transport: Transport, pull: Pull
 ) -> int:
     """Each save is published before the next is sent, so a stop loses at most one."""
-    saves = requests.withColumn("save", F.floor(F.col("batch_id") / pull.batches_per_save))
-    owed, found = measured(
-        lambda rows: scratch_table(rows, "save"),
-        transport.prepare(saves).repartition("save"),
-        saves=F.collect_set("save"),
-        last_id=F.max(table.numbered_by or F.lit(None).cast("bigint")),
-    )
+    grouped = requests.withColumn("group", F.floor(F.col("batch_id") / pull.batches_per_save))
+    # Sorted, so that Parquet's statistics let each save pass over the rows of the others.
+    owed = scratch_table(transport.prepare(grouped).sort("group"))
+    ids = F.max(table.numbered_by or F.lit(None).cast("bigint"))
+    groups = owed.groupBy("group").agg(F.count("*"), ids).collect()
+    last_id = max((last for _, _, last in groups if last is not None), default=None)
+
     of_pull, sent = {"run_id": F.lit(pull.run_id), "fetch_date": F.lit(pull.day)}, 0
-    with warehouse.load_in_parts(table, pull.day, found["last_id"], pull.run_id) as save:
-        for number in sorted(found["saves"]):
-            answers = send_requests(owed.where(F.col("save") == number), transport, pull.pacing)
+    with warehouse.load_in_parts(table, pull.day, last_id, pull.run_id) as save:
+        for span in _timed_saves({group: size for group, size, _ in groups}, pull.seconds_per_save):
+            due = owed.where(F.col("group").between(*span))
+            answers = send_requests(due, transport, pull.pacing)
             sent += save(without_api_keys(answers).withColumns(of_pull))
     return sent
 
 
+def _timed_saves(sizes: Mapping[int, int], seconds: float) -> Iterator[tuple[int, int]]:
+    """Yield the first and last group of each save, given the number of requests in each group.
+
+    A save costs several Spark jobs however small it is, which outweighs the sending when answers
+    come quickly. So the time that the caller spends on one save decides the size of the next.
+    """
+    waiting, room = deque(sorted(sizes)), 0.0
+    while waiting:
+        first = last = waiting.popleft()
+        size = sizes[first]
+        while waiting and size + sizes[waiting[0]] <= room:
+            last = waiting.popleft()
+            size += sizes[last]
+        started = monotonic()
+        yield first, last
+        took = monotonic() - started
+        room = size * min(SAVE_GROWTH, seconds / took) if took else 0.0
+
+
 def _page_answers(warehouse: Warehouse, pull: Pull) -> DataFrame:
     request = {"ticker": F.lit(None).cast("string"), "endpoint": F.lit(PAGE_ENDPOINT)}
     answers = stored_answers(warehouse, pull, PAGE_RESPONSES)

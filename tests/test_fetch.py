@@ -215,6 +215,18 @@ def test_a_second_pull_of_the_day_asks_only_for_what_failed(warehouse):
     ]
 
 
+def test_a_quick_pull_stores_pages_and_answers_in_few_saves(warehouse, save_sizes):
+    names = "ABCDEFGHIJ"
+    pages = {name: page((name, "Listed"))["html"] for name in names}
+    web = answering(lambda request, _: Reply(200, pages[request["url"]]))
+    lists = table_of("list_id bigint, url string", list(enumerate(names)))
+
+    assert pull_day(warehouse, lists, web, answering(lambda *_: Reply(404)), PULL) == 50
+    assert save_sizes == [2, 8, 10, 40]
+    assert rows_of(warehouse.read(CONSTITUENT_PAGES), "html") == [(pages[name],) for name in names]
+    assert rows_of(warehouse.read(API_RUN_LOG), "log_id") == [(n,) for n in range(1, 61)]
+
+
 def test_rehearsals_and_real_pulls_save_alike(spark):
     assert Pull.rehearsal(spark, day(1)).batches_per_save == Pull(day(1)).batches_per_save
 

@@ -82,6 +82,15 @@ def test_pulls_of_a_day_share_the_quota_and_the_next_day_serves_who_waited(wareh
     assert rows_of(warehouse.read(API_RUN_LOG), "log_id") == [(n,) for n in range(1, 26)]
 
 
+def test_larger_saves_keep_to_the_quota_and_the_queue(warehouse, save_sizes):
+    asked = [{"ticker": "A", "endpoint_name": name} for name in ENDPOINT_NAMES]
+    warehouse.replace({API_RUN_LOG: frame(API_RUN_LOG, *asked)})
+    pull = replace(PULL, day=day(2), quota=34)
+    assert pull_tickers(warehouse, tickers(*"ABCDEFGH"), failing(), pull) == 30
+    assert save_sizes == [5, 20, 5]
+    assert asked_in(warehouse, pull) == set("BCDEFG")
+
+
 def test_turns_follow_the_new_loads_of_the_log_and_start_anew_with_it(warehouse, tmp_path):
     def turns():
         return rows_of(update_turns(warehouse), "ticker", "last_asked")

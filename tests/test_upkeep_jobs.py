@@ -77,6 +77,20 @@ def test_gaps_are_filled_once_even_after_a_stop(warehouse, monkeypatch):
     assert (len(log), warehouse.read(income).count()) == (3, 4)
 
 
+def test_the_gaps_of_many_companies_are_filled_in_few_saves(warehouse, save_sizes):
+    income, names = bronze.INCOME_STATEMENT, "ABCDE"
+    held = [{"ticker": name, "fiscal_year": year} for name in names for year in ("2022", "2024")]
+    warehouse.replace({income: frame(income, *held)})
+    missing = {"fiscalYear": 2023, "period": "FY"}
+    answers = (response("income", missing, ticker=name) for name in names)
+    provider = replay_transport(frame(bronze.API_RESPONSES, *answers))
+
+    report = gaps.fill_gaps(warehouse, provider, replace(PULL, batch_size=1, batches_per_save=1))
+    assert save_sizes == [3, 12]
+    filled = rows_of(report.where("result = 'filled'"), "ticker", "fiscal_year", "rows_added")
+    assert filled == [(name, 2023, 1) for name in names]
+
+
 def test_a_purge_reports_keys_and_names_the_copies_that_are_left(warehouse):
     log = bronze.API_RUN_LOG
     warehouse.replace({log: frame(log, *EXPOSING)})

@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import pytest
 import requests
+from pyspark.sql import functions as F
 
 from tests.rows import day, frame, moment, page, response, rows_of, statements, table_of
 from worthline.operators.requests import pending_requests, periods_lacking, plan_requests
@@ -37,6 +38,7 @@ from worthline.sources.transport import (
     http_transport,
     provider_transport,
     replay_transport,
+    send_requests,
 )
 from worthline.sources.warehouse import Warehouse
 from worthline.streaming.responses import ingest
@@ -227,6 +229,31 @@ def test_a_quick_pull_stores_pages_and_answers_in_few_saves(warehouse, save_size
     assert rows_of(warehouse.read(API_RUN_LOG), "log_id") == [(n,) for n in range(1, 61)]
 
 
+def test_a_pull_prepares_each_request_once(spark, warehouse):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda url: calls.add(1) or url)
+    echo = replace(
+        answering(lambda request, _: Reply(200, request["prepared"])),
+        prepare=lambda planned: planned.withColumn("prepared", counted("url")),
+    )
+    assert fetch_requests(warehouse, PULL.plan(tickers(*"ABCDEFG")), echo, PULL) == 35
+    assert calls.value == 35
+    assert stored_answers(warehouse, PULL).where("body = url").count() == 35
+
+
+def test_a_transport_gets_each_request_as_plain_values():
+    names = ("batch_id", "url", "day", "prepared")
+    ddl = "batch_id bigint, url string, day date, prepared struct<status int, body string>"
+    rows = [
+        (0, "Größe", day(1), {"status": 200, "body": None}),
+        (1, None, None, {"status": None, "body": ""}),
+        (2**62 + 1, "", day(2), None),
+    ] * 200
+    echo = answering(lambda request, _: Reply(200, repr(request)))
+    seen = rows_of(send_requests(table_of(ddl, rows), echo, Pacing(0, lanes=1)), "body")
+    assert seen == sorted((repr(dict(zip(names, row))),) for row in rows)
+
+
 def test_rehearsals_and_real_pulls_save_alike(spark):
     assert Pull.rehearsal(spark, day(1)).batches_per_save == Pull(day(1)).batches_per_save
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StructType, TimestampNTZType
 
 from tests.rows import day, frame, rows_of, table_of
+from worthline.operators import checks
 from worthline.operators.checks import CheckFailed, require
 from worthline.operators.joins import Keys
 from worthline.plans import setup
@@ -64,6 +65,19 @@ def test_one_failed_check_keeps_all_tables(warehouse, monkeypatch, bad, small_ro
     assert stored(warehouse, OTHER) == stored(warehouse, CURRENT) == [("A", "x", 1)]
 
 
+def test_ids_are_checked_exactly_without_a_group_for_each(monkeypatch):
+    def check(*ids):
+        return checks.require_valid_key("ids", table_of("id bigint", [(n,) for n in ids]), ["id"])
+
+    ids = [-(2**63), *range(-130, 130), 2**63 - 1]
+    with pytest.raises(CheckFailed, match=r"2 keys \(id\) repeat"):
+        check(*ids, 63, -64)
+    with pytest.raises(CheckFailed, match="1 rows have a null"):
+        check(*ids, None)
+    monkeypatch.delattr(checks, "key_report")
+    assert (check(*ids), check()) == (262, 0)
+
+
 def test_a_failed_write_or_extra_check_keeps_the_table(warehouse):
     warehouse.replace({CURRENT: rows(("A", "x", 1))})
     failing = rows(("B", "x", 2)).repartition(2).withColumn("part", F.raise_error("lost"))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worthline.functions.bits import bit_of, word_of
 from worthline.functions.conditions import any_null, first_label
 from worthline.operators.rows import stack
 from worthline.schemas.table import Table
@@ -52,6 +53,10 @@ def key_report(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def require_valid_key(subject: object, df: DataFrame, key: Sequence[str]) -> int:
     """Stop the job unless the key is filled and unique. Returns the number of rows."""
+    if [kind for _, kind in df.select(*key).dtypes] == ["bigint"]:
+        rows, distinct_ids = _count_ids(df, F.col(key[0]))
+        if rows == distinct_ids:
+            return rows
     report = key_report(df, key).first()
     columns = ", ".join(key)
     require(report.null_keys == 0, f"{subject}: {report.null_keys} rows have a null in ({columns})")
@@ -95,3 +100,11 @@ def repeat_report(df: DataFrame, key: Sequence[str], ignoring: Sequence[str] = (
         (rows - F.count("*")).alias("removed"),
         F.count_if("_conflicts").alias("conflicting_keys"),
     )
+
+
+def _count_ids(df: DataFrame, ids: Column) -> tuple[int, int]:
+    """Count the rows and, exactly, their distinct ids. Neighbouring ids share a shuffled row."""
+    words = df.groupBy(word_of(ids)).agg(
+        F.count("*").alias("rows"), F.bit_count(F.bit_or(bit_of(ids))).alias("ids")
+    )
+    return tuple(words.agg(F.zeroifnull(F.sum("rows")), F.zeroifnull(F.sum("ids"))).first())

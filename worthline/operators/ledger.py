@@ -45,7 +45,7 @@ def addressed(rows: DataFrame, tables: Collection[Table]) -> DataFrame:
         else F.lit(table.name)
         for table in tables
     ]
-    return rows.withColumn("table_name", F.explode(F.array_compact(F.array(*names))))
+    return rows.withColumn("table_name", F.explode(F.array(*names))).dropna(subset="table_name")
 
 
 def accounts(entries: DataFrame) -> DataFrame:
@@ -73,15 +73,20 @@ def valid_receipts(receipts: DataFrame, kept: DataFrame, count: int | None = Non
     return matched.where(F.array_contains("attempts", F.col("attempt"))).drop("attempts")
 
 
-def owed_responses(offered: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
+def owed_responses(
+    offered: DataFrame, tables: Collection[Table], receipts: DataFrame | None = None
+) -> DataFrame:
     """List each :func:`addressed` response once, with the tables that it is still ``owed_to``."""
-    if receipts is None:
-        all_tables = F.collect_set("table_name").alias("owed_to")
-        return offered.groupBy(*RUN, "response_id").agg(all_tables)
-    both = stack([offered.withColumnRenamed("table_name", "offered_to"), receipts])
-    owed_to = F.array_except(F.collect_set("offered_to"), F.collect_set("table_name"))
-    owed = both.groupBy(*RUN, "response_id").agg(owed_to.alias("owed_to"))
-    return owed.where(F.size("owed_to") > 0)
+    rows = offered.withColumn("is_owed", F.lit(True))
+    if receipts is not None:
+        rows = stack([rows, receipts.withColumn("is_owed", F.lit(False))])
+    # Flags are aggregated in a hash table. For sets of names, Spark would sort all responses twice.
+    names = [table.name for table in tables]
+    flags = (F.every(F.when(F.col("table_name") == n, F.col("is_owed"))).alias(n) for n in names)
+    flagged = rows.groupBy(*RUN, "response_id").agg(*flags)
+    owed_to = F.array_compact(F.array(*(F.when(F.col(name), name) for name in names)))
+    owed = flagged.where(F.array_contains(F.array(*names), True))
+    return owed.select(*RUN, "response_id", owed_to.alias("owed_to"))
 
 
 def with_stored_rows(receipts: DataFrame, tables: Mapping[Table, DataFrame]) -> DataFrame:

@@ -47,6 +47,8 @@ from worthline.sources.warehouse import Warehouse
 PAGE_ENDPOINT = "constituents"
 # The pace of one save is trusted for at most this many times its requests.
 SAVE_GROWTH = 4
+# About this many of a large pull's waiting requests share a file.
+REQUESTS_PER_FILE = 50_000
 
 
 @dataclass(frozen=True)
@@ -201,22 +203,35 @@ def _send_in_saves(
     warehouse: Warehouse, table: Table, requests: DataFrame, transport: Transport, pull: Pull
 ) -> int:
     """Each save is published before the next is sent, so a stop loses at most one."""
-    grouped = requests.withColumn("group", F.floor(F.col("batch_id") / pull.batches_per_save))
-    # Sorted, so that Parquet's statistics let each save pass over the rows of the others.
-    owed = scratch_table(transport.prepare(grouped).sort("group"))
+    group_no = F.floor(F.col("batch_id") / pull.batches_per_save)
+    grouped = scratch_table(requests.withColumn("group", group_no))
     ids = F.max(table.numbered_by or F.lit(None).cast("bigint"))
-    groups = owed.groupBy("group").agg(F.count("*"), ids).collect()
+    groups = grouped.groupBy("group").agg(F.count("*"), ids).collect()
     last_id = max((last for _, _, last in groups if last is not None), default=None)
+    sizes = {group: size for group, size, _ in groups}
+    owed = scratch_table(_in_group_order(transport.prepare(grouped), sizes)) if sizes else grouped
 
     of_pull, sent = {"run_id": F.lit(pull.run_id), "fetch_date": F.lit(pull.day)}, 0
     with warehouse.load_in_parts(table, pull.day, last_id, pull.run_id) as save:
-        for span in _timed_saves({group: size for group, size, _ in groups}, pull.seconds_per_save):
+        for span in _timed_saves(sizes, pull.seconds_per_save):
             due = owed.where(F.col("group").between(*span))
             answers = send_requests(due, transport, pull.pacing)
             sent += save(without_api_keys(answers).withColumns(of_pull))
     return sent
 
 
+def _in_group_order(prepared: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """Sort by group, so that Parquet's statistics let each save pass over the rows of the others.
+
+    The groups are known. ``sort`` would prepare all requests a second time, just to sample them.
+    """
+    cores = prepared.sparkSession.sparkContext.defaultParallelism
+    files = min(len(sizes), max(cores, sum(sizes.values()) // REQUESTS_PER_FILE))
+    first, last = min(sizes), max(sizes)
+    file_no = F.floor((F.col("group") - first) * files / (last + 1 - first)).cast("int")
+    return prepared.repartitionById(files, file_no).sortWithinPartitions("group")
+
+
 def _timed_saves(sizes: Mapping[int, int], seconds: float) -> Iterator[tuple[int, int]]:
     """Yield the first and last group of each save, given the number of requests in each group.
 

@@ -121,10 +121,11 @@ class Ledger:
         of_runs = having_keys(of_days, opened.select(*RUN), count)
         if not found["begun"]:
             lacking = [table for table in self.tables if table.name in found["tables"]]
-            return Debt(opened, count, days, ledger.owed_responses(offered), of_runs, lacking, True)
+            owed = ledger.owed_responses(offered, self.tables)
+            return Debt(opened, count, days, owed, of_runs, lacking, True)
 
         owed, counted = measured_checkpoint(
-            ledger.owed_responses(offered, self._receipts(days, opened, count)),
+            ledger.owed_responses(offered, self.tables, self._receipts(days, opened, count)),
             _all=F.count("*"),
             **{t.name: F.count_if(F.array_contains("owed_to", t.name)) for t in self.tables},
         )

@@ -171,7 +171,8 @@ def send_requests(requests: DataFrame, transport: Transport, pacing: Pacing) ->
             for batch in batches:
                 for start in range(0, batch.num_rows, _ANSWERS_IN_MEMORY):
                     chunk = batch.slice(start, _ANSWERS_IN_MEMORY)
-                    answers = [_ask(send, request, pacing, lane) for request in chunk.to_pylist()]
+                    rows = _values(chunk.to_struct_array())
+                    answers = [_ask(send, request, pacing, lane) for request in rows]
                     answered = chunk.select(columns)
                     for (name, kind), values in zip(_ANSWER_TYPES.items(), zip(*answers)):
                         answered = answered.append_column(name, pa.array(values, kind))
@@ -184,6 +185,18 @@ def send_requests(requests: DataFrame, transport: Transport, pacing: Pacing) ->
     )
 
 
+def _values(column: pa.Array) -> list:
+    """Do ``to_pylist``, for the usual types without making an Arrow scalar of every value."""
+    kind = column.type
+    if pa.types.is_struct(kind) and kind.num_fields:
+        names, rows = [field.name for field in kind], zip(*map(_values, column.flatten()))
+        filled = column.is_valid().to_numpy(zero_copy_only=False)
+        return [dict(zip(names, row)) if is_set else None for row, is_set in zip(rows, filled)]
+    if pa.types.is_string(kind) or (pa.types.is_integer(kind) and not column.null_count):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def _ask(send: Send, request: Mapping[str, Any], pacing: Pacing, lane: int) -> tuple:
     sent_at = datetime.fromtimestamp(pacing.take_turn(lane), UTC).replace(tzinfo=None)
     try:

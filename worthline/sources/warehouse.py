@@ -278,12 +278,14 @@ class Warehouse:
             earlier_loads = F.lit(0 if is_first else len(self._loads(table))).cast("bigint")
             order = (*table.folder_columns, *table.key, *table.sorted_by)
             rows = rows.withColumn(REVISION, earlier_loads).sortWithinPartitions(*order)
-        sent, day = Observation(), f"coalesce(string({table.day_column or 'NULL'}), '')"
+        sent, day = Observation(), F.expr(table.day_column or "date(NULL)")
+        # One date per folder is spelled as text, instead of one per row.
+        all_days = F.when(F.count(day) == F.count("*"), F.collect_set(day).cast("array<string>"))
         observed = rows.observe(
             sent,
             F.count("*").alias("rows"),
             F.count_if(any_null(table.required)).alias("unfilled"),
-            F.expr(f"array(min({day}), max({day})) AS days"),
+            all_days.alias("days"),
             F.expr(f"max(bigint({table.numbered_by or 'NULL'})) AS last_id"),
         )
         observed.write.partitionBy(*table.folder_columns).parquet(folder)
@@ -295,7 +297,8 @@ class Warehouse:
         checked = stored.coalesce(1) if is_small else stored
         count = require_valid_key(table, checked, table.key) if table.key else checked.count()
         require_count(table, expected, count)
-        return _Staged(table, folder, stored, count, tuple(days) if all(days) else None, last_id)
+        span = (min(days), max(days)) if days else None
+        return _Staged(table, folder, stored, count, span, last_id)
 
     def _next_load(
         self, table: Table, label: str, days: tuple[str, str] | None, last_id: int | None

@@ -9,12 +9,15 @@ import pytest
 
 from tests.rows import day, frame, moment, rows_of, table_of
 from worthline import cli
+from worthline.operators import joins
+from worthline.operators.ordering import with_sums_before
 from worthline.operators.quota import ration
+from worthline.operators.rows import keep_first
 from worthline.plans import fetch
 from worthline.plans.fetch import Pull, pull_tickers, stored_answers, update_turns
-from worthline.schemas.bronze import API_RUN_LOG, INDEX_TICKERS, REQUEST_TURNS
+from worthline.schemas.bronze import API_RESPONSES, API_RUN_LOG, INDEX_TICKERS, REQUEST_TURNS
 from worthline.sources.provider import ENDPOINT_NAMES
-from worthline.sources.transport import Pacing, Reply, Transport
+from worthline.sources.transport import Pacing, Reply, Transport, replay_transport
 
 UNPACED = Pacing(pause_seconds=0, lanes=2)
 PULL = Pull(day(1), years=0, batch_size=1, batches_per_save=1, pacing=UNPACED, quota=14)
@@ -64,6 +67,33 @@ def test_rations_equal_a_plain_queue(many_partitions, allowance):
     assert rows_of(ration(plan, turns, allowance, batch_size=3)) == expected
 
 
+def test_the_queue_is_sorted_without_the_requests_themselves(monkeypatch):
+    queued = []
+    monkeypatch.setattr(
+        "worthline.operators.quota.with_sums_before",
+        lambda rows, *rest: queued.extend(rows.dtypes) or with_sums_before(rows, *rest),
+    )
+    planned = [(name, "income", 0) for name in (None, "A", "B")]
+    assert rows_of(ration(table_of(PLAN, planned), frame(REQUEST_TURNS), 2)) == planned[:2]
+    assert [kind for _, kind in queued] == ["string", "date", "bigint"]
+
+
+@pytest.mark.parametrize(("filter_words", "most"), [(joins.FILTER_WORDS, 20), (1, 199)])
+def test_a_rehearsal_passes_over_replies_that_nobody_asks_for(monkeypatch, filter_words, most):
+    compared, names = [], [f"T{number:03}" for number in range(200)]
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    monkeypatch.setattr(
+        "worthline.sources.transport.keep_first",
+        lambda rows, *rest: compared.append(rows.count()) or keep_first(rows, *rest),
+    )
+    recorded = ({"ticker": name, "endpoint": "income", "body": name} for name in names)
+    plan = table_of(PLAN, [(name, "income", 0) for name in ["NEW", *names[:20]]])
+    prepared = replay_transport(frame(API_RESPONSES, *recorded)).prepare(plan)
+    expected = [("NEW", None), *zip(names[:20], names)]
+    assert rows_of(prepared, "ticker", "prepared.body") == expected
+    assert 20 <= sum(compared) <= most
+
+
 def test_an_empty_plan_stays_empty():
     assert rows_of(ration(table_of(PLAN, []), frame(REQUEST_TURNS), 5)) == []
 

@@ -10,11 +10,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worthline.functions.bits import WORD_BITS, bit_of, holds, word_of
 from worthline.session import measured_checkpoint
 
 BROADCAST_ROWS = 100_000
 HOT_KEYS = 10_000
 PUSHED_KEYS = 200
+FILTER_WORDS = 2**18
 
 # Parquet is given a longer list of values only as their range.
 _VALUES_PER_LIST = 10
@@ -55,6 +57,21 @@ def having_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     return rows.join(hinted, keys.columns, "left_semi").select(*rows.columns)
 
 
+def maybe_having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep all rows that match one of any number of ``keys``, and few others, without a shuffle.
+
+    Each key sets one bit by its hash, and at most ``FILTER_WORDS`` words are broadcast. The more
+    keys there are, the more other rows pass, so an exact join has to follow.
+    """
+    # Equal values of different types have different hashes.
+    if rows.select(*keys.columns).dtypes != keys.dtypes:
+        return rows
+    place = F.pmod(F.xxhash64(*keys.columns), F.lit(FILTER_WORDS * WORD_BITS))
+    words = keys.groupBy(word_of(place).alias("_word")).agg(F.bit_or(bit_of(place)).alias("_bits"))
+    is_set = (word_of(place) == F.col("_word")) & holds(F.col("_bits"), place)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 @dataclass(frozen=True)
 class Keys:
     """The ``count`` narrow ``rows`` that a batch looks up in stored tables."""

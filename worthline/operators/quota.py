@@ -41,13 +41,14 @@ def ration(
 
     Batches are dealt anew in that order, each with about the requests of ``batch_size`` tickers.
     """
-    # Inside a struct, null is the least day instead of being passed over.
-    since = F.min(F.struct("last_asked"))["last_asked"].alias("since")
-    requests = F.collect_list(F.struct(*plan.columns)).alias("requests")
+    # Only a day and a count per ticker stand in the queue. The requests join them afterwards.
+    since = F.when(F.every(F.isnotnull("last_asked")), F.min("last_asked")).alias("since")
+    requests = F.count("*").alias("requests")
     waiting = plan.join(turns, REQUEST, "left").groupBy("ticker").agg(since, requests)
 
-    size, ahead = F.size("requests"), F.col("ahead")
+    size, ahead = F.col("requests"), F.col("ahead")
     queue = with_sums_before(waiting, ["since", "ticker"], size, {"ahead": []})
-    granted = queue.where(ahead + size <= allowance).select(ahead, F.inline("requests"))
+    served = queue.where(ahead + size <= allowance).select(F.col("ticker").alias("served"), ahead)
+    granted = plan.join(served, F.col("ticker").eqNullSafe(F.col("served")))
     batch_id = F.floor(ahead / (batch_size * len(ENDPOINT_NAMES)))
-    return granted.withColumn("batch_id", batch_id).drop("ahead")
+    return granted.withColumn("batch_id", batch_id).drop("served", "ahead")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worthline.functions.text import redact_api_keys
+from worthline.operators.joins import maybe_having_keys
 from worthline.operators.rows import keep_first, keep_last
 
 # Executors get this module's code with their tasks, so the package needn't be installed on them.
@@ -133,17 +134,18 @@ def replay_transport(
 ) -> Transport:
     """Answer each request with the first recorded reply to it, to rehearse without using quota.
 
-    The recording is joined to the requests, so it can be of any size.
+    The recording is joined to the requests, so it can be of any size. Most replies that nobody asks
+    for are dropped before they are compared or shuffled.
     """
     reply = F.struct("status", "body", redact_api_keys("error").alias("error"))
     replies = recorded.select(*key, *order, reply.alias("prepared"))
-    first = keep_first(replies, key, order).drop(*order)
 
     def send(request: Mapping[str, Any], timeout: float) -> Reply:
         return Reply(**request["prepared"]) if request["prepared"] else Reply(error="no answer")
 
     def prepare(requests: DataFrame) -> DataFrame:
-        return requests.join(first, list(key), "left")
+        wanted = maybe_having_keys(replies, requests.select(*key))
+        return requests.join(keep_first(wanted, key, order).drop(*order), list(key), "left")
 
     return Transport(lambda: nullcontext(send), prepare)
 

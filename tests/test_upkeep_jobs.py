@@ -6,12 +6,16 @@ import pytest
 
 from tests.rows import day, frame, land, moment, page, response, rows_of, statements
 from worthline import cli
+from worthline.operators.responses import fullest_answers
+from worthline.operators.statement_audit import missing_years
+from worthline.operators.statements import accepted
 from worthline.plans import gaps
 from worthline.plans.bronze import load_days
 from worthline.plans.fetch import Pull
 from worthline.plans.mart import UNKNOWN_COMPANY, build_mart
 from worthline.plans.purge import purge_api_keys, unmasked_copies
 from worthline.plans.registry import load_registry
+from worthline.queries.bronze import statement_backfill
 from worthline.schemas import bronze, gold
 from worthline.sources.transport import Pacing, replay_transport
 
@@ -91,6 +95,41 @@ def test_the_gaps_of_many_companies_are_filled_in_few_saves(warehouse, save_size
     assert filled == [(name, 2023, 1) for name in names]
 
 
+def test_a_backfill_weighs_only_the_answers_of_companies_with_gaps(spark, tmp_path, monkeypatch):
+    weighed, missing = [], {"fiscalYear": 2023, "period": "FY"}
+    monkeypatch.setattr(
+        "worthline.queries.bronze.fullest_answers",
+        lambda rows: weighed.extend(rows_of(rows, "ticker", "endpoint")) or fullest_answers(rows),
+    )
+    held = [{"ticker": name, "fiscal_year": str(y)} for name in "AB" for y in (2023, 2022, 2024)]
+    for table in bronze.STATEMENT_TABLES:
+        land(tmp_path, table, held[1:] if table == bronze.INCOME_STATEMENT else held)
+    answers = [
+        response("income", missing, {}, ticker="A"),
+        *[response("income", missing, missing, ticker="A", run_ts=moment(2), response_id=2)] * 2,
+        response("income", missing, 1, 2, ticker="A", run_ts=moment(3)),
+        response("income", *[missing] * 3, ticker="A", status=500),
+        response("balance", missing, ticker="A"),
+        response("income", missing, ticker="B"),
+    ]
+    land(tmp_path, bronze.API_RESPONSES, answers)
+
+    report = statement_backfill(spark, str(tmp_path))
+    assert rows_of(report) == [("A", "income_statement", 2023, 2, "filled")]
+    assert weighed == [("A", "income")] * 5
+
+
+def test_gaps_are_found_across_any_span_of_years():
+    held = [(1919, 1983, 2048), (1984, 2047, 2047), ()]
+    stored = statements(*([{"fiscal_year": str(year)} for year in years] for years in held))
+    assert rows_of(missing_years(stored.map(accepted)).drop("ticker")) == sorted(
+        (name, year, not any(year in other for other in held))
+        for name, years in zip(stored._fields, held)
+        for year in range(1919, 2049)
+        if year not in years
+    )
+
+
 def test_a_purge_reports_keys_and_names_the_copies_that_are_left(warehouse):
     log = bronze.API_RUN_LOG
     warehouse.replace({log: frame(log, *EXPOSING)})

@@ -39,24 +39,24 @@ def outcome() -> Column:
 
 def classify(responses: DataFrame) -> DataFrame:
     """Give each distinct response its ``outcome``, ``has_record`` and ``record_count``."""
-    decoded = with_columns_once(
-        responses, elements=F.when(was_answered(), decode_json("body", "array<struct<_ int>>"))
-    )
-    classified = decoded.withColumns(
+    classified = with_columns_once(responses, elements=_elements()).withColumns(
         {
             "outcome": outcome(),
             "has_record": F.get("elements", 0).isNotNull(),
-            "record_count": F.zeroifnull(F.array_size(F.array_compact("elements"))),
+            "record_count": _record_count(F.col("elements")),
         }
     )
     return classified.drop("body", "elements").dropDuplicates(["response_id"])
 
 
 def fullest_answers(responses: DataFrame) -> DataFrame:
-    """Keep for each ticker and endpoint the newest of the responses with the most records."""
-    order = ["record_count", "run_ts", "response_id"]
-    counted = classify(responses).select("ticker", "endpoint", *order)
-    return responses.join(keep_last(counted, ["ticker", "endpoint"], order), "response_id", "semi")
+    """Keep for each ticker and endpoint the newest of the responses with the most records.
+
+    The bodies are read once, and each task passes on only its best one per ticker and endpoint.
+    """
+    order = ["_records", "run_ts", "response_id"]
+    counted = responses.withColumn("_records", _record_count(_elements()))
+    return keep_last(counted, ["ticker", "endpoint"], order).drop("_records")
 
 
 def without_api_keys(responses: DataFrame) -> DataFrame:
@@ -115,3 +115,12 @@ def key_profile(responses: DataFrame) -> DataFrame:
         "last_seen",
         (F.col("first_seen") > F.col("first_day")).alias("is_new"),
     )
+
+
+def _elements() -> Column:
+    """The elements of an answer's JSON array. Those that aren't records are null."""
+    return F.when(was_answered(), decode_json("body", "array<struct<_ int>>"))
+
+
+def _record_count(elements: Column) -> Column:
+    return F.zeroifnull(F.array_size(F.array_compact(elements)))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from worthline.functions.bits import WORD_BITS, bit_of, holds, word_of
 from worthline.operators.metrics import latest_year, with_ratios
 from worthline.operators.rows import stack
 from worthline.operators.statements import FULL_YEAR, QUARTERS, Statements, full_years, side_by_side
@@ -69,19 +70,25 @@ def restatements(cleaned: Statements) -> DataFrame:
 
 def missing_years(cleaned: Statements) -> DataFrame:
     """List, per table, the years that are absent between a company's first and last known year."""
+    year, start, names = F.col("fiscal_year"), F.col("word") * WORD_BITS, cleaned._fields
+
+    def years_in(name: str) -> Column:
+        return F.filter(F.sequence(start, start + WORD_BITS - 1), lambda y: holds(F.col(name), y))
+
+    # As bits, years are gathered in a hash table. For sets, Spark would sort every statement.
     present = stack(
-        full_years(rows).select("ticker", "fiscal_year", F.col("fiscal_year").alias(name))
+        full_years(rows).select("ticker", word_of(year).alias("word"), bit_of(year).alias(name))
         for name, rows in cleaned.items()
     )
-    # Years have four digits, which bounds these sets.
-    known = present.groupBy("ticker").agg(
-        F.sequence(F.min("fiscal_year"), F.max("fiscal_year")).alias("span"),
-        *(F.collect_set(name).alias(name) for name in cleaned._fields),
-    )
+    words = present.groupBy("ticker", "word").agg(*(F.bit_or(name).alias(name) for name in names))
+    # Years have four digits, which bounds these lists.
+    lists = (F.flatten(F.collect_list(years_in(name))).alias(name) for name in names)
+    known, anywhere = words.groupBy("ticker").agg(*lists), F.concat(*names)
+    span = F.sequence(F.array_min(anywhere), F.array_max(anywhere))
     gaps = known.select(
         "ticker",
-        F.concat(*cleaned._fields).alias("anywhere"),
-        *(F.array_except("span", name).alias(name) for name in cleaned._fields),
+        anywhere.alias("anywhere"),
+        *(F.array_except(span, name).alias(name) for name in names),
     ).unpivot(["ticker", "anywhere"], None, "table_name", "years")
     return gaps.withColumn("fiscal_year", F.explode("years")).select(
         "ticker",

@@ -19,7 +19,7 @@ from worthline.plans.fetch import Pull, fetch_requests, stored_answers
 from worthline.plans.ledger import Offer
 from worthline.schemas.bronze import API_RUN_LOG, OPEN_GAPS, REQUESTED_GAPS, STATEMENT_TABLES
 from worthline.schemas.table import Table
-from worthline.session import checkpoint
+from worthline.session import checkpoint, scratch_table
 from worthline.sources.transport import Transport
 from worthline.sources.warehouse import Warehouse
 
@@ -44,9 +44,11 @@ def fill_gaps(warehouse: Warehouse, provider: Transport, pull: Pull) -> DataFram
     wanted = with_periods(plan, gaps.groupBy(*_REQUEST).agg(periods), "inner")
     fetch_requests(warehouse, wanted, provider, pull)
 
+    # Saves differ widely in size, and as they lie a few tasks would decode most of the answers.
+    answers = scratch_table(stored_answers(warehouse, pull).repartition("response_id"))
     only = {table: partial(_in_gaps, gaps, table) for table in STATEMENT_TABLES}
-    load_offer(warehouse, Offer.of(stored_answers(warehouse, pull)), [*only, API_RUN_LOG], only)
-    report = checkpoint(_outcomes(warehouse, gaps, pull))
+    load_offer(warehouse, Offer.of(answers), [*only, API_RUN_LOG], only)
+    report = checkpoint(_outcomes(warehouse, gaps, classify(answers), pull))
     warehouse.replace({OPEN_GAPS: report.where(F.col("result") != "filled")})
     return report
 
@@ -59,8 +61,7 @@ def _in_gaps(gaps: DataFrame, table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
-def _outcomes(warehouse: Warehouse, gaps: DataFrame, pull: Pull) -> DataFrame:
-    answers = classify(stored_answers(warehouse, pull))
+def _outcomes(warehouse: Warehouse, gaps: DataFrame, answers: DataFrame, pull: Pull) -> DataFrame:
     stored = stack(warehouse.read(table, [pull.day], lineage=True) for table in STATEMENT_TABLES)
     added = stored.groupBy("response_id", parse_year("fiscal_year").alias("fiscal_year")).count()
     result = first_label({"filled": F.col("count") > 0, "not_offered": F.col("record_count") > 0})

@@ -141,7 +141,7 @@ def statement_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """What becomes of each missing year when the fullest recorded answers stand in for new ones."""
     data, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     setup.adopt(warehouse, data.read, bronze.STATEMENT_TABLES)
-    provider = replay_transport(fullest_answers(data.read(bronze.API_RESPONSES)))
+    provider = replay_transport(data.read(bronze.API_RESPONSES), choose=fullest_answers)
     return fill_gaps(warehouse, provider, Pull.rehearsal(spark, utc_now().date()))
 
 

@@ -131,21 +131,23 @@ def replay_transport(
     recorded: DataFrame,
     key: Sequence[str] = ("ticker", "endpoint"),
     order: Sequence[str] = ("run_ts", "response_id"),
+    choose: Callable[[DataFrame], DataFrame] = lambda recorded: recorded,
 ) -> Transport:
     """Answer each request with the first recorded reply to it, to rehearse without using quota.
 
     The recording is joined to the requests, so it can be of any size. Most replies that nobody asks
-    for are dropped before they are compared or shuffled.
+    for are dropped before they are compared or shuffled. ``choose`` can then narrow the replies to
+    each request.
     """
     reply = F.struct("status", "body", redact_api_keys("error").alias("error"))
-    replies = recorded.select(*key, *order, reply.alias("prepared"))
 
     def send(request: Mapping[str, Any], timeout: float) -> Reply:
         return Reply(**request["prepared"]) if request["prepared"] else Reply(error="no answer")
 
     def prepare(requests: DataFrame) -> DataFrame:
-        wanted = maybe_having_keys(replies, requests.select(*key))
-        return requests.join(keep_first(wanted, key, order).drop(*order), list(key), "left")
+        wanted = choose(maybe_having_keys(recorded, requests.select(*key)))
+        replies = wanted.select(*key, *order, reply.alias("prepared"))
+        return requests.join(keep_first(replies, key, order).drop(*order), list(key), "left")
 
     return Transport(lambda: nullcontext(send), prepare)
 
